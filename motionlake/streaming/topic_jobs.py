@@ -24,6 +24,12 @@ def publish_folder(folder: LandingFolder, topic: Topic) -> None:
     topic.publish(messages.line_payloads(folder.lines()))
 
 
+def start_publishing(folder: LandingFolder, topic: Topic, job: Job) -> Running:
+    """The same for files as they land, each file once. The result is the topic."""
+    payloads = messages.line_payloads(folder.line_stream())
+    return Running(job.for_each_batch(payloads, lambda batch, _: topic.publish(batch)), topic.read)
+
+
 def subscribe(topic: Topic, job: Job, start: Start = Edge.EARLIEST) -> DataFrame:
     """The topic's stream for a job. ``start`` only matters the first time that the job runs."""
     return topic.stream(start, memo=job.path("first-offsets.json"))
