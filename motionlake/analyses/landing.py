@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 from motionlake.functions.json_text import (
     IS_OBJECT,
@@ -53,13 +53,11 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 def to_schema(fields: DataFrame) -> StructType:
     """Inferred fields as a schema for ``LandingFolder``. Nested values are read as variants."""
-    nested = {"struct": VariantType(), "array": VariantType()}
-    return StructType(
-        [
-            StructField(row.field_name, nested.get(row.data_type) or StructType.fromDDL(row.data_type))
-            for row in fields.orderBy("position").collect()
-        ]
-    )
+    types = {
+        name: VariantType() if data_type in ("struct", "array") else DataType.fromDDL(data_type)
+        for name, data_type in fields.orderBy("position").select("field_name", "data_type").collect()
+    }
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

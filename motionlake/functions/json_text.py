@@ -67,14 +67,19 @@ def with_fields(
     framed = F.concat(
         F.lit('{"items":['), text, F.lit(f',{{"{_END}":'), size.cast("string"), F.lit("}]}")
     )
-    item = StructType([*schema.fields, StructField(_END, IntegerType())])
     options = {
         **_STRICT,
         "allowNonNumericNumbers": str(special_numbers).lower(),
         "columnNameOfCorruptRecord": "fault",
     }
-    envelope = StructType().add("items", ArrayType(item)).add("fault", StringType())
-    parsed = frame.withColumn("_parsed", F.from_json(framed, envelope, options))
+    types = [field.dataType for field in schema]
+
+    def envelope(keys: list[str]) -> StructType:
+        item = _struct([*keys, _END], [*types, IntegerType()])
+        return _struct(["items", "fault"], [ArrayType(item), StringType()])
+
+    # Spark's field names ignore case and JSON keys do not, so fields are renamed before use.
+    parsed = F.from_json(framed, envelope(schema.names), options).cast(envelope(names))
 
     # Spark reads on after a fault in a field, so it may miss a broken string or keep a repeated
     # key's earlier number. The few texts with a fault are read again to settle both.
@@ -86,21 +91,32 @@ def with_fields(
         & F.when(faulty, is_json_value(text)).otherwise(F.is_valid_utf8(text)),
         F.lit(False),
     )
-    numbers = [field for field in schema if field.dataType in (LongType(), DoubleType())]
-    raw = StructType([StructField(field.name, VariantType()) for field in numbers])
-    again = F.when(faulty, F.from_json(text, raw, options)) if numbers else F.lit(None)
-    checked = parsed.withColumns({"_valid": is_object, "_raw": again})
-
-    def value(field: StructField) -> Column:
+    checked_types = (LongType(),) if special_numbers else (LongType(), DoubleType())
+    numbers = {name: key for name, key in zip(names, schema) if key.dataType in checked_types}
+    again = F.lit(None)
+    if numbers:
+        variants = [VariantType()] * len(numbers)
+        raw = F.from_json(text, _struct([key.name for key in numbers.values()], variants), options)
+        again = F.when(faulty, raw.cast(_struct(list(numbers), variants)))
+
+    def value(name: str) -> Column:
         usable = F.col("_valid")
-        if field in numbers and not (special_numbers and field.dataType == DoubleType()):
-            usable &= ~is_mistyped(F.col("_raw")[field.name], field.dataType)
-        return F.when(usable, F.get(items, 0)[field.name])
+        if name in numbers:
+            usable &= ~is_mistyped(F.col("_raw")[name], numbers[name].dataType)
+        return F.when(usable, F.get(items, 0)[name]).alias(name)
 
-    fields = [value(field).alias(name) for field, name in zip(schema, names)]
     # Filters cannot be pushed through inline(), where each would parse the text once more.
-    row = F.inline(F.array(F.struct(F.col("_valid").alias(IS_OBJECT), *fields)))
-    return checked.select("*", row).drop("_parsed", "_valid", "_raw")
+    row = F.inline(F.array(F.struct(F.col("_valid").alias(IS_OBJECT), *map(value, names))))
+    return (
+        frame.withColumn("_parsed", parsed)
+        .withColumns({"_valid": is_object, "_raw": again})
+        .select("*", row)
+        .drop("_parsed", "_valid", "_raw")
+    )
+
+
+def _struct(names: list[str], types: list[DataType]) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
 
 
 def is_mistyped(value: Column | str, expected: DataType) -> Column:

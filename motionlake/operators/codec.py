@@ -1,5 +1,6 @@
 """Readings to JSON and back, for lines of files and payloads of messages alike."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,30 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from motionlake.functions.json_text import IS_OBJECT, text_only, with_fields
 from motionlake.functions.signal import present
-from motionlake.schema import COLUMN_OF_KEY, KEY_OF_COLUMN, READING, READING_JSON
+from motionlake.schema import (
+    COLUMN_OF_KEY,
+    KEY_OF_COLUMN,
+    LANDING_LINE,
+    MESSAGE,
+    READING,
+    READING_JSON,
+)
 
 
 def column_names(schema: StructType) -> list[str]:
-    """The table columns for a JSON schema. Keys that are not a reading's keep their name."""
-    return [COLUMN_OF_KEY.get(key, key) for key in schema.names]
+    """The table columns for a JSON schema.
+
+    A key that is not a reading's keeps its letters and digits, and gets trailing underscores
+    where Spark, which ignores case, would take it for another column.
+    """
+    names, taken = [], {*READING.names, *LANDING_LINE.names, *MESSAGE.names, IS_OBJECT}
+    for key in schema.names:
+        name = COLUMN_OF_KEY.get(key) or re.sub(r"\W", "_", key) or "_"
+        while key not in COLUMN_OF_KEY and name.lower() in taken:
+            name += "_"
+        names.append(name)
+        taken.add(name.lower())
+    return names
 
 
 def decode(

@@ -49,12 +49,13 @@ def json_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns and types of a stream that is opened with the folder's inferred schema."""
+    """Each JSON key's type in a stream that is opened with the folder's inferred schema."""
     replay = Dataset(spark, data_dir).landing_replay()
     replay.land(replay.waiting)
     schema = landing.to_schema(landing.infer_fields(replay.folder().lines()))
     stream = replay.folder(schema=schema).reading_stream()
-    return small_frame(spark, stream.dtypes, "column_name string, data_type string")
+    types = [(key, data_type) for key, (_, data_type) in zip(schema.names, stream.dtypes)]
+    return small_frame(spark, types, "field_name string, data_type string")
 
 
 def json_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,12 @@ from motionlake.plans.sql_parts import (
     VISIBLE,
     shortened,
 )
-from motionlake.schema import ACTIVITIES, COLUMN_OF_KEY
+from motionlake.schema import ACTIVITIES
 
 LANDED_READINGS = f"WITH {LINES} SELECT {COLUMNS} FROM landed"
 
 INFERRED_COLUMNS = f"""
-SELECT coalesce((MAP {COLUMN_OF_KEY})[field_name], field_name) AS column_name,
-       if(data_type IN ('struct', 'array'), 'variant', data_type) AS data_type
+SELECT field_name, if(data_type IN ('struct', 'array'), 'variant', data_type) AS data_type
 FROM ({LANDING_SCHEMA_INFER})"""
 
 DATA_FILE_READINGS = f"WITH {LINES} SELECT file_name, {COLUMNS} FROM landed WHERE {DATA_FILE}"

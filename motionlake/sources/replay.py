@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.session import overridden
 from motionlake.sources.landing import LandingFolder
 from motionlake.storage.scratch import temporary_folder
 
@@ -33,12 +34,8 @@ class LandingReplay:
         self._volumes = [(self._landed / "0").make_folder()]
         self._clock_ms = 0
 
-        spread = lines.repartition("file_name") if whole_files else lines.hint("rebalance", "file_name")
-        ordered = spread.sortWithinPartitions("file_name", "line_id")
         waiting_area = root / "waiting"
-        ordered.select("file_name", "line_text").write.option("maxRecordsPerFile", 0).partitionBy(
-            "file_name"
-        ).text(waiting_area.path)
+        _write_files(lines, waiting_area.path, whole_files)
         self._pieces = defaultdict(list)
         for piece in waiting_area.glob("file_name=*/part-*"):
             self._pieces[unquote(piece.parent.name.removeprefix("file_name="))].append(piece)
@@ -71,3 +68,12 @@ class LandingReplay:
                 target.set_modified(self._clock_ms)
         landed = set(names)
         self.waiting = [name for name in self.waiting if name not in landed]
+
+
+def _write_files(lines: DataFrame, path: str, whole_files: bool) -> None:
+    """One folder per recorded file, holding its lines in one piece or in several."""
+    spread = lines.repartition("file_name") if whole_files else lines.hint("rebalance", "file_name")
+    ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
+    # Small files gain nothing from sharing a task, as each has to be created anyway.
+    with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(path)

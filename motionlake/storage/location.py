@@ -28,6 +28,10 @@ class Location:
     def parent(self) -> Location:
         return self._at(self.path.rpartition("/")[0] or ".")
 
+    @property
+    def scheme(self) -> str:
+        return self._files.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._files.exists(self._java())
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motionlake.session import overridden
+from motionlake.storage.location import Location
 from motionlake.storage.scratch import fresh_path
 
 # Take what is waiting, batch by batch, and stop.
@@ -21,6 +22,13 @@ ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a plain disk, Spark's default way of writing checkpoints starts several processes per file.
+PLAIN_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def every(interval: str) -> dict[str, str]:
@@ -63,8 +71,11 @@ class Job:
         self, spark: SparkSession, writer: DataStreamWriter, state: State = State.NONE
     ) -> StreamingQuery:
         named = writer.queryName(self.name).option("checkpointLocation", self.path("checkpoint"))
+        settings = self._state_settings(spark, state)
+        if Location(spark, self.home).scheme == "file":
+            settings |= PLAIN_DISK_CHECKPOINTS
         # A query copies the session's settings as it starts.
-        with overridden(spark, self._state_settings(spark, state)):
+        with overridden(spark, settings):
             return named.trigger(**self.trigger).start()
 
     def for_each_batch(
