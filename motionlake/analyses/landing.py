@@ -2,18 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from motionlake.functions.json_text import (
     IS_OBJECT,
     field_kinds,
     is_blank,
     is_mistyped,
-    last_of_each_key,
+    raw_values,
+    shape,
 )
 from motionlake.functions.signal import all_of, present
 from motionlake.operators.aggregates import count_by, greatest_row
-from motionlake.operators.codec import decode, decode_objects
+from motionlake.operators.codec import decode, decode_objects, json_fields
 from motionlake.operators.ordering import with_rank
 from motionlake.schema import READING
 from motionlake.storage.scratch import materialize
@@ -30,8 +31,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """
     objects = decode_objects(lines, "line_text", [])
     # Lines come in few shapes, so the shapes are reduced before they are taken apart.
-    shapes = objects.select(field_kinds(F.col("line_text")).alias("shape")).distinct()
-    entries = shapes.select(F.inline(last_of_each_key(F.col("shape"))))
+    shapes = objects.select(shape(F.col("line_text")).alias("shape")).distinct()
+    entries = shapes.select(F.inline(field_kinds(F.col("shape"))))
     kinds = F.collect_set(F.nullif("kind", F.lit("null")))
 
     def only(*allowed: str) -> Column:
@@ -62,13 +63,18 @@ def to_schema(fields: DataFrame) -> StructType:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each line the first of ``LINE_CLASSES`` that fits, and its reading's columns."""
-    raw = decode(lines, "line_text", raw=READING.names)
-    well_typed = all_of(~is_mistyped(field.name, field.dataType) for field in READING)
-    typed = raw.withColumn("_well_typed", well_typed).withColumns(
-        {
-            field.name: F.try_variant_get(field.name, "$", field.dataType.simpleString())
-            for field in READING
-        }
+    texts = [field.name for field in READING if field.dataType == StringType()]
+    numbers = json_fields([name for name in READING.names if name not in texts])
+    decoded = decode(lines, "line_text", raw=texts)
+    # Only a number that reads as null can be mistyped, so few lines have to be parsed again.
+    doubtful = F.col(IS_OBJECT) & ~present(*numbers)
+    raw = decoded.withColumn("_raw", F.when(doubtful, raw_values(F.col("line_text"), numbers)))
+    well_typed = all_of(
+        [~is_mistyped(name, StringType()) for name in texts]
+        + [~is_mistyped(F.col("_raw")[name], field.dataType) for name, field in numbers.items()]
+    )
+    typed = raw.withColumns(
+        {"_well_typed": well_typed, **{name: F.col(name).cast("string") for name in texts}}
     )
     line_class = (
         F.when(is_blank("line_text"), "blank")
@@ -77,7 +83,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~present("device", "creation_time"), "incomplete")
         .otherwise("valid")
     )
-    return typed.withColumn("line_class", line_class).drop(IS_OBJECT, "_well_typed")
+    return typed.withColumn("line_class", line_class).drop(IS_OBJECT, "_raw", "_well_typed")
 
 
 def validate(lines: DataFrame, valid: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:

@@ -8,7 +8,7 @@ from motionlake.functions.json_text import (
     IS_OBJECT,
     field_kinds,
     is_json_value,
-    last_of_each_key,
+    shape,
     text_only,
     trimmed,
 )
@@ -93,7 +93,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per payload key and kind of value: how often it was sent, when, and if it is expected."""
     shapes = (
         decode_objects(messages, "msg_value", [])
-        .groupBy(field_kinds(F.col("msg_value").cast("string")).alias("shape"))
+        .groupBy(shape(F.col("msg_value").cast("string")).alias("shape"))
         .agg(F.count("*").alias("count"), F.min("msg_time").alias("min"), F.max("msg_time").alias("max"))
     )
     expected = [
@@ -102,7 +102,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         for kind in ("null", *EXPECTED_KINDS[field.dataType])
     ]
     return (
-        shapes.select("*", F.inline(last_of_each_key(F.col("shape"))))
+        shapes.select("*", F.inline(field_kinds(F.col("shape"))))
         .groupBy("field_name", F.replace("kind", F.lit("big_"), F.lit("")).alias("value_type"))
         .agg(
             F.sum("count").alias("message_count"),

@@ -20,8 +20,9 @@ MIN_CONTEXT_SAMPLES = 5
 NOISE_VARIANCE = 0.05
 # Human motion stays within this many m/s² per axis; a reading beyond it is a spike.
 SPIKE = 25.0
-# A cut needs a contrast of MIN_CONTRAST + CHANCE / samples: few samples differ more by chance.
-MIN_CONTRAST = 0.45
+# A cut needs a contrast of MIN_CONTRAST + CHANCE / samples. CHANCE is Akaike's price for the six
+# further parameters. The floor has to stay below the faintest real change, from walking to stairs.
+MIN_CONTRAST = 0.1
 CHANCE = 12.0
 
 _SUMS = ("samples", *(f"{part}_{axis}" for axis in AXES for part in ("sum", "squares")))

@@ -1,18 +1,18 @@
 """Strict reading of JSON text with Spark's built-in functions.
 
 Spark's JSON reader is forgiving in ways that change counts: it ignores what follows a value,
-turns a top-level array into several rows and accepts single quotes and NaN. These expressions
-put the text into an array, before an end mark. The mark comes out in second place only if the
-text was exactly one well-formed value.
+turns a top-level array into several rows and accepts single quotes and NaN. Here the usual text,
+one flat and faultless object, is parsed once, and only the rest gets a second, exact look.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -23,13 +23,18 @@ from pyspark.sql.types import (
 IS_OBJECT = "is_object"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "__fault__"
 _END = "__end_of_text__"
-# The variant types that a field of each type may hold; VOID is JSON's null.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
+# How the variant types begin that a field of each type may hold; VOID is JSON's null.
 _ALLOWED = {
-    LongType(): "^(VOID|BIGINT)",
-    DoubleType(): "^(VOID|BIGINT|DOUBLE|DECIMAL)",
-    StringType(): "^(VOID|STRING)",
+    LongType(): ("VOID", "BIGI"),
+    DoubleType(): ("VOID", "BIGI", "DOUB", "DECI"),
+    StringType(): ("VOID", "STRI"),
 }
 
 
@@ -43,85 +48,86 @@ def trimmed(text: Column | str) -> Column:
 
 def is_json_value(text: Column) -> Column:
     """True if the text is valid UTF-8 and exactly one JSON value, of any kind."""
+    faultless = F.from_json(text, _struct({_FAULT: StringType()}), _STRICT)[_FAULT].isNull()
+    usual = _is_flat_object(text) & faultless
+    return F.is_valid_utf8(text) & (usual | _is_one_value(text))
+
+
+def _is_flat_object(text: Column) -> Column:
+    """True if the text opens a brace and closes none before its end, so nothing can follow."""
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    return text.startswith("{") & (before_brace == F.octet_length(text) - 1)
+
+
+def _is_one_value(text: Column) -> Column:
+    """In an array before an end mark, only one well-formed value leaves the mark second."""
     mark = F.concat(F.lit(_END), F.octet_length(text).cast("string"))
     framed = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
     rest = F.slice(F.from_json(framed, ArrayType(StringType()), _STRICT), 2, 2)
-    return F.is_valid_utf8(text) & rest.eqNullSafe(F.array(mark))
+    return rest.eqNullSafe(F.array(mark))
+
+
+def _struct(types: Mapping[str, DataType]) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+def _parse(text: Column, fields: Mapping[str, StructField], options: Mapping[str, str]) -> Column:
+    """A struct with each JSON field under its own name. Spark's names ignore case; keys do not."""
+    parsed = F.from_json(text, StructType(list(fields.values())), options)
+    return parsed.cast(_struct({name: field.dataType for name, field in fields.items()}))
+
+
+def raw_values(text: Column, fields: Mapping[str, StructField]) -> Column:
+    """A struct of the fields' values as variants, whatever their types should be."""
+    raw = {name: StructField(field.name, VariantType()) for name, field in fields.items()}
+    return _parse(text, raw, _STRICT)
 
 
 def with_fields(
     frame: DataFrame,
     text: Column,
-    schema: StructType,
-    names: list[str],
+    fields: Mapping[str, StructField],
     special_numbers: bool = False,
 ) -> DataFrame:
-    """Add the top-level fields of a JSON object as the columns ``names``, and ``IS_OBJECT``.
+    """Add ``IS_OBJECT``, and a column for each of the given top-level fields of a JSON object.
 
     Keys match case exactly, and the last of a repeated key counts. A mistyped number is null and
     leaves the other fields alone. A text field shows any other value as its JSON text, and a
     variant field keeps the value as it came. All fields are null if the text is no JSON object
     in valid UTF-8. ``special_numbers`` lets "NaN" and "Infinity" pass as doubles.
     """
-    size = F.octet_length(text)
-    framed = F.concat(
-        F.lit('{"items":['), text, F.lit(f',{{"{_END}":'), size.cast("string"), F.lit("}]}")
-    )
-    options = {
-        **_STRICT,
-        "allowNonNumericNumbers": str(special_numbers).lower(),
-        "columnNameOfCorruptRecord": "fault",
-    }
-    types = [field.dataType for field in schema]
-
-    def envelope(keys: list[str]) -> StructType:
-        item = _struct([*keys, _END], [*types, IntegerType()])
-        return _struct(["items", "fault"], [ArrayType(item), StringType()])
-
-    # Spark's field names ignore case and JSON keys do not, so fields are renamed before use.
-    parsed = F.from_json(framed, envelope(schema.names), options).cast(envelope(names))
-
-    # Spark reads on after a fault in a field, so it may miss a broken string or keep a repeated
-    # key's earlier number. The few texts with a fault are read again to settle both.
-    items, faulty = F.col("_parsed.items"), F.col("_parsed.fault").isNotNull()
-    is_object = F.coalesce(
-        (F.array_size(items) == 2)
-        & F.get(items, 0).isNotNull()
-        & (F.get(items, 1)[_END] == size)
-        & F.when(faulty, is_json_value(text)).otherwise(F.is_valid_utf8(text)),
-        F.lit(False),
-    )
-    checked_types = (LongType(),) if special_numbers else (LongType(), DoubleType())
-    numbers = {name: key for name, key in zip(names, schema) if key.dataType in checked_types}
-    again = F.lit(None)
-    if numbers:
-        variants = [VariantType()] * len(numbers)
-        raw = F.from_json(text, _struct([key.name for key in numbers.values()], variants), options)
-        again = F.when(faulty, raw.cast(_struct(list(numbers), variants)))
+    options = {**_STRICT, "allowNonNumericNumbers": str(special_numbers).lower()}
+    parsed = _parse(text, {**fields, _FAULT: StructField(_FAULT, StringType())}, options)
+    faulty = F.col("_parsed")[_FAULT].isNotNull()
+    usual = ~faulty & _is_flat_object(text)
+    unusual = trimmed(text).startswith("{") & _is_one_value(text)
+    is_object = F.coalesce((usual | unusual) & F.is_valid_utf8(text), F.lit(False))
+
+    # Spark keeps a repeated key's earlier number if the last one is mistyped.
+    checked = (LongType(),) if special_numbers else (LongType(), DoubleType())
+    numbers = {name: field for name, field in fields.items() if field.dataType in checked}
+    last_values = F.when(faulty, raw_values(text, numbers)) if numbers else F.lit(None)
 
     def value(name: str) -> Column:
         usable = F.col("_valid")
         if name in numbers:
-            usable &= ~is_mistyped(F.col("_raw")[name], numbers[name].dataType)
-        return F.when(usable, F.get(items, 0)[name]).alias(name)
+            usable &= ~is_mistyped(F.col("_last")[name], numbers[name].dataType)
+        return F.when(usable, F.col("_parsed")[name]).alias(name)
 
     # Filters cannot be pushed through inline(), where each would parse the text once more.
-    row = F.inline(F.array(F.struct(F.col("_valid").alias(IS_OBJECT), *map(value, names))))
+    row = F.inline(F.array(F.struct(F.col("_valid").alias(IS_OBJECT), *map(value, fields))))
     return (
         frame.withColumn("_parsed", parsed)
-        .withColumns({"_valid": is_object, "_raw": again})
+        .withColumns({"_valid": is_object, "_last": last_values})
         .select("*", row)
-        .drop("_parsed", "_valid", "_raw")
+        .drop("_parsed", "_valid", "_last")
     )
 
 
-def _struct(names: list[str], types: list[DataType]) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
-
-
 def is_mistyped(value: Column | str, expected: DataType) -> Column:
     """True if a variant holds a value that is neither null nor of the expected type."""
-    return F.coalesce(~F.schema_of_variant(value).rlike(_ALLOWED[expected]), F.lit(False))
+    held = F.substring(F.schema_of_variant(value), 1, 4)
+    return F.coalesce(~held.isin(*_ALLOWED[expected]), F.lit(False))
 
 
 def text_only(value: Column | str) -> Column:
@@ -135,41 +141,46 @@ def key_count(text: Column) -> Column:
     return F.array_size(F.array_distinct(F.json_object_keys(text)))
 
 
-def field_kinds(text: Column) -> Column:
-    """A JSON object's top-level entries in order, as ``(field_name, kind)`` structs.
+def shape(text: Column) -> Column:
+    """A JSON object's top-level keys and kinds of value, in a compact form to group texts by.
 
-    The kinds are null, boolean, string, integer, big_integer (beyond 64 bits), float, object and
-    array. Spark gives every value as text, so strings first get a leading 's' to tell them apart.
+    Spark gives every value as text. To tell strings apart, a space is put after each quote that
+    is not escaped: it leads a string's content, and is mere white space after a string's end.
     """
-    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
-    entries = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
+    for old, new in [("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')]:
+        text = F.replace(text, F.lit(old), F.lit(new))
 
-    def kind(value: Column) -> Column:
+    def kind(_: Column, value: Column) -> Column:
         lead = F.substring(value, 1, 1)
-        whole = ~(value.contains(".") | value.contains("E") | value.contains("Infinity"))
+        # A number with a fraction or an exponent always comes back with a point, or as "Infinity".
         return (
             F.when(value.isNull(), "null")
-            .when(lead == "s", "string")
+            .when(lead == " ", "string")
             .when(lead == "{", "object")
             .when(lead == "[", "array")
             .when(lead.isin("t", "f"), "boolean")
-            .when(~whole, "float")
+            .when(value.contains(".") | (lead == '"'), "float")
             .when(value.try_cast("long").isNotNull(), "integer")
             .otherwise("big_integer")
         )
 
+    values = F.from_json(text, "map<string,string>", _STRICT)
+    return F.map_entries(F.transform_values(values, kind))
+
+
+def field_kinds(of_shape: Column) -> Column:
+    """A shape as ``(field_name, kind)`` structs, the last of each key only.
+
+    The kinds are null, boolean, string, integer, big_integer (beyond 64 bits), float, object and
+    array.
+    """
+    backwards = F.reverse(of_shape)
+    last = F.filter(
+        backwards, lambda entry, place: F.array_position(backwards["key"], entry["key"]) == place + 1
+    )
     return F.transform(
-        entries,
+        last,
         lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"), kind(entry["value"]).alias("kind")
+            F.substr(entry["key"], F.lit(2)).alias("field_name"), entry["value"].alias("kind")
         ),
     )
-
-
-def last_of_each_key(kinds: Column) -> Column:
-    """The entries of ``field_kinds`` that no later entry with the same key overrides."""
-    backwards = F.reverse(kinds)
-    keys = backwards["field_name"]
-    return F.filter(
-        backwards, lambda entry, place: F.array_position(keys, entry["field_name"]) == place + 1
-    )

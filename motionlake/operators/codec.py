@@ -35,6 +35,14 @@ def column_names(schema: StructType) -> list[str]:
     return names
 
 
+def json_fields(
+    columns: Sequence[str] | None = None, schema: StructType = READING_JSON
+) -> dict[str, StructField]:
+    """The JSON field behind each of the columns, or behind all of the schema's."""
+    fields = dict(zip(column_names(schema), schema.fields))
+    return fields if columns is None else {name: fields[name] for name in columns}
+
+
 def decode(
     frame: DataFrame,
     text: Column | str,
@@ -49,14 +57,10 @@ def decode(
     Only the wanted ``columns`` are converted, all by default. Those in ``raw`` come as variants,
     which tell a missing key from a null and a text from a number.
     """
-    by_column = dict(zip(column_names(schema), schema.fields))
-    names = list(by_column if columns is None else columns)
-    fields = [
-        StructField(by_column[name].name, VariantType()) if name in raw else by_column[name]
-        for name in names
-    ]
+    fields = json_fields(columns, schema)
+    fields |= {name: StructField(fields[name].name, VariantType()) for name in raw}
     source = F.col(text) if isinstance(text, str) else text
-    return with_fields(frame, source.cast("string"), StructType(fields), names, special_numbers)
+    return with_fields(frame, source.cast("string"), fields, special_numbers)
 
 
 def decode_objects(

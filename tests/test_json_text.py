@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from motionlake.functions.json_text import field_kinds, is_json_value, key_count, last_of_each_key
+from motionlake.functions.json_text import field_kinds, is_json_value, key_count, shape
 from motionlake.operators.codec import column_names, decode, encode, payload_text
 from motionlake.schema import READING
 from motionlake.session import small_frame
@@ -33,6 +33,9 @@ TRICKY_TEXTS = [
     '{"Index":7.0,"x":100000000000000000000000}',
     '{"Place":{"a":1,"a":2},"gt":"walk","":":"}',
     '{"note":"\\":\\"","n":-0}',
+    '{"a\\\\":"b\\\\","c\\" ":1e5,"d":1e999}',
+    '{"gt":"}"}',
+    '{"gt":"a"} {"gt":"b"}',
     "1,2",
     "[1,]",
 ]
@@ -78,7 +81,7 @@ def _expected(text: str) -> tuple:
 def _assert_read_like_python(spark, texts: list[str]) -> None:
     text, is_object = F.col("text"), F.col("is_object")
     kinds = F.transform(
-        last_of_each_key(field_kinds(text)), lambda e: F.concat_ws("=", e.field_name, e.kind)
+        field_kinds(shape(text)), lambda e: F.concat_ws("=", e.field_name, e.kind)
     )
     frame = small_frame(spark, [(text,) for text in texts], "text string")
     actual = decode(frame, "text", ["gt", "reading_index", "x"]).select(
