@@ -99,23 +99,27 @@ def steps(readings: DataFrame) -> DataFrame:
     only that one candidate per cell is checked against the two cells next to it.
     """
     on_foot = measured(readings, *SAMPLE).where(F.col("gt").isin(*ON_FOOT))
-    samples = on_foot.groupBy(*SAMPLE).agg(F.max(power()).alias("power"))
-    strong = samples.where(F.col("power") > STEP_POWER).select(
+    strong = on_foot.where(power() > STEP_POWER).select(
         "device",
         floor_div("creation_time", STEP_SPACING).alias("cell"),
-        F.struct("power", (-F.col("creation_time")).alias("earliness")).alias("peak"),
+        power().alias("power"),
+        (-F.col("creation_time")).alias("earliness"),
     )
-    candidates = strong.groupBy("device", "cell").agg(F.max("peak").alias("peak")).alias("own")
-    rivals = strong.withColumn("cell", F.explode(F.expr("array(cell - 1, cell + 1)"))).alias("rival")
+    candidates = greatest_row(strong, ["device", "cell"], ["power", "earliness"]).alias("own")
+    next_door = F.explode(F.array(F.col("cell") - 1, F.col("cell") + 1))
+    rivals = strong.distinct().withColumn("cell", next_door).alias("rival")
     beaten = F.expr(
-        "own.device = rival.device AND own.cell = rival.cell AND rival.peak > own.peak"
-        f" AND abs(rival.peak.earliness - own.peak.earliness) <= {STEP_SPACING}"
+        "own.device = rival.device AND own.cell = rival.cell"
+        " AND (rival.power, rival.earliness) > (own.power, own.earliness)"
+        f" AND abs(rival.earliness - own.earliness) <= {STEP_SPACING}"
     )
     found = candidates.join(rivals, beaten, "left_anti").select(
-        "device", (-F.col("peak.earliness")).alias("creation_time"), F.lit(True).alias("is_step")
+        "device", (-F.col("earliness")).alias("creation_time"), F.lit(True).alias("is_step")
     )
     return (
-        samples.select(*SAMPLE, F.lit(False).alias("is_step"))
+        on_foot.select(*SAMPLE)
+        .distinct()
+        .withColumn("is_step", F.lit(False))
         .unionByName(found)
         .groupBy("device", utc_day().alias("day"))
         .agg(

@@ -146,8 +146,7 @@ def clipped_magnitudes(readings: DataFrame, deviations: float = 3, passes: int =
     What a group keeps is always an interval, so each pass only narrows two bounds per group and
     aggregates the same narrow table again. A pass that removes nothing changes nothing.
     """
-    values = materialize(measured(readings).select(*GROUP, magnitude().alias("value")), "magnitudes")
-    value = F.col("value")
+    sized, value = measured(readings).select(*GROUP, magnitude().alias("value")), F.col("value")
     summary = [
         F.count("*").alias("kept_count"),
         F.avg(value).alias("avg_magnitude"),
@@ -155,17 +154,23 @@ def clipped_magnitudes(readings: DataFrame, deviations: float = 3, passes: int =
         F.min(value).alias("least"),
         F.max(value).alias("greatest"),
     ]
-    groups = materialize(values.groupBy(*GROUP).agg(F.count("*").alias(ROWS), *summary), "groups")
+    # The passes run on a number per group, which is much cheaper to join on than two texts.
+    numbered = sized.groupBy(*GROUP).agg(*summary).withColumn("id", F.monotonically_increasing_id())
+    groups = materialize(numbered, "groups")
     small = fits_broadcast(groups)
+    values = lookup_join(sized, groups.select(*GROUP, "id"), GROUP, small=small).drop(*GROUP)
+    values = materialize(values, "magnitudes")
 
     mean, varied = F.col("avg_magnitude"), F.col("least") < F.col("greatest")
     reach = F.when(varied, F.col("sd_magnitude") * (deviations * ROUNDING_ALLOWANCE))
     low, high = F.greatest("least", mean - reach), F.least("greatest", mean + reach)
+    kept = groups
     for _ in range(passes):
-        bounds = groups.select(*GROUP, ROWS, low.alias("low"), high.alias("high"))
-        kept = lookup_join(values, bounds, GROUP, small=small).where("value BETWEEN low AND high")
-        groups = kept.groupBy(*GROUP).agg(F.max(ROWS).alias(ROWS), *summary)
-    return groups.drop("least", "greatest")
+        bounds = kept.select("id", low.alias("low"), high.alias("high"))
+        inside = lookup_join(values, bounds, ["id"], small=small, null_keys=False)
+        kept = inside.where("value BETWEEN low AND high").groupBy("id").agg(*summary)
+    sizes = groups.select("id", *GROUP, F.col("kept_count").alias(ROWS))
+    return sizes.join(kept, "id").drop("id", "least", "greatest")
 
 
 def distribution_shift(history: DataFrame, live: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from motionlake.functions.slopes import median_slope
 from motionlake.functions.times import HOUR_MS, MINUTE, MINUTE_MS, SECOND, delay_ms, floor_div
 from motionlake.operators.aggregates import ROWS, count_by, greatest_row
 from motionlake.operators.graph import connected_components
-from motionlake.operators.joins import fits_broadcast, lookup_join
+from motionlake.operators.joins import fits_broadcast, join_on, lookup_join
 from motionlake.operators.ordering import exact_percentiles, with_preceding
 from motionlake.operators.selection import having, measured
 from motionlake.operators.timeline import runs, with_previous
@@ -22,26 +22,20 @@ AT_REST = ("sit", "stand")
 RESTING_MAGNITUDES = (8.8, 10.8)
 
 
-def _sum_if(condition: Column, value: Column | str) -> Column:
-    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
-
-
 def delay_percentiles(readings: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
     """Exact percentiles of the delay from measuring to arrival, per device model."""
     delays = having(readings, "arrival_time", "creation_time").withColumn("delay", delay_ms())
     delay = F.col("delay")
-    summary = exact_percentiles(
-        count_by(delays, ["model", "delay"]),
-        ["model"],
-        "delay",
-        "count",
-        DELAY_PERCENTILES,
-        F.sum("count").alias(ROWS),
+    tallies = delays.groupBy("model").agg(
+        F.count("*").alias(ROWS),
         F.max(delay).alias("max_ms"),
-        _sum_if(delay < 0, "count").alias("negative_count"),
-        _sum_if(delay > late_ms, "count").alias("late_count"),
+        F.count_if(delay < 0).alias("negative_count"),
+        F.count_if(delay > late_ms).alias("late_count"),
+    )
+    percentiles = exact_percentiles(delays, ["model"], "delay", DELAY_PERCENTILES)
+    return join_on(tallies, percentiles, ["model"], "inner").select(
+        "model", ROWS, *DELAY_PERCENTILES, "max_ms", "negative_count", "late_count"
     )
-    return summary.select("model", ROWS, *DELAY_PERCENTILES, "max_ms", "negative_count", "late_count")
 
 
 def disorder(readings: DataFrame) -> DataFrame:
@@ -55,7 +49,7 @@ def disorder(readings: DataFrame) -> DataFrame:
     newest, own = F.col("creation_time_before"), F.col("creation_time")
     return tracked.groupBy("device").agg(
         F.sum("count").alias(ROWS),
-        _sum_if(newest > own, "count").alias("overtaken_count"),
+        F.sum(F.when(newest > own, F.col("count")).otherwise(0)).alias("overtaken_count"),
         F.max(F.when(newest > own, newest - own).otherwise(0)).alias("max_lag_ns"),
     )
 
@@ -92,25 +86,18 @@ def sampling_health(readings: DataFrame, max_interval: int = MINUTE, dropout: in
     linked = with_previous(samples, ["device"], "creation_time", max_interval, ["reading_index"])
     interval = F.col("creation_time") - F.col("previous.creation_time")
     rise = F.try_subtract("reading_index", "previous.reading_index")
-    histogram = linked.groupBy("device", interval.alias("interval")).agg(
-        F.count("*").alias("samples"),
-        F.count("previous").alias("intervals"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
-        _sum_if(rise > 1, rise - 1).alias("lost"),
+    intervals = materialize(
+        linked.select("device", "copies", interval.alias("interval"), rise.alias("rise")), "intervals"
     )
-    summary = exact_percentiles(
-        materialize(histogram, "intervals"),
-        ["device"],
-        "interval",
-        "intervals",
-        {"median_interval_ns": 50},
-        F.sum("samples").alias("sample_count"),
-        F.sum("repeats").alias("repeat_count"),
-        _sum_if(F.col("interval") > dropout, "intervals").alias("dropout_count"),
-        F.sum("lost").alias("lost_count"),
+    tallies = intervals.groupBy("device").agg(
+        F.count("*").alias("sample_count"),
+        F.sum(F.col("copies") - 1).alias("repeat_count"),
+        F.count_if(F.col("interval") > dropout).alias("dropout_count"),
+        F.sum(F.greatest("rise", F.lit(1)) - 1).alias("lost_count"),
     )
-    return summary.select(
-        "device", "sample_count", "repeat_count", "median_interval_ns", "dropout_count", "lost_count"
+    medians = exact_percentiles(intervals, ["device"], "interval", {"median_interval_ns": 50})
+    return tallies.join(medians, "device", "left").select(
+        "device", "sample_count", "repeat_count", *medians.columns[1:], "dropout_count", "lost_count"
     )
 
 
@@ -148,11 +135,15 @@ def calibrate(readings: DataFrame, min_readings: int = 30, passes: int = 10) ->
     first_pass = rows.groupBy("device").agg(F.count("*").alias(ROWS), *refit(raw))
     fitted = materialize(first_pass.where(F.col(ROWS) >= min_readings).drop(ROWS), "offsets")
     small = fits_broadcast(fitted)
+
+    def with_offsets(current: DataFrame) -> DataFrame:
+        return lookup_join(rows, current, ["device"], small=small, null_keys=False)
+
     next_offsets = refit(corrected)
     for _ in range(passes - 1):
-        fitted = lookup_join(rows, fitted, ["device"], small=small).groupBy("device").agg(*next_offsets)
+        fitted = with_offsets(fitted).groupBy("device").agg(*next_offsets)
     return (
-        lookup_join(rows, fitted, ["device"], small=small)
+        with_offsets(fitted)
         .groupBy("device")
         .agg(
             F.count("*").alias(ROWS),

@@ -1,6 +1,6 @@
 """The acceleration signal itself: windows, a common grid, paired devices and similar motion."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.functions.signal import magnitude, squared_length
@@ -8,7 +8,7 @@ from motionlake.functions.times import MILLISECOND, SECOND, floor_div, floor_to
 from motionlake.operators.aggregates import ROWS, merge_moments
 from motionlake.operators.neighbours import nearest_neighbours
 from motionlake.operators.selection import measured
-from motionlake.operators.timeline import nearby_tracks, with_nearest, with_previous
+from motionlake.operators.timeline import CELL, tracks, with_cell, with_nearest, with_previous
 from motionlake.schema import ACTIVITIES, AXES, SAMPLE
 from motionlake.session import small_frame
 from motionlake.storage.scratch import materialize
@@ -116,26 +116,24 @@ def align_devices(readings: DataFrame, within: int = 100 * MILLISECOND) -> DataF
     Of two devices, the one whose name sorts first does the matching. Ties go to the earlier.
     """
     wearer = ["user_name", *SAMPLE]
-    samples = materialize(
-        measured(readings, *wearer).groupBy(*wearer).agg(F.max(magnitude()).alias("magnitude")),
-        "samples",
+    usable = measured(readings, *wearer)
+    samples = usable.groupBy(*wearer).agg(F.max(magnitude()).alias("magnitude"))
+    device, other = F.col("device"), F.col("other_device")
+    worn = tracks(usable, ["user_name", "device"], "creation_time", within)
+    matchable = (
+        worn.withColumn("first", F.min(device).over(Window.partitionBy("user_name", CELL)))
+        .where(device > F.col("first"))
+        .select("user_name", CELL, device.alias("other_device"))
     )
-    asking = nearby_tracks(
-        samples,
-        samples,
-        ["user_name"],
-        "creation_time",
-        within,
-        track={"other_device": "device"},
-        wanted=F.col("device") < F.col("other_device"),
+    # A sample asks every later device around it for a match, and offers itself as one.
+    roles = (
+        with_cell(samples, "creation_time", within)
+        .join(matchable, ["user_name", CELL])
+        .where(device <= other)
+        .withColumn("other_magnitude", F.when(device == other, F.col("magnitude")))
     )
-    offered = samples.withColumnsRenamed({"device": "other_device", "magnitude": "other_magnitude"})
     matched = with_nearest(
-        asking.unionByName(offered, allowMissingColumns=True),
-        ["user_name", "other_device"],
-        "creation_time",
-        within,
-        "other_magnitude",
+        roles, ["user_name", "other_device"], "creation_time", within, "other_magnitude"
     )
     time, before, after = F.col("creation_time"), F.col("before"), F.col("after")
     after_is_nearer = after["creation_time"] - time < time - before["creation_time"]

@@ -34,18 +34,21 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     small: bool | None = None,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Attach a table with one row per key to many rows, whose keys may be very uneven.
 
     A lookup that measures small is broadcast. A larger one is copied ``SALTS`` times and each
     key's rows are dealt among the copies. Loops measure once and pass the answer as ``small``.
+    Null keys match each other; without ``null_keys`` they match nothing, which is faster.
     """
+    join = join_on if null_keys else type(rows).join
     if fits_broadcast(lookup) if small is None else small:
-        return join_on(rows, F.broadcast(lookup), keys, how)
+        return join(rows, F.broadcast(lookup), list(keys), how)
     # The salt is the input task's number, so that even identical rows spread out.
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def cogroup_in_shards(

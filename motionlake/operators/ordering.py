@@ -9,9 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motionlake.functions.times import floor_div
+from motionlake.operators.aggregates import count_by
+from motionlake.operators.joins import lookup_join
 from motionlake.storage.scratch import materialize
 
-# Distinct integers that differ only in this many low bits share a slice.
+# Integers that differ only in this many low bits share a slice.
 SLICE_BITS = 16
 
 
@@ -85,22 +88,35 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
 
 
 def exact_percentiles(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    count: str,
-    percents: Mapping[str, int],
-    *extra: Column,
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per key, the integer value at place ``percent * n / 100``, rounded up, in ascending order.
+    """Per key, the non-null integer at place ``percent * n / 100``, rounded up, counted from 1.
 
-    The histogram has one row per key and value, so no slice exceeds 2**SLICE_BITS rows. Rows
-    with a ``count`` of 0 only feed the ``extra`` aggregates.
+    A first pass counts the rows per slice of values, which tells the slices that hold the
+    places. A second counts each value within those slices only. Rows are never sorted.
     """
-    placed = with_preceding(histogram, keys, F.shiftright(value, SLICE_BITS), [value], [count])
-    reached = (F.col(f"{count}_before") + F.col(count)) * 100
-    quantiles = [
-        F.min(F.when(reached >= F.col(f"{count}_total") * percent, F.col(value))).alias(name)
+    cell = [*keys, "_slice"]
+    sliced = rows.where(F.col(value).isNotNull()).select(
+        *keys, value, F.shiftright(value, SLICE_BITS).alias("_slice")
+    )
+    count, whole = F.col("count"), Window.partitionBy(*keys)
+    before = F.sum(count).over(whole.orderBy("_slice")) - count
+    places = {
+        name: floor_div(F.sum(count).over(whole) * percent + 99, 100) - before
         for name, percent in percents.items()
-    ]
-    return placed.groupBy(*keys).agg(*quantiles, *extra)
+    }
+    holding = (
+        count_by(sliced, cell)
+        .withColumns(places)
+        .withColumns({name: F.when(F.col(name).between(1, count), F.col(name)) for name in places})
+        .dropna("all", subset=list(places))
+        .drop("count")
+    )
+    candidates = lookup_join(sliced, materialize(holding, "slices"), cell)
+    reached = F.sum(count).over(Window.partitionBy(*cell).orderBy(value))
+    return (
+        count_by(candidates, [*cell, *places, value])
+        .withColumn("_reached", reached)
+        .groupBy(*keys)
+        .agg(*[F.min(F.when(F.col("_reached") >= F.col(n), F.col(value))).alias(n) for n in places])
+    )

@@ -5,22 +5,30 @@ alone. Time is cut into slices, and each slice gets a copy of the rows just beyo
 Results are the same as from one sort per key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motionlake.functions.signal import all_of
 from motionlake.functions.times import MINUTE, floor_div
-from motionlake.operators.joins import join_on
 
 SLICE = "_slice"
 OWN = "_own"
+CELL = "_cell"
+# So that the copies at the edges add only a few percent.
+MARGINS_PER_SLICE = 16
 
 
 def slice_length(margin: int) -> int:
-    """Nanoseconds per slice: short, yet long enough that margins add only a few percent."""
-    return max(MINUTE, 16 * margin)
+    return max(MINUTE, MARGINS_PER_SLICE * margin)
+
+
+def _slices_near(time: str, length: int, before: int, after: int) -> Column:
+    home, place = floor_div(time, length), F.pmod(time, F.lit(length))
+    first = home - (place < after).cast("long")
+    last = home + (place >= length - before).cast("long")
+    return F.sequence(first, last)
 
 
 def sliced(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
@@ -29,11 +37,8 @@ def sliced(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataF
     ``OWN`` is false on the copies, which are to be dropped once the window has run.
     """
     length = slice_length(max(before, after))
-    home, place = floor_div(time, length), F.pmod(time, F.lit(length))
-    first = home - (place < after).cast("long")
-    last = home + (place >= length - before).cast("long")
-    copied = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
-    return copied.withColumn(OWN, F.col(SLICE) == home)
+    copied = rows.withColumn(SLICE, F.explode(_slices_near(time, length, before, after)))
+    return copied.withColumn(OWN, F.col(SLICE) == floor_div(time, length))
 
 
 def slice_window(keys: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -146,24 +151,16 @@ def runs(
     )
 
 
-def nearby_tracks(
-    samples: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    within: int,
-    track: Mapping[str, str],
-    wanted: Column,
-) -> DataFrame:
-    """Pair each sample with the tracks of ``others`` that may have a row ``within`` of it.
+def with_cell(samples: DataFrame, time: str, within: int) -> DataFrame:
+    """Add the ``CELL`` by which samples are joined to ``tracks`` of the same reach."""
+    return samples.withColumn(CELL, floor_div(time, MARGINS_PER_SLICE * within))
+
+
+def tracks(rows: DataFrame, columns: Sequence[str], time: str, within: int) -> DataFrame:
+    """Per short ``CELL`` of time, the distinct columns of the rows in it or ``within`` of it.
 
-    ``track`` names the columns of ``others`` that make up a track, such as its device, and
-    ``wanted`` says which tracks concern a sample. Samples meet tracks, not other samples, so the
-    work does not grow with the square of the sampling rate.
+    That says who was around, such as which devices of a user. A sample that is joined to tracks
+    instead of other samples costs the same at any sampling rate.
     """
-    cell = floor_div(time, within)
-    reach = F.explode(F.sequence(cell - 1, cell + 1)).alias("_cell")
-    columns = [F.col(source).alias(name) for name, source in track.items()]
-    tracks = others.select(*keys, reach, *columns).distinct()
-    paired = join_on(samples.withColumn("_cell", cell), tracks, [*keys, "_cell"], "inner")
-    return paired.where(wanted).drop("_cell")
+    cells = _slices_near(time, MARGINS_PER_SLICE * within, within, within)
+    return rows.select(*columns, F.explode(cells).alias(CELL)).distinct()

@@ -5,23 +5,31 @@ Both kinds give rows of ``schema.MESSAGE`` and publish rows with ``msg_value`` a
 """
 
 import json
+import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motionlake.functions.times import floor_div
 from motionlake.schema import MESSAGE, READINGS_TOPIC
 from motionlake.session import small_frame
 from motionlake.sources.parquet import parquet_stream
 from motionlake.storage.location import Location
 
+logger = logging.getLogger(__name__)
+
 # A send counts once all replicas have it, and is tried three more times, a second apart.
 PRODUCER_SETTINGS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.retry.backoff.ms": "1000"}
 KAFKA_EARLIEST = -2
+# monotonically_increasing_id() numbers a task's rows within a block of this size.
+IDS_PER_TASK = 2**33
 
 
 class Edge(Enum):
@@ -70,11 +78,13 @@ class KafkaTopic:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
-        admin = self._admin()
+        """False also if no broker answers, so that jobs on other sources can go on."""
         try:
-            return admin.listTopics().names().get().contains(self.name)
-        finally:
-            admin.close()
+            with closing(self._admin()) as admin:
+                return admin.listTopics().names().get().contains(self.name)
+        except Py4JJavaError as error:
+            logger.warning("Could not list the topics at %s: %s", self.servers, error)
+            return False
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.read_options(Edge.EARLIEST))
@@ -83,7 +93,7 @@ class KafkaTopic:
     def stream(self, start: Start = Edge.EARLIEST, memo: str | None = None) -> DataFrame:
         """The connector keeps the first offsets in the checkpoint, so ``memo`` is not needed."""
         if isinstance(start, Mapping):
-            start = dict.fromkeys(self._partitions(), KAFKA_EARLIEST) | dict(start)
+            start = {part: start.get(part, KAFKA_EARLIEST) for part in self._partitions()}
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return self.to_messages(reader.load())
 
@@ -125,12 +135,9 @@ class KafkaTopic:
         return client.create({"bootstrap.servers": self.servers, **self.settings})
 
     def _partitions(self) -> list[int]:
-        admin = self._admin()
-        try:
+        with closing(self._admin()) as admin:
             described = admin.describeTopics([self.name]).allTopicNames().get()
             return [part.partition() for part in described[self.name].partitions()]
-        finally:
-            admin.close()
 
 
 @dataclass(frozen=True)
@@ -181,10 +188,12 @@ class FileTopic:
         end = 0
         if Location(self.spark, self.path).exists():
             end = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
+        task = F.spark_partition_id().cast("long")
+        place = F.monotonically_increasing_id() % IDS_PER_TASK
         messages.select(
             F.lit(self.name).alias("topic"),
-            (F.spark_partition_id() % self.partitions).cast("long").alias("partition_id"),
-            (F.monotonically_increasing_id() + end).alias("msg_offset"),
+            (task % self.partitions).alias("partition_id"),
+            (end + floor_div(task, self.partitions) * IDS_PER_TASK + place).alias("msg_offset"),
             _optional(messages, "msg_key").alias("msg_key"),
             _optional(messages, "msg_value").alias("msg_value"),
             F.current_timestamp().alias("msg_time"),

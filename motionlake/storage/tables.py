@@ -2,11 +2,12 @@
 
 A write fills a hidden folder and renames it to ``version=N``, so readers never see half of it.
 Streaming jobs use the batch id as N. A replayed batch finds its folder and writes nothing, which
-makes every sink exactly-once. Like Spark's own checkpoints, this needs atomic renames.
+makes the sinks exactly-once. Like Spark's own checkpoints, this needs atomic renames.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +17,16 @@ from motionlake.operators.joins import join_on
 from motionlake.session import empty_frame
 from motionlake.storage.location import Location
 
-VERSION = "version"
-COMPACTED = "compacted"
 DELETED = "_deleted"
+_WRITTEN_IN = "_written_in"
+# Tables that are looked up merge this many folders into one, and as many of those, and so on.
+MERGE_EVERY = 20
 
+Narrowing = Callable[[DataFrame], DataFrame]
 
-class _NumberedFolders:
-    """What the three kinds of table share. ``schema`` lets a table be read before any write."""
+
+class _Table:
+    """What all kinds of table share. ``schema`` lets one be read before its first write."""
 
     def __init__(
         self,
@@ -36,7 +40,7 @@ class _NumberedFolders:
         self.partition_by = partition_by
         self._root = Location(spark, path)
         self._schema = schema
-        self._written: list[tuple[int, Location]] = []
+        self._own_folders: list[str] = []
 
     @property
     def schema(self) -> StructType:
@@ -48,35 +52,23 @@ class _NumberedFolders:
         return self._schema
 
     def has(self, version: int) -> bool:
-        return (self._root / f"{VERSION}={version}").exists()
+        return (self._root / f"version={version}").exists()
 
-    def versions(self, before: int | None = None, kind: str = VERSION) -> list[int]:
-        numbers = (int(folder.name.partition("=")[2]) for folder in self._root.glob(f"{kind}=*"))
+    def versions(self, before: int | None = None) -> list[int]:
+        numbers = (int(folder.name.partition("=")[2]) for folder in self._root.glob("version=*"))
         return sorted(number for number in numbers if before is None or number < before)
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def read_version(self, version: int) -> DataFrame:
-        return self._scan([version])
-
-    def _near(self, wanted: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        """A step that keeps the rows matching some wanted row, and skips the other partitions."""
-        in_partitions = F.lit(True)
-        if self.partition_by in wanted.columns:
-            # As many values as the table has folders, which Spark lists anyway.
-            values = [row[0] for row in wanted.select(self.partition_by).distinct().collect()]
-            in_partitions = F.col(self.partition_by).isin([v for v in values if v is not None])
-            if None in values:
-                in_partitions |= F.col(self.partition_by).isNull()
-        matching = wanted.select(*columns).distinct()
-        return lambda rows: join_on(rows.where(in_partitions), matching, columns, "left_semi")
+        return self._scan([f"version={version}"])
 
-    def _write(self, rows: DataFrame, number: int, kind: str = VERSION) -> bool:
-        folder = self._root / f"{kind}={number}"
+    def _write(self, rows: DataFrame, name: str) -> bool:
+        folder = self._root / name
         if folder.exists():
             return False
-        self._schema = rows.drop(DELETED).schema
+        self._schema = rows.drop(DELETED, _WRITTEN_IN).schema
         (self._root / "_schema.json").create_once(self._schema.json())
         if self.partition_by:
             # Few files per value, while a very common value is still split among tasks.
@@ -86,27 +78,26 @@ class _NumberedFolders:
         draft = folder.draft()
         writer.parquet(draft.path)
         draft.move_to(folder)
-        self._written.append((number, folder))
+        self._own_folders.append(name)
         return True
 
-    def _scan(self, numbers: Sequence[int], kind: str = VERSION, extra: str = "") -> DataFrame:
-        extra_fields = StructType.fromDDL(extra).fields if extra else []
-        schema = StructType(self.schema.fields + extra_fields)
-        if not numbers:
-            return empty_frame(self.spark, schema)
-        folders = [f"{self.path}/{kind}={number}" for number in numbers]
+    def _scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        scans = []
+        for kind in ("version=", "merged="):
+            if paths := [f"{self.path}/{name}" for name in names if name.startswith(kind)]:
+                scans.append(reader.parquet(*paths).select(*schema.names))
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
-    def _retire(self, before: int) -> None:
+    def _retire(self, needed: Sequence[str]) -> None:
         """Remove superseded folders, but only those that this very object wrote."""
-        for number, folder in self._written:
-            if number < before:
-                folder.remove()
-        self._written = [(number, folder) for number, folder in self._written if number >= before]
+        for name in set(self._own_folders) - set(needed):
+            (self._root / name).remove()
+            self._own_folders.remove(name)
 
 
-class SnapshotTable(_NumberedFolders):
+class SnapshotTable(_Table):
     """A table that each write replaces whole."""
 
     # Readers that began on a recent version can still finish.
@@ -115,12 +106,12 @@ class SnapshotTable(_NumberedFolders):
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make the rows the table's content. False if that version was written before."""
         version = self.next_version() if version is None else version
-        written = self._write(rows, version)
-        self._retire(version - self.KEPT_VERSIONS + 1)
+        written = self._write(rows, f"version={version}")
+        self._retire(self._own_folders[-self.KEPT_VERSIONS :])
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.versions(before)[-1:])
+        return self._scan([f"version={number}" for number in self.versions(before)[-1:]])
 
     def read_or_fill(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored content, computed on first use and never again."""
@@ -129,23 +120,15 @@ class SnapshotTable(_NumberedFolders):
         return self.read()
 
 
-class AppendTable(_NumberedFolders):
+class AppendTable(_Table):
     """A table that only grows. Any Parquet reader can read its folder as it is."""
 
     def append(self, rows: DataFrame, version: int) -> bool:
         """Add the rows. False if that version was written before."""
-        written = self._write(rows, version)
-        self._written.clear()
-        return written
+        return self._write(rows, f"version={version}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.versions(before))
-
-    def lookup(self, wanted: DataFrame, columns: Sequence[str], before: int) -> DataFrame:
-        """The rows of earlier versions that agree with some wanted row in the columns."""
-        versions = self.versions(before)
-        rows = self._scan(versions)
-        return self._near(wanted, columns)(rows) if versions else rows
+    def read(self) -> DataFrame:
+        return self._scan([f"version={number}" for number in self.versions()])
 
     def create_view(self, name: str) -> bool:
         """Name the table for SQL. True if the view follows later appends, as it does once the
@@ -160,11 +143,78 @@ class AppendTable(_NumberedFolders):
         return True
 
 
-class KeyedTable(_NumberedFolders):
-    """A table with one row per key.
+class LookupTable(_Table):
+    """A growing table that every batch consults. Versions count up from 0 without gaps.
 
-    An upsert writes only its own rows, and reading lays the later writes over the first. Every
-    ``compact_every`` upserts the current content is written out whole, to keep reads short.
+    Recent folders are merged from time to time, so that a read opens few of them. Version 0,
+    which may be a large first load, is never rewritten.
+    """
+
+    def append(self, rows: DataFrame, version: int) -> bool:
+        """Add the rows. False if that version was written before."""
+        written = self._write(rows, f"version={version}")
+        span = 1
+        while version and version % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        if written and span > 1:
+            first, current = version - span + 1, [*self._folders(version), f"version={version}"]
+            recent = [name for name in current if _range_of(name)[0] >= first]
+            self._write(self._combine(recent), f"merged={first}-{version}")
+            self._retire([*current, f"merged={first}-{version}"])
+        return written
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._content(self._folders(before), lambda rows: rows)
+
+    def lookup(
+        self, wanted: DataFrame, columns: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The rows that agree with some wanted row in the columns.
+
+        If the wanted rows have the table's partition column, only their partitions are read.
+        """
+        folders = self._folders(before)
+        if not folders:
+            return self._scan([])
+        nearby = F.lit(True)
+        if self.partition_by in wanted.columns:
+            # No more values than the table has partitions, which Spark lists anyway.
+            values = [row[0] for row in wanted.select(self.partition_by).distinct().collect()]
+            nearby = F.col(self.partition_by).isin([value for value in values if value is not None])
+            if None in values:
+                nearby |= F.col(self.partition_by).isNull()
+        keys = wanted.select(*columns).distinct()
+        return self._content(
+            folders, lambda rows: join_on(rows.where(nearby), keys, columns, "left_semi")
+        )
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The fewest folders that hold each version once, oldest first."""
+        names = [folder.name for folder in self._root.glob("{version,merged}=*")]
+        chosen: list[str] = []
+        for name in sorted(names, key=lambda name: (-_range_of(name)[1], _range_of(name)[0])):
+            first, last = _range_of(name)
+            if before is None or last < before:
+                chosen.append(name)
+                before = first
+        return chosen[::-1]
+
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _content(self, folders: Sequence[str], narrow: Narrowing) -> DataFrame:
+        return narrow(self._scan(folders))
+
+
+def _range_of(folder: str) -> tuple[int, int]:
+    numbers = folder.partition("=")[2].split("-")
+    return int(numbers[0]), int(numbers[-1])
+
+
+class KeyedTable(LookupTable):
+    """A table with one row per key, which can be looked up by any of its keys.
+
+    An upsert writes only its own rows, and reading lays the later writes over the first.
     """
 
     def __init__(
@@ -174,51 +224,31 @@ class KeyedTable(_NumberedFolders):
         keys: Sequence[str],
         schema: StructType | None = None,
         partition_by: str | None = None,
-        compact_every: int = 30,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
-        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Store one row per key; one whose ``DELETED`` column is true removes its key instead."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        written = self._write(rows, version)
-        if version and version % self.compact_every == 0:
-            self.compact(version)
-        return written
-
-    def compact(self, version: int) -> None:
-        self._write(self.read(before=version + 1), version, COMPACTED)
-        self._retire(max(self.versions(version, COMPACTED), default=0))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._current(before, lambda rows: rows)
-
-    def lookup(
-        self, wanted: DataFrame, columns: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """The current rows that agree with some wanted row in the columns, which must be keys."""
-        if not self.versions(before):
-            return self._scan([])
-        return self._current(before, self._near(wanted, columns))
-
-    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        extra = f"{DELETED} boolean, {VERSION} long"
-        compacted = self.versions(before, COMPACTED)[-1:]
-        later = [number for number in self.versions(before) if number > max(compacted, default=-1)]
-        if compacted:
-            rows = narrow(self._scan(compacted, COMPACTED, extra))
-        else:
-            rows, later = narrow(self._scan(later[:1], VERSION, extra)), later[1:]
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        marked = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(version).cast("long")})
+        return self.append(marked, version)
+
+    def _combine(self, folders: Sequence[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "long")
+        rows = narrow(self._scan(folders, schema))
+        if len(folders) < 2:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _content(self, folders: Sequence[str], narrow: Narrowing) -> DataFrame:
+        rows, later = self._combine(folders[:1], narrow), folders[1:]
         if later:
-            changes = narrow(self._scan(later, VERSION, extra))
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
-            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = untouched.unionByName(newest.drop("_age"))
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
+            changed = narrow(self._scan(later)).select(*self.keys)
+            untouched = join_on(rows, changed, self.keys, "left_anti")
+            rows = untouched.unionByName(self._combine(later, narrow))
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
 
 def differences(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:

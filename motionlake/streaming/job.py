@@ -22,6 +22,8 @@ ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Lets a small batch that is cached keep few partitions, and so be written as few files.
+SMALL_CACHED_BATCHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # On a plain disk, Spark's default way of writing checkpoints starts several processes per file.
 PLAIN_DISK_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -71,7 +73,7 @@ class Job:
         self, spark: SparkSession, writer: DataStreamWriter, state: State = State.NONE
     ) -> StreamingQuery:
         named = writer.queryName(self.name).option("checkpointLocation", self.path("checkpoint"))
-        settings = self._state_settings(spark, state)
+        settings = SMALL_CACHED_BATCHES | self._state_settings(spark, state)
         if Location(spark, self.home).scheme == "file":
             settings |= PLAIN_DISK_CHECKPOINTS
         # A query copies the session's settings as it starts.

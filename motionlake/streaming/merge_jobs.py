@@ -16,11 +16,11 @@ from motionlake.operators.aggregates import ROWS, add_up, greatest_row
 from motionlake.operators.codec import decode_identified
 from motionlake.operators.joins import join_on
 from motionlake.operators.selection import having
-from motionlake.operators.timeline import nearby_tracks
+from motionlake.operators.timeline import CELL, tracks, with_cell
 from motionlake.schema import AXES, READING, SAMPLE
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Topic
-from motionlake.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from motionlake.storage.tables import AppendTable, KeyedTable, LookupTable, SnapshotTable
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import RESULT, cached, shape_of
 from motionlake.streaming.topic_jobs import subscribe
@@ -33,14 +33,17 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("day", utc_day())
 
 
-def _seen_table(stream: DataFrame, path: str) -> AppendTable:
-    return AppendTable(stream.sparkSession, path, _dated(stream).schema, partition_by="day")
+def _seen_table(stream: DataFrame, path: str) -> LookupTable:
+    return LookupTable(stream.sparkSession, path, _dated(stream).schema, partition_by="day")
 
 
-def _first_sightings(seen: AppendTable, batch: DataFrame, batch_id: int) -> DataFrame:
+def _first_sightings(seen: LookupTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the batch's distinct rows that no earlier batch brought."""
-    if not seen.has(batch_id):
-        with cached(_dated(batch.distinct())) as rows:
+    rows = _dated(batch.distinct())
+    if batch_id == 0:
+        seen.append(rows, batch_id)
+    elif not seen.has(batch_id):
+        with cached(rows):
             known = seen.lookup(rows, SAMPLE, before=batch_id)
             seen.append(join_on(rows, known, rows.columns, "left_anti"), batch_id)
     return seen.read_version(batch_id)
@@ -175,27 +178,26 @@ def _conflicts(new: DataFrame, earlier: DataFrame, within: int) -> DataFrame:
     A reading first finds the devices and labels around it that disagree with it, and is joined
     only to their readings, so readings that agree are never paired.
     """
-    known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    track = {"other_device": "device", "other_gt": "gt", "other_is_new": "is_new"}
+    own, others = [*SAMPLE, "gt"], ["other_device", "other_time", "other_gt"]
+    partners = (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .withColumnsRenamed(dict(zip(own, others)))
+    )
+    track = ["user_name", "other_device", "other_gt", "is_new"]
     device, other = F.col("device"), F.col("other_device")
     # Two new readings find each other, so only the first device's finding counts.
-    once = F.when(F.col("other_is_new"), device < other).otherwise(device != other)
-    disagreeing = nearby_tracks(
-        new, known, ["user_name"], "creation_time", within, track, once & (F.col("gt") != F.col("other_gt"))
-    )
-    cell = floor_div("creation_time", within)
-    partners = known.select(
-        "user_name",
-        cell.alias("cell"),
-        F.col("creation_time").alias("other_time"),
-        *[F.col(source).alias(name) for name, source in track.items()],
-    )
+    once = F.when(F.col("is_new"), device < other).otherwise(device != other)
+    step = floor_div("creation_time", within)
     pairs = (
-        disagreeing.withColumn("cell", F.explode(F.sequence(cell - 1, cell + 1)))
-        .join(partners, ["user_name", "cell", *track])
+        with_cell(new, "creation_time", within)
+        .join(tracks(partners, track, "other_time", within), ["user_name", CELL])
+        .where(once & (F.col("gt") != F.col("other_gt")))
+        .withColumn("step", F.explode(F.sequence(step - 1, step + 1)))
+        .join(partners.withColumn("step", floor_div("other_time", within)), [*track, "step"])
         .where(F.abs(F.col("creation_time") - F.col("other_time")) <= within)
     )
-    return _first_device_first(pairs, ["device", "creation_time", "gt"], ["other_device", "other_time", "other_gt"])
+    return _first_device_first(pairs, own, others)
 
 
 def _first_device_first(pairs: DataFrame, own: Sequence[str], other: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from motionlake.operators.aggregates import ROWS
 from motionlake.operators.ordering import with_preceding
 from motionlake.operators.selection import having
 from motionlake.schema import SAMPLE
-from motionlake.storage.tables import AppendTable, KeyedTable, differences
+from motionlake.storage.tables import KeyedTable, LookupTable, differences
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import RESULT, cached, shape_of
 
@@ -93,13 +93,14 @@ def start_activity_changes(feed: DataFrame, job: Job) -> Running:
         return labelled_samples(rows).withColumns({"minute": minute, "day": utc_day()})
 
     nothing = placed(shape_of(stream))
-    samples = AppendTable(spark, job.path("samples"), nothing.schema, partition_by="day")
+    samples = LookupTable(spark, job.path("samples"), nothing.schema, partition_by="day")
     marks = KeyedTable(spark, job.path(RESULT), SAMPLE, _annotate(_marks(nothing)).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         samples.append(placed(batch), batch_id)
         new = samples.read_version(batch_id)
-        current = placed(new.unionByName(samples.lookup(new, STRETCH, before=batch_id)))
+        earlier = samples.lookup(new, STRETCH, before=batch_id)
+        current = placed(new.unionByName(earlier)) if batch_id else new
         stored = marks.lookup(new, ["device"], before=batch_id)
         untouched = stored.withColumn("minute", minute).join(new.select(*STRETCH), STRETCH, "left_anti")
         with cached(_marks(current).unionByName(untouched.select(*SAMPLE, "to_gt"))) as revised:

@@ -146,9 +146,9 @@ def test_ranks_run_on_across_slices(spark):
 def test_percentiles_are_exact(spark):
     rng = random.Random(3)
     values = [rng.choice([7, rng.randint(-(2**40), 2**40), rng.randint(0, 99)]) for _ in range(999)]
-    histogram = count_by(small_frame(spark, [(None, v) for v in values], "k string, v long"), ["k", "v"])
+    rows = small_frame(spark, [(None, value) for value in [*values, None]], "k string, v long")
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 99, 100)}
-    actual = exact_percentiles(histogram, ["k"], "v", "count", percents).first()[1:]
+    actual = exact_percentiles(rows, ["k"], "v", percents).first()[1:]
     assert list(actual) == [sorted(values)[math.ceil(p * 999 / 100) - 1] for p in percents.values()]
 
 

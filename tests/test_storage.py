@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from motionlake.analyses.history import archive_by_day
 from motionlake.functions.times import DAY
 from motionlake.session import overridden, small_frame
+from motionlake.storage import tables
 from motionlake.storage.scratch import SHARED_FOLDER, materialize, shared_folder
-from motionlake.storage.tables import AppendTable, KeyedTable, SnapshotTable, differences
+from motionlake.storage.tables import (
+    AppendTable,
+    KeyedTable,
+    LookupTable,
+    SnapshotTable,
+    differences,
+)
 
 
 @pytest.fixture
@@ -23,7 +30,7 @@ def test_a_version_is_written_once(spark, tmp_path, pairs):
     assert table.append(pairs(("a", 1)), 0) and table.append(pairs(("b", 2)), 1)
     assert not AppendTable(spark, str(tmp_path)).append(pairs(("c", 3)), 1)
     assert dict(AppendTable(spark, str(tmp_path)).read().collect()) == {"a": 1, "b": 2}
-    assert dict(table.read(before=1).collect()) == {"a": 1}
+    assert dict(table.read_version(0).collect()) == {"a": 1}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs):
@@ -53,8 +60,9 @@ def test_old_snapshots_go_only_if_this_run_wrote_them(spark, tmp_path, pairs, mo
     assert dict(table.read().collect()) == {"a": 4}
 
 
-def test_a_keyed_table_holds_the_latest_rows_through_compactions(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), ["k"], pairs().schema, compact_every=2)
+def test_a_keyed_table_holds_the_latest_rows_through_merges(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), ["k"], pairs().schema)
     states = [{"a": 1, None: 1}, {"a": 2, "b": 1}, {None: 5, "b": 1}, {}, {"a": 1}, {"a": 1, "c": 3}]
     for version, state in enumerate(states):
         table.upsert(differences(pairs(*state.items()), table.read(), ["k"]), version)
@@ -64,6 +72,20 @@ def test_a_keyed_table_holds_the_latest_rows_through_compactions(spark, tmp_path
     assert dict(reopened.read(before=4).collect()) == states[3]
 
 
+def test_merging_keeps_each_row_once_in_few_folders(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
+    table = LookupTable(spark, str(tmp_path), partition_by="k")
+    keys = ["odd", "even", None]
+    for version in range(14):
+        table.append(pairs((keys[version % 3], version)), version)
+        assert sorted(row.v for row in table.read(before=version).collect()) == list(range(version))
+    folders = {Path(file).parent.parent.name for file in table.read().inputFiles()}
+    assert folders == {"version=0", "merged=1-9", "merged=10-12", "version=13"}
+    assert not (tmp_path / "version=1").exists()
+    found = table.lookup(pairs((None, 2), (None, 5), ("odd", 3)), ["k", "v"], before=13)
+    assert sorted(row.v for row in found.collect()) == [2, 3, 5]
+
+
 def test_archiving_a_day_again_leaves_the_other_days_alone(spark, tmp_path, as_readings):
     first = as_readings([{"creation_time": 0}, {"creation_time": DAY}, {"creation_time": DAY}, {}])
     archive_by_day(first, str(tmp_path))
