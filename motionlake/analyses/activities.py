@@ -131,8 +131,9 @@ def steps(readings: DataFrame) -> DataFrame:
 
 def fill_label_gaps(readings: DataFrame, within: int = 5 * SECOND) -> DataFrame:
     """For each unlabelled sample, the labels just before and after it, and theirs if they agree."""
-    label = F.max(F.when(is_labelled(), F.struct("arrival_time", "gt")))["gt"]
-    samples = having(readings, *SAMPLE).groupBy(*SAMPLE).agg(label.alias("gt"))
+    labels = having(readings, *SAMPLE).withColumn("gt", F.when(is_labelled(), F.col("gt")))
+    ranked = labels.withColumn("known", F.col("gt").isNotNull())
+    samples = greatest_row(ranked, SAMPLE, ["known", "arrival_time", "gt"]).select(*SAMPLE, "gt")
     previous, following = F.col("before.gt"), F.col("after.gt")
     return with_nearest(samples, ["device"], "creation_time", within, "gt").select(
         *SAMPLE,

@@ -62,7 +62,9 @@ def axis_baseline(readings: DataFrame, min_readings: int) -> DataFrame:
     """Mean and deviation per activity, model and axis, for groups that are large enough."""
     per_axis = [
         F.struct(
-            F.lit(axis).alias("axis"), F.avg(axis).alias("hist_mean"), _spread(axis).alias("hist_sd")
+            F.lit(axis).alias("axis"),
+            F.avg(axis).alias("hist_mean"),
+            _spread(axis).alias("hist_sd"),
         )
         for axis in AXES
     ]
@@ -75,7 +77,9 @@ def axis_baseline(readings: DataFrame, min_readings: int) -> DataFrame:
     )
 
 
-def drift(live_totals: DataFrame, baseline: DataFrame, min_readings: int, limit: float) -> DataFrame:
+def drift(
+    live_totals: DataFrame, baseline: DataFrame, min_readings: int, limit: float
+) -> DataFrame:
     """How many historical deviations each live mean has moved, and if that is over the limit."""
     means = to_means(live_totals.where(F.col(ROWS) >= min_readings))
     per_axis = [F.col(f"avg_{axis}").alias(axis) for axis in AXES]
@@ -92,7 +96,11 @@ def magnitude_baseline(readings: DataFrame, min_readings: int) -> DataFrame:
         measured(readings, *GROUP)
         .withColumn("magnitude", magnitude())
         .groupBy(*GROUP)
-        .agg(F.count("*").alias(ROWS), F.avg("magnitude").alias("mean"), _spread("magnitude").alias("sd"))
+        .agg(
+            F.count("*").alias(ROWS),
+            F.avg("magnitude").alias("mean"),
+            _spread("magnitude").alias("sd"),
+        )
         .where((F.col(ROWS) >= min_readings) & (F.col("sd") > 0))
         .drop(ROWS)
     )
@@ -134,7 +142,8 @@ def describe_baseline(moments: DataFrame) -> DataFrame:
 
 def magnitude_quantiles(readings: DataFrame) -> DataFrame:
     """Estimates of ``MAGNITUDE_QUANTILES`` per activity and model, from mergeable summaries."""
-    estimates = F.percentile_approx(magnitude(), list(MAGNITUDE_QUANTILES.values()), QUANTILE_ACCURACY)
+    shares = list(MAGNITUDE_QUANTILES.values())
+    estimates = F.percentile_approx(magnitude(), shares, QUANTILE_ACCURACY)
     groups = measured(readings).groupBy(*GROUP).agg(F.count("*").alias(ROWS), estimates.alias("at"))
     named = [F.col("at")[place].alias(name) for place, name in enumerate(MAGNITUDE_QUANTILES)]
     return groups.select(*GROUP, ROWS, *named)

@@ -75,7 +75,9 @@ def clock_drift(readings: DataFrame) -> DataFrame:
     return series.withColumn("drift_ms_per_day", 24 * per_hour).drop("points")
 
 
-def sampling_health(readings: DataFrame, max_interval: int = MINUTE, dropout: int = SECOND) -> DataFrame:
+def sampling_health(
+    readings: DataFrame, max_interval: int = MINUTE, dropout: int = SECOND
+) -> DataFrame:
     """Per device, its samples, repeats, median interval, dropouts and skipped index numbers.
 
     A gap above ``max_interval`` lies between two recordings and is no interval.
@@ -87,7 +89,8 @@ def sampling_health(readings: DataFrame, max_interval: int = MINUTE, dropout: in
     interval = F.col("creation_time") - F.col("previous.creation_time")
     rise = F.try_subtract("reading_index", "previous.reading_index")
     intervals = materialize(
-        linked.select("device", "copies", interval.alias("interval"), rise.alias("rise")), "intervals"
+        linked.select("device", "copies", interval.alias("interval"), rise.alias("rise")),
+        "intervals",
     )
     tallies = intervals.groupBy("device").agg(
         F.count("*").alias("sample_count"),
@@ -97,7 +100,12 @@ def sampling_health(readings: DataFrame, max_interval: int = MINUTE, dropout: in
     )
     medians = exact_percentiles(intervals, ["device"], "interval", {"median_interval_ns": 50})
     return tallies.join(medians, "device", "left").select(
-        "device", "sample_count", "repeat_count", *medians.columns[1:], "dropout_count", "lost_count"
+        "device",
+        "sample_count",
+        "repeat_count",
+        "median_interval_ns",
+        "dropout_count",
+        "lost_count",
     )
 
 

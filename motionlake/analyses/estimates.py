@@ -27,7 +27,9 @@ def _estimate(sketches: Column | str) -> Column:
 def distinct_sketches(readings: DataFrame) -> DataFrame:
     """Per activity and model, the rows and a sketch each of the users and the devices."""
     return readings.groupBy(*ACTIVITY_AND_MODEL).agg(
-        F.count("*").alias(ROWS), _sketch("user_name").alias("users"), _sketch("device").alias("devices")
+        F.count("*").alias(ROWS),
+        _sketch("user_name").alias("users"),
+        _sketch("device").alias("devices"),
     )
 
 

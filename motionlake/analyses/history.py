@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
@@ -19,10 +19,10 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Odd are NaN, infinities and text of spaces only. The range of a text is that of its length.
     """
-    values = reduce(
-        DataFrame.unionByName,
-        [_value_counts(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()],
-    )
+    counted = [
+        _value_counts(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()
+    ]
+    values = reduce(DataFrame.unionByName, counted)
     text, real, copies = F.col("text"), F.col("real"), F.col("copies")
     size = F.coalesce(F.length(text).cast("double"), F.col("whole").cast("double"), real)
     finite = F.abs(size) < math.inf
@@ -51,16 +51,12 @@ def _value_counts(table: DataFrame) -> DataFrame:
             return "text"
         return "whole" if isinstance(field.dataType, IntegralType) else "real"
 
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *[
-                (F.col(field.name) if slot == slot_of(field) else F.lit(None)).cast(kind).alias(slot)
-                for slot, kind in slots.items()
-            ],
-        )
-        for field in table.schema
-    ]
+    def cell(field: StructField) -> Column:
+        held = dict.fromkeys(slots, F.lit(None)) | {slot_of(field): F.col(field.name)}
+        values = [value.cast(slots[slot]).alias(slot) for slot, value in held.items()]
+        return F.struct(F.lit(field.name).alias("column_name"), *values)
+
+    cells = [cell(field) for field in table.schema]
     return count_by(table.select(F.inline(F.array(*cells))), ["column_name", *slots], "copies")
 
 

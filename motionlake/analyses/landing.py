@@ -2,19 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructType, VariantType
 
 from motionlake.functions.json_text import (
     IS_OBJECT,
-    field_kinds,
+    explode_fields,
     is_blank,
     is_mistyped,
+    outline,
     raw_values,
-    shape,
 )
 from motionlake.functions.signal import all_of, present
 from motionlake.operators.aggregates import count_by, greatest_row
-from motionlake.operators.codec import decode, decode_objects, json_fields
+from motionlake.operators.codec import decode, json_fields, was_not_text
 from motionlake.operators.ordering import with_rank
 from motionlake.schema import READING
 from motionlake.storage.scratch import materialize
@@ -29,10 +29,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
     All lines count, as one can change a type. ``position`` numbers the keys by code point.
     """
-    objects = decode_objects(lines, "line_text", [])
-    # Lines come in few shapes, so the shapes are reduced before they are taken apart.
-    shapes = objects.select(shape(F.col("line_text")).alias("shape")).distinct()
-    entries = shapes.select(F.inline(field_kinds(F.col("shape"))))
+    outlines = lines.select(outline(F.col("line_text")).alias("outline")).distinct()
+    entries = explode_fields(outlines, "outline")
     kinds = F.collect_set(F.nullif("kind", F.lit("null")))
 
     def only(*allowed: str) -> Column:
@@ -54,36 +52,34 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 def to_schema(fields: DataFrame) -> StructType:
     """Inferred fields as a schema for ``LandingFolder``. Nested values are read as variants."""
-    types = {
-        name: VariantType() if data_type in ("struct", "array") else DataType.fromDDL(data_type)
-        for name, data_type in fields.orderBy("position").select("field_name", "data_type").collect()
-    }
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    schema = StructType()
+    for field in fields.orderBy("position").collect():
+        nested = field.data_type in ("struct", "array")
+        schema.add(field.field_name, VariantType() if nested else DataType.fromDDL(field.data_type))
+    return schema
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each line the first of ``LINE_CLASSES`` that fits, and its reading's columns."""
     texts = [field.name for field in READING if field.dataType == StringType()]
     numbers = json_fields([name for name in READING.names if name not in texts])
-    decoded = decode(lines, "line_text", raw=texts)
     # Only a number that reads as null can be mistyped, so few lines have to be parsed again.
     doubtful = F.col(IS_OBJECT) & ~present(*numbers)
-    raw = decoded.withColumn("_raw", F.when(doubtful, raw_values(F.col("line_text"), numbers)))
+    decoded = decode(lines, "line_text").withColumn(
+        "_raw", F.when(doubtful, raw_values(F.col("line_text"), numbers))
+    )
     well_typed = all_of(
-        [~is_mistyped(name, StringType()) for name in texts]
+        [~was_not_text(name, "line_text") for name in texts]
         + [~is_mistyped(F.col("_raw")[name], field.dataType) for name, field in numbers.items()]
     )
-    typed = raw.withColumns(
-        {"_well_typed": well_typed, **{name: F.col(name).cast("string") for name in texts}}
-    )
     line_class = (
         F.when(is_blank("line_text"), "blank")
         .when(~F.col(IS_OBJECT), "malformed")
-        .when(~F.col("_well_typed"), "mistyped")
+        .when(~well_typed, "mistyped")
         .when(~present("device", "creation_time"), "incomplete")
         .otherwise("valid")
     )
-    return typed.withColumn("line_class", line_class).drop(IS_OBJECT, "_raw", "_well_typed")
+    return decoded.withColumn("line_class", line_class).drop(IS_OBJECT, "_raw")
 
 
 def validate(lines: DataFrame, valid: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:

@@ -6,15 +6,21 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from motionlake.functions.json_text import (
     IS_OBJECT,
-    field_kinds,
+    explode_fields,
     is_json_value,
-    shape,
-    text_only,
+    outline,
     trimmed,
 )
 from motionlake.functions.labels import on_stairs
 from motionlake.operators.aggregates import greatest_row
-from motionlake.operators.codec import decode, decode_identified, decode_objects, encode
+from motionlake.operators.codec import (
+    decode,
+    decode_identified,
+    decode_objects,
+    encode,
+    was_missing,
+    was_not_text,
+)
 from motionlake.schema import READING_JSON
 
 POSITION = ("partition_id", "msg_offset")
@@ -49,9 +55,9 @@ def summarise(messages: DataFrame) -> DataFrame:
 
 def deliveries(messages: DataFrame) -> DataFrame:
     """Where each record went, and whose it is. Only a missing user is unknown; a null stays."""
-    records = decode_objects(messages, "msg_value", ["user_name"], raw=["user_name"])
+    records = decode_objects(messages, "msg_value", ["user_name"])
     user = F.col("user_name")
-    named = F.when(user.isNull(), UNKNOWN_USER).otherwise(user.cast("string"))
+    named = F.when(was_missing("user_name", "msg_value"), UNKNOWN_USER).otherwise(user)
     return records.select(*POSITION, named.alias("user_name"))
 
 
@@ -69,15 +75,14 @@ def rejection_reason() -> Column:
 
 def stairs_messages(messages: DataFrame) -> DataFrame:
     """The stairs readings, keyed by device. Headers name the message that each one came from."""
-    records = decode_objects(messages, "msg_value", ["gt", "device"], raw=["gt", "device"])
+    records = decode(messages, "msg_value", ["gt", "device"])
     headers = [
-        F.struct(F.lit(name).alias("key"), F.col(column).cast("string").cast("binary").alias("value"))
+        F.expr(f"struct('{name}' AS key, binary(string({column})) AS value)")
         for name, column in SOURCE_HEADERS.items()
     ]
-    return records.where(on_stairs(text_only("gt"))).select(
-        text_only("device").cast("binary").alias("msg_key"),
-        "msg_value",
-        F.array(*headers).alias("headers"),
+    key = F.when(~was_not_text("device", "msg_value"), F.col("device").cast("binary"))
+    return records.where(on_stairs() & ~was_not_text("gt", "msg_value")).select(
+        key.alias("msg_key"), "msg_value", F.array(*headers).alias("headers")
     )
 
 
@@ -91,10 +96,8 @@ def with_source_position(relayed: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per payload key and kind of value: how often it was sent, when, and if it is expected."""
-    shapes = (
-        decode_objects(messages, "msg_value", [])
-        .groupBy(shape(F.col("msg_value").cast("string")).alias("shape"))
-        .agg(F.count("*").alias("count"), F.min("msg_time").alias("min"), F.max("msg_time").alias("max"))
+    outlines = messages.groupBy(outline(F.col("msg_value").cast("string")).alias("outline")).agg(
+        F.count("*").alias("count"), F.min("msg_time").alias("min"), F.max("msg_time").alias("max")
     )
     expected = [
         f"{kind} {field.name}"
@@ -102,7 +105,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         for kind in ("null", *EXPECTED_KINDS[field.dataType])
     ]
     return (
-        shapes.select("*", F.inline(field_kinds(F.col("shape"))))
+        explode_fields(outlines, "outline")
         .groupBy("field_name", F.replace("kind", F.lit("big_"), F.lit("")).alias("value_type"))
         .agg(
             F.sum("count").alias("message_count"),

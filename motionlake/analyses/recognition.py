@@ -148,7 +148,9 @@ def cross_predict(labelled: DataFrame, fold: Column) -> DataFrame:
     ``support``, the probability of the window's own label.
     """
     columns = [*WINDOW, "gt", ROWS]
-    rows = labelled.select(*columns, fold.cast("string").alias("fold"), features().alias("features"))
+    rows = labelled.select(
+        *columns, fold.cast("string").alias("fold"), features().alias("features")
+    )
     rows = materialize(rows, "windows")
     everything = Classifier.of(class_sums(rows).collect())
 
@@ -165,7 +167,9 @@ def cross_predict(labelled: DataFrame, fold: Column) -> DataFrame:
         " predicted_gt string, confidence double, support double, train_count long"
     )
     own_sums = class_sums(rows, "fold")
-    return cogroup_in_shards(rows, own_sums, "fold", WINDOW, SHARD_WINDOWS, without_own_fold, schema)
+    return cogroup_in_shards(
+        rows, own_sums, "fold", WINDOW, SHARD_WINDOWS, without_own_fold, schema
+    )
 
 
 def evaluate_on_unseen_models(readings: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def uniform_stretches(readings: DataFrame) -> DataFrame:
 
 
 def _frames(readings: DataFrame) -> DataFrame:
-    limited = [F.avg(F.least(F.greatest(axis, F.lit(-SPIKE)), F.lit(SPIKE))).alias(axis) for axis in AXES]
+    low, high = F.lit(-SPIKE), F.lit(SPIKE)
+    limited = [F.avg(F.least(F.greatest(axis, low), high)).alias(axis) for axis in AXES]
     samples = measured(readings, *SAMPLE).groupBy(*SAMPLE).agg(*limited)
     return samples.groupBy("device", floor_to("creation_time", FRAME).alias("frame")).agg(
         F.min("creation_time").alias("first"),
@@ -77,7 +78,10 @@ def _variance(totals: dict[str, Column], axis: str) -> Column:
 
 def _with_cuts(frames: DataFrame) -> DataFrame:
     timeline = slice_window(["device"], "frame")
-    sides = {"before": timeline.rangeBetween(-CONTEXT, -1), "after": timeline.rangeBetween(0, CONTEXT - 1)}
+    sides = {
+        "before": timeline.rangeBetween(-CONTEXT, -1),
+        "after": timeline.rangeBetween(0, CONTEXT - 1),
+    }
     summed = sliced(frames, "frame", before=2 * CONTEXT, after=2 * CONTEXT).withColumns(
         {f"{side}_{name}": F.sum(name).over(span) for side, span in sides.items() for name in _SUMS}
     )

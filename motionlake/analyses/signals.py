@@ -31,9 +31,10 @@ def window_summaries(readings: DataFrame) -> DataFrame:
 
     ``gt`` is the window's activity if all its labelled readings agree on a known one, else null.
     """
-    # Numbers instead of text keep this a hash aggregate. Unknown labels are 0.
-    code = F.array_position(F.lit(list(ACTIVITIES)), F.col("gt"))
-    agreed = F.when(F.min(code) == F.max(code), F.get(F.lit(list(ACTIVITIES)), F.min(code).cast("int") - 1))
+    # Numbers instead of text keep this a hash aggregate. Unknown labels are -1.
+    known = F.lit(list(ACTIVITIES))
+    code = F.array_position(known, F.col("gt")).cast("int") - 1
+    agreed = F.when(F.min(code) == F.max(code), F.get(known, F.min(code)))
     signals = (*AXES, "magnitude")
     return (
         _in_windows(readings)
@@ -86,7 +87,9 @@ def window_statistics(readings: DataFrame) -> DataFrame:
     )
 
 
-def resample(readings: DataFrame, step: int = 100 * MILLISECOND, max_gap: int = SECOND) -> DataFrame:
+def resample(
+    readings: DataFrame, step: int = 100 * MILLISECOND, max_gap: int = SECOND
+) -> DataFrame:
     """Each device's signal at the multiples of ``step``, by straight lines between its samples.
 
     Nothing is made up in gaps longer than ``max_gap``.

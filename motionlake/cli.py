@@ -138,7 +138,8 @@ def _monitor(options: argparse.Namespace) -> None:
     stored = options.schema and SnapshotTable(spark, options.schema).read()
     schema = to_schema(stored) if stored else READING_JSON
     folder = LandingFolder(spark, options.data, schema, files_per_batch=options.files_per_batch)
-    monitor = Monitor(folder, _topic(spark, options), options.home, options.trigger, options.topic_start)
+    topic = _topic(spark, options)
+    monitor = Monitor(folder, topic, options.home, options.trigger, options.topic_start)
     with _shutdown_request() as shutdown:
         result_sizes(monitor.run(shutdown)).show(truncate=False)
 

@@ -36,6 +36,14 @@ _ALLOWED = {
     DoubleType(): ("VOID", "BIGI", "DOUB", "DECI"),
     StringType(): ("VOID", "STRI"),
 }
+# What a value other than a string begins with when it is shown as JSON text, true and false aside.
+_OTHER_LEADS = '-0123456789[{"'
+
+# The next member of an object, after any null ones, if it holds a string or a short number.
+_KEY = r'[{,] ?"[^"\\]*" ?: ?'
+_STRING = r'(?<quote>")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-8]\d{0,18}|9\d{0,17})(?:(?<point>\.)\d+(?:[eE][-+]?\d\d?)?)?(?=[,}])"
+_PLAIN_MEMBER = rf"\G(?<key>(?:{_KEY}null)*+{_KEY})(?:{_STRING}|{_NUMBER})"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -83,6 +91,11 @@ def raw_values(text: Column, fields: Mapping[str, StructField]) -> Column:
     return _parse(text, raw, _STRICT)
 
 
+def raw_value(text: Column, key: str) -> Column:
+    """One key's value as a variant. Unlike a JSON null, a missing key gives SQL's null."""
+    return raw_values(text, {"value": StructField(key, VariantType())})["value"]
+
+
 def with_fields(
     frame: DataFrame,
     text: Column,
@@ -130,10 +143,13 @@ def is_mistyped(value: Column | str, expected: DataType) -> Column:
     return F.coalesce(~held.isin(*_ALLOWED[expected]), F.lit(False))
 
 
-def text_only(value: Column | str) -> Column:
-    """A variant's text, or null if it holds any other kind of value."""
-    as_text = F.try_variant_get(value, "$", "string")
-    return F.when(F.schema_of_variant(value) == "STRING", as_text)
+def is_not_text(value: Column, text: Column, key: str) -> Column:
+    """True if the value of an object's text field stands for a number or another non-string.
+
+    Only a value that looks like one makes the object's text be parsed again.
+    """
+    doubtful = F.substring(value, 1, 1).isin(*_OTHER_LEADS) | value.isin("true", "false")
+    return F.when(doubtful, is_mistyped(raw_value(text, key), StringType())).otherwise(False)
 
 
 def key_count(text: Column) -> Column:
@@ -141,46 +157,55 @@ def key_count(text: Column) -> Column:
     return F.array_size(F.array_distinct(F.json_object_keys(text)))
 
 
-def shape(text: Column) -> Column:
-    """A JSON object's top-level keys and kinds of value, in a compact form to group texts by.
+def outline(text: Column) -> Column:
+    """The text with an object's plain values replaced by "11", 11 or 1.1; null unless UTF-8.
 
-    Spark gives every value as text. To tell strings apart, a space is put after each quote that
-    is not escaped: it leads a string's content, and is mere white space after a string's end.
+    An outline is valid JSON exactly if the text is, with the same keys and kinds of value. Texts
+    share few outlines, so grouping by them spares nearly all parsing.
     """
-    for old, new in [("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')]:
-        text = F.replace(text, F.lit(old), F.lit(new))
-
-    def kind(_: Column, value: Column) -> Column:
-        lead = F.substring(value, 1, 1)
-        # A number with a fraction or an exponent always comes back with a point, or as "Infinity".
-        return (
-            F.when(value.isNull(), "null")
-            .when(lead == " ", "string")
-            .when(lead == "{", "object")
-            .when(lead == "[", "array")
-            .when(lead.isin("t", "f"), "boolean")
-            .when(value.contains(".") | (lead == '"'), "float")
-            .when(value.try_cast("long").isNotNull(), "integer")
-            .otherwise("big_integer")
-        )
+    replaced = F.regexp_replace(text, _PLAIN_MEMBER, "${key}${quote}1${point}1${quote}")
+    return F.when(F.is_valid_utf8(text), replaced)
 
-    values = F.from_json(text, "map<string,string>", _STRICT)
-    return F.map_entries(F.transform_values(values, kind))
 
-
-def field_kinds(of_shape: Column) -> Column:
-    """A shape as ``(field_name, kind)`` structs, the last of each key only.
+def explode_fields(frame: DataFrame, text: str) -> DataFrame:
+    """One row per top-level key of each text that is an object, with ``field_name`` and ``kind``.
 
     The kinds are null, boolean, string, integer, big_integer (beyond 64 bits), float, object and
-    array.
+    array. The last of a repeated key counts.
     """
-    backwards = F.reverse(of_shape)
+    objects = with_fields(frame, F.col(text), {}).where(IS_OBJECT)
+    backwards = F.col("_backwards")
     last = F.filter(
-        backwards, lambda entry, place: F.array_position(backwards["key"], entry["key"]) == place + 1
+        backwards, lambda entry, place: F.array_position(backwards.key, entry.key) == place + 1
+    )
+    return (
+        objects.withColumn("_backwards", F.reverse(F.map_entries(_marked_values(F.col(text)))))
+        .select(*frame.columns, F.inline(last).alias("_key", "_value"))
+        .withColumns({"field_name": F.substr("_key", F.lit(2)), "kind": _kind(F.col("_value"))})
+        .drop("_key", "_value")
     )
-    return F.transform(
-        last,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"), entry["value"].alias("kind")
-        ),
+
+
+def _marked_values(text: Column) -> Column:
+    """An object as a map of texts, in which keys and strings begin with an extra space.
+
+    The space is put after each quote that is not escaped. After a string's end it means nothing.
+    """
+    for old, new in [("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')]:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.from_json(text, "map<string,string>", _STRICT)
+
+
+def _kind(marked: Column) -> Column:
+    lead = F.substring(marked, 1, 1)
+    # A number with a fraction or an exponent always comes back with a point, or as "Infinity".
+    return (
+        F.when(marked.isNull(), "null")
+        .when(lead == " ", "string")
+        .when(lead == "{", "object")
+        .when(lead == "[", "array")
+        .when(lead.isin("t", "f"), "boolean")
+        .when(marked.contains(".") | (lead == '"'), "float")
+        .when(marked.try_cast("long").isNotNull(), "integer")
+        .otherwise("big_integer")
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
-from motionlake.functions.json_text import IS_OBJECT, text_only, with_fields
+from motionlake.functions.json_text import IS_OBJECT, is_not_text, raw_value, with_fields
 from motionlake.functions.signal import present
 from motionlake.schema import (
     COLUMN_OF_KEY,
@@ -16,6 +16,7 @@ from motionlake.schema import (
     MESSAGE,
     READING,
     READING_JSON,
+    SAMPLE,
 )
 
 
@@ -45,40 +46,42 @@ def json_fields(
 
 def decode(
     frame: DataFrame,
-    text: Column | str,
+    text: str,
     columns: Sequence[str] | None = None,
     *,
-    raw: Sequence[str] = (),
     schema: StructType = READING_JSON,
     special_numbers: bool = False,
 ) -> DataFrame:
-    """Add a reading's columns, and ``IS_OBJECT``, from JSON text or bytes. No row is dropped.
+    """Add a reading's columns, and ``IS_OBJECT``, from a column of JSON text or bytes.
 
-    Only the wanted ``columns`` are converted, all by default. Those in ``raw`` come as variants,
-    which tell a missing key from a null and a text from a number.
+    Only the wanted ``columns`` are converted, all by default. No row is dropped.
     """
-    fields = json_fields(columns, schema)
-    fields |= {name: StructField(fields[name].name, VariantType()) for name in raw}
-    source = F.col(text) if isinstance(text, str) else text
-    return with_fields(frame, source.cast("string"), fields, special_numbers)
+    return with_fields(frame, _as_text(text), json_fields(columns, schema), special_numbers)
 
 
-def decode_objects(
-    frame: DataFrame,
-    text: Column | str,
-    columns: Sequence[str] | None = None,
-    *,
-    raw: Sequence[str] = (),
-) -> DataFrame:
+def decode_objects(frame: DataFrame, text: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Like ``decode``, but only the rows whose text is a JSON object."""
-    return decode(frame, text, columns, raw=raw).where(IS_OBJECT).drop(IS_OBJECT)
+    return decode(frame, text, columns).where(IS_OBJECT).drop(IS_OBJECT)
 
 
 def decode_identified(frame: DataFrame, text: str, extra: Sequence[str] = ()) -> DataFrame:
     """The readings that can be recognised again: those with a text device and a creation time."""
-    columns = ["device", "creation_time", *extra]
-    decoded = decode(frame, text, columns, raw=["device"]).withColumn("device", text_only("device"))
-    return decoded.where(present("device", "creation_time")).select(*columns)
+    decoded = decode(frame, text, [*SAMPLE, *extra])
+    return decoded.where(present(*SAMPLE) & ~was_not_text("device", text)).select(*SAMPLE, *extra)
+
+
+def was_not_text(column: str, text: str) -> Column:
+    """True if a text column was decoded from a number or another value that is no string."""
+    return is_not_text(F.col(column), _as_text(text), KEY_OF_COLUMN[column])
+
+
+def was_missing(column: str, text: str) -> Column:
+    """True if a column is null because its key is absent, rather than there as a null."""
+    return F.col(column).isNull() & raw_value(_as_text(text), KEY_OF_COLUMN[column]).isNull()
+
+
+def _as_text(column: str) -> Column:
+    return F.col(column).cast("string")
 
 
 def encode(columns: Sequence[str] = tuple(READING.names)) -> Column:
@@ -89,4 +92,4 @@ def encode(columns: Sequence[str] = tuple(READING.names)) -> Column:
 
 def payload_text(payload: str = "msg_value") -> Column:
     """A payload as text, unparsed. Bytes that are not UTF-8 read as U+FFFD."""
-    return F.make_valid_utf8(F.col(payload).cast("string"))
+    return F.make_valid_utf8(_as_text(payload))

@@ -117,7 +117,7 @@ def runs(
     goes_on = all_of([F.col("previous").isNotNull(), *unchanged, *uncut])
     so_far = (Window.unboundedPreceding, Window.currentRow)
     start = F.max(F.when(~goes_on, F.col(time))).over(slice_window(keys, time).rowsBetween(*so_far))
-    # A piece is the part of a run within one slice. Its start is null if it began in an earlier one.
+    # A piece is the part of a run within one slice. It has no start if it began in an earlier one.
     pieces = (
         _with_previous(samples, keys, time, max_gap, same)
         .withColumn("start_time", start)

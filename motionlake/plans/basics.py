@@ -1,5 +1,7 @@
 """Each building block on its own: one source, sink, operator or streaming behaviour per plan."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,46 +35,48 @@ def _live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summary_in_two_runs(spark: SparkSession, data_dir: str, job: Job, start: Edge) -> DataFrame:
     """Publish the early data files and run the summary job; then the same for the later files."""
-    replay, topic = Dataset(spark, data_dir).landing_replay(), new_topic(spark)
-    folder, publisher = replay.folder(pattern=DATA_FILES, files_per_batch=None), Job.fresh(spark, "publisher")
-    early = replay.modified_before(SWITCH_OVER)
-    for files in (early, [name for name in replay.waiting if name not in early]):
-        replay.land(files)
-        topic_jobs.start_publishing(folder, topic, publisher).wait()
-        summary = topic_jobs.start_summary(topic, job, start).wait()
+    topic, publisher = new_topic(spark), Job.fresh(spark, "publisher")
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        folder = replay.folder(pattern=DATA_FILES, files_per_batch=None)
+        for _ in replay.in_two_loads(SWITCH_OVER):
+            topic_jobs.start_publishing(folder, topic, publisher).wait()
+            summary = topic_jobs.start_summary(topic, job, start).wait()
     return summary.select("user_name", "activity", "device")
 
 
 def json_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder read as a table."""
-    return replayed_folder(spark, data_dir).readings().drop("file_name")
+    with replayed_folder(spark, data_dir) as folder:
+        return materialize(folder.readings().drop("file_name"), "readings")
 
 
 def json_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON key's type in a stream that is opened with the folder's inferred schema."""
-    replay = Dataset(spark, data_dir).landing_replay()
-    replay.land(replay.waiting)
-    schema = landing.to_schema(landing.infer_fields(replay.folder().lines()))
-    stream = replay.folder(schema=schema).reading_stream()
+    with replayed_folder(spark, data_dir) as folder:
+        schema = landing.to_schema(landing.infer_fields(folder.lines()))
+        stream = replace(folder, schema=schema).reading_stream()
     types = [(key, data_type) for key, (_, data_type) in zip(schema.names, stream.dtypes)]
     return small_frame(spark, types, "field_name string, data_type string")
 
 
 def json_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder read as a stream, each file once."""
-    stream = replayed_folder(spark, data_dir).reading_stream()
-    return sinks.append_table(stream, Job.fresh(spark, "json_file_stream")).wait()
+    job = Job.fresh(spark, "json_file_stream")
+    with replayed_folder(spark, data_dir) as folder:
+        return sinks.append_table(folder.reading_stream(), job).wait()
 
 
 def json_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the files that are named like data files."""
-    return Dataset(spark, data_dir).landing_folder(pattern=DATA_FILES).readings()
+    with Dataset(spark, data_dir).landing_folder(pattern=DATA_FILES) as folder:
+        return materialize(folder.readings(), "readings")
 
 
 def json_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the lines that are valid JSON; all other lines are skipped."""
-    valid = messages.line_payloads(replayed_folder(spark, data_dir).lines())
-    return decode(valid, "msg_value").select(*READING.names)
+    with replayed_folder(spark, data_dir) as folder:
+        valid = messages.line_payloads(folder.lines())
+        return materialize(decode(valid, "msg_value").select(*READING.names), "readings")
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,8 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read from its earliest offsets: each partition's range and size."""
-    ranges = Dataset(spark, data_dir).topic().stream(Edge.EARLIEST).groupBy("partition_id").agg(
+    stream = Dataset(spark, data_dir).topic().stream(Edge.EARLIEST)
+    ranges = stream.groupBy("partition_id").agg(
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
         F.count("*").alias("message_count"),
@@ -168,7 +173,8 @@ def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live readings so far per label; null is a group of its own."""
-    return sinks.replace_table(_live_counts(spark, data_dir), Job.fresh(spark, "running_count")).wait()
+    job = Job.fresh(spark, "running_count")
+    return sinks.replace_table(_live_counts(spark, data_dir), job).wait()
 
 
 def running_cube_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,45 +216,45 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named fields of each payload; a missing key gives null."""
     fields = ["device", "model", "reading_index"]
-    return decode(Dataset(spark, data_dir).topic().read(), "msg_value", fields).select(*POSITION, *fields)
+    decoded = decode(Dataset(spark, data_dir).topic().read(), "msg_value", fields)
+    return decoded.select(*POSITION, *fields)
 
 
 def trigger_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standing count that is started on an empty folder and takes the files as they land."""
-    replay = Dataset(spark, data_dir).landing_replay()
     job = Job.fresh(spark, "trigger_default", trigger=ONGOING)
-    running = landing_jobs.start_activity_counts(replay.folder(files_per_batch=None), job)
-    try:
-        replay.land(replay.waiting)
-    finally:
-        counts = running.finish()
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        running = landing_jobs.start_activity_counts(replay.folder(files_per_batch=None), job)
+        try:
+            replay.land(replay.waiting)
+        finally:
+            counts = running.finish()
     return counts
 
 
 def trigger_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scheduled count that runs twice: one batch for the early files, one for the later ones."""
-    replay, job = Dataset(spark, data_dir).landing_replay(), Job.fresh(spark, "trigger_once")
-    replay.land(replay.modified_before(SWITCH_OVER))
-    landing_jobs.start_single_count(replay.folder(), job).wait()
-    replay.land(replay.waiting)
-    return landing_jobs.start_single_count(replay.folder(), job).wait()
+    job = Job.fresh(spark, "trigger_once")
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        for _ in replay.in_two_loads(SWITCH_OVER):
+            counts = landing_jobs.start_single_count(replay.folder(), job).wait()
+    return counts
 
 
 def file_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and rows per batch when a batch admits twenty files."""
-    return file_intake_log(spark, data_dir, FEW_FILES).groupBy("batch_id").agg(
-        F.count("*").alias("file_count"), F.sum("input_rows").alias("input_rows")
-    )
+    batches = file_intake_log(spark, data_dir, FEW_FILES).groupBy("batch_id")
+    return batches.agg(F.count("*").alias("file_count"), F.sum("input_rows").alias("input_rows"))
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stairs readings from a job that stopped halfway; none is lost or repeated."""
-    replay, job = Dataset(spark, data_dir).landing_replay(), Job.fresh(spark, "checkpoint_resume")
-    folder = replay.folder(files_per_batch=None)
-    replay.land(replay.modified_before(SWITCH_OVER))
-    landing_jobs.start_stairs_readings(folder, job).wait()
-    replay.land(replay.waiting)
-    return landing_jobs.start_stairs_readings(folder, job).wait()
+    job = Job.fresh(spark, "checkpoint_resume")
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        folder = replay.folder(files_per_batch=None)
+        for _ in replay.in_two_loads(SWITCH_OVER):
+            stairs = landing_jobs.start_stairs_readings(folder, job).wait()
+    return stairs
 
 
 def topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +277,8 @@ def concurrent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count after every batch of twenty files."""
-    replay = Dataset(spark, data_dir).landing_replay(listed_only=True, whole_files=True)
-    replay.land(replay.waiting)
-    folder = replay.folder(files_per_batch=FEW_FILES)
-    return landing_jobs.start_count_snapshots(folder, Job.fresh(spark, "result_snapshots")).wait()
+    job = Job.fresh(spark, "result_snapshots")
+    with Dataset(spark, data_dir).landing_replay(listed_only=True, whole_files=True) as replay:
+        replay.land(replay.waiting)
+        folder = replay.folder(files_per_batch=FEW_FILES)
+        return landing_jobs.start_count_snapshots(folder, job).wait()

@@ -84,7 +84,8 @@ SELECT CAST(place AS INTEGER) AS position, {shortened("device")}, creation_time,
 FROM (SELECT *, row_number() OVER (ORDER BY creation_time, device, gt) AS place FROM readings)
 WHERE place <= 20"""
 
-LABEL_MATCHES = "SELECT gt, count(*) AS count, gt LIKE '%stairs%' AS matches FROM readings GROUP BY gt"
+LABEL_MATCHES = """
+SELECT gt, count(*) AS count, gt LIKE '%stairs%' AS matches FROM readings GROUP BY gt"""
 
 DECODED_MESSAGES = f"""
 WITH {MESSAGES}
@@ -98,7 +99,8 @@ WITH {LINES},
 waves AS (
     SELECT DISTINCT coalesce(modified_at < {SWITCH_OVER}, false)
     FROM landing_files FULL JOIN landing_lines USING (file_name) WHERE {VISIBLE})
-SELECT gt, count(*) AS count, (SELECT count(*) - 1 FROM waves) AS batch_id FROM landed GROUP BY gt"""
+SELECT gt, count(*) AS count, (SELECT count(*) - 1 FROM waves) AS batch_id
+FROM landed GROUP BY gt"""
 
 BATCH_SIZES = f"""
 SELECT batch_id // 20 AS batch_id, count(*) AS file_count,

@@ -142,10 +142,12 @@ FROM (SELECT user_name, {utc_day("creation_time")} AS day, gt,
 
 STEP_COUNTS = f"""
 SELECT device, {utc_day("creation_time")} AS day, count(*) AS sample_count,
-       count(*) FILTER (power > 121 AND power > coalesce(earlier, 0) AND power >= coalesce(later, 0))
+       count(*) FILTER (power > 121 AND power > coalesce(earlier, 0)
+                        AND power >= coalesce(later, 0))
            AS step_count
 FROM (SELECT *,
-             max(power) OVER (timeline RANGE BETWEEN 250000000 PRECEDING AND 1 PRECEDING) AS earlier,
+             max(power) OVER (timeline RANGE BETWEEN 250000000 PRECEDING AND 1 PRECEDING)
+                 AS earlier,
              max(power) OVER (timeline RANGE BETWEEN 1 FOLLOWING AND 250000000 FOLLOWING) AS later
       FROM (SELECT device, creation_time, max(x * x + y * y + z * z) AS power FROM readings
             WHERE {IDENTIFIED} AND {FINITE} AND gt IN ('walk', 'stairsup', 'stairsdown')
@@ -249,13 +251,15 @@ SHARED_DEVICE_GROUPS = """
 WITH RECURSIVE worn AS (
     SELECT DISTINCT user_name, device FROM (FROM readings UNION ALL FROM live_readings)
     WHERE user_name IS NOT NULL AND device IS NOT NULL),
-links AS (SELECT DISTINCT a.user_name AS a, b.user_name AS b FROM worn a JOIN worn b USING (device)),
+links AS (
+    SELECT DISTINCT a.user_name AS a, b.user_name AS b FROM worn a JOIN worn b USING (device)),
 reach(user_name, other) AS (
     SELECT a, b FROM links UNION SELECT user_name, b FROM reach JOIN links ON other = a),
 members AS (SELECT user_name, min(other) AS group_name FROM reach GROUP BY user_name)
 SELECT user_name, group_name, user_count, device_count
 FROM members JOIN (
-    SELECT group_name, count(DISTINCT user_name) AS user_count, count(DISTINCT device) AS device_count
+    SELECT group_name, count(DISTINCT user_name) AS user_count,
+           count(DISTINCT device) AS device_count
     FROM members JOIN worn USING (user_name) GROUP BY group_name) USING (group_name)"""
 
 MOTION_WINDOW_STATS = f"""
@@ -276,7 +280,8 @@ spans AS (
     FROM samples {_TIMELINE}),
 between_samples AS (
     SELECT *, 100000000 * unnest(generate_series({floor_div("creation_time", 100_000_000)} + 1,
-                                                 {floor_div("next_time - 1", 100_000_000)})) AS grid_time
+                                                 {floor_div("next_time - 1", 100_000_000)}))
+                                                     AS grid_time
     FROM spans WHERE next_time - creation_time <= 1000000000)
 SELECT device, creation_time AS grid_time, x, y, z FROM samples WHERE creation_time % 100000000 = 0
 UNION ALL

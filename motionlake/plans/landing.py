@@ -1,6 +1,7 @@
 """Plans on the landing folder."""
 
 import math
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import reduce
 
@@ -19,107 +20,110 @@ from motionlake.streaming.job import ONGOING, Job
 from motionlake.streaming.monitor import Monitor, result_sizes
 
 
-def replayed_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
+def replayed_folder(spark: SparkSession, data_dir: str) -> AbstractContextManager[LandingFolder]:
     return Dataset(spark, data_dir).landing_folder(files_per_batch=REPLAY_FILES_PER_BATCH)
 
 
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per activity label, counted as the files come in."""
     job = Job.fresh(spark, "activity_counts")
-    return landing_jobs.start_activity_counts(replayed_folder(spark, data_dir), job).wait()
+    with replayed_folder(spark, data_dir) as folder:
+        return landing_jobs.start_activity_counts(folder, job).wait()
 
 
 def stairs_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose label mentions stairs, with their model and times."""
     job = Job.fresh(spark, "stairs_readings")
-    return landing_jobs.start_stairs_readings(replayed_folder(spark, data_dir), job).wait()
+    with replayed_folder(spark, data_dir) as folder:
+        return landing_jobs.start_stairs_readings(folder, job).wait()
 
 
 def model_activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean acceleration by activity and device model, by each alone and overall."""
     job = Job.fresh(spark, "model_activity_cube")
-    return landing_jobs.start_activity_cube(replayed_folder(spark, data_dir), job).wait()
+    with replayed_folder(spark, data_dir) as folder:
+        return landing_jobs.start_activity_cube(folder, job).wait()
 
 
 def live_vs_history(spark: SparkSession, data_dir: str, start: datetime = SWITCH_OVER) -> DataFrame:
-    """Mean acceleration over all files, beside the means of the files that were there at the start."""
-    replay, job = Dataset(spark, data_dir).landing_replay(), Job.fresh(spark, "live_vs_history")
-    folder = replay.folder(files_per_batch=REPLAY_FILES_PER_BATCH)
-    replay.land(replay.modified_before(start))
-    landing_jobs.freeze_history(folder, job)
-    replay.land(replay.waiting)
-    return landing_jobs.start_live_vs_history(folder, job).wait()
+    """Mean acceleration over all files, beside the means of those that were there at the start."""
+    job = Job.fresh(spark, "live_vs_history")
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        folder = replay.folder(files_per_batch=REPLAY_FILES_PER_BATCH)
+        replay.land(replay.modified_before(start))
+        landing_jobs.freeze_history(folder, job)
+        replay.land(replay.waiting)
+        return landing_jobs.start_live_vs_history(folder, job).wait()
 
 
 def activity_counts_ongoing(
     spark: SparkSession, data_dir: str, stop: datetime = SWITCH_OVER
 ) -> DataFrame:
     """The standing count, stopped once and resumed: each run's totals and the rows that it read."""
-    replay = Dataset(spark, data_dir).landing_replay()
-    folder = replay.folder(files_per_batch=REPLAY_FILES_PER_BATCH)
     job = Job.fresh(spark, "activity_counts_ongoing", trigger=ONGOING)
-
-    def run(number: int, files: list[str], counted: int) -> tuple[DataFrame, int]:
-        replay.land(files)
-        counts = materialize(landing_jobs.start_activity_counts(folder, job).finish(), "counts")
-        total = counts.select(F.sum("count")).first()[0] or 0
-        run_rows = F.lit(total - counted).cast("long").alias("run_rows")
-        return counts.select(F.lit(number).alias("run"), "*", run_rows), total
-
-    first, counted = run(1, replay.modified_before(stop), 0)
-    second, _ = run(2, replay.waiting, counted)
-    return first.unionByName(second)
+    runs, counted = [], 0
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        folder = replay.folder(files_per_batch=REPLAY_FILES_PER_BATCH)
+        for run in replay.in_two_loads(stop):
+            counts = materialize(landing_jobs.start_activity_counts(folder, job).finish(), "counts")
+            before, counted = counted, counts.select(F.sum("count")).first()[0] or 0
+            run_rows = F.lit(counted - before).cast("long").alias("run_rows")
+            runs.append(counts.select(F.lit(run).alias("run"), "*", run_rows))
+    return reduce(DataFrame.unionByName, runs)
 
 
 def activity_counts_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that waits, counted in one batch and printed, as a scheduled job would."""
-    folder = Dataset(spark, data_dir).landing_folder()
-    return landing_jobs.start_single_count(folder, Job.fresh(spark, "activity_counts_once")).wait()
+    job = Job.fresh(spark, "activity_counts_once")
+    with Dataset(spark, data_dir).landing_folder() as folder:
+        return landing_jobs.start_single_count(folder, job).wait()
 
 
 def activity_count_snapshots(spark: SparkSession, data_dir: str, snapshots: int = 5) -> DataFrame:
     """The one running count as it stood after each fifth of the listed files, oldest first."""
-    replay = Dataset(spark, data_dir).landing_replay(listed_only=True)
-    folder, job = replay.folder(files_per_batch=None), Job.fresh(spark, "activity_count_snapshots")
-    files = [name for name in replay.waiting if is_visible(name)]
-    taken, landed, batches = [], 0, 0
-    for number in range(1, snapshots + 1):
-        due = math.ceil(number * len(files) / snapshots)
-        replay.land(files[landed:due])
-        batches += due > landed
-        landed = due
-        latest = landing_jobs.start_count_snapshots(folder, job).wait()
-        latest = latest.where(F.col("batch_id") == batches - 1)
-        taken.append(latest.select(F.lit(number).alias("snapshot"), "gt", "count"))
+    job, taken, landed, batches = Job.fresh(spark, "activity_count_snapshots"), [], 0, 0
+    with Dataset(spark, data_dir).landing_replay(listed_only=True) as replay:
+        folder = replay.folder(files_per_batch=None)
+        files = [name for name in replay.waiting if is_visible(name)]
+        for number in range(1, snapshots + 1):
+            due = math.ceil(number * len(files) / snapshots)
+            replay.land(files[landed:due])
+            batches += due > landed
+            landed = due
+            stored = landing_jobs.start_count_snapshots(folder, job).wait()
+            latest = stored.where(F.col("batch_id") == batches - 1)
+            taken.append(latest.select(F.lit(number).alias("snapshot"), "gt", "count"))
     return reduce(DataFrame.unionByName, taken)
 
 
 def file_intake_log(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The listed files taken in one per batch, oldest first, with the rows that each brought."""
-    replay = Dataset(spark, data_dir).landing_replay(listed_only=True, whole_files=True)
-    replay.land(replay.waiting)
-    folder = replay.folder(files_per_batch=files_per_batch)
-    return landing_jobs.start_intake_log(folder, Job.fresh(spark, "file_intake_log")).wait()
+    with Dataset(spark, data_dir).landing_replay(listed_only=True, whole_files=True) as replay:
+        replay.land(replay.waiting)
+        folder = replay.folder(files_per_batch=files_per_batch)
+        return landing_jobs.start_intake_log(folder, Job.fresh(spark, "file_intake_log")).wait()
 
 
 def activity_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the monitor's analyses at once, and the size of each one's result."""
-    folder, topic = replayed_folder(spark, data_dir), Dataset(spark, data_dir).topic()
-    monitor = Monitor(folder, topic, fresh_path(spark, "monitor"), topic_start=Edge.EARLIEST)
-    return result_sizes(monitor.run())
+    topic, home = Dataset(spark, data_dir).topic(), fresh_path(spark, "monitor")
+    with replayed_folder(spark, data_dir) as folder:
+        return result_sizes(Monitor(folder, topic, home, topic_start=Edge.EARLIEST).run())
 
 
 def landing_batch_scan(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The whole folder as a typed table, stored at ``path`` in place of an earlier load."""
     table = SnapshotTable(spark, path or fresh_path(spark, "landed_readings"))
-    table.replace(replayed_folder(spark, data_dir).readings())
+    with replayed_folder(spark, data_dir) as folder:
+        table.replace(folder.readings())
     return table.read()
 
 
 def landing_schema_infer(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The files' fields and types, stored at ``path`` for ``landing.to_schema`` to load."""
     table = SnapshotTable(spark, path or fresh_path(spark, "landing_schema"))
-    table.replace(landing.infer_fields(replayed_folder(spark, data_dir).lines()))
+    with replayed_folder(spark, data_dir) as folder:
+        table.replace(landing.infer_fields(folder.lines()))
     return table.read()
 
 
@@ -127,7 +131,8 @@ def landing_validation(spark: SparkSession, data_dir: str, path: str | None = No
     """Lines per file and class. Fills the tables ``valid`` and ``quarantine`` under ``path``."""
     path = path or fresh_path(spark, "landing_validation")
     valid, quarantine = (SnapshotTable(spark, f"{path}/{name}") for name in ("valid", "quarantine"))
-    return landing.validate(replayed_folder(spark, data_dir).lines(), valid, quarantine)
+    with replayed_folder(spark, data_dir) as folder:
+        return landing.validate(folder.lines(), valid, quarantine)
 
 
 def landing_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ LIVE_VS_HISTORY = f"""
 WITH {LINES}
 SELECT *
 FROM (SELECT gt, model, {AXIS_MEANS} FROM landed GROUP BY ALL)
-JOIN (SELECT gt, model, {HISTORY_MEANS} FROM landed WHERE is_early GROUP BY ALL) USING (gt, model)"""
+JOIN (SELECT gt, model, {HISTORY_MEANS} FROM landed WHERE is_early GROUP BY ALL)
+USING (gt, model)"""
 
 ACTIVITY_COUNTS_ONGOING = f"""
 WITH {LINES}

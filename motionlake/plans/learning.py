@@ -38,7 +38,8 @@ def activity_classifier(spark: SparkSession, data_dir: str, path: str | None = N
     """
     path = path or fresh_path(spark, "activity_classifier")
     saved, predictions, confusion = (
-        SnapshotTable(spark, f"{path}/{name}") for name in ("classifier", "predictions", "confusion")
+        SnapshotTable(spark, f"{path}/{name}")
+        for name in ("classifier", "predictions", "confusion")
     )
     windows = recognition.hold_out_users(Dataset(spark, data_dir).history())
     saved.replace(recognition.training_sums(windows.where("NOT held_out")))

@@ -13,7 +13,8 @@ from motionlake.plans.sql_parts import (
 
 _TIMELINE = "WINDOW timeline AS (PARTITION BY device ORDER BY creation_time)"
 _BOTH = """
-both_sides AS (SELECT *, false AS is_live FROM readings UNION ALL SELECT *, true FROM live_readings)"""
+both_sides AS (
+    SELECT *, false AS is_live FROM readings UNION ALL SELECT *, true FROM live_readings)"""
 
 LEADING_MODELS = """
 WITH counts AS (SELECT gt, model, count(*) AS n FROM live_readings GROUP BY ALL)
@@ -34,7 +35,8 @@ LIVE_DRIFT_ALERTS = f"""
 WITH {_BOTH}
 SELECT gt, model, axis, avg(v) FILTER (is_live) AS live_mean,
        avg(v) FILTER (NOT is_live) AS hist_mean, stddev_samp(v) FILTER (NOT is_live) AS hist_sd,
-       if(count(DISTINCT v) FILTER (NOT is_live) > 1, (live_mean - hist_mean) / hist_sd, NULL) AS shift,
+       if(count(DISTINCT v) FILTER (NOT is_live) > 1, (live_mean - hist_mean) / hist_sd, NULL)
+           AS shift,
        coalesce(abs(shift) > 0.5, false) AS drifted
 FROM (SELECT gt, model, is_live, unnest(['x', 'y', 'z']) AS axis, unnest([x, y, z]) AS v
       FROM both_sides WHERE {FINITE} AND gt IS NOT NULL AND model IS NOT NULL)
@@ -90,7 +92,8 @@ DEVICE_SESSIONS = f"""
 SELECT device, min(creation_time) AS start_time, max(creation_time) AS end_time,
        count(*) AS reading_count, count(*) FILTER (gt LIKE '%stairs%') AS stairs_count
 FROM (SELECT *, sum(opens) OVER timeline AS session
-      FROM (SELECT *, if(creation_time - lag(creation_time) OVER timeline > 30000000000, 1, 0) AS opens
+      FROM (SELECT *, if(creation_time - lag(creation_time) OVER timeline > 30000000000, 1, 0)
+                          AS opens
             FROM live_readings WHERE {IDENTIFIED} {_TIMELINE})
       {_TIMELINE})
 GROUP BY device, session"""

@@ -40,7 +40,8 @@ def _field(column: str, data_type: str) -> str:
     if data_type == "string":
         return f"{value} AS {column}"
     kinds = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if data_type == "double" else "")
-    return f"CASE WHEN {kind(key)} IN ({kinds}) THEN TRY_CAST({value} AS {data_type}) END AS {column}"
+    number = f"TRY_CAST({value} AS {data_type})"
+    return f"CASE WHEN {kind(key)} IN ({kinds}) THEN {number} END AS {column}"
 
 
 def _decoded(source: str) -> str:
@@ -49,7 +50,8 @@ def _decoded(source: str) -> str:
     return f"""
     SELECT *, {fields} FROM (
         SELECT *, coalesce(json_valid(text), false) AS is_json,
-               CASE WHEN json_valid(text) THEN CASE json_type(text) WHEN 'OBJECT' THEN text END END AS doc
+               CASE WHEN json_valid(text)
+                    THEN CASE json_type(text) WHEN 'OBJECT' THEN text END END AS doc
         FROM ({source}))"""
 
 
@@ -83,10 +85,13 @@ def field_kinds(source: str, *columns: str) -> str:
            CASE entry.type
                WHEN 'VARCHAR' THEN 'string'
                WHEN 'BIGINT' THEN 'integer'
-               WHEN 'UBIGINT' THEN if(TRY_CAST(entry.value::VARCHAR AS BIGINT) IS NULL, 'big_integer', 'integer')
-               WHEN 'DOUBLE' THEN if(regexp_full_match(entry.value::VARCHAR, '-?[0-9]+'), 'big_integer', 'float')
+               WHEN 'UBIGINT' THEN
+                   if(TRY_CAST(entry.value::VARCHAR AS BIGINT) IS NULL, 'big_integer', 'integer')
+               WHEN 'DOUBLE' THEN
+                   if(regexp_full_match(entry.value::VARCHAR, '-?[0-9]+'), 'big_integer', 'float')
                ELSE lower(entry.type) END AS kind
-    FROM (SELECT * FROM {source} WHERE doc IS NOT NULL) AS objects, json_each(objects.doc) AS entry"""
+    FROM (SELECT * FROM {source} WHERE doc IS NOT NULL) AS objects,
+         json_each(objects.doc) AS entry"""
 
 
 def labelled_samples(table: str, condition: str = "gt IS NOT NULL") -> str:

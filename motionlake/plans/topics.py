@@ -26,7 +26,8 @@ def new_topic(spark: SparkSession, name: str = READINGS_TOPIC) -> FileTopic:
 
 def _published_folder(spark: SparkSession, data_dir: str) -> FileTopic:
     topic = new_topic(spark)
-    topic_jobs.publish_folder(Dataset(spark, data_dir).landing_folder(pattern=DATA_FILES), topic)
+    with Dataset(spark, data_dir).landing_folder(pattern=DATA_FILES) as folder:
+        topic_jobs.publish_folder(folder, topic)
     return topic
 
 
@@ -94,7 +95,7 @@ def topic_to_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and mean acceleration by activity and model, with subtotals, straight off the topic."""
+    """Counts and mean acceleration by activity and model, with subtotals, from the topic."""
     topic, job = Dataset(spark, data_dir).topic(), Job.fresh(spark, "topic_activity_cube")
     return topic_jobs.start_topic_cube(topic, job).wait()
 
@@ -109,8 +110,8 @@ def stairs_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct readings per activity over folder and topic, split by the way that they came."""
     data, job = Dataset(spark, data_dir), Job.fresh(spark, "merged_feed_counts")
-    folder = data.landing_folder(files_per_batch=None)
-    return merge_jobs.start_merged_counts(folder, data.topic(), job).wait()
+    with data.landing_folder(files_per_batch=None) as folder:
+        return merge_jobs.start_merged_counts(folder, data.topic(), job).wait()
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ SELECT field_name, replace(kind, 'big_', '') AS value_type, count(*) AS message_
        CASE WHEN field_name IN ('Arrival_Time', 'Creation_Time', 'Index')
                 THEN value_type IN ('null', 'integer')
             WHEN field_name IN ('x', 'y', 'z') THEN value_type IN ('null', 'integer', 'float')
-            WHEN field_name IN ('Device', 'Model', 'User', 'gt') THEN value_type IN ('null', 'string')
+            WHEN field_name IN ('Device', 'Model', 'User', 'gt')
+                THEN value_type IN ('null', 'string')
             ELSE false END AS expected
 FROM entries GROUP BY field_name, value_type"""
 
@@ -114,7 +115,8 @@ seats AS (
     SELECT group_name, topic, partition_id FROM positions
     UNION
     SELECT group_name, topic, m.partition_id
-    FROM positions JOIN (SELECT DISTINCT topic, partition_id FROM topic_messages) AS m USING (topic))
+    FROM positions
+    JOIN (SELECT DISTINCT topic, partition_id FROM topic_messages) AS m USING (topic))
 SELECT group_name, topic, partition_id, next_offset, max(msg_offset) + 1 AS end_offset,
        count(msg_offset) FILTER (next_offset IS NULL OR msg_offset >= next_offset) AS lag_messages,
        min(msg_time) FILTER (next_offset IS NULL OR msg_offset >= next_offset) AS oldest_unread

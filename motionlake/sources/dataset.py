@@ -1,6 +1,8 @@
 """A recorded dataset: one folder of Parquet tables that captures a period of operation."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +56,12 @@ class Dataset:
         lines, listing = self.table("landing_lines"), self.table("landing_files")
         return LandingReplay(lines, listing, listed_only, whole_files)
 
-    def landing_folder(self, **settings) -> LandingFolder:
+    @contextmanager
+    def landing_folder(self, **settings) -> Iterator[LandingFolder]:
         """The landing folder with all files in it; ``settings`` are those of ``LandingFolder``."""
-        replay = self.landing_replay()
-        replay.land(replay.waiting)
-        return replay.folder(**settings)
+        with self.landing_replay() as replay:
+            replay.land(replay.waiting)
+            yield replay.folder(**settings)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

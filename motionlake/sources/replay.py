@@ -1,8 +1,9 @@
 """Playing a recorded landing folder back as real files, for backfills and rehearsals."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ class LandingReplay:
     A file too large for one task is written in volumes: files of the same name in numbered
     sibling folders, which are read together. ``whole_files`` forbids that. Lines of files that
     the listing lacks land last, or never with ``listed_only``. Only file names are collected.
+    The files are removed at the end of a ``with`` block, or else when the application ends.
     """
 
     def __init__(
@@ -29,12 +31,12 @@ class LandingReplay:
         whole_files: bool = False,
     ):
         self._spark = lines.sparkSession
-        root = temporary_folder(self._spark, "landing")
-        self._landed = root / "landed"
+        self._root = temporary_folder(self._spark, "landing")
+        self._landed = self._root / "landed"
         self._volumes = [(self._landed / "0").make_folder()]
         self._clock_ms = 0
 
-        waiting_area = root / "waiting"
+        waiting_area = self._root / "waiting"
         _write_files(lines, waiting_area.path, whole_files)
         self._pieces = defaultdict(list)
         for piece in waiting_area.glob("file_name=*/part-*"):
@@ -45,6 +47,12 @@ class LandingReplay:
         unlisted = [] if listed_only else sorted(self._pieces.keys() - self._modified_us.keys())
         self.waiting = [*self._modified_us, *unlisted]
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._root.remove()
+
     def folder(self, **settings) -> LandingFolder:
         return LandingFolder(self._spark, f"{self._landed.path}/*", **settings)
 
@@ -52,6 +60,13 @@ class LandingReplay:
         limit = instant.timestamp() * 1_000_000
         return [name for name in self.waiting if self._modified_us.get(name, limit) < limit]
 
+    def in_two_loads(self, switch_over: datetime) -> Iterator[int]:
+        """Land the files modified before an instant and yield 1; then land the rest and yield 2."""
+        self.land(self.modified_before(switch_over))
+        yield 1
+        self.land(self.waiting)
+        yield 2
+
     def land(self, names: Iterable[str]) -> None:
         """Move waiting files into the folder, stamped so that a stream takes them in this order."""
         names = list(names)

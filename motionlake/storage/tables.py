@@ -9,11 +9,11 @@ import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionlake.operators.joins import join_on
+from motionlake.operators.joins import fits_broadcast, join_on
 from motionlake.session import empty_frame
 from motionlake.storage.location import Location
 
@@ -22,8 +22,6 @@ _WRITTEN_IN = "_written_in"
 # Tables that are looked up merge this many folders into one, and as many of those, and so on.
 MERGE_EVERY = 20
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 class _Table:
     """What all kinds of table share. ``schema`` lets one be read before its first write."""
@@ -159,12 +157,12 @@ class LookupTable(_Table):
         if written and span > 1:
             first, current = version - span + 1, [*self._folders(version), f"version={version}"]
             recent = [name for name in current if _range_of(name)[0] >= first]
-            self._write(self._combine(recent), f"merged={first}-{version}")
+            self._write(self._latest(self._stored(recent)), f"merged={first}-{version}")
             self._retire([*current, f"merged={first}-{version}"])
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._content(self._folders(before), lambda rows: rows)
+        return self._stored(self._folders(before))
 
     def lookup(
         self, wanted: DataFrame, columns: Sequence[str], before: int | None = None
@@ -174,19 +172,31 @@ class LookupTable(_Table):
         If the wanted rows have the table's partition column, only their partitions are read.
         """
         folders = self._folders(before)
-        if not folders:
-            return self._scan([])
-        nearby = F.lit(True)
-        if self.partition_by in wanted.columns:
-            # No more values than the table has partitions, which Spark lists anyway.
-            values = [row[0] for row in wanted.select(self.partition_by).distinct().collect()]
-            nearby = F.col(self.partition_by).isin([value for value in values if value is not None])
-            if None in values:
-                nearby |= F.col(self.partition_by).isNull()
-        keys = wanted.select(*columns).distinct()
-        return self._content(
-            folders, lambda rows: join_on(rows.where(nearby), keys, columns, "left_semi")
-        )
+        stored = self._stored(folders)
+        if folders:
+            shared, keys = self._overlap(stored, wanted, columns)
+            stored = join_on(stored.where(shared), keys, columns, "left_semi")
+        return self._visible(self._latest(stored))
+
+    def _overlap(
+        self, stored: DataFrame, wanted: DataFrame, columns: Sequence[str]
+    ) -> tuple[Column, DataFrame]:
+        """A filter for the partitions that both sides have, and the wanted keys within them.
+
+        Most new rows fall on new days. The rest is often small enough to spare the table a shuffle.
+        """
+        if self.partition_by not in wanted.columns:
+            return F.lit(True), wanted.select(*columns).distinct()
+        shared = self._partitions_of(stored.where(self._partitions_of(wanted)))
+        keys = wanted.where(shared).select(*columns).distinct()
+        return shared, F.broadcast(keys) if fits_broadcast(keys) else keys
+
+    def _partitions_of(self, rows: DataFrame) -> Column:
+        partition = F.col(self.partition_by)
+        # No more values than the table has partitions, which Spark lists anyway.
+        values = {row[0] for row in rows.select(partition).distinct().collect()}
+        named = partition.isNotNull() & partition.isin(list(values - {None}))
+        return named | partition.isNull() if None in values else named
 
     def _folders(self, before: int | None) -> list[str]:
         """The fewest folders that hold each version once, oldest first."""
@@ -199,11 +209,14 @@ class LookupTable(_Table):
                 before = first
         return chosen[::-1]
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders)
 
-    def _content(self, folders: Sequence[str], narrow: Narrowing) -> DataFrame:
-        return narrow(self._scan(folders))
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _visible(self, latest: DataFrame) -> DataFrame:
+        return latest
 
 
 def _range_of(folder: str) -> tuple[int, int]:
@@ -214,7 +227,8 @@ def _range_of(folder: str) -> tuple[int, int]:
 class KeyedTable(LookupTable):
     """A table with one row per key, which can be looked up by any of its keys.
 
-    An upsert writes only its own rows, and reading lays the later writes over the first.
+    An upsert writes only its own rows, and reading lays the later writes over the first. A key's
+    rows must always fall in the same partition.
     """
 
     def __init__(
@@ -234,21 +248,27 @@ class KeyedTable(LookupTable):
         marked = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(version).cast("long")})
         return self.append(marked, version)
 
-    def _combine(self, folders: Sequence[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        folders = self._folders(before)
+        rows = self._stored(folders[:1])
+        if folders[1:]:
+            later = self._stored(folders[1:])
+            shared, changed = self._overlap(rows, later, self.keys)
+            unchanged = join_on(rows.where(shared), changed, self.keys, "left_anti")
+            newer = self._latest(later) if folders[2:] else later
+            rows = rows.where(~shared).unionByName(unchanged).unionByName(newer)
+        return self._visible(rows)
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "long")
-        rows = narrow(self._scan(folders, schema))
-        if len(folders) < 2:
-            return rows
+        return self._scan(folders, schema)
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _content(self, folders: Sequence[str], narrow: Narrowing) -> DataFrame:
-        rows, later = self._combine(folders[:1], narrow), folders[1:]
-        if later:
-            changed = narrow(self._scan(later)).select(*self.keys)
-            untouched = join_on(rows, changed, self.keys, "left_anti")
-            rows = untouched.unionByName(self._combine(later, narrow))
-        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _visible(self, latest: DataFrame) -> DataFrame:
+        return latest.where(~F.col(DELETED)).select(*self.schema.names)
 
 
 def differences(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,7 +51,9 @@ def start_drift_alerts(
     """Per activity, model and axis, whether the live mean is over ``limit`` deviations off."""
     known = _frozen(feed, job, lambda: baselines.axis_baseline(history, min_readings))
     totals = baselines.axis_totals(having(feed, *ACTIVITY_AND_MODEL))
-    return replace_table(totals, job, lambda live: baselines.drift(live, known, min_readings, limit))
+    return replace_table(
+        totals, job, lambda live: baselines.drift(live, known, min_readings, limit)
+    )
 
 
 def start_outlier_alerts(
@@ -120,14 +122,16 @@ def start_window_counts(
     start = floor_to(floor_div("creation_time", MILLISECOND), length_ms)
     late = F.coalesce(F.col("arrival_time") > start + (length_ms + grace_ms), F.lit(False))
     stream = having(feed, "creation_time").withColumns({"window_start": start, "late": late})
+    keys = ["window_start", "gt"]
 
     def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "gt").agg(
-            F.count_if(~F.col("late")).alias("on_time_count"), F.count_if("late").alias("late_count")
+        return rows.groupBy(*keys).agg(
+            F.count_if(~F.col("late")).alias("on_time_count"),
+            F.count_if("late").alias("late_count"),
         )
 
     spark = feed.sparkSession
-    table = KeyedTable(spark, job.path(RESULT), ["window_start", "gt"], count(shape_of(stream)).schema)
+    table = KeyedTable(spark, job.path(RESULT), keys, count(shape_of(stream)).schema)
     late_readings = AppendTable(spark, job.path("late"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -173,7 +177,11 @@ def start_device_state(feed: DataFrame, job: Job, silence_ms: int = DAY_MS) -> R
     devices = (
         having(feed, *SAMPLE)
         .groupBy("device")
-        .agg(newest.alias("newest"), F.count("*").alias(ROWS), F.max("arrival_time").alias("last_arrival"))
+        .agg(
+            newest.alias("newest"),
+            F.count("*").alias(ROWS),
+            F.max("arrival_time").alias("last_arrival"),
+        )
         .select("device", "newest.*", ROWS, "last_arrival")
         .drop("arrival_time")
     )

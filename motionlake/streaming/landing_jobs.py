@@ -5,7 +5,6 @@ from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motionlake.analyses.baselines import beside_history, historical_means
 from motionlake.functions.json_text import is_blank
@@ -62,7 +61,9 @@ def start_stairs_readings(folder: LandingFolder, job: Job) -> Running:
 def start_activity_cube(folder: LandingFolder, job: Job) -> Running:
     """Running means of the measures by activity and model, with all subtotals."""
     totals = totals_by(_measure_stream(folder), ACTIVITY_AND_MODEL)
-    return replace_table(totals, job, lambda done: to_means(with_subtotals(done, ACTIVITY_AND_MODEL)))
+    return replace_table(
+        totals, job, lambda finest: to_means(with_subtotals(finest, ACTIVITY_AND_MODEL))
+    )
 
 
 def freeze_history(folder: LandingFolder, job: Job) -> DataFrame:
@@ -92,16 +93,19 @@ def start_intake_log(folder: LandingFolder, job: Job) -> Running:
         if entry(batch_id).exists():
             return
         names = _files_of_batch(admitted, batch_id)
-        counts = {names[0]: batch.count()} if len(names) == 1 else dict(count_by(batch, ["file_name"]).collect())
+        if len(names) == 1:
+            counts = {names[0]: batch.count()}
+        else:
+            counts = dict(count_by(batch, ["file_name"]).collect())
         total = _last_record(entry(batch_id - 1))["total_rows"] if batch_id else 0
         lines = []
         for name in names:
             rows = counts.get(name, 0)
             total += rows
-            lines.append({"batch_id": batch_id, "file_name": name, "input_rows": rows, "total_rows": total})
+            lines.append(dict(batch_id=batch_id, file_name=name, input_rows=rows, total_rows=total))
         entry(batch_id).create_once("\n".join(map(json.dumps, lines)))
 
-    filled = folder.line_stream().where(~is_blank("line_text")).select(F.col("file_name"))
+    filled = folder.line_stream().where(~is_blank("line_text")).select("file_name")
     query = job.for_each_batch(filled, record)
     return Running(query, lambda: spark.read.schema(INTAKE_ENTRY).json(log.path))
 

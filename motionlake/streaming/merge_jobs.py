@@ -6,7 +6,7 @@ by day of measuring. A batch is reduced to its distinct rows and then looks up o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.labels import is_labelled
@@ -77,7 +77,8 @@ class HistoryStore:
                 *SAMPLE, F.struct(*VERSION_ORDER).alias("stored"), "action"
             )
             is_new = F.col("stored").isNull()
-            action = F.when(is_new | (F.col("action") == "inserted"), "inserted").otherwise("updated")
+            inserted = is_new | (F.col("action") == "inserted")
+            action = F.when(inserted, "inserted").otherwise("updated")
             changes = (
                 offered.join(stored, list(SAMPLE), "left")
                 .where(is_new | (F.struct(*VERSION_ORDER) > F.col("stored")))
@@ -141,14 +142,18 @@ def _count_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
     # The ways that a reading has come, as bits: 1 by file and 2 by topic.
     way = F.when(F.col("on_topic"), 2).otherwise(1)
     ways = sightings.groupBy(*SAMPLE, "gt").agg(
-        F.bit_or(way).alias("now"), F.bit_or(F.when(F.col("earlier"), way).otherwise(0)).alias("before")
+        F.bit_or(way).alias("now"),
+        F.bit_or(F.when(F.col("earlier"), way).otherwise(0)).alias("before"),
     )
-    columns = {ROWS: (1, 2, 3), "files_only": (1,), "topic_only": (2,), "in_both": (3,)}
+
+    def change(*bits: int) -> Column:
+        return F.count_if(F.col("now").isin(*bits)) - F.count_if(F.col("before").isin(*bits))
+
     return ways.groupBy("gt").agg(
-        *[
-            (F.count_if(F.col("now").isin(*bits)) - F.count_if(F.col("before").isin(*bits))).alias(name)
-            for name, bits in columns.items()
-        ]
+        change(1, 2, 3).alias(ROWS),
+        change(1).alias("files_only"),
+        change(2).alias("topic_only"),
+        change(3).alias("in_both"),
     )
 
 
@@ -160,12 +165,14 @@ def start_label_conflicts(feed: DataFrame, job: Job, within: int = 100 * MILLISE
     stream = having(feed, *reading).where(is_labelled()).select(*reading)
     seen = _seen_table(stream, job.path("seen"))
     nothing = shape_of(stream)
-    table = AppendTable(feed.sparkSession, job.path(RESULT), _conflicts(nothing, nothing, within).schema)
+    schema = _conflicts(nothing, nothing, within).schema
+    table = AppendTable(feed.sparkSession, job.path(RESULT), schema)
 
     def find(batch: DataFrame, batch_id: int) -> None:
         new = _first_sightings(seen, batch, batch_id)
         time = F.col("creation_time")
-        around = new.withColumn("day", F.explode(F.array(utc_day(time - within), utc_day(time + within))))
+        days = F.array(utc_day(time - within), utc_day(time + within))
+        around = new.withColumn("day", F.explode(days))
         earlier = seen.lookup(around, ["user_name", "day"], before=batch_id)
         table.append(_conflicts(new.select(*reading), earlier.select(*reading), within), batch_id)
 
@@ -203,5 +210,7 @@ def _conflicts(new: DataFrame, earlier: DataFrame, within: int) -> DataFrame:
 def _first_device_first(pairs: DataFrame, own: Sequence[str], other: Sequence[str]) -> DataFrame:
     in_order = F.col(own[0]) < F.col(other[0])
     kept, swapped = [*own, *other], [*other, *own]
-    columns = [F.when(in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in zip(kept, swapped)]
+    columns = [
+        F.when(in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in zip(kept, swapped)
+    ]
     return pairs.select("user_name", *columns)

@@ -31,7 +31,8 @@ def start_sessions(feed: DataFrame, job: Job, silence: int = 30 * SECOND) -> Run
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(_pieces(batch, silence)) as pieces:
             reach = pieces.groupBy("device").agg(
-                (F.min("start_time") - silence).alias("since"), (F.max("end_time") + silence).alias("until")
+                (F.min("start_time") - silence).alias("since"),
+                (F.max("end_time") + silence).alias("until"),
             )
             stored = (
                 table.lookup(pieces, ["device"], before=batch_id)
@@ -102,7 +103,8 @@ def start_activity_changes(feed: DataFrame, job: Job) -> Running:
         earlier = samples.lookup(new, STRETCH, before=batch_id)
         current = placed(new.unionByName(earlier)) if batch_id else new
         stored = marks.lookup(new, ["device"], before=batch_id)
-        untouched = stored.withColumn("minute", minute).join(new.select(*STRETCH), STRETCH, "left_anti")
+        touched = new.select(*STRETCH).distinct()
+        untouched = stored.withColumn("minute", minute).join(touched, STRETCH, "left_anti")
         with cached(_marks(current).unionByName(untouched.select(*SAMPLE, "to_gt"))) as revised:
             marks.upsert(differences(_annotate(revised), stored, SAMPLE), batch_id)
 

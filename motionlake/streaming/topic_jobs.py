@@ -66,7 +66,8 @@ def start_decoding(topic: Topic, job: Job) -> Running:
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             readings.append(batch.where(sound).select(*typed.names), batch_id)
-            quarantine.append(batch.where(~sound).select(*POSITION, "msg_value", "reason"), batch_id)
+            rejected = batch.where(~sound).select(*POSITION, "msg_value", "reason")
+            quarantine.append(rejected, batch_id)
 
     return Running(job.for_each_batch(stream, store), readings.read)
 

@@ -59,7 +59,10 @@ def _burst(rng: random.Random, device: str, start: int, length: int) -> list[dic
     rows, time, held = [], start, None
     user, model, label = rng.choice(USERS), rng.choice(MODELS), rng.choice(ACTIVITIES)
     for index in range(length):
-        time += rng.choice(LIMITS) + rng.choice([0, 1]) if rng.random() < 0.03 else rng.choice(USUAL_STEPS)
+        if rng.random() < 0.03:
+            time += rng.choice(LIMITS) + rng.choice([0, 1])
+        else:
+            time += rng.choice(USUAL_STEPS)
         if rng.random() < 0.04:
             label = rng.choice([*ACTIVITIES, *ACTIVITIES, *ODD_LABELS])
         vigour = 0.25 if label in ("sit", "stand") else 3
@@ -117,7 +120,14 @@ def tables() -> dict[str, list[dict]]:
     rng = random.Random(0)
     history = readings(1)
     texts = _texts(rng)
-    listed = ["part-1.json", "part-0.json", "extra +1%.json", "_hidden=1", ".part-2.json", "PART-3.JSON"]
+    listed = [
+        "part-1.json",
+        "part-0.json",
+        "extra +1%.json",
+        "_hidden=1",
+        ".part-2.json",
+        "PART-3.JSON",
+    ]
     names = [*listed, "part-unlisted.json"]
     listing = [
         {"file_name": name, "modified_at": LANDED + timedelta(seconds=place // 2)}

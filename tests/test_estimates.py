@@ -81,12 +81,16 @@ def test_heavy_devices(interrupted, crowd):
 
 
 def test_weekly_devices_over_history_and_feed(interrupted, crowd, as_readings):
-    earlier = [{"device": "flood", "creation_time": 0}, {"device": "old", "creation_time": -7 * DAY}]
+    earlier = [
+        {"device": "flood", "creation_time": 0},
+        {"device": "old", "creation_time": -7 * DAY},
+    ]
     days = defaultdict(list)
     for row in earlier + crowd:
         if row["device"] is not None and row["creation_time"] is not None:
             days[row["creation_time"] // DAY].append(row["device"])
-    result = interrupted(lambda feed, job: feed_jobs.start_active_devices(feed, as_readings(earlier), job))
+    history = as_readings(earlier)
+    result = interrupted(lambda feed, job: feed_jobs.start_active_devices(feed, history, job))
     by_day = {row.day.toordinal() - 719_163: row for row in result}
     assert by_day.keys() == days.keys()
     for day, row in by_day.items():

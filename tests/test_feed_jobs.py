@@ -72,7 +72,9 @@ def test_late_readings_are_counted_apart_and_kept(spark, interrupted, job, awkwa
 
 def test_the_history_takes_the_feed_once_or_twice_alike(spark, interrupted, job, awkward_dir):
     data, store = Dataset(spark, awkward_dir), merge_jobs.HistoryStore(spark, job.path("history"))
-    merged = interrupted(lambda feed: merge_jobs.start_history_upsert(feed, data.history(), store, job))
+    merged = interrupted(
+        lambda feed: merge_jobs.start_history_upsert(feed, data.history(), store, job)
+    )
     assert_matches_sql(merged, live_sql.HISTORY_UPSERT, awkward_dir)
     assert {row.action for row in merged.collect()} == {"kept", "updated", "inserted"}
 

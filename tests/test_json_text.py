@@ -9,8 +9,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from motionlake.functions.json_text import field_kinds, is_json_value, key_count, shape
-from motionlake.operators.codec import column_names, decode, encode, payload_text
+from motionlake.functions.json_text import explode_fields, is_json_value, key_count, outline
+from motionlake.operators.codec import (
+    column_names,
+    decode,
+    encode,
+    payload_text,
+    was_missing,
+    was_not_text,
+)
 from motionlake.schema import READING
 from motionlake.session import small_frame
 from tests.awkward import ODD_TEXTS
@@ -35,6 +42,12 @@ TRICKY_TEXTS = [
     '{"note":"\\":\\"","n":-0}',
     '{"a\\\\":"b\\\\","c\\" ":1e5,"d":1e999}',
     '{"gt":"}"}',
+    '{"gt":"12","a:":",x","n":null,"m":-1.5E-7,"Index":8999999999999999999,"z":1.}',
+    '{"gt":"true","a:":",x","n":null,"m":-1.5E-7,"Index":9223372036854775807,"z":-9}',
+    '{"gt":true,"Index":9999999999999999999}',
+    '{"gt":-1.5,"a":"\\u00e9\\n","b":"\\u00g9"}',
+    '{"gt":"[","a":"x"{"b":2}',
+    '{"a":nullx,"gt":"a"}',
     '{"gt":"a"} {"gt":"b"}',
     "1,2",
     "[1,]",
@@ -62,45 +75,64 @@ def _kind(value) -> str:
 def _expected(text: str) -> tuple:
     valid, value = _parsed(text)
     if not isinstance(value, dict):
-        return text, valid, False, None, None, None, None, None
+        return text, valid, False, None, False, None, None, None, None
     label, index, x = (value.get(key) for key in ("gt", "Index", "x"))
-    if label is not None and not isinstance(label, str):
-        label = json.dumps(label, separators=(",", ":"), ensure_ascii=False)
+    not_text = _kind(label) not in ("null", "string")
     return (
         text,
         True,
         True,
-        label,
+        json.dumps(label, separators=(",", ":"), ensure_ascii=False) if not_text else label,
+        not_text,
+        "gt" not in value,
         index if _kind(index) == "integer" else None,
         float(x) if type(x) in (int, float) else None,
         len(value),
-        sorted(f"{key}={_kind(inner)}" for key, inner in value.items()),
     )
 
 
+def _expected_kinds(text: str) -> list[tuple]:
+    _, value = _parsed(text)
+    members = value.items() if isinstance(value, dict) else []
+    return [(text, key, _kind(inner)) for key, inner in members]
+
+
 def _assert_read_like_python(spark, texts: list[str]) -> None:
     text, is_object = F.col("text"), F.col("is_object")
-    kinds = F.transform(
-        field_kinds(shape(text)), lambda e: F.concat_ws("=", e.field_name, e.kind)
-    )
     frame = small_frame(spark, [(text,) for text in texts], "text string")
     actual = decode(frame, "text", ["gt", "reading_index", "x"]).select(
         text,
         is_json_value(text),
         is_object,
         "gt",
+        was_not_text("gt", "text"),
+        F.when(is_object, was_missing("gt", "text")),
         "reading_index",
         "x",
         F.when(is_object, key_count(text)),
-        F.when(is_object, F.sort_array(kinds)),
     )
     assert_same_rows(rows_of(actual), map(_expected, texts))
 
+    kinds = [row for text in texts for row in _expected_kinds(text)]
+    for column in ("text", "outline"):
+        fields = explode_fields(frame.withColumn("outline", outline(text)), column)
+        assert_same_rows(rows_of(fields.select("text", "field_name", "kind")), kinds)
+
 
 def test_odd_texts_are_read_like_python_reads_them(spark):
     _assert_read_like_python(spark, ODD_TEXTS + TRICKY_TEXTS)
 
 
+def test_readings_with_the_same_keys_share_an_outline(spark):
+    texts = [
+        '{"User":null,"Time":1707091200000000000,"gt":"v\\u00e9lo","x":-0.25}',
+        '{"User":null,"Time":7,"gt":"","x":1.5E-4}',
+    ]
+    frame = small_frame(spark, [(text,) for text in texts], "text string")
+    outlines = rows_of(frame.select(outline(F.col("text"))).distinct())
+    assert outlines == [('{"User":null,"Time":11,"gt":"11","x":1.1}',)]
+
+
 _letters = st.text(alphabet='ab"\\:,{}[] é', max_size=4)
 _values = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**64), 2**64) | st.just(0.5) | _letters,

@@ -16,6 +16,7 @@ from motionlake.sources.dataset import Dataset
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.replay import LandingReplay
 from motionlake.sources.topics import FileTopic
+from motionlake.storage.location import Location
 from motionlake.storage.tables import SnapshotTable
 from motionlake.streaming import landing_jobs, monitor, sinks
 from motionlake.streaming.job import ONGOING, Job, Running, every
@@ -27,7 +28,8 @@ YEAR = 365 * 86_400
 
 
 def line(gt="walk", x=1.0, **fields) -> str:
-    return json.dumps({"gt": gt, "Model": "m1", "x": x, "Device": "d", "Creation_Time": 1, **fields})
+    usual = {"gt": gt, "Model": "m1", "x": x, "Device": "d", "Creation_Time": 1}
+    return json.dumps(usual | fields)
 
 
 @pytest.fixture
@@ -56,7 +58,7 @@ def job(tmp_path):
 
 
 def rows_per_batch(running) -> list[int]:
-    return [progress.numInputRows for progress in running.query.recentProgress if progress.numInputRows]
+    return [batch.numInputRows for batch in running.query.recentProgress if batch.numInputRows]
 
 
 def test_counts_take_one_file_per_batch_and_resume(spark, folder, land, job):
@@ -94,7 +96,9 @@ def test_appended_rows_are_neither_lost_nor_repeated(folder, land, job):
     assert sorted(labels) == ["stairsup", "stairsup", "upstairs"]
 
 
-def test_a_single_count_takes_all_files_prints_and_then_has_nothing_to_do(folder, land, job, capsys):
+def test_a_single_count_takes_all_files_prints_and_then_has_nothing_to_do(
+    folder, land, job, capsys
+):
     for number in range(25):
         land(f"{number}.json", line(f"label {number}"))
     first = landing_jobs.start_single_count(folder, replace(job, trigger=ONGOING))
@@ -137,7 +141,8 @@ def test_a_stream_averages_the_numbers_of_an_inferred_schema(folder, land, job):
     land("a.json", line(Battery=10, Tags=["wet"]), line(Battery=20.5))
     inferred = replace(folder, schema=to_schema(infer_fields(folder.lines())))
     total = landing_jobs.start_activity_cube(inferred, job).wait().where("grouping_id = 3").first()
-    assert total.asDict() == {"gt": None, "model": None, "grouping_id": 3, "avg_Battery": 15.25, "avg_x": 1.0}
+    means = {"avg_Battery": 15.25, "avg_x": 1.0}
+    assert total.asDict() == {"gt": None, "model": None, "grouping_id": 3, **means}
 
 
 def test_validating_again_doubles_neither_table(spark, folder, land, tmp_path):
@@ -170,10 +175,13 @@ def test_a_large_recorded_file_is_replayed_in_volumes(spark, awkward_dir):
     )
     with overridden(spark, spread):
         replay = LandingReplay(lines, data.table("landing_files"))
-    replay.land(["part-1.json"])
-    landed = replay.folder().lines()
-    assert len(landed.inputFiles()) > 1
-    assert_same_rows(rows_of(landed), rows_of(lines.drop("line_id")))
+    with replay:
+        replay.land(["part-1.json"])
+        landed = replay.folder().lines()
+        volumes = [Location(spark, file) for file in landed.inputFiles()]
+        assert len(volumes) > 1 and all(volume.exists() for volume in volumes)
+        assert_same_rows(rows_of(landed), rows_of(lines.drop("line_id")))
+    assert not any(volume.exists() for volume in volumes)
 
 
 def test_the_monitor_goes_on_without_its_topic(spark, folder, land, tmp_path):
@@ -191,7 +199,9 @@ def test_the_monitor_stops_everything_on_request(spark, folder, tmp_path):
     assert spark.streams.active == []
 
 
-def test_the_monitor_stops_everything_when_one_analysis_fails(spark, folder, land, tmp_path, monkeypatch):
+def test_the_monitor_stops_everything_when_one_analysis_fails(
+    spark, folder, land, tmp_path, monkeypatch
+):
     def fail(*_):
         raise ValueError("made to fail")
 
@@ -206,7 +216,9 @@ def test_the_monitor_stops_everything_when_one_analysis_fails(spark, folder, lan
     assert spark.streams.active == []
 
 
-def test_the_command_line_takes_files_through_a_topic(spark, folder, land, tmp_path, monkeypatch, capsys):
+def test_the_command_line_takes_files_through_a_topic(
+    spark, folder, land, tmp_path, monkeypatch, capsys
+):
     monkeypatch.setattr(cli, "open_session", lambda: spark)
     monkeypatch.setenv(cli.DATA_VARIABLE, folder.path)
     land("part-0.json", line(User="ann"), "broken")

@@ -80,7 +80,10 @@ def test_held_out_users_never_influence_training(spark, tmp_path, people):
         return Classifier.load(SnapshotTable(spark, f"{data_dir}/out/classifier")).sums
 
     held_out = ("u4", "u9")
-    altered = [row | {"gt": "bike", "x": 0.0} if row.get("user_name") in held_out else row for row in people]
+    altered = [
+        row | {"gt": "bike", "x": 0.0} if row.get("user_name") in held_out else row
+        for row in people
+    ]
     np.testing.assert_allclose(trained(people, "plain"), trained(altered, "altered"))
 
 
@@ -113,10 +116,12 @@ def test_a_model_without_others_to_learn_from_gets_nothing_right(as_readings):
 
 def test_live_windows_are_recognised(spark, recorded_dir):
     scored = learning.live_activity_scoring(spark, recorded_dir)
-    expected = run_sql(f"SELECT device, window_start, label FROM ({windows_sql('live_readings')})", recorded_dir)
+    labels = f"SELECT device, window_start, label FROM ({windows_sql('live_readings')})"
+    expected = run_sql(labels, recorded_dir)
     assert_same_rows(rows_of(scored.select(*signals.WINDOW, "gt")), rows_of(expected))
     assert accuracy(scored) > 0.85
-    assert all(row.predicted_gt in ACTIVITIES and 0 <= row.confidence <= 1 for row in scored.collect())
+    for row in scored.collect():
+        assert row.predicted_gt in ACTIVITIES and 0 <= row.confidence <= 1
 
 
 def test_scoring_ignores_labels_batches_and_restarts(spark, tmp_path: Path, as_readings, people):
@@ -125,18 +130,21 @@ def test_scoring_ignores_labels_batches_and_restarts(spark, tmp_path: Path, as_r
     job, folder = Job("scoring", str(tmp_path / "job"), state_partitions=2), tmp_path / "feed"
 
     def start():
-        return feed_jobs.start_scoring(parquet_stream(spark, str(folder), READING, 1), classifier, job)
+        feed = parquet_stream(spark, str(folder), READING, files_per_batch=1)
+        return feed_jobs.start_scoring(feed, classifier, job)
 
     mislabelled = [row | {"gt": "bike"} for row in people]
     streamed = run_interrupted(mislabelled, "live_readings", folder, job, start)
     columns = [*signals.WINDOW, "predicted_gt", "confidence"]
-    assert_same_rows(rows_of(streamed.select(*columns)), rows_of(classifier.predict(windows).select(*columns)))
+    at_once = classifier.predict(windows)
+    assert_same_rows(rows_of(streamed.select(*columns)), rows_of(at_once.select(*columns)))
 
 
 def test_the_longest_wrong_label_leads_the_review(as_readings, people):
     wrong = recording("d1", 50 * MINUTE, ("walk", 4), ("walk", 12, "sit"), ("walk", 4))
     wrong += recording("d2", 60 * MINUTE, ("sit", 4, "walk"))
-    stuck = [row | {"x": 1.0, "y": 9.0, "z": 2.0} for row in recording("d3", 70 * MINUTE, ("walk", 30))]
+    held = {"x": 1.0, "y": 9.0, "z": 2.0}
+    stuck = [row | held for row in recording("d3", 70 * MINUTE, ("walk", 30))]
     review = recognition.suspect_labels(as_readings(people + wrong + stuck)).orderBy("position")
     assert [tuple(row[:7]) for row in review.collect()] == [
         (1, "d1", 50 * MINUTE + 4 * SECOND, 50 * MINUTE + 16 * SECOND, "sit", "walk", 6),
@@ -151,7 +159,8 @@ def test_changes_of_motion_are_found_without_labels(as_readings, rate):
     second = recording("d", 10 * MINUTE, ("sit", 5, None), rate=rate)
     found = segments.uniform_stretches(as_readings(first + first[:50] + second + ODD_READINGS))
     rows = found.orderBy("start_time").collect()
-    assert [row.start_time / SECOND for row in rows] == pytest.approx([40, 51, 60, 210, 600], abs=0.5)
+    starts = [row.start_time / SECOND for row in rows]
+    assert starts == pytest.approx([40, 51, 60, 210, 600], abs=0.5)
     assert [row.contrast is None for row in rows] == [True, False, False, False, True]
     assert sum(row.sample_count for row in rows) == len(first + second)
 
@@ -159,7 +168,9 @@ def test_changes_of_motion_are_found_without_labels(as_readings, rate):
 def test_recorded_stretches_mostly_hold_one_activity(spark, recorded_dir):
     stretches = learning.activity_change_points(spark, recorded_dir)
     labelled = Dataset(spark, recorded_dir).history().where(F.col("gt").isin(*ACTIVITIES))
-    inside = labelled.join(stretches, "device").where("creation_time BETWEEN start_time AND end_time")
+    inside = labelled.join(stretches, "device").where(
+        "creation_time BETWEEN start_time AND end_time"
+    )
     votes = inside.groupBy("device", "start_time", "gt").count().groupBy("device", "start_time")
     tops = votes.agg(F.max("count").alias("top"), F.sum("count").alias("all"))
     purity, size = tops.select(F.sum("top") / F.sum("all"), F.avg("all")).first()
@@ -172,9 +183,12 @@ def test_the_most_similar_windows_are_the_true_nearest(spark, request, data):
     distance = " + ".join(f"(a.{name} - b.{name}) ^ 2" for name in signals.MOTION_VECTOR)
     brute_force = f"""
         SELECT a.device, a.window_start,
-               row_number() OVER (PARTITION BY a.device, a.window_start ORDER BY {distance}) AS place,
+               row_number() OVER (PARTITION BY a.device, a.window_start ORDER BY {distance})
+                   AS place,
                sqrt({distance})
         FROM ({windows_sql("live_readings")}) AS a, ({windows_sql("readings")}) AS b
         QUALIFY place <= 5"""
-    found = learning.similar_motion_search(spark, data_dir).select(*signals.WINDOW, "position", "distance")
+    found = learning.similar_motion_search(spark, data_dir).select(
+        *signals.WINDOW, "position", "distance"
+    )
     assert_same_rows(rows_of(found), rows_of(run_sql(brute_force, data_dir)))

@@ -95,7 +95,8 @@ def _timeline(seed: int) -> list[tuple]:
     for key in ("a", None):
         time, value = -3 * MINUTE, "p"
         for _ in range(700):
-            time += rng.choices([SECOND, 2 * SECOND, 2 * SECOND + 1, 3 * MINUTE], [150, 150, 2, 1])[0]
+            gaps = [SECOND, 2 * SECOND, 2 * SECOND + 1, 3 * MINUTE]
+            time += rng.choices(gaps, [150, 150, 2, 1])[0]
             value = rng.choices([value, "p", "q", None], [150, 1, 1, 1])[0]
             rows.append((key, time, value))
     return rows
@@ -121,7 +122,9 @@ def test_neighbours_are_found_across_slice_edges(spark):
     samples, limit = small_frame(spark, rows, "k string, t long, v long"), 6 * SECOND
 
     def near(key, low, high, valued):
-        return [t for k, t, v in rows if k == key and low <= t <= high and (v is not None or not valued)]
+        return [
+            t for k, t, v in rows if k == key and low <= t <= high and (v is not None or not valued)
+        ]
 
     previous = with_previous(samples, ["k"], "t", limit).select("k", "t", "previous.t")
     expected = [(k, t, max(near(k, t - limit, t - 1, False), default=None)) for k, t, _ in rows]
@@ -129,7 +132,12 @@ def test_neighbours_are_found_across_slice_edges(spark):
 
     nearest = with_nearest(samples, ["k"], "t", limit, "v").select("k", "t", "before.v", "after.v")
     expected = [
-        (k, t, max(near(k, t - limit, t, True), default=None), min(near(k, t, t + limit, True), default=None))
+        (
+            k,
+            t,
+            max(near(k, t - limit, t, True), default=None),
+            min(near(k, t, t + limit, True), default=None),
+        )
         for k, t, v in rows
         if v is None
     ]
@@ -155,11 +163,12 @@ def test_percentiles_are_exact(spark):
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
 def test_lookups_are_broadcast_only_when_they_measure_small(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    rows = spark.range(0, 900, 1, 5).select("id", F.nullif(F.least("id", F.lit(3)), F.lit(0)).alias("k"))
+    rows = spark.range(0, 900, 1, 5).selectExpr("id", "nullif(least(id, 3), 0) AS k")
     lookup = small_frame(spark, [(None, "null"), (1, "one"), (3, "many")], "k long, name string")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = joins.lookup_join(rows, lookup, ["k"], "left")
-        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == bool(limit)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Broadcast" in plan) == bool(limit)
         counts = dict(count_by(joined, ["name"]).collect())
     assert counts == {"null": 1, "one": 1, None: 1, "many": 897}
 
@@ -167,7 +176,8 @@ def test_lookups_are_broadcast_only_when_they_measure_small(spark, monkeypatch,
 def test_components_follow_long_chains_and_stars(spark):
     chain = [(f"c{number}", f"c{number + 1}") for number in range(300)]
     star = [("hub", f"s{number}") for number in range(200)]
-    edges = small_frame(spark, [*chain, *star, ("p", "q"), ("q", "p"), ("x", "x")], "a string, b string")
+    others = [("p", "q"), ("q", "p"), ("x", "x")]
+    edges = small_frame(spark, [*chain, *star, *others], "a string, b string")
     members = {}
     for node, component in connected_components(edges).collect():
         members.setdefault(component, set()).add(node)
@@ -195,8 +205,9 @@ def test_the_neighbour_join_is_exact(spark, monkeypatch, corpus_size):
         for query, own in enumerate(np.sort(distances)[:, :5].tolist())
         for position, distance in enumerate(own, 1)
     ]
-    assert_same_rows([(query, position, distance) for query, position, _, distance in rows], expected)
-    assert all(math.isclose(distances[query, match], distance) for query, _, match, distance in rows)
+    assert_same_rows([(query, place, distance) for query, place, _, distance in rows], expected)
+    for query, _, match, distance in rows:
+        assert math.isclose(distances[query, match], distance)
     assert len({(query, match) for query, _, match, _ in rows}) == len(rows)
 
 
@@ -204,7 +215,8 @@ def test_the_median_slope_is_that_of_all_pairs(spark):
     rng, series = random.Random(5), []
     for length in [1, 2, 3, 4, 5, 8, 13, 60] * 3:
         times = sorted(rng.sample(range(-50, 700), length))
-        series.append((times, [rng.choice([0, 3 * t, rng.randint(-99, 99), 10**12]) for t in times]))
+        values = [rng.choice([0, 3 * t, rng.randint(-99, 99), 10**12]) for t in times]
+        series.append((times, values))
     frame = small_frame(spark, series, "t array<long>, v array<long>")
 
     def brute_force(times, values):

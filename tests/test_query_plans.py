@@ -57,7 +57,8 @@ def test_the_stairs_filter_reaches_the_scan(spark, awkward_dir):
 
 
 def test_dropped_means_are_not_read(spark, awkward_dir):
-    assert columns_read(basics.drop_aggregates(spark, awkward_dir)) == {"gt", "model", "x", "y", "z"}
+    cube = basics.drop_aggregates(spark, awkward_dir)
+    assert columns_read(cube) == {"gt", "model", "x", "y", "z"}
 
 
 def test_a_topic_is_picked_in_the_scan(spark, awkward_dir):
@@ -65,9 +66,11 @@ def test_a_topic_is_picked_in_the_scan(spark, awkward_dir):
 
 
 def test_top_users_are_cut_before_the_shuffle(spark, awkward_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(history.top_stairs_users(spark, awkward_dir)))
+    assert "row_number(), 10, Partial" in plan_of(history.top_stairs_users(spark, awkward_dir))
 
 
 def test_a_filter_does_not_parse_the_text_again(spark, awkward_dir):
-    readings = Dataset(spark, awkward_dir).landing_folder().readings(["gt"])
-    assert plan_of(stairs_only(readings, ["gt"])).count("from_json") == plan_of(readings).count("from_json")
+    with Dataset(spark, awkward_dir).landing_folder() as folder:
+        readings = folder.readings(["gt"])
+        filtered = stairs_only(readings, ["gt"])
+        assert plan_of(filtered).count("from_json") == plan_of(readings).count("from_json")

@@ -4,7 +4,6 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
-from pyspark.sql import functions as F
 
 from motionlake.analyses.history import archive_by_day
 from motionlake.functions.times import DAY
@@ -36,7 +35,7 @@ def test_a_version_is_written_once(spark, tmp_path, pairs):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     table = SnapshotTable(spark, str(tmp_path))
     table.replace(pairs(("a", 1)))
-    doomed = spark.range(9).select(F.raise_error(F.lit("lost")).cast("string").alias("k"), F.col("id").alias("v"))
+    doomed = spark.range(9).selectExpr("string(raise_error('lost')) AS k", "id AS v")
     with pytest.raises(Exception, match="lost"):
         table.replace(doomed)
     assert dict(table.read().collect()) == {"a": 1}
@@ -63,7 +62,14 @@ def test_old_snapshots_go_only_if_this_run_wrote_them(spark, tmp_path, pairs, mo
 def test_a_keyed_table_holds_the_latest_rows_through_merges(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_EVERY", 2)
     table = KeyedTable(spark, str(tmp_path), ["k"], pairs().schema)
-    states = [{"a": 1, None: 1}, {"a": 2, "b": 1}, {None: 5, "b": 1}, {}, {"a": 1}, {"a": 1, "c": 3}]
+    states = [
+        {"a": 1, None: 1},
+        {"a": 2, "b": 1},
+        {None: 5, "b": 1},
+        {},
+        {"a": 1},
+        {"a": 1, "c": 3},
+    ]
     for version, state in enumerate(states):
         table.upsert(differences(pairs(*state.items()), table.read(), ["k"]), version)
         assert dict(table.read().collect()) == state
@@ -72,6 +78,18 @@ def test_a_keyed_table_holds_the_latest_rows_through_merges(spark, tmp_path, pai
     assert dict(reopened.read(before=4).collect()) == states[3]
 
 
+def test_an_upsert_shuffles_no_stored_row(spark, tmp_path):
+    def rows(*values):
+        return small_frame(spark, values, "k string, day long, v long")
+
+    table = KeyedTable(spark, str(tmp_path), ["k"], partition_by="day")
+    table.upsert(rows(("a", 1, 0), ("b", 1, 0), ("c", 2, 0), ("d", None, 0)), 0)
+    table.upsert(rows(("a", 1, 1), ("d", None, 1), ("e", 3, 1)), 1)
+    content = table.read()
+    assert {row.k: row.v for row in content.collect()} == {"a": 1, "b": 0, "c": 0, "d": 1, "e": 1}
+    assert "SortMergeJoin" not in content._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_keeps_each_row_once_in_few_folders(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     table = LookupTable(spark, str(tmp_path), partition_by="k")

@@ -48,7 +48,8 @@ def placed_text(message: dict) -> tuple:
 
 
 def send(topic: FileTopic, *texts: str) -> None:
-    topic.publish(small_frame(topic.spark, [(text.encode(),) for text in texts], "msg_value binary"))
+    payloads = [(text.encode(),) for text in texts]
+    topic.publish(small_frame(topic.spark, payloads, "msg_value binary"))
 
 
 def test_raw_messages_are_the_payloads_as_text(spark, awkward_dir, sent):
@@ -68,7 +69,8 @@ def test_a_late_subscriber_starts_at_an_offset_not_at_a_time(spark, awkward_dir,
 
     due = list(filter(is_due, sent))
     assert any(message["msg_time"] < SWITCH_OVER for message in due) and len(due) < len(sent)
-    assert_same_rows(rows_of(topics.topic_subscribe_latest(spark, awkward_dir)), map(placed_text, due))
+    seen = topics.topic_subscribe_latest(spark, awkward_dir)
+    assert_same_rows(rows_of(seen), map(placed_text, due))
 
 
 def test_a_restarted_subscriber_does_not_skip_ahead_again(topic, job):
@@ -127,7 +129,9 @@ def test_restarts_change_no_result(interrupted, topic, job, awkward_dir, start,
     assert_matches_sql(interrupted(lambda: start(topic, job)), sql, awkward_dir)
 
 
-def test_each_message_is_decoded_or_quarantined_once(spark, interrupted, topic, job, awkward_dir, sent):
+def test_each_message_is_decoded_or_quarantined_once(
+    spark, interrupted, topic, job, awkward_dir, sent
+):
     readings = interrupted(lambda: topic_jobs.start_decoding(topic, job))
     assert_matches_sql(readings, topics_sql.TOPIC_TO_READINGS, awkward_dir)
     quarantine = AppendTable(spark, job.path("quarantine")).read().collect()
@@ -138,17 +142,22 @@ def test_each_message_is_decoded_or_quarantined_once(spark, interrupted, topic,
     assert reasons[b"42"] == "not an object" and reasons[b"not json"] == "not JSON"
 
 
-def test_a_relayed_resend_has_the_same_source_position(spark, interrupted, topic, job, tmp_path, awkward_dir):
+def test_a_relayed_resend_has_the_same_source_position(
+    spark, interrupted, topic, job, tmp_path, awkward_dir
+):
     target = FileTopic(spark, str(tmp_path / "stairs"), STAIRS_TOPIC)
     relayed = interrupted(lambda: topic_jobs.start_stairs_relay(topic, target, job))
-    once = relayed.select("source_partition", "source_offset", "topic", "msg_key", "msg_value").distinct()
+    columns = ["source_partition", "source_offset", "topic", "msg_key", "msg_value"]
+    once = relayed.select(*columns).distinct()
     assert relayed.count() > once.count()
     assert_matches_sql(once, topics_sql.STAIRS_TOPIC_RELAY, awkward_dir)
 
 
-def test_merged_counts_do_not_depend_on_the_interleaving(spark, interrupted, topic, job, awkward_dir):
-    folder = Dataset(spark, awkward_dir).landing_folder(files_per_batch=3)
-    counts = interrupted(lambda: merge_jobs.start_merged_counts(folder, topic, job))
+def test_merged_counts_do_not_depend_on_the_interleaving(
+    spark, interrupted, topic, job, awkward_dir
+):
+    with Dataset(spark, awkward_dir).landing_folder(files_per_batch=3) as folder:
+        counts = interrupted(lambda: merge_jobs.start_merged_counts(folder, topic, job))
     assert_matches_sql(counts, topics_sql.MERGED_FEED_COUNTS, awkward_dir)
 
 
