@@ -1,20 +1,28 @@
-"""What people did: bouts, changes, time spent, steps and missing labels."""
+"""What people did: bouts, changes, time spent, effort, steps, and gaps and fixes in labels."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlake.functions.labels import is_labelled, on_stairs, tidy_label
-from motionlake.functions.signal import power
-from motionlake.functions.times import MILLISECOND, MINUTE, SECOND, floor_div, utc_day
+from motionlake.functions.signal import GRAVITY, magnitude, power
+from motionlake.functions.times import DAY, MILLISECOND, MINUTE, SECOND, floor_div, utc_day
 from motionlake.operators.aggregates import count_by, greatest_row, top_per_key
+from motionlake.operators.ordering import exact_percentiles
 from motionlake.operators.selection import having, measured
 from motionlake.operators.timeline import runs, with_nearest, with_previous
 from motionlake.schema import ACTIVITIES, SAMPLE, UNLABELLED
+from motionlake.storage.scratch import materialize
 
 ON_FOOT = ("walk", "stairsup", "stairsdown")
 # A step's peak is stronger than 11 m/s², and steps are at least a quarter of a second apart.
 STEP_POWER = 121
 STEP_SPACING = 250 * MILLISECOND
+STEP_QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
+
+# Where each level of effort begins, in thousandths of gravity by which the magnitude exceeds it.
+# These are the usual limits for adults and a sensor on the wrist (Hildebrand et al., 2014, 2017).
+INTENSITY_LEVELS = {"sedentary": 0, "light": 45, "moderate": 100, "vigorous": 430}
+EPOCH_SECONDS = 5
 
 
 def labelled_samples(readings: DataFrame) -> DataFrame:
@@ -91,36 +99,65 @@ def top_climbers(readings: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def steps(readings: DataFrame) -> DataFrame:
-    """Samples and steps per device and UTC day while on foot.
+def daily_intensity(readings: DataFrame) -> DataFrame:
+    """Per user and UTC day, the recorded seconds at each of ``INTENSITY_LEVELS``, without labels.
+
+    An epoch's effort is the mean of what its magnitudes exceed gravity by. Of two devices worn at
+    once, the one that moved more counts.
+    """
+    excess = F.greatest(magnitude() / GRAVITY - 1, F.lit(0.0)) * 1000
+    length = EPOCH_SECONDS * SECOND
+    epochs = (
+        measured(readings, "user_name", *SAMPLE)
+        .groupBy("user_name", "device", floor_div("creation_time", length).alias("epoch"))
+        .agg(F.avg(excess).alias("effort"))
+        .groupBy("user_name", "epoch")
+        .agg(F.max("effort").alias("effort"))
+    )
+    reached = [F.count_if(F.col("effort") >= start) for start in INTENSITY_LEVELS.values()]
+    seconds = [
+        ((own - higher) * EPOCH_SECONDS).alias(f"{level}_seconds")
+        for level, own, higher in zip(INTENSITY_LEVELS, reached, [*reached[1:], 0])
+    ]
+    days = epochs.groupBy("user_name", utc_day("epoch", DAY // length).alias("day"))
+    return days.agg(*seconds, F.avg("effort").alias("avg_effort_mg"))
+
+
+def _on_foot(readings: DataFrame) -> DataFrame:
+    return measured(readings, *SAMPLE).where(F.col("gt").isin(*ON_FOOT))
+
+
+def step_times(readings: DataFrame) -> DataFrame:
+    """The device and time of each step that was taken on foot.
 
     A step is a strong sample that beats all within ``STEP_SPACING`` before it and is not beaten
     within as long after it. So it must be the first best of its own cell of that length, and
     only that one candidate per cell is checked against the two cells next to it.
     """
-    on_foot = measured(readings, *SAMPLE).where(F.col("gt").isin(*ON_FOOT))
-    strong = on_foot.where(power() > STEP_POWER).select(
-        "device",
-        floor_div("creation_time", STEP_SPACING).alias("cell"),
-        power().alias("power"),
-        (-F.col("creation_time")).alias("earliness"),
+    strong = (
+        _on_foot(readings)
+        .where(power() > STEP_POWER)
+        .groupBy("device", (-F.col("creation_time")).alias("earliness"))
+        .agg(F.max(power()).alias("power"))
+        .withColumn("cell", floor_div(-F.col("earliness"), STEP_SPACING))
     )
     candidates = greatest_row(strong, ["device", "cell"], ["power", "earliness"]).alias("own")
     next_door = F.explode(F.array(F.col("cell") - 1, F.col("cell") + 1))
-    rivals = strong.distinct().withColumn("cell", next_door).alias("rival")
+    rivals = strong.withColumn("cell", next_door).alias("rival")
     beaten = F.expr(
         "own.device = rival.device AND own.cell = rival.cell"
         " AND (rival.power, rival.earliness) > (own.power, own.earliness)"
         f" AND abs(rival.earliness - own.earliness) <= {STEP_SPACING}"
     )
-    found = candidates.join(rivals, beaten, "left_anti").select(
-        "device", (-F.col("earliness")).alias("creation_time"), F.lit(True).alias("is_step")
-    )
+    unbeaten = candidates.join(rivals, beaten, "left_anti")
+    return unbeaten.select("device", (-F.col("earliness")).alias("creation_time"))
+
+
+def steps(readings: DataFrame) -> DataFrame:
+    """Samples and steps per device and UTC day while on foot."""
+    samples = _on_foot(readings).select(*SAMPLE).distinct().withColumn("is_step", F.lit(False))
     return (
-        on_foot.select(*SAMPLE)
-        .distinct()
-        .withColumn("is_step", F.lit(False))
-        .unionByName(found)
+        samples.unionByName(step_times(readings).withColumn("is_step", F.lit(True)))
         .groupBy("device", utc_day().alias("day"))
         .agg(
             F.count_if(~F.col("is_step")).alias("sample_count"),
@@ -129,6 +166,46 @@ def steps(readings: DataFrame) -> DataFrame:
     )
 
 
+def cadence(readings: DataFrame, max_pause: int = 2 * SECOND) -> DataFrame:
+    """Per device, the pace at its median interval between steps, and how uneven the steps are.
+
+    ``unevenness`` is the intervals' interquartile range over their median. Pauses are left out.
+    """
+    linked = with_previous(step_times(readings), ["device"], "creation_time", max_pause)
+    interval = (F.col("creation_time") - F.col("previous.creation_time")).alias("interval")
+    intervals = materialize(having(linked, "previous").select("device", interval), "steps")
+    quartiles = exact_percentiles(intervals, ["device"], "interval", STEP_QUARTILES)
+    counts = count_by(intervals, ["device"], "interval_count")
+    return counts.join(quartiles, "device").select(
+        *counts.columns,
+        (MINUTE / F.col("p50")).alias("steps_per_minute"),
+        ((F.col("p75") - F.col("p25")) / F.col("p50")).alias("unevenness"),
+    )
+
+
+def label_corrections(readings: DataFrame) -> DataFrame:
+    """How often a sample's first label was replaced by another in a resend, and how much later.
+
+    The longest delay tells for how long results per label have to be taken as provisional.
+    """
+    version = F.struct("arrival_time", "gt")
+    samples = (
+        having(readings, *SAMPLE, "arrival_time", "gt")
+        .groupBy("creation_time", "device")
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    )
+    delay = F.col("last.arrival_time") - F.col("first.arrival_time")
+    return (
+        samples.where((F.col("first.gt") != F.col("last.gt")) & (delay > 0))
+        .groupBy(F.col("first.gt").alias("from_gt"), F.col("last.gt").alias("to_gt"))
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.count_distinct("device").alias("device_count"),
+            F.max(delay).alias("max_delay_ms"),
+        )
+    )
+
+
 def fill_label_gaps(readings: DataFrame, within: int = 5 * SECOND) -> DataFrame:
     """For each unlabelled sample, the labels just before and after it, and theirs if they agree."""
     labels = having(readings, *SAMPLE).withColumn("gt", F.when(is_labelled(), F.col("gt")))

@@ -1,4 +1,4 @@
-"""The command line: the monitor, the publisher, the summary job and the plans."""
+"""The command line: standing jobs, checks of the landing folder, the publisher and the plans."""
 
 import argparse
 import inspect
@@ -8,24 +8,46 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motionlake.analyses.landing import to_schema
+from motionlake.analyses.landing import infer_fields, to_schema, validate
 from motionlake.plans import basics, history, landing, learning, live, topics
-from motionlake.schema import DATA_FILES, READING_JSON, READINGS_TOPIC
+from motionlake.schema import DATA_FILES, READING, READING_JSON, READINGS_TOPIC
 from motionlake.session import open_session
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Edge, FileTopic, KafkaTopic, Topic
 from motionlake.storage.tables import SnapshotTable
-from motionlake.streaming import topic_jobs
-from motionlake.streaming.job import DRAIN, ONGOING, Job
-from motionlake.streaming.monitor import Monitor, result_sizes, supervise
+from motionlake.streaming import feed_jobs, merge_jobs, timeline_jobs, topic_jobs
+from motionlake.streaming.job import DRAIN, ONGOING, Job, Running
+from motionlake.streaming.monitor import Monitor, result_sizes, run_together
 
 # Environment variables that stand in for --data and --home.
 DATA_VARIABLE = "SPARK_DATA_PATH"
 HOME_VARIABLE = "SPARK_CHECKPOINT_DIR"
 
+# What `watch` can run: jobs that need only the feed, and those that compare it with a history.
+FEED_JOBS = {
+    "model_counts": feed_jobs.start_model_counts,
+    "window_counts": feed_jobs.start_window_counts,
+    "sliding_means": feed_jobs.start_sliding_means,
+    "device_state": feed_jobs.start_device_state,
+    "distinct_cube": feed_jobs.start_distinct_cube,
+    "heavy_devices": feed_jobs.start_heavy_devices,
+    "sessions": timeline_jobs.start_sessions,
+    "activity_changes": timeline_jobs.start_activity_changes,
+    "deduplication": merge_jobs.start_deduplication,
+    "label_conflicts": merge_jobs.start_label_conflicts,
+}
+HISTORY_JOBS = {
+    "cube_comparison": feed_jobs.start_cube_comparison,
+    "drift_alerts": feed_jobs.start_drift_alerts,
+    "outlier_alerts": feed_jobs.start_outlier_alerts,
+    "baseline_refresh": feed_jobs.start_baseline_refresh,
+    "active_devices": feed_jobs.start_active_devices,
+}
+
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
@@ -62,11 +84,23 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_settings(monitor)
     _add_topic_settings(monitor, required=False)
     monitor.add_argument("--files-per-batch", type=int, default=1, metavar="N")
-    monitor.add_argument("--schema", metavar="PATH", help="a stored table of inferred fields")
+    monitor.add_argument("--schema", metavar="PATH", help="the table that `infer` stored")
     monitor.add_argument(
         "--topic-start", type=Edge, default=Edge.LATEST, metavar="{earliest,latest}"
     )
 
+    watch = command("watch", _watch)
+    watch.add_argument("jobs", nargs="+", choices=FEED_JOBS | HISTORY_JOBS)
+    watch.add_argument("--history", metavar="PATH", help="a Parquet table of earlier readings")
+    watch.add_argument("--files-per-batch", type=int, default=1, metavar="N")
+    _add_job_settings(watch)
+    feeds = _add_topic_settings(watch, required=True)
+    feeds.add_argument("--data", metavar="PATH", help="the landing folder instead of a topic")
+
+    for check in (command("infer", _infer), command("validate", _validate)):
+        _add_folder_setting(check, "--data", DATA_VARIABLE, "the landing folder")
+        check.add_argument("--output", required=True, metavar="PATH")
+
     publish = command("publish", _publish)
     _add_folder_setting(publish, "--data", DATA_VARIABLE, "the landing folder")
     _add_topic_settings(publish, required=True)
@@ -105,11 +139,13 @@ def _add_job_settings(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_topic_settings(parser: argparse.ArgumentParser, required: bool) -> None:
+def _add_topic_settings(parser: argparse.ArgumentParser, required: bool):
+    """Returns the group of alternatives, so that a command can offer a further one."""
     where = parser.add_mutually_exclusive_group(required=required)
     where.add_argument("--servers", metavar="HOST:PORT", help="Kafka's bootstrap servers")
     where.add_argument("--message-files", metavar="PATH", help="message files instead of Kafka")
     parser.add_argument("--topic", default=READINGS_TOPIC)
+    return where
 
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic | None:
@@ -144,6 +180,49 @@ def _monitor(options: argparse.Namespace) -> None:
         result_sizes(monitor.run(shutdown)).show(truncate=False)
 
 
+def _watch(options: argparse.Namespace) -> None:
+    """Run the chosen jobs side by side on the readings of the topic or the landing folder."""
+    if not options.history and HISTORY_JOBS.keys() & options.jobs:
+        raise SystemExit(f"--history is needed for each of: {', '.join(HISTORY_JOBS)}")
+    spark = open_session()
+    topic = _topic(spark, options)
+
+    def start(job: Job) -> Running:
+        if topic:
+            feed = topic_jobs.reading_stream(topic, job)
+        else:
+            folder = LandingFolder(spark, options.data, files_per_batch=options.files_per_batch)
+            feed = folder.reading_stream()
+        if job.name in FEED_JOBS:
+            return FEED_JOBS[job.name](feed, job)
+        history = spark.read.schema(READING).parquet(options.history)
+        return HISTORY_JOBS[job.name](feed, history, job)
+
+    starters = dict.fromkeys(options.jobs, start)
+    with _shutdown_request() as shutdown:
+        jobs = run_together(starters, options.home, options.trigger, shutdown)
+    result_sizes(jobs).show(truncate=False)
+
+
+def _infer(options: argparse.Namespace) -> None:
+    """Find the fields and types of the landing folder's files, and store them for `monitor`."""
+    spark = open_session()
+    fields = SnapshotTable(spark, options.output)
+    fields.replace(infer_fields(LandingFolder(spark, options.data).lines()))
+    fields.read().orderBy("position").show()
+
+
+def _validate(options: argparse.Namespace) -> None:
+    """Sort the landing folder's lines into the tables `valid` and `quarantine`, with a `report`."""
+    spark = open_session()
+    valid, quarantine, report = (
+        SnapshotTable(spark, f"{options.output}/{name}")
+        for name in ("valid", "quarantine", "report")
+    )
+    report.replace(validate(LandingFolder(spark, options.data).lines(), valid, quarantine))
+    report.read().show()
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Send the valid JSON lines of the landing folder's data files to the topic."""
     spark = open_session()
@@ -153,14 +232,10 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _summarise(options: argparse.Namespace) -> None:
     """Append each unread message's position, user, activity and device to a table."""
-    job = Job("topic_summary", f"{options.home}/topic_summary", options.trigger)
-    running = topic_jobs.start_summary(_topic(open_session(), options), job)
+    starters = {"topic_summary": partial(topic_jobs.start_summary, _topic(open_session(), options))}
     with _shutdown_request() as shutdown:
-        try:
-            supervise([running], shutdown)
-        finally:
-            running.query.stop()
-    running.result().show()
+        jobs = run_together(starters, options.home, options.trigger, shutdown)
+    jobs["topic_summary"].result().show()
 
 
 def _run(options: argparse.Namespace) -> None:

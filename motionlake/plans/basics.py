@@ -1,6 +1,7 @@
 """Each building block on its own: one source, sink, operator or streaming behaviour per plan."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ from motionlake.schema import ACTIVITY_AND_MODEL, DATA_FILES, READING, SAMPLE
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.topics import Edge
-from motionlake.storage.scratch import materialize
+from motionlake.storage.scratch import fresh_path, materialize
 from motionlake.streaming import landing_jobs, sinks, topic_jobs
 from motionlake.streaming.job import ONGOING, Job
-from motionlake.streaming.monitor import result_sizes, supervise
+from motionlake.streaming.monitor import result_sizes, run_together
 
 # Small enough for the plans that are about batches to have several.
 FEW_FILES = 20
@@ -266,13 +267,12 @@ def concurrent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three analyses of one feed at the same time, and the size of each one's result."""
     feed = Dataset(spark, data_dir).live_stream()
     cube = cube_means(selection.drop_bookkeeping(feed), ACTIVITY_AND_MODEL)
-    jobs = {
-        "counts": sinks.replace_table(count_by(feed, ["gt"]), Job.fresh(spark, "counts")),
-        "stairs": sinks.append_table(selection.stairs_only(feed), Job.fresh(spark, "stairs")),
-        "cube": sinks.replace_table(cube, Job.fresh(spark, "cube")),
+    starters = {
+        "counts": partial(sinks.replace_table, count_by(feed, ["gt"])),
+        "stairs": partial(sinks.append_table, selection.stairs_only(feed)),
+        "cube": partial(sinks.replace_table, cube),
     }
-    supervise(jobs.values())
-    return result_sizes(jobs)
+    return result_sizes(run_together(starters, fresh_path(spark, "concurrent_queries")))
 
 
 def result_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,27 @@ def daily_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return activities.daily_time(Dataset(spark, data_dir).history())
 
 
+def daily_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sedentary, light, moderate and vigorous seconds per day, from motion alone."""
+    return activities.daily_intensity(Dataset(spark, data_dir).history())
+
+
 def step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps per device and day, from the peaks in acceleration while on foot."""
     return activities.steps(Dataset(spark, data_dir).history())
 
 
+def step_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's usual steps per minute, and how uneven its steps are."""
+    return activities.cadence(Dataset(spark, data_dir).history())
+
+
+def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labels are corrected to which by resends, and how late, over history and feed."""
+    data = Dataset(spark, data_dir)
+    return activities.label_corrections(data.history().unionByName(data.live()))
+
+
 def label_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed labels for unlabelled samples that lie between two of the same activity."""
     return activities.fill_label_gaps(Dataset(spark, data_dir).history())

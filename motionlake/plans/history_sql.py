@@ -140,11 +140,23 @@ FROM (SELECT user_name, {utc_day("creation_time")} AS day, gt,
              count(DISTINCT {floor_div("creation_time", 1_000_000_000)}) AS active_seconds
       FROM readings WHERE user_name IS NOT NULL AND creation_time IS NOT NULL GROUP BY ALL)"""
 
-STEP_COUNTS = f"""
-SELECT device, {utc_day("creation_time")} AS day, count(*) AS sample_count,
-       count(*) FILTER (power > 121 AND power > coalesce(earlier, 0)
-                        AND power >= coalesce(later, 0))
-           AS step_count
+DAILY_INTENSITY = f"""
+SELECT user_name, {utc_day("epoch * 5000000000")} AS day,
+       5 * count(*) FILTER (effort < 45) AS sedentary_seconds,
+       5 * count(*) FILTER (effort >= 45 AND effort < 100) AS light_seconds,
+       5 * count(*) FILTER (effort >= 100 AND effort < 430) AS moderate_seconds,
+       5 * count(*) FILTER (effort >= 430) AS vigorous_seconds,
+       avg(effort) AS avg_effort_mg
+FROM (SELECT user_name, epoch, max(effort) AS effort
+      FROM (SELECT user_name, device, {floor_div("creation_time", 5_000_000_000)} AS epoch,
+                   avg(greatest({MAGNITUDE} / 9.81 - 1, 0) * 1000) AS effort
+            FROM readings WHERE user_name IS NOT NULL AND {IDENTIFIED} AND {FINITE} GROUP BY ALL)
+      GROUP BY ALL)
+GROUP BY 1, 2"""
+
+_ON_FOOT = f"""
+SELECT device, creation_time,
+       power > 121 AND power > coalesce(earlier, 0) AND power >= coalesce(later, 0) AS is_step
 FROM (SELECT *,
              max(power) OVER (timeline RANGE BETWEEN 250000000 PRECEDING AND 1 PRECEDING)
                  AS earlier,
@@ -152,8 +164,30 @@ FROM (SELECT *,
       FROM (SELECT device, creation_time, max(x * x + y * y + z * z) AS power FROM readings
             WHERE {IDENTIFIED} AND {FINITE} AND gt IN ('walk', 'stairsup', 'stairsdown')
             GROUP BY ALL)
-      {_TIMELINE})
-GROUP BY ALL"""
+      {_TIMELINE})"""
+
+STEP_COUNTS = f"""
+SELECT device, {utc_day("creation_time")} AS day, count(*) AS sample_count,
+       count(*) FILTER (is_step) AS step_count
+FROM ({_ON_FOOT}) GROUP BY ALL"""
+
+STEP_CADENCE = f"""
+SELECT device, count(*) AS interval_count, 6e10 / quantile_disc(gap, 0.5) AS steps_per_minute,
+       (quantile_disc(gap, 0.75) - quantile_disc(gap, 0.25)) / quantile_disc(gap, 0.5) AS unevenness
+FROM (SELECT device, creation_time - lag(creation_time) OVER timeline AS gap
+      FROM ({_ON_FOOT}) WHERE is_step {_TIMELINE})
+WHERE gap <= 2000000000 GROUP BY device"""
+
+LABEL_CORRECTIONS = f"""
+SELECT from_gt, to_gt, count(*) AS sample_count, count(DISTINCT device) AS device_count,
+       max(delay) AS max_delay_ms
+FROM (SELECT device, first(gt ORDER BY arrival_time, gt) AS from_gt,
+             last(gt ORDER BY arrival_time, gt) AS to_gt,
+             max(arrival_time) - min(arrival_time) AS delay
+      FROM (FROM readings UNION ALL FROM live_readings)
+      WHERE {IDENTIFIED} AND arrival_time IS NOT NULL AND gt IS NOT NULL
+      GROUP BY device, creation_time)
+WHERE from_gt <> to_gt AND delay > 0 GROUP BY from_gt, to_gt"""
 
 LABEL_GAP_FILL = f"""
 WITH labelled AS ({labelled_samples("readings", "gt <> 'null'")}),

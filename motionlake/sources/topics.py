@@ -17,7 +17,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.functions.times import floor_div
 from motionlake.schema import MESSAGE, READINGS_TOPIC
 from motionlake.session import small_frame
 from motionlake.sources.parquet import parquet_stream
@@ -28,8 +27,6 @@ logger = logging.getLogger(__name__)
 # A send counts once all replicas have it, and is tried three more times, a second apart.
 PRODUCER_SETTINGS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.retry.backoff.ms": "1000"}
 KAFKA_EARLIEST = -2
-# monotonically_increasing_id() numbers a task's rows within a block of this size.
-IDS_PER_TASK = 2**33
 
 
 class Edge(Enum):
@@ -184,17 +181,17 @@ class FileTopic:
         return dict(self.read().groupBy("partition_id").agg(first).collect())
 
     def publish(self, messages: DataFrame) -> None:
-        """Each task writes straight to one partition, so publishing shuffles nothing."""
+        """A key picks its partition; keyless messages go to their task's. Nothing is shuffled."""
         end = 0
         if Location(self.spark, self.path).exists():
             end = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
-        task = F.spark_partition_id().cast("long")
-        place = F.monotonically_increasing_id() % IDS_PER_TASK
+        key = _optional(messages, "msg_key")
+        draw = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.spark_partition_id())
         messages.select(
             F.lit(self.name).alias("topic"),
-            (task % self.partitions).alias("partition_id"),
-            (end + floor_div(task, self.partitions) * IDS_PER_TASK + place).alias("msg_offset"),
-            _optional(messages, "msg_key").alias("msg_key"),
+            F.pmod(draw, F.lit(self.partitions)).alias("partition_id"),
+            (end + F.monotonically_increasing_id()).alias("msg_offset"),
+            key.alias("msg_key"),
             _optional(messages, "msg_value").alias("msg_value"),
             F.current_timestamp().alias("msg_time"),
             F.lit(0).alias("time_type"),

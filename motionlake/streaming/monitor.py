@@ -2,7 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -27,6 +27,9 @@ FOLDER_ANALYSES = {
 TOPIC_ANALYSIS = "topic_raw_messages"
 POLL_SECONDS = 0.1
 
+# Starts a job, or gives None if it has to be skipped.
+Starter = Callable[[Job], Running | None]
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -42,28 +45,35 @@ class Monitor:
     topic_start: Start = Edge.LATEST
 
     def run(self, shutdown: threading.Event | None = None) -> dict[str, Running]:
-        """Run until every analysis has ended, one fails or ``shutdown`` is set; then stop all."""
         starters = {name: partial(start, self.folder) for name, start in FOLDER_ANALYSES.items()}
         if self.topic is not None:
             starters[TOPIC_ANALYSIS] = partial(
                 topic_jobs.start_raw_messages, self.topic, start=self.topic_start
             )
-        started: dict[str, Running] = {}
-        try:
-            for name, start in starters.items():
-                if running := start(Job(name, f"{self.home}/{name}", self.trigger)):
-                    started[name] = running
-            logger.info("Running analyses: %s", ", ".join(started))
-            supervise(started.values(), shutdown)
-        finally:
-            for running in started.values():
-                running.query.stop()
-        return started
-
-
-def supervise(jobs: Iterable[Running], shutdown: threading.Event | None = None) -> None:
-    """Return once all jobs have ended or ``shutdown`` is set; raise as soon as one has failed."""
-    shutdown = shutdown or threading.Event()
+        return run_together(starters, self.home, self.trigger, shutdown)
+
+
+def run_together(
+    starters: Mapping[str, Starter],
+    home: str,
+    trigger: Mapping[str, object] = DRAIN,
+    shutdown: threading.Event | None = None,
+) -> dict[str, Running]:
+    """Run jobs until all have ended, one fails or ``shutdown`` is set; then stop every one."""
+    started: dict[str, Running] = {}
+    try:
+        for name, start in starters.items():
+            if running := start(Job(name, f"{home}/{name}", trigger)):
+                started[name] = running
+        logger.info("Running analyses: %s", ", ".join(started))
+        _supervise(started.values(), shutdown or threading.Event())
+    finally:
+        for running in started.values():
+            running.query.stop()
+    return started
+
+
+def _supervise(jobs: Iterable[Running], shutdown: threading.Event) -> None:
     active = [running.query for running in jobs]
     while active and not shutdown.wait(POLL_SECONDS):
         for ended in [query for query in active if not query.isActive]:

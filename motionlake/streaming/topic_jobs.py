@@ -35,6 +35,11 @@ def subscribe(topic: Topic, job: Job, start: Start = Edge.EARLIEST) -> DataFrame
     return topic.stream(start, memo=job.path("first-offsets.json"))
 
 
+def reading_stream(topic: Topic, job: Job) -> DataFrame:
+    """The topic's readings as a feed for other jobs. Unreadable messages are passed over."""
+    return decode_objects(subscribe(topic, job), "msg_value").select(*READING.names)
+
+
 def start_raw_messages(topic: Topic, job: Job, start: Start = Edge.LATEST) -> Running | None:
     """Each message's position and its payload as the text ``json``; None without the topic."""
     if not topic.exists():

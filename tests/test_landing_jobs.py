@@ -232,6 +232,31 @@ def test_the_command_line_takes_files_through_a_topic(
     assert "|topic_raw_messages|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_command_line_infers_and_validates(spark, folder, land, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "open_session", lambda: spark)
+    land("part-0.json", line(Battery=80), "broken")
+    for command in ("infer", "validate"):
+        cli.main([command, "--data", folder.path, "--output", str(tmp_path / command)])
+    assert "Battery" in to_schema(SnapshotTable(spark, str(tmp_path / "infer")).read()).names
+    report = SnapshotTable(spark, str(tmp_path / "validate" / "report")).read().first()
+    assert (report.valid_count, report.malformed_count) == (1, 1)
+
+
+def test_the_command_line_watches_a_folder_or_a_topic(
+    spark, awkward_dir, folder, land, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(cli, "open_session", lambda: spark)
+    land("part-0.json", line(Device="a"), line(Device="b"), "broken")
+    topic = ["--message-files", str(tmp_path / "topic")]
+    cli.main(["publish", "--data", folder.path, *topic])
+    jobs = ["sessions", "active_devices", "--history", f"{awkward_dir}/readings.parquet"]
+    for name, feed in {"folder": ["--data", folder.path], "topic": topic}.items():
+        cli.main(["watch", *jobs, *feed, "--home", str(tmp_path / f"watching-{name}")])
+        assert "|sessions|2|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(SystemExit, match="--history"):
+        cli.main(["watch", "drift_alerts", *topic, "--home", str(tmp_path)])
+
+
 def test_the_command_line_lists_and_runs_plans(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "open_session", lambda: spark)
     cli.main(["plans"])

@@ -57,6 +57,9 @@ DEFINITIONS = {
     history.activity_transitions: history_sql.ACTIVITY_TRANSITIONS,
     history.daily_activity_time: history_sql.DAILY_ACTIVITY_TIME,
     history.step_counts: history_sql.STEP_COUNTS,
+    history.daily_intensity: history_sql.DAILY_INTENSITY,
+    history.step_cadence: history_sql.STEP_CADENCE,
+    history.label_corrections: history_sql.LABEL_CORRECTIONS,
     history.label_gap_fill: history_sql.LABEL_GAP_FILL,
     history.arrival_delay_percentiles: history_sql.ARRIVAL_DELAY_PERCENTILES,
     history.arrival_disorder: history_sql.ARRIVAL_DISORDER,

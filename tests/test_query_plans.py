@@ -20,6 +20,8 @@ PER_DEVICE = [
     history.paired_device_alignment,
     history.arrival_disorder,
     history.daily_activity_time,
+    history.daily_intensity,
+    history.label_corrections,
     history.motion_window_stats,
     topics.topic_partition_audit,
     topics.consumer_group_lag,

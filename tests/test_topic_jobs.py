@@ -95,6 +95,13 @@ def test_published_messages_are_keyless_and_have_positions_of_their_own(topic):
     assert {row.msg_key for row in messages} == {None}
 
 
+def test_messages_with_one_key_share_a_partition(spark, topic):
+    keyed = spark.range(0, 60, 1, 4).selectExpr("binary(string(id % 3)) AS msg_key")
+    topic.publish(keyed)
+    assert topic.read().select("msg_key", "partition_id").distinct().count() == 3
+    assert topic.read().select("partition_id", "msg_offset").distinct().count() == 60
+
+
 def test_publishing_fails_if_the_destination_cannot_be_written(spark, tmp_path):
     (tmp_path / "a file").touch()
     with pytest.raises(Exception, match="a file"):
