@@ -72,6 +72,6 @@ def cogroup_in_shards(
     copied = join_on(side, shards, [key], "inner").withColumn(
         "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     )
-    # Fresh column references keep the sides apart when both derive from one table.
+    # Freshly named columns keep the sides apart when both derive from one table.
     left, right = (frame.toDF(*frame.columns).groupBy(key, "_shard") for frame in (dealt, copied))
     return left.cogroup(right).applyInPandas(work, schema)

@@ -10,5 +10,3 @@ from datetime import UTC, datetime
 
 # Plans that play a recording in two parts, before and after a job's start, divide it here.
 SWITCH_OVER = datetime(2024, 3, 15, tzinfo=UTC)
-# A recording's files all wait at once, so they are taken in larger batches than live ones.
-REPLAY_FILES_PER_BATCH = 64

@@ -22,7 +22,7 @@ from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.topics import Edge
 from motionlake.storage.scratch import fresh_path, materialize
-from motionlake.streaming import landing_jobs, sinks, topic_jobs
+from motionlake.streaming import landing_jobs, sinks
 from motionlake.streaming.job import ONGOING, Job
 from motionlake.streaming.monitor import result_sizes, run_together
 
@@ -34,17 +34,6 @@ def _live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(Dataset(spark, data_dir).live_stream(), ["gt"])
 
 
-def _summary_in_two_runs(spark: SparkSession, data_dir: str, job: Job, start: Edge) -> DataFrame:
-    """Publish the early data files and run the summary job; then the same for the later files."""
-    topic, publisher = new_topic(spark), Job.fresh(spark, "publisher")
-    with Dataset(spark, data_dir).landing_replay() as replay:
-        folder = replay.folder(pattern=DATA_FILES, files_per_batch=None)
-        for _ in replay.in_two_loads(SWITCH_OVER):
-            topic_jobs.start_publishing(folder, topic, publisher).wait()
-            summary = topic_jobs.start_summary(topic, job, start).wait()
-    return summary.select("user_name", "activity", "device")
-
-
 def json_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder read as a table."""
     with replayed_folder(spark, data_dir) as folder:
@@ -80,11 +69,6 @@ def json_skip_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(decode(valid, "msg_value").select(*READING.names), "readings")
 
 
-def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A subscriber that joins after the early files were published sees only the later ones."""
-    return _summary_in_two_runs(spark, data_dir, Job.fresh(spark, "topic_subscribe"), Edge.LATEST)
-
-
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic read from its earliest offsets: each partition's range and size."""
     stream = Dataset(spark, data_dir).topic().stream(Edge.EARLIEST)
@@ -258,11 +242,6 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stairs
 
 
-def topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A topic reader that is restarted after more was published goes on from its position."""
-    return _summary_in_two_runs(spark, data_dir, Job.fresh(spark, "topic_resume"), Edge.EARLIEST)
-
-
 def concurrent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three analyses of one feed at the same time, and the size of each one's result."""
     feed = Dataset(spark, data_dir).live_stream()

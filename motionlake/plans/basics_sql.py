@@ -27,10 +27,6 @@ DATA_FILE_READINGS = f"WITH {LINES} SELECT file_name, {COLUMNS} FROM landed WHER
 
 WELL_FORMED_READINGS = f"WITH {LINES} SELECT {COLUMNS} FROM landed WHERE is_json"
 
-PUBLISHED_SUMMARY = f"WITH {LINES} SELECT user_name, gt AS activity, device FROM published"
-
-LATER_PUBLISHED_SUMMARY = f"{PUBLISHED_SUMMARY} WHERE NOT is_early"
-
 PARTITION_RANGES = """
 SELECT partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        count(*) AS message_count

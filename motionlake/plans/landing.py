@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.analyses import landing
-from motionlake.plans import REPLAY_FILES_PER_BATCH, SWITCH_OVER
+from motionlake.plans import SWITCH_OVER
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.landing import LandingFolder, is_visible
 from motionlake.sources.topics import Edge
@@ -20,8 +20,13 @@ from motionlake.streaming.job import ONGOING, Job
 from motionlake.streaming.monitor import Monitor, result_sizes
 
 
+def _backlog_batch(spark: SparkSession) -> int:
+    """A recording's files all wait at once, so a batch takes enough to keep every core busy."""
+    return max(64, 8 * spark.sparkContext.defaultParallelism)
+
+
 def replayed_folder(spark: SparkSession, data_dir: str) -> AbstractContextManager[LandingFolder]:
-    return Dataset(spark, data_dir).landing_folder(files_per_batch=REPLAY_FILES_PER_BATCH)
+    return Dataset(spark, data_dir).landing_folder(files_per_batch=_backlog_batch(spark))
 
 
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def live_vs_history(spark: SparkSession, data_dir: str, start: datetime = SWITCH
     """Mean acceleration over all files, beside the means of those that were there at the start."""
     job = Job.fresh(spark, "live_vs_history")
     with Dataset(spark, data_dir).landing_replay() as replay:
-        folder = replay.folder(files_per_batch=REPLAY_FILES_PER_BATCH)
+        folder = replay.folder(files_per_batch=_backlog_batch(spark))
         replay.land(replay.modified_before(start))
         landing_jobs.freeze_history(folder, job)
         replay.land(replay.waiting)
@@ -63,7 +68,7 @@ def activity_counts_ongoing(
     job = Job.fresh(spark, "activity_counts_ongoing", trigger=ONGOING)
     runs, counted = [], 0
     with Dataset(spark, data_dir).landing_replay() as replay:
-        folder = replay.folder(files_per_batch=REPLAY_FILES_PER_BATCH)
+        folder = replay.folder(files_per_batch=_backlog_batch(spark))
         for run in replay.in_two_loads(stop):
             counts = materialize(landing_jobs.start_activity_counts(folder, job).finish(), "counts")
             before, counted = counted, counts.select(F.sum("count")).first()[0] or 0

@@ -1,5 +1,6 @@
 """Opening a Spark session, and small conveniences on one."""
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_OVERRIDING = threading.RLock()
+
 
 def open_session(app_name: str = "motionlake") -> SparkSession:
     """The session for the command line. Master, memory and folders come from spark-submit."""
@@ -21,18 +24,22 @@ def open_session(app_name: str = "motionlake") -> SparkSession:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the old values back."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply session settings for the length of a block, then put the old values back.
+
+    Threads take turns, or one could restore what another had only set for the moment.
+    """
+    with _OVERRIDING:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -24,8 +24,10 @@ ROCKSDB_STATE = {
 }
 # Lets a small batch that is cached keep few partitions, and so be written as few files.
 SMALL_CACHED_BATCHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-# On a plain disk, Spark's default way of writing checkpoints starts several processes per file.
-PLAIN_DISK_CHECKPOINTS = {
+# On a plain disk, Spark's default way of writing checkpoints starts several processes per file,
+# and listing a batch's files takes less time than starting a job to do it.
+PLAIN_DISK = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -75,7 +77,7 @@ class Job:
         named = writer.queryName(self.name).option("checkpointLocation", self.path("checkpoint"))
         settings = SMALL_CACHED_BATCHES | self._state_settings(spark, state)
         if Location(spark, self.home).scheme == "file":
-            settings |= PLAIN_DISK_CHECKPOINTS
+            settings |= PLAIN_DISK
         # A query copies the session's settings as it starts.
         with overridden(spark, settings):
             return named.trigger(**self.trigger).start()

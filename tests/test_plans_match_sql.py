@@ -90,7 +90,6 @@ DEFINITIONS = {
     basics.json_file_stream: basics_sql.LANDED_READINGS,
     basics.json_glob_scan: basics_sql.DATA_FILE_READINGS,
     basics.json_skip_malformed: basics_sql.WELL_FORMED_READINGS,
-    basics.topic_subscribe: basics_sql.LATER_PUBLISHED_SUMMARY,
     basics.topic_replay: basics_sql.PARTITION_RANGES,
     basics.sql_over_results: basics_sql.LIVE_COUNTS,
     basics.memory_sink_complete: basics_sql.LIVE_CLASS_COUNTS,
@@ -115,7 +114,6 @@ DEFINITIONS = {
     basics.trigger_once: basics_sql.TWICE_SCHEDULED_COUNTS,
     basics.file_rate_limit: basics_sql.BATCH_SIZES,
     basics.checkpoint_resume: landing_sql.STAIRS_READINGS,
-    basics.topic_resume: basics_sql.PUBLISHED_SUMMARY,
     basics.concurrent_queries: basics_sql.CONCURRENT_RESULT_SIZES,
     basics.result_snapshots: basics_sql.COUNTS_AFTER_EACH_BATCH,
 }

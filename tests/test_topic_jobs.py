@@ -6,8 +6,16 @@ from datetime import UTC, datetime
 
 import pytest
 
+from motionlake.analyses import messages
 from motionlake.plans import SWITCH_OVER, basics, topics, topics_sql
-from motionlake.schema import KEY_OF_COLUMN, MESSAGE, READING, READINGS_TOPIC, STAIRS_TOPIC
+from motionlake.schema import (
+    DATA_FILES,
+    KEY_OF_COLUMN,
+    MESSAGE,
+    READING,
+    READINGS_TOPIC,
+    STAIRS_TOPIC,
+)
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.topics import Edge, FileTopic, KafkaTopic
@@ -81,6 +89,15 @@ def test_a_restarted_subscriber_does_not_skip_ahead_again(topic, job):
     assert sorted(rows_of(texts)) == [("first",), ("second",)]
 
 
+def test_a_standing_publisher_sends_each_file_once(spark, awkward_dir, topic, job):
+    with Dataset(spark, awkward_dir).landing_replay() as replay:
+        folder = replay.folder(pattern=DATA_FILES, files_per_batch=None)
+        for _ in replay.in_two_loads(SWITCH_OVER):
+            published = topic_jobs.start_publishing(folder, topic, job).wait()
+        once = messages.line_payloads(folder.lines())
+        assert_same_rows(rows_of(published.select("msg_value")), rows_of(once))
+
+
 def test_a_missing_topic_is_skipped_with_a_notice(topic, job, caplog):
     with caplog.at_level(logging.WARNING):
         assert topic_jobs.start_raw_messages(topic, job) is None
@@ -90,9 +107,9 @@ def test_a_missing_topic_is_skipped_with_a_notice(topic, job, caplog):
 def test_published_messages_are_keyless_and_have_positions_of_their_own(topic):
     for _ in range(2):
         send(topic, *["same"] * 20)
-    messages = topic.read().collect()
-    assert len({(row.partition_id, row.msg_offset) for row in messages}) == len(messages) == 40
-    assert {row.msg_key for row in messages} == {None}
+    rows = topic.read().collect()
+    assert len({(row.partition_id, row.msg_offset) for row in rows}) == len(rows) == 40
+    assert {row.msg_key for row in rows} == {None}
 
 
 def test_messages_with_one_key_share_a_partition(spark, topic):
@@ -204,7 +221,7 @@ class TestKafkaTopic:
                       current_timestamp() timestamp, 0 timestampType,
                       array(struct('h' key, binary('1') value)) headers"""
         )
-        messages = KafkaTopic.to_messages(records)
-        assert messages.schema.simpleString() == MESSAGE.simpleString()
-        assert messages.first()[:5] == ("t", 2, 9, b"k", b"v")
-        assert KafkaTopic.to_records(messages.select("msg_value")).first() == (None, b"v", None)
+        rows = KafkaTopic.to_messages(records)
+        assert rows.schema.simpleString() == MESSAGE.simpleString()
+        assert rows.first()[:5] == ("t", 2, 9, b"k", b"v")
+        assert KafkaTopic.to_records(rows.select("msg_value")).first() == (None, b"v", None)
