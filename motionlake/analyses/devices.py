@@ -39,18 +39,42 @@ def delay_percentiles(readings: DataFrame, late_ms: int = LATE_MS) -> DataFrame:
 
 
 def disorder(readings: DataFrame) -> DataFrame:
-    """Per device, how many readings arrived after a newer one, and the most that one lagged."""
-    times = ["arrival_time", "creation_time"]
-    arrivals = count_by(having(readings, "device", *times), ["device", *times])
-    # Readings that arrive together are taken oldest first, so they do not overtake each other.
-    tracked = with_preceding(
-        arrivals, ["device"], floor_div("arrival_time", MINUTE_MS), times, maxima=["creation_time"]
-    )
-    newest, own = F.col("creation_time_before"), F.col("creation_time")
-    return tracked.groupBy("device").agg(
-        F.sum("count").alias(ROWS),
-        F.sum(F.when(newest > own, F.col("count")).otherwise(0)).alias("overtaken_count"),
-        F.max(F.when(newest > own, newest - own).otherwise(0)).alias("max_lag_ns"),
+    """Per device, how many readings arrived after a newer one, and the most that one lagged.
+
+    Readings that arrive in the same millisecond are one upload, however large, and only uploads
+    are put in order. Single readings are looked at again where just a part of one was overtaken.
+    """
+    upload = ["device", "arrival_time"]
+    timed = having(readings, *upload, "creation_time")
+    uploads = timed.groupBy(*upload).agg(
+        F.count("*").alias(ROWS),
+        F.min("creation_time").alias("oldest"),
+        F.max("creation_time").alias("newest"),
+    )
+    minute = floor_div("arrival_time", MINUTE_MS)
+    ordered = with_preceding(uploads, ["device"], minute, ["arrival_time"], maxima=["newest"])
+    ahead = F.col("newest_before")
+    some, every = ahead > F.col("oldest"), ahead > F.col("newest")
+    tallies = ordered.groupBy(
+        "device", F.when(some & ~every, F.col("arrival_time")).alias("arrival_time")
+    ).agg(
+        F.sum(ROWS).alias(ROWS),
+        F.sum(F.when(every, F.col(ROWS)).otherwise(0)).alias("overtaken"),
+        F.max(F.when(some, ahead - F.col("oldest")).otherwise(0)).alias("lag"),
+        F.max(ahead).alias("ahead"),
+    )
+    tallies = materialize(tallies, "uploads")
+
+    in_part = having(tallies, "arrival_time").select(*upload, "ahead")
+    singles = lookup_join(timed, in_part, upload, null_keys=False).where("creation_time < ahead")
+    return (
+        tallies.unionByName(count_by(singles, ["device"], "overtaken"), allowMissingColumns=True)
+        .groupBy("device")
+        .agg(
+            F.sum(ROWS).alias(ROWS),
+            F.sum("overtaken").alias("overtaken_count"),
+            F.max("lag").alias("max_lag_ns"),
+        )
     )
 
 

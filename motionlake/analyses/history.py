@@ -11,7 +11,9 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 from motionlake.functions.times import utc_day
 from motionlake.operators.aggregates import count_by
 from motionlake.operators.joins import join_on
+from motionlake.operators.selection import in_partitions_of
 from motionlake.session import small_frame
+from motionlake.storage.scratch import materialize
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,10 +77,12 @@ def archive_by_day(readings: DataFrame, path: str) -> DataFrame:
         .parquet(path, mode="overwrite")
     )
     stored = readings.sparkSession.read.schema(dated.schema).parquet(path)
-    held = stored.groupBy("day").agg(
+    given = materialize(count_by(dated, ["day"], "input_rows"), "days")
+    rewritten = stored.where(in_partitions_of(given, "day"))
+    held = rewritten.groupBy("day").agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("device").alias("device_count"),
         F.min("arrival_time").alias("first_arrival"),
         F.max("arrival_time").alias("last_arrival"),
     )
-    return join_on(count_by(dated, ["day"], "input_rows"), held, ["day"], "inner")
+    return join_on(given, held, ["day"], "inner")

@@ -1,4 +1,4 @@
-"""Choosing rows and columns. These work on tables and streams alike, except for ``preview``."""
+"""Choosing rows and columns, of tables and, but for partitions and previews, of streams."""
 
 from collections.abc import Sequence
 
@@ -35,6 +35,16 @@ def measured(readings: DataFrame, *columns: str) -> DataFrame:
     return having(usable, *columns) if columns else usable
 
 
+def in_partitions_of(rows: DataFrame, column: str) -> Column:
+    """A filter that prunes a table's folders to the values that the rows have in its partition
+    column, null included. Those are few: Spark lists a table's partitions anyway.
+    """
+    partition = F.col(column)
+    values = {row[0] for row in rows.select(partition).distinct().collect()}
+    named = partition.isNotNull() & partition.isin(list(values - {None}))
+    return named | partition.isNull() if None in values else named
+
+
 def drop_bookkeeping(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Drop the times and the index, or with a prefix such as ``avg_`` their aggregates."""
     return rows.drop(*[prefix + name for name in (*BOOKKEEPING, "index")])

@@ -27,6 +27,8 @@ logger = logging.getLogger(__name__)
 # A send counts once all replicas have it, and is tried three more times, a second apart.
 PRODUCER_SETTINGS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.retry.backoff.ms": "1000"}
 KAFKA_EARLIEST = -2
+# A partition with more unread messages than this is shared among several tasks.
+MESSAGES_PER_TASK = 1_000_000
 
 
 class Edge(Enum):
@@ -66,13 +68,15 @@ def _epoch_ms(instant: datetime) -> int:
 class KafkaTopic:
     """A topic on a broker. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``settings`` go to the Kafka clients as they are, without the ``kafka.`` prefix.
+    ``settings`` go to the Kafka clients as they are, without the ``kafka.`` prefix. A stream
+    admits ``messages_per_batch`` messages at a time, or all that wait if that is None.
     """
 
     spark: SparkSession
     servers: str
     name: str = READINGS_TOPIC
     settings: Mapping[str, str] = field(default_factory=dict)
+    messages_per_batch: int | None = None
 
     def exists(self) -> bool:
         """False also if no broker answers, so that jobs on other sources can go on."""
@@ -92,13 +96,20 @@ class KafkaTopic:
         if isinstance(start, Mapping):
             start = {part: start.get(part, KAFKA_EARLIEST) for part in self._partitions()}
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
+        if self.messages_per_batch is not None:
+            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self.to_messages(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         self.to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self, start: Start) -> dict[str, str]:
-        options = {**self._connection(), "subscribe": self.name, "includeHeaders": "true"}
+        options = {
+            **self._connection(),
+            "subscribe": self.name,
+            "includeHeaders": "true",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        }
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(_epoch_ms(start))
             options["startingOffsetsByTimestampStrategy"] = Edge.LATEST.value

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from motionlake.operators.joins import fits_broadcast, join_on
+from motionlake.operators.selection import in_partitions_of
 from motionlake.session import empty_frame
 from motionlake.storage.location import Location
 
@@ -187,17 +188,11 @@ class LookupTable(_Table):
         """
         if self.partition_by not in wanted.columns:
             return F.lit(True), wanted.select(*columns).distinct()
-        shared = self._partitions_of(stored.where(self._partitions_of(wanted)))
+        nearby = stored.where(in_partitions_of(wanted, self.partition_by))
+        shared = in_partitions_of(nearby, self.partition_by)
         keys = wanted.where(shared).select(*columns).distinct()
         return shared, F.broadcast(keys) if fits_broadcast(keys) else keys
 
-    def _partitions_of(self, rows: DataFrame) -> Column:
-        partition = F.col(self.partition_by)
-        # No more values than the table has partitions, which Spark lists anyway.
-        values = {row[0] for row in rows.select(partition).distinct().collect()}
-        named = partition.isNotNull() & partition.isin(list(values - {None}))
-        return named | partition.isNull() if None in values else named
-
     def _folders(self, before: int | None) -> list[str]:
         """The fewest folders that hold each version once, oldest first."""
         names = [folder.name for folder in self._root.glob("{version,merged}=*")]

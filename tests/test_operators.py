@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlake.analyses.baselines import beside_history, historical_means
+from motionlake.analyses.devices import disorder
 from motionlake.functions.slopes import median_slope
 from motionlake.functions.times import MINUTE, SECOND, floor_div, utc_day
 from motionlake.operators import joins, neighbours
@@ -144,6 +145,16 @@ def test_neighbours_are_found_across_slice_edges(spark):
     assert_same_rows(rows_of(nearest.toDF("k", "t", "before", "after")), expected)
 
 
+def test_an_upload_can_be_overtaken_in_part(as_readings):
+    uploads = {1: [50], 2: [10, 10, 50, 70], 3: [20, 30], 4: [70, 80], 70_000: [75, 90]}
+    rows = [
+        {"device": "d", "arrival_time": arrival, "creation_time": time}
+        for arrival, times in uploads.items()
+        for time in times
+    ]
+    assert rows_of(disorder(as_readings(rows))) == [("d", 11, 5, 50)]
+
+
 def test_ranks_run_on_across_slices(spark):
     names = [f"user {number}" for number in range(500)] + ["", "Zoe", "～", "\U0001f600"]
     with overridden(spark, MANY_SLICES):

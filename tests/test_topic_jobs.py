@@ -215,6 +215,9 @@ class TestKafkaTopic:
         options = kafka.read_options(start)
         assert options[option] == value and options["subscribe"] == READINGS_TOPIC
 
+    def test_a_long_partition_is_shared_among_tasks(self, kafka):
+        assert kafka.read_options(Edge.EARLIEST)["maxRecordsPerPartition"] == "1000000"
+
     def test_rows_are_translated_both_ways(self, spark):
         records = spark.sql(
             """SELECT binary('k') key, binary('v') value, 't' topic, 2 partition, 9L offset,
