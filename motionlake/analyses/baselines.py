@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.signal import finite, magnitude
 from motionlake.operators.aggregates import (
     GROUPING_ID,
+    ROOM_FOR_SKETCHES,
     ROWS,
     means_by,
     merge_moments,
@@ -18,6 +19,7 @@ from motionlake.operators.joins import fits_broadcast, join_on, lookup_join
 from motionlake.operators.ordering import with_running_sums
 from motionlake.operators.selection import having, measured
 from motionlake.schema import ACTIVITY_AND_MODEL, AXES
+from motionlake.session import overridden
 from motionlake.storage.scratch import materialize
 
 GROUP = list(ACTIVITY_AND_MODEL)
@@ -146,7 +148,8 @@ def magnitude_quantiles(readings: DataFrame) -> DataFrame:
     estimates = F.percentile_approx(magnitude(), shares, QUANTILE_ACCURACY)
     groups = measured(readings).groupBy(*GROUP).agg(F.count("*").alias(ROWS), estimates.alias("at"))
     named = [F.col("at")[place].alias(name) for place, name in enumerate(MAGNITUDE_QUANTILES)]
-    return groups.select(*GROUP, ROWS, *named)
+    with overridden(readings.sparkSession, ROOM_FOR_SKETCHES):
+        return materialize(groups.select(*GROUP, ROWS, *named), "quantiles")
 
 
 def clipped_magnitudes(readings: DataFrame, deviations: float = 3, passes: int = 10) -> DataFrame:

@@ -51,8 +51,14 @@ def disorder(readings: DataFrame) -> DataFrame:
         F.min("creation_time").alias("oldest"),
         F.max("creation_time").alias("newest"),
     )
-    minute = floor_div("arrival_time", MINUTE_MS)
-    ordered = with_preceding(uploads, ["device"], minute, ["arrival_time"], maxima=["newest"])
+    ordered = with_preceding(
+        uploads,
+        ["device"],
+        floor_div("arrival_time", MINUTE_MS),
+        ["arrival_time"],
+        maxima=["newest"],
+        ungrouped=timed.withColumnRenamed("creation_time", "newest"),
+    )
     ahead = F.col("newest_before")
     some, every = ahead > F.col("oldest"), ahead > F.col("newest")
     tallies = ordered.groupBy(

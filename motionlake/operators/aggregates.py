@@ -12,6 +12,8 @@ from pyspark.sql.types import IntegralType, NumericType
 
 ROWS = "reading_count"
 GROUPING_ID = "grouping_id"
+# Beyond 128 groups, a task that builds sketches would otherwise sort all of its rows.
+ROOM_FOR_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:

@@ -25,19 +25,21 @@ def with_preceding(
     order: Sequence[Column | str],
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    ungrouped: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per key, ``<name>_before``: the sum or maximum of that column over the earlier rows.
 
     Sums start at 0 and also get ``<name>_total``, over all of the key's rows. ``slice_of`` must
-    never fall along the ``order``. ``rows`` is read twice.
+    never fall along the ``order``. ``rows`` is read twice, unless they are groups and the
+    ``ungrouped`` rows are given, which have the same sums and maxima per slice.
     """
     earlier = (Window.unboundedPreceding, -1)
     combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    rows = rows.withColumn("_slice", slice_of)
 
     across = Window.partitionBy(*keys)
     carried = (
-        rows.groupBy(*keys, "_slice")
+        (rows if ungrouped is None else ungrouped)
+        .groupBy(*keys, slice_of.alias("_slice"))
         .agg(*[how(name).alias(name) for name, how in combine.items()])
         .select(
             *keys,
@@ -59,7 +61,8 @@ def with_preceding(
     running = {f"{name}_before": how(name).over(inside) for name, how in combine.items()}
     totals = {f"{name}_total": F.max(f"{name}_total").over(inside) for name in sums}
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        rows.withColumn("_slice", slice_of)
+        .unionByName(carried, allowMissingColumns=True)
         .withColumns({**running, **totals})
         .where(F.col("_carried").isNull())
         .withColumns({f"{name}_before": F.coalesce(f"{name}_before", F.lit(0)) for name in sums})

@@ -7,6 +7,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from motionlake.operators.aggregates import ROOM_FOR_SKETCHES
 from motionlake.session import overridden
 from motionlake.storage.location import Location
 from motionlake.storage.scratch import fresh_path
@@ -97,10 +98,10 @@ class Job:
             return {}
         cores = spark.sparkContext.defaultParallelism
         if state is State.FEW_GROUPS:
-            partitions, store = min(max(cores // 8, 1), 128), {}
+            partitions, extra = min(max(cores // 8, 1), 128), ROOM_FOR_SKETCHES
         else:
-            partitions, store = cores, ROCKSDB_STATE
-        return {"spark.sql.shuffle.partitions": self.state_partitions or partitions, **store}
+            partitions, extra = cores, ROCKSDB_STATE
+        return {"spark.sql.shuffle.partitions": self.state_partitions or partitions, **extra}
 
 
 @dataclass(frozen=True)
