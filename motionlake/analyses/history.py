@@ -6,13 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import StringType, StructField
 
 from motionlake.functions.times import utc_day
 from motionlake.operators.aggregates import count_by
 from motionlake.operators.joins import join_on
 from motionlake.operators.selection import in_partitions_of
-from motionlake.session import small_frame
 from motionlake.storage.scratch import materialize
 
 
@@ -21,45 +20,34 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Odd are NaN, infinities and text of spaces only. The range of a text is that of its length.
     """
-    counted = [
-        _value_counts(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()
+    columns = [
+        _profile_column(table, field).select(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*"
+        )
+        for name, table in tables.items()
+        for field in table.schema
     ]
-    values = reduce(DataFrame.unionByName, counted)
-    text, real, copies = F.col("text"), F.col("real"), F.col("copies")
-    size = F.coalesce(F.length(text).cast("double"), F.col("whole").cast("double"), real)
-    finite = F.abs(size) < math.inf
-    measures = values.groupBy("table_name", "column_name").agg(
-        F.sum(copies).alias("row_count"),
-        F.sum(F.when(size.isNull(), copies)).alias("null_count"),
-        F.count(size).alias("distinct_count"),
-        F.sum(F.when(~finite | (F.trim(text) == ""), copies)).alias("odd_count"),
-        F.min(F.when(finite, size)).alias("min_value"),
-        F.max(F.when(finite, size)).alias("max_value"),
-    )
-    spark = values.sparkSession
-    names = [(name, column) for name, table in tables.items() for column in table.columns]
-    # An empty table's columns are reported too.
-    every_column = small_frame(spark, names, "table_name string, column_name string")
-    counts = ["row_count", "null_count", "distinct_count", "odd_count"]
-    return every_column.join(measures, every_column.columns, "left").fillna(0, counts)
-
+    return reduce(DataFrame.unionByName, columns)
 
-def _value_counts(table: DataFrame) -> DataFrame:
-    """How often each value occurs in each column, from one scan. Values keep their own type."""
-    slots = {"text": "string", "whole": "long", "real": "double"}
 
-    def slot_of(field: StructField) -> str:
-        if isinstance(field.dataType, StringType):
-            return "text"
-        return "whole" if isinstance(field.dataType, IntegralType) else "real"
+def _profile_column(table: DataFrame, field: StructField) -> DataFrame:
+    """Parquet reads a column without the others, so a scan for each costs no more than one."""
+    value, is_text = F.col("value"), isinstance(field.dataType, StringType)
+    size = (F.length(value) if is_text else value).cast("double")
+    finite = F.abs(size) < math.inf
+    odd = F.trim(value) == "" if is_text else ~finite
 
-    def cell(field: StructField) -> Column:
-        held = dict.fromkeys(slots, F.lit(None)) | {slot_of(field): F.col(field.name)}
-        values = [value.cast(slots[slot]).alias(slot) for slot, value in held.items()]
-        return F.struct(F.lit(field.name).alias("column_name"), *values)
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    cells = [cell(field) for field in table.schema]
-    return count_by(table.select(F.inline(F.array(*cells))), ["column_name", *slots], "copies")
+    return count_by(table.select(F.col(field.name).alias("value")), ["value"]).agg(
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        rows_where(odd).alias("odd_count"),
+        F.min(F.when(finite, size)).alias("min_value"),
+        F.max(F.when(finite, size)).alias("max_value"),
+    )
 
 
 def archive_by_day(readings: DataFrame, path: str) -> DataFrame:

@@ -71,6 +71,13 @@ def test_measures_are_found_by_type_and_keys_are_not_averaged(spark):
     assert means_by(rows, ["k"]).first().asDict() == {"k": 1, "avg_n": 2.0**62, "avg_v": 1.5}
 
 
+def test_means_of_times_keep_their_last_digits(spark):
+    times = [("now", 1_707_091_200_000_000_000 + 511 * (n % 2)) for n in range(2_000)]
+    extremes = [("wide", 2**63 - 1), ("wide", -(2**63)), ("wide", 4)]
+    means = means_by(small_frame(spark, times + extremes, "k string, t long"), ["k"])
+    assert dict(means.collect()) == {"now": statistics.mean(t for _, t in times), "wide": 1.0}
+
+
 def test_dropping_ignores_case_and_unknown_names(spark):
     rows = small_frame(spark, [], "Arrival_Time long, Index long, x double")
     assert drop_bookkeeping(rows).columns == ["x"]
