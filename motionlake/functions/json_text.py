@@ -40,10 +40,14 @@ _ALLOWED = {
 _OTHER_LEADS = '-0123456789[{"'
 
 # The next member of an object, after any null ones, if it holds a string or a short number.
-_KEY = r'[{,] ?"[^"\\]*" ?: ?'
-_STRING = r'(?<quote>")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_NUMBER = r"-?(?:0|[1-8]\d{0,18}|9\d{0,17})(?:(?<point>\.)\d+(?:[eE][-+]?\d\d?)?)?(?=[,}])"
-_PLAIN_MEMBER = rf"\G(?<key>(?:{_KEY}null)*+{_KEY})(?:{_STRING}|{_NUMBER})"
+_KEY = r'[{,] ?"[^"\\]*+" ?: ?'
+_LETTERS = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING = rf'("){_LETTERS}(?:{_ESCAPE}{_LETTERS})*+"'
+_NUMBER = r"-?(?:0|[1-8]\d{0,18}+|9\d{0,17}+)(?:(\.)\d++(?:[eE][-+]?\d\d?)?)?(?=[,}])"
+_PLAIN_MEMBER = rf"\G({_KEY}(?:null{_KEY})*+)(?:{_STRING}|{_NUMBER})"
+# The groups hold the key, a string's quote and a number's point. An escaped 1 is the digit.
+_PLACEHOLDER = r"$1$2\1$3\1$2"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -163,8 +167,7 @@ def outline(text: Column) -> Column:
     An outline is valid JSON exactly if the text is, with the same keys and kinds of value. Texts
     share few outlines, so grouping by them spares nearly all parsing.
     """
-    replaced = F.regexp_replace(text, _PLAIN_MEMBER, "${key}${quote}1${point}1${quote}")
-    return F.when(F.is_valid_utf8(text), replaced)
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _PLAIN_MEMBER, _PLACEHOLDER))
 
 
 def explode_fields(frame: DataFrame, text: str) -> DataFrame:
