@@ -15,14 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the non-null columns ``a`` and ``b``. In each pass every node merges into the
     neighbour, or itself, with the least hash. That shrinks any graph, long chains included, by a
     constant factor, so the passes grow with the logarithm of its size (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    "In-database connected component analysis", ICDE 2020). Each order serves for two passes, which
+    is what a star takes to collapse, and the first order is that of the nodes themselves.
     """
     merges: list[tuple[DataFrame, bool]] = []
-    for salt in itertools.count():
+    for number in itertools.count():
         edges = materialize(_without_loops(edges), "edges")
         if edges.isEmpty():
             break
-        merged = materialize(_choose_targets(edges, salt), "merges")
+        merged = materialize(_choose_targets(edges, number // 2), "merges")
         small = fits_broadcast(merged)
         merges.append((merged, small))
         for end in ("a", "b"):
@@ -44,7 +45,8 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, salt: int) -> DataFrame:
     def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("node"))
+        draw = F.xxhash64(F.lit(salt), end) if salt else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
     choices = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("choice")
