@@ -172,7 +172,7 @@ def _part_rows(
         shingles, bounds = ngram_sets(split_words(batch["text"]), similarity.words)
         parts, holder = _fullest_parts(shingles, bounds, similarity)
         order = np.argsort(parts)
-        parts, ids = parts[order].view(np.int64), batch["doc_id"].to_numpy()[holder[order]]
+        parts, ids = parts[order], batch["doc_id"].to_numpy()[holder[order]]
         distinct, counts = np.unique(parts, return_counts=True)
         spread = ranges((counts > 1).astype(np.int64), counts).astype(np.int32)
         yield pa.record_batch({"part": parts, "spread": spread, "doc_id": ids})
@@ -214,7 +214,7 @@ def _fullest_parts(
     entry = entry[chosen]
     number = (chosen - part_bounds[entry]).astype(np.uint64)
     prints = mix(sums[chosen] + number * GOLDEN) * np.uint64(_BANDS)
-    return prints + band[entry].astype(np.uint64), holder[entry]
+    return prints.view(np.int64) + band[entry], holder[entry]
 
 
 def _links(
