@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.labels import is_labelled, on_stairs, tidy_label
 from motionlake.functions.signal import GRAVITY, magnitude, power
-from motionlake.functions.times import DAY, MILLISECOND, MINUTE, SECOND, floor_div, utc_day
+from motionlake.functions.times import DAY, HOUR_MS, MILLISECOND, MINUTE, SECOND, floor_div, utc_day
 from motionlake.operators.aggregates import count_by, greatest_row, top_per_key
-from motionlake.operators.ordering import exact_percentiles
+from motionlake.operators.ordering import exact_percentiles, with_preceding
 from motionlake.operators.selection import having, measured
 from motionlake.operators.timeline import runs, with_nearest, with_previous
 from motionlake.schema import ACTIVITIES, SAMPLE, UNLABELLED
@@ -102,25 +102,35 @@ def top_climbers(readings: DataFrame, count: int = 10) -> DataFrame:
 def daily_intensity(readings: DataFrame) -> DataFrame:
     """Per user and UTC day, the recorded seconds at each of ``INTENSITY_LEVELS``, without labels.
 
-    An epoch's effort is the mean of what its magnitudes exceed gravity by. Of two devices worn at
-    once, the one that moved more counts.
+    An epoch counts for the seconds in which it has a sample. Its effort is the mean of what the
+    samples' magnitudes exceed gravity by, without the greatest, so that a spike lifts no level; an
+    epoch of one sample has none. Of two devices worn at once, the one that moved more counts.
     """
     excess = F.greatest(magnitude() / GRAVITY - 1, F.lit(0.0)) * 1000
     length = EPOCH_SECONDS * SECOND
+    second = F.pmod(floor_div("creation_time", SECOND), F.lit(EPOCH_SECONDS)).cast("int")
+    effort = (F.sum("excess") - F.max("excess")) / (F.count("*") - 1)
+    covered = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), second)))
     epochs = (
         measured(readings, "user_name", *SAMPLE)
+        .groupBy("user_name", *SAMPLE)
+        .agg(F.avg(excess).alias("excess"))
         .groupBy("user_name", "device", floor_div("creation_time", length).alias("epoch"))
-        .agg(F.avg(excess).alias("effort"))
-        .groupBy("user_name", "epoch")
-        .agg(F.max("effort").alias("effort"))
+        .agg(F.when(F.count("*") > 1, effort).alias("effort"), covered.alias("seconds"))
+        .where("effort IS NOT NULL")
     )
-    reached = [F.count_if(F.col("effort") >= start) for start in INTENSITY_LEVELS.values()]
+    epochs = greatest_row(epochs, ["user_name", "epoch"], ["effort", "seconds"])
+    reached = [
+        F.sum(F.when(F.col("effort") >= start, F.col("seconds")).otherwise(0))
+        for start in INTENSITY_LEVELS.values()
+    ]
     seconds = [
-        ((own - higher) * EPOCH_SECONDS).alias(f"{level}_seconds")
+        (own - higher).alias(f"{level}_seconds")
         for level, own, higher in zip(INTENSITY_LEVELS, reached, [*reached[1:], 0])
     ]
+    mean = F.sum(F.col("effort") * F.col("seconds")) / F.sum("seconds")
     days = epochs.groupBy("user_name", utc_day("epoch", DAY // length).alias("day"))
-    return days.agg(*seconds, F.avg("effort").alias("avg_effort_mg"))
+    return days.agg(*seconds, mean.alias("avg_effort_mg"))
 
 
 def _on_foot(readings: DataFrame) -> DataFrame:
@@ -134,12 +144,13 @@ def step_times(readings: DataFrame) -> DataFrame:
     within as long after it. So it must be the first best of its own cell of that length, and
     only that one candidate per cell is checked against the two cells next to it.
     """
+    # Inverting the bits reverses the order of times and, unlike negating, never overflows.
     strong = (
         _on_foot(readings)
         .where(power() > STEP_POWER)
-        .groupBy("device", (-F.col("creation_time")).alias("earliness"))
+        .groupBy("device", F.bitwise_not("creation_time").alias("earliness"))
         .agg(F.max(power()).alias("power"))
-        .withColumn("cell", floor_div(-F.col("earliness"), STEP_SPACING))
+        .withColumn("cell", floor_div(F.bitwise_not("earliness"), STEP_SPACING))
     )
     candidates = greatest_row(strong, ["device", "cell"], ["power", "earliness"]).alias("own")
     next_door = F.explode(F.array(F.col("cell") - 1, F.col("cell") + 1))
@@ -150,7 +161,7 @@ def step_times(readings: DataFrame) -> DataFrame:
         f" AND abs(rival.earliness - own.earliness) <= {STEP_SPACING}"
     )
     unbeaten = candidates.join(rivals, beaten, "left_anti")
-    return unbeaten.select("device", (-F.col("earliness")).alias("creation_time"))
+    return unbeaten.select("device", F.bitwise_not("earliness").alias("creation_time"))
 
 
 def steps(readings: DataFrame) -> DataFrame:
@@ -184,24 +195,27 @@ def cadence(readings: DataFrame, max_pause: int = 2 * SECOND) -> DataFrame:
 
 
 def label_corrections(readings: DataFrame) -> DataFrame:
-    """How often a sample's first label was replaced by another in a resend, and how much later.
+    """How often a resend changed a sample's label from the version before, and how late.
 
-    The longest delay tells for how long results per label have to be taken as provisional.
+    Delays count from the sample's first arrival, so the longest tells for how long results per
+    label have to be taken as provisional. Of labels that arrive together, the greatest counts.
     """
-    version = F.struct("arrival_time", "gt")
-    samples = (
-        having(readings, *SAMPLE, "arrival_time", "gt")
-        .groupBy("creation_time", "device")
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    sample = list(SAMPLE)
+    labelled = having(readings, *sample, "arrival_time", "gt")
+    versions = greatest_row(labelled, [*sample, "arrival_time"], ["gt"]).withColumns(
+        {"version": F.struct("arrival_time", "gt"), "earliness": F.bitwise_not("arrival_time")}
+    )
+    arrival = F.col("arrival_time")
+    linked = with_preceding(
+        versions, sample, floor_div(arrival, HOUR_MS), [arrival], maxima=["version", "earliness"]
     )
-    delay = F.col("last.arrival_time") - F.col("first.arrival_time")
     return (
-        samples.where((F.col("first.gt") != F.col("last.gt")) & (delay > 0))
-        .groupBy(F.col("first.gt").alias("from_gt"), F.col("last.gt").alias("to_gt"))
+        linked.where(F.col("version_before.gt") != F.col("gt"))
+        .groupBy(F.col("version_before.gt").alias("from_gt"), F.col("gt").alias("to_gt"))
         .agg(
-            F.count("*").alias("sample_count"),
+            F.count_distinct(*sample).alias("sample_count"),
             F.count_distinct("device").alias("device_count"),
-            F.max(delay).alias("max_delay_ms"),
+            F.max(F.try_subtract(arrival, F.bitwise_not("earliness_before"))).alias("max_delay_ms"),
         )
     )
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.functions.times import MILLISECOND, SECOND, floor_to
+from motionlake.functions.times import MILLISECOND, SECOND, floor_div, floor_to
 from motionlake.operators.selection import measured
 from motionlake.operators.timeline import OWN, runs, slice_window, sliced
 from motionlake.schema import AXES, SAMPLE
@@ -18,25 +18,30 @@ MAX_SILENCE = 3 * SECOND
 MIN_CONTEXT_SAMPLES = 5
 # Differences below the sensors' noise, in (m/s²)², are no change of motion.
 NOISE_VARIANCE = 0.05
-# Human motion stays within this many m/s² per axis; a reading beyond it is a spike.
+# Human motion stays within this many m/s² per axis. Cuts are judged as if no reading went beyond.
 SPIKE = 25.0
 # A cut needs a contrast of MIN_CONTRAST + CHANCE / samples. CHANCE is Akaike's price for the six
 # further parameters. The floor has to stay below the faintest real change, from walking to stairs.
 MIN_CONTRAST = 0.1
 CHANCE = 12.0
 
-_SUMS = ("samples", *(f"{part}_{axis}" for axis in AXES for part in ("sum", "squares")))
+_CAPPED = tuple(f"capped_{axis}" for axis in AXES)
+_SUMS, _CAPPED_SUMS = (
+    ("samples", *(f"{part}_{axis}" for axis in axes for part in ("sum", "squares")))
+    for axes in (AXES, _CAPPED)
+)
 
 
-def uniform_stretches(readings: DataFrame) -> DataFrame:
+def uniform_stretches(readings: DataFrame, spike: float = SPIKE) -> DataFrame:
     """Split each device's signal into stretches of steady posture and vigour.
 
     At every frame boundary the signal before and after it is described by two normal
     distributions and by one. The contrast is how much better two fit, per sample, so it does not
     depend on the sampling rate. A stretch ends where the contrast peaks, or the device falls
     silent. ``contrast`` is that of the cut which opens it, null at the start of a recording.
+    Only the contrast caps values at ``spike``; means and deviations are those of the real ones.
     """
-    scored = _with_cuts(_frames(readings))
+    scored = _with_cuts(_frames(readings, spike))
     stretches = runs(
         scored.withColumn("opening", F.when(F.col("is_cut"), F.col("contrast"))),
         ["device"],
@@ -58,16 +63,17 @@ def uniform_stretches(readings: DataFrame) -> DataFrame:
     )
 
 
-def _frames(readings: DataFrame) -> DataFrame:
-    low, high = F.lit(-SPIKE), F.lit(SPIKE)
-    limited = [F.avg(F.least(F.greatest(axis, low), high)).alias(axis) for axis in AXES]
-    samples = measured(readings, *SAMPLE).groupBy(*SAMPLE).agg(*limited)
+def _frames(readings: DataFrame, spike: float) -> DataFrame:
+    capped = [F.least(F.greatest(axis, F.lit(-spike)), F.lit(spike)) for axis in AXES]
+    values = dict(zip([*AXES, *_CAPPED], [*AXES, *capped]))
+    means = [F.avg(value).alias(name) for name, value in values.items()]
+    samples = measured(readings, *SAMPLE).groupBy(*SAMPLE).agg(*means)
     return samples.groupBy("device", floor_to("creation_time", FRAME).alias("frame")).agg(
         F.min("creation_time").alias("first"),
         F.max("creation_time").alias("last"),
         F.count("*").alias("samples"),
-        *[F.sum(axis).alias(f"sum_{axis}") for axis in AXES],
-        *[F.sum(F.col(axis) * F.col(axis)).alias(f"squares_{axis}") for axis in AXES],
+        *[F.sum(name).alias(f"sum_{name}") for name in values],
+        *[F.sum(F.col(name) * F.col(name)).alias(f"squares_{name}") for name in values],
     )
 
 
@@ -77,19 +83,20 @@ def _variance(totals: dict[str, Column], axis: str) -> Column:
 
 
 def _with_cuts(frames: DataFrame) -> DataFrame:
-    timeline = slice_window(["device"], "frame")
+    # Frames are counted, not timed, so that looking back from the least time cannot overflow.
+    timeline, context = slice_window(["device"], floor_div("frame", FRAME)), CONTEXT // FRAME
     sides = {
-        "before": timeline.rangeBetween(-CONTEXT, -1),
-        "after": timeline.rangeBetween(0, CONTEXT - 1),
+        "before": timeline.rangeBetween(-context, -1),
+        "after": timeline.rangeBetween(0, context - 1),
     }
     summed = sliced(frames, "frame", before=2 * CONTEXT, after=2 * CONTEXT).withColumns(
-        {f"{side}_{name}": F.sum(name).over(span) for side, span in sides.items() for name in _SUMS}
+        {f"{side}_{n}": F.sum(n).over(span) for side, span in sides.items() for n in _CAPPED_SUMS}
     )
-    before, after = ({name: F.col(f"{side}_{name}") for name in _SUMS} for side in sides)
-    together = {name: before[name] + after[name] for name in _SUMS}
+    before, after = ({name: F.col(f"{side}_{name}") for name in _CAPPED_SUMS} for side in sides)
+    together = {name: before[name] + after[name] for name in _CAPPED_SUMS}
 
     def misfit(totals: dict[str, Column]) -> Column:
-        spreads = [F.log(_variance(totals, axis) + NOISE_VARIANCE) for axis in AXES]
+        spreads = [F.log(_variance(totals, axis) + NOISE_VARIANCE) for axis in _CAPPED]
         return totals["samples"] * reduce(operator.add, spreads)
 
     gain = (misfit(together) - misfit(before) - misfit(after)) / together["samples"]

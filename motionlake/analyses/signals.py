@@ -31,7 +31,7 @@ def window_summaries(readings: DataFrame) -> DataFrame:
 
     ``gt`` is the window's activity if all its labelled readings agree on a known one, else null.
     """
-    # Numbers instead of text keep this a hash aggregate. Unknown labels are -1.
+    # Labels become numbers, -1 if unknown, so only callers that use user or model pay for a sort.
     known = F.lit(list(ACTIVITIES))
     code = F.array_position(known, F.col("gt")).cast("int") - 1
     agreed = F.when(F.min(code) == F.max(code), F.get(known, F.min(code)))
@@ -97,7 +97,8 @@ def resample(
     samples = measured(readings, *SAMPLE).groupBy(*SAMPLE).agg(*[F.avg(a).alias(a) for a in AXES])
     time, earlier = F.col("creation_time"), F.col("previous.creation_time")
     # A sample answers for the grid points since the one before it, or else for its own moment.
-    first, last = floor_div(F.coalesce(earlier, time - 1), step) + 1, floor_div(time, step)
+    last = floor_div(time, step)
+    first = F.coalesce(floor_div(earlier, step) + 1, last + (time % step != 0).cast("long"))
     gridded = (
         with_previous(samples, ["device"], "creation_time", max_gap, AXES)
         .where(first <= last)

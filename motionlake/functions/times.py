@@ -24,8 +24,9 @@ def floor_div(value: Column | str, step: int) -> Column:
 
 
 def floor_to(value: Column | str, step: int) -> Column:
-    """The greatest multiple of the step that is not above the value."""
-    return floor_div(value, step) * step
+    """The greatest multiple of the step that is not above the value, or else the least long."""
+    steps = floor_div(value, step)
+    return F.when(steps < -(2**63 // step), -(2**63)).otherwise(steps * step)
 
 
 def utc_day(time: Column | str = "creation_time", per_day: int = DAY) -> Column:

@@ -141,18 +141,22 @@ FROM (SELECT user_name, {utc_day("creation_time")} AS day, gt,
       FROM readings WHERE user_name IS NOT NULL AND creation_time IS NOT NULL GROUP BY ALL)"""
 
 DAILY_INTENSITY = f"""
+WITH samples AS (
+    SELECT user_name, device, creation_time, avg(greatest({MAGNITUDE} / 9.81 - 1, 0) * 1000) AS excess
+    FROM readings WHERE user_name IS NOT NULL AND {IDENTIFIED} AND {FINITE} GROUP BY ALL),
+epochs AS (
+    SELECT user_name, device, {floor_div("creation_time", 5_000_000_000)} AS epoch,
+           (sum(excess) - max(excess)) / (count(*) - 1) AS effort,
+           count(DISTINCT {floor_div("creation_time", 1_000_000_000)}) AS seconds
+    FROM samples GROUP BY 1, 2, 3 HAVING count(*) > 1
+    QUALIFY row_number() OVER (PARTITION BY user_name, epoch ORDER BY effort DESC, seconds DESC) = 1)
 SELECT user_name, {utc_day("epoch * 5000000000")} AS day,
-       5 * count(*) FILTER (effort < 45) AS sedentary_seconds,
-       5 * count(*) FILTER (effort >= 45 AND effort < 100) AS light_seconds,
-       5 * count(*) FILTER (effort >= 100 AND effort < 430) AS moderate_seconds,
-       5 * count(*) FILTER (effort >= 430) AS vigorous_seconds,
-       avg(effort) AS avg_effort_mg
-FROM (SELECT user_name, epoch, max(effort) AS effort
-      FROM (SELECT user_name, device, {floor_div("creation_time", 5_000_000_000)} AS epoch,
-                   avg(greatest({MAGNITUDE} / 9.81 - 1, 0) * 1000) AS effort
-            FROM readings WHERE user_name IS NOT NULL AND {IDENTIFIED} AND {FINITE} GROUP BY ALL)
-      GROUP BY ALL)
-GROUP BY 1, 2"""
+       CAST(sum(if(effort < 45, seconds, 0)) AS BIGINT) AS sedentary_seconds,
+       CAST(sum(if(effort >= 45 AND effort < 100, seconds, 0)) AS BIGINT) AS light_seconds,
+       CAST(sum(if(effort >= 100 AND effort < 430, seconds, 0)) AS BIGINT) AS moderate_seconds,
+       CAST(sum(if(effort >= 430, seconds, 0)) AS BIGINT) AS vigorous_seconds,
+       sum(effort * seconds) / sum(seconds) AS avg_effort_mg
+FROM epochs GROUP BY 1, 2"""
 
 _ON_FOOT = f"""
 SELECT device, creation_time,
@@ -179,15 +183,15 @@ FROM (SELECT device, creation_time - lag(creation_time) OVER timeline AS gap
 WHERE gap <= 2000000000 GROUP BY device"""
 
 LABEL_CORRECTIONS = f"""
-SELECT from_gt, to_gt, count(*) AS sample_count, count(DISTINCT device) AS device_count,
-       max(delay) AS max_delay_ms
-FROM (SELECT device, first(gt ORDER BY arrival_time, gt) AS from_gt,
-             last(gt ORDER BY arrival_time, gt) AS to_gt,
-             max(arrival_time) - min(arrival_time) AS delay
-      FROM (FROM readings UNION ALL FROM live_readings)
-      WHERE {IDENTIFIED} AND arrival_time IS NOT NULL AND gt IS NOT NULL
-      GROUP BY device, creation_time)
-WHERE from_gt <> to_gt AND delay > 0 GROUP BY from_gt, to_gt"""
+SELECT from_gt, to_gt, count(DISTINCT (device, creation_time)) AS sample_count,
+       count(DISTINCT device) AS device_count, max(delay) AS max_delay_ms
+FROM (SELECT *, lag(to_gt) OVER versions AS from_gt,
+             arrival_time - min(arrival_time) OVER versions AS delay
+      FROM (SELECT device, creation_time, arrival_time, max(gt) AS to_gt
+            FROM (FROM readings UNION ALL FROM live_readings)
+            WHERE {IDENTIFIED} AND arrival_time IS NOT NULL AND gt IS NOT NULL GROUP BY ALL)
+      WINDOW versions AS (PARTITION BY device, creation_time ORDER BY arrival_time))
+WHERE from_gt <> to_gt GROUP BY from_gt, to_gt"""
 
 LABEL_GAP_FILL = f"""
 WITH labelled AS ({labelled_samples("readings", "gt <> 'null'")}),
