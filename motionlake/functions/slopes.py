@@ -1,15 +1,16 @@
-"""The Theil-Sen slope of a short series, found without listing the pairs of its points."""
+"""The exact Theil-Sen slope of a series, in memory that is far below the number of its pairs."""
 
-from bisect import bisect_left
-from collections.abc import Sequence
-from fractions import Fraction
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SLOPES_AT_ONCE = 1_000_000
 
-def median_slope(times: Column, values: Column) -> Column:
+
+def median_slope(times: Column, values: Column, at_once: int = SLOPES_AT_ONCE) -> Column:
     """The median slope over all pairs of points, from two integer arrays in rising, distinct
     times. Null for a single point.
     """
@@ -17,42 +18,41 @@ def median_slope(times: Column, values: Column) -> Column:
     @F.pandas_udf("double")
     def slopes(all_times: pd.Series, all_values: pd.Series) -> pd.Series:
         series = zip(all_times, all_values)
-        return pd.Series([_median(t.tolist(), v.tolist()) for t, v in series], dtype=float)
+        medians = [_median(t.astype(float), v.astype(float), at_once) for t, v in series]
+        return pd.Series(medians, dtype=float)
 
     return slopes(times, values)
 
 
-def _median(times: Sequence[int], values: Sequence[int]) -> float | None:
-    pairs = len(times) * (len(times) - 1) // 2
-    middle = {(pairs + 1) // 2, pairs // 2 + 1}
-    return float(sum(_select(times, values, n) for n in middle) / len(middle)) if pairs else None
-
+def _slopes(times: np.ndarray, values: np.ndarray, at_once: int) -> Iterator[np.ndarray]:
+    """The slopes of all pairs, in blocks of about ``at_once``."""
+    rows = max(1, at_once // len(times))
+    for first in range(0, len(times) - 1, rows):
+        run = times[first + 1 :] - times[first : first + rows, None]
+        rise = values[first + 1 :] - values[first : first + rows, None]
+        yield rise[run > 0] / run[run > 0]
 
-def _select(times: Sequence[int], values: Sequence[int], place: int) -> Fraction:
-    """The slope at a place in ascending order, by bisection in exact arithmetic.
 
-    Slopes are fractions over at most the time span, so a grid finer than 1 / (2 * span²) leaves
-    only one of them near the point where the count of smaller slopes reaches the place.
+def _median(times: np.ndarray, values: np.ndarray, at_once: int) -> float | None:
+    """Random pairs tell between which slopes the median most likely lies. One pass counts the
+    slopes up to each end and keeps only those between; if it missed, the ends are widened.
     """
-    span = times[-1] - times[0]
-    grid = 2 * span * span + 1
-    high = (max(values) - min(values)) * grid
-    low = -high - 1
-    while high - low > 1:
-        tried = (low + high) // 2
-        if _falls([value * grid - tried * time for time, value in zip(times, values)]) >= place:
-            high = tried
-        else:
-            low = tried
-    return Fraction(high, grid).limit_denominator(span)
-
-
-def _falls(heights: Sequence[int]) -> int:
-    """The number of pairs whose later height is not above the earlier one."""
-    seen: list[int] = []
-    count = 0
-    for height in heights:
-        place = bisect_left(seen, height)
-        count += len(seen) - place
-        seen.insert(place, height)
-    return count
+    pairs = len(times) * (len(times) - 1) // 2
+    if pairs <= at_once:
+        return np.median(np.concatenate([*_slopes(times, values, at_once)])) if pairs else None
+    a, b = np.random.default_rng(0).integers(len(times), size=(2, round(pairs ** (2 / 3))))
+    a, b = a[a != b], b[a != b]
+    drawn = np.sort(np.append((values[a] - values[b]) / (times[a] - times[b]), [-np.inf, np.inf]))
+    middle, margin = np.array([(pairs - 1) // 2, pairs // 2]), 2 * int(np.sqrt(len(drawn)))
+    while True:
+        low, high = drawn.take(len(drawn) // 2 + np.array([-margin, margin]), mode="clip")
+        below, at_low, up_to_high, between = 0, 0, 0, []
+        for block in _slopes(times, values, at_once):
+            below += np.count_nonzero(block < low)
+            at_low += np.count_nonzero(block == low)
+            up_to_high += np.count_nonzero(block <= high)
+            between.append(block[(block > low) & (block < high)])
+        if below <= middle[0] and middle[1] < up_to_high:
+            known = np.sort(np.concatenate([[low], *between, [high]]))
+            return known.take(middle - below - at_low + 1, mode="clip").mean()
+        margin *= 2

@@ -2,6 +2,7 @@
 
 Space is cut into cells that hold equally many corpus points. A query searches its own cell
 first, which bounds how far its neighbours can be, and then only the cells within that distance.
+A cell that holds too many points, as all do once the tree is at its depth, is searched in pieces.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.operators.aggregates import top_per_key
-from motionlake.operators.joins import cogroup_in_shards
+from motionlake.operators.joins import cogroup_in_shards, lookup_join
 from motionlake.storage.scratch import materialize
 
 CELL_POINTS = 2_048
@@ -23,6 +24,8 @@ SHARD_QUERIES = 50_000
 SAMPLE_PER_CELL = 16
 MAX_DEPTH = 18
 DISTANCES_AT_ONCE = 2_000_000
+# A piece holds about this many times the points that a cell is meant to have, at most.
+CROWDING = 4
 
 
 @dataclass(frozen=True)
@@ -36,14 +39,13 @@ class Cells:
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
         axis, cut = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
-        members = {1: sample}
-        for box in range(1, 2**depth):
-            points = members.pop(box)
-            if len(points):
-                axis[box] = points.var(axis=0).argmax()
-                cut[box] = np.median(points[:, axis[box]])
-            above = points[:, axis[box]] > cut[box]
-            members[2 * box], members[2 * box + 1] = points[~above], points[above]
+        points, box = pd.DataFrame(sample), np.ones(len(sample), dtype=int)
+        for _ in range(depth if len(sample) else 0):
+            spreads = points.groupby(box).var(ddof=0)
+            axis[spreads.index] = spreads.to_numpy().argmax(axis=1)
+            along = sample[np.arange(len(sample)), axis[box]]
+            cut[spreads.index] = pd.Series(along).groupby(box).median()
+            box = 2 * box + (along > cut[box])
         return cls(depth, axis, cut)
 
     def home(self, points: np.ndarray) -> np.ndarray:
@@ -76,6 +78,7 @@ def nearest_neighbours(
     vector: Sequence[str],
     count: int,
     cell_points: int = CELL_POINTS,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """For each query, the ``count`` nearest corpus rows by Euclidean distance, ties in any order.
 
@@ -87,8 +90,19 @@ def nearest_neighbours(
     distinct = top_per_key(corpus, vector, [F.col(name) for name in identity], count)
     corpus = materialize(distinct.select(*identity, *vector).toDF(*matches, *vector), "corpus")
     queries = materialize(queries.select(*identity, *vector), "queries")
-    cells = _fit_cells(corpus.select(*vector), cell_points)
-    placed = corpus.withColumn("cell", _home_cell(cells, vector))
+    cells = _fit_cells(corpus.select(*vector), cell_points, max_depth)
+    placed = materialize(corpus.withColumn("cell", _home_cell(cells, vector)), "cells")
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (CROWDING * cell_points)).alias("pieces"))
+    crowded = sizes.where("pieces > 1")
+
+    def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
+        """Cells are renumbered so that each piece is one. There are few enough to broadcast."""
+        counted = lookup_join(rows, crowded, ["cell"], "left", small=True, null_keys=False)
+        numbered = counted.fillna({"pieces": 1}).withColumn("piece", piece)
+        cell = F.col("cell") + F.col("piece") * 2 ** (cells.depth + 1)
+        return numbered.withColumn("cell", cell).drop("pieces", "piece")
+
+    placed = in_pieces(placed, F.pmod(F.xxhash64(*matches), "pieces"))
 
     def search(probes: DataFrame) -> DataFrame:
         def in_cell(asking: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
@@ -103,11 +117,14 @@ def nearest_neighbours(
         fields = queries.select(*identity).schema.fields + corpus.select(*matches).schema.fields
         columns = [f"{field.name} {field.dataType.simpleString()}" for field in fields]
         schema = ", ".join([*columns, "distance double"])
+        probes = in_pieces(probes, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         return cogroup_in_shards(probes, placed, "cell", identity, SHARD_QUERIES, in_cell, schema)
 
     at_home = {"cell": _home_cell(cells, vector), "radius": F.lit(math.inf)}
+    nearest_first = [F.col(name) for name in ("distance", *matches)]
     found = search(queries.withColumns(at_home))
     if cells.depth:
+        found = top_per_key(found, identity, nearest_first, count).drop("position")
         found = materialize(found, "home-matches")
         radii = found.groupBy(*identity).agg(
             F.when(F.count("*") == count, F.max("distance")).alias("radius")
@@ -115,14 +132,13 @@ def nearest_neighbours(
         bounded = queries.join(radii, list(identity), "left").fillna({"radius": math.inf})
         probes = bounded.withColumn("cell", F.explode(_other_cells(cells, vector)))
         found = found.unionByName(search(materialize(probes, "probes")))
-    nearest_first = [F.col(name) for name in ("distance", *matches)]
     best = top_per_key(found, identity, nearest_first, count)
     return best.select(*identity, "position", *matches, "distance")
 
 
-def _fit_cells(points: DataFrame, cell_points: int) -> Cells:
+def _fit_cells(points: DataFrame, cell_points: int, max_depth: int) -> Cells:
     total = points.count()
-    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, total / cell_points))))
+    depth = min(max_depth, math.ceil(math.log2(max(1, total / cell_points))))
     if depth == 0:
         return Cells.fit(np.empty((0, len(points.columns))), depth)
     wanted = SAMPLE_PER_CELL * 2**depth

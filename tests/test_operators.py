@@ -203,8 +203,8 @@ def test_components_follow_long_chains_and_stars(spark):
     assert sorted(members.values(), key=len) == sorted(expected, key=len)
 
 
-@pytest.mark.parametrize("corpus_size", [0, 3, 900])
-def test_the_neighbour_join_is_exact(spark, monkeypatch, corpus_size):
+@pytest.mark.parametrize("corpus_size, max_depth", [(0, 18), (3, 18), (900, 18), (900, 2)])
+def test_the_neighbour_join_is_exact(spark, monkeypatch, corpus_size, max_depth):
     monkeypatch.setattr(neighbours, "SHARD_QUERIES", 40)
     rng = np.random.default_rng(4)
     corpus, queries = rng.normal(size=(corpus_size, 3)), rng.normal(size=(240, 3))
@@ -215,7 +215,7 @@ def test_the_neighbour_join_is_exact(spark, monkeypatch, corpus_size):
         rows = [(place, *point) for place, point in enumerate(points.tolist())]
         return small_frame(spark, rows, "id long, a double, b double, c double")
 
-    found = nearest_neighbours(frame(queries), frame(corpus), ["id"], list("abc"), 5, cell_points=8)
+    found = nearest_neighbours(frame(queries), frame(corpus), ["id"], list("abc"), 5, 8, max_depth)
     rows = rows_of(found)
     distances = np.linalg.norm(queries[:, None] - corpus[None], axis=2)
     expected = [
@@ -229,7 +229,8 @@ def test_the_neighbour_join_is_exact(spark, monkeypatch, corpus_size):
     assert len({(query, match) for query, _, match, _ in rows}) == len(rows)
 
 
-def test_the_median_slope_is_that_of_all_pairs(spark):
+@pytest.mark.parametrize("at_once", [20, 10**6])
+def test_the_median_slope_is_that_of_all_pairs(spark, at_once):
     rng, series = random.Random(5), []
     for length in [1, 2, 3, 4, 5, 8, 13, 60] * 3:
         times = sorted(rng.sample(range(-50, 700), length))
@@ -242,5 +243,5 @@ def test_the_median_slope_is_that_of_all_pairs(spark):
         slopes = [(v2 - v1) / (t2 - t1) for (t1, v1), (t2, v2) in pairs]
         return statistics.median(slopes) if slopes else None
 
-    actual = rows_of(frame.select("t", "v", median_slope(F.col("t"), F.col("v"))))
+    actual = rows_of(frame.select("t", "v", median_slope(F.col("t"), F.col("v"), at_once)))
     assert_same_rows(actual, [(*points, brute_force(*points)) for points in series])
