@@ -1,5 +1,7 @@
 """Making messages from files and tables, reading them, and auditing a topic."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
@@ -12,7 +14,7 @@ from motionlake.functions.json_text import (
     trimmed,
 )
 from motionlake.functions.labels import on_stairs
-from motionlake.operators.aggregates import greatest_row
+from motionlake.operators.aggregates import count_by, greatest_row
 from motionlake.operators.codec import (
     decode,
     decode_identified,
@@ -22,6 +24,7 @@ from motionlake.operators.codec import (
     was_not_text,
 )
 from motionlake.schema import READING_JSON
+from motionlake.session import small_frame
 
 POSITION = ("partition_id", "msg_offset")
 PARTITION = ("topic", "partition_id")
@@ -202,6 +205,24 @@ def group_position(commits: DataFrame, group: str, topic: str) -> dict[int, int]
     return dict(latest_commits(own).select("partition_id", "next_offset").collect())
 
 
+def group_progress(
+    messages: DataFrame, read: DataFrame, before: Mapping[int, int], after: Mapping[int, int]
+) -> DataFrame:
+    """Per partition of one topic: a group's positions around a run, what it read and what is left."""
+    rows = [(part, before.get(part), offset) for part, offset in after.items()]
+    columns = "partition_id long, old_offset long, new_offset long"
+    positions = small_frame(messages.sparkSession, rows, columns)
+    unread = F.coalesce(F.col("msg_offset") >= F.col("new_offset"), F.lit(True))
+    placed = messages.join(F.broadcast(positions), "partition_id", "left")
+    lags = placed.groupBy("partition_id").agg(F.count_if(unread).alias("lag_after"))
+    return (
+        positions.join(lags, "partition_id", "full")
+        .join(count_by(read, ["partition_id"], "read_count"), "partition_id", "left")
+        .fillna(0, ["read_count", "lag_after"])
+        .select("partition_id", "old_offset", "read_count", "new_offset", "lag_after")
+    )
+
+
 def group_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How many messages each group has still to read per partition, and how old the oldest is.
 

@@ -8,6 +8,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from motionlake.session import open_session
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Edge, FileTopic, KafkaTopic, Topic
 from motionlake.storage.tables import SnapshotTable
-from motionlake.streaming import feed_jobs, merge_jobs, timeline_jobs, topic_jobs
+from motionlake.streaming import feed_jobs, landing_jobs, merge_jobs, timeline_jobs, topic_jobs
 from motionlake.streaming.job import DRAIN, ONGOING, Job, Running
 from motionlake.streaming.monitor import Monitor, result_sizes, run_together
 
@@ -84,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_settings(monitor)
     _add_topic_settings(monitor, required=False)
     monitor.add_argument("--files-per-batch", type=int, default=1, metavar="N")
-    monitor.add_argument("--schema", metavar="PATH", help="the table that `infer` stored")
+    monitor.add_argument("--schema", metavar="PATH", help="a table that `infer` stored (default: infer once)")
     monitor.add_argument(
         "--topic-start", type=Edge, default=Edge.LATEST, metavar="{earliest,latest}"
     )
@@ -109,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     summarise = command("summarise", _summarise)
     _add_job_settings(summarise)
     _add_topic_settings(summarise, required=True)
+    summarise.add_argument("--group", help="a consumer group to go on from, and to commit to")
 
     run = command("run", _run)
     run.add_argument("plan", choices=available_plans(), metavar="PLAN")
@@ -129,6 +131,9 @@ def _add_folder_setting(
 
 def _add_job_settings(parser: argparse.ArgumentParser) -> None:
     _add_folder_setting(parser, "--home", HOME_VARIABLE, "the folder for positions and results")
+    parser.add_argument(
+        "--state-partitions", type=int, metavar="N", help="fixed for good by a job's first start"
+    )
     parser.add_argument(
         "--follow",
         dest="trigger",
@@ -145,12 +150,29 @@ def _add_topic_settings(parser: argparse.ArgumentParser, required: bool):
     where.add_argument("--servers", metavar="HOST:PORT", help="Kafka's bootstrap servers")
     where.add_argument("--message-files", metavar="PATH", help="message files instead of Kafka")
     parser.add_argument("--topic", default=READINGS_TOPIC)
+    parser.add_argument(
+        "--client-setting",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="for Kafka's clients, such as security.protocol=SSL; may be repeated",
+    )
+    parser.add_argument("--messages-per-batch", type=int, metavar="N", help="from Kafka")
     return where
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic | None:
     if options.servers:
-        return KafkaTopic(spark, options.servers, options.topic)
+        settings, limit = dict(options.client_setting), options.messages_per_batch
+        return KafkaTopic(spark, options.servers, options.topic, settings, limit)
     return FileTopic(spark, options.message_files, options.topic) if options.message_files else None
 
 
@@ -171,11 +193,19 @@ def _shutdown_request() -> Iterator[threading.Event]:
 def _monitor(options: argparse.Namespace) -> None:
     """Run all standing analyses of the landing folder and the topic side by side."""
     spark = open_session()
-    stored = options.schema and SnapshotTable(spark, options.schema).read()
-    schema = to_schema(stored) if stored else READING_JSON
-    folder = LandingFolder(spark, options.data, schema, files_per_batch=options.files_per_batch)
-    topic = _topic(spark, options)
-    monitor = Monitor(folder, topic, options.home, options.trigger, options.topic_start)
+    folder = LandingFolder(spark, options.data, files_per_batch=options.files_per_batch)
+    if options.schema:
+        folder = replace(folder, schema=to_schema(SnapshotTable(spark, options.schema).read()))
+    else:
+        folder = landing_jobs.freeze_schema(folder, f"{options.home}/fields", READING_JSON)
+    monitor = Monitor(
+        folder,
+        _topic(spark, options),
+        options.home,
+        options.trigger,
+        options.topic_start,
+        options.state_partitions,
+    )
     with _shutdown_request() as shutdown:
         result_sizes(monitor.run(shutdown)).show(truncate=False)
 
@@ -200,7 +230,9 @@ def _watch(options: argparse.Namespace) -> None:
 
     starters = dict.fromkeys(options.jobs, start)
     with _shutdown_request() as shutdown:
-        jobs = run_together(starters, options.home, options.trigger, shutdown)
+        jobs = run_together(
+            starters, options.home, options.trigger, shutdown, options.state_partitions
+        )
     result_sizes(jobs).show(truncate=False)
 
 
@@ -232,7 +264,10 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _summarise(options: argparse.Namespace) -> None:
     """Append each unread message's position, user, activity and device to a table."""
-    starters = {"topic_summary": partial(topic_jobs.start_summary, _topic(open_session(), options))}
+    start = topic_jobs.start_summary
+    if options.group:
+        start = partial(topic_jobs.start_group_summary, group=options.group)
+    starters = {"topic_summary": partial(start, _topic(open_session(), options))}
     with _shutdown_request() as shutdown:
         jobs = run_together(starters, options.home, options.trigger, shutdown)
     jobs["topic_summary"].result().show()

@@ -228,7 +228,7 @@ def trigger_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and rows per batch when a batch admits twenty files."""
-    batches = file_intake_log(spark, data_dir, FEW_FILES).groupBy("batch_id")
+    batches = file_intake_log(spark, data_dir, FEW_FILES, listed_only=False).groupBy("batch_id")
     return batches.agg(F.count("*").alias("file_count"), F.sum("input_rows").alias("input_rows"))
 
 
@@ -257,7 +257,7 @@ def concurrent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count after every batch of twenty files."""
     job = Job.fresh(spark, "result_snapshots")
-    with Dataset(spark, data_dir).landing_replay(listed_only=True, whole_files=True) as replay:
+    with Dataset(spark, data_dir).landing_replay(in_order=True) as replay:
         replay.land(replay.waiting)
         folder = replay.folder(files_per_batch=FEW_FILES)
         return landing_jobs.start_count_snapshots(folder, job).wait()

@@ -1,14 +1,14 @@
 """What the building-block plans return, in DuckDB's SQL."""
 
 from motionlake.plans.history_sql import HISTORICAL_MEANS
-from motionlake.plans.landing_sql import FILE_INTAKE_LOG, LANDING_SCHEMA_INFER
+from motionlake.plans.landing_sql import LANDING_SCHEMA_INFER
 from motionlake.plans.sql_parts import (
     AXIS_MEANS,
     COLUMNS,
     DATA_FILE,
+    FILES,
     GROUPING_ID,
     LINES,
-    LISTED,
     MESSAGES,
     STAIRS,
     SWITCH_OVER,
@@ -99,9 +99,9 @@ SELECT gt, count(*) AS count, (SELECT count(*) - 1 FROM waves) AS batch_id
 FROM landed GROUP BY gt"""
 
 BATCH_SIZES = f"""
-SELECT batch_id // 20 AS batch_id, count(*) AS file_count,
-       CAST(sum(input_rows) AS BIGINT) AS input_rows
-FROM ({FILE_INTAKE_LOG}) GROUP BY 1"""
+WITH {LINES}, {FILES}
+SELECT place // 20 AS batch_id, count(DISTINCT file_name) AS file_count, count(text) AS input_rows
+FROM files LEFT JOIN landed USING (file_name) GROUP BY 1"""
 
 CONCURRENT_RESULT_SIZES = f"""
 SELECT 'counts' AS query_name, count(*) AS result_rows FROM ({LIVE_COUNTS})
@@ -109,8 +109,8 @@ UNION ALL SELECT 'stairs', count(*) FROM ({LIVE_STAIRS})
 UNION ALL SELECT 'cube', count(*) FROM ({LIVE_CUBE})"""
 
 COUNTS_AFTER_EACH_BATCH = f"""
-WITH {LINES}, {LISTED}
+WITH {LINES}, {FILES}
 SELECT gt, count(*) AS count, batch_id
-FROM landed JOIN listed USING (file_name)
-JOIN (SELECT DISTINCT place // 20 AS batch_id FROM listed) ON place // 20 <= batch_id
+FROM landed JOIN files USING (file_name)
+JOIN (SELECT DISTINCT place // 20 AS batch_id FROM files) ON place // 20 <= batch_id
 GROUP BY gt, batch_id"""

@@ -13,48 +13,70 @@ from motionlake.plans import SWITCH_OVER
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.landing import LandingFolder, is_visible
 from motionlake.sources.topics import Edge
+from motionlake.storage.committed import CommittedReadings
 from motionlake.storage.scratch import fresh_path, materialize
 from motionlake.storage.tables import SnapshotTable
 from motionlake.streaming import landing_jobs
 from motionlake.streaming.job import ONGOING, Job
 from motionlake.streaming.monitor import Monitor, result_sizes
+from motionlake.streaming.progress import IntakeMeter
 
+# A recording's files all wait at once, so by default a batch takes many of them.
+BACKLOG_FILES = 64
 
-def _backlog_batch(spark: SparkSession) -> int:
-    """A recording's files all wait at once, so a batch takes enough to keep every core busy."""
-    return max(64, 8 * spark.sparkContext.defaultParallelism)
 
+def replayed_folder(
+    spark: SparkSession, data_dir: str, files_per_batch: int = BACKLOG_FILES
+) -> AbstractContextManager[LandingFolder]:
+    return Dataset(spark, data_dir).landing_folder(files_per_batch=files_per_batch)
 
-def replayed_folder(spark: SparkSession, data_dir: str) -> AbstractContextManager[LandingFolder]:
-    return Dataset(spark, data_dir).landing_folder(files_per_batch=_backlog_batch(spark))
 
-
-def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_counts(
+    spark: SparkSession, data_dir: str, files_per_batch: int = BACKLOG_FILES
+) -> DataFrame:
     """Readings per activity label, counted as the files come in."""
     job = Job.fresh(spark, "activity_counts")
-    with replayed_folder(spark, data_dir) as folder:
+    with replayed_folder(spark, data_dir, files_per_batch) as folder:
         return landing_jobs.start_activity_counts(folder, job).wait()
 
 
-def stairs_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stairs_readings(
+    spark: SparkSession, data_dir: str, files_per_batch: int = BACKLOG_FILES
+) -> DataFrame:
     """The readings whose label mentions stairs, with their model and times."""
     job = Job.fresh(spark, "stairs_readings")
-    with replayed_folder(spark, data_dir) as folder:
+    with replayed_folder(spark, data_dir, files_per_batch) as folder:
         return landing_jobs.start_stairs_readings(folder, job).wait()
 
 
-def model_activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_activity_cube(
+    spark: SparkSession, data_dir: str, files_per_batch: int = BACKLOG_FILES
+) -> DataFrame:
     """Mean acceleration by activity and device model, by each alone and overall."""
     job = Job.fresh(spark, "model_activity_cube")
-    with replayed_folder(spark, data_dir) as folder:
+    with replayed_folder(spark, data_dir, files_per_batch) as folder:
         return landing_jobs.start_activity_cube(folder, job).wait()
 
 
-def live_vs_history(spark: SparkSession, data_dir: str, start: datetime = SWITCH_OVER) -> DataFrame:
+def inferred_schema_cube(
+    spark: SparkSession, data_dir: str, files_per_batch: int = BACKLOG_FILES
+) -> DataFrame:
+    """Means of every numeric field that inference finds, by activity and model with subtotals."""
+    job = Job.fresh(spark, "inferred_schema_cube")
+    with replayed_folder(spark, data_dir, files_per_batch) as folder:
+        return landing_jobs.start_inferred_cube(folder, job).wait()
+
+
+def live_vs_history(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = SWITCH_OVER,
+    files_per_batch: int = BACKLOG_FILES,
+) -> DataFrame:
     """Mean acceleration over all files, beside the means of those that were there at the start."""
     job = Job.fresh(spark, "live_vs_history")
     with Dataset(spark, data_dir).landing_replay() as replay:
-        folder = replay.folder(files_per_batch=_backlog_batch(spark))
+        folder = replay.folder(files_per_batch=files_per_batch)
         replay.land(replay.modified_before(start))
         landing_jobs.freeze_history(folder, job)
         replay.land(replay.waiting)
@@ -62,17 +84,19 @@ def live_vs_history(spark: SparkSession, data_dir: str, start: datetime = SWITCH
 
 
 def activity_counts_ongoing(
-    spark: SparkSession, data_dir: str, stop: datetime = SWITCH_OVER
+    spark: SparkSession,
+    data_dir: str,
+    stop: datetime = SWITCH_OVER,
+    files_per_batch: int = BACKLOG_FILES,
 ) -> DataFrame:
     """The standing count, stopped once and resumed: each run's totals and the rows that it read."""
-    job = Job.fresh(spark, "activity_counts_ongoing", trigger=ONGOING)
-    runs, counted = [], 0
-    with Dataset(spark, data_dir).landing_replay() as replay:
-        folder = replay.folder(files_per_batch=_backlog_batch(spark))
+    job, runs = Job.fresh(spark, "activity_counts_ongoing", trigger=ONGOING), []
+    with Dataset(spark, data_dir).landing_replay() as replay, IntakeMeter(spark) as meter:
+        folder = replay.folder(files_per_batch=files_per_batch)
         for run in replay.in_two_loads(stop):
-            counts = materialize(landing_jobs.start_activity_counts(folder, job).finish(), "counts")
-            before, counted = counted, counts.select(F.sum("count")).first()[0] or 0
-            run_rows = F.lit(counted - before).cast("long").alias("run_rows")
+            running = landing_jobs.start_activity_counts(folder, job)
+            counts = materialize(running.finish(), "counts")
+            run_rows = F.lit(meter.rows_read(running.query)).cast("long").alias("run_rows")
             runs.append(counts.select(F.lit(run).alias("run"), "*", run_rows))
     return reduce(DataFrame.unionByName, runs)
 
@@ -101,18 +125,22 @@ def activity_count_snapshots(spark: SparkSession, data_dir: str, snapshots: int
     return reduce(DataFrame.unionByName, taken)
 
 
-def file_intake_log(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def file_intake_log(
+    spark: SparkSession, data_dir: str, files_per_batch: int = 1, listed_only: bool = True
+) -> DataFrame:
     """The listed files taken in one per batch, oldest first, with the rows that each brought."""
-    with Dataset(spark, data_dir).landing_replay(listed_only=True, whole_files=True) as replay:
+    with Dataset(spark, data_dir).landing_replay(listed_only, in_order=True) as replay:
         replay.land(replay.waiting)
         folder = replay.folder(files_per_batch=files_per_batch)
         return landing_jobs.start_intake_log(folder, Job.fresh(spark, "file_intake_log")).wait()
 
 
-def activity_monitor_app(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_monitor_app(
+    spark: SparkSession, data_dir: str, files_per_batch: int = BACKLOG_FILES
+) -> DataFrame:
     """All of the monitor's analyses at once, and the size of each one's result."""
     topic, home = Dataset(spark, data_dir).topic(), fresh_path(spark, "monitor")
-    with replayed_folder(spark, data_dir) as folder:
+    with replayed_folder(spark, data_dir, files_per_batch) as folder:
         return result_sizes(Monitor(folder, topic, home, topic_start=Edge.EARLIEST).run())
 
 
@@ -145,3 +173,11 @@ def landing_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = ("landing_files", "commit_manifests", "landing_lines")
     return landing.audit_manifests(*map(data.table, tables))
+
+
+def committed_folder_sync(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The readings per label that each commit added to the table at ``path``, withdrew and left."""
+    data = Dataset(spark, data_dir)
+    table = CommittedReadings(spark, path or fresh_path(spark, "committed_readings"))
+    table.sync(data.table("commit_manifests"), data.table("landing_lines"))
+    return table.history()

@@ -128,3 +128,36 @@ SELECT file_name, manifest_name,
 FROM verdicts FULL JOIN landing_files USING (file_name)
 LEFT JOIN (SELECT file_name, count(*) AS line_count FROM landing_lines GROUP BY 1) USING (file_name)
 WHERE manifest_name IS NOT NULL OR {VISIBLE}"""
+
+INFERRED_SCHEMA_CUBE = f"""
+WITH {LINES},
+measures AS (
+    SELECT field_name FROM ({LANDING_SCHEMA_INFER})
+    WHERE data_type IN ('bigint', 'double')
+      AND field_name NOT IN ('Arrival_Time', 'Creation_Time', 'Index', 'gt', 'Model')),
+numbers AS (
+    SELECT gt, model, field_name, TRY_CAST(list_last(list(entry.value ORDER BY entry.id)
+               FILTER (entry.key = field_name))::VARCHAR AS DOUBLE) AS number
+    FROM (SELECT *, row_number() OVER () AS line FROM landed) AS objects
+    LEFT JOIN json_each(objects.doc) AS entry ON true, measures
+    GROUP BY line, gt, model, field_name)
+SELECT gt, model, {GROUPING_ID}, field_name, count(number) AS value_count, avg(number) AS avg_value
+FROM numbers GROUP BY field_name, CUBE (gt, model)"""
+
+COMMITTED_FOLDER_SYNC = f"""
+WITH {LINES},
+manifests AS (
+    SELECT *, row_number() OVER (ORDER BY written_at, manifest_name) AS place FROM commit_manifests),
+states AS (
+    SELECT manifest_name, place, file_name,
+           CASE WHEN list_contains(removed_files, file_name) THEN false
+                WHEN list_contains(added_files, file_name) THEN true END AS said
+    FROM manifests, (SELECT DISTINCT file_name FROM landed)),
+held AS (
+    SELECT *, coalesce(last_value(said IGNORE NULLS) OVER turns, false) AS now
+    FROM states WINDOW turns AS (PARTITION BY file_name ORDER BY place)),
+changes AS (
+    SELECT *, lag(now, 1, false) OVER (PARTITION BY file_name ORDER BY place) AS was FROM held)
+SELECT manifest_name, gt, count(*) FILTER (now AND NOT was) AS added_count,
+       count(*) FILTER (was AND NOT now) AS removed_count, count(*) FILTER (now) AS reading_count
+FROM changes JOIN landed USING (file_name) WHERE now OR was GROUP BY manifest_name, gt"""

@@ -56,8 +56,7 @@ def baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with the feed merged in: each reading once, in its latest version."""
     data, job = Dataset(spark, data_dir), Job.fresh(spark, "history_upsert")
-    store = merge_jobs.HistoryStore(spark, job.path("history"))
-    return merge_jobs.start_history_upsert(data.live_stream(), data.history(), store, job).wait()
+    return merge_jobs.start_history_upsert(data.live_stream(), data.history(), job).wait()
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

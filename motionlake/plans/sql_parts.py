@@ -72,6 +72,13 @@ listed AS (
     SELECT file_name, row_number() OVER (ORDER BY modified_at, file_name) - 1 AS place
     FROM landing_files WHERE {VISIBLE})"""
 
+# The same for all visible files; those that the listing lacks land last.
+FILES = f"""
+files AS (
+    SELECT file_name, row_number() OVER (ORDER BY modified_at NULLS LAST, file_name) - 1 AS place
+    FROM landing_files FULL JOIN (SELECT DISTINCT file_name FROM landing_lines) USING (file_name)
+    WHERE {VISIBLE})"""
+
 # The messages of all topics, and those of the readings' topic.
 MESSAGES = f"""
 all_messages AS ({_decoded("SELECT *, TRY(decode(msg_value)) AS text FROM topic_messages")}),

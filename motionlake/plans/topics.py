@@ -1,5 +1,6 @@
 """Plans on the message path: from files and tables to a topic, and from a topic to tables."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from motionlake.plans import SWITCH_OVER
 from motionlake.schema import DATA_FILES, READING, READINGS_TOPIC, STAIRS_TOPIC, SUMMARY_GROUP
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
+from motionlake.sources.replay import in_batches
 from motionlake.sources.topics import Edge, FileTopic, Start
 from motionlake.storage.location import Location
 from motionlake.storage.scratch import fresh_path
@@ -88,6 +90,22 @@ def topic_group_resume(spark: SparkSession, data_dir: str, group: str = SUMMARY_
     return topic_jobs.start_summary(data.topic(), job, position).wait().drop("topic")
 
 
+def topic_group_commit(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = SUMMARY_GROUP,
+    messages_per_batch: int = 1_000_000,
+) -> DataFrame:
+    """A group's backlog worked off and committed: its positions before and after, and the lag."""
+    data, job = Dataset(spark, data_dir), Job.fresh(spark, "topic_group_commit")
+    # The recording stays as it is, so the commits go to a copy of its log.
+    data.table("group_commits").write.parquet(job.path("commits"))
+    topic = replace(in_batches(data.topic(), messages_per_batch), commit_log=job.path("commits"))
+    before = topic.position(group)
+    summary = topic_jobs.start_group_summary(topic, job, group).wait()
+    return messages.group_progress(topic.read(), summary, before, topic.position(group))
+
+
 def topic_to_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as a typed table of readings; unreadable messages go to a quarantine."""
     topic, job = Dataset(spark, data_dir).topic(), Job.fresh(spark, "topic_to_readings")

@@ -123,3 +123,16 @@ SELECT group_name, topic, partition_id, next_offset, max(msg_offset) + 1 AS end_
 FROM seats LEFT JOIN positions USING (group_name, topic, partition_id)
 LEFT JOIN topic_messages USING (topic, partition_id)
 GROUP BY group_name, topic, partition_id, next_offset"""
+
+TOPIC_GROUP_COMMIT = """
+WITH saved AS (
+    SELECT partition_id, last(next_offset ORDER BY committed_at, next_offset) AS old_offset
+    FROM group_commits WHERE group_name = 'activity_consumer_group' AND topic = 'activity-data'
+    GROUP BY partition_id),
+placed AS (
+    SELECT *, msg_offset >= coalesce(old_offset, msg_offset) AS is_read
+    FROM (FROM topic_messages WHERE topic = 'activity-data') FULL JOIN saved USING (partition_id))
+SELECT partition_id, old_offset, count(*) FILTER (is_read) AS read_count,
+       coalesce(max(msg_offset) FILTER (is_read) + 1, old_offset) AS new_offset,
+       CAST(0 AS BIGINT) AS lag_after
+FROM placed GROUP BY partition_id, old_offset"""

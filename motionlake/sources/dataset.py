@@ -41,8 +41,9 @@ class Dataset:
     def live(self) -> DataFrame:
         return self.table("live_readings")
 
-    def live_stream(self) -> DataFrame:
-        return parquet_stream(self.spark, self._path("live_readings"), schema.READING)
+    def live_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        path = self._path("live_readings")
+        return parquet_stream(self.spark, path, schema.READING, files_per_batch)
 
     def topic(self, name: str = schema.READINGS_TOPIC) -> FileTopic:
         return FileTopic(self.spark, self._path("topic_messages"), name)
@@ -52,9 +53,9 @@ class Dataset:
         fits = ".*".join(re.escape(part) for part in pattern.split("*"))
         return self.table("landing_lines").where(F.col("file_name").rlike(rf"(?s)\A{fits}\z"))
 
-    def landing_replay(self, listed_only: bool = False, whole_files: bool = False) -> LandingReplay:
+    def landing_replay(self, listed_only: bool = False, in_order: bool = False) -> LandingReplay:
         lines, listing = self.table("landing_lines"), self.table("landing_files")
-        return LandingReplay(lines, listing, listed_only, whole_files)
+        return LandingReplay(lines, listing, listed_only, in_order)
 
     @contextmanager
     def landing_folder(self, **settings) -> Iterator[LandingFolder]:

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from motionlake.functions.json_text import IS_OBJECT, is_blank
 from motionlake.operators.codec import column_names, decode
 from motionlake.schema import READING_JSON
+from motionlake.storage.location import Location
 
 # Names that start with '_' or '.' mark writes in progress and their manifests.
 VISIBLE_FILES = "[!_.]*"
@@ -22,6 +24,23 @@ def is_visible(name: str) -> bool:
     return fnmatchcase(name, VISIBLE_FILES)
 
 
+def from_uri(text: Column) -> Column:
+    """Undo the percent-encoding of a part of a path, in which a plus stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def flat_files(reader, location: Location, file_format: str) -> DataFrame:
+    """Load the files directly in a folder, each once, whatever characters their names have.
+
+    Without the recursive lookup, one name with a glob character makes a stream read the other files
+    of its batch twice. With it, the rows of subfolders have to be left out.
+    """
+    rows = reader.option("recursiveFileLookup", True).format(file_format).load(location.path)
+    path = F.col("_metadata.file_path")
+    slashes = F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
+    return rows.where(slashes - 2 * path.contains("://").cast("int") <= location.depth + 1)
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """A flat folder of files with one reading per line.
@@ -43,8 +62,8 @@ class LandingFolder:
 
     def line_stream(self) -> DataFrame:
         reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if limit := self._batch_limit():
+            reader = reader.option("maxFilesPerTrigger", limit)
         return self._lines(reader)
 
     def readings(self, columns: Sequence[str] | None = None) -> DataFrame:
@@ -60,9 +79,17 @@ class LandingFolder:
         named = zip(column_names(self.schema), self.schema)
         return [name for name, key in named if isinstance(key.dataType, NumericType)]
 
+    def file_at(self, uri: str) -> str:
+        """The name of the file that Spark lists under this address."""
+        return unquote(uri.rpartition("/")[2])
+
+    def _batch_limit(self) -> int | None:
+        return self.files_per_batch
+
     def _lines(self, reader) -> DataFrame:
-        text = reader.options(pathGlobFilter=self.pattern, lineSep="\n").text(self.path)
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        reader = reader.options(pathGlobFilter=self.pattern, lineSep="\n")
+        text = flat_files(reader, Location(self.spark, self.path), "text")
+        name = from_uri(F.col("_metadata.file_name"))
         return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
     def _decode(self, lines: DataFrame, columns: Sequence[str] | None) -> DataFrame:

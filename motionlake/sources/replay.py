@@ -1,25 +1,60 @@
-"""Playing a recorded landing folder back as real files, for backfills and rehearsals."""
+"""Playing recorded files and messages back, for backfills and rehearsals."""
 
-from collections import defaultdict
+import math
+import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import datetime
+from fnmatch import translate
 from typing import Self
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.operators.ordering import with_rank
+from motionlake.schema import MESSAGE
 from motionlake.session import overridden
-from motionlake.sources.landing import LandingFolder
+from motionlake.sources.landing import VISIBLE_FILES, LandingFolder, from_uri, is_visible
+from motionlake.sources.topics import FileTopic
+from motionlake.storage.location import Location
 from motionlake.storage.scratch import temporary_folder
 
+PIECE_BYTES = 64 * 1024 * 1024
+# Ends every replayed file's folder, so that Spark sees no ending of its own in the name.
+_SUFFIX = "~"
+
+
+@dataclass(frozen=True)
+class ReplayedFolder(LandingFolder):
+    """A landing folder whose files are each a folder of pieces, under their percent-encoded name."""
+
+    pieces_per_file: int = 1
+
+    def file_at(self, uri: str) -> str:
+        return unquote(unquote(uri.split("/")[-2])).removesuffix(_SUFFIX)
+
+    def _batch_limit(self) -> int | None:
+        return self.files_per_batch and self.files_per_batch * self.pieces_per_file
+
+    def _lines(self, reader) -> DataFrame:
+        text = reader.options(recursiveFileLookup=True, lineSep="\n").text(self.path)
+        stored = F.regexp_extract("_metadata.file_path", f"([^/]*){_SUFFIX}/[^/]*$", 1)
+        name = from_uri(from_uri(stored))
+        lines = text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        if self.pattern == VISIBLE_FILES:
+            return lines
+        whole_name = r"\A" + re.sub(r"\\Z$", r"\\z", translate(self.pattern))
+        return lines.where(F.col("file_name").rlike(whole_name))
+
 
 class LandingReplay:
     """Writes the recorded lines to a waiting area, from which files can be landed in steps.
 
-    A file too large for one task is written in volumes: files of the same name in numbered
-    sibling folders, which are read together. ``whole_files`` forbids that. Lines of files that
-    the listing lacks land last, or never with ``listed_only``. Only file names are collected.
+    Many tasks write a large file, and landing it is one rename however many pieces it has. With
+    ``in_order``, a stream's batches follow the recorded files: all of them then get equally many
+    pieces, no more than there are cores, which are stamped in the order of landing. Lines of files
+    that the listing lacks land last, or never with ``listed_only``. Only file names are collected.
     The files are removed at the end of a ``with`` block, or else when the application ends.
     """
 
@@ -28,23 +63,24 @@ class LandingReplay:
         lines: DataFrame,
         listing: DataFrame,
         listed_only: bool = False,
-        whole_files: bool = False,
+        in_order: bool = False,
+        piece_bytes: int = PIECE_BYTES,
     ):
         self._spark = lines.sparkSession
         self._root = temporary_folder(self._spark, "landing")
-        self._landed = self._root / "landed"
-        self._volumes = [(self._landed / "0").make_folder()]
+        self._landed = (self._root / "landed").make_folder()
+        self._pieces = _pieces_needed(lines, piece_bytes) if in_order else None
         self._clock_ms = 0
 
         waiting_area = self._root / "waiting"
-        _write_files(lines, waiting_area.path, whole_files)
-        self._pieces = defaultdict(list)
-        for piece in waiting_area.glob("file_name=*/part-*"):
-            self._pieces[unquote(piece.parent.name.removeprefix("file_name="))].append(piece)
-
+        _write_files(lines, waiting_area.path, self._pieces)
+        self._written = {
+            unquote(folder.name.removeprefix("file_name=")): folder
+            for folder in waiting_area.glob("file_name=*")
+        }
         timed = listing.select(F.unix_micros("modified_at"), "file_name").collect()
         self._modified_us = {name: modified for modified, name in sorted(timed)}
-        unlisted = [] if listed_only else sorted(self._pieces.keys() - self._modified_us.keys())
+        unlisted = [] if listed_only else sorted(self._written.keys() - self._modified_us.keys())
         self.waiting = [*self._modified_us, *unlisted]
 
     def __enter__(self) -> Self:
@@ -54,7 +90,8 @@ class LandingReplay:
         self._root.remove()
 
     def folder(self, **settings) -> LandingFolder:
-        return LandingFolder(self._spark, f"{self._landed.path}/*", **settings)
+        pieces = self._pieces or 1
+        return ReplayedFolder(self._spark, self._landed.path, pieces_per_file=pieces, **settings)
 
     def modified_before(self, instant: datetime) -> list[str]:
         limit = instant.timestamp() * 1_000_000
@@ -68,27 +105,58 @@ class LandingReplay:
         yield 2
 
     def land(self, names: Iterable[str]) -> None:
-        """Move waiting files into the folder, stamped so that a stream takes them in this order."""
+        """Move waiting files into the folder. Hidden ones, which no job reads, stay behind."""
         names = list(names)
-        for name in names:
-            self._clock_ms = max(self._clock_ms + 1, self._modified_us.get(name, 0) // 1000)
-            for volume, piece in enumerate(self._pieces.pop(name, [None])):
-                if volume == len(self._volumes):
-                    self._volumes.append((self._landed / str(volume)).make_folder())
-                target = self._volumes[volume] / name
-                if piece is None:
-                    target.create()
-                else:
-                    piece.move_to(target)
-                target.set_modified(self._clock_ms)
+        for name in filter(is_visible, names):
+            folder = self._written.pop(name, None)
+            if folder is None:
+                folder = self._landed.draft()
+                (folder / "part-empty").create()
+            if self._pieces:
+                self._stamp(folder, name)
+            folder.move_to(self._landed / (quote(name, safe="") + _SUFFIX))
         landed = set(names)
         self.waiting = [name for name in self.waiting if name not in landed]
 
+    def _stamp(self, folder: Location, name: str) -> None:
+        self._clock_ms = max(self._clock_ms + 1, self._modified_us.get(name, 0) // 1000)
+        pieces = folder.glob("part-*")
+        for number in range(len(pieces), self._pieces):
+            pieces.append(folder / f"part-empty-{number}")
+            pieces[-1].create()
+        for piece in pieces:
+            piece.set_modified(self._clock_ms)
+
+
+def _pieces_needed(lines: DataFrame, piece_bytes: int) -> int:
+    sizes = lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text")).alias("bytes"))
+    largest = sizes.agg(F.max("bytes")).first()[0] or 1
+    return min(math.ceil(largest / piece_bytes), lines.sparkSession.sparkContext.defaultParallelism)
 
-def _write_files(lines: DataFrame, path: str, whole_files: bool) -> None:
+
+def _write_files(lines: DataFrame, path: str, most_pieces: int | None) -> None:
     """One folder per recorded file, holding its lines in one piece or in several."""
-    spread = lines.repartition("file_name") if whole_files else lines.hint("rebalance", "file_name")
+    if most_pieces:
+        spread = lines.repartition("file_name", F.pmod(F.xxhash64("line_id"), F.lit(most_pieces)))
+    else:
+        spread = lines.hint("rebalance", "file_name")
     ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
     # Small files gain nothing from sharing a task, as each has to be created anyway.
     with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(path)
+
+
+def in_batches(topic: FileTopic, messages_per_batch: int) -> FileTopic:
+    """A copy of the topic that streams so many messages at a time, in order of their offsets."""
+    folder = temporary_folder(topic.spark, "backlog")
+    ranked = with_rank(topic.read(), ["msg_offset", "partition_id"], "rank")
+    batch = F.floor((F.col("rank") - 1) / messages_per_batch)
+    batches = ranked.select(*MESSAGE.names, batch.alias("batch")).repartition("batch")
+    written = folder / "written"
+    batches.write.option("maxRecordsPerFile", 0).partitionBy("batch").parquet(written.path)
+    messages = (folder / "messages").make_folder()
+    for file in written.glob("batch=*/part-*"):
+        number = int(file.parent.name.removeprefix("batch="))
+        file.set_modified(1000 * number)
+        file.move_to(messages / f"{number}.parquet")
+    return replace(topic, path=messages.path, files_per_batch=1)

@@ -6,6 +6,7 @@ Both kinds give rows of ``schema.MESSAGE`` and publish rows with ``msg_value`` a
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -13,20 +14,24 @@ from datetime import datetime
 from enum import Enum
 from typing import Protocol
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionlake.schema import MESSAGE, READINGS_TOPIC
+from motionlake.analyses.messages import group_position
+from motionlake.schema import GROUP_COMMIT, MESSAGE, READINGS_TOPIC
 from motionlake.session import small_frame
 from motionlake.sources.parquet import parquet_stream
 from motionlake.storage.location import Location
+from motionlake.storage.scratch import fresh_path
 
 logger = logging.getLogger(__name__)
 
 # A send counts once all replicas have it, and is tried three more times, a second apart.
 PRODUCER_SETTINGS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.retry.backoff.ms": "1000"}
 KAFKA_EARLIEST = -2
+KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
 # A partition with more unread messages than this is shared among several tasks.
 MESSAGES_PER_TASK = 1_000_000
 
@@ -54,6 +59,12 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Return once every message is written; raise if that fails."""
 
+    def position(self, group: str) -> dict[int, int]:
+        """The next offset of each partition that the consumer group has committed on."""
+
+    def commit(self, group: str, offsets: Mapping[int, int]) -> None:
+        """Make these the group's next offsets. Other partitions keep theirs."""
+
 
 def _optional(messages: DataFrame, name: str) -> Column:
     value = F.col(name) if name in messages.columns else F.lit(None)
@@ -94,7 +105,7 @@ class KafkaTopic:
     def stream(self, start: Start = Edge.EARLIEST, memo: str | None = None) -> DataFrame:
         """The connector keeps the first offsets in the checkpoint, so ``memo`` is not needed."""
         if isinstance(start, Mapping):
-            start = {part: start.get(part, KAFKA_EARLIEST) for part in self._partitions()}
+            start = self.still_kept(start, self._earliest())
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         if self.messages_per_batch is not None:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
@@ -103,6 +114,27 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         self.to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
+    def position(self, group: str) -> dict[int, int]:
+        with closing(self._admin()) as admin:
+            saved = admin.listConsumerGroupOffsets(group).partitionsToOffsetAndMetadata().get()
+        ours = [(part, saved[part]) for part in saved if part.topic() == self.name]
+        return {part.partition(): at.offset() for part, at in ours if at is not None}
+
+    def commit(self, group: str, offsets: Mapping[int, int]) -> None:
+        """The broker refuses this while other members of the group are running."""
+        as_commit = self._class("clients.consumer.OffsetAndMetadata")
+        commits = self._by_partition({part: as_commit(at) for part, at in offsets.items()})
+        with closing(self._admin()) as admin:
+            admin.alterConsumerGroupOffsets(group, commits).all().get()
+
+    @staticmethod
+    def still_kept(saved: Mapping[int, int], earliest: Mapping[int, int]) -> dict[int, int]:
+        """Saved positions that have expired start at the oldest message. Later losses still fail."""
+        return {
+            part: saved[part] if saved.get(part, -1) >= oldest else KAFKA_EARLIEST
+            for part, oldest in earliest.items()
+        }
+
     def read_options(self, start: Start) -> dict[str, str]:
         options = {
             **self._connection(),
@@ -117,8 +149,6 @@ class KafkaTopic:
             options["startingOffsets"] = start.value
         else:
             options["startingOffsets"] = json.dumps({self.name: dict(start)})
-            # A saved position may lie below the oldest message that the broker still keeps.
-            options["failOnDataLoss"] = "false"
         return options
 
     def write_options(self) -> dict[str, str]:
@@ -138,21 +168,37 @@ class KafkaTopic:
         settings = {"bootstrap.servers": self.servers, **self.settings}
         return {f"kafka.{key}": value for key, value in settings.items()}
 
+    def _class(self, name: str) -> JavaClass:
+        found = getattr(self.spark._jvm, f"org.apache.kafka.{name}")
+        if not isinstance(found, JavaClass):
+            raise RuntimeError(f"Kafka's client is missing; start Spark with {KAFKA_PACKAGE}")
+        return found
+
     def _admin(self):
-        client = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        client = self._class("clients.admin.AdminClient")
         return client.create({"bootstrap.servers": self.servers, **self.settings})
 
-    def _partitions(self) -> list[int]:
+    def _by_partition(self, values: Mapping[int, object]):
+        keyed = getattr(self.spark._jvm, "java.util.HashMap")()
+        for part, value in values.items():
+            keyed.put(self._class("common.TopicPartition")(self.name, part), value)
+        return keyed
+
+    def _earliest(self) -> dict[int, int]:
         with closing(self._admin()) as admin:
             described = admin.describeTopics([self.name]).allTopicNames().get()
-            return [part.partition() for part in described[self.name].partitions()]
+            oldest = self._class("clients.admin.OffsetSpec").earliest()
+            asked = {part.partition(): oldest for part in described[self.name].partitions()}
+            found = admin.listOffsets(self._by_partition(asked)).all().get()
+        return {part.partition(): found[part].offset() for part in found}
 
 
 @dataclass(frozen=True)
 class FileTopic:
     """A topic whose messages lie in Parquet files, maybe among those of other topics.
 
-    It takes one publisher at a time. Offsets rise within a partition but leave holes.
+    It takes one publisher at a time. Consumer groups' commits lie in the Parquet folder
+    ``commit_log``, by default a hidden one among the messages.
     """
 
     spark: SparkSession
@@ -160,6 +206,9 @@ class FileTopic:
     name: str = READINGS_TOPIC
     partitions: int = 6
     files_per_batch: int | None = None
+    commit_log: str | None = None
+    # The partitions' ends after this object's last publishing, by the number of files then.
+    _known_ends: dict[int, Counter] = field(default_factory=dict, init=False, compare=False)
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists() and not self.read().isEmpty()
@@ -192,22 +241,72 @@ class FileTopic:
         return dict(self.read().groupBy("partition_id").agg(first).collect())
 
     def publish(self, messages: DataFrame) -> None:
-        """A key picks its partition; keyless messages go to their task's. Nothing is shuffled."""
-        end = 0
-        if Location(self.spark, self.path).exists():
-            end = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
-        key = _optional(messages, "msg_key")
-        draw = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.spark_partition_id())
-        messages.select(
-            F.lit(self.name).alias("topic"),
+        """A key picks its partition; keyless messages go to their task's. Offsets have no holes.
+
+        The messages are first staged and counted per task and partition, which tells where each
+        task's share starts. Only keyed messages are shuffled.
+        """
+        key, task = _optional(messages, "msg_key"), F.spark_partition_id()
+        draw = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(task)
+        drafts = messages.select(
+            task.alias("task"),
             F.pmod(draw, F.lit(self.partitions)).alias("partition_id"),
-            (end + F.monotonically_increasing_id()).alias("msg_offset"),
-            key.alias("msg_key"),
-            _optional(messages, "msg_value").alias("msg_value"),
-            F.current_timestamp().alias("msg_time"),
-            F.lit(0).alias("time_type"),
-            _optional(messages, "headers").alias("headers"),
-        ).write.mode("append").parquet(self.path)
+            (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("place"),
+            *[_optional(messages, name).alias(name) for name in ("msg_key", "msg_value", "headers")],
+        )
+        share = ["partition_id", "task"]
+        if "msg_key" in messages.columns:
+            in_share = Window.partitionBy(*share).orderBy("place")
+            drafts = drafts.withColumn("place", F.row_number().over(in_share).cast("long") - 1)
+        staging = Location(self.spark, fresh_path(self.spark, "sends"))
+        try:
+            drafts.write.parquet(staging.path)
+            drafts = self.spark.read.schema(drafts.schema).parquet(staging.path)
+            ends, starts = self._ends(), []
+            for part, number, count in sorted(drafts.groupBy(*share).count().collect()):
+                starts.append((part, number, ends[part]))
+                ends[part] += count
+            firsts = small_frame(self.spark, starts, "partition_id long, task int, first long")
+            drafts.join(F.broadcast(firsts), share).withColumns(
+                {
+                    "topic": F.lit(self.name),
+                    "msg_offset": F.col("first") + F.col("place"),
+                    "msg_time": F.current_timestamp(),
+                    "time_type": F.lit(0),
+                }
+            ).select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        finally:
+            staging.remove()
+        self._known_ends[Location(self.spark, self.path).file_count()] = ends
+
+    def commits(self) -> DataFrame:
+        """All groups' commits, as ``consumer_group_lag`` takes them."""
+        log = Location(self.spark, self._log_path())
+        return self.spark.read.schema(GROUP_COMMIT).parquet(*[log.path] * log.exists())
+
+    def position(self, group: str) -> dict[int, int]:
+        return group_position(self.commits(), group, self.name)
+
+    def commit(self, group: str, offsets: Mapping[int, int]) -> None:
+        # Later than all other commits, even if their clocks were ahead.
+        latest = self.commits().agg(F.max(F.unix_micros("committed_at"))).first()[0] or 0
+        now = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(latest + 1)))
+        rows = [(group, self.name, part, offset) for part, offset in offsets.items()]
+        columns = "group_name string, topic string, partition_id long, next_offset long"
+        commits = small_frame(self.spark, rows, columns).withColumn("committed_at", now)
+        commits.coalesce(1).write.mode("append").parquet(self._log_path())
+
+    def _log_path(self) -> str:
+        return self.commit_log or f"{self.path}/_commits/log"
+
+    def _ends(self) -> Counter:
+        """Each partition's next offset. Messages are read only if someone else has added files."""
+        folder = Location(self.spark, self.path)
+        if not folder.exists():
+            return Counter()
+        known = self._known_ends.pop(folder.file_count(), None)
+        self._known_ends.clear()
+        return Counter(self.offsets_at(Edge.LATEST)) if known is None else known
 
     def _ours(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic") == self.name)

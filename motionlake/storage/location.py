@@ -29,8 +29,9 @@ class Location:
         return self._at(self.path.rpartition("/")[0] or ".")
 
     @property
-    def scheme(self) -> str:
-        return self._files.getUri().getScheme()
+    def depth(self) -> int:
+        """The number of names from the file system's root down to here."""
+        return self._files.makeQualified(self._java()).depth()
 
     def exists(self) -> bool:
         return self._files.exists(self._java())
@@ -38,6 +39,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._java())
 
+    def file_count(self) -> int:
+        """The number of entries directly in this folder."""
+        return len(self._files.listStatus(self._java()))
+
     def glob(self, pattern: str) -> list[Location]:
         """What matches the pattern below this folder, in order of path."""
         found = self._files.globStatus((self / pattern)._java()) or []

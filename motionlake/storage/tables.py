@@ -6,6 +6,7 @@ makes the sinks exactly-once. Like Spark's own checkpoints, this needs atomic re
 """
 
 import json
+import time
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -22,6 +23,9 @@ DELETED = "_deleted"
 _WRITTEN_IN = "_written_in"
 # Tables that are looked up merge this many folders into one, and as many of those, and so on.
 MERGE_EVERY = 20
+# The session's setting for how many seconds a superseded folder stays, so that readers can finish.
+RETENTION = "spark.motionlake.retentionSeconds"
+DEFAULT_RETENTION = 6 * 60 * 60
 
 
 class _Table:
@@ -40,6 +44,7 @@ class _Table:
         self._root = Location(spark, path)
         self._schema = schema
         self._own_folders: list[str] = []
+        self._superseded_at: dict[str, float] = {}
 
     @property
     def schema(self) -> StructType:
@@ -60,6 +65,9 @@ class _Table:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
     def read_version(self, version: int) -> DataFrame:
         return self._scan([f"version={version}"])
 
@@ -90,23 +98,23 @@ class _Table:
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
     def _retire(self, needed: Sequence[str]) -> None:
-        """Remove superseded folders, but only those that this very object wrote."""
+        """Remove long superseded folders, but only those that this very object wrote."""
+        now, retention = time.monotonic(), float(self.spark.conf.get(RETENTION, str(DEFAULT_RETENTION)))
         for name in set(self._own_folders) - set(needed):
-            (self._root / name).remove()
-            self._own_folders.remove(name)
+            if now - self._superseded_at.setdefault(name, now) >= retention:
+                (self._root / name).remove()
+                self._own_folders.remove(name)
+                del self._superseded_at[name]
 
 
 class SnapshotTable(_Table):
     """A table that each write replaces whole."""
 
-    # Readers that began on a recent version can still finish.
-    KEPT_VERSIONS = 10
-
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make the rows the table's content. False if that version was written before."""
         version = self.next_version() if version is None else version
         written = self._write(rows, f"version={version}")
-        self._retire(self._own_folders[-self.KEPT_VERSIONS :])
+        self._retire(self._own_folders[-1:])
         return written
 
     def read(self, before: int | None = None) -> DataFrame:

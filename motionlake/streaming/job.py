@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motionlake.operators.aggregates import ROOM_FOR_SKETCHES
 from motionlake.session import overridden
-from motionlake.storage.location import Location
 from motionlake.storage.scratch import fresh_path
 
 # Take what is waiting, batch by batch, and stop.
@@ -25,15 +24,6 @@ ROCKSDB_STATE = {
 }
 # Lets a small batch that is cached keep few partitions, and so be written as few files.
 SMALL_CACHED_BATCHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-# On a plain disk, Spark's default way of writing checkpoints starts several processes per file,
-# and listing a batch's files takes less time than starting a job to do it.
-PLAIN_DISK = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
 
 
 def every(interval: str) -> dict[str, str]:
@@ -56,7 +46,8 @@ class State(Enum):
 class Job:
     """A job's identity. ``home`` holds its checkpoint and tables, which belong together.
 
-    ``state_partitions`` is fixed by the first start; by default it follows the cluster's size.
+    ``state_partitions`` is fixed by the first start. It defaults to the session's shuffle
+    partitions, or an eighth of them for a job with few groups.
     """
 
     name: str
@@ -77,8 +68,6 @@ class Job:
     ) -> StreamingQuery:
         named = writer.queryName(self.name).option("checkpointLocation", self.path("checkpoint"))
         settings = SMALL_CACHED_BATCHES | self._state_settings(spark, state)
-        if Location(spark, self.home).scheme == "file":
-            settings |= PLAIN_DISK
         # A query copies the session's settings as it starts.
         with overridden(spark, settings):
             return named.trigger(**self.trigger).start()
@@ -96,11 +85,11 @@ class Job:
     def _state_settings(self, spark: SparkSession, state: State) -> dict[str, object]:
         if state is State.NONE:
             return {}
-        cores = spark.sparkContext.defaultParallelism
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
         if state is State.FEW_GROUPS:
-            partitions, extra = min(max(cores // 8, 1), 128), ROOM_FOR_SKETCHES
+            partitions, extra = max(usual // 8, 1), ROOM_FOR_SKETCHES
         else:
-            partitions, extra = cores, ROCKSDB_STATE
+            partitions, extra = usual, ROCKSDB_STATE
         return {"spark.sql.shuffle.partitions": self.state_partitions or partitions, **extra}
 
 

@@ -2,19 +2,29 @@
 
 import json
 from dataclasses import replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from motionlake.analyses.baselines import beside_history, historical_means
+from motionlake.analyses.landing import infer_fields, to_schema
 from motionlake.functions.json_text import is_blank
-from motionlake.operators.aggregates import count_by, to_means, totals_by, with_subtotals
+from motionlake.operators.aggregates import (
+    GROUPING_ID,
+    count_by,
+    to_means,
+    totals_by,
+    with_subtotals,
+)
+from motionlake.operators.codec import json_fields
 from motionlake.operators.selection import STAIRS_COLUMNS, having, stairs_only
-from motionlake.schema import ACTIVITY_AND_MODEL, BOOKKEEPING
+from motionlake.schema import ACTIVITY_AND_MODEL, BOOKKEEPING, KEY_OF_COLUMN
 from motionlake.sources.landing import LandingFolder
 from motionlake.storage.location import Location
 from motionlake.storage.tables import SnapshotTable
 from motionlake.streaming.job import DRAIN, Job, Running
+from motionlake.streaming.progress import metered
 from motionlake.streaming.sinks import (
     append_table,
     print_table,
@@ -26,7 +36,7 @@ INTAKE_ENTRY = "batch_id long, file_name string, input_rows long, total_rows lon
 
 
 def _running_count(folder: LandingFolder) -> DataFrame:
-    return count_by(folder.reading_stream(["gt"]), ["gt"])
+    return count_by(metered(folder.reading_stream(["gt"])), ["gt"])
 
 
 def _measure_stream(folder: LandingFolder) -> DataFrame:
@@ -66,6 +76,36 @@ def start_activity_cube(folder: LandingFolder, job: Job) -> Running:
     )
 
 
+def freeze_schema(folder: LandingFolder, path: str, fixed: StructType) -> LandingFolder:
+    """The folder with the ``fixed`` fields and all others that its files had when first asked."""
+    fields = SnapshotTable(folder.spark, path).read_or_fill(lambda: infer_fields(folder.lines()))
+    found = [field for field in to_schema(fields) if field.name not in fixed.names]
+    return replace(folder, schema=StructType([*fixed, *found]))
+
+
+def start_inferred_cube(folder: LandingFolder, job: Job) -> Running:
+    """Running means of every numeric field that the files have, one row per group and field.
+
+    The schema is inferred at the first start and kept, so a restart has the same measures.
+    """
+    keys = [StructField(KEY_OF_COLUMN[name], StringType()) for name in ACTIVITY_AND_MODEL]
+    folder = freeze_schema(folder, job.path("fields"), StructType(keys))
+    readings = _measure_stream(folder)
+    measures = json_fields(readings.columns[len(keys) :], folder.schema)
+
+    def by_field(finest: DataFrame) -> DataFrame:
+        means = [
+            F.struct(F.lit(key.name), F.col(f"n_{name}"), F.try_divide(f"sum_{name}", f"n_{name}"))
+            for name, key in measures.items()
+        ]
+        kind = "struct<field_name: string, value_count: long, avg_value: double>"
+        rows = F.array(*[mean.cast(kind) for mean in means]).cast(f"array<{kind}>")
+        cube = with_subtotals(finest, ACTIVITY_AND_MODEL)
+        return cube.select(*ACTIVITY_AND_MODEL, GROUPING_ID, F.inline(rows))
+
+    return replace_table(totals_by(readings, ACTIVITY_AND_MODEL), job, by_field)
+
+
 def freeze_history(folder: LandingFolder, job: Job) -> DataFrame:
     """The means of the files that were there when this was first called for the job."""
     columns = [*ACTIVITY_AND_MODEL, *folder.numeric_columns]
@@ -92,7 +132,7 @@ def start_intake_log(folder: LandingFolder, job: Job) -> Running:
     def record(batch: DataFrame, batch_id: int) -> None:
         if entry(batch_id).exists():
             return
-        names = _files_of_batch(admitted, batch_id)
+        names = list(dict.fromkeys(map(folder.file_at, _files_of_batch(admitted, batch_id))))
         if len(names) == 1:
             counts = {names[0]: batch.count()}
         else:
@@ -115,8 +155,7 @@ def _last_record(file: Location) -> dict:
 
 
 def _files_of_batch(admitted: Location, batch_id: int) -> list[str]:
-    """The names that the checkpoint lists for a batch. Its rows cannot tell, for an empty file."""
+    """The files that the checkpoint lists for a batch. Its rows cannot tell, for an empty file."""
     plain, compact = admitted / str(batch_id), admitted / f"{batch_id}.compact"
     _, *lines = (plain if plain.exists() else compact).read_text().splitlines()
-    paths = [file["path"] for file in map(json.loads, lines) if file["batchId"] == batch_id]
-    return list(dict.fromkeys(unquote(path.rpartition("/")[2]) for path in paths))
+    return [file["path"] for file in map(json.loads, lines) if file["batchId"] == batch_id]

@@ -1,216 +1,125 @@
 """Jobs that must remember single readings, however long ago they came.
 
-That is too much for a state store without a watermark, so they remember in Parquet tables split
-by day of measuring. A batch is reduced to its distinct rows and then looks up only its own days.
+They remember in Spark's state store, on RocksDB, and have no watermark. So no reading is ever too
+late, and a batch costs its own size however much came before it.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.labels import is_labelled
 from motionlake.functions.signal import present
 from motionlake.functions.times import MILLISECOND, floor_div, utc_day
-from motionlake.operators.aggregates import ROWS, add_up, greatest_row
+from motionlake.operators.aggregates import ROWS
 from motionlake.operators.codec import decode_identified
-from motionlake.operators.joins import join_on
 from motionlake.operators.selection import having
-from motionlake.operators.timeline import CELL, tracks, with_cell
 from motionlake.schema import AXES, READING, SAMPLE
 from motionlake.sources.landing import LandingFolder
+from motionlake.sources.parquet import parquet_stream
 from motionlake.sources.topics import Topic
-from motionlake.storage.tables import AppendTable, KeyedTable, LookupTable, SnapshotTable
-from motionlake.streaming.job import Job, Running
-from motionlake.streaming.sinks import RESULT, cached, shape_of
+from motionlake.storage.tables import AppendTable, KeyedTable
+from motionlake.streaming.job import Job, Running, State
+from motionlake.streaming.sinks import RESULT, append_table, cached, consume, replace_table
 from motionlake.streaming.topic_jobs import subscribe
 
 # Of a reading's versions, the greatest in this order is the current one.
 VERSION_ORDER = ("arrival_time", "gt", "model", "user_name", "reading_index", *AXES)
 
 
-def _dated(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("day", utc_day())
-
-
-def _seen_table(stream: DataFrame, path: str) -> LookupTable:
-    return LookupTable(stream.sparkSession, path, _dated(stream).schema, partition_by="day")
-
-
-def _first_sightings(seen: LookupTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Store and return the batch's distinct rows that no earlier batch brought."""
-    rows = _dated(batch.distinct())
-    if batch_id == 0:
-        seen.append(rows, batch_id)
-    elif not seen.has(batch_id):
-        with cached(rows):
-            known = seen.lookup(rows, SAMPLE, before=batch_id)
-            seen.append(join_on(rows, known, rows.columns, "left_anti"), batch_id)
-    return seen.read_version(batch_id)
+def _canonical(axis: str) -> Column:
+    """State keys are compared as bytes, so both zeros, and all NaNs, need one form each."""
+    return F.when(F.isnan(axis), float("nan")).otherwise(F.col(axis) + 0.0)
 
 
 def start_deduplication(feed: DataFrame, job: Job) -> Running:
     """Each reading once. A resend differs only in ``arrival_time``, which is therefore dropped."""
-    stream = feed.drop("arrival_time")
-    seen = _seen_table(stream, job.path(RESULT))
-    query = job.for_each_batch(stream, lambda batch, number: _first_sightings(seen, batch, number))
-    return Running(query, lambda: seen.read().drop("day"))
-
+    readings = feed.drop("arrival_time").withColumns({axis: _canonical(axis) for axis in AXES})
+    return append_table(readings.dropDuplicates(), job, State.MANY_GROUPS)
 
-class HistoryStore:
-    """The history with one row per reading, in its latest version.
 
-    ``action`` compares a row with the first load: kept, updated or inserted. Merging keeps the
-    greatest version, so the same rows may be merged twice or in any order.
-    """
+def start_history_upsert(feed: DataFrame, history: DataFrame, job: Job) -> Running:
+    """The history with the feed merged in: one row per reading, in its greatest version.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, SAMPLE, partition_by="day")
-
-    def load_once(self, readings: DataFrame) -> None:
-        if not self._table.versions():
-            self._table.upsert(self._latest(readings).withColumn("action", F.lit("kept")), 0)
-
-    def merge(self, readings: DataFrame) -> None:
-        with cached(self._latest(readings)) as offered:
-            stored = self._table.lookup(offered, SAMPLE).select(
-                *SAMPLE, F.struct(*VERSION_ORDER).alias("stored"), "action"
-            )
-            is_new = F.col("stored").isNull()
-            inserted = is_new | (F.col("action") == "inserted")
-            action = F.when(inserted, "inserted").otherwise("updated")
-            changes = (
-                offered.join(stored, list(SAMPLE), "left")
-                .where(is_new | (F.struct(*VERSION_ORDER) > F.col("stored")))
-                .select(*offered.columns, action.alias("action"))
-            )
-            self._table.upsert(changes, self._table.next_version())
-
-    def read(self) -> DataFrame:
-        return self._table.read().select(*READING.names, "action")
-
-    @staticmethod
-    def _latest(readings: DataFrame) -> DataFrame:
-        return _dated(greatest_row(having(readings, *SAMPLE), SAMPLE, VERSION_ORDER))
-
-
-def start_history_upsert(
-    feed: DataFrame, history: DataFrame, store: HistoryStore, job: Job
-) -> Running:
-    """Load the history into an empty store, and merge the feed into it batch by batch.
-
-    Rows of either that lack a device or a creation time go to the job's ``quarantine``.
+    The history is read at the first start only, and enters with the first batch. Each batch writes
+    just the readings that it touched, so the same rows may come twice or in any order. ``action``
+    compares a row with the history: kept, updated or inserted. Rows that lack a device or a
+    creation time go to the job's ``quarantine``.
     """
-    quarantine = AppendTable(feed.sparkSession, job.path("quarantine"))
-    anonymous = ~present(*SAMPLE)
-    quarantine.append(history.where(anonymous), 0)
-    store.load_once(history)
+    spark = feed.sparkSession
+    first_load = AppendTable(spark, job.path("first-load"))
+    first_load.append(history.select(*READING.names), 0)
+    earlier = parquet_stream(spark, first_load.version_path(0), READING)
+    rows = earlier.withColumn("historic", F.lit(True)).unionByName(feed, allowMissingColumns=True)
+
+    version = F.struct(*VERSION_ORDER)
+    versions = having(rows, *SAMPLE).groupBy(*reversed(SAMPLE)).agg(
+        F.max(version).alias("latest"), F.max(F.when(F.col("historic"), version)).alias("historic")
+    )
+    action = (
+        F.when(F.col("historic").isNull(), "inserted")
+        .when(F.col("latest") > F.col("historic"), "updated")
+        .otherwise("kept")
+    )
+    merged = versions.select(*SAMPLE, "latest.*", action.alias("action"), utc_day().alias("day"))
+    anonymous = rows.where(~present(*SAMPLE)).drop("historic")
+    table = KeyedTable(spark, job.path(RESULT), SAMPLE, merged.schema, partition_by="day")
+    quarantine = AppendTable(spark, job.path("quarantine"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            quarantine.append(batch.where(anonymous), batch_id + 1)
-            store.merge(batch)
+            written = table.upsert(batch.where("action IS NOT NULL"), batch_id)
+            set_aside = batch.where("action IS NULL").select(*READING.names)
+            if not (quarantine.append(set_aside, batch_id) or written):
+                consume(batch)
 
-    return Running(job.for_each_batch(feed, merge), store.read)
+    changes = merged.unionByName(anonymous, allowMissingColumns=True)
+    query = job.for_each_batch(changes, store, "update", State.MANY_GROUPS)
+    return Running(query, lambda: table.read().select(*READING.names, "action"))
 
 
 def start_merged_counts(folder: LandingFolder, topic: Topic, job: Job) -> Running:
-    """Distinct readings per activity over the folder and the topic, split by the way they came."""
-    from_files = decode_identified(folder.line_stream(), "line_text", ["gt"])
-    from_topic = decode_identified(subscribe(topic, job), "msg_value", ["gt"])
-    stream = from_files.withColumn("on_topic", F.lit(False)).unionByName(
-        from_topic.withColumn("on_topic", F.lit(True))
-    )
-    seen = _seen_table(stream, job.path("seen"))
-    nothing = shape_of(stream)
-    counts = SnapshotTable(folder.spark, job.path(RESULT), _count_changes(nothing, nothing).schema)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        new = _first_sightings(seen, batch, batch_id)
-        changes = _count_changes(new, seen.lookup(new, [*SAMPLE, "gt"], before=batch_id))
-        counts.replace(add_up(counts.read(before=batch_id).unionByName(changes), ["gt"]), batch_id)
-        counts.read_version(batch_id).createOrReplaceTempView(job.name)
-
-    return Running(job.for_each_batch(stream, count), counts.read)
-
+    """Distinct readings per activity over the folder and the topic, split by the way they came.
 
-def _count_changes(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What new sightings add to the counts, and take from them as readings come the other way."""
-    sightings = new.withColumn("earlier", F.lit(False)).unionByName(
-        earlier.withColumn("earlier", F.lit(True))
-    )
-    # The ways that a reading has come, as bits: 1 by file and 2 by topic.
-    way = F.when(F.col("on_topic"), 2).otherwise(1)
-    ways = sightings.groupBy(*SAMPLE, "gt").agg(
-        F.bit_or(way).alias("now"),
-        F.bit_or(F.when(F.col("earlier"), way).otherwise(0)).alias("before"),
+    A reading is counted once for its own way and once for any. The split follows from those counts.
+    """
+    ways = {
+        "file": decode_identified(folder.line_stream(), "line_text", ["gt"]),
+        "topic": decode_identified(subscribe(topic, job), "msg_value", ["gt"]),
+    }
+    by_file, by_topic = (
+        readings.withColumn("way", F.explode(F.lit([way, "any"]))) for way, readings in ways.items()
     )
-
-    def change(*bits: int) -> Column:
-        return F.count_if(F.col("now").isin(*bits)) - F.count_if(F.col("before").isin(*bits))
-
-    return ways.groupBy("gt").agg(
-        change(1, 2, 3).alias(ROWS),
-        change(1).alias("files_only"),
-        change(2).alias("topic_only"),
-        change(3).alias("in_both"),
+    files, messages, either = (F.count_if(F.col("way") == way) for way in (*ways, "any"))
+    counts = (
+        by_file.unionByName(by_topic)
+        .dropDuplicates()
+        .groupBy("gt")
+        .agg(
+            either.alias(ROWS),
+            (either - messages).alias("files_only"),
+            (either - files).alias("topic_only"),
+            (files + messages - either).alias("in_both"),
+        )
     )
+    return replace_table(counts, job, state=State.MANY_GROUPS)
 
 
 def start_label_conflicts(feed: DataFrame, job: Job, within: int = 100 * MILLISECOND) -> Running:
     """Each pair of readings, once, in which two devices of a user name different activities at
     nearly the same moment.
-    """
-    reading = ["user_name", *SAMPLE, "gt"]
-    stream = having(feed, *reading).where(is_labelled()).select(*reading)
-    seen = _seen_table(stream, job.path("seen"))
-    nothing = shape_of(stream)
-    schema = _conflicts(nothing, nothing, within).schema
-    table = AppendTable(feed.sparkSession, job.path(RESULT), schema)
-
-    def find(batch: DataFrame, batch_id: int) -> None:
-        new = _first_sightings(seen, batch, batch_id)
-        time = F.col("creation_time")
-        days = F.array(utc_day(time - within), utc_day(time + within))
-        around = new.withColumn("day", F.explode(days))
-        earlier = seen.lookup(around, ["user_name", "day"], before=batch_id)
-        table.append(_conflicts(new.select(*reading), earlier.select(*reading), within), batch_id)
 
-    return Running(job.for_each_batch(stream, find), table.read)
-
-
-def _conflicts(new: DataFrame, earlier: DataFrame, within: int) -> DataFrame:
-    """The conflicts that involve a new reading.
-
-    A reading first finds the devices and labels around it that disagree with it, and is joined
-    only to their readings, so readings that agree are never paired.
+    The stream is joined to itself by user and cell of time, so a busy user is spread over many keys.
     """
     own, others = [*SAMPLE, "gt"], ["other_device", "other_time", "other_gt"]
-    partners = (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
-        .withColumnsRenamed(dict(zip(own, others)))
-    )
-    track = ["user_name", "other_device", "other_gt", "is_new"]
-    device, other = F.col("device"), F.col("other_device")
-    # Two new readings find each other, so only the first device's finding counts.
-    once = F.when(F.col("is_new"), device < other).otherwise(device != other)
+    readings = having(feed, "user_name", *own).where(is_labelled()).select("user_name", *own)
+    readings = readings.dropDuplicates()
+    # Cells are two steps long, so whatever is within a step of a reading lies in one of two.
     step = floor_div("creation_time", within)
-    pairs = (
-        with_cell(new, "creation_time", within)
-        .join(tracks(partners, track, "other_time", within), ["user_name", CELL])
-        .where(once & (F.col("gt") != F.col("other_gt")))
-        .withColumn("step", F.explode(F.sequence(step - 1, step + 1)))
-        .join(partners.withColumn("step", floor_div("other_time", within)), [*track, "step"])
-        .where(F.abs(F.col("creation_time") - F.col("other_time")) <= within)
+    near = F.explode(F.array(F.shiftright(step - 1, 1), F.shiftright(step + 1, 1)))
+    partners = readings.select("*", F.shiftright(step, 1)).toDF("other_user", *others, "other_cell")
+    conflict = F.expr(
+        "user_name = other_user AND cell = other_cell AND device < other_device AND gt != other_gt"
+        f" AND abs(creation_time - other_time) <= {within}"
     )
-    return _first_device_first(pairs, own, others)
-
-
-def _first_device_first(pairs: DataFrame, own: Sequence[str], other: Sequence[str]) -> DataFrame:
-    in_order = F.col(own[0]) < F.col(other[0])
-    kept, swapped = [*own, *other], [*other, *own]
-    columns = [
-        F.when(in_order, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in zip(kept, swapped)
-    ]
-    return pairs.select("user_name", *columns)
+    pairs = readings.withColumn("cell", near).join(partners, conflict)
+    return append_table(pairs.select("user_name", *own, *others), job, State.MANY_GROUPS)

@@ -43,6 +43,7 @@ class Monitor:
     home: str
     trigger: Mapping[str, object] = field(default_factory=lambda: DRAIN)
     topic_start: Start = Edge.LATEST
+    state_partitions: int | None = None
 
     def run(self, shutdown: threading.Event | None = None) -> dict[str, Running]:
         starters = {name: partial(start, self.folder) for name, start in FOLDER_ANALYSES.items()}
@@ -50,7 +51,7 @@ class Monitor:
             starters[TOPIC_ANALYSIS] = partial(
                 topic_jobs.start_raw_messages, self.topic, start=self.topic_start
             )
-        return run_together(starters, self.home, self.trigger, shutdown)
+        return run_together(starters, self.home, self.trigger, shutdown, self.state_partitions)
 
 
 def run_together(
@@ -58,12 +59,13 @@ def run_together(
     home: str,
     trigger: Mapping[str, object] = DRAIN,
     shutdown: threading.Event | None = None,
+    state_partitions: int | None = None,
 ) -> dict[str, Running]:
     """Run jobs until all have ended, one fails or ``shutdown`` is set; then stop every one."""
     started: dict[str, Running] = {}
     try:
         for name, start in starters.items():
-            if running := start(Job(name, f"{home}/{name}", trigger)):
+            if running := start(Job(name, f"{home}/{name}", trigger, state_partitions)):
                 started[name] = running
         logger.info("Running analyses: %s", ", ".join(started))
         _supervise(started.values(), shutdown or threading.Event())

@@ -64,17 +64,18 @@ def replace_table(
     return Running(job.for_each_batch(aggregate, store, "complete", state), table.read)
 
 
-def append_table(stream: DataFrame, job: Job) -> Running:
+def append_table(stream: DataFrame, job: Job, state: State = State.NONE) -> Running:
     """Add each batch's rows to the table."""
     table = AppendTable(stream.sparkSession, job.path(RESULT), stream.schema)
     named = table.create_view(job.name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         nonlocal named
-        table.append(batch, batch_id)
+        if not table.append(batch, batch_id) and state is not State.NONE:
+            consume(batch)
         named = named or table.create_view(job.name)
 
-    return Running(job.for_each_batch(stream, store), table.read)
+    return Running(job.for_each_batch(stream, store, state=state), table.read)
 
 
 def upsert_table(

@@ -1,9 +1,12 @@
 """Jobs whose results a late reading can overturn: sessions and changes of activity.
 
-Each batch works out what its readings mean for the stored rows around them, and writes the
-difference. Rows are withdrawn as well as added.
+Their tables are split by day of measuring. A batch reads only the days that it touches, works out
+what its readings mean for the stored rows there, and writes the difference: rows are withdrawn as
+well as added. What reaches across midnight is joined up when the table is read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import RESULT, cached, shape_of
 
 SESSION = ("device", "start_time")
+DEVICE_DAY = ["device", "day"]
 STRETCH = ["device", "minute"]
 
 
@@ -26,29 +30,28 @@ def start_sessions(feed: DataFrame, job: Job, silence: int = 30 * SECOND) -> Run
     """Each device's recording sessions, which end when it is silent for longer than ``silence``."""
     stream = having(feed, *SAMPLE).select(*SAMPLE, on_stairs().alias("stairs"))
     schema = _pieces(shape_of(stream), silence).schema
-    table = KeyedTable(feed.sparkSession, job.path(RESULT), SESSION, schema)
+    table = KeyedTable(feed.sparkSession, job.path(RESULT), SESSION, schema, partition_by="day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(_pieces(batch, silence)) as pieces:
-            reach = pieces.groupBy("device").agg(
-                (F.min("start_time") - silence).alias("since"),
-                (F.max("end_time") + silence).alias("until"),
-            )
-            stored = (
-                table.lookup(pieces, ["device"], before=batch_id)
-                .join(reach, "device")
-                .where("end_time >= since AND start_time <= until")
-                .select(*schema.names)
-            )
-            sessions = _join_up(stored.unionByName(pieces), silence)
-            table.upsert(differences(sessions, stored, SESSION), batch_id)
-
-    return Running(job.for_each_batch(stream, store), table.read)
+            stored = table.lookup(pieces, DEVICE_DAY, before=batch_id)
+            sessions = _join_up(stored.unionByName(pieces), DEVICE_DAY, silence)
+            table.upsert(differences(sessions, stored, [*SESSION, "day"]), batch_id)
+
+    def read() -> DataFrame:
+        stored = table.read().drop("day")
+        since_midnight = F.pmod("start_time", F.lit(DAY))
+        at_edge = F.least(since_midnight, DAY - F.pmod("end_time", F.lit(DAY))) <= silence
+        joined = _join_up(stored.where(at_edge), ["device"], silence)
+        return joined.unionByName(stored.where(~at_edge))
+
+    return Running(job.for_each_batch(stream, store), read)
 
 
 def _pieces(readings: DataFrame, silence: int) -> DataFrame:
     """Readings in one cell of the silence's length surely share a session, so they are summed."""
-    cells = readings.groupBy("device", floor_div("creation_time", silence).alias("cell")).agg(
+    cell = floor_div("creation_time", silence).alias("cell")
+    cells = readings.groupBy("device", utc_day().alias("day"), cell).agg(
         F.min("creation_time").alias("start_time"),
         F.max("creation_time").alias("end_time"),
         F.count("*").alias(ROWS),
@@ -57,20 +60,20 @@ def _pieces(readings: DataFrame, silence: int) -> DataFrame:
     return cells.drop("cell")
 
 
-def _join_up(spans: DataFrame, silence: int) -> DataFrame:
-    """Merge a device's spans that overlap or lie within the silence of each other.
+def _join_up(spans: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
+    """Merge a key's spans that overlap or lie within the silence of each other.
 
-    A device has at most one piece and one session per cell of its clock, however many readings it
-    sends, so its window is bounded by the calendar.
+    A device has at most one piece and one session per cell of a day, and two sessions per day at
+    its edges, however many readings it sends.
     """
-    in_order = Window.partitionBy("device").orderBy("start_time", "end_time")
+    in_order = Window.partitionBy(*keys).orderBy("start_time", "end_time")
     reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start_time") > reached + silence, F.lit(True))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("opens", opens)
         .withColumn("start_time", F.max(F.when(F.col("opens"), F.col("start_time"))).over(so_far))
-        .groupBy(*SESSION)
+        .groupBy(*keys, "start_time")
         .agg(
             F.max("end_time").alias("end_time"),
             F.sum(ROWS).alias(ROWS),
@@ -83,8 +86,8 @@ def start_activity_changes(feed: DataFrame, job: Job) -> Running:
     """The log of each device's changes of label, with how long the old one had been held.
 
     Besides the samples, the job stores marks: the first sample of each minute, and each that
-    differs from the one before. Every change is a mark. A batch rereads the samples of only the
-    minutes that it touches, and gets all else that it needs from the marks.
+    differs from the one before, with the label before it on its day. Every change is a mark. A
+    batch rereads the samples of only the minutes that it touches, and the marks of their days.
     """
     spark = feed.sparkSession
     stream = feed.select(*SAMPLE, "arrival_time", "gt")
@@ -95,22 +98,25 @@ def start_activity_changes(feed: DataFrame, job: Job) -> Running:
 
     nothing = placed(shape_of(stream))
     samples = LookupTable(spark, job.path("samples"), nothing.schema, partition_by="day")
-    marks = KeyedTable(spark, job.path(RESULT), SAMPLE, _annotate(_marks(nothing)).schema)
+    schema = _with_earlier_label(_marks(nothing)).schema
+    marks = KeyedTable(spark, job.path(RESULT), SAMPLE, schema, partition_by="day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         samples.append(placed(batch), batch_id)
         new = samples.read_version(batch_id)
         earlier = samples.lookup(new, STRETCH, before=batch_id)
         current = placed(new.unionByName(earlier)) if batch_id else new
-        stored = marks.lookup(new, ["device"], before=batch_id)
+        stored = marks.lookup(new, DEVICE_DAY, before=batch_id)
         touched = new.select(*STRETCH).distinct()
         untouched = stored.withColumn("minute", minute).join(touched, STRETCH, "left_anti")
-        with cached(_marks(current).unionByName(untouched.select(*SAMPLE, "to_gt"))) as revised:
-            marks.upsert(differences(_annotate(revised), stored, SAMPLE), batch_id)
+        revised = _marks(current).unionByName(untouched.drop("minute", "from_gt"))
+        with cached(_with_earlier_label(revised)) as linked:
+            marks.upsert(differences(linked, stored, [*SAMPLE, "day"]), batch_id)
 
     def log() -> DataFrame:
-        changes = marks.read().where(F.col("from_gt") != F.col("to_gt"))
-        return changes.select(*SAMPLE, "from_gt", "to_gt", "held_ns")
+        differs = ~F.col("from_gt").eqNullSafe(F.col("to_gt"))
+        changes = _across_days(marks.read().where(differs))
+        return changes.where(F.col("from_gt") != F.col("to_gt"))
 
     return Running(job.for_each_batch(stream, store), log)
 
@@ -120,11 +126,16 @@ def _marks(samples: DataFrame) -> DataFrame:
     return (
         samples.withColumn("previous", previous)
         .where(~F.col("previous").eqNullSafe(F.col("gt")))
-        .select(*SAMPLE, F.col("gt").alias("to_gt"))
+        .select(*SAMPLE, "day", F.col("gt").alias("to_gt"))
     )
 
 
-def _annotate(marks: DataFrame) -> DataFrame:
+def _with_earlier_label(marks: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*DEVICE_DAY).orderBy("creation_time")
+    return marks.withColumn("from_gt", F.lag("to_gt").over(in_order))
+
+
+def _across_days(marks: DataFrame) -> DataFrame:
     """Give each mark the label before it and the time since the device's label last changed."""
     time, day = F.col("creation_time"), floor_div("creation_time", DAY)
     labelled = marks.withColumn("mark", F.struct(time, "to_gt"))
@@ -133,5 +144,5 @@ def _annotate(marks: DataFrame) -> DataFrame:
     )
     began = linked.withColumn("began", F.when(~F.col("from_gt").eqNullSafe(F.col("to_gt")), time))
     return with_preceding(began, ["device"], day, [time], maxima=["began"]).select(
-        *linked.columns, (time - F.col("began_before")).alias("held_ns")
+        *linked.columns, F.try_subtract(time, "began_before").alias("held_ns")
     )

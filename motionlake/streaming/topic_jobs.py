@@ -54,6 +54,25 @@ def start_summary(topic: Topic, job: Job, start: Start = Edge.EARLIEST) -> Runni
     return append_table(messages.summarise(subscribe(topic, job, start)), job)
 
 
+def start_group_summary(topic: Topic, job: Job, group: str) -> Running:
+    """The same as a member of a consumer group: from the group's position, which it advances.
+
+    A batch is committed once its rows are stored. After a stop between the two, the batch is
+    replayed, finds its rows and only commits.
+    """
+    summary = messages.summarise(subscribe(topic, job, topic.position(group)))
+    table = AppendTable(summary.sparkSession, job.path(RESULT), summary.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+        stored = table.read_version(batch_id).groupBy("partition_id")
+        if reached := dict(stored.agg(F.max("msg_offset") + 1).collect()):
+            saved = topic.position(group)
+            topic.commit(group, {part: max(at, saved.get(part, at)) for part, at in reached.items()})
+
+    return Running(job.for_each_batch(summary, store), table.read)
+
+
 def start_decoding(topic: Topic, job: Job) -> Running:
     """Typed readings with their positions. Other messages go to the job's ``quarantine``."""
     decoded = decode(subscribe(topic, job), "msg_value").withColumn(

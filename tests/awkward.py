@@ -127,6 +127,12 @@ def tables() -> dict[str, list[dict]]:
         "_hidden=1",
         ".part-2.json",
         "PART-3.JSON",
+        "copy[1].json",
+        "a{b}.json",
+        "part-[1].json",
+        "part-1.json.gz",
+        "log 12:30.json",
+        "part-1.json._COPYING_",
     ]
     names = [*listed, "part-unlisted.json"]
     listing = [

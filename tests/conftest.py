@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 from motionlake.schema import READING
 from tests import awkward
 
+CHECKPOINT_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Without Hadoop's native library, the default manager starts several processes per file.
+        .config("spark.sql.streaming.checkpointFileManagerClass", CHECKPOINT_MANAGER)
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         # Far from UTC, on which no result may depend.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

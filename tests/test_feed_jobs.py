@@ -1,15 +1,20 @@
 """Batch size, read order, replays and restarts change no result of a job on the live feed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from motionlake.functions.times import DAY, SECOND
 from motionlake.plans import live_sql
 from motionlake.schema import READING
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.parquet import parquet_stream
 from motionlake.storage.tables import AppendTable
 from motionlake.streaming import feed_jobs, merge_jobs, timeline_jobs
-from motionlake.streaming.job import Job
+from motionlake.streaming.job import Job, Running
+from motionlake.streaming.sinks import shape_of
+from tests.awkward import write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.restarts import run_interrupted
 
@@ -70,22 +75,88 @@ def test_late_readings_are_counted_apart_and_kept(spark, interrupted, job, awkwa
     assert late.count() == counts.select(F.sum("late_count")).first()[0] > 0
 
 
-def test_the_history_takes_the_feed_once_or_twice_alike(spark, interrupted, job, awkward_dir):
-    data, store = Dataset(spark, awkward_dir), merge_jobs.HistoryStore(spark, job.path("history"))
-    merged = interrupted(
-        lambda feed: merge_jobs.start_history_upsert(feed, data.history(), store, job)
-    )
+def test_the_history_takes_the_feed_once_or_twice_alike(
+    spark, interrupted, job, awkward_dir, awkward_tables, tmp_path
+):
+    history = Dataset(spark, awkward_dir).history()
+    merged = interrupted(lambda feed: merge_jobs.start_history_upsert(feed, history, job))
     assert_matches_sql(merged, live_sql.HISTORY_UPSERT, awkward_dir)
     assert {row.action for row in merged.collect()} == {"kept", "updated", "inserted"}
-
-    store.merge(data.live())
-    assert_matches_sql(store.read(), live_sql.HISTORY_UPSERT, awkward_dir)
     anonymous = """
         FROM (FROM readings UNION ALL FROM live_readings)
         WHERE device IS NULL OR creation_time IS NULL"""
     quarantine = AppendTable(spark, job.path("quarantine")).read()
     assert_same_rows(rows_of(quarantine), rows_of(run_sql(anonymous, awkward_dir)))
 
+    write_rows(awkward_tables["live_readings"], "live_readings", tmp_path / "feed" / "again.parquet")
+    feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+    again = merge_jobs.start_history_upsert(feed, history.limit(0), job).wait()
+    assert_matches_sql(again, live_sql.HISTORY_UPSERT, awkward_dir)
+
+
+def scattered(count: int, label: str) -> list[dict]:
+    """Readings of two devices, spread evenly over the same twenty days."""
+    times = range(0, 20 * DAY, 20 * DAY // count)
+    return [
+        {"device": device, "user_name": "u", "creation_time": time, "gt": label + device}
+        for time in times
+        for device in "ab"
+    ]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        merge_jobs.start_deduplication,
+        merge_jobs.start_label_conflicts,
+        lambda feed, job: merge_jobs.start_history_upsert(feed, shape_of(feed), job),
+    ],
+    ids=["deduplication", "conflicts", "history"],
+)
+def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(spark, tmp_path, job, start):
+    def run(name: str, rows: list[dict]) -> Running:
+        write_rows(rows, "live_readings", tmp_path / "feed" / name)
+        running = start(parquet_stream(spark, str(tmp_path / "feed"), READING), job)
+        running.query.awaitTermination()
+        return running
+
+    run("many.parquet", scattered(4000, "walk"))
+    for file in Path(job.path("result")).rglob("*.parquet"):
+        file.write_text("unreadable on purpose")
+    (progress,) = run("few.parquet", scattered(20, "sit")).query.recentProgress
+    assert min(state.numRowsTotal for state in progress.stateOperators) >= 8000
+    assert 0 < max(state.numRowsUpdated for state in progress.stateOperators) <= 120
+
+
+@pytest.mark.parametrize(
+    "start", [timeline_jobs.start_sessions, timeline_jobs.start_activity_changes]
+)
+def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, job, start):
+    def run(name: str, rows: list[dict]) -> None:
+        write_rows(rows, "live_readings", tmp_path / "feed" / name)
+        start(parquet_stream(spark, str(tmp_path / "feed"), READING), job).query.awaitTermination()
+
+    run("many.parquet", scattered(200, "walk"))
+    other_days = [f for f in Path(job.home).rglob("day=*/*.parquet") if "01-01" not in f.parent.name]
+    for file in other_days:
+        file.write_text("unreadable on purpose")
+    run("few.parquet", [{"device": "a", "creation_time": 5, "gt": "sit"}])
+    assert len(other_days) >= 19 and Path(job.path("result/version=1/day=1970-01-01")).exists()
+
+
+def test_sessions_and_labels_carry_over_midnight(spark, tmp_path):
+    times = {0: "sit", DAY - SECOND: "walk", DAY + SECOND: "walk", 3 * DAY: "sit"}
+    rows = [{"device": "a", "creation_time": time, "gt": label} for time, label in times.items()]
+    write_rows(rows, "live_readings", tmp_path / "feed" / "rows.parquet")
+    feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+    sessions = timeline_jobs.start_sessions(feed, Job("sessions", str(tmp_path / "s"))).wait()
+    assert ("a", DAY - SECOND, DAY + SECOND, 2, 0) in rows_of(sessions) and sessions.count() == 3
+    changes = timeline_jobs.start_activity_changes(feed, Job("changes", str(tmp_path / "c"))).wait()
+    assert sorted(rows_of(changes)) == [
+        ("a", DAY - SECOND, "sit", "walk", DAY - SECOND),
+        ("a", 3 * DAY, "walk", "sit", 2 * DAY + SECOND),
+    ]
+
 
 def test_sql_reads_a_running_result_by_name(spark, interrupted, job, awkward_tables):
     interrupted(lambda feed: feed_jobs.start_model_counts(feed, job))

@@ -21,6 +21,7 @@ from motionlake.storage.tables import SnapshotTable
 from motionlake.streaming import landing_jobs, monitor, sinks
 from motionlake.streaming.job import ONGOING, Job, Running, every
 from motionlake.streaming.monitor import FOLDER_ANALYSES, Monitor, result_sizes
+from motionlake.streaming.progress import IntakeMeter
 from tests.comparing import assert_same_rows, rows_of
 from tests.restarts import forget_last_commit
 
@@ -75,6 +76,40 @@ def test_counts_take_one_file_per_batch_and_resume(spark, folder, land, job):
     assert dict(spark.table(job.name).collect()) == {"walk": 2, "sit": 2, None: 1}
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 4, None])
+def test_glob_characters_and_subfolders_change_no_count(folder, land, job, files_per_batch):
+    for name in ("a.json", "copy[1].json", "a{b}.json", "part-[1].json", "b.json"):
+        land(name, line())
+    os.mkdir(os.path.join(folder.path, "archive"))
+    land("archive/old.json", line())
+    limited = replace(folder, files_per_batch=files_per_batch)
+    assert dict(landing_jobs.start_activity_counts(limited, job).wait().collect()) == {"walk": 5}
+    assert folder.lines().count() == 5
+
+
+def test_a_run_that_lost_its_checkpoint_is_seen_to_read_everything_again(spark, folder, land, job):
+    with IntakeMeter(spark) as meter:
+
+        def rows_read(job: Job) -> int:
+            running = landing_jobs.start_activity_counts(folder, job)
+            running.wait()
+            return meter.rows_read(running.query)
+
+        land("a.json", line(), " ", line())
+        assert rows_read(job) == 2
+        land("b.json", line())
+        assert rows_read(job) == 1
+        assert rows_read(replace(job, home=f"{job.home}-lost")) == 3
+
+
+def test_a_restart_keeps_the_inferred_measures(folder, land, job):
+    land("a.json", line(Battery=10, x="quoted"))
+    landing_jobs.start_inferred_cube(folder, job).wait()
+    land("b.json", line(Battery=20, Pulse=60))
+    overall = landing_jobs.start_inferred_cube(folder, job).wait().where("grouping_id = 3")
+    assert rows_of(overall) == [(None, None, 3, "Battery", 2, 15.0)]
+
+
 @pytest.mark.parametrize("trigger", [ONGOING, every("100 milliseconds")])
 def test_a_standing_job_is_readable_while_it_runs(spark, folder, land, job, trigger):
     running = landing_jobs.start_stairs_readings(folder, replace(job, trigger=trigger))
@@ -167,20 +202,28 @@ def test_a_memory_table_collects_appended_rows(folder, land, job):
     assert rows_of(appended) == [("walk",), ("walk",)]
 
 
-def test_a_large_recorded_file_is_replayed_in_volumes(spark, awkward_dir):
+@pytest.mark.parametrize("in_order", [False, True])
+def test_a_large_recorded_file_is_replayed_in_volumes(spark, awkward_dir, job, in_order):
     data = Dataset(spark, awkward_dir)
     spread = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
     lines = spark.range(0, 4_000, 1, 4).selectExpr(
         "id AS line_id", "'part-1.json' AS file_name", "sha(string(id)) AS line_text"
     )
     with overridden(spark, spread):
-        replay = LandingReplay(lines, data.table("landing_files"))
+        replay = LandingReplay(lines, data.table("landing_files"), in_order=in_order, piece_bytes=999)
     with replay:
         replay.land(["part-1.json"])
         landed = replay.folder().lines()
         volumes = [Location(spark, file) for file in landed.inputFiles()]
         assert len(volumes) > 1 and all(volume.exists() for volume in volumes)
         assert_same_rows(rows_of(landed), rows_of(lines.drop("line_id")))
+        if in_order:
+            replay.land(["part-empty.json"])
+            log = landing_jobs.start_intake_log(replay.folder(), job).wait()
+            assert sorted(row[:3] for row in rows_of(log)) == [
+                (0, "part-1.json", 4_000),
+                (1, "part-empty.json", 0),
+            ]
     assert not any(volume.exists() for volume in volumes)
 
 
@@ -225,13 +268,23 @@ def test_the_command_line_takes_files_through_a_topic(
     land("other.json", line(User="bo"))
     topic, home = ["--message-files", str(tmp_path / "topic")], ["--home", str(tmp_path / "home")]
     cli.main(["publish", *topic])
-    cli.main(["summarise", *topic, *home])
+    cli.main(["summarise", *topic, *home, "--group", "readers"])
+    assert list(FileTopic(spark, topic[1]).position("readers").values()) == [1]
     printed = capsys.readouterr().out
     assert "ann" in printed and "bo" not in printed
     cli.main(["monitor", *topic, *home, "--topic-start", "earliest", "--files-per-batch", "2"])
     assert "|topic_raw_messages|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_the_command_line_hands_its_settings_to_kafka(spark, tmp_path, monkeypatch):
+    topics = []
+    monkeypatch.setattr(cli, "open_session", lambda: spark)
+    monkeypatch.setattr(cli.topic_jobs, "publish_folder", lambda _, topic: topics.append(topic))
+    settings = ["--client-setting", "client.id=a=b", "--messages-per-batch", "7"]
+    cli.main(["publish", "--data", str(tmp_path), "--servers", "broker.invalid:9092", *settings])
+    assert (topics[0].settings, topics[0].messages_per_batch) == ({"client.id": "a=b"}, 7)
+
+
 def test_the_command_line_infers_and_validates(spark, folder, land, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "open_session", lambda: spark)
     land("part-0.json", line(Battery=80), "broken")

@@ -32,6 +32,9 @@ DEFINITIONS = {
     landing.landing_schema_infer: landing_sql.LANDING_SCHEMA_INFER,
     landing.landing_validation: landing_sql.LANDING_VALIDATION,
     landing.landing_manifest_audit: landing_sql.LANDING_MANIFEST_AUDIT,
+    landing.inferred_schema_cube: landing_sql.INFERRED_SCHEMA_CUBE,
+    landing.committed_folder_sync: landing_sql.COMMITTED_FOLDER_SYNC,
+    topics.topic_group_commit: topics_sql.TOPIC_GROUP_COMMIT,
     topics.files_to_topic: topics_sql.FILES_TO_TOPIC,
     topics.files_to_summary: topics_sql.FILES_TO_SUMMARY,
     topics.topic_to_summary: topics_sql.TOPIC_TO_SUMMARY,

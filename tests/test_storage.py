@@ -7,8 +7,11 @@ import pytest
 
 from motionlake.analyses.history import archive_by_day
 from motionlake.functions.times import DAY
+from motionlake.plans.landing_sql import COMMITTED_FOLDER_SYNC
 from motionlake.session import overridden, small_frame
+from motionlake.sources.dataset import Dataset
 from motionlake.storage import tables
+from motionlake.storage.committed import CommittedReadings
 from motionlake.storage.scratch import SHARED_FOLDER, materialize, shared_folder
 from motionlake.storage.tables import (
     AppendTable,
@@ -17,6 +20,7 @@ from motionlake.storage.tables import (
     SnapshotTable,
     differences,
 )
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -49,13 +53,27 @@ def test_a_view_follows_later_appends(spark, tmp_path, pairs):
     assert dict(spark.sql("SELECT * FROM growing").collect()) == {"a": 1}
 
 
-def test_old_snapshots_go_only_if_this_run_wrote_them(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "KEPT_VERSIONS", 2)
+@pytest.fixture
+def no_retention(spark):
+    with overridden(spark, {tables.RETENTION: 0}):
+        yield
+
+
+def test_a_slow_reader_survives_fifty_replacements(spark, tmp_path, pairs):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(pairs(("a", 0)))
+    held = table.read()
+    for number in range(1, 51):
+        table.replace(pairs(("a", number)))
+    assert dict(held.collect()) == {"a": 0}
+
+
+def test_old_snapshots_go_only_if_this_run_wrote_them(spark, tmp_path, pairs, no_retention):
     SnapshotTable(spark, str(tmp_path)).replace(pairs(("earlier run", 0)))
     table = SnapshotTable(spark, str(tmp_path))
     for number in range(1, 5):
         table.replace(pairs(("a", number)))
-    assert table.versions() == [0, 3, 4]
+    assert table.versions() == [0, 4]
     assert dict(table.read().collect()) == {"a": 4}
 
 
@@ -90,6 +108,7 @@ def test_an_upsert_shuffles_no_stored_row(spark, tmp_path):
     assert "SortMergeJoin" not in content._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.usefixtures("no_retention")
 def test_merging_keeps_each_row_once_in_few_folders(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     table = LookupTable(spark, str(tmp_path), partition_by="k")
@@ -104,6 +123,17 @@ def test_merging_keeps_each_row_once_in_few_folders(spark, tmp_path, pairs, monk
     assert sorted(row.v for row in found.collect()) == [2, 3, 5]
 
 
+def test_a_sync_applies_only_newer_manifests(spark, tmp_path, awkward_dir):
+    data, table = Dataset(spark, awkward_dir), CommittedReadings(spark, str(tmp_path))
+    manifests, lines = data.table("commit_manifests"), data.table("landing_lines")
+    table.sync(manifests.where("manifest_name = '_committed_1'"), lines)
+    assert {row.file_name for row in table.read().collect()} == {"part-0.json", "part-1.json"}
+    for _ in range(2):
+        CommittedReadings(spark, str(tmp_path)).sync(manifests, lines.limit(0))
+    assert {row.file_name for row in table.read().collect()} == {"part-0.json"}
+    assert_matches_sql(table.history(), COMMITTED_FOLDER_SYNC, awkward_dir)
+
+
 def test_archiving_a_day_again_leaves_the_other_days_alone(spark, tmp_path, as_readings):
     first = as_readings([{"creation_time": 0}, {"creation_time": DAY}, {"creation_time": DAY}, {}])
     archive_by_day(first, str(tmp_path))

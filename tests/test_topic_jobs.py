@@ -2,9 +2,11 @@
 
 import json
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from motionlake.analyses import messages
 from motionlake.plans import SWITCH_OVER, basics, topics, topics_sql
@@ -18,12 +20,13 @@ from motionlake.schema import (
 )
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
-from motionlake.sources.topics import Edge, FileTopic, KafkaTopic
+from motionlake.sources.replay import in_batches
+from motionlake.sources.topics import KAFKA_EARLIEST, Edge, FileTopic, KafkaTopic
 from motionlake.storage.tables import AppendTable
 from motionlake.streaming import merge_jobs, topic_jobs
 from motionlake.streaming.job import Job
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.restarts import run_interrupted
+from tests.restarts import forget_last_commit, run_interrupted
 
 
 @pytest.fixture
@@ -119,6 +122,41 @@ def test_messages_with_one_key_share_a_partition(spark, topic):
     assert topic.read().select("partition_id", "msg_offset").distinct().count() == 60
 
 
+def test_offsets_have_no_holes_whoever_publishes(spark, topic):
+    keyless = spark.range(0, 40, 1, 7).selectExpr("binary(string(id)) AS msg_value")
+    for publisher in (topic, topic, replace(topic), topic):
+        publisher.publish(keyless)
+    topic.publish(keyless.selectExpr("msg_value AS msg_key"))
+    offsets = topic.read().groupBy("partition_id").agg(F.sort_array(F.collect_list("msg_offset")))
+    assert all(found == list(range(len(found))) for _, found in offsets.collect())
+    assert topic.read().count() == 200
+
+
+def test_a_restarted_reader_reads_only_the_new_offsets(topic, job):
+    for texts in (["a", "b", "c"], ["d"]):
+        send(topic, *texts)
+        running = topic_jobs.start_summary(topic, job)
+        running.wait()
+        assert sum(batch.numInputRows for batch in running.query.recentProgress) == len(texts)
+
+
+def test_a_group_member_commits_what_it_stored_and_leaves_no_lag(spark, awkward_dir, job, sent):
+    recorded = Dataset(spark, awkward_dir).topic()
+    topic = in_batches(recorded, messages_per_batch=100)
+    topic.commit("others", {0: 1})
+    first = topic_jobs.start_group_summary(topic, job, "ours")
+    first.wait()
+    assert len(topic.commits().where("group_name = 'ours'").inputFiles()) > 2
+    forget_last_commit(job)
+    assert topic_jobs.start_group_summary(topic, job, "ours").wait().count() == len(sent)
+
+    lags = messages.group_lag(topic.commits(), topic.read()).where("group_name = 'ours'")
+    assert {row.lag_messages for row in lags.collect()} == {0}
+    assert topic.position("others") == {0: 1}
+    second = replace(job, home=f"{job.home}-second")
+    assert topic_jobs.start_group_summary(topic, second, "ours").wait().isEmpty()
+
+
 def test_publishing_fails_if_the_destination_cannot_be_written(spark, tmp_path):
     (tmp_path / "a file").touch()
     with pytest.raises(Exception, match="a file"):
@@ -215,6 +253,15 @@ class TestKafkaTopic:
         options = kafka.read_options(start)
         assert options[option] == value and options["subscribe"] == READINGS_TOPIC
 
+    def test_expired_positions_are_raised_once_and_losses_still_fail(self, kafka):
+        start = kafka.still_kept({0: 5, 1: 70, 9: 1}, earliest={0: 50, 1: 70, 2: 0})
+        assert start == {0: KAFKA_EARLIEST, 1: 70, 2: KAFKA_EARLIEST}
+        assert "failOnDataLoss" not in kafka.read_options(start)
+
+    def test_a_missing_connector_is_named(self, kafka):
+        with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+            kafka.exists()
+
     def test_a_long_partition_is_shared_among_tasks(self, kafka):
         assert kafka.read_options(Edge.EARLIEST)["maxRecordsPerPartition"] == "1000000"
 
