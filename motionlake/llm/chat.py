@@ -56,8 +56,8 @@ def format_reply_trees(
     Messages without an id, and those that lead into a cycle, are on no path. Of rows that share an
     id, one is used.
     """
-    # Unlike a null, a struct that holds one is equal to itself in a join.
     content = F.xxhash64(or_empty("role"), or_empty("text"))
+    # Unlike a null, a struct that holds one is equal to itself in a join.
     messages = messages.where("message_id IS NOT NULL").select(
         F.struct("conv_id").alias("tree"),
         F.col("message_id").alias("node"),
@@ -68,8 +68,8 @@ def format_reply_trees(
         "text",
     )
     one = F.max(F.struct("score", "parent", "content")).alias("one")
-    nodes = stored(messages.groupBy("tree", "node").agg(one).select("tree", "node", "one.*"), "nodes")
-    steps = stored(_best_branches(nodes, branches), "branches")
+    nodes = messages.groupBy("tree", "node").agg(one).select("tree", "node", "one.*")
+    steps = stored(_best_branches(stored(nodes, "nodes"), branches), "branches")
     turns = messages.select("tree", "node", "content", "role", "text").join(
         sized(steps), ["tree", "node", "content"]
     )
@@ -81,7 +81,8 @@ def read_turns(formatted: Column | str) -> Column:
 
     def parse(turn: Column) -> Column:
         role = F.substring_index(turn, "\n", 1)
-        text = F.substr(turn, F.length(role) + 2, F.length(turn) - F.length(role) - 1 - len(TURN_END))
+        head = F.length(role) + 1
+        text = F.substr(turn, head + 1, F.length(turn) - head - len(TURN_END))
         role = F.replace(role, F.lit(_ROLE_LINE_FEED), F.lit("\n"))
         return F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"))
 
@@ -121,14 +122,11 @@ def _paths(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     reach = 1
     while reach < largest and not jumps.isEmpty():
         onward = jumps.select("tree", F.col("origin").alias("node"), F.col("node").alias("next"))
-        moved = stored(
-            union_all([*found, jumps.withColumn("height", F.lit(None).cast("int"))])
-            .join(onward, ["tree", "node"])
-            .select(
-                "tree", "origin", F.col("next").alias("node"), (F.col("height") + reach).alias("height")
-            ),
-            "paths",
+        known = union_all([*found, jumps.withColumn("height", F.lit(None).cast("int"))])
+        moved = known.join(onward, ["tree", "node"]).withColumns(
+            {"node": F.col("next"), "height": F.col("height") + reach}
         )
+        moved = stored(moved.drop("next"), "paths")
         found.append(moved.where("height IS NOT NULL"))
         jumps = moved.where("height IS NULL").drop("height")
         reach *= 2

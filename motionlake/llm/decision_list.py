@@ -113,8 +113,8 @@ def _options(feature: str, bins: list[tuple[float, int, int]]) -> list[tuple]:
         low_targets, low_others = low_targets + n_targets, low_others + n_others
         margin = (following - value) / (abs(following) + abs(value))
         middle = float(f"{(value + following) / 2:.4g}")
-        sides = {False: (low_targets, low_others), True: (targets - low_targets, others - low_others)}
-        for above, (right, wrong) in sides.items():
+        low, high = (low_targets, low_others), (targets - low_targets, others - low_others)
+        for above, (right, wrong) in [(False, low), (True, high)]:
             if right:
                 gain = right * math.log2(right / (right + wrong) * (targets + others) / targets)
                 options.append((gain, margin, wrong, Condition(feature, above, middle)))

@@ -38,10 +38,10 @@ class LeakRule:
     It must be ``min_similarity`` of the item or ``long_passage`` words long, and in any case
     ``min_words``: shorter items cannot be told from chance, and match nothing.
 
-    An item's n-gram of ``seed_words`` is a seed unless more than ``rare_count`` texts hold it and it
-    is also over twice as common as three quarters of the item's n-grams. So an item keeps its seeds
-    however often it has leaked. A text is aligned if it has ``seed_share`` of an item's n-grams as
-    seeds; two at least are asked for, and never over ``enough_seeds``.
+    An item's n-gram of ``seed_words`` is a seed unless more than ``rare_count`` texts hold it and
+    it is also over twice as common as three quarters of the item's n-grams. So an item keeps its
+    seeds however often it has leaked. A text is aligned if it has ``seed_share`` of an item's
+    n-grams as seeds; two at least are asked for, and never over ``enough_seeds``.
     """
 
     min_similarity: float = 0.5
@@ -68,8 +68,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
         "contaminated boolean, item_id long, similarity double, first_word long, end_word long"
     )
     def judge(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-        verdicts = [v for part in slices(texts) for v in _judge(texts[part], candidates[part], rule)]
-        return pa.array(verdicts, _VERDICT)
+        parts = (_judge(texts[part], candidates[part], rule) for part in slices(texts))
+        return pa.array([verdict for verdicts in parts for verdict in verdicts], _VERDICT)
 
     verdict = judge(F.when(F.col(name).isNotNull(), F.col("text")), name)
     return with_fields(suspects, verdict, _VERDICT.names).drop(name)

@@ -115,13 +115,15 @@ def _components(docs: DataFrame, similarity: Similarity, tile_side: int) -> Data
     members = stored(_blocks(texts, similarity), "blocks")
     shingles = _per_set(similarity, "array<long>", as_lists).alias("shingles")
     wanted = texts.join(sized(members.select("doc_id")), "doc_id", "semi")
-    links = _links(members, stored(wanted.select("doc_id", shingles), "sets"), similarity, tile_side)
+    sets = stored(wanted.select("doc_id", shingles), "sets")
+    links = _links(members, sets, similarity, tile_side)
 
-    joined = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
+    joined = connected_components(links.select("doc_id", "root").toDF("a", "b"))
     nodes = links.select(F.col("doc_id").alias("node")).distinct().join(joined, "node", "left")
     nodes = stored(nodes.withColumn("component", F.coalesce("component", "node")), "nodes")
     least = nodes.groupBy("component").agg(F.min("node").alias("value"))
-    return stored(nodes.join(least, "component").select(F.col("node").alias("key"), "value"), "groups")
+    groups = nodes.join(least, "component")
+    return stored(groups.select(F.col("node").alias("key"), "value"), "groups")
 
 
 def _per_set(similarity: Similarity, kind: str, convert) -> Column:
@@ -148,7 +150,8 @@ def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     needed = F.lit(similarity.agreements(np.arange(_BANDS)).tolist())[F.col("band")]
     hopeful = shared.groupBy("band", "doc_id").count().where(F.col("count") >= needed)
-    shared = shared.join(sized(stored(hopeful.drop("count"), "hopeful")), ["band", "doc_id"], "semi")
+    hopeful = stored(hopeful.drop("count"), "hopeful")
+    shared = shared.join(sized(hopeful), ["band", "doc_id"], "semi")
     leaders = shared.groupBy("part").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     led = stored(
         shared.join(leaders.where("n > 1"), "part").select("band", "doc_id", "leader").distinct(),
@@ -260,9 +263,8 @@ def _links(
     counts = divided.groupBy(*_BLOCK).agg(
         sides_for("NOT settled").alias("open"), sides_for("settled").alias("closed")
     )
-    own = F.when(F.col("settled"), F.col("open") + F.pmod(F.xxhash64("doc_id"), "closed")).otherwise(
-        F.pmod(F.xxhash64("doc_id"), "open")
-    )
+    closed_side = F.col("open") + F.pmod(F.xxhash64("doc_id"), "closed")
+    own = F.when(F.col("settled"), closed_side).otherwise(F.pmod(F.xxhash64("doc_id"), "open"))
     met = F.col("open") + F.when(F.col("settled"), 0).otherwise(F.col("closed"))
     far = compare(
         divided.join(counts.where("open > 0"), _BLOCK)

@@ -92,7 +92,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 5000) -> LanguageMod
     hash of their texts.
     """
     labelled = docs.select("text", "lang").dropna()
-    sizes = stored(labelled.groupBy(F.col("lang").alias("key")).agg(F.count("*").alias("value")), "langs")
+    sizes = stored(labelled.groupBy("lang").count().toDF("key", "value"), "languages")
     counts = dict(sorted(sizes.collect()))
     languages = list(counts)
     buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // max(len(languages), 1))
@@ -124,7 +124,9 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 5000) -> LanguageMod
     return LanguageModel(languages, docs.sparkSession.sparkContext.broadcast(tables))
 
 
-def with_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 10.0) -> DataFrame:
+def with_languages(
+    docs: DataFrame, model: LanguageModel, switch_penalty: float = 10.0
+) -> DataFrame:
     """Add or replace ``lang_pred``, ``score`` and ``spans``, from each row's whole ``text`` alone.
 
     ``spans`` lists ``lang``, ``first_word`` and ``end_word``, which is exclusive, and covers all

@@ -144,7 +144,8 @@ class LineIndex:
     @contextmanager
     def _table(self, folder: Location) -> Iterator[DataFrame]:
         """A run under a passing name in the catalog, which is how Spark learns of its buckets."""
-        name, path = f"line_run_{uuid4().hex}", folder.path.replace("\\", "\\\\").replace("'", "\\'")
+        name = f"line_run_{uuid4().hex}"
+        path = folder.path.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
             f"CREATE TABLE {name} ({_COLUMNS}) USING parquet CLUSTERED BY (line_hash)"
             f" SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION '{path}'"
@@ -176,7 +177,7 @@ def line_sightings(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 def drop_lines(docs: DataFrame, sightings: DataFrame, repeated: DataFrame) -> DataFrame:
     """Take the ``repeated`` lines out of all the documents but their keeper's."""
     doomed = sightings.join(sized(repeated), "line_hash").where("NOT doc_id <=> keeper")
-    places = doomed.groupBy(F.col("row_key").alias("key")).agg(F.collect_set("place").alias("value"))
+    places = doomed.groupBy("row_key").agg(F.collect_set("place")).toDF("key", "value")
     name = spare_name("places")
     dropped = F.coalesce(name, F.array().cast("array<int>"))
 
@@ -212,4 +213,5 @@ def dedup_lines(
 
 
 def _row_key() -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(or_empty("text")).alias("h"))
+    content = F.xxhash64(or_empty("text")).alias("content")
+    return F.struct(F.col("doc_id").cast("long").alias("id"), content)

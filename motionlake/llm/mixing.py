@@ -55,12 +55,8 @@ def mix_sources(
     without words are never taken. Repeated rows are separate documents. The result depends on the
     rows and the seed, not on their order or partitioning.
     """
-    sizes = stored(
-        docs.select(
-            "doc_id", "source", count_matches("text", WORD).alias("size"), _row_key().alias("row_key")
-        ),
-        "sizes",
-    )
+    size, row_key = count_matches("text", WORD).alias("size"), _row_key().alias("row_key")
+    sizes = stored(docs.select("doc_id", "source", size, row_key), "sizes")
     targets, budget = _targets(sizes, weights, budget_share, max_epochs)
     shuffled = sizes.withColumn("draw", F.xxhash64("row_key", F.lit(seed)))
     queued = with_running_sums(shuffled, ["source"], ["draw"], ["size"])
@@ -124,12 +120,9 @@ def _targets(
     """
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = stored(
-        join_on(sources, weights, ["source"], "left").withColumns(
-            {"weight": F.greatest("weight", F.lit(0.0)), "supply": F.col("source_size") * max_epochs}
-        ),
-        "source-sizes",
-    )
+    supply = F.col("source_size") * max_epochs
+    limits = {"weight": F.greatest("weight", F.lit(0.0)), "supply": supply}
+    sources = stored(join_on(sources, weights, ["source"], "left").withColumns(limits), "supplies")
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     order = [F.col("supply") / F.col("weight"), "source"]
     summed = with_running_sums(sources.where("weight > 0"), [], order, ["supply", "weight"])

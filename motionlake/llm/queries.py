@@ -38,7 +38,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to deduplication, and a digest of what stays."""
     cleaned = line_dedup.dedup_lines(read_table(spark, sf_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mix.documents.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return mix.documents.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:

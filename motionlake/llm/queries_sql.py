@@ -2,7 +2,8 @@
 
 DEDUPLICATED_LINES = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_id, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ),
 lines AS (

@@ -64,7 +64,8 @@ def with_shards(
 
     limit = max((total or 0) / shards * _GROUP_SHARE, largest or 0)
     groups = points.groupBy("key").agg(F.sum("bytes").alias("value"))
-    parted, weight = stored(groups.where(F.col("value") > limit), "large-groups"), spare_name("large")
+    parted = stored(groups.where(F.col("value") > limit), "large-groups")
+    weight = spare_name("large")
     unit = F.when(F.col(weight).isNull(), F.col("key")).otherwise(F.col("own_key"))
     units = (
         attach(points, F.col("key"), parted, weight)
@@ -74,7 +75,7 @@ def with_shards(
     )
     for _ in range((shards - 1).bit_length()):
         units = _split(stored(units, "nodes"), dict(zip(axes, extents)))
-    leaves = stored(units.select(F.col("unit").alias("key"), F.col("shard").alias("value")), "leaves")
+    leaves = stored(units.select("unit", "shard").toDF("key", "value"), "leaves")
 
     shard = spare_name("shard")
     unit = F.when(F.col(weight).isNull(), group_key).otherwise(own_key)

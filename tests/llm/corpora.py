@@ -40,6 +40,6 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         place = rng.randrange(len(result))
         new = [f"e{rng.randrange(10**6)}"]
-        result[place : place + 1] = rng.choice([new, [result[place], *new], []]) or result[:0]
+        result[place : place + 1] = rng.choice([new, [result[place], *new], []])
         result = result or new
     return " ".join(result)

@@ -27,8 +27,11 @@ def test_any_role_and_text_come_back_exactly(as_docs):
     def hostile():
         return "".join(rng.choices(PIECES, k=rng.randrange(7)))
 
+    def message():
+        return rng.choice(["assistant", hostile(), None]), rng.choice([hostile()] * 5 + [None])
+
     rows = [
-        (conv_id, turn, rng.choice(["assistant", hostile(), None]), rng.choice([hostile()] * 5 + [None]))
+        (conv_id, turn, *message())
         for conv_id in [*range(40), None]
         for turn in range(1 + (conv_id or 0) % 9)
     ] + [(50, turn, "assistant", "long " * 20_000 * (turn == 3)) for turn in range(70)]
@@ -42,8 +45,8 @@ def test_any_role_and_text_come_back_exactly(as_docs):
 
 
 def test_branches_are_ranked_by_mean_score_then_length_then_leaf(as_docs):
-    tree = [(1, None, 1.0), (2, 1, 0.0), (3, 2, 5.0), (4, 1, 3.0), (5, 1, 3.0), (6, 1, 9.0), (7, 1, 0.0)]
-    rows = [(1, node, parent, "user", f"m{node}", score) for node, parent, score in tree]
+    tree = [(1, None, 1), (2, 1, 0), (3, 2, 5), (4, 1, 3), (5, 1, 3), (6, 1, 9), (7, 1, 0)]
+    rows = [(1, node, parent, "user", f"m{node}", float(score)) for node, parent, score in tree]
     found = read_back(chat.format_reply_trees(as_docs(rows, MESSAGE), branches=4))
     paths = [[turn.text for turn in found[1, branch].turns] for branch in (1, 2, 3, 4)]
     assert paths == [["m1", "m6"], ["m1", "m2", "m3"], ["m1", "m4"], ["m1", "m5"]]
@@ -51,15 +54,19 @@ def test_branches_are_ranked_by_mean_score_then_length_then_leaf(as_docs):
 
 
 def test_orphans_are_roots_and_cycles_and_repeats_add_nothing(as_docs):
-    links = [(1, 1, 99), (1, 2, 1), (1, 2, 1), (1, None, 2), (2, 1, 2), (2, 2, 1), (2, 3, 2), (3, 1, 1)]
-    rows = [(conv_id, node, parent, "assistant", f"m{node}", None) for conv_id, node, parent in links]
+    orphan, cycle = [(1, 99), (2, 1), (2, 1), (None, 2)], [(1, 2), (2, 1), (3, 2)]
+    rows = [
+        (conv_id, node, parent, "assistant", f"m{node}", None)
+        for conv_id, links in enumerate([orphan, cycle, [(1, 1)]], start=1)
+        for node, parent in links
+    ]
     messages = as_docs(rows, MESSAGE).withColumns({"tree": F.lit(0), "formatted": F.lit(0)})
     found = read_back(chat.format_reply_trees(messages, branches=9))
     assert {key: row.trained for key, row in found.items()} == {(1, 1): "m1m2"}
 
 
 def test_tied_and_repeated_turns_all_stay(as_docs):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "user", "b")]
+    rows = [(1, None, "user", "last"), *[(1, 0, "user", text) for text in "aab"]]
     found = read_back(chat.format_reply_trees(chat.as_reply_trees(as_docs(rows, TURN))))
     texts = [turn.text for turn in found[1, 1].turns]
     assert sorted(texts[:3]) == ["a", "a", "b"] and texts[3] == "last"

@@ -59,7 +59,8 @@ def test_an_item_that_leaked_everywhere_keeps_its_seeds(as_docs):
 def test_recorded_leaks_are_the_documents_that_hold_an_item(spark, recorded_dir, recorded_docs):
     items = [row.text for row in spark.read.parquet(f"{recorded_dir}/benchmark.parquet").collect()]
     verbatim = {doc.doc_id for doc in recorded_docs if any(item in doc.text for item in items)}
-    found = {r.doc_id for r in queries.benchmark_leaks(spark, recorded_dir).collect() if r.contaminated}
+    leaks = queries.benchmark_leaks(spark, recorded_dir).where("contaminated")
+    found = {row.doc_id for row in leaks.collect()}
     assert verbatim and verbatim <= found and len(found) <= 1.2 * len(verbatim)
 
 

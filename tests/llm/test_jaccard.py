@@ -70,8 +70,7 @@ def test_recorded_groups_equal_those_of_all_pairs(spark, recorded_dir, recorded_
 
 
 def test_the_threshold_itself_links(as_docs):
-    letters = list("abcdefghijk")
-    rows = [(1, " ".join(letters[:9])), (2, " ".join(letters[:10]).upper()), (3, "a b c d e f g h z")]
+    rows = [(1, "a b c d e f g h i"), (2, "A B C D E F G H I J"), (3, "a b c d e f g h z")]
     found = similar_groups(as_docs(rows), Similarity(1, 90)).select("doc_id", "component_id")
     assert dict(found.collect()) == {1: 1, 2: 1, 3: 3}
 
@@ -93,7 +92,10 @@ def test_an_empty_table_has_no_groups(as_docs):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.none() | st.text("aAbÉ \t\n\x0b\x1c\xa0", max_size=14), min_size=1), st.integers(1, 4))
+@given(
+    st.lists(st.none() | st.text("aAbÉ \t\n\x0b\x1c\xa0", max_size=14), min_size=1),
+    st.integers(1, 4),
+)
 def test_shingle_counts_follow_their_definition(texts, n):
     array = pa.array(texts, pa.string())
     sizes = [np.diff(ngram_sets(split_words(array[part]), n)[1]) for part in slices(array, 20)]

@@ -43,8 +43,9 @@ def test_unigram_scores_equal_brute_force_however_much_is_broadcast(as_docs, max
     rows = training + [(100 + number, prose(rng, 30, 900)) for number in range(9)] + ODD_ROWS[4:]
     seen = Counter(token for row in training for token in tokens(row[1]))
     mass = seen.total() + 0.5 * (len(seen) + 1)
-    docs = as_docs(rows).withColumns({"original": F.col("text"), "word": F.lit(1), "count": F.lit(1)})
-    found = with_unigram_scores(docs, count_ngrams(as_docs(training)), max_broadcast_words).collect()
+    docs = as_docs(rows).selectExpr("*", "text AS original", "1 AS word", "1 AS count")
+    ngrams = count_ngrams(as_docs(training))
+    found = with_unigram_scores(docs, ngrams, max_broadcast_words).collect()
     assert len(found) == len(rows)
     for row in found:
         counts = [seen[token] for token in tokens(row.original)]

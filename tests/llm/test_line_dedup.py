@@ -20,14 +20,15 @@ def brute_force(rows):
     for doc_id, text, *_ in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(-1 if doc_id is None else doc_id)
+
+    def stays(doc_id, line):
+        found_in = holders[key(line)]
+        return len(key(line)) < 20 or len(found_in) < 3 or max(found_in) == doc_id
+
     results = []
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
-        kept = [
-            line
-            for line in lines
-            if len(key(line)) < 20 or len(holders[key(line)]) < 3 or max(holders[key(line)]) == doc_id
-        ]
+        kept = [line for line in lines if stays(doc_id, line)]
         results.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     return Counter(results)
 
@@ -35,7 +36,7 @@ def brute_force(rows):
 @pytest.mark.parametrize("batches", [1, 7])
 def test_result_equals_brute_force_whatever_the_batches(as_docs, batches):
     rng = random.Random(3)
-    styles = [str, str.upper, " \t{}\r".format, "\xa0{}".format, lambda line: line[:19], lambda _: ""]
+    styles = [str, str.upper, " \t{}\r".format, "\xa0{}".format, "{:.19}".format, "".format]
     rows = [
         (doc_id, "\n".join(rng.choice(styles)(rng.choice(LINES)) for _ in range(rng.randrange(9))))
         for doc_id in [*range(50), 7, 7, None]

@@ -42,7 +42,8 @@ def test_sources_come_near_their_reshared_targets(as_docs, rows):
     found, taken = mix.documents.collect(), Counter()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in rows)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.copies <= 3
         taken[row.source] += row.copies * row.size
     assert all(abs(taken[source] - target) <= 60 for source, target in targets.items())

@@ -37,9 +37,8 @@ def test_rules_recover_a_noisy_concept_with_a_conjunction(as_docs):
     points = [(rng.random(), rng.random(), rng.random()) for _ in range(3000)]
     concept = [a > 0.8 or (b <= 0.3 and c > 0.6) for a, b, c in points]
     rows = [(*point, bad, bad ^ (rng.random() < 0.03)) for point, bad in zip(points, concept)]
-    examples = as_docs(rows, "a double, b double, c double, bad boolean, label boolean").withColumns(
-        {name: on_grid(F.col(name)) for name in "abc"}
-    )
+    examples = as_docs(rows, "a double, b double, c double, bad boolean, label boolean")
+    examples = examples.withColumns({name: on_grid(F.col(name)) for name in "abc"})
     rules = learn_rules(examples, ["a", "b", "c"], F.col("label"))
     assert sorted(sorted({c.feature for c in rule}) for rule in rules[:2]) == [["a"], ["b", "c"]]
     assert examples.where(first_match(rules).isNotNull() != F.col("bad")).count() < 90

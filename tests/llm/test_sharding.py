@@ -40,7 +40,7 @@ def test_a_third_of_all_rows_in_one_group_is_parted_evenly(as_docs):
 
 
 def test_each_node_is_cut_along_its_widest_dimension(as_docs):
-    grid = as_docs([(8 * x + y, x, y) for x in range(8) for y in range(8)], "doc_id long, x int, y int")
+    grid = as_docs([(at, *divmod(at, 8)) for at in range(64)], "doc_id long, x int, y int")
     placed = with_shards(grid, F.lit(1), [F.col("x"), F.col("y")], F.col("doc_id"), shards=4)
     assert all(row.shard == 2 * (row.x // 4) + row.y // 4 for row in placed.collect())
 

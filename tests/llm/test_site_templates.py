@@ -11,6 +11,7 @@ from motionlake.llm.html_tree import Page
 from motionlake.llm.site_templates import find_templates, with_main_text
 
 PAGE = "page_id long, url string, html string"
+FRAGMENTS = '< > / p div h1 b a li article nav = " x &amp; <!-- <p> </div>'.split()
 
 
 def extract(pages):
@@ -26,7 +27,8 @@ def unmarked(number, extra=""):
 
 
 def test_subtrees_go_where_they_recur_on_their_own_host(as_docs):
-    rows = [(n, f"https://u@Big.example:80/{n}", unmarked(n, "<p>A quote." * (n < 6))) for n in range(9)]
+    site = "https://u@Big.example:80"
+    rows = [(n, f"{site}/{n}", unmarked(n, "<p>A quote." * (n < 6))) for n in range(9)]
     rows += [(20, "https://small.example/", unmarked(20)), (21, None, unmarked(21))]
     rows += [(30 + n, f"https://copies.example/{n}", unmarked(30)) for n in range(9)]
     found = extract(as_docs(rows, PAGE))
@@ -39,7 +41,7 @@ def test_subtrees_go_where_they_recur_on_their_own_host(as_docs):
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("<p>a&amp;b &lt;p&gt;\n\t c<b>d</b> &#233;&nbsp;<p>next<br>line", "a&b <p> cd é\nnext\nline"),
+        ("<p>a&amp;b &lt;p&gt;\n\t c<b>d</b> &#233;&nbsp;<p>e<br>f", "a&b <p> cd é\ne\nf"),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
         ("<header><h1>Site</h1></header><nav>n</nav><p>text</p><footer>f</footer>", "text"),
         (
@@ -49,8 +51,8 @@ def test_subtrees_go_where_they_recur_on_their_own_host(as_docs):
             "T\none\na\nb",
         ),
         (
-            "<body class=has-sidebar><form><div class='wrap with-sidebar'><div><h1>T</h1><p>long text"
-            " of the story</div><div>misc</div><div class=sidebar>s</div></div></form>",
+            "<body class=has-sidebar><form><div class='wrap with-sidebar'><div><h1>T</h1>"
+            "<p>long text of the story</div><div>misc</div><div class=sidebar>s</div></div></form>",
             "T\nlong text of the story",
         ),
         ("<ul><li><a>Home</a><li><a>About</a></ul><p>See <a>this</a> page", "See this page"),
@@ -63,7 +65,7 @@ def test_markup_alone_finds_the_article(markup, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > / p div h1 b a li article nav = \" x &amp; <!-- <p> </div>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_lines(pieces):
     text, _ = Page("".join(pieces)).main_text(lambda element: False)
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
