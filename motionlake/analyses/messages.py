@@ -208,7 +208,7 @@ def group_position(commits: DataFrame, group: str, topic: str) -> dict[int, int]
 def group_progress(
     messages: DataFrame, read: DataFrame, before: Mapping[int, int], after: Mapping[int, int]
 ) -> DataFrame:
-    """Per partition of one topic: a group's positions around a run, what it read and what is left."""
+    """Per partition of a topic: a group's positions around a run, what it read and has left."""
     rows = [(part, before.get(part), offset) for part, offset in after.items()]
     columns = "partition_id long, old_offset long, new_offset long"
     positions = small_frame(messages.sparkSession, rows, columns)

@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_settings(monitor)
     _add_topic_settings(monitor, required=False)
     monitor.add_argument("--files-per-batch", type=int, default=1, metavar="N")
-    monitor.add_argument("--schema", metavar="PATH", help="a table that `infer` stored (default: infer once)")
+    monitor.add_argument("--schema", metavar="PATH", help="from `infer` (default: infer once)")
     monitor.add_argument(
         "--topic-start", type=Edge, default=Edge.LATEST, metavar="{earliest,latest}"
     )

@@ -92,11 +92,11 @@ def nearest_neighbours(
     queries = materialize(queries.select(*identity, *vector), "queries")
     cells = _fit_cells(corpus.select(*vector), cell_points, max_depth)
     placed = materialize(corpus.withColumn("cell", _home_cell(cells, vector)), "cells")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (CROWDING * cell_points)).alias("pieces"))
-    crowded = sizes.where("pieces > 1")
+    pieces = F.ceil(F.count("*") / (CROWDING * cell_points)).alias("pieces")
+    crowded = placed.groupBy("cell").agg(pieces).where("pieces > 1")
 
     def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
-        """Cells are renumbered so that each piece is one. There are few enough to broadcast."""
+        """Cells are renumbered so that each piece is one. The tree's depth bounds the broadcast."""
         counted = lookup_join(rows, crowded, ["cell"], "left", small=True, null_keys=False)
         numbered = counted.fillna({"pieces": 1}).withColumn("piece", piece)
         cell = F.col("cell") + F.col("piece") * 2 ** (cells.depth + 1)

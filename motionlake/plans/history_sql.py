@@ -142,14 +142,16 @@ FROM (SELECT user_name, {utc_day("creation_time")} AS day, gt,
 
 DAILY_INTENSITY = f"""
 WITH samples AS (
-    SELECT user_name, device, creation_time, avg(greatest({MAGNITUDE} / 9.81 - 1, 0) * 1000) AS excess
+    SELECT user_name, device, creation_time,
+           avg(greatest({MAGNITUDE} / 9.81 - 1, 0) * 1000) AS excess
     FROM readings WHERE user_name IS NOT NULL AND {IDENTIFIED} AND {FINITE} GROUP BY ALL),
 epochs AS (
     SELECT user_name, device, {floor_div("creation_time", 5_000_000_000)} AS epoch,
            (sum(excess) - max(excess)) / (count(*) - 1) AS effort,
            count(DISTINCT {floor_div("creation_time", 1_000_000_000)}) AS seconds
     FROM samples GROUP BY 1, 2, 3 HAVING count(*) > 1
-    QUALIFY row_number() OVER (PARTITION BY user_name, epoch ORDER BY effort DESC, seconds DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_name, epoch ORDER BY effort DESC, seconds DESC) = 1)
 SELECT user_name, {utc_day("epoch * 5000000000")} AS day,
        CAST(sum(if(effort < 45, seconds, 0)) AS BIGINT) AS sedentary_seconds,
        CAST(sum(if(effort >= 45 AND effort < 100, seconds, 0)) AS BIGINT) AS light_seconds,

@@ -147,7 +147,8 @@ FROM numbers GROUP BY field_name, CUBE (gt, model)"""
 COMMITTED_FOLDER_SYNC = f"""
 WITH {LINES},
 manifests AS (
-    SELECT *, row_number() OVER (ORDER BY written_at, manifest_name) AS place FROM commit_manifests),
+    SELECT *, row_number() OVER (ORDER BY written_at, manifest_name) AS place
+    FROM commit_manifests),
 states AS (
     SELECT manifest_name, place, file_name,
            CASE WHEN list_contains(removed_files, file_name) THEN false

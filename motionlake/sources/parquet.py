@@ -10,13 +10,14 @@ from motionlake.storage.location import Location
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files in and below a folder, each once. The path may also name a single file."""
+    """Stream the Parquet files in and below a folder, each once. The path may also name a file."""
     location = Location(spark, path)
     if location.is_file():
         # Spark streams only folders and patterns, so the name becomes a pattern of one choice.
         path = (location.parent / f"{{{location.name}}}").path
     # The recursive lookup also keeps a glob character in one name from doubling other files' rows.
-    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

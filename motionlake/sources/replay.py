@@ -27,7 +27,7 @@ _SUFFIX = "~"
 
 @dataclass(frozen=True)
 class ReplayedFolder(LandingFolder):
-    """A landing folder whose files are each a folder of pieces, under their percent-encoded name."""
+    """A landing folder in which each file is a folder of pieces, under a percent-encoded name."""
 
     pieces_per_file: int = 1
 

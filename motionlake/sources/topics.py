@@ -129,7 +129,7 @@ class KafkaTopic:
 
     @staticmethod
     def still_kept(saved: Mapping[int, int], earliest: Mapping[int, int]) -> dict[int, int]:
-        """Saved positions that have expired start at the oldest message. Later losses still fail."""
+        """Expired positions start at the oldest message. Later losses still fail the job."""
         return {
             part: saved[part] if saved.get(part, -1) >= oldest else KAFKA_EARLIEST
             for part, oldest in earliest.items()
@@ -252,7 +252,9 @@ class FileTopic:
             task.alias("task"),
             F.pmod(draw, F.lit(self.partitions)).alias("partition_id"),
             (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("place"),
-            *[_optional(messages, name).alias(name) for name in ("msg_key", "msg_value", "headers")],
+            key.alias("msg_key"),
+            _optional(messages, "msg_value").alias("msg_value"),
+            _optional(messages, "headers").alias("headers"),
         )
         share = ["partition_id", "task"]
         if "msg_key" in messages.columns:

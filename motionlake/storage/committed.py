@@ -16,7 +16,7 @@ _CHANGE = "written_at timestamp, manifest_name string, file_name string, change
 
 
 class CommittedReadings:
-    """Manifests apply in order of ``written_at`` and name; one that adds and removes a file removes.
+    """Manifests apply in order of ``written_at`` and name. Within one, a removal wins.
 
     A sync first loads the readings of the files that it will add, which no reader sees yet. It then
     appends its changes in one step: +1 for a file newly held, -1 for one no longer held, and a row
@@ -78,8 +78,8 @@ class CommittedReadings:
 
     def _changes_by(self, manifests: DataFrame, load: int) -> DataFrame:
         added, removed = (
-            manifests.select(*_MANIFEST, F.explode(column).alias("file_name"), F.lit(held).alias("held"))
-            for column, held in (("added_files", 1), ("removed_files", 0))
+            manifests.select(*_MANIFEST, F.explode(column).alias("file_name"), held.alias("held"))
+            for column, held in (("added_files", F.lit(1)), ("removed_files", F.lit(0)))
         )
         mentions = added.unionByName(removed).where("file_name IS NOT NULL")
         in_order = Window.partitionBy("file_name").orderBy(*_MANIFEST)
@@ -94,8 +94,8 @@ class CommittedReadings:
             .where("change != 0")
             .withColumn("load", F.when(loaded_now, load).otherwise(F.col("load")))
         )
-        applied = manifests.select(*_MANIFEST)
-        return changes.unionByName(applied, allowMissingColumns=True).select(*self._changes.schema.names)
+        marked = changes.unionByName(manifests.select(*_MANIFEST), allowMissingColumns=True)
+        return marked.select(*self._changes.schema.names)
 
 
 def _moved(change: int) -> Column:

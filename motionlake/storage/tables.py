@@ -99,7 +99,8 @@ class _Table:
 
     def _retire(self, needed: Sequence[str]) -> None:
         """Remove long superseded folders, but only those that this very object wrote."""
-        now, retention = time.monotonic(), float(self.spark.conf.get(RETENTION, str(DEFAULT_RETENTION)))
+        now = time.monotonic()
+        retention = float(self.spark.conf.get(RETENTION, str(DEFAULT_RETENTION)))
         for name in set(self._own_folders) - set(needed):
             if now - self._superseded_at.setdefault(name, now) >= retention:
                 (self._root / name).remove()

@@ -108,7 +108,7 @@ def start_label_conflicts(feed: DataFrame, job: Job, within: int = 100 * MILLISE
     """Each pair of readings, once, in which two devices of a user name different activities at
     nearly the same moment.
 
-    The stream is joined to itself by user and cell of time, so a busy user is spread over many keys.
+    The stream is joined to itself by user and cell of time, so a busy user has many keys.
     """
     own, others = [*SAMPLE, "gt"], ["other_device", "other_time", "other_gt"]
     readings = having(feed, "user_name", *own).where(is_labelled()).select("user_name", *own)

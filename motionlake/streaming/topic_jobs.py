@@ -68,7 +68,8 @@ def start_group_summary(topic: Topic, job: Job, group: str) -> Running:
         stored = table.read_version(batch_id).groupBy("partition_id")
         if reached := dict(stored.agg(F.max("msg_offset") + 1).collect()):
             saved = topic.position(group)
-            topic.commit(group, {part: max(at, saved.get(part, at)) for part, at in reached.items()})
+            onward = {part: max(at, saved.get(part, at)) for part, at in reached.items()}
+            topic.commit(group, onward)
 
     return Running(job.for_each_batch(summary, store), table.read)
 

@@ -1,5 +1,6 @@
 """Batch size, read order, replays and restarts change no result of a job on the live feed."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from motionlake.sources.dataset import Dataset
 from motionlake.sources.parquet import parquet_stream
 from motionlake.storage.tables import AppendTable
 from motionlake.streaming import feed_jobs, merge_jobs, timeline_jobs
-from motionlake.streaming.job import Job, Running
+from motionlake.streaming.job import ONGOING, Job
 from motionlake.streaming.sinks import shape_of
 from tests.awkward import write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -88,7 +89,7 @@ def test_the_history_takes_the_feed_once_or_twice_alike(
     quarantine = AppendTable(spark, job.path("quarantine")).read()
     assert_same_rows(rows_of(quarantine), rows_of(run_sql(anonymous, awkward_dir)))
 
-    write_rows(awkward_tables["live_readings"], "live_readings", tmp_path / "feed" / "again.parquet")
+    write_rows(awkward_tables["live_readings"], "live_readings", tmp_path / "feed" / "3.parquet")
     feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
     again = merge_jobs.start_history_upsert(feed, history.limit(0), job).wait()
     assert_matches_sql(again, live_sql.HISTORY_UPSERT, awkward_dir)
@@ -113,17 +114,25 @@ def scattered(count: int, label: str) -> list[dict]:
     ],
     ids=["deduplication", "conflicts", "history"],
 )
-def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(spark, tmp_path, job, start):
-    def run(name: str, rows: list[dict]) -> Running:
-        write_rows(rows, "live_readings", tmp_path / "feed" / name)
-        running = start(parquet_stream(spark, str(tmp_path / "feed"), READING), job)
-        running.query.awaitTermination()
-        return running
+def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(
+    spark, tmp_path, job, start
+):
+    def land(name: str, rows: list[dict]) -> None:
+        write_rows(rows, "live_readings", tmp_path / name)
+        (tmp_path / name).rename(tmp_path / "feed" / name)
+        query.processAllAvailable()
 
-    run("many.parquet", scattered(4000, "walk"))
-    for file in Path(job.path("result")).rglob("*.parquet"):
-        file.write_text("unreadable on purpose")
-    (progress,) = run("few.parquet", scattered(20, "sit")).query.recentProgress
+    (tmp_path / "feed").mkdir()
+    feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+    query = start(feed, replace(job, trigger=ONGOING)).query
+    try:
+        land("many.parquet", scattered(4000, "walk"))
+        for file in Path(job.path("result")).rglob("*.parquet"):
+            file.write_text("unreadable on purpose")
+        land("few.parquet", scattered(20, "sit"))
+    finally:
+        query.stop()
+    progress = [batch for batch in query.recentProgress if batch.numInputRows][-1]
     assert min(state.numRowsTotal for state in progress.stateOperators) >= 8000
     assert 0 < max(state.numRowsUpdated for state in progress.stateOperators) <= 120
 
@@ -137,7 +146,8 @@ def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, job, start
         start(parquet_stream(spark, str(tmp_path / "feed"), READING), job).query.awaitTermination()
 
     run("many.parquet", scattered(200, "walk"))
-    other_days = [f for f in Path(job.home).rglob("day=*/*.parquet") if "01-01" not in f.parent.name]
+    stored = Path(job.home).rglob("day=*/*.parquet")
+    other_days = [file for file in stored if file.parent.name != "day=1970-01-01"]
     for file in other_days:
         file.write_text("unreadable on purpose")
     run("few.parquet", [{"device": "a", "creation_time": 5, "gt": "sit"}])

@@ -210,7 +210,7 @@ def test_a_large_recorded_file_is_replayed_in_volumes(spark, awkward_dir, job, i
         "id AS line_id", "'part-1.json' AS file_name", "sha(string(id)) AS line_text"
     )
     with overridden(spark, spread):
-        replay = LandingReplay(lines, data.table("landing_files"), in_order=in_order, piece_bytes=999)
+        replay = LandingReplay(lines, data.table("landing_files"), False, in_order, piece_bytes=999)
     with replay:
         replay.land(["part-1.json"])
         landed = replay.folder().lines()

@@ -45,7 +45,8 @@ def test_corrections_compare_each_version_with_the_one_before(as_readings):
 
 def test_cadence_follows_the_median_interval_and_skips_pauses(as_readings):
     peaks = [0, 400, 900, 1400, 2000, 60_000]
-    (row,) = activities.cadence(as_readings([reading(ms * MILLISECOND, 12.0) for ms in peaks])).collect()
+    readings = as_readings([reading(ms * MILLISECOND, 12.0) for ms in peaks])
+    (row,) = activities.cadence(readings).collect()
     # The intervals are 400, 500, 500 and 600 milliseconds.
     assert (row.interval_count, row.steps_per_minute, row.unevenness) == (4, 120.0, 0.2)
 
@@ -54,6 +55,7 @@ def test_the_least_possible_time_stops_no_analysis(as_readings):
     sound = [reading(step * 100 * MILLISECOND, 12.0) for step in range(10)]
     readings = as_readings(sound + [reading(NO_TIME, 12.0)] * 8)
     assert sorted(row.sample_count for row in activities.steps(readings).collect()) == [1, 10]
-    assert {row.window_start for row in signals.window_statistics(readings).collect()} == {0, NO_TIME}
+    windows = signals.window_statistics(readings).collect()
+    assert {row.window_start for row in windows} == {0, NO_TIME}
     assert signals.resample(readings).count() == 10
     assert segments.uniform_stretches(readings).count() == 2
