@@ -18,7 +18,7 @@ from motionlake.sources.replay import in_batches
 from motionlake.sources.topics import Edge, FileTopic, Start
 from motionlake.storage.location import Location
 from motionlake.storage.scratch import fresh_path
-from motionlake.streaming import merge_jobs, topic_jobs
+from motionlake.streaming import merge_jobs, report_jobs, topic_jobs
 from motionlake.streaming.job import Job
 
 
@@ -132,6 +132,13 @@ def merged_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return merge_jobs.start_merged_counts(folder, data.topic(), job).wait()
 
 
+def feeds_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and active seconds per user, day and label, from the folder and the topic."""
+    data, job = Dataset(spark, data_dir), Job.fresh(spark, "feeds_to_daily_report")
+    with data.landing_folder(files_per_batch=None) as folder:
+        return report_jobs.start_daily_report(folder, data.topic(), job).wait()
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published record's user, and the partition and offset that it was given."""
     return messages.deliveries(Dataset(spark, data_dir).topic().read())

@@ -7,7 +7,9 @@ from motionlake.plans.sql_parts import (
     LINES,
     MESSAGES,
     field_kinds,
+    floor_div,
     kind,
+    utc_day,
 )
 
 _IDENTIFIED = f"{kind('Device')} = 'VARCHAR' AND creation_time IS NOT NULL"
@@ -136,3 +138,15 @@ SELECT partition_id, old_offset, count(*) FILTER (is_read) AS read_count,
        coalesce(max(msg_offset) FILTER (is_read) + 1, old_offset) AS new_offset,
        CAST(0 AS BIGINT) AS lag_after
 FROM placed GROUP BY partition_id, old_offset"""
+
+FEEDS_TO_DAILY_REPORT = f"""
+WITH {LINES}, {MESSAGES},
+winners AS (
+    SELECT * FROM (FROM landed UNION ALL BY NAME FROM messages)
+    WHERE {kind("Device")} = 'VARCHAR' AND creation_time IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY device, creation_time
+        ORDER BY arrival_time DESC NULLS LAST, gt DESC NULLS LAST, user_name DESC NULLS LAST) = 1)
+SELECT user_name, {utc_day("creation_time")} AS day, gt, count(*) AS reading_count,
+       count(DISTINCT {floor_div("creation_time", 1_000_000_000)}) AS active_seconds
+FROM winners GROUP BY 1, 2, 3"""

@@ -35,6 +35,7 @@ DEFINITIONS = {
     landing.inferred_schema_cube: landing_sql.INFERRED_SCHEMA_CUBE,
     landing.committed_folder_sync: landing_sql.COMMITTED_FOLDER_SYNC,
     topics.topic_group_commit: topics_sql.TOPIC_GROUP_COMMIT,
+    topics.feeds_to_daily_report: topics_sql.FEEDS_TO_DAILY_REPORT,
     topics.files_to_topic: topics_sql.FILES_TO_TOPIC,
     topics.files_to_summary: topics_sql.FILES_TO_SUMMARY,
     topics.topic_to_summary: topics_sql.TOPIC_TO_SUMMARY,

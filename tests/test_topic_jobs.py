@@ -20,10 +20,11 @@ from motionlake.schema import (
 )
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
+from motionlake.sources.landing import LandingFolder
 from motionlake.sources.replay import in_batches
 from motionlake.sources.topics import KAFKA_EARLIEST, Edge, FileTopic, KafkaTopic
 from motionlake.storage.tables import AppendTable
-from motionlake.streaming import merge_jobs, topic_jobs
+from motionlake.streaming import merge_jobs, report_jobs, topic_jobs
 from motionlake.streaming.job import Job
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.restarts import forget_last_commit, run_interrupted
@@ -223,6 +224,27 @@ def test_merged_counts_do_not_depend_on_the_interleaving(
     assert_matches_sql(counts, topics_sql.MERGED_FEED_COUNTS, awkward_dir)
 
 
+def test_a_correction_moves_its_reading_and_withdraws_the_empty_row(spark, topic, job, tmp_path):
+    def record(arrival: int, label: str, time: int = 1) -> str:
+        fields = {"Device": "d", "User": "u", "Creation_Time": time, "Arrival_Time": arrival}
+        return json.dumps(fields | {"gt": label})
+
+    def report() -> list[tuple]:
+        folder = LandingFolder(spark, str(tmp_path / "landing"))
+        rows = report_jobs.start_daily_report(folder, topic, job).wait()
+        return rows_of(rows.select("gt", "reading_count", "active_seconds"))
+
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.json").write_text(f"{record(1, 'sit')}\nbroken\n\n")
+    send(topic, record(1, "sit"), '{"Device": 7, "Creation_Time": 1}')
+    assert report() == [("sit", 1, 1)]
+    forget_last_commit(job)
+    send(topic, record(2, "walk"), record(0, "bike"), record(1, "walk", time=2))
+    assert report() == [("walk", 2, 1)]
+    reasons = AppendTable(spark, job.path("quarantine")).read().select("reason")
+    assert sorted(rows_of(reasons)) == [("no text Device",), ("not a JSON object",)]
+
+
 class TestKafkaTopic:
     """What can be checked without a broker: the connector's options and the shape of its rows."""
 
