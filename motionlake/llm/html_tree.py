@@ -10,7 +10,8 @@ from xxhash import xxh3_64_intdigest
 # Tags, by the part that they play in HTML.
 _RAW = "script|style|title|textarea|noscript|template|iframe"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th caption figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("p pre blockquote li dt dd td th caption figcaption".split())
 _BLOCKS = _PROSE | frozenset(
     "address article aside body br center details dialog div dl fieldset figure footer form header"
     " hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul".split()
@@ -53,12 +54,12 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         self.main = self if tag == "main" else parent and parent.main
         self.prose = bool(self.article) or (tag in _PROSE and not names)
-        self.furniture = tag in _FURNITURE or bool(
-            attributes
-            and tag not in ("html", "body")
-            and (_FURNITURE_NAME.search(names) or _HIDDEN.search(_QUOTED.sub("", attributes)))
-        )
+        self.furniture = _is_furniture(tag, attributes, names, self.article is not None)
         self.in_furniture = self.furniture or bool(parent and parent.in_furniture)
+        # A heading in a landmark names the site or a side box. Forms may wrap a whole page.
+        around_article = tag == "form" or (tag == "header" and bool(self.article or self.main))
+        landmark = tag in _FURNITURE and not around_article
+        self.in_landmark = landmark or bool(parent and parent.in_landmark)
         self.chars = self.link_chars = self.links = self.digest = 0
         self.content = [tag]
 
@@ -138,7 +139,7 @@ class Page:
             for element in self.elements
             if element.tag == "main"
             or (element.tag == "article" and not element.in_furniture)
-            or (element.tag == "h1" and not _in_landmark(element))
+            or (element.tag == "h1" and not element.in_landmark)
         ]
         return max(marks, key=rank, default=None)
 
@@ -192,19 +193,21 @@ class Page:
             parent.link_chars += element.link_chars
 
 
-def _in_landmark(heading: Element) -> bool:
-    """Whether a heading names the site or a side box. An article's own header does not count."""
-    element = heading if heading.in_furniture else None
-    while element:
-        own_header = element.tag == "header" and (element.article or element.main)
-        if element.tag in _FURNITURE and element.tag != "form" and not own_header:
-            return True
-        element = element.parent
-    return False
+def _is_furniture(tag: str, attributes: str, names: str, in_article: bool) -> bool:
+    if tag in ("html", "body"):
+        return False
+    if attributes and _HIDDEN.search(_QUOTED.sub("", attributes)):
+        return True
+    # The titles of an article and of its sections are often called headers.
+    if tag in _HEADINGS or (tag == "header" and in_article):
+        names = names.replace("header", "")
+    elif tag in _FURNITURE:
+        return True
+    return bool(names and _FURNITURE_NAME.search(names))
 
 
 def _content_root(anchor: Element | None, pieces: list[str | None]) -> Element | None:
-    """The article or main element; failing those, the least one around the title with much text."""
+    """The article or main element, or else the least around the title with 1/4 of the text."""
     if anchor is None or anchor.article or anchor.main:
         return anchor and (anchor.article or anchor.main)
     before = [0]
@@ -212,7 +215,7 @@ def _content_root(anchor: Element | None, pieces: list[str | None]) -> Element |
         before.append(before[-1] + len(piece or ""))
     root = anchor.parent
     while root.parent:
-        if 2 * (before[root.end] - before[root.start] - anchor.chars) > before[-1] - anchor.chars:
+        if 4 * (before[root.end] - before[root.start] - anchor.chars) > before[-1] - anchor.chars:
             return root
         root = root.parent
     return None

@@ -35,9 +35,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def in_fold(key: Column | str, folds: int, fold: int) -> Column:
+def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether the checksum of the key's text leaves this remainder. A null key is in no fold."""
-    checksum = F.crc32(F.concat(key).cast("string").cast("binary"))
+    checksum = F.crc32(F.col(key).cast("string").cast("binary"))
     return F.coalesce(checksum % folds == fold, F.lit(False))
 
 

@@ -55,10 +55,19 @@ def test_subtrees_go_where_they_recur_on_their_own_host(as_docs):
             "<p>long text of the story</div><div>misc</div><div class=sidebar>s</div></div></form>",
             "T\nlong text of the story",
         ),
+        (
+            "<article><h1>T</h1><section><header><h2 class=section-header>S</h2></header><p>text"
+            "</section><h3 class=comments-title>2 replies</h3></article>",
+            "T\nS\ntext",
+        ),
+        (
+            "<div class=k1><h1>T</h1><p>A short story.</div><div class=k2><p>A far longer reply.",
+            "T\nA short story.",
+        ),
         ("<ul><li><a>Home</a><li><a>About</a></ul><p>See <a>this</a> page", "See this page"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
     ],
-    ids=["characters", "scripts", "landmarks", "article", "wrappers", "links", "deep"],
+    ids="characters scripts landmarks article wrappers sections unmarked links deep".split(),
 )
 def test_markup_alone_finds_the_article(markup, text):
     assert Page(markup).main_text(lambda element: False) == (text, 0)
