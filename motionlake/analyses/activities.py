@@ -134,10 +134,12 @@ def daily_intensity(readings: DataFrame) -> DataFrame:
 
 
 def _on_foot(readings: DataFrame) -> DataFrame:
-    return measured(readings, *SAMPLE).where(F.col("gt").isin(*ON_FOOT))
+    """Each sample taken on foot, with its greatest ``power``. The history is read only for this."""
+    on_foot = measured(readings, *SAMPLE).where(F.col("gt").isin(*ON_FOOT))
+    return materialize(on_foot.groupBy(*SAMPLE).agg(F.max(power()).alias("power")), "on-foot")
 
 
-def step_times(readings: DataFrame) -> DataFrame:
+def _step_times(samples: DataFrame) -> DataFrame:
     """The device and time of each step that was taken on foot.
 
     A step is a strong sample that beats all within ``STEP_SPACING`` before it and is not beaten
@@ -145,12 +147,11 @@ def step_times(readings: DataFrame) -> DataFrame:
     only that one candidate per cell is checked against the two cells next to it.
     """
     # Inverting the bits reverses the order of times and, unlike negating, never overflows.
-    strong = (
-        _on_foot(readings)
-        .where(power() > STEP_POWER)
-        .groupBy("device", F.bitwise_not("creation_time").alias("earliness"))
-        .agg(F.max(power()).alias("power"))
-        .withColumn("cell", floor_div(F.bitwise_not("earliness"), STEP_SPACING))
+    strong = samples.where(F.col("power") > STEP_POWER).select(
+        "device",
+        F.bitwise_not("creation_time").alias("earliness"),
+        "power",
+        floor_div("creation_time", STEP_SPACING).alias("cell"),
     )
     candidates = greatest_row(strong, ["device", "cell"], ["power", "earliness"]).alias("own")
     next_door = F.explode(F.array(F.col("cell") - 1, F.col("cell") + 1))
@@ -166,9 +167,10 @@ def step_times(readings: DataFrame) -> DataFrame:
 
 def steps(readings: DataFrame) -> DataFrame:
     """Samples and steps per device and UTC day while on foot."""
-    samples = _on_foot(readings).select(*SAMPLE).distinct().withColumn("is_step", F.lit(False))
+    samples = _on_foot(readings)
     return (
-        samples.unionByName(step_times(readings).withColumn("is_step", F.lit(True)))
+        samples.select(*SAMPLE, F.lit(False).alias("is_step"))
+        .unionByName(_step_times(samples).withColumn("is_step", F.lit(True)))
         .groupBy("device", utc_day().alias("day"))
         .agg(
             F.count_if(~F.col("is_step")).alias("sample_count"),
@@ -182,7 +184,7 @@ def cadence(readings: DataFrame, max_pause: int = 2 * SECOND) -> DataFrame:
 
     ``unevenness`` is the intervals' interquartile range over their median. Pauses are left out.
     """
-    linked = with_previous(step_times(readings), ["device"], "creation_time", max_pause)
+    linked = with_previous(_step_times(_on_foot(readings)), ["device"], "creation_time", max_pause)
     interval = (F.col("creation_time") - F.col("previous.creation_time")).alias("interval")
     intervals = materialize(having(linked, "previous").select("device", interval), "steps")
     quartiles = exact_percentiles(intervals, ["device"], "interval", STEP_QUARTILES)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionlake.analyses.signals import WINDOW, WINDOW_LENGTH, windows
+from motionlake.analyses.signals import WINDOW, WINDOW_LENGTH, windows, worn_windows
 from motionlake.functions.signal import squared_length
 from motionlake.operators.aggregates import ROWS, count_by
 from motionlake.operators.joins import cogroup_in_shards, lookup_join
@@ -123,7 +123,8 @@ def training_sums(summaries: DataFrame) -> DataFrame:
 
 def hold_out_users(readings: DataFrame, every: int = 5) -> DataFrame:
     """The labelled windows that have a user; ``held_out`` for every n-th user by name."""
-    labelled = materialize(having(windows(readings), "gt", "user_name").drop("model"), "windows")
+    labelled = having(worn_windows(readings), "gt", "user_name").drop("model")
+    labelled = materialize(labelled, "windows")
     users = with_rank(labelled.select("user_name").distinct(), ["user_name"], "rank")
     sides = users.select("user_name", (F.col("rank") % every == 0).alias("held_out"))
     return lookup_join(labelled, materialize(sides, "users"), ["user_name"])
@@ -174,7 +175,7 @@ def cross_predict(labelled: DataFrame, fold: Column) -> DataFrame:
 
 def evaluate_on_unseen_models(readings: DataFrame) -> DataFrame:
     """Per device model, how many of its windows a classifier trained on the others gets right."""
-    predictions = cross_predict(having(windows(readings), "gt", "model"), F.col("model"))
+    predictions = cross_predict(having(worn_windows(readings), "gt", "model"), F.col("model"))
     right = (F.col("predicted_gt") == F.col("gt")) & (F.col("train_count") > 0)
     return predictions.groupBy(F.col("fold").alias("model")).agg(
         F.count("*").alias("test_count"),
@@ -188,7 +189,8 @@ def suspect_labels(readings: DataFrame) -> DataFrame:
 
     No window is judged by a classifier that saw its device. A stretch's ``evidence`` adds up,
     over its windows, how much likelier the suggestion is than the label, so long and clear cases
-    lead. Windows from a stuck sensor say nothing about the label and are left out.
+    lead. Windows from a stuck sensor say nothing about the label, and those with mixed or unknown
+    labels have none to doubt, so both are left out.
     """
     moving = having(windows(readings), "gt").where(F.col("sd_magnitude") > 1e-9)
     predictions = cross_predict(moving, F.pmod(F.xxhash64("device"), F.lit(REVIEW_FOLDS)))

@@ -18,6 +18,7 @@ WINDOW_LENGTH = 2 * SECOND
 MIN_WINDOW_READINGS = 8
 # What stands for a window when windows are compared: posture (means) and vigour (deviations).
 MOTION_VECTOR = tuple(f"{statistic}_{axis}" for statistic in ("avg", "sd") for axis in AXES)
+_SIGNALS = (*AXES, "magnitude")
 
 
 def _in_windows(readings: DataFrame) -> DataFrame:
@@ -26,26 +27,28 @@ def _in_windows(readings: DataFrame) -> DataFrame:
     )
 
 
+def _label_code() -> Column:
+    """The label's place among the activities, or -1. Unlike text, numbers aggregate unsorted."""
+    return F.array_position(F.lit(list(ACTIVITIES)), F.col("gt")).cast("int") - 1
+
+
+def _agreed(least: Column, greatest: Column) -> Column:
+    return F.when(least == greatest, F.get(F.lit(list(ACTIVITIES)), least)).alias("gt")
+
+
 def window_summaries(readings: DataFrame) -> DataFrame:
     """Every device's two-second windows, however few readings they hold yet; also for streams.
 
     ``gt`` is the window's activity if all its labelled readings agree on a known one, else null.
     """
-    # Labels become numbers, -1 if unknown, so only callers that use user or model pay for a sort.
-    known = F.lit(list(ACTIVITIES))
-    code = F.array_position(known, F.col("gt")).cast("int") - 1
-    agreed = F.when(F.min(code) == F.max(code), F.get(known, F.min(code)))
-    signals = (*AXES, "magnitude")
     return (
         _in_windows(readings)
         .groupBy(*WINDOW)
         .agg(
             F.count("*").alias(ROWS),
-            *[F.avg(name).alias(f"avg_{name}") for name in signals],
-            *[F.stddev_pop(name).alias(f"sd_{name}") for name in signals],
-            agreed.alias("gt"),
-            F.min("user_name").alias("user_name"),
-            F.min("model").alias("model"),
+            *[F.avg(name).alias(f"avg_{name}") for name in _SIGNALS],
+            *[F.stddev_pop(name).alias(f"sd_{name}") for name in _SIGNALS],
+            _agreed(F.min(_label_code()), F.max(_label_code())),
         )
     )
 
@@ -59,6 +62,29 @@ def windows(readings: DataFrame) -> DataFrame:
     return filled(window_summaries(readings))
 
 
+def worn_windows(readings: DataFrame) -> DataFrame:
+    """``windows``, each with its least ``user_name`` and ``model``.
+
+    Those are keys of a first aggregate, so only its few rows per window are ever sorted.
+    """
+    wearer = ("user_name", "model")
+    parts = (
+        _in_windows(readings)
+        .groupBy(*WINDOW, *wearer)
+        .agg(
+            F.count("*").alias(ROWS),
+            *[F.avg(name).alias(f"avg_{name}") for name in _SIGNALS],
+            *[F.var_pop(name).alias(f"var_{name}") for name in _SIGNALS],
+            F.min(_label_code()).alias("least"),
+            F.max(_label_code()).alias("greatest"),
+        )
+    )
+    label = _agreed(F.min("least"), F.max("greatest"))
+    merged = merge_moments(parts, WINDOW, _SIGNALS, label, *[F.min(n).alias(n) for n in wearer])
+    deviations = {f"sd_{name}": F.sqrt(f"var_{name}") for name in _SIGNALS}
+    return filled(merged.withColumns(deviations)).drop(*[f"var_{name}" for name in _SIGNALS])
+
+
 def window_statistics(readings: DataFrame) -> DataFrame:
     """Per filled window, each axis's mean and deviation, the magnitude and the commonest label."""
     per_label = (

@@ -203,4 +203,4 @@ def start_scoring(feed: DataFrame, classifier: Classifier, job: Job) -> Running:
         judged = classifier.predict(filled(summaries))
         return judged.select(*WINDOW, "gt", "predicted_gt", "confidence")
 
-    return upsert_table(window_summaries(feed).drop("user_name", "model"), job, WINDOW, score)
+    return upsert_table(window_summaries(feed), job, WINDOW, score)

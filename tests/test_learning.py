@@ -100,7 +100,7 @@ def test_unseen_models_are_recognised(spark, recorded_dir):
 def test_leaving_a_fold_out_equals_training_without_it(as_readings, people, monkeypatch):
     monkeypatch.setattr(recognition, "SHARD_WINDOWS", 25)
     only_here = recording("d0", 99 * MINUTE, ("walk", 20, "bike"), model="m0")
-    windows = signals.windows(as_readings(people + only_here))
+    windows = signals.worn_windows(as_readings(people + only_here))
     crossed = recognition.cross_predict(windows, F.col("model")).where("fold = 'm0'")
     others = Classifier.of(recognition.training_sums(windows.where("model <> 'm0'")).collect())
     direct = others.predict(windows.where("model = 'm0'"))
