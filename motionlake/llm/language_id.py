@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from motionlake.llm.frames import attach, spare_name, stored, with_fields
 from motionlake.llm.tokens import (
     GOLDEN,
-    Words,
     bounds_of,
+    byte_sizes,
     owners,
     ranges,
     sliced_batches,
-    slices,
+    size_ranges,
     split_words,
 )
 
@@ -75,7 +75,9 @@ _SMOOTHING = 0.1
 _WORST_WORD = 6.0
 _RULED_OUT = 1000.0
 # Texts are labelled together while their bytes times the languages stay below this.
-_WORK_BYTES = 24 * 2**20
+_WORK_BYTES = 8 * 2**20
+# Distinct words are spelled out this many at a time.
+_SPELLED_AT_ONCE = 8192
 
 
 class LanguageModel(NamedTuple):
@@ -142,8 +144,12 @@ def with_languages(
         " spans array<struct<lang: string, first_word: long, end_word: long>>"
     )
     def identify(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, limit)
-        return pa.concat_arrays([_identify(texts[part], model, switch_penalty) for part in parts])
+        # Texts of like length go together, as Viterbi takes as many steps as the longest has words.
+        sizes = byte_sizes(texts)
+        order = np.argsort(sizes)
+        parts = (texts.take(order[part]) for part in size_ranges(sizes[order], limit))
+        found = pa.concat_arrays([_identify(part, model, switch_penalty) for part in parts])
+        return found.take(np.argsort(order))
 
     return with_fields(docs, identify("text"), ["lang_pred", "score", "spans"])
 
@@ -172,7 +178,7 @@ def best_labels(
     active = np.searchsorted(-lengths[by_length], -np.arange(lengths.max(initial=0)))
     steps = bounds_of(active)
     word = bounds[by_length][ranges(np.zeros_like(active), active)] + owners(steps)
-    stepwise = scores[word]
+    stepwise = scores.take(word, axis=0)
     windows = list(zip(steps[:-1].tolist(), steps[1:].tolist()))
 
     # Totals are kept relative to the best, so a label was switched to where it is at the floor.
@@ -202,8 +208,8 @@ class _Spellings(NamedTuple):
     grams: list[np.ndarray]
 
 
-def _spell(words: Words, buckets: int) -> _Spellings:
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"\PL+", "")
+def _spell(vocabulary: pa.Array, buckets: int) -> _Spellings:
+    bare = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"\PL+", "")
     letters = pc.utf8_length(bare).to_numpy().astype(np.int64)
     bounds = bounds_of(letters + 2)
     framed = "".join(f" {word} " for word in bare.to_numpy(zero_copy_only=False))
@@ -227,7 +233,7 @@ def _feature_counts(
     for batch in sliced_batches(batches):
         for language in batch["lang"].unique().to_pylist():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)))
-            spelled = _spell(words, buckets)
+            spelled = _spell(words.vocabulary, buckets)
             uses = np.bincount(words.codes, minlength=len(spelled.letters)) * (spelled.letters > 0)
             per_place = np.repeat(uses, spelled.letters + 2)
             grams = sum(np.bincount(gram, per_place, buckets + 1) for gram in spelled.grams)
@@ -239,23 +245,33 @@ def _feature_counts(
             )
 
 
+def _score_words(vocabulary: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct word's letters, and its score for each language, relative to the best."""
+    weights, allowed, _ = model.tables.value
+    letters = np.zeros(len(vocabulary), np.int32)
+    scores = np.zeros((len(vocabulary), len(model.languages)), np.float32)
+    for first in range(0, len(vocabulary) if model.languages else 0, _SPELLED_AT_ONCE):
+        part = slice(first, first + _SPELLED_AT_ONCE)
+        spelled = _spell(vocabulary[part], len(weights) - 1)
+        by_place = sum(weights.take(gram, axis=0) for gram in spelled.grams)
+        summed = np.add.reduceat(by_place, spelled.start)
+        summed = np.maximum(summed - summed.max(axis=1, keepdims=True), -_WORST_WORD)
+        summed[~allowed[spelled.script] & (spelled.letters > 0)[:, None]] = -_RULED_OUT
+        letters[part], scores[part] = spelled.letters, summed
+    return letters, scores
+
+
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
-    weights, allowed, priors = model.tables.value
-    words = split_words(texts)
-    spelled = _spell(words, len(weights) - 1)
-    text, letters = owners(words.bounds), spelled.letters[words.codes]
+    words, priors = split_words(texts), model.tables.value[2]
+    letters, scores = (a.take(words.codes, axis=0) for a in _score_words(words.vocabulary, model))
+    text = owners(words.bounds)
     all_letters = np.bincount(text, letters, len(texts))
-    known = (all_letters > 0) & bool(model.languages)
+    known = all_letters > 0
     main, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     labels = np.zeros(len(text), np.int64)
 
     if known.any():
-        scores = sum(np.add.reduceat(weights[gram], spelled.start) for gram in spelled.grams)
-        scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -_WORST_WORD)
-        scores[~allowed[spelled.script] & (spelled.letters > 0)[:, None]] = -_RULED_OUT
-        scores = scores[words.codes]
         labels = best_labels(scores, words.bounds, priors, penalty)
-
         n = len(model.languages)
         by_label = np.bincount(text * n + labels, letters, len(texts) * n).reshape(-1, n)
         main = np.where(known, by_label.argmax(axis=1), n)

@@ -43,11 +43,21 @@ def split_words(texts: pa.Array) -> Words:
     return words.respelled(words.vocabulary)
 
 
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def size_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive ranges that cover the sizes and add up to about ``limit`` each."""
+    firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1)).tolist()
+    yield from map(slice, firsts, [*firsts[1:], len(sizes)])
+    # Workers outlive their tasks, and would otherwise keep what the work on these ranges took.
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of about ``limit`` bytes that cover the texts. No text is cut."""
-    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return size_ranges(byte_sizes(texts), limit)
 
 
 def sliced_batches(
