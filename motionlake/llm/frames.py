@@ -1,6 +1,6 @@
 """Intermediate tables and side joins, as all corpus operators use them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from uuid import uuid4
 
@@ -32,6 +32,14 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to an aggregate of their own keys, of which one may be hot.
+
+    The aggregate is stored first. Joined directly, it would pin each key to one task.
+    """
+    return rows.join(sized(stored(totals, "totals")), list(keys))
+
+
 def spare_name(label: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"_{label}_{uuid4().hex[:8]}"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.llm.frames import attach, sized, spare_name, stored
+from motionlake.llm.frames import attach, join_totals, sized, spare_name, stored
 from motionlake.llm.tokens import (
     GOLDEN,
     as_lists,
@@ -122,7 +122,7 @@ def _components(docs: DataFrame, similarity: Similarity, tile_side: int) -> Data
     nodes = links.select(F.col("doc_id").alias("node")).distinct().join(joined, "node", "left")
     nodes = stored(nodes.withColumn("component", F.coalesce("component", "node")), "nodes")
     least = nodes.groupBy("component").agg(F.min("node").alias("value"))
-    groups = nodes.join(least, "component")
+    groups = join_totals(nodes, least, ["component"])
     return stored(groups.select(F.col("node").alias("key"), "value"), "groups")
 
 
@@ -153,14 +153,12 @@ def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = stored(hopeful.drop("count"), "hopeful")
     shared = shared.join(sized(hopeful), ["band", "doc_id"], "semi")
     leaders = shared.groupBy("part").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    led = stored(
-        shared.join(leaders.where("n > 1"), "part").select("band", "doc_id", "leader").distinct(),
-        "leaders",
-    )
+    led = join_totals(shared, leaders.where("n > 1").drop("n"), ["part"])
+    led = stored(led.select("band", "doc_id", "leader").distinct(), "leaders")
     # Any name that depends on the part alone will do for its block. With the leader's own least
     # leader, nearly all parts of a group of copies name the same one.
     names = led.groupBy("band", F.col("doc_id").alias("leader")).agg(F.min("leader").alias("block"))
-    return led.join(names, ["band", "leader"]).select(*_BLOCK, "doc_id").distinct()
+    return join_totals(led, names, ["band", "leader"]).select(*_BLOCK, "doc_id").distinct()
 
 
 def _part_rows(
@@ -241,7 +239,7 @@ def _links(
     blocks = members.groupBy(*_BLOCK).agg(
         F.min("doc_id").alias("anchor"), sides_for("true").alias("sides")
     )
-    members = members.join(blocks, _BLOCK)
+    members = join_totals(members, blocks, _BLOCK)
     own = F.pmod(F.xxhash64("doc_id"), "sides")
     everywhere = F.sequence(F.lit(0), F.col("sides") - 1)
     rows = F.when(F.col("doc_id") == F.col("anchor"), everywhere).otherwise(F.array(own))
@@ -267,7 +265,7 @@ def _links(
     own = F.when(F.col("settled"), closed_side).otherwise(F.pmod(F.xxhash64("doc_id"), "open"))
     met = F.col("open") + F.when(F.col("settled"), 0).otherwise(F.col("closed"))
     far = compare(
-        divided.join(counts.where("open > 0"), _BLOCK)
+        join_totals(divided, counts.where("open > 0"), _BLOCK)
         .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
         .select(
             *_BLOCK,
