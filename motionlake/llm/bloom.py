@@ -7,7 +7,6 @@ level until one is missing, so a level is never read too low, and too high only
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -15,38 +14,41 @@ from pyspark.sql import functions as F
 
 from motionlake.llm.tokens import GOLDEN, mix, ranges
 
-# With this many bits per insertion, about one probe in a thousand is a false positive.
+# With this many bits per insertion, one or two probes in a thousand are false positives.
 BITS_PER_INSERTION = 16
 # A key lives in one segment of this many 64-bit words, so that tasks can build segments apart.
 _SEGMENT_WORDS = 2**12
 _SEGMENT_BYTES = 8 * _SEGMENT_WORDS
+# Words with five bits set at random, so that a probe looks its bits up instead of drawing each.
+_PATTERNS = np.bitwise_or.reduce(
+    np.uint64(1) << (mix(np.arange(5 * 2**12, dtype=np.uint64)) >> 58).reshape(5, -1)
+)
+# An odd multiplier for each level, which gives it a hash function of its own.
+_MULTIPLIERS = mix(np.arange(256, dtype=np.uint64) * GOLDEN) | np.uint64(1)
 
 
 class LevelFilter(NamedTuple):
     segments: Broadcast
     top_level: int
 
-    def holds(self, keys: np.ndarray, level: int = 1) -> np.ndarray:
-        """Whether each unsigned 64-bit key has at least this level."""
-        table = self.segments.value
-        base = ((keys >> 1) % np.uint64(len(table))).astype(np.int64) * _SEGMENT_WORDS
-        found = np.arange(len(keys))
-        for half in range(2):
-            word, mask = _bits(keys[found], np.uint64(level), half)
-            found = found[table.reshape(-1)[base[found] + word] & mask == mask]
-        held = np.zeros(len(keys), bool)
-        held[found] = True
-        return held
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each unsigned 64-bit key was inserted."""
+        return self.levels(keys, up_to=1) > 0
+
+    def levels(self, keys: np.ndarray, up_to: int | None = None) -> np.ndarray:
         """Each key's level; 0 for one that was not inserted."""
-        codes, distinct = pd.factorize(keys)
-        levels = np.zeros(len(distinct), np.int64)
-        rising = np.arange(len(distinct))
-        for level in range(1, self.top_level + 1):
-            rising = rising[self.holds(distinct[rising], level)]
+        table = self.segments.value
+        words, hashed = table.reshape(-1), mix(keys)
+        base = (keys >> 1).view(np.int64) % len(table) * _SEGMENT_WORDS
+        levels, rising = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        for level in range(1, (up_to or self.top_level) + 1):
+            one, one_bits, other, other_bits = _bits(hashed, _MULTIPLIERS[level])
+            missing = one_bits & ~words.take(base + one)
+            missing |= other_bits & ~words.take(base + other)
+            found = np.flatnonzero(missing == 0)
+            rising, hashed, base = rising.take(found), hashed.take(found), base.take(found)
             levels[rising] = level
-        return levels[codes]
+        return levels
 
 
 def build_filter(
@@ -72,18 +74,17 @@ def build_filter(
 
 def _build_segment(entries: pa.Table) -> pa.Table:
     tops = entries["level"].to_numpy().astype(np.int64)
-    keys = np.repeat(entries["key"].to_numpy().view(np.uint64), tops)
-    levels = ranges(np.ones_like(tops), tops).astype(np.uint64)
+    hashed = np.repeat(mix(entries["key"].to_numpy().view(np.uint64)), tops)
+    one, one_bits, other, other_bits = _bits(hashed, _MULTIPLIERS[ranges(np.ones_like(tops), tops)])
     words = np.zeros(_SEGMENT_WORDS, np.uint64)
-    for half in range(2):
-        np.bitwise_or.at(words, *_bits(keys, levels, half))
+    np.bitwise_or.at(words, one, one_bits)
+    np.bitwise_or.at(words, other, other_bits)
     return pa.table({"segment": entries["segment"][:1], "words": [words.tobytes()]})
 
 
-def _bits(keys: np.ndarray, levels: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
-    """An insertion sets five bits in each of two words. These are one word's place and bits."""
-    drawn = mix(keys + np.atleast_1d(2 * levels + np.uint64(half)) * GOLDEN)
-    mask = np.zeros(len(keys), np.uint64)
-    for shift in range(0, 30, 6):
-        mask |= np.uint64(1) << ((drawn >> shift) & 63)
-    return ((drawn >> 32) % _SEGMENT_WORDS).astype(np.int64), mask
+def _bits(hashed: np.ndarray, multiplier: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two words that an insertion marks, each with its bits. They share a cache line."""
+    drawn = ((hashed * multiplier) >> 25).view(np.int64)
+    first = drawn >> 27
+    second = first ^ ((drawn >> 24) & 7 | 1)
+    return first, _PATTERNS.take((drawn >> 12) & 4095), second, _PATTERNS.take(drawn & 4095)

@@ -14,7 +14,8 @@ token, which is also the context of the first word. A null text is an empty one.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,12 +41,12 @@ _END = GOLDEN
 # Above unigrams, a word and a context are known by 40 bits each, which keeps the shuffle small.
 _ID_BITS = 40
 _ID_MASK = np.uint64(2**_ID_BITS - 1)
-_COUNTING_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A ``table`` of ``context`` (0 for unigrams), ``word`` and ``count``, with the token totals."""
+    """A ``table`` of ``context`` (0 for unigrams), ``word`` and ``count``, and token totals."""
 
     table: DataFrame
     order: int
@@ -98,7 +99,7 @@ def with_model_scores(
     def score(texts: pa.Array, extras: pa.Array) -> pa.Array:
         scores = [
             _log_probabilities(texts[part], extras[part].flatten(), bloom, order, mass, weight)
-            for part in slices(texts)
+            for part in slices(texts, _SLICE_BYTES)
         ]
         return pa.array(np.concatenate(scores))
 
@@ -126,10 +127,10 @@ def with_unigram_scores(
         words, word_counts = shared.value
         index, logs = pd.Index(words), np.append(np.log10(word_counts + 0.5), 0)
         found = []
-        for part in slices(texts):
-            tokens, bounds = _tokens(texts[part])
-            place = index.get_indexer(tokens)
-            tail = as_lists(tokens[place < 0], bounds_of(place < 0)[bounds])
+        for part in slices(texts, _SLICE_BYTES):
+            (tokens,), bounds = _ngrams(texts[part], order=1)
+            place = index.get_indexer(tokens.word)[tokens.codes]
+            tail = as_lists(tokens.word[tokens.codes[place < 0]], bounds_of(place < 0)[bounds])
             fields = [np.diff(bounds), np.add.reduceat(logs[place], bounds[:-1]), tail]
             found.append(pa.StructArray.from_arrays(fields, ["n_tokens", "logs", "tail"]))
         return pa.concat_arrays(found)
@@ -137,25 +138,42 @@ def with_unigram_scores(
     row, seen, rest = spare_name("row"), spare_name("seen"), spare_name("rest")
     numbered = docs.withColumns({row: F.monotonically_increasing_id(), seen: look_up("text")})
     rows = stored(numbered.drop("text"), "token-counts")
+    log_count = F.log10(F.col("count") + 0.5)
     tails = (
         rows.select(row, F.explode(F.col(seen)["tail"]).alias("word"))
         .join(unigrams.where(~frequent), "word")
         .groupBy(row)
-        .agg(F.struct(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 0.5))).alias(rest))
+        .agg(F.struct(F.count("*").alias("n"), F.sum(log_count).alias("logs")).alias(rest))
     )
     n_tokens = F.col(seen)["n_tokens"]
     unknown = F.size(F.col(seen)["tail"]) - F.coalesce(F.col(rest)["n"], F.lit(0))
-    logs = F.col(seen)["logs"] + F.coalesce(F.col(rest)["col2"], F.lit(0.0))
+    logs = F.col(seen)["logs"] + F.coalesce(F.col(rest)["logs"], F.lit(0.0))
     base = logs + unknown * float(np.log10(0.5)) - n_tokens * float(np.log10(counts.unigram_mass))
     fields = {"n_tokens": n_tokens, "n_known": n_tokens - unknown, "base_score": base}
     record = F.struct(*[value.alias(name) for name, value in fields.items()])
     return with_fields(rows.join(tails, row, "left"), record, fields).drop(row, seen, rest)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    tokens = np.insert(words.hashes(), words.bounds[1:], _END)
-    return tokens, words.bounds + np.arange(len(words.bounds))
+class _Grams(NamedTuple):
+    """The distinct n-grams of one order in some texts; ``codes`` tells which ends at each token.
+
+    ``prefix`` and ``suffix`` are the codes of its start and its end in the order below. The end
+    token before a text hides all that lies further back. Where that leaves too few tokens, the
+    prefix is -1 and the context 0.
+    """
+
+    context: np.ndarray
+    word: np.ndarray
+    codes: np.ndarray
+    prefix: np.ndarray | None = None
+    suffix: np.ndarray | None = None
+
+    def keys(self) -> np.ndarray:
+        return _key(self.context, self.word)
+
+    def as_contexts(self) -> np.ndarray:
+        """What they are known by in the order above, followed by 0 for the prefix -1."""
+        return np.append(mix(self.keys()) & _ID_MASK, np.uint64(0))
 
 
 def _key(context: np.ndarray, word: np.ndarray | int) -> np.ndarray:
@@ -163,35 +181,31 @@ def _key(context: np.ndarray, word: np.ndarray | int) -> np.ndarray:
     return (context << (64 - _ID_BITS)) ^ word
 
 
-def _histories(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 2, the context and the key of the n-gram that ends at each token.
-
-    The end token before a text hides all that lies further back. Where that leaves too few tokens,
-    the context is 0.
-    """
-    keys, after_end = tokens, np.roll(tokens == _END, 1)
-    whole = np.ones(len(tokens), bool)
-    for _ in range(2, order + 1):
-        context = np.where(whole, mix(np.roll(keys, 1)) & _ID_MASK, np.uint64(0))
-        keys = _key(context, tokens & _ID_MASK)
-        yield context, keys
+def _ngrams(texts: pa.Array, order: int) -> tuple[list[_Grams], np.ndarray]:
+    """The texts' n-grams of each order from 1, and the texts' bounds among their tokens."""
+    words = split_words(texts)
+    tokens = np.append(words.vocabulary_hashes(), _END)
+    codes = np.insert(words.codes.astype(np.int64), words.bounds[1:], len(tokens) - 1)
+    orders = [_Grams(np.zeros_like(tokens), tokens, codes)]
+    whole, after_end = np.ones(len(codes), bool), np.roll(codes == len(tokens) - 1, 1)
+    for _ in range(1, order):
+        below = orders[-1]
+        before = np.where(whole, np.roll(below.codes, 1), -1)
+        codes, pairs = pd.factorize(before << 32 | below.codes)
+        prefix, suffix = pairs >> 32, pairs & 0xFFFFFFFF
+        context, word = below.as_contexts()[prefix], below.word[suffix] & _ID_MASK
+        orders.append(_Grams(context, word, codes, prefix, suffix))
         whole = np.roll(whole, 1) & ~after_end
+    return orders, words.bounds + np.arange(len(words.bounds))
 
 
 def _batch_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    def counted(keys: np.ndarray, context: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
-        codes, distinct = pd.factorize(keys)
-        sample = np.empty(len(distinct), np.int64)
-        sample[codes] = np.arange(len(codes))
-        columns = [context[sample].view(np.int64), word[sample].view(np.int64), np.bincount(codes)]
-        return pa.record_batch(columns, names=["context", "word", "count"])
-
-    for batch in sliced_batches(batches, _COUNTING_BYTES):
-        tokens, _ = _tokens(batch["text"])
-        yield counted(tokens, np.zeros_like(tokens), tokens)
-        for context, keys in _histories(tokens, order):
-            whole = context > 0
-            yield counted(keys[whole], context[whole], tokens[whole] & _ID_MASK)
+    for batch in sliced_batches(batches, _SLICE_BYTES):
+        for grams in _ngrams(batch["text"], order)[0]:
+            counts = np.bincount(grams.codes, minlength=len(grams.word))
+            real = counts > 0 if grams.prefix is None else grams.prefix >= 0
+            columns = [part[real].view(np.int64) for part in (grams.context, grams.word, counts)]
+            yield pa.record_batch(columns, names=["context", "word", "count"])
 
 
 def _entries(counts: NgramCounts) -> DataFrame:
@@ -213,19 +227,19 @@ def _entries_per_text(
 
     def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            tokens, bounds = _tokens(batch["text"])
+            orders, bounds = _ngrams(batch["text"], order)
             text_keys = np.repeat(batch["text_key"].to_numpy(), np.diff(bounds))
-            longer = [k for c, keys in _histories(tokens, order) for k in (keys, _key(c, 0))]
-            for keys in [tokens, *longer]:
-                absent = ~bloom.holds(keys)
-                yield pa.record_batch(
-                    {"text_key": text_keys[absent], "key": keys[absent].view(np.int64)}
-                )
+            wanted = [(grams.keys(), grams.codes) for grams in orders]
+            wanted += [(_key(grams.context, 0), grams.codes) for grams in orders[1:]]
+            for keys, codes in wanted:
+                absent = ~bloom.holds(keys)[codes]
+                columns = {"text_key": text_keys[absent], "key": keys[codes[absent]].view(np.int64)}
+                yield pa.record_batch(columns)
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     needed = texts.mapInArrow(lacking, "text_key long, key long").distinct().join(entries, "key")
-    gathered = needed.groupBy("text_key").agg(F.collect_list(F.struct("key", "level")).alias("value"))
-    return stored(gathered.withColumnRenamed("text_key", "key"), "rare-entries")
+    gathered = needed.groupBy("text_key").agg(F.collect_list(F.struct("key", "level")))
+    return stored(gathered.toDF("key", "value"), "rare-entries")
 
 
 def _log_probabilities(
@@ -243,15 +257,17 @@ def _log_probabilities(
         found[possible] = typical[np.where(joined > 0, joined, bloom.levels(keys))]
         return found
 
-    tokens, bounds = _tokens(texts)
-    seen = count(tokens, np.ones(len(tokens), bool))
+    orders, bounds = _ngrams(texts, order)
+    seen = count(orders[0].keys(), np.ones(len(orders[0].word), bool))
     probability = (seen + 0.5) / mass
-    for context, keys in _histories(tokens, order):
-        # An n-gram is probed only if its shorter parts were found, which stops most false positives.
-        context_seen = np.roll(seen, 1)
-        kept = count(_key(context, 0), (context > 0) & (context_seen > 0))
-        discounted = np.minimum(count(keys, (kept > 0) & (seen > 0)), kept)
-        share = weight / np.maximum(context_seen, kept + 1)
-        probability = share * discounted + (1 - share * kept) * probability
+    for below, grams in pairwise(orders):
+        # An n-gram is probed only if its shorter parts were seen twice, as it must have been.
+        context_seen = np.append(seen, 0)
+        kept = count(_key(below.as_contexts(), 0), context_seen > 1)
+        share = (weight / np.maximum(context_seen, kept + 1))[grams.prefix]
+        kept = kept[grams.prefix]
+        discounted = np.minimum(count(grams.keys(), (kept > 0) & (seen[grams.suffix] > 1)), kept)
+        probability = share * discounted + (1 - share * kept) * probability[grams.suffix]
         seen = discounted + (discounted > 0)
-    return np.add.reduceat(np.log10(np.minimum(probability, 1)), bounds[:-1])
+    logs = np.log10(np.minimum(probability, 1))
+    return np.add.reduceat(logs[orders[-1].codes], bounds[:-1])

@@ -25,8 +25,11 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
+        return self.vocabulary_hashes()[self.codes]
+
+    def vocabulary_hashes(self) -> np.ndarray:
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def respelled(self, vocabulary: pa.Array) -> "Words":
         """The same texts with new spellings of their words. Those that are now empty go."""
