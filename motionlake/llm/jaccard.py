@@ -40,7 +40,9 @@ from motionlake.operators.graph import connected_components
 # A part's fingerprint carries its band in the low bits.
 _BANDS = 32
 _BLOCK = ["band", "block"]
-# A side of a tile holds about this many shingles at most, however few documents that makes.
+# A side of a tile holds about this many documents, or fewer if they have over so many shingles.
+# A divided block sends each open document to all of its sides, so larger sides shuffle less.
+TILE_SIDE = 1024
 _SIDE_SHINGLES = 2**20
 _BITS_PER_SHINGLE = 8
 
@@ -70,7 +72,7 @@ class Similarity:
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 512
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the least ``doc_id`` that links lead to.
 
@@ -88,7 +90,7 @@ def similar_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = 512
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Keep one row of each group of linked documents, with its least id, and all unlinked rows.
 
@@ -153,7 +155,8 @@ def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = stored(hopeful.drop("count"), "hopeful")
     shared = shared.join(sized(hopeful), ["band", "doc_id"], "semi")
     leaders = shared.groupBy("part").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    led = join_totals(shared, leaders.where("n > 1").drop("n"), ["part"])
+    # There is a leader for every few rows, which is too many to gain from a broadcast.
+    led = shared.join(stored(leaders.where("n > 1").drop("n"), "part-leaders"), "part")
     led = stored(led.select("band", "doc_id", "leader").distinct(), "leaders")
     # Any name that depends on the part alone will do for its block. With the leader's own least
     # leader, nearly all parts of a group of copies name the same one.
