@@ -114,12 +114,13 @@ def _split(units: DataFrame, extents: dict[str, float | None]) -> DataFrame:
             for axis, whole in extents.items()
         ]
     )
-    # One small row per node, and there are no more nodes than shards.
-    widest = units.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).alias("axis"))
-    along = [F.when(F.col("axis") == at, F.col(axis)) for at, axis in enumerate(extents, start=1)]
-    summed = with_running_sums(
-        units.join(F.broadcast(widest), "shard"), ["shard"], [*along, "unit"], ["bytes"]
-    )
+    nodes = units.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)))
+    # There are no more nodes than shards. Their choices travel in the plan, as one byte each.
+    widest = dict(nodes.collect())
+    choices = bytes(widest.get(shard, 0) for shard in range(max(widest, default=0) + 1))
+    chosen = F.substring(F.lit(choices), F.col("shard") + 1, 1)
+    along = [F.when(chosen == bytes([at]), F.col(axis)) for at, axis in enumerate(extents, start=1)]
+    summed = with_running_sums(units, ["shard"], [*along, "unit"], ["bytes"])
     low_leaves = F.shiftright("leaves", 1)
     middle = F.col("bytes_before") + F.col("bytes") / 2
     is_low = middle < F.col("bytes_total") * (low_leaves / F.col("leaves"))
