@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ _END = GOLDEN
 _ID_BITS = 40
 _ID_MASK = np.uint64(2**_ID_BITS - 1)
 _SLICE_BYTES = 4 * 1024 * 1024
+_COUNT_COLUMNS = ["context", "word", "count"]
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,20 @@ class NgramCounts:
         return self.tokens + 0.5 * (self.distinct + 1)
 
 
-def count_ngrams(docs: DataFrame, order: int = 2) -> NgramCounts:
-    """Count the n-grams of every ``text``. A repeated row counts each time."""
-    partial = docs.select("text").mapInArrow(
-        lambda batches: _batch_counts(batches, order), "context long, word long, count long"
+def count_ngrams(docs: DataFrame, order: int = 2, bucket_bytes: int = 8 * 2**20) -> NgramCounts:
+    """Count the n-grams of every ``text``. A repeated row counts each time.
+
+    Most n-grams are rare, so a row each would make for a slow shuffle. They travel in lists
+    by hash bucket, with one bucket for every ``bucket_bytes`` of text.
+    """
+    texts = docs.select("text")
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    partial = texts.mapInArrow(
+        lambda batches: _batch_counts(batches, order, buckets),
+        "bucket long, context array<long>, word array<long>, count array<long>",
     )
-    totals = partial.groupBy("context", "word").agg(F.sum("count").alias("count"))
-    table = stored(totals.where("context = 0 OR count > 1"), "ngrams")
+    totals = partial.groupBy("bucket").applyInArrow(_add_up, "context long, word long, count long")
+    table = stored(totals, "ngrams")
     tokens, distinct = table.where("context = 0").agg(F.sum("count"), F.count("*")).first()
     return NgramCounts(table, order, tokens or 0, distinct)
 
@@ -199,13 +208,37 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[_Grams], np.ndarray]:
     return orders, words.bounds + np.arange(len(words.bounds))
 
 
-def _batch_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _batch_counts(
+    batches: Iterator[pa.RecordBatch], order: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches, _SLICE_BYTES):
         for grams in _ngrams(batch["text"], order)[0]:
             counts = np.bincount(grams.codes, minlength=len(grams.word))
-            real = counts > 0 if grams.prefix is None else grams.prefix >= 0
-            columns = [part[real].view(np.int64) for part in (grams.context, grams.word, counts)]
-            yield pa.record_batch(columns, names=["context", "word", "count"])
+            real = np.flatnonzero(counts > 0 if grams.prefix is None else grams.prefix >= 0)
+            bucket = (mix(grams.keys()[real]) >> 1).view(np.int64) % buckets
+            by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+            real, bucket = real[by_bucket], bucket[by_bucket]
+            firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            bounds = np.append(firsts, len(real))
+            lists = [as_lists(part[real], bounds) for part in (grams.context, grams.word, counts)]
+            yield pa.record_batch([bucket[firsts], *lists], names=["bucket", *_COUNT_COLUMNS])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bucket's totals. They are merged as they come, so frequent n-grams take no room."""
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by(["context", "word"], use_threads=False)
+        totals = grouped.aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"}).select(_COUNT_COLUMNS)
+
+    waiting: list[pa.Table] = []
+    for batch in batches:
+        if sum(map(len, waiting[1:])) > sum(map(len, waiting[:1])):
+            waiting = [merged(waiting)]
+        waiting.append(pa.table({name: batch[name].flatten() for name in _COUNT_COLUMNS}))
+    useful = (pc.field("context") == 0) | (pc.field("count") > 1)
+    yield from merged(waiting).filter(useful).to_batches()
 
 
 def _entries(counts: NgramCounts) -> DataFrame:

@@ -44,7 +44,7 @@ def test_unigram_scores_equal_brute_force_however_much_is_broadcast(as_docs, max
     seen = Counter(token for row in training for token in tokens(row[1]))
     mass = seen.total() + 0.5 * (len(seen) + 1)
     docs = as_docs(rows).selectExpr("*", "text AS original", "1 AS word", "1 AS count")
-    ngrams = count_ngrams(as_docs(training))
+    ngrams = count_ngrams(as_docs(training), bucket_bytes=1000)
     found = with_unigram_scores(docs, ngrams, max_broadcast_words).collect()
     assert len(found) == len(rows)
     for row in found:
