@@ -10,12 +10,14 @@
    differ bound their overlap from above (Sandes, Teodoro and Melo, Information Systems 2020), and
    only the pairs that remain have their sorted arrays intersected.
 
-A tile yields one link per document, not one per pair. Copies that are known to be connected are
-not compared again, so a large group of them costs in proportion to its size.
+For groups, a tile yields one link per document, not one per pair. Copies that are known to be
+connected are not compared again, so a large group of them costs in proportion to its size.
+``similar_pairs`` lists the links themselves, between one representative of each distinct set.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +109,67 @@ def drop_near_duplicates(
     return marked.where(F.col(root).isNull()).drop(root).union(firsts)
 
 
+class Join(NamedTuple):
+    """Every link, with the texts that have equal sets standing as one class.
+
+    ``members`` has one row per input row: ``doc_id``, ``class_id``, which is the least id with the
+    same set, and ``n_links``, the other rows that it links with, copies included. ``pairs`` has one
+    row per two linked classes: ``left_id``, ``right_id``, ``overlap`` and ``jaccard``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
+) -> Join:
+    """The join itself. Its cost follows the links between different sets; exact copies add none.
+
+    A row without words or without an id is its own class and has no links. Repeated rows are copies
+    of each other, and an id with several texts is in several classes. Other columns are ignored.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), _per_set(similarity, "long", _fingerprints))
+    keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", key)
+    classes = keyed.where("key IS NOT NULL").groupBy("key")
+    classes = stored(
+        classes.agg(
+            F.min("doc_id").alias("class_id"),
+            F.count("*").alias("copies"),
+            F.any_value("text").alias("text"),
+        ),
+        "classes",
+    )
+    texts = classes.select(F.col("key").alias("doc_id"), "text")
+    linked = _all_links(*_blocked_sets(texts, similarity), similarity, tile_side)
+    for end in ("left", "right"):
+        named = classes.select("key", "class_id", "copies").toDF(end, f"{end}_id", f"{end}_copies")
+        linked = linked.join(sized(named), end)
+    linked = stored(linked, "pairs")
+
+    counts = (
+        classes.select("key", "class_id", (F.col("copies") - 1).alias("links"))
+        .union(linked.select("left", "left_id", "right_copies"))
+        .union(linked.select("right", "right_id", "left_copies"))
+        .groupBy("key", "class_id")
+        .agg(F.sum("links").alias("n_links"))
+    )
+    members = keyed.select("doc_id", "key").join(sized(stored(counts, "counts")), "key", "left")
+    return Join(
+        members.select(
+            "doc_id",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        ),
+        linked.select(
+            F.least("left_id", "right_id").alias("left_id"),
+            F.greatest("left_id", "right_id").alias("right_id"),
+            "overlap",
+            "jaccard",
+        ),
+    )
+
+
 def _quoted(rows: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
 
@@ -114,11 +177,7 @@ def _quoted(rows: DataFrame) -> list[str]:
 def _components(docs: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     """The least id (``value``) of the group of each document (``key``) that has a link."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    members = stored(_blocks(texts, similarity), "blocks")
-    shingles = _per_set(similarity, "array<long>", as_lists).alias("shingles")
-    wanted = texts.join(sized(members.select("doc_id")), "doc_id", "semi")
-    sets = stored(wanted.select("doc_id", shingles), "sets")
-    links = _links(members, sets, similarity, tile_side)
+    links = _links(*_blocked_sets(texts, similarity), similarity, tile_side)
 
     joined = connected_components(links.select("doc_id", "root").toDF("a", "b"))
     nodes = links.select(F.col("doc_id").alias("node")).distinct().join(joined, "node", "left")
@@ -137,6 +196,20 @@ def _per_set(similarity: Similarity, kind: str, convert) -> Column:
     return of_shingles("text")
 
 
+def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A hash of each set; null for an empty one."""
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
+    return pa.array(np.diff(running[bounds]).view(np.int64), mask=np.diff(bounds) == 0)
+
+
+def _blocked_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The members of all blocks, and the ``shingles`` of just those documents."""
+    members = stored(_blocks(texts, similarity), "blocks")
+    shingles = _per_set(similarity, "array<long>", as_lists).alias("shingles")
+    wanted = texts.join(sized(members.select("doc_id")), "doc_id", "semi")
+    return members, stored(wanted.select("doc_id", shingles), "sets")
+
+
 def _blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``band``, ``block`` and ``doc_id`` such that every linked pair shares a block."""
     parts = texts.mapInArrow(
@@ -225,10 +298,9 @@ def _links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, tile_side: int
 ) -> DataFrame:
     """Links from ``doc_id`` to ``root`` that connect whatever is connected within a block."""
-    side = F.least(F.lit(tile_side), F.ceil(_SIDE_SHINGLES / F.pow(2, F.col("band") + 1)))
 
     def sides_for(condition: str) -> Column:
-        return F.ceil(F.count_if(F.expr(condition)) / side)
+        return F.ceil(F.count_if(F.expr(condition)) / _side(tile_side))
 
     def compare(tiles: DataFrame) -> DataFrame:
         filled = sets.join(sized(stored(tiles, "tiles")), "doc_id")
@@ -281,32 +353,84 @@ def _links(
     return near.unionByName(far)
 
 
+def _all_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_side: int
+) -> DataFrame:
+    """Each linked pair once, as ``left`` and ``right`` with its ``overlap`` and ``jaccard``."""
+    blocks = members.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / _side(tile_side)).alias("sides"))
+    tiles = (
+        join_totals(members, blocks, _BLOCK)
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), "sides"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        .withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+        .drop("sides", "other")
+    )
+    filled = sets.join(sized(stored(tiles, "tiles")), "doc_id")
+    found = filled.groupBy(*_BLOCK, "row", "column").applyInArrow(
+        lambda tile: _pair_tile(tile, similarity.percent),
+        "left long, right long, overlap long, jaccard double",
+    )
+    return stored(found.distinct(), "links")
+
+
+def _side(tile_side: int) -> Column:
+    """How many documents a side of a tile holds in the row's ``band``."""
+    return F.least(F.lit(tile_side), F.ceil(_SIDE_SHINGLES / F.pow(2, F.col("band") + 1)))
+
+
+class _Sets:
+    """The sorted sets of a tile with their bitmaps, known by their places in it."""
+
+    def __init__(self, tile: pa.Table, percent: int):
+        lists = tile["shingles"].combine_chunks()
+        self.sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        self._values = lists.flatten().to_numpy().view(np.uint64)
+        self._bounds = bounds_of(self.sizes)
+        bits = _BITS_PER_SHINGLE << tile["band"][0].as_py()
+        self._bitmaps, self._percent = _bitmaps(self._values, self._bounds, bits), percent
+
+    def candidates(self, one: int, eligible: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The eligible sets that sizes and bitmaps let link with one, and the overlap they need."""
+        totals = self.sizes + self.sizes[one]
+        # The least overlap at which 100 * overlap >= percent * (total - overlap).
+        needed = -(-self._percent * totals // (100 + self._percent))
+        others = np.flatnonzero(eligible & (np.minimum(self.sizes, self.sizes[one]) >= needed))
+        unlike = self._bitmaps[others] ^ self._bitmaps[one]
+        differing = np.bitwise_count(unlike).sum(axis=1, dtype=np.int64)
+        others = others[(totals[others] - differing) // 2 >= needed[others]]
+        return zip(others.tolist(), needed[others].tolist())
+
+    def overlap(self, one: int, other: int) -> int:
+        mine = self._values[self._bounds[one] : self._bounds[one + 1]]
+        theirs = self._values[self._bounds[other] : self._bounds[other + 1]]
+        return np.count_nonzero(mine.take(mine.searchsorted(theirs), mode="clip") == theirs)
+
+
+def _pair_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """The linked pairs within the tile's one side, or else between its two."""
+    sets, ids, own = _Sets(tile, percent), tile["doc_id"].to_numpy(), tile["own"].to_numpy()
+    within = tile["row"][0] == tile["column"][0]
+    found = [
+        (one, other, overlap)
+        for one in range(len(ids))
+        for other, needed in sets.candidates(one, (ids > ids[one]) & (within | (own != own[one])))
+        if (overlap := sets.overlap(one, other)) >= needed
+    ]
+    left, right, overlap = np.array(found, np.int64).reshape(-1, 3).T
+    jaccard = overlap / (sets.sizes[left] + sets.sizes[right] - overlap)
+    columns = [ids[left], ids[right], overlap, jaccard]
+    return pa.table(columns, names=["left", "right", "overlap", "jaccard"])
+
+
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Each linked document of a tile, with the least id that it is connected to."""
-    lists = tile["shingles"].combine_chunks()
-    values = lists.flatten().to_numpy().view(np.uint64)
-    sizes = lists.value_lengths().to_numpy().astype(np.int64)
-    bounds, ids = bounds_of(sizes), tile["doc_id"].to_numpy()
-    bitmaps = _bitmaps(values, bounds, _BITS_PER_SHINGLE << tile["band"][0].as_py())
-
-    settled = tile["settled"].to_numpy()
+    sets, ids, settled = _Sets(tile, percent), tile["doc_id"].to_numpy(), tile["settled"].to_numpy()
     group = np.where(settled, -1, np.arange(len(ids)))
     waiting = np.ones(len(ids), bool)
     for one in np.flatnonzero(~settled).tolist():
         waiting[one] = False
-        totals = sizes + sizes[one]
-        # The least overlap at which 100 * overlap >= percent * (total - overlap).
-        needed = -(-percent * totals // (100 + percent))
-        fitting = np.minimum(sizes, sizes[one]) >= needed
-        others = np.flatnonzero(waiting & fitting & (group != group[one]))
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
-        mine = values[bounds[one] : bounds[one + 1]]
-        for other in others[(totals[others] - differing) // 2 >= needed[others]].tolist():
-            if group[other] == group[one]:
-                continue
-            theirs = values[bounds[other] : bounds[other + 1]]
-            overlap = np.count_nonzero(mine.take(mine.searchsorted(theirs), mode="clip") == theirs)
-            if overlap >= needed[other]:
+        for other, needed in sets.candidates(one, waiting & (group != group[one])):
+            if group[other] != group[one] and sets.overlap(one, other) >= needed:
                 group[group == group[other]] = group[one]
 
     _, group, counts = np.unique(group, return_inverse=True, return_counts=True)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from motionlake.llm import queries
-from motionlake.llm.jaccard import Similarity, drop_near_duplicates, similar_groups
+from motionlake.llm.jaccard import Similarity, drop_near_duplicates, similar_groups, similar_pairs
 from motionlake.llm.tokens import ngram_sets, slices, split_words
 from tests.llm.corpora import ODD_ROWS, ascii_lower, edited, prose, words
 
@@ -64,6 +64,40 @@ def test_groups_equal_those_of_all_pairs(as_docs, similarity, tile_side):
     )
 
 
+@pytest.mark.parametrize("similarity, tile_side", [(Similarity(3, 90), 512), (Similarity(), 9)])
+def test_pairs_and_link_counts_equal_those_of_all_pairs(as_docs, similarity, tile_side):
+    rows = families(tile_side) + ODD_ROWS
+    sets = [(row[0], frozenset(shingles(row[1], similarity.words))) for row in rows]
+    linkable = [(doc_id, found) for doc_id, found in sets if doc_id is not None and found]
+    least = {found: doc_id for doc_id, found in sorted(linkable, key=lambda row: -row[0])}
+
+    def linked(left, right):
+        return 100 * len(left & right) >= similarity.percent * len(left | right)
+
+    members = Counter(
+        (doc_id, least[found], sum(linked(found, other) for _, other in linkable) - 1)
+        if (doc_id, found) in linkable
+        else (doc_id, doc_id, 0)
+        for doc_id, found in sets
+    )
+    pairs = Counter(
+        (*sorted([least[a], least[b]]), len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations(least, 2)
+        if linked(a, b)
+    )
+    join = similar_pairs(as_docs(rows), similarity, tile_side)
+    assert Counter(map(tuple, join.pairs.collect())) == pairs
+    assert Counter(map(tuple, join.members.collect())) == members
+
+
+def test_exact_copies_are_counted_but_not_paired(as_docs):
+    text = prose(random.Random(2), 200)
+    join = similar_pairs(as_docs([*((n, text) for n in range(500)), (500, f"{text} more")]))
+    assert list(map(tuple, join.pairs.collect())) == [(0, 500, 196, 196 / 197)]
+    counted = Counter(map(tuple, join.members.select("class_id", "n_links").collect()))
+    assert counted == {(0, 500): 500, (500, 500): 1}
+
+
 def test_recorded_groups_equal_those_of_all_pairs(spark, recorded_dir, recorded_docs):
     found = Counter(map(tuple, queries.similar_documents(spark, recorded_dir).collect()))
     assert found == brute_force(recorded_docs, Similarity(3, 90))
@@ -89,6 +123,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(as_docs):
 
 def test_an_empty_table_has_no_groups(as_docs):
     assert similar_groups(as_docs([])).collect() == []
+    assert [table.collect() for table in similar_pairs(as_docs([]))] == [[], []]
 
 
 @settings(max_examples=200, deadline=None)
