@@ -17,9 +17,9 @@ from motionlake.operators.aggregates import ROWS
 from motionlake.operators.ordering import with_preceding
 from motionlake.operators.selection import having
 from motionlake.schema import SAMPLE
-from motionlake.storage.tables import KeyedTable, LookupTable, differences
-from motionlake.streaming.job import Job, Running
-from motionlake.streaming.sinks import RESULT, cached, shape_of
+from motionlake.storage.tables import KeyedTable, differences
+from motionlake.streaming.job import Job, Running, State
+from motionlake.streaming.sinks import RESULT, cached, consume, shape_of
 
 SESSION = ("device", "start_time")
 DEVICE_DAY = ["device", "day"]
@@ -85,40 +85,44 @@ def _join_up(spans: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
 def start_activity_changes(feed: DataFrame, job: Job) -> Running:
     """The log of each device's changes of label, with how long the old one had been held.
 
-    Besides the samples, the job stores marks: the first sample of each minute, and each that
-    differs from the one before, with the label before it on its day. Every change is a mark. A
-    batch rereads the samples of only the minutes that it touches, and the marks of their days.
+    Spark's state store keeps each device's samples by minute, so a batch gets back just the minutes
+    that it touches. The table holds marks: the first sample of each minute, and each that differs
+    from the one before, with the label before it on its day. Every change is a mark.
     """
-    spark = feed.sparkSession
-    stream = feed.select(*SAMPLE, "arrival_time", "gt")
     minute = floor_div("creation_time", MINUTE)
+    # Repeats add nothing to a minute, so its size follows the device's sampling rate.
+    versions = F.collect_set(F.struct("creation_time", "arrival_time", "gt")).alias("versions")
+    minutes = having(feed, *SAMPLE, "gt").groupBy("device", minute.alias("minute")).agg(versions)
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return labelled_samples(rows).withColumns({"minute": minute, "day": utc_day()})
+    def samples_in(batch: DataFrame) -> DataFrame:
+        samples = labelled_samples(batch.select("device", F.inline("versions")))
+        return samples.withColumns({"minute": minute, "day": utc_day()})
 
-    nothing = placed(shape_of(stream))
-    samples = LookupTable(spark, job.path("samples"), nothing.schema, partition_by="day")
-    schema = _with_earlier_label(_marks(nothing)).schema
-    marks = KeyedTable(spark, job.path(RESULT), SAMPLE, schema, partition_by="day")
+    schema = _with_earlier_label(_marks(samples_in(shape_of(minutes)))).schema
+    marks = KeyedTable(feed.sparkSession, job.path(RESULT), SAMPLE, schema, partition_by="day")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        samples.append(placed(batch), batch_id)
-        new = samples.read_version(batch_id)
-        earlier = samples.lookup(new, STRETCH, before=batch_id)
-        current = placed(new.unionByName(earlier)) if batch_id else new
-        stored = marks.lookup(new, DEVICE_DAY, before=batch_id)
-        touched = new.select(*STRETCH).distinct()
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        any_time = F.col("versions")[0]["creation_time"].alias("creation_time")
+        touched = batch.select(*STRETCH, any_time).select(*STRETCH, utc_day().alias("day"))
+        stored = marks.lookup(touched, DEVICE_DAY, before=batch_id)
         untouched = stored.withColumn("minute", minute).join(touched, STRETCH, "left_anti")
-        revised = _marks(current).unionByName(untouched.drop("minute", "from_gt"))
+        revised = _marks(samples_in(batch)).unionByName(untouched.drop("minute", "from_gt"))
         with cached(_with_earlier_label(revised)) as linked:
             marks.upsert(differences(linked, stored, [*SAMPLE, "day"]), batch_id)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            consume(batch)
+            revise(batch.select("stretch.*"), batch_id)
+
     def log() -> DataFrame:
         differs = ~F.col("from_gt").eqNullSafe(F.col("to_gt"))
         changes = _across_days(marks.read().where(differs))
         return changes.where(F.col("from_gt") != F.col("to_gt"))
 
-    return Running(job.for_each_batch(stream, store), log)
+    # Packed, a batch has no known partitioning. With one, Spark misses its cache in self-joins.
+    packed = minutes.select(F.struct("*").alias("stretch"))
+    return Running(job.for_each_batch(packed, store, "update", State.MANY_GROUPS), log)
 
 
 def _marks(samples: DataFrame) -> DataFrame:

@@ -154,6 +154,26 @@ def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, job, start
     assert len(other_days) >= 19 and Path(job.path("result/version=1/day=1970-01-01")).exists()
 
 
+def test_a_correction_revises_only_its_own_minute_of_a_full_day(spark, tmp_path, job):
+    def run(name: str, rows: list[dict]):
+        write_rows(rows, "live_readings", tmp_path / "feed" / name)
+        feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+        running = timeline_jobs.start_activity_changes(feed, job)
+        return sorted(rows_of(running.wait())), running.query.lastProgress.stateOperators[0]
+
+    def reading(second: int, label: str, arrival: int) -> dict:
+        return dict(device="a", creation_time=second * SECOND, gt=label, arrival_time=arrival)
+
+    run("day.parquet", [reading(second, "walk", 1) for second in range(0, 86_400, 5)])
+    changes, state = run("correction.parquet", [reading(65, "sit", 2)])
+    assert changes == [
+        ("a", 65 * SECOND, "walk", "sit", 65 * SECOND),
+        ("a", 70 * SECOND, "sit", "walk", 5 * SECOND),
+    ]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (1440, 1)
+    assert spark.read.parquet(job.path("result/version=1")).count() == 2
+
+
 def test_sessions_and_labels_carry_over_midnight(spark, tmp_path):
     times = {0: "sit", DAY - SECOND: "walk", DAY + SECOND: "walk", 3 * DAY: "sit"}
     rows = [{"device": "a", "creation_time": time, "gt": label} for time, label in times.items()]
