@@ -22,6 +22,8 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # Stands for a line feed in a role, where a real one would end it.
 _ROLE_LINE_FEED = "<\\n"
+# Decoding drops one leading mark. It must not be one that a text begins with.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def as_reply_trees(turns: DataFrame) -> DataFrame:
@@ -91,11 +93,20 @@ def read_turns(formatted: Column | str) -> Column:
 
 
 def read_trained_text(formatted: Column | str, loss_mask: Column | str) -> Column:
-    """All the text under the loss mask, unescaped, with nothing in between."""
-    texts = F.transform(
-        loss_mask, lambda span: _unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
-    return F.array_join(texts, "")
+    """All the text under the loss mask, unescaped, with nothing in between.
+
+    Spans are cut from UTF-32, where a code point has four bytes. In UTF-8 each would be sought from
+    the start, and the time would grow with the square of the conversation's length.
+    """
+
+    def text_at(points: Column, span: Column) -> Column:
+        piece = F.substr(points, 4 * span["start"] + 1, 4 * span["length"])
+        return _unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+
+    def texts(points: Column) -> Column:
+        return F.transform(loss_mask, lambda span: text_at(points, span))
+
+    return F.array_join(let(F.encode(formatted, "UTF-32"), texts), "")
 
 
 def _escape(text: Column | str) -> Column:

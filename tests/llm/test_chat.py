@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -44,6 +45,31 @@ def test_any_role_and_text_come_back_exactly(as_docs):
         assert row.formatted.count("<|") == 2 * len(turns)
 
 
+def test_texts_that_begin_with_a_byte_order_mark_keep_it(as_docs):
+    texts = ["\ufeffa", "", "\ufeff\ufeff", "\ufffe😀\0"]
+    rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    found = read_back(chat.format_reply_trees(chat.as_reply_trees(as_docs(rows, TURN))))
+    assert found[1, 1].trained == "".join(texts)
+
+
+def test_the_mask_of_a_very_long_conversation_is_read_in_one_pass(spark):
+    head, text, turns = f"{chat.TURN_START}assistant\n", "é" + "x" * 199, 20_000
+    turn = head + text + chat.TURN_END
+
+    def span(place):
+        start = place * len(turn) + len(head)
+        return F.struct(start.alias("start"), F.lit(len(text)).alias("length"))
+
+    conversation = spark.range(turns, turns + 1).select(
+        F.repeat(F.lit(turn), F.col("id").cast("int")).alias("formatted"),
+        F.transform(F.sequence(F.lit(0), F.col("id") - 1), span).alias("loss_mask"),
+    )
+    began = time.monotonic()
+    trained = conversation.select(chat.read_trained_text("formatted", "loss_mask")).first()[0]
+    # Seeking each span from the start takes minutes.
+    assert trained == text * turns and time.monotonic() - began < 30
+
+
 def test_branches_are_ranked_by_mean_score_then_length_then_leaf(as_docs):
     tree = [(1, None, 1), (2, 1, 0), (3, 2, 5), (4, 1, 3), (5, 1, 3), (6, 1, 9), (7, 1, 0)]
     rows = [(1, node, parent, "user", f"m{node}", float(score)) for node, parent, score in tree]
