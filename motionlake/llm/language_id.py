@@ -91,7 +91,8 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 5000) -> LanguageMod
     """Learn from the whole ``text`` and the ``lang`` of the rows that have both.
 
     A language with more than ``docs_per_language`` rows is learned from about that many, drawn by a
-    hash of their texts.
+    hash of their texts. Copies are drawn together and count once, so that a large group of them can
+    neither swell the sample nor stand for its language.
     """
     labelled = docs.select("text", "lang").dropna()
     sizes = stored(labelled.groupBy("lang").count().toDF("key", "value"), "languages")
@@ -103,6 +104,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 5000) -> LanguageMod
     )
     totals = (
         sample.select("text", "lang")
+        .distinct()
         .mapInArrow(
             lambda batches: _feature_counts(batches, languages, buckets),
             "language int, feature long, count double",

@@ -60,6 +60,16 @@ def test_texts_without_letters_are_undetermined_and_rejected(as_docs):
     assert len(kept) == len(found) - 4 and {row.score for row in kept} == {"mine"}
 
 
+def test_a_large_group_of_copies_teaches_no_more_than_one_of_them(as_docs):
+    rng = random.Random(3)
+    rows = [(0, speak(rng, lang, 30), lang) for lang in SYLLABLES for _ in range(20)]
+    # Counted each time, these would leave the Latin script under 1% of their language's words.
+    copies = [(1, speak(rng, "cc", 100), "aa")] * 1000
+    once, often = (fit_languages(as_docs(rows + extra)) for extra in (copies[:1], copies))
+    assert np.array_equal(once.tables.value[0], often.tables.value[0])
+    assert with_languages(as_docs([(1, speak(rng, "aa", 30))]), often).first().lang_pred == "aa"
+
+
 def test_nothing_learned_means_undetermined(as_docs):
     model = fit_languages(as_docs([]))
     assert {row.lang_pred for row in with_languages(as_docs(ODD_ROWS), model).collect()} == {"und"}
