@@ -1,6 +1,6 @@
 """Finding test items in training texts, also where they were edited or reworded in part.
 
-Rare n-grams of the items are the seeds. A text that shares enough seeds with an item is aligned
+The n-grams of the items are the seeds. A text that shares enough seeds with an item is aligned
 with it word by word (Smith and Waterman, 1981), and the alignment decides. Words are compared
 without case and punctuation.
 """
@@ -38,17 +38,15 @@ class LeakRule:
     It must be ``min_similarity`` of the item or ``long_passage`` words long, and in any case
     ``min_words``: shorter items cannot be told from chance, and match nothing.
 
-    An item's n-gram of ``seed_words`` is a seed unless more than ``rare_count`` texts hold it and
-    it is also over twice as common as three quarters of the item's n-grams. So an item keeps its
-    seeds however often it has leaked. A text is aligned if it has ``seed_share`` of an item's
-    n-grams as seeds; two at least are asked for, and never over ``enough_seeds``.
+    Every n-gram of ``seed_words`` in an item is a seed, however many texts hold it: a common one
+    may be a passage that has leaked often. A text is aligned if it has ``seed_share`` of an item's
+    seeds; two at least are asked for, and never over ``enough_seeds``.
     """
 
     min_similarity: float = 0.5
     long_passage: int = 20
     min_words: int = 6
     seed_words: int = 3
-    rare_count: int = 20
     seed_share: float = 0.1
     enough_seeds: int = 6
 
@@ -129,21 +127,11 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
     hits = stored(_grams(texts, rule.seed_words, wanted).distinct(), "gram-hits")
 
-    holders = hits.unionByName(item_grams).groupBy("gram").count()
-    of_item = Window.partitionBy("item")
-    usual = F.percentile("count", 0.75).over(of_item)
+    total = F.count("*").over(Window.partitionBy("key"))
     needed = F.least(
-        F.greatest(F.ceil(F.count("*").over(of_item) * rule.seed_share), F.lit(2)),
-        F.lit(rule.enough_seeds),
-        F.count("*").over(of_item),
-    )
-    seeds = (
-        item_grams.withColumnRenamed("key", "item")
-        .join(holders, "gram")
-        .withColumns({"usual": usual, "needed": needed})
-        .where(F.col("count") <= F.greatest(F.lit(rule.rare_count), 2 * F.col("usual")))
-        .select("gram", "item", "needed")
+        F.greatest(F.ceil(total * rule.seed_share), F.lit(2)), F.lit(rule.enough_seeds), total
     )
+    seeds = item_grams.select("gram", F.col("key").alias("item"), needed.alias("needed"))
     pairs = (
         hits.join(sized(stored(seeds, "seeds")), "gram")
         .groupBy("key", "item", "needed")

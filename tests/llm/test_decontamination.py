@@ -56,6 +56,24 @@ def test_an_item_that_leaked_everywhere_keeps_its_seeds(as_docs):
     assert drop_leaks(as_docs(rows), as_docs([(None, item)], ITEM)).isEmpty()
 
 
+def test_parts_of_an_item_are_found_however_many_texts_hold_them(as_docs):
+    # Made up for the test: an excerpt, an edited copy and a harmless phrase, each in 300 texts.
+    rng = random.Random(8)
+    items = [prose(rng, 400).split(), prose(rng, 60).split()]
+    reworded = ["other" if at % 4 == 3 else word for at, word in enumerate(items[1][:48])]
+    passages = [items[0][100:130], reworded, items[0][200:212]]
+    rows = [
+        (number, " ".join([prose(rng, 20), *passages[number % 3], prose(rng, 20)]))
+        for number in range(900)
+    ]
+    docs, benchmark = as_docs(rows), as_docs(list(enumerate(map(" ".join, items))), ITEM)
+
+    found = with_leaks(docs, benchmark).where("contaminated").collect()
+    leaks = {number: number % 3 for number in range(900) if number % 3 < 2}
+    assert {row.doc_id: row.item_id for row in found} == leaks
+    assert {row.doc_id for row in drop_leaks(docs, benchmark).collect()} == set(range(2, 900, 3))
+
+
 def test_recorded_leaks_are_the_documents_that_hold_an_item(spark, recorded_dir, recorded_docs):
     items = [row.text for row in spark.read.parquet(f"{recorded_dir}/benchmark.parquet").collect()]
     verbatim = {doc.doc_id for doc in recorded_docs if any(item in doc.text for item in items)}
