@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Every block subtree of every page is hashed, Spark counts the hashes per host, and the subtrees that
-recur on many of a host's pages are deleted from them.
+Every block subtree of every page is hashed, Spark counts the hashes per host and per layout of a
+host, and the subtrees that recur on many pages of such a group are deleted from them.
 """
 
 from collections.abc import Iterator
@@ -17,14 +17,18 @@ from motionlake.llm.frames import attach, sized, spare_name, stored, with_fields
 from motionlake.llm.html_tree import Element, Page
 from motionlake.llm.tokens import sliced_batches
 
-# No subtree hashes to this, so it can count a host's pages in the same aggregation.
+# No subtree hashes to this, so it can count a group's pages in the same aggregation.
 _ANY_PAGE = -1
+_SECTION = r"^[^/]*//[^/?#]*/([^/?#]*)/"
+_CONTAINER = r"(?i)<(?:article|aside|body|div|footer|header|main|nav|section)(?=[\s>])[^<>]*+"
+_TAG_AND_CLASS = r"""(?is)^<(\w+)(?:.*?\sclass\s*=\s*("[^"]*"|'[^']*'|\S+))?.*"""
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if ``pages`` of its host have it, and ``share`` of them all.
+    """A subtree is a group's template if ``pages`` of it have it, and ``share`` of them all.
 
+    A page is in three groups: its host, and the host's pages of its section and of its skeleton.
     Articles quote each other, so plain paragraphs and whatever is inside an ``article`` element
     must reach the stricter pair. Pages with the same main text count as one.
     """
@@ -41,27 +45,47 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def _groups() -> list[Column]:
+    """The keys of a page's host, section and skeleton; null if its URL has no host.
+
+    The section is the path's first folder. The skeleton is the set of container tags with their
+    classes, less the longer numbers, which tend to name a single page.
+    """
+    host = host_of("url")
+    section = F.regexp_extract("url", _SECTION, 1)
+    containers = F.transform(
+        F.regexp_extract_all("html", F.lit(_CONTAINER), 0),
+        lambda tag: F.regexp_replace(F.regexp_replace(tag, _TAG_AND_CLASS, "$1 $2"), r"\d\d+", ""),
+    )
+    skeleton = F.sort_array(F.array_distinct(containers))
+    return [
+        F.when(host.isNotNull(), F.xxhash64(host, F.lit(kind), layout))
+        for kind, layout in enumerate([host, section, skeleton])
+    ]
+
+
 def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
-    """Each host's (``key``) recurring subtrees (``value``), and whether they may go from prose.
+    """Each group's (``key``) recurring subtrees (``value``), and whether they may go from prose.
 
-    As each is on a fixed share of the pages, a host has no more than a few pages' worth of them.
+    As each is on a fixed share of the pages, a group has no more than a few pages' worth of them.
     """
     sightings = (
-        pages.select(host_of("url").alias("host"), F.col("html").alias("text"))
-        .dropna()
-        .mapInArrow(_sightings, "host string, page long, subtree long")
+        pages.where(host_of("url").isNotNull() & F.col("html").isNotNull())
+        .select(F.array(*_groups()).alias("keys"), F.col("html").alias("text"))
+        .mapInArrow(_sightings, "keys array<long>, page long, subtree long")
+        .select(F.explode("keys").alias("key"), "page", "subtree")
     )
-    counts = sightings.distinct().groupBy("host", "subtree").count()
+    counts = sightings.distinct().groupBy("key", "subtree").count()
     counts = stored(counts.where(F.col("count") >= rule.pages), "subtrees")
     is_total = F.col("subtree") == _ANY_PAGE
-    totals = counts.where(is_total).select("host", F.col("count").alias("pages"))
+    totals = counts.where(is_total).select("key", F.col("count").alias("pages"))
     share = F.col("count") / F.col("pages")
     in_prose = (F.col("count") >= rule.prose_pages) & (share >= rule.prose_share)
     return stored(
         counts.where(~is_total)
-        .join(sized(totals), "host")
+        .join(sized(totals), "key")
         .where(share >= rule.share)
-        .groupBy(F.col("host").alias("key"))
+        .groupBy("key")
         .agg(F.collect_list(F.struct("subtree", in_prose.alias("in_prose"))).alias("value")),
         "templates",
     )
@@ -80,9 +104,12 @@ def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         found = [_main_text(html.as_py(), known.values) for html, known in zip(htmls, recurring)]
         return pa.array(found, pa.struct({"text": pa.string(), "template_subtrees": pa.int64()}))
 
-    name = spare_name("template")
-    pages = attach(pages, host_of("url"), templates, name)
-    return with_fields(pages, extract("html", name), ["text", "template_subtrees"]).drop(name)
+    groups = {spare_name("template"): key for key in _groups()}
+    for name, key in groups.items():
+        pages = attach(pages, key, templates, name)
+    recurring = F.flatten(F.array_compact(F.array(*groups)))
+    extracted = with_fields(pages, extract("html", recurring), ["text", "template_subtrees"])
+    return extracted.drop(*groups)
 
 
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,14 +123,13 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(len(found))
             subtrees += found
         row = np.repeat(np.arange(len(counts)), counts)
-        columns = [batch["host"].take(row), np.array(bodies, np.int64)[row], np.array(subtrees)]
-        yield pa.record_batch(columns, names=["host", "page", "subtree"])
+        columns = [batch["keys"].take(row), np.array(bodies, np.int64)[row], np.array(subtrees)]
+        yield pa.record_batch(columns, names=["keys", "page", "subtree"])
 
 
-def _main_text(html: str | None, recurring: pa.StructArray | None) -> tuple[str, int]:
-    in_prose = {}
-    if recurring is not None:
-        in_prose = dict(zip(*(field.to_pylist() for field in recurring.flatten())))
+def _main_text(html: str | None, recurring: pa.StructArray) -> tuple[str, int]:
+    # Where a page's groups differ about a subtree, sorting lets true overwrite false.
+    in_prose = dict(sorted(zip(*(field.to_pylist() for field in recurring.flatten()))))
 
     def is_template(element: Element) -> bool:
         return element.digest in in_prose and (in_prose[element.digest] or not element.prose)

@@ -38,6 +38,29 @@ def test_subtrees_go_where_they_recur_on_their_own_host(as_docs):
         assert found[number].text == f"Welcome to our site\nStory {number}.\nAll rights\nreserved"
 
 
+@pytest.mark.parametrize(
+    "path, wrapper",
+    [("{layout}/{n}", "page"), ("{n}?from=/{layout}/", "{layout} post-{n}")],
+    ids=["section", "skeleton"],
+)
+def test_each_layout_of_a_host_loses_its_own_template(as_docs, path, wrapper):
+    # Made up for the test: three layouts, each on a third of the host's pages.
+    rows, stories = [], {}
+    for n in range(100, 130):
+        layout = ("news", "shop", "help")[n % 3]
+        story = [f"Story {n}.", *["A quote."] * (n < 118)]
+        markup = (
+            f"<div class='{wrapper.format(layout=layout, n=n)}'><div>All about {layout}</div>"
+            f"<article><p>{'<p>'.join(story)}<p>Terms of the {layout} desk.</article></div>"
+        )
+        rows.append((n, f"https://big.example/{path.format(layout=layout, n=n)}", markup))
+        stories[n] = "\n".join(story)
+    found = extract(as_docs([*rows, (0, "https://other.example/news/1", rows[-1][2])], PAGE))
+    assert found.pop(0).text == "Story 129.\nTerms of the news desk."
+    assert {n: row.text for n, row in found.items()} == stories
+    assert {row.template_subtrees for row in found.values()} == {2}
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
