@@ -97,6 +97,7 @@ class Page:
 
         Recurrence cannot expose what changes from page to page, such as adverts and comments, nor
         anything on a site with few pages. Those go by their tags, names and density of links.
+        Where no ``article`` or ``main`` element bounds the article, every other block stays.
         """
         anchor, spared = self._anchor(), set()
         ancestor = anchor
@@ -115,7 +116,7 @@ class Page:
                 pieces[element.start : element.end] = [""] * (element.end - element.start)
                 templates, deleted_from = templates + recurs, element.start
 
-        root = _content_root(anchor, pieces)
+        root = anchor and (anchor.article or anchor.main)
         blocks, block = [], []
         for piece in [*(pieces[root.start : root.end] if root else pieces), None]:
             if piece is not None:
@@ -204,18 +205,3 @@ def _is_furniture(tag: str, attributes: str, names: str, in_article: bool) -> bo
     elif tag in _FURNITURE:
         return True
     return bool(names and _FURNITURE_NAME.search(names))
-
-
-def _content_root(anchor: Element | None, pieces: list[str | None]) -> Element | None:
-    """The article or main element, or else the least around the title with 1/4 of the text."""
-    if anchor is None or anchor.article or anchor.main:
-        return anchor and (anchor.article or anchor.main)
-    before = [0]
-    for piece in pieces:
-        before.append(before[-1] + len(piece or ""))
-    root = anchor.parent
-    while root.parent:
-        if 4 * (before[root.end] - before[root.start] - anchor.chars) > before[-1] - anchor.chars:
-            return root
-        root = root.parent
-    return None

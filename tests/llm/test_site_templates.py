@@ -76,7 +76,7 @@ def test_each_layout_of_a_host_loses_its_own_template(as_docs, path, wrapper):
         (
             "<body class=has-sidebar><form><div class='wrap with-sidebar'><div><h1>T</h1>"
             "<p>long text of the story</div><div>misc</div><div class=sidebar>s</div></div></form>",
-            "T\nlong text of the story",
+            "T\nlong text of the story\nmisc",
         ),
         (
             "<article><h1>T</h1><section><header><h2 class=section-header>S</h2></header><p>text"
@@ -85,7 +85,7 @@ def test_each_layout_of_a_host_loses_its_own_template(as_docs, path, wrapper):
         ),
         (
             "<div class=k1><h1>T</h1><p>A short story.</div><div class=k2><p>A far longer reply.",
-            "T\nA short story.",
+            "T\nA short story.\nA far longer reply.",
         ),
         ("<ul><li><a>Home</a><li><a>About</a></ul><p>See <a>this</a> page", "See this page"),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, "deep"),
@@ -96,6 +96,18 @@ def test_markup_alone_finds_the_article(markup, text):
     assert Page(markup).main_text(lambda element: False) == (text, 0)
 
 
+@pytest.mark.parametrize("body", ["<div><p>{}</div>", "<div>{}</div>", "<table><td>{}</table>"])
+@pytest.mark.parametrize("introduction_words", [5, 30, 95])
+def test_a_body_beside_the_title_and_introduction_stays(body, introduction_words):
+    introduction = " ".join(["lead"] * introduction_words)
+    rest = " ".join(["body"] * (100 - introduction_words))
+    markup = (
+        f"<nav>menu</nav><div><div><h1>T</h1><p>{introduction}</div>{body.format(rest)}</div>"
+        "<div class=comments><p>A reply.</div><footer>f</footer>"
+    )
+    assert Page(markup).main_text(lambda element: False) == (f"T\n{introduction}\n{rest}", 0)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_lines(pieces):
