@@ -4,10 +4,13 @@ The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, u
 ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.llm import (
+    byte_bpe,
     chat,
     decontamination,
     jaccard,
@@ -15,16 +18,20 @@ from motionlake.llm import (
     language_model,
     line_dedup,
     mixing,
+    prefix_trie,
     quality,
+    repair,
     sharding,
     site_templates,
 )
+from motionlake.llm.digests import EMPTY_SHA256, joined_sha256
 from motionlake.llm.frames import read_table, stored
 from motionlake.llm.text import in_fold, or_empty
 from motionlake.llm.text_statistics import with_statistics
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,3 +149,48 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where("NOT held_out"))
     labelled = language_id.with_languages(docs.select("doc_id", "held_out", "text"), model)
     return labelled.select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def token_round_trips(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to.
+
+    ``RANK_FILE`` is read from ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = byte_bpe.Vocabulary.from_file(os.path.join(folder, RANK_FILE))
+    encoded = byte_bpe.with_token_ids(read_table(spark, sf_dir, "documents"), vocabulary)
+    return byte_bpe.with_decoded(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(_with_commas("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def shared_beginnings(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, each with a digest of the ids that end there."""
+    trie, node = prefix_trie.build_trie(turns, ids), ["conv_id", "depth"]
+    digests = joined_sha256(trie.ends, node, F.col("conv_ids")[0], _with_commas("conv_ids"), ",")
+    return trie.nodes.join(digests, node, "left").select(
+        *trie.nodes.drop("n_words").columns, _digest_or_empty().alias("ends_sha256"), "n_words"
+    )
+
+
+def repair_reports(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults and cheapest repair, with a digest of the repaired turns."""
+    repairs = repair.repair_conversations(turns, ids)
+    line = F.concat_ws(":", "role", "text")
+    digests = joined_sha256(repairs.turns, ["conv_id"], F.col("turn"), line, "\n")
+    return repairs.report.join(digests, "conv_id", "left").select(
+        *repairs.report.columns, _digest_or_empty().alias("repaired_sha256")
+    )
+
+
+def _with_commas(numbers: str) -> Column:
+    return F.concat_ws(",", F.col(numbers).cast("array<string>"))
+
+
+def _digest_or_empty() -> Column:
+    return F.coalesce("sha256", F.lit(EMPTY_SHA256))
