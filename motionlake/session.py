@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_OVERRIDING = threading.RLock()
+_OVERRIDING = threading.Lock()
+# Per session and setting: its own value, and then those of the open blocks.
+_OVERRIDES: dict[tuple[int, str], dict[object, object]] = {}
 
 
 def open_session(app_name: str = "motionlake") -> SparkSession:
@@ -26,20 +28,34 @@ def open_session(app_name: str = "motionlake") -> SparkSession:
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the old values back.
 
-    Threads take turns, or one could restore what another had only set for the moment.
+    Blocks of several threads may overlap, and none waits for another to end. A setting has the
+    value of the latest block that is still open.
     """
-    with _OVERRIDING:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
+    block = object()
+    try:
+        with _OVERRIDING:
             for key, value in settings.items():
+                original = {None: spark.conf.get(key, None)}
+                _OVERRIDES.setdefault((id(spark), key), original)[block] = value
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+        yield
+    finally:
+        with _OVERRIDING:
+            for key in settings:
+                _withdraw(spark, key, block)
+
+
+def _withdraw(spark: SparkSession, key: str, block: object) -> None:
+    values = _OVERRIDES.get((id(spark), key), {})
+    if block not in values:
+        return
+    del values[block]
+    if len(values) == 1:
+        del _OVERRIDES[id(spark), key]
+    if (latest := next(reversed(values.values()))) is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, latest)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
