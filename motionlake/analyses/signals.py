@@ -1,5 +1,7 @@
 """The acceleration signal itself: windows, a common grid, paired devices and similar motion."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from motionlake.storage.scratch import materialize
 WINDOW = ("device", "window_start")
 WINDOW_LENGTH = 2 * SECOND
 MIN_WINDOW_READINGS = 8
+GRID_STEP = 100 * MILLISECOND
 # What stands for a window when windows are compared: posture (means) and vigour (deviations).
 MOTION_VECTOR = tuple(f"{statistic}_{axis}" for statistic in ("avg", "sd") for axis in AXES)
 _SIGNALS = (*AXES, "magnitude")
@@ -113,31 +116,36 @@ def window_statistics(readings: DataFrame) -> DataFrame:
     )
 
 
-def resample(
-    readings: DataFrame, step: int = 100 * MILLISECOND, max_gap: int = SECOND
+def resample(readings: DataFrame, step: int = GRID_STEP, max_gap: int = SECOND) -> DataFrame:
+    """Each device's axes ``on_grid``. Readings of one moment count by their mean."""
+    samples = measured(readings, *SAMPLE).groupBy(*SAMPLE).agg(*[F.avg(a).alias(a) for a in AXES])
+    return on_grid(samples, AXES, step, max_gap)
+
+
+def on_grid(
+    samples: DataFrame, columns: Sequence[str], step: int = GRID_STEP, max_gap: int = SECOND
 ) -> DataFrame:
-    """Each device's signal at the multiples of ``step``, by straight lines between its samples.
+    """Each device's columns at the multiples of ``step``, by straight lines between its samples.
 
     Nothing is made up in gaps longer than ``max_gap``.
     """
-    samples = measured(readings, *SAMPLE).groupBy(*SAMPLE).agg(*[F.avg(a).alias(a) for a in AXES])
     time, earlier = F.col("creation_time"), F.col("previous.creation_time")
     # A sample answers for the grid points since the one before it, or else for its own moment.
     last = floor_div(time, step)
     first = F.coalesce(floor_div(earlier, step) + 1, last + (time % step != 0).cast("long"))
     gridded = (
-        with_previous(samples, ["device"], "creation_time", max_gap, AXES)
+        with_previous(samples, ["device"], "creation_time", max_gap, columns)
         .where(first <= last)
         .withColumn("tick", F.explode(F.sequence(first, last)))
         .withColumn("grid_time", F.col("tick") * step)
     )
     progress = (F.col("grid_time") - earlier) / (time - earlier)
 
-    def at_grid(axis: str) -> Column:
-        start, end = F.col("previous")[axis], F.col(axis)
+    def at_grid(name: str) -> Column:
+        start, end = F.col("previous")[name], F.col(name)
         return F.when(F.col("grid_time") == time, end).otherwise(start + (end - start) * progress)
 
-    return gridded.select("device", "grid_time", *[at_grid(axis).alias(axis) for axis in AXES])
+    return gridded.select("device", "grid_time", *[at_grid(name).alias(name) for name in columns])
 
 
 def align_devices(readings: DataFrame, within: int = 100 * MILLISECOND) -> DataFrame:

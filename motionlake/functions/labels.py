@@ -24,9 +24,9 @@ def is_labelled() -> Column:
     return F.col("gt") != UNLABELLED
 
 
-def tidy_label() -> Column:
+def tidy_label(label: str = "gt") -> Column:
     """The label without surrounding spaces and with A to Z in lower case, in any locale."""
-    return F.translate(F.trim("gt"), string.ascii_uppercase, string.ascii_lowercase)
+    return F.translate(F.trim(label), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def shortened(text: Column | str, width: int) -> Column:

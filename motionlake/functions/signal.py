@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from motionlake.schema import AXES
 
 GRAVITY = 9.81
+# A sample that is stronger than 40 m/s² comes from the sensor, not from its wearer.
+SPIKE_POWER = 1600
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def present(*columns: str) -> Column:
     """True if none of the columns is null."""
     return all_of(F.col(column).isNotNull() for column in columns)
@@ -39,3 +45,7 @@ def power() -> Column:
 def magnitude() -> Column:
     """The strength of the acceleration, however the device is turned."""
     return F.sqrt(power())
+
+
+def is_spike() -> Column:
+    return power() > SPIKE_POWER

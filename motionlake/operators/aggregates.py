@@ -131,11 +131,19 @@ def merge_moments(
     )
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the greatest combination of the ``order`` columns: null least, NaN greatest."""
+def greatest_row(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str | None = None
+) -> DataFrame:
+    """Per key, the greatest combination of the ``order`` columns: null least, NaN greatest.
+
+    The key's number of rows is added if ``count`` gives it a name.
+    """
+    counted = [count] if count else []
     # Spark sorts by the keys here, which is faster with the finest one, usually the last, in front.
-    groups = rows.groupBy(*reversed(keys)).agg(F.max(F.struct(*order)).alias("_row"))
-    return groups.select(*keys, "_row.*")
+    groups = rows.groupBy(*reversed(keys)).agg(
+        F.max(F.struct(*order)).alias("_row"), *map(F.count("*").alias, counted)
+    )
+    return groups.select(*keys, "_row.*", *counted)
 
 
 def top_per_key(

@@ -64,10 +64,16 @@ def decode_objects(frame: DataFrame, text: str, columns: Sequence[str] | None =
     return decode(frame, text, columns).where(IS_OBJECT).drop(IS_OBJECT)
 
 
-def decode_identified(frame: DataFrame, text: str, extra: Sequence[str] = ()) -> DataFrame:
-    """The readings that can be recognised again: those with a text device and a creation time."""
+def decode_identified(
+    frame: DataFrame, text: str, extra: Sequence[str] = (), kept: Sequence[str] = ()
+) -> DataFrame:
+    """The readings that can be recognised again: those with a text device and a creation time.
+
+    They come with their ``extra`` fields and the frame's ``kept`` columns.
+    """
     decoded = decode(frame, text, [*SAMPLE, *extra])
-    return decoded.where(present(*SAMPLE) & ~was_not_text("device", text)).select(*SAMPLE, *extra)
+    identified = decoded.where(present(*SAMPLE) & ~was_not_text("device", text))
+    return identified.select(*SAMPLE, *extra, *kept)
 
 
 def was_not_text(column: str, text: str) -> Column:

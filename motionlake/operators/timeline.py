@@ -31,12 +31,15 @@ def _slices_near(time: str, length: int, before: int, after: int) -> Column:
     return F.sequence(first, last)
 
 
-def sliced(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
+def sliced(
+    rows: DataFrame, time: str, before: int = 0, after: int = 0, length: int | None = None
+) -> DataFrame:
     """Add ``SLICE``, copying rows so that each slice sees ``before`` and ``after`` its edges.
 
-    ``OWN`` is false on the copies, which are to be dropped once the window has run.
+    ``OWN`` is false on the copies, which are to be dropped once the window has run. The
+    slices' default ``length`` suits times in nanoseconds.
     """
-    length = slice_length(max(before, after))
+    length = length or slice_length(max(before, after))
     copied = rows.withColumn(SLICE, F.explode(_slices_near(time, length, before, after)))
     return copied.withColumn(OWN, F.col(SLICE) == floor_div(time, length))
 
