@@ -257,7 +257,7 @@ def concurrent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count after every batch of twenty files."""
     job = Job.fresh(spark, "result_snapshots")
-    with Dataset(spark, data_dir).landing_replay(in_order=True) as replay:
-        replay.land(replay.waiting)
-        folder = replay.folder(files_per_batch=FEW_FILES)
-        return landing_jobs.start_count_snapshots(folder, job).wait()
+    with Dataset(spark, data_dir).landing_replay() as replay:
+        for folder in replay.in_batches_of(FEW_FILES):
+            snapshots = landing_jobs.start_count_snapshots(folder, job).wait()
+    return snapshots

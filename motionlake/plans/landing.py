@@ -129,10 +129,11 @@ def file_intake_log(
     spark: SparkSession, data_dir: str, files_per_batch: int = 1, listed_only: bool = True
 ) -> DataFrame:
     """The listed files taken in one per batch, oldest first, with the rows that each brought."""
-    with Dataset(spark, data_dir).landing_replay(listed_only, in_order=True) as replay:
-        replay.land(replay.waiting)
-        folder = replay.folder(files_per_batch=files_per_batch)
-        return landing_jobs.start_intake_log(folder, Job.fresh(spark, "file_intake_log")).wait()
+    job = Job.fresh(spark, "file_intake_log")
+    with Dataset(spark, data_dir).landing_replay(listed_only) as replay:
+        for folder in replay.in_batches_of(files_per_batch):
+            log = landing_jobs.start_intake_log(folder, job).wait()
+    return log
 
 
 def activity_monitor_app(

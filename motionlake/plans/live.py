@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.schema import READING
 from motionlake.sources.dataset import Dataset
-from motionlake.streaming import feed_jobs, merge_jobs, timeline_jobs
-from motionlake.streaming.job import Job
+from motionlake.sources.parquet import parquet_stream
+from motionlake.sources.replay import TableReplay
+from motionlake.streaming import fall_jobs, feed_jobs, merge_jobs, timeline_jobs, wear_jobs
+from motionlake.streaming.clock import Heartbeats, end_feed
+from motionlake.streaming.job import ONGOING, Job
 
 # A question for the running table `live_counts` (gt, model, reading_count).
 LEADING_MODELS = """
@@ -95,6 +99,25 @@ def live_activity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline_jobs.start_activity_changes(feed, job).wait()
 
 
+def live_fall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hard impact, and whether stillness, silence or further motion followed it."""
+    job = Job.fresh(spark, "live_fall_alerts", trigger=ONGOING)
+    running = fall_jobs.start_fall_alerts(Dataset(spark, data_dir).live_stream(), job)
+    return end_feed(running, Heartbeats(spark, job))
+
+
+def sealed_wear_time(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Each device's worn minutes per day, from minutes that were sealed while the feed ran.
+
+    The feed is played in order of arrival, in so many ``loads`` of about equal size.
+    """
+    live, job = Dataset(spark, data_dir).live(), Job.fresh(spark, "wear_time", trigger=ONGOING)
+    cuts = live.approxQuantile("arrival_time", [load / loads for load in range(1, loads)], 0.01)
+    with TableReplay(live, "arrival_time", cuts) as replay:
+        running = wear_jobs.start_wear_time(parquet_stream(spark, replay.path, READING), job)
+        return end_feed(running, Heartbeats(spark, job), replay.in_loads())
+
+
 def cross_device_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments in which two devices of one user report different activities."""
     feed, job = Dataset(spark, data_dir).live_stream(), Job.fresh(spark, "label_conflicts")

@@ -9,6 +9,7 @@ from motionlake.plans.sql_parts import (
     MAGNITUDE,
     floor_div,
     labelled_samples,
+    utc_day,
 )
 
 _TIMELINE = "WINDOW timeline AS (PARTITION BY device ORDER BY creation_time)"
@@ -124,3 +125,31 @@ SELECT a.*, b.device AS other_device, b.creation_time AS other_time, b.gt AS oth
 FROM labelled AS a JOIN labelled AS b
   ON a.user_name = b.user_name AND a.device < b.device AND a.gt <> b.gt
  AND b.creation_time BETWEEN a.creation_time - 100000000 AND a.creation_time + 100000000"""
+
+LIVE_FALL_ALERTS = f"""
+WITH samples AS (
+    SELECT device, creation_time, max(x * x + y * y + z * z) AS power
+    FROM live_readings WHERE {IDENTIFIED} AND {FINITE} GROUP BY ALL)
+SELECT device, creation_time AS impact_time, power, count(*) OVER aftermath AS after_count,
+       CASE WHEN after_count < 5 THEN 'silent'
+            WHEN bool_and(power BETWEEN 64 AND 144) OVER aftermath THEN 'fall'
+            ELSE 'moving' END AS verdict
+FROM samples {_TIMELINE},
+    bounce AS (timeline RANGE BETWEEN 1 FOLLOWING AND 1000000000 FOLLOWING),
+    aftermath AS (timeline RANGE BETWEEN 1000000001 FOLLOWING AND 3000000000 FOLLOWING)
+QUALIFY power > 400 AND coalesce(max(power) OVER bounce, 0) <= 400"""
+
+SEALED_WEAR_TIME = f"""
+WITH believed AS (
+    SELECT device, {utc_day("creation_time")} AS day,
+           {floor_div("creation_time", 60_000_000_000)} * 60000 AS minute_start,
+           arrival_time > minute_start + 3600000 AS is_late
+    FROM live_readings
+    WHERE {IDENTIFIED} AND {floor_div("creation_time", 1_000_000)} - 600000 <= arrival_time),
+minutes AS (
+    SELECT device, day, count(*) FILTER (NOT is_late) AS on_time, count(*) FILTER (is_late) AS late
+    FROM believed GROUP BY device, day, minute_start)
+SELECT device, day, count(*) FILTER (on_time > 0) AS worn_minutes,
+       CAST(sum(on_time) AS BIGINT) AS sealed_count, max(on_time) AS peak_count,
+       CAST(sum(late) AS BIGINT) AS late_count
+FROM minutes GROUP BY device, day"""

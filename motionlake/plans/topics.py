@@ -1,5 +1,6 @@
 """Plans on the message path: from files and tables to a topic, and from a topic to tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,11 +15,12 @@ from motionlake.plans import SWITCH_OVER
 from motionlake.schema import DATA_FILES, READING, READINGS_TOPIC, STAIRS_TOPIC, SUMMARY_GROUP
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
-from motionlake.sources.replay import in_batches
+from motionlake.sources.replay import TableReplay
 from motionlake.sources.topics import Edge, FileTopic, Start
 from motionlake.storage.location import Location
 from motionlake.storage.scratch import fresh_path
-from motionlake.streaming import merge_jobs, report_jobs, topic_jobs
+from motionlake.streaming import deadline_jobs, merge_jobs, report_jobs, topic_jobs
+from motionlake.streaming.clock import Heartbeats
 from motionlake.streaming.job import Job
 
 
@@ -99,8 +101,9 @@ def topic_group_commit(
     """A group's backlog worked off and committed: its positions before and after, and the lag."""
     data, job = Dataset(spark, data_dir), Job.fresh(spark, "topic_group_commit")
     # The recording stays as it is, so the commits go to a copy of its log.
-    data.table("group_commits").write.parquet(job.path("commits"))
-    topic = replace(in_batches(data.topic(), messages_per_batch), commit_log=job.path("commits"))
+    commit_log = job.path("commits")
+    data.table("group_commits").write.parquet(commit_log)
+    topic = replace(data.topic(), commit_log=commit_log, messages_per_batch=messages_per_batch)
     before = topic.position(group)
     summary = topic_jobs.start_group_summary(topic, job, group).wait()
     return messages.group_progress(topic.read(), summary, before, topic.position(group))
@@ -139,6 +142,28 @@ def feeds_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return report_jobs.start_daily_report(folder, data.topic(), job).wait()
 
 
+def publish_deadline_alerts(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (SWITCH_OVER,)
+) -> DataFrame:
+    """The landed readings that no message carried within two hours of their file's landing.
+
+    Files and messages are played in order of time, in loads that are divided at the ``cuts``.
+    """
+    data, job = Dataset(spark, data_dir), Job.fresh(spark, "publish_deadline_alerts")
+    with (
+        data.landing_replay(listed_only=True) as files,
+        TableReplay(data.topic().read(), "msg_time", cuts) as sends,
+    ):
+        folder = files.folder(pattern=DATA_FILES, files_per_batch=None)
+        for _, cut in zip(sends.in_loads(), [*sorted(cuts), None]):
+            files.land(files.modified_before(cut) if cut else files.waiting)
+            if cut is None:
+                Heartbeats(spark, job).end()
+            running = deadline_jobs.start_deadline_alerts(folder, FileTopic(spark, sends.path), job)
+            alerts = running.wait()
+    return alerts
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published record's user, and the partition and offset that it was given."""
     return messages.deliveries(Dataset(spark, data_dir).topic().read())

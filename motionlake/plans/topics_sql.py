@@ -150,3 +150,15 @@ winners AS (
 SELECT user_name, {utc_day("creation_time")} AS day, gt, count(*) AS reading_count,
        count(DISTINCT {floor_div("creation_time", 1_000_000_000)}) AS active_seconds
 FROM winners GROUP BY 1, 2, 3"""
+
+PUBLISH_DEADLINE_ALERTS = f"""
+WITH {LINES}, {MESSAGES},
+awaited AS (
+    SELECT DISTINCT file_name, device, creation_time, modified_at AS landed_at
+    FROM published JOIN landing_files USING (file_name) WHERE {_IDENTIFIED}),
+sent AS (SELECT device, creation_time, msg_time FROM messages WHERE {_IDENTIFIED})
+SELECT *, landed_at + INTERVAL 2 HOURS AS deadline FROM awaited
+WHERE NOT EXISTS (
+    FROM sent
+    WHERE sent.device = awaited.device AND sent.creation_time = awaited.creation_time
+      AND msg_time BETWEEN landed_at - INTERVAL 2 HOURS AND landed_at + INTERVAL 2 HOURS)"""

@@ -53,9 +53,9 @@ class Dataset:
         fits = ".*".join(re.escape(part) for part in pattern.split("*"))
         return self.table("landing_lines").where(F.col("file_name").rlike(rf"(?s)\A{fits}\z"))
 
-    def landing_replay(self, listed_only: bool = False, in_order: bool = False) -> LandingReplay:
+    def landing_replay(self, listed_only: bool = False) -> LandingReplay:
         lines, listing = self.table("landing_lines"), self.table("landing_files")
-        return LandingReplay(lines, listing, listed_only, in_order)
+        return LandingReplay(lines, listing, listed_only)
 
     @contextmanager
     def landing_folder(self, **settings) -> Iterator[LandingFolder]:

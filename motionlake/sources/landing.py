@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import NumericType, StructType
 
 from motionlake.functions.json_text import IS_OBJECT, is_blank
@@ -61,10 +62,11 @@ class LandingFolder:
         return self._lines(self.spark.read)
 
     def line_stream(self) -> DataFrame:
-        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        if limit := self._batch_limit():
-            reader = reader.option("maxFilesPerTrigger", limit)
-        return self._lines(reader)
+        return self._lines(self._stream_reader())
+
+    def timed_line_stream(self) -> DataFrame:
+        """The lines with ``landed_at``, the time at which their file was last modified."""
+        return self._lines(self._stream_reader(), self._landed_at().alias("landed_at"))
 
     def readings(self, columns: Sequence[str] | None = None) -> DataFrame:
         """``file_name`` and the reading of every non-blank line; all null if it is no object."""
@@ -83,14 +85,20 @@ class LandingFolder:
         """The name of the file that Spark lists under this address."""
         return unquote(uri.rpartition("/")[2])
 
-    def _batch_limit(self) -> int | None:
-        return self.files_per_batch
+    def _stream_reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader
+
+    def _landed_at(self) -> Column:
+        return F.col("_metadata.file_modification_time")
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader, *extra: Column) -> DataFrame:
         reader = reader.options(pathGlobFilter=self.pattern, lineSep="\n")
         text = flat_files(reader, Location(self.spark, self.path), "text")
         name = from_uri(F.col("_metadata.file_name"))
-        return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *extra)
 
     def _decode(self, lines: DataFrame, columns: Sequence[str] | None) -> DataFrame:
         filled = lines.where(~is_blank("line_text"))

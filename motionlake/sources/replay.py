@@ -1,97 +1,113 @@
 """Playing recorded files and messages back, for backfills and rehearsals."""
 
-import math
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from fnmatch import translate
+from itertools import batched, groupby
 from typing import Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.operators.ordering import with_rank
-from motionlake.schema import MESSAGE
 from motionlake.session import overridden
 from motionlake.sources.landing import VISIBLE_FILES, LandingFolder, from_uri, is_visible
-from motionlake.sources.topics import FileTopic
 from motionlake.storage.location import Location
 from motionlake.storage.scratch import temporary_folder
 
-PIECE_BYTES = 64 * 1024 * 1024
-# Ends every replayed file's folder, so that Spark sees no ending of its own in the name.
-_SUFFIX = "~"
+# Stands between a replayed file's name and its recorded time, in the name of its folder.
+_MARK = "~"
 
 
 @dataclass(frozen=True)
 class ReplayedFolder(LandingFolder):
-    """A landing folder in which each file is a folder of pieces, under a percent-encoded name."""
+    """A landing folder in which each file is a folder of pieces, under a percent-encoded name.
 
-    pieces_per_file: int = 1
+    ``files_per_batch`` counts the pieces.
+    """
 
     def file_at(self, uri: str) -> str:
-        return unquote(unquote(uri.split("/")[-2])).removesuffix(_SUFFIX)
+        return unquote(unquote(uri.split("/")[-2].rpartition(_MARK)[0]))
 
-    def _batch_limit(self) -> int | None:
-        return self.files_per_batch and self.files_per_batch * self.pieces_per_file
+    def _landed_at(self) -> Column:
+        return F.timestamp_micros(F.substring_index(_folder_name(), _MARK, -1).try_cast("long"))
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader, *extra: Column) -> DataFrame:
         text = reader.options(recursiveFileLookup=True, lineSep="\n").text(self.path)
-        stored = F.regexp_extract("_metadata.file_path", f"([^/]*){_SUFFIX}/[^/]*$", 1)
-        name = from_uri(from_uri(stored))
-        lines = text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+        name = from_uri(from_uri(F.regexp_extract(_folder_name(), f"^(.*){_MARK}", 1)))
+        lines = text.select(name.alias("file_name"), F.col("value").alias("line_text"), *extra)
         if self.pattern == VISIBLE_FILES:
             return lines
         whole_name = r"\A" + re.sub(r"\\Z$", r"\\z", translate(self.pattern))
         return lines.where(F.col("file_name").rlike(whole_name))
 
 
-class LandingReplay:
+def _folder_name() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
+class _Replay:
+    """Its files are removed at the end of a ``with`` block, or else when the application ends."""
+
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._root = temporary_folder(self._spark, "replay")
+        self._waiting_area = self._root / "waiting"
+        self._landed = (self._root / "landed").make_folder()
+        self.path = self._landed.path
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._root.remove()
+
+
+class TableReplay(_Replay):
+    """Plays a table into the Parquet folder ``path`` in order of time, in loads between the cuts.
+
+    Rows without a time come first. Nothing is sorted, since a load has no order within it.
+    """
+
+    def __init__(self, rows: DataFrame, time: str, cuts: Sequence):
+        super().__init__(rows)
+        self._loads = len(cuts) + 1
+        load = sum((F.when(F.col(time) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        rows.withColumn("load", load).write.partitionBy("load").parquet(self._waiting_area.path)
+
+    def in_loads(self) -> Iterator[int]:
+        """Land each load by one rename, and yield its number from 1."""
+        for load in range(self._loads):
+            if (written := self._waiting_area / f"load={load}").exists():
+                written.move_to(self._landed / str(load))
+            yield load + 1
+
+
+class LandingReplay(_Replay):
     """Writes the recorded lines to a waiting area, from which files can be landed in steps.
 
-    Many tasks write a large file, and landing it is one rename however many pieces it has. With
-    ``in_order``, a stream's batches follow the recorded files: all of them then get equally many
-    pieces, no more than there are cores, which are stamped in the order of landing. Lines of files
-    that the listing lacks land last, or never with ``listed_only``. Only file names are collected.
-    The files are removed at the end of a ``with`` block, or else when the application ends.
+    Many tasks write a large file, and landing it is one rename however many pieces it has. Lines of
+    files that the listing lacks land last, or never with ``listed_only``. Only file names are
+    collected.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        listing: DataFrame,
-        listed_only: bool = False,
-        in_order: bool = False,
-        piece_bytes: int = PIECE_BYTES,
-    ):
-        self._spark = lines.sparkSession
-        self._root = temporary_folder(self._spark, "landing")
-        self._landed = (self._root / "landed").make_folder()
-        self._pieces = _pieces_needed(lines, piece_bytes) if in_order else None
+    def __init__(self, lines: DataFrame, listing: DataFrame, listed_only: bool = False):
+        super().__init__(lines)
         self._clock_ms = 0
-
-        waiting_area = self._root / "waiting"
-        _write_files(lines, waiting_area.path, self._pieces)
+        _write_files(lines, self._waiting_area.path)
         self._written = {
             unquote(folder.name.removeprefix("file_name=")): folder
-            for folder in waiting_area.glob("file_name=*")
+            for folder in self._waiting_area.glob("file_name=*")
         }
         timed = listing.select(F.unix_micros("modified_at"), "file_name").collect()
         self._modified_us = {name: modified for modified, name in sorted(timed)}
         unlisted = [] if listed_only else sorted(self._written.keys() - self._modified_us.keys())
         self.waiting = [*self._modified_us, *unlisted]
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._root.remove()
-
     def folder(self, **settings) -> LandingFolder:
-        pieces = self._pieces or 1
-        return ReplayedFolder(self._spark, self._landed.path, pieces_per_file=pieces, **settings)
+        return ReplayedFolder(self._spark, self.path, **settings)
 
     def modified_before(self, instant: datetime) -> list[str]:
         limit = instant.timestamp() * 1_000_000
@@ -104,59 +120,50 @@ class LandingReplay:
         self.land(self.waiting)
         yield 2
 
+    def in_batches_of(self, files: int) -> Iterator[LandingFolder]:
+        """Land all that waits so that a stream takes so many recorded files a batch, oldest first.
+
+        Spark's limit counts pieces. Successive batches of equally many therefore land together, and
+        the folder is yielded with that limit, to be drained before the next ones land. Where every
+        file is a single piece, it is yielded just once.
+        """
+        batches = list(batched(filter(is_visible, self.waiting), files))
+        limits = [sum(map(self._stamp, batch)) for batch in batches]
+        # The last batch need not be full.
+        limits[-1:] = [max(limits[-2:], default=files)]
+        for limit, alike in groupby(zip(limits, batches or [()]), key=lambda pair: pair[0]):
+            self.land(name for _, batch in alike for name in batch)
+            yield self.folder(files_per_batch=limit)
+
     def land(self, names: Iterable[str]) -> None:
         """Move waiting files into the folder. Hidden ones, which no job reads, stay behind."""
         names = list(names)
         for name in filter(is_visible, names):
-            folder = self._written.pop(name, None)
-            if folder is None:
-                folder = self._landed.draft()
-                (folder / "part-empty").create()
-            if self._pieces:
-                self._stamp(folder, name)
-            folder.move_to(self._landed / (quote(name, safe="") + _SUFFIX))
+            stored_as = f"{quote(name, safe='')}{_MARK}{self._modified_us.get(name, '')}"
+            self._pieces_of(name).move_to(self._landed / stored_as)
         landed = set(names)
         self.waiting = [name for name in self.waiting if name not in landed]
 
-    def _stamp(self, folder: Location, name: str) -> None:
+    def _pieces_of(self, name: str) -> Location:
+        """The folder of a waiting file. A file without lines is a single empty piece."""
+        if name not in self._written:
+            self._written[name] = self._landed.draft()
+            (self._written[name] / "part-0").create()
+        return self._written[name]
+
+    def _stamp(self, name: str) -> int:
+        """Date a file's pieces after all that were stamped before, and count them."""
         self._clock_ms = max(self._clock_ms + 1, self._modified_us.get(name, 0) // 1000)
-        pieces = folder.glob("part-*")
-        for number in range(len(pieces), self._pieces):
-            pieces.append(folder / f"part-empty-{number}")
-            pieces[-1].create()
+        pieces = self._pieces_of(name).glob("part-*")
         for piece in pieces:
             piece.set_modified(self._clock_ms)
+        return len(pieces)
 
 
-def _pieces_needed(lines: DataFrame, piece_bytes: int) -> int:
-    sizes = lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text")).alias("bytes"))
-    largest = sizes.agg(F.max("bytes")).first()[0] or 1
-    return min(math.ceil(largest / piece_bytes), lines.sparkSession.sparkContext.defaultParallelism)
-
-
-def _write_files(lines: DataFrame, path: str, most_pieces: int | None) -> None:
+def _write_files(lines: DataFrame, path: str) -> None:
     """One folder per recorded file, holding its lines in one piece or in several."""
-    if most_pieces:
-        spread = lines.repartition("file_name", F.pmod(F.xxhash64("line_id"), F.lit(most_pieces)))
-    else:
-        spread = lines.hint("rebalance", "file_name")
+    spread = lines.hint("rebalance", "file_name")
     ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
     # Small files gain nothing from sharing a task, as each has to be created anyway.
     with overridden(lines.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(path)
-
-
-def in_batches(topic: FileTopic, messages_per_batch: int) -> FileTopic:
-    """A copy of the topic that streams so many messages at a time, in order of their offsets."""
-    folder = temporary_folder(topic.spark, "backlog")
-    ranked = with_rank(topic.read(), ["msg_offset", "partition_id"], "rank")
-    batch = F.floor((F.col("rank") - 1) / messages_per_batch)
-    batches = ranked.select(*MESSAGE.names, batch.alias("batch")).repartition("batch")
-    written = folder / "written"
-    batches.write.option("maxRecordsPerFile", 0).partitionBy("batch").parquet(written.path)
-    messages = (folder / "messages").make_folder()
-    for file in written.glob("batch=*/part-*"):
-        number = int(file.parent.name.removeprefix("batch="))
-        file.set_modified(1000 * number)
-        file.move_to(messages / f"{number}.parquet")
-    return replace(topic, path=messages.path, files_per_batch=1)

@@ -12,7 +12,7 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlake.analyses.messages import group_position
+from motionlake.functions.signal import any_of
+from motionlake.functions.times import floor_div
 from motionlake.schema import GROUP_COMMIT, MESSAGE, READINGS_TOPIC
 from motionlake.session import small_frame
 from motionlake.sources.parquet import parquet_stream
-from motionlake.storage.location import Location
-from motionlake.storage.scratch import fresh_path
+from motionlake.storage.location import Location, exact_path
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +35,8 @@ KAFKA_EARLIEST = -2
 KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
 # A partition with more unread messages than this is shared among several tasks.
 MESSAGES_PER_TASK = 1_000_000
+# Bounded batches from message files are put together from this many ranges of offsets, or more.
+RANGES_PER_BATCH = 16
 
 
 class Edge(Enum):
@@ -46,7 +49,15 @@ class Edge(Enum):
 Start = Edge | datetime | Mapping[int, int]
 
 
+class Fetch(NamedTuple):
+    """One bounded batch of a topic in files: each partition's first and last offset in it."""
+
+    ranges: list[tuple[int, int, int]]
+    files: list[str]
+
+
 class Topic(Protocol):
+    spark: SparkSession
     name: str
 
     def exists(self) -> bool: ...
@@ -65,6 +76,9 @@ class Topic(Protocol):
     def commit(self, group: str, offsets: Mapping[int, int]) -> None:
         """Make these the group's next offsets. Other partitions keep theirs."""
 
+    def active_members(self, group: str) -> list[str]:
+        """The clients that now read as the group. While there are any, only they may commit."""
+
 
 def _optional(messages: DataFrame, name: str) -> Column:
     value = F.col(name) if name in messages.columns else F.lit(None)
@@ -127,6 +141,14 @@ class KafkaTopic:
         with closing(self._admin()) as admin:
             admin.alterConsumerGroupOffsets(group, commits).all().get()
 
+    def active_members(self, group: str) -> list[str]:
+        with closing(self._admin()) as admin:
+            known = {listed.groupId() for listed in admin.listConsumerGroups().all().get()}
+            if group not in known:
+                return []
+            members = admin.describeConsumerGroups([group]).all().get()[group].members()
+        return sorted(member.clientId() for member in members)
+
     @staticmethod
     def still_kept(saved: Mapping[int, int], earliest: Mapping[int, int]) -> dict[int, int]:
         """Expired positions start at the oldest message. Later losses still fail the job."""
@@ -198,7 +220,8 @@ class FileTopic:
     """A topic whose messages lie in Parquet files, maybe among those of other topics.
 
     It takes one publisher at a time. Consumer groups' commits lie in the Parquet folder
-    ``commit_log``, by default a hidden one among the messages.
+    ``commit_log``, by default a hidden one among the messages. Spark admits whole files to a batch,
+    so ``messages_per_batch`` is only for jobs that ``plan`` and ``fetch`` their batches.
     """
 
     spark: SparkSession
@@ -207,6 +230,7 @@ class FileTopic:
     partitions: int = 6
     files_per_batch: int | None = None
     commit_log: str | None = None
+    messages_per_batch: int | None = None
     # The partitions' ends after this object's last publishing, by the number of files then.
     _known_ends: dict[int, Counter] = field(default_factory=dict, init=False, compare=False)
 
@@ -217,17 +241,40 @@ class FileTopic:
         return self._ours(self.spark.read.schema(MESSAGE).parquet(self.path))
 
     def stream(self, start: Start = Edge.EARLIEST, memo: str | None = None) -> DataFrame:
-        messages = self._ours(parquet_stream(self.spark, self.path, MESSAGE, self.files_per_batch))
-        if start is Edge.EARLIEST:
-            return messages
-        # One row per partition of the topic, however many messages it has.
-        offsets = self._remembered(start, memo) if memo else self.offsets_at(start)
-        firsts = small_frame(self.spark, list(offsets.items()), "partition_id long, _first long")
-        return (
-            messages.join(F.broadcast(firsts), "partition_id", "left")
-            .where(F.col("_first").isNull() | (F.col("msg_offset") >= F.col("_first")))
-            .select(*MESSAGE.names)
+        if self.messages_per_batch is not None:
+            raise ValueError("only summaries can limit the messages per batch from message files")
+        return self._unread(start, memo).select(*MESSAGE.names)
+
+    def position_stream(self, start: Start = Edge.EARLIEST, memo: str | None = None) -> DataFrame:
+        """The partition, offset and ``file`` of each message of ``stream``. No payload is read."""
+        return self._unread(start, memo).select("partition_id", "msg_offset", "file")
+
+    def plan(self, positions: DataFrame) -> list[Fetch]:
+        """Divide the positions into batches of at most ``messages_per_batch``, in offset order."""
+        block = floor_div("msg_offset", max(self.messages_per_batch // RANGES_PER_BATCH, 1))
+        blocks = positions.groupBy("partition_id", block).agg(
+            F.min("msg_offset"), F.max("msg_offset"), F.count("*"), F.collect_set("file")
         )
+        batches: list[tuple[dict, set]] = []
+        room = 0
+        for part, _, first, last, count, files in sorted(blocks.collect()):
+            if count > room:
+                batches.append(({}, set()))
+                room = self.messages_per_batch
+            ranges, batch_files = batches[-1]
+            ranges[part] = (part, ranges[part][1] if part in ranges else first, last)
+            batch_files.update(files)
+            room -= count
+        return [Fetch(list(ranges.values()), sorted(files)) for ranges, files in batches]
+
+    def fetch(self, batch: Fetch) -> DataFrame:
+        """The batch's messages. Only its files are opened, and the scan skips other offsets."""
+        wanted = any_of(
+            (F.col("partition_id") == part) & F.col("msg_offset").between(first, last)
+            for part, first, last in batch.ranges
+        )
+        files = self.spark.read.schema(MESSAGE).parquet(*map(exact_path, batch.files))
+        return self._ours(files).where(wanted)
 
     def offsets_at(self, start: Start) -> dict[int, int]:
         """Each partition's first offset to read; its end if nothing was made since the start."""
@@ -243,8 +290,8 @@ class FileTopic:
     def publish(self, messages: DataFrame) -> None:
         """A key picks its partition; keyless messages go to their task's. Offsets have no holes.
 
-        The messages are first staged and counted per task and partition, which tells where each
-        task's share starts. Only keyed messages are shuffled.
+        The messages are first counted per task and partition, which tells where each task's share
+        starts, and then written once. Only keyed messages are shuffled.
         """
         key, task = _optional(messages, "msg_key"), F.spark_partition_id()
         draw = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(task)
@@ -260,10 +307,9 @@ class FileTopic:
         if "msg_key" in messages.columns:
             in_share = Window.partitionBy(*share).orderBy("place")
             drafts = drafts.withColumn("place", F.row_number().over(in_share).cast("long") - 1)
-        staging = Location(self.spark, fresh_path(self.spark, "sends"))
+        # Both passes must see the same tasks. A cached plan keeps them, also if it is recomputed.
+        drafts.persist()
         try:
-            drafts.write.parquet(staging.path)
-            drafts = self.spark.read.schema(drafts.schema).parquet(staging.path)
             ends, starts = self._ends(), []
             for part, number, count in sorted(drafts.groupBy(*share).count().collect()):
                 starts.append((part, number, ends[part]))
@@ -278,7 +324,7 @@ class FileTopic:
                 }
             ).select(*MESSAGE.names).write.mode("append").parquet(self.path)
         finally:
-            staging.remove()
+            drafts.unpersist()
         self._known_ends[Location(self.spark, self.path).file_count()] = ends
 
     def commits(self) -> DataFrame:
@@ -298,6 +344,21 @@ class FileTopic:
         commits = small_frame(self.spark, rows, columns).withColumn("committed_at", now)
         commits.coalesce(1).write.mode("append").parquet(self._log_path())
 
+    def active_members(self, group: str) -> list[str]:
+        """Message files have no members; whoever reads them commits to the log."""
+        return []
+
+    def _unread(self, start: Start, memo: str | None) -> DataFrame:
+        files = parquet_stream(self.spark, self.path, MESSAGE, self.files_per_batch)
+        messages = self._ours(files).withColumn("file", F.col("_metadata.file_path"))
+        if start is Edge.EARLIEST:
+            return messages
+        # One row per partition of the topic, however many messages it has.
+        offsets = self._remembered(start, memo) if memo else self.offsets_at(start)
+        firsts = small_frame(self.spark, list(offsets.items()), "partition_id long, _first long")
+        placed = messages.join(F.broadcast(firsts), "partition_id", "left")
+        return placed.where(F.col("_first").isNull() | (F.col("msg_offset") >= F.col("_first")))
+
     def _log_path(self) -> str:
         return self.commit_log or f"{self.path}/_commits/log"
 

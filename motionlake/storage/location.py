@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import copy
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def exact_path(uri: str) -> str:
+    """The path by which a reader opens just the file that Spark lists under this address."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class Location:
     """A file or folder, for listing, renaming and small metadata files. Rows go through Spark."""
 

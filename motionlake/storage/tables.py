@@ -8,21 +8,15 @@ makes the sinks exactly-once. Like Spark's own checkpoints, this needs atomic re
 import json
 import time
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motionlake.operators.joins import fits_broadcast, join_on
-from motionlake.operators.selection import in_partitions_of
+from motionlake.operators.aggregates import top_per_key
 from motionlake.session import empty_frame
 from motionlake.storage.location import Location
 
-DELETED = "_deleted"
-_WRITTEN_IN = "_written_in"
-# Tables that are looked up merge this many folders into one, and as many of those, and so on.
-MERGE_EVERY = 20
 # The session's setting for how many seconds a superseded folder stays, so that readers can finish.
 RETENTION = "spark.motionlake.retentionSeconds"
 DEFAULT_RETENTION = 6 * 60 * 60
@@ -36,7 +30,7 @@ class _Table:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -75,27 +69,23 @@ class _Table:
         folder = self._root / name
         if folder.exists():
             return False
-        self._schema = rows.drop(DELETED, _WRITTEN_IN).schema
+        self._schema = rows.schema
         (self._root / "_schema.json").create_once(self._schema.json())
         if self.partition_by:
             # Few files per value, while a very common value is still split among tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
+            rows = rows.hint("rebalance", *self.partition_by)
         draft = folder.draft()
-        writer.parquet(draft.path)
+        rows.write.partitionBy(*self.partition_by).parquet(draft.path)
         draft.move_to(folder)
         self._own_folders.append(name)
         return True
 
     def _scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
+        if not names:
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        scans = []
-        for kind in ("version=", "merged="):
-            if paths := [f"{self.path}/{name}" for name in names if name.startswith(kind)]:
-                scans.append(reader.parquet(*paths).select(*schema.names))
-        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
+        return reader.parquet(*[f"{self.path}/{name}" for name in names]).select(*schema.names)
 
     def _retire(self, needed: Sequence[str]) -> None:
         """Remove long superseded folders, but only those that this very object wrote."""
@@ -150,133 +140,42 @@ class AppendTable(_Table):
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
         return True
 
+    def latest(self, keys: Sequence[str]) -> DataFrame:
+        """Where the rows are a log of updates, each key's row from the last version with it."""
+        names = [f"version={number}" for number in self.versions()]
+        if len(names) < 2:
+            return self._scan(names)
+        logged = self._scan(names, StructType(list(self.schema)).add("version", "long"))
+        return top_per_key(logged, keys, [F.desc("version")], 1).select(*self.schema.names)
 
-class LookupTable(_Table):
-    """A growing table that every batch consults. Versions count up from 0 without gaps.
 
-    Recent folders are merged from time to time, so that a read opens few of them. Version 0,
-    which may be a large first load, is never rewritten.
-    """
-
-    def append(self, rows: DataFrame, version: int) -> bool:
-        """Add the rows. False if that version was written before."""
-        written = self._write(rows, f"version={version}")
-        span = 1
-        while version and version % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        if written and span > 1:
-            first, current = version - span + 1, [*self._folders(version), f"version={version}"]
-            recent = [name for name in current if _range_of(name)[0] >= first]
-            self._write(self._latest(self._stored(recent)), f"merged={first}-{version}")
-            self._retire([*current, f"merged={first}-{version}"])
-        return written
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._stored(self._folders(before))
-
-    def lookup(
-        self, wanted: DataFrame, columns: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """The rows that agree with some wanted row in the columns.
-
-        If the wanted rows have the table's partition column, only their partitions are read.
-        """
-        folders = self._folders(before)
-        stored = self._stored(folders)
-        if folders:
-            shared, keys = self._overlap(stored, wanted, columns)
-            stored = join_on(stored.where(shared), keys, columns, "left_semi")
-        return self._visible(self._latest(stored))
-
-    def _overlap(
-        self, stored: DataFrame, wanted: DataFrame, columns: Sequence[str]
-    ) -> tuple[Column, DataFrame]:
-        """A filter for the partitions that both sides have, and the wanted keys within them.
-
-        Most new rows fall on new days. The rest is often small enough to spare the table a shuffle.
-        """
-        if self.partition_by not in wanted.columns:
-            return F.lit(True), wanted.select(*columns).distinct()
-        nearby = stored.where(in_partitions_of(wanted, self.partition_by))
-        shared = in_partitions_of(nearby, self.partition_by)
-        keys = wanted.where(shared).select(*columns).distinct()
-        return shared, F.broadcast(keys) if fits_broadcast(keys) else keys
-
-    def _folders(self, before: int | None) -> list[str]:
-        """The fewest folders that hold each version once, oldest first."""
-        names = [folder.name for folder in self._root.glob("{version,merged}=*")]
-        chosen: list[str] = []
-        for name in sorted(names, key=lambda name: (-_range_of(name)[1], _range_of(name)[0])):
-            first, last = _range_of(name)
-            if before is None or last < before:
-                chosen.append(name)
-                before = first
-        return chosen[::-1]
-
-    def _stored(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders)
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        return stored
+class PartitionedTable(_Table):
+    """A table in which a write replaces the partitions that it has rows for, all at one moment.
 
-    def _visible(self, latest: DataFrame) -> DataFrame:
-        return latest
-
-
-def _range_of(folder: str) -> tuple[int, int]:
-    numbers = folder.partition("=")[2].split("-")
-    return int(numbers[0]), int(numbers[-1])
-
-
-class KeyedTable(LookupTable):
-    """A table with one row per key, which can be looked up by any of its keys.
-
-    An upsert writes only its own rows, and reading lays the later writes over the first. A key's
-    rows must always fall in the same partition.
+    Partition columns must be dates or integers, and not null.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | None = None,
-        partition_by: str | None = None,
-    ):
-        super().__init__(spark, path, schema, partition_by)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Store one row per key; one whose ``DELETED`` column is true removes its key instead."""
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        marked = rows.withColumns({DELETED: deleted, _WRITTEN_IN: F.lit(version).cast("long")})
-        return self.append(marked, version)
+    def replace(self, rows: DataFrame, version: int) -> bool:
+        """False if that version was written before."""
+        if not self._write(rows, f"version={version}"):
+            return False
+        self._own_folders[-1:] = self._current(str(version)).values()
+        self._retire(list(self._current().values()))
+        return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        folders = self._folders(before)
-        rows = self._stored(folders[:1])
-        if folders[1:]:
-            later = self._stored(folders[1:])
-            shared, changed = self._overlap(rows, later, self.keys)
-            unchanged = join_on(rows.where(shared), changed, self.keys, "left_anti")
-            newer = self._latest(later) if folders[2:] else later
-            rows = rows.where(~shared).unionByName(unchanged).unionByName(newer)
-        return self._visible(rows)
-
-    def _stored(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "long")
-        return self._scan(folders, schema)
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
-        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _visible(self, latest: DataFrame) -> DataFrame:
-        return latest.where(~F.col(DELETED)).select(*self.schema.names)
-
-
-def differences(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The upsert that turns the old rows into the new ones."""
-    changed = join_on(new, old, new.columns, "left_anti").withColumn(DELETED, F.lit(False))
-    gone = join_on(old, new.select(*keys), keys, "left_anti").withColumn(DELETED, F.lit(True))
-    return changed.unionByName(gone)
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The table, or just those partitions in which ``like`` has rows."""
+        folders = self._current()
+        if like is not None:
+            parts = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_by]
+            wanted = like.select(F.concat_ws("/", *parts)).distinct().collect()
+            folders = {name: folders[name] for (name,) in wanted if name in folders}
+        return self._scan(list(folders.values()))
+
+    def _current(self, versions: str = "*") -> dict[str, str]:
+        """Each partition's folder in the last version that has one."""
+        depth = len(self.partition_by)
+        pattern = "/".join([f"version={versions}", *(f"{name}=*" for name in self.partition_by)])
+        found = [folder.path.split("/")[-depth - 1 :] for folder in self._root.glob(pattern)]
+        found.sort(key=lambda names: int(names[0].partition("=")[2]))
+        return {"/".join(names[1:]): "/".join(names) for names in found}

@@ -13,20 +13,12 @@ from motionlake.analyses import baselines, estimates
 from motionlake.analyses.recognition import Classifier
 from motionlake.analyses.signals import WINDOW, filled, window_summaries
 from motionlake.functions.times import DAY_MS, HOUR_MS, MILLISECOND, MINUTE_MS, floor_div, floor_to
-from motionlake.operators.aggregates import ROWS, add_up, count_by, to_means, totals_by
+from motionlake.operators.aggregates import ROWS, count_by, to_means, totals_by
 from motionlake.operators.selection import having, measured
 from motionlake.schema import ACTIVITY_AND_MODEL, AXES, SAMPLE
-from motionlake.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from motionlake.storage.tables import SnapshotTable
 from motionlake.streaming.job import Job, Running
-from motionlake.streaming.sinks import (
-    RESULT,
-    append_table,
-    cached,
-    fold_table,
-    replace_table,
-    shape_of,
-    upsert_table,
-)
+from motionlake.streaming.sinks import append_table, fold_table, replace_table, upsert_table
 
 
 def _frozen(feed: DataFrame, job: Job, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -104,13 +96,6 @@ def start_heavy_devices(feed: DataFrame, job: Job) -> Running:
     return replace_table(estimates.frequent_devices(feed), job, estimates.heavy_devices)
 
 
-def _add_batch(table: KeyedTable, totals: DataFrame, batch_id: int) -> None:
-    """Add a batch's totals to those that the batches before it left under the same keys."""
-    with cached(totals):
-        stored = table.lookup(totals, table.keys, before=batch_id)
-        table.upsert(add_up(stored.unionByName(totals), table.keys), batch_id)
-
-
 def start_window_counts(
     feed: DataFrame, job: Job, length_ms: int = 10 * MINUTE_MS, grace_ms: int = 10 * MINUTE_MS
 ) -> Running:
@@ -123,48 +108,22 @@ def start_window_counts(
     late = F.coalesce(F.col("arrival_time") > start + (length_ms + grace_ms), F.lit(False))
     stream = having(feed, "creation_time").withColumns({"window_start": start, "late": late})
     keys = ["window_start", "gt"]
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.count_if(~F.col("late")).alias("on_time_count"),
-            F.count_if("late").alias("late_count"),
-        )
-
-    spark = feed.sparkSession
-    table = KeyedTable(spark, job.path(RESULT), keys, count(shape_of(stream)).schema)
-    late_readings = AppendTable(spark, job.path("late"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            late_readings.append(batch.where("late").drop("late"), batch_id)
-            _add_batch(table, count(batch), batch_id)
-
-    return Running(job.for_each_batch(stream, store), table.read)
+    counts = stream.groupBy(*keys).agg(
+        F.count_if(~F.col("late")).alias("on_time_count"), F.count_if("late").alias("late_count")
+    )
+    return upsert_table(counts, job, keys, beside={"late": stream.where("late").drop("late")})
 
 
 def start_sliding_means(
     feed: DataFrame, job: Job, length_ms: int = HOUR_MS, slide_ms: int = 15 * MINUTE_MS
 ) -> Running:
-    """Each model's mean acceleration in overlapping windows of arrival time.
-
-    Readings are totalled per slide first, and only those totals are copied to their windows.
-    """
+    """Each model's mean acceleration in overlapping windows of arrival time."""
     if length_ms % slide_ms:
         raise ValueError("a window must be a whole number of slides long")
-    keys = ["window_start", "model"]
-    stream = measured(feed, "arrival_time").select(
-        floor_to("arrival_time", slide_ms).alias("window_start"), "model", *AXES
-    )
-    newest = F.col("window_start")
-    starts = F.sequence(newest - (length_ms - slide_ms), newest, F.lit(slide_ms))
-    schema = totals_by(shape_of(stream), keys).schema
-    table = KeyedTable(feed.sparkSession, job.path(RESULT), keys, schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        totals = totals_by(batch, keys).withColumn("window_start", F.explode(starts))
-        _add_batch(table, totals, batch_id)
-
-    return Running(job.for_each_batch(stream, store), lambda: to_means(table.read(), count=ROWS))
+    keys, newest = ["window_start", "model"], floor_to("arrival_time", slide_ms)
+    starts = F.explode(F.sequence(newest - (length_ms - slide_ms), newest, F.lit(slide_ms)))
+    in_windows = measured(feed, "arrival_time").select(starts.alias("window_start"), "model", *AXES)
+    return upsert_table(to_means(totals_by(in_windows, keys), count=ROWS), job, keys)
 
 
 def start_device_state(feed: DataFrame, job: Job, silence_ms: int = DAY_MS) -> Running:
@@ -185,15 +144,13 @@ def start_device_state(feed: DataFrame, job: Job, silence_ms: int = DAY_MS) -> R
         .select("device", "newest.*", ROWS, "last_arrival")
         .drop("arrival_time")
     )
-    running = upsert_table(devices, job, ["device"])
 
-    def result() -> DataFrame:
-        table = running.result()
+    def with_silence(table: DataFrame) -> DataFrame:
         latest = table.select(F.max("last_arrival")).scalar()
         silent = F.col("last_arrival") < latest - silence_ms
         return table.withColumn("silent", F.coalesce(silent, F.lit(True)))
 
-    return Running(running.query, result)
+    return upsert_table(devices, job, ["device"]).then(with_silence)
 
 
 def start_scoring(feed: DataFrame, classifier: Classifier, job: Job) -> Running:

@@ -1,11 +1,13 @@
 """Starting a streaming job: its name, its folder, its trigger and the layout of its state."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+import threading
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from motionlake.operators.aggregates import ROOM_FOR_SKETCHES
 from motionlake.session import overridden
@@ -24,6 +26,7 @@ ROCKSDB_STATE = {
 }
 # Lets a small batch that is cached keep few partitions, and so be written as few files.
 SMALL_CACHED_BATCHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_STARTING = threading.Lock()
 
 
 def every(interval: str) -> dict[str, str]:
@@ -63,13 +66,17 @@ class Job:
     def path(self, part: str) -> str:
         return f"{self.home}/{part}"
 
+    def follower(self, part: str) -> "Job":
+        """The job of a second stream, which reads what this one writes for as long as it runs."""
+        return replace(self, name=f"{self.name}_{part}", home=self.path(part), trigger=ONGOING)
+
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, state: State = State.NONE
     ) -> StreamingQuery:
         named = writer.queryName(self.name).option("checkpointLocation", self.path("checkpoint"))
         settings = SMALL_CACHED_BATCHES | self._state_settings(spark, state)
-        # A query copies the session's settings as it starts.
-        with overridden(spark, settings):
+        # A query copies the session's settings as it starts, so jobs take turns.
+        with _STARTING, overridden(spark, settings):
             return named.trigger(**self.trigger).start()
 
     def for_each_batch(
@@ -93,22 +100,84 @@ class Job:
         return {"spark.sql.shuffle.partitions": self.state_partitions or partitions, **extra}
 
 
+class InputOutOfOrder(RuntimeError):
+    """Rows came after the watermark had passed them, and so are missing from a job's result."""
+
+
 @dataclass(frozen=True)
 class Running:
-    """A started job. ``result()`` reads its table as it is now, also after the job has ended."""
+    """A started job. ``result()`` reads its table as it is now, also after the job has ended.
+
+    A ``follower`` reads what the query writes, and ends once it has read the last of that. A job
+    that ``needs_order`` fails rather than let its watermark drop rows unnoticed.
+    """
 
     query: StreamingQuery
     result: Callable[[], DataFrame]
+    follower: StreamingQuery | None = None
+    needs_order: bool = False
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Running":
+        """The same job, with a step applied whenever its result is read."""
+        return replace(self, result=lambda: step(self.result()))
+
+    def followed_by(self, start: Callable[[], "Running"]) -> "Running":
+        """Start a follower, whose result becomes the job's."""
+        try:
+            second = start()
+        except BaseException:
+            self.stop()
+            raise
+        return replace(self, result=second.result, follower=second.query)
+
+    def catch_up(self) -> None:
+        """Return once all input that waits has been taken."""
+        for query in filter(None, [self.query, self.follower]):
+            # The first call may be answered by a search for input that began before it.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+    def is_active(self) -> bool:
+        """Whether the job still runs. Raises if it failed."""
+        if not self.query.isActive:
+            self._settle()
+            return False
+        if self.follower and not self.follower.isActive:
+            self.follower.awaitTermination()
+        if self.needs_order:
+            self._refuse_drops(filter(None, [self.query.lastProgress]))
+        return True
+
+    def stop(self) -> None:
+        for query in filter(None, [self.query, self.follower]):
+            query.stop()
 
     def wait(self) -> DataFrame:
         """The result once the job has ended. Raises if it failed."""
-        self.query.awaitTermination()
+        self._settle()
         return self.result()
 
     def finish(self) -> DataFrame:
         """Let the job take all input that waits, stop it, and give the result."""
         try:
-            self.query.processAllAvailable()
+            self.catch_up()
         finally:
-            self.query.stop()
+            self.stop()
         return self.wait()
+
+    def _settle(self) -> None:
+        try:
+            self.query.awaitTermination()
+            self.catch_up()
+        finally:
+            self.stop()
+        if self.needs_order:
+            self._refuse_drops(self.query.recentProgress)
+
+    def _refuse_drops(self, reports: Iterable[StreamingQueryProgress]) -> None:
+        for report in reports:
+            if any(state.numRowsDroppedByWatermark for state in report.stateOperators):
+                raise InputOutOfOrder(
+                    f"batch {report.batchId} of {self.query.name} had rows from before its"
+                    " watermark; allow for more disorder and start the job in a new home"
+                )

@@ -1,7 +1,8 @@
 """Jobs that must remember single readings, however long ago they came.
 
-They remember in Spark's state store, on RocksDB, and have no watermark. So no reading is ever too
-late, and a batch costs its own size however much came before it.
+They have no watermark, so no reading is ever too late. The history is too large to be state, and
+lies in a table. The others remember in Spark's state store, on RocksDB, so that a batch costs its
+own size however much came before it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +10,21 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.labels import is_labelled
 from motionlake.functions.signal import present
-from motionlake.functions.times import MILLISECOND, floor_div, utc_day
-from motionlake.operators.aggregates import ROWS
+from motionlake.functions.times import MILLISECOND, MINUTE, floor_div, utc_day
+from motionlake.operators.aggregates import ROWS, greatest_row
 from motionlake.operators.codec import decode_identified
 from motionlake.operators.selection import having
-from motionlake.schema import AXES, READING, SAMPLE
+from motionlake.schema import AXES, READING, SAMPLE, VERSION_ORDER
 from motionlake.sources.landing import LandingFolder
-from motionlake.sources.parquet import parquet_stream
 from motionlake.sources.topics import Topic
-from motionlake.storage.tables import AppendTable, KeyedTable
+from motionlake.storage.location import Location
+from motionlake.storage.tables import AppendTable, PartitionedTable
 from motionlake.streaming.job import Job, Running, State
-from motionlake.streaming.sinks import RESULT, append_table, cached, consume, replace_table
+from motionlake.streaming.sinks import RESULT, append_table, cached, replace_table
 from motionlake.streaming.topic_jobs import subscribe
 
-# Of a reading's versions, the greatest in this order is the current one.
-VERSION_ORDER = ("arrival_time", "gt", "model", "user_name", "reading_index", *AXES)
+# With a month of history, a partition then has about four million rows.
+HISTORY_ROWS_PER_BUCKET = 2**27
 
 
 def _canonical(axis: str) -> Column:
@@ -37,46 +38,57 @@ def start_deduplication(feed: DataFrame, job: Job) -> Running:
     return append_table(readings.dropDuplicates(), job, State.MANY_GROUPS)
 
 
-def start_history_upsert(feed: DataFrame, history: DataFrame, job: Job) -> Running:
+def start_history_upsert(
+    feed: DataFrame, history: DataFrame, job: Job, buckets: int | None = None
+) -> Running:
     """The history with the feed merged in: one row per reading, in its greatest version.
 
-    The history is read at the first start only, and enters with the first batch. Each batch writes
-    just the readings that it touched, so the same rows may come twice or in any order. ``action``
-    compares a row with the history: kept, updated or inserted. Rows that lack a device or a
-    creation time go to the job's ``quarantine``.
+    The history is read at the first start only, and stored by day and bucket. A batch rewrites just
+    the partitions that it has readings for, so the job has no state, and rows may come twice or in
+    any order. ``action`` compares a row with the history: kept, updated or inserted. Rows that lack
+    a device or a creation time go to the job's ``quarantine``.
+
+    The first start fixes a day's ``buckets``, by default from the history's size. A bucket holds
+    whole hours of devices, so a late upload touches few and a busy device is spread over many.
     """
     spark = feed.sparkSession
-    first_load = AppendTable(spark, job.path("first-load"))
-    first_load.append(history.select(*READING.names), 0)
-    earlier = parquet_stream(spark, first_load.version_path(0), READING)
-    rows = earlier.withColumn("historic", F.lit(True)).unionByName(feed, allowMissingColumns=True)
-
-    version = F.struct(*VERSION_ORDER)
-    versions = having(rows, *SAMPLE).groupBy(*reversed(SAMPLE)).agg(
-        F.max(version).alias("latest"), F.max(F.when(F.col("historic"), version)).alias("historic")
-    )
-    action = (
-        F.when(F.col("historic").isNull(), "inserted")
-        .when(F.col("latest") > F.col("historic"), "updated")
-        .otherwise("kept")
-    )
-    merged = versions.select(*SAMPLE, "latest.*", action.alias("action"), utc_day().alias("day"))
-    anonymous = rows.where(~present(*SAMPLE)).drop("historic")
-    table = KeyedTable(spark, job.path(RESULT), SAMPLE, merged.schema, partition_by="day")
+    table = PartitionedTable(spark, job.path(RESULT), partition_by=["day", "bucket"])
     quarantine = AppendTable(spark, job.path("quarantine"))
+    layout = Location(spark, job.path("buckets"))
+    if not layout.exists():
+        layout.create_once(str(buckets or history.count() // HISTORY_ROWS_PER_BUCKET + 1))
+    hour = F.xxhash64("device", floor_div("creation_time", 60 * MINUTE))
+    place = {"day": utc_day(), "bucket": F.pmod(hour, F.lit(int(layout.read_text())))}
+
+    def set_aside(rows: DataFrame, version: int) -> DataFrame:
+        quarantine.append(rows.where(~present(*SAMPLE)).select(*READING.names), version)
+        return having(rows, *SAMPLE).select(*READING.names)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    first_load = greatest_row(set_aside(history, 0), SAMPLE, VERSION_ORDER)
+    table.replace(first_load.withColumns({"action": F.lit("kept"), **place}), 0)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            written = table.upsert(batch.where("action IS NOT NULL"), batch_id)
-            set_aside = batch.where("action IS NULL").select(*READING.names)
-            if not (quarantine.append(set_aside, batch_id) or written):
-                consume(batch)
+            arrived = set_aside(batch, batch_id + 1)
+            stored = table.read(like=arrived.withColumns(place))
+            table.replace(_merged(stored, arrived).withColumns(place), batch_id + 1)
 
-    changes = merged.unionByName(anonymous, allowMissingColumns=True)
-    query = job.for_each_batch(changes, store, "update", State.MANY_GROUPS)
+    query = job.for_each_batch(feed, merge)
     return Running(query, lambda: table.read().select(*READING.names, "action"))
 
 
+def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Arrivals have no action, and so lose against a stored row that is otherwise equal."""
+    rows = stored.unionByName(arrived, allowMissingColumns=True)
+    readings = rows.groupBy(*reversed(SAMPLE)).agg(
+        F.max(F.struct(*VERSION_ORDER, "action")).alias("winner"),
+        F.bool_or(F.col("action") != "inserted").alias("historic"),
+    )
+    changed = F.when(F.col("historic"), "updated").otherwise("inserted")
+    winners = readings.select(*SAMPLE, "winner.*", changed.alias("changed"))
+    return winners.withColumn("action", F.coalesce("action", "changed")).drop("changed")
+
+
 def start_merged_counts(folder: LandingFolder, topic: Topic, job: Job) -> Running:
     """Distinct readings per activity over the folder and the topic, split by the way they came.
 

@@ -71,16 +71,14 @@ def run_together(
         _supervise(started.values(), shutdown or threading.Event())
     finally:
         for running in started.values():
-            running.query.stop()
+            running.stop()
     return started
 
 
 def _supervise(jobs: Iterable[Running], shutdown: threading.Event) -> None:
-    active = [running.query for running in jobs]
+    active = list(jobs)
     while active and not shutdown.wait(POLL_SECONDS):
-        for ended in [query for query in active if not query.isActive]:
-            ended.awaitTermination()
-            active.remove(ended)
+        active = [running for running in active if running.is_active()]
 
 
 def result_sizes(jobs: Mapping[str, Running]) -> DataFrame:

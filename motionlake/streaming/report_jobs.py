@@ -1,64 +1,57 @@
-"""The daily activity report, kept right from the folder and the topic under repeats and fixes."""
+"""The daily activity report, kept right from the folder and the topic under repeats and fixes.
 
-from pyspark.sql import DataFrame
+One stream picks each reading's winning record. It logs a new winner with the weight 1, and the one
+that it replaces with -1. A second stream adds those weights up per user, day, label and second.
+Both keep their state in Spark's state store, and neither reads what it wrote.
+"""
+
+from collections import Counter
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motionlake.functions.json_text import IS_OBJECT, is_blank
 from motionlake.functions.times import DAY, MINUTE, SECOND, floor_div, utc_day
-from motionlake.operators.aggregates import ROWS, add_up, greatest_row
+from motionlake.operators.aggregates import ROWS, greatest_row
 from motionlake.operators.codec import decode, was_not_text
 from motionlake.schema import SAMPLE
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Topic
-from motionlake.storage.tables import AppendTable, KeyedTable, differences
-from motionlake.streaming.job import Job, Running, State
-from motionlake.streaming.sinks import RESULT, cached, consume, shape_of
+from motionlake.streaming.file_sink import FileSink
+from motionlake.streaming.job import Job, Running
+from motionlake.streaming.sinks import upsert_table
+from motionlake.streaming.state import combined, comparable, fold_by_key, greatest_per_time
 from motionlake.streaming.topic_jobs import subscribe
 
 # Of a reading's records, the greatest in this order wins.
 WINNING_ORDER = ("arrival_time", "gt", "user_name")
 REPORT_KEY = ("user_name", "day", "gt")
-HOUR = 60 * MINUTE
-_REJECTED = ("source", "content", "reason")
+WINNERS, QUARANTINE = "winners", "quarantine"
 
 
 def start_daily_report(folder: LandingFolder, topic: Topic, job: Job) -> Running:
     """Readings and active seconds per user, UTC day and label, by each reading's winning record.
 
-    Spark's state picks the winners, which go to the job's table ``readings``; unsound records go to
-    its ``quarantine``. Distinct seconds add up over hours, so a batch recounts only the hours that
-    it touches, and then revises their days.
+    The job's ``FileSink`` holds the log of ``WINNERS``, and the unsound records in ``QUARANTINE``.
     """
-    spark, records = folder.spark, _records(folder, topic, job)
-    sound = F.col("reason").isNull()
-    winners = greatest_row(records.where(sound), SAMPLE, WINNING_ORDER).withColumn(
-        "hour", floor_div("creation_time", HOUR)
-    )
-    no_hours = _per_hour(shape_of(winners))
-    readings = KeyedTable(spark, job.path("readings"), SAMPLE, winners.schema, "hour")
-    hours = KeyedTable(spark, job.path("hours"), [*REPORT_KEY, "hour"], no_hours.schema, "day")
-    report = KeyedTable(spark, job.path(RESULT), REPORT_KEY, _per_day(no_hours).schema, "day")
-    quarantine = AppendTable(spark, job.path("quarantine"))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            written = readings.upsert(batch.where(sound).drop(*_REJECTED), batch_id)
-            set_aside = batch.where(~sound).select(*_REJECTED)
-            if not (quarantine.append(set_aside, batch_id) or written):
-                consume(batch)
-        touched = _with_day(readings.read_version(batch_id).select("hour").distinct())
-        for table, source, period, count in [
-            (hours, readings, "hour", _per_hour),
-            (report, hours, "day", _per_day),
-        ]:
-            current = count(source.lookup(touched, [period], before=batch_id + 1))
-            stored = table.lookup(touched, [period], before=batch_id)
-            table.upsert(differences(current, stored, table.keys), batch_id)
-
-    rejected = records.where(~sound).select(*_REJECTED)
-    changes = winners.unionByName(rejected, allowMissingColumns=True)
-    query = job.for_each_batch(changes, store, "update", State.MANY_GROUPS)
-    return Running(query, report.read)
+    files, records = FileSink(folder.spark, job), _records(folder, topic, job)
+    tables = {
+        WINNERS: _winner_changes(records.where("reason IS NULL")),
+        QUARANTINE: records.where("reason IS NOT NULL").select("source", "content", "reason"),
+    }
+
+    def start_report() -> Running:
+        changes = _report_changes(files.stream(WINNERS))
+        return upsert_table(changes, job.follower("report"), REPORT_KEY, mode="append")
+
+    picking = Running(files.start(tables), lambda: winning_records(folder.spark, job))
+    return picking.followed_by(start_report).then(lambda report: report.where(F.col(ROWS) > 0))
+
+
+def winning_records(spark: SparkSession, job: Job) -> DataFrame:
+    """Each reading that a report job has seen, in its winning record."""
+    return greatest_row(FileSink(spark, job).read(WINNERS), SAMPLE, WINNING_ORDER)
 
 
 def _records(folder: LandingFolder, topic: Topic, job: Job) -> DataFrame:
@@ -77,14 +70,37 @@ def _records(folder: LandingFolder, topic: Topic, job: Job) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", utc_day("hour", DAY // HOUR))
+def _winner_changes(records: DataFrame) -> DataFrame:
+    distinct = combined(records, [*SAMPLE, "gt", "user_name"], arrival_time="max")
+    versions = distinct.select(*SAMPLE, *comparable(distinct, WINNING_ORDER))
+    columns = versions.drop("device").schema.toNullable().add("weight", "long").toDDL()
+    minutes = versions.withColumn("minute", floor_div("creation_time", MINUTE))
+    restored = [F.when(F.col(f"has_{name}"), F.col(name)).alias(name) for name in WINNING_ORDER]
+    changes = fold_by_key(minutes, ["device", "minute"], _add_records, columns)
+    return changes.select(*SAMPLE, *restored, "weight")
+
 
+def _add_records(before: list[tuple], records: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    winners = greatest_per_time(before, records)
+    new, beaten = set(winners).difference(before), set(before).difference(winners)
+    return winners, [(*record, 1) for record in new] + [(*record, -1) for record in beaten]
 
-def _per_hour(winners: DataFrame) -> DataFrame:
-    seconds = F.count_distinct(floor_div("creation_time", SECOND)).alias("active_seconds")
-    return _with_day(winners).groupBy(*REPORT_KEY, "hour").agg(F.count("*").alias(ROWS), seconds)
+
+def _report_changes(winners: DataFrame) -> DataFrame:
+    placed = winners.withColumns(
+        {
+            "day": floor_div("creation_time", DAY),
+            "second": floor_div(F.pmod("creation_time", F.lit(DAY)), SECOND),
+        }
+    )
+    seconds = combined(placed, [*REPORT_KEY, "second"], weight="sum")
+    changes = fold_by_key(seconds, REPORT_KEY, _add_weights, f"{ROWS} long, active_seconds long")
+    return changes.withColumn("day", utc_day("day", per_day=1))
 
 
-def _per_day(hours: DataFrame) -> DataFrame:
-    return add_up(hours.drop("hour"), REPORT_KEY)
+def _add_weights(before: list[tuple], weights: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    readings = Counter(dict(before))
+    for second, weight in weights:
+        readings[second] += weight
+    active = sorted((second, count) for second, count in readings.items() if count)
+    return active, [(readings.total(), len(active))]

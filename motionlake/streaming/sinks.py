@@ -4,15 +4,15 @@ The durable sinks write under the job's home and are exactly-once across restart
 replace or append also publish a view under the job's name, for SQL to read while the job runs.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.operators.selection import PREVIEW_ROWS
 from motionlake.session import empty_frame
-from motionlake.storage.tables import AppendTable, KeyedTable, SnapshotTable
+from motionlake.storage.tables import AppendTable, SnapshotTable
 from motionlake.streaming.job import Job, Running, State
 
 RESULT = "result"
@@ -79,21 +79,40 @@ def append_table(stream: DataFrame, job: Job, state: State = State.NONE) -> Runn
 
 
 def upsert_table(
-    aggregate: DataFrame,
+    updates: DataFrame,
     job: Job,
     keys: Sequence[str],
     finish: Step = _unchanged,
-    state: State = State.MANY_GROUPS,
+    mode: str = "update",
+    beside: Mapping[str, DataFrame] | None = None,
 ) -> Running:
-    """After each batch, write only the groups that it changed, passed through ``finish``."""
-    schema = finish(shape_of(aggregate)).schema
-    table = KeyedTable(aggregate.sparkSession, job.path(RESULT), keys, schema)
+    """Log the rows that each batch changed in Spark's state, passed through ``finish``.
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.upsert(finish(batch), batch_id):
-            consume(batch)
+    The result is each key's latest row. No batch reads the log. The streams ``beside`` are appended
+    to the job's tables of their names, in the same batches.
+    """
+    spark = updates.sparkSession
+    log = AppendTable(spark, job.path(RESULT), finish(shape_of(updates)).schema)
+    beside = beside or {}
+    side_tables = {name: AppendTable(spark, job.path(name)) for name in beside}
+    # A query has one sink, so each stream's rows travel in a struct of their own.
+    together = updates.select(F.struct("*").alias(RESULT))
+    for name, rows in beside.items():
+        packed = rows.select(F.struct("*").alias(name))
+        together = together.unionByName(packed, allowMissingColumns=True)
+
+    def unpacked(batch: DataFrame, name: str) -> DataFrame:
+        return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
-    return Running(job.for_each_batch(aggregate, store, "update", state), table.read)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) if beside else nullcontext():
+            if not log.append(finish(unpacked(batch, RESULT)), batch_id):
+                consume(batch)
+            for name, table in side_tables.items():
+                table.append(unpacked(batch, name), batch_id)
+
+    query = job.for_each_batch(together, store, mode, State.MANY_GROUPS)
+    return Running(query, lambda: log.latest(keys))
 
 
 def fold_table(

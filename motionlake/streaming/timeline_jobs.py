@@ -1,70 +1,79 @@
 """Jobs whose results a late reading can overturn: sessions and changes of activity.
 
-Their tables are split by day of measuring. A batch reads only the days that it touches, works out
-what its readings mean for the stored rows there, and writes the difference: rows are withdrawn as
-well as added. What reaches across midnight is joined up when the table is read.
+Spark's state store keeps each device's timeline in stretches, so a batch gets back just those that
+it touches, and logs what became of them. What reaches across stretches is joined up on reading.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motionlake.analyses.activities import labelled_samples
 from motionlake.functions.labels import on_stairs
-from motionlake.functions.times import DAY, MINUTE, SECOND, floor_div, utc_day
+from motionlake.functions.times import DAY, MINUTE, SECOND, floor_div
 from motionlake.operators.aggregates import ROWS
 from motionlake.operators.ordering import with_preceding
 from motionlake.operators.selection import having
 from motionlake.schema import SAMPLE
-from motionlake.storage.tables import KeyedTable, differences
-from motionlake.streaming.job import Job, Running, State
-from motionlake.streaming.sinks import RESULT, cached, consume, shape_of
+from motionlake.streaming.job import Job, Running
+from motionlake.streaming.sinks import upsert_table
+from motionlake.streaming.state import combined, comparable, fold_by_key, greatest_per_time
 
 SESSION = ("device", "start_time")
-DEVICE_DAY = ["device", "day"]
-STRETCH = ["device", "minute"]
+_SESSION_TOTALS = {"start_time": "min", "end_time": "max", ROWS: "sum", "stairs_count": "sum"}
 
 
 def start_sessions(feed: DataFrame, job: Job, silence: int = 30 * SECOND) -> Running:
-    """Each device's recording sessions, which end when it is silent for longer than ``silence``."""
-    stream = having(feed, *SAMPLE).select(*SAMPLE, on_stairs().alias("stairs"))
-    schema = _pieces(shape_of(stream), silence).schema
-    table = KeyedTable(feed.sparkSession, job.path(RESULT), SESSION, schema, partition_by="day")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_pieces(batch, silence)) as pieces:
-            stored = table.lookup(pieces, DEVICE_DAY, before=batch_id)
-            sessions = _join_up(stored.unionByName(pieces), DEVICE_DAY, silence)
-            table.upsert(differences(sessions, stored, [*SESSION, "day"]), batch_id)
-
-    def read() -> DataFrame:
-        stored = table.read().drop("day")
+    """Each device's recording sessions, which end when it is silent for longer than ``silence``.
+
+    The state is the sessions of each device and day. One that grows is logged again, and one that
+    another has taken in is logged without readings.
+    """
+    time = F.col("creation_time")
+    alone = [time, time, F.lit(1), F.coalesce(on_stairs(), F.lit(False))]
+    spans = having(feed, *SAMPLE).select(
+        "device",
+        floor_div(time, DAY).alias("day"),
+        floor_div(time, silence).alias("cell"),
+        *[value.cast("long").alias(name) for name, value in zip(_SESSION_TOTALS, alone)],
+    )
+    # Readings in one cell of the silence's length surely share a session, so tasks sum them first.
+    pieces = combined(spans, ["device", "day", "cell"], **_SESSION_TOTALS).drop("cell")
+    columns = ", ".join(f"{name} long" for name in _SESSION_TOTALS)
+    changes = fold_by_key(pieces, ["device", "day"], partial(_add_pieces, silence), columns)
+
+    def across_midnight(logged: DataFrame) -> DataFrame:
+        sessions = logged.where(F.col(ROWS) > 0)
         since_midnight = F.pmod("start_time", F.lit(DAY))
         at_edge = F.least(since_midnight, DAY - F.pmod("end_time", F.lit(DAY))) <= silence
-        joined = _join_up(stored.where(at_edge), ["device"], silence)
-        return joined.unionByName(stored.where(~at_edge))
+        joined = _join_up(sessions.where(at_edge), ["device"], silence)
+        return joined.unionByName(sessions.where(~at_edge))
 
-    return Running(job.for_each_batch(stream, store), read)
+    return upsert_table(changes.drop("day"), job, SESSION, mode="append").then(across_midnight)
 
 
-def _pieces(readings: DataFrame, silence: int) -> DataFrame:
-    """Readings in one cell of the silence's length surely share a session, so they are summed."""
-    cell = floor_div("creation_time", silence).alias("cell")
-    cells = readings.groupBy("device", utc_day().alias("day"), cell).agg(
-        F.min("creation_time").alias("start_time"),
-        F.max("creation_time").alias("end_time"),
-        F.count("*").alias(ROWS),
-        F.count_if("stairs").alias("stairs_count"),
-    )
-    return cells.drop("cell")
+def _add_pieces(
+    silence: int, before: list[tuple], pieces: Iterator[tuple]
+) -> tuple[list[tuple], list[tuple]]:
+    sessions: list[tuple] = []
+    for start, end, readings, stairs in sorted([*before, *pieces]):
+        if sessions and start <= sessions[-1][1] + silence:
+            start, other_end, other_readings, other_stairs = sessions.pop()
+            end = max(end, other_end)
+            readings, stairs = readings + other_readings, stairs + other_stairs
+        sessions.append((start, end, readings, stairs))
+    starts = {session[0] for session in sessions}
+    taken_in = [(start, end, 0, 0) for start, end, _, _ in before if start not in starts]
+    return sessions, [*set(sessions).difference(before), *taken_in]
 
 
 def _join_up(spans: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
-    """Merge a key's spans that overlap or lie within the silence of each other.
+    """Merge a key's spans that lie within the silence of each other.
 
-    A device has at most one piece and one session per cell of a day, and two sessions per day at
-    its edges, however many readings it sends.
+    A device has at most two sessions a day at its edges, however many readings it sends.
     """
     in_order = Window.partitionBy(*keys).orderBy("start_time", "end_time")
     reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -85,58 +94,30 @@ def _join_up(spans: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
 def start_activity_changes(feed: DataFrame, job: Job) -> Running:
     """The log of each device's changes of label, with how long the old one had been held.
 
-    Spark's state store keeps each device's samples by minute, so a batch gets back just the minutes
-    that it touches. The table holds marks: the first sample of each minute, and each that differs
-    from the one before, with the label before it on its day. Every change is a mark.
+    The state is the samples of each device and minute, each with the label that arrived last. The
+    job's table holds marks: a minute's first sample, and each that differs from the one before.
+    Every change is a mark. One that a late reading overturns is logged again without a label.
     """
-    minute = floor_div("creation_time", MINUTE)
-    # Repeats add nothing to a minute, so its size follows the device's sampling rate.
-    versions = F.collect_set(F.struct("creation_time", "arrival_time", "gt")).alias("versions")
-    minutes = having(feed, *SAMPLE, "gt").groupBy("device", minute.alias("minute")).agg(versions)
-
-    def samples_in(batch: DataFrame) -> DataFrame:
-        samples = labelled_samples(batch.select("device", F.inline("versions")))
-        return samples.withColumns({"minute": minute, "day": utc_day()})
-
-    schema = _with_earlier_label(_marks(samples_in(shape_of(minutes)))).schema
-    marks = KeyedTable(feed.sparkSession, job.path(RESULT), SAMPLE, schema, partition_by="day")
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        any_time = F.col("versions")[0]["creation_time"].alias("creation_time")
-        touched = batch.select(*STRETCH, any_time).select(*STRETCH, utc_day().alias("day"))
-        stored = marks.lookup(touched, DEVICE_DAY, before=batch_id)
-        untouched = stored.withColumn("minute", minute).join(touched, STRETCH, "left_anti")
-        revised = _marks(samples_in(batch)).unionByName(untouched.drop("minute", "from_gt"))
-        with cached(_with_earlier_label(revised)) as linked:
-            marks.upsert(differences(linked, stored, [*SAMPLE, "day"]), batch_id)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            consume(batch)
-            revise(batch.select("stretch.*"), batch_id)
-
-    def log() -> DataFrame:
-        differs = ~F.col("from_gt").eqNullSafe(F.col("to_gt"))
-        changes = _across_days(marks.read().where(differs))
-        return changes.where(F.col("from_gt") != F.col("to_gt"))
-
-    # Packed, a batch has no known partitioning. With one, Spark misses its cache in self-joins.
-    packed = minutes.select(F.struct("*").alias("stretch"))
-    return Running(job.for_each_batch(packed, store, "update", State.MANY_GROUPS), log)
-
-
-def _marks(samples: DataFrame) -> DataFrame:
-    previous = F.lag("gt").over(Window.partitionBy(*STRETCH).orderBy("creation_time"))
-    return (
-        samples.withColumn("previous", previous)
-        .where(~F.col("previous").eqNullSafe(F.col("gt")))
-        .select(*SAMPLE, "day", F.col("gt").alias("to_gt"))
-    )
+    latest = combined(having(feed, *SAMPLE, "gt"), [*SAMPLE, "gt"], arrival_time="max")
+    minute = floor_div("creation_time", MINUTE).alias("minute")
+    versions = latest.select(*SAMPLE, *comparable(latest, ["arrival_time", "gt"]), minute)
+    columns = "creation_time long, to_gt string"
+    marks = fold_by_key(versions, ["device", "minute"], _add_labels, columns)
+
+    def changes(logged: DataFrame) -> DataFrame:
+        return _across_days(having(logged, "to_gt")).where(F.col("from_gt") != F.col("to_gt"))
+
+    return upsert_table(marks.drop("minute"), job, SAMPLE, mode="append").then(changes)
+
+
+def _add_labels(before: list[tuple], versions: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    samples = greatest_per_time(before, versions)
+    old, new = _marks(before), _marks(samples)
+    return samples, [(time, new.get(time)) for time in old | new if old.get(time) != new.get(time)]
 
 
-def _with_earlier_label(marks: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*DEVICE_DAY).orderBy("creation_time")
-    return marks.withColumn("from_gt", F.lag("to_gt").over(in_order))
+def _marks(samples: list[tuple]) -> dict[int, str]:
+    return {next(run)[0]: label for label, run in groupby(samples, key=itemgetter(-1))}
 
 
 def _across_days(marks: DataFrame) -> DataFrame:

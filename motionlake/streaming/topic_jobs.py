@@ -1,6 +1,8 @@
 """Jobs that write to a topic or read one."""
 
+import json
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +11,21 @@ from motionlake.analyses import messages
 from motionlake.analyses.messages import POSITION
 from motionlake.operators.aggregates import to_means, totals_by, with_subtotals
 from motionlake.operators.codec import decode, decode_objects, payload_text
-from motionlake.schema import ACTIVITY_AND_MODEL, AXES, READING
+from motionlake.schema import ACTIVITY_AND_MODEL, AXES, MESSAGE, READING
+from motionlake.session import empty_frame
 from motionlake.sources.landing import LandingFolder
-from motionlake.sources.topics import Edge, Start, Topic
+from motionlake.sources.topics import Edge, Fetch, FileTopic, Start, Topic
+from motionlake.storage.location import Location
 from motionlake.storage.tables import AppendTable
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import RESULT, append_table, cached, replace_table
 
 logger = logging.getLogger(__name__)
 
+FIRST_OFFSETS = "first-offsets.json"
+# A summary's versions leave room for so many bounded batches from each listing of message files.
+MOST_FETCHES = 10**9
+
 
 def publish_folder(folder: LandingFolder, topic: Topic) -> None:
     """Send each line that is valid JSON as one keyless message, and return when all are sent."""
@@ -32,7 +40,7 @@ def start_publishing(folder: LandingFolder, topic: Topic, job: Job) -> Running:
 
 def subscribe(topic: Topic, job: Job, start: Start = Edge.EARLIEST) -> DataFrame:
     """The topic's stream for a job. ``start`` only matters the first time that the job runs."""
-    return topic.stream(start, memo=job.path("first-offsets.json"))
+    return topic.stream(start, memo=job.path(FIRST_OFFSETS))
 
 
 def reading_stream(topic: Topic, job: Job) -> DataFrame:
@@ -51,27 +59,59 @@ def start_raw_messages(topic: Topic, job: Job, start: Start = Edge.LATEST) -> Ru
 
 def start_summary(topic: Topic, job: Job, start: Start = Edge.EARLIEST) -> Running:
     """Each message's position, user, activity and device."""
+    if _fetches(topic):
+        return _start_summary(topic, job, start, lambda stored: None)
     return append_table(messages.summarise(subscribe(topic, job, start)), job)
 
 
 def start_group_summary(topic: Topic, job: Job, group: str) -> Running:
-    """The same as a member of a consumer group: from the group's position, which it advances.
+    """The same in the name of a consumer group: from the group's position, which it advances.
 
     A batch is committed once its rows are stored. After a stop between the two, the batch is
     replayed, finds its rows and only commits.
     """
-    summary = messages.summarise(subscribe(topic, job, topic.position(group)))
-    table = AppendTable(summary.sparkSession, job.path(RESULT), summary.schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-        stored = table.read_version(batch_id).groupBy("partition_id")
-        if reached := dict(stored.agg(F.max("msg_offset") + 1).collect()):
+    if members := topic.active_members(group):
+        raise RuntimeError(
+            f"the broker takes no commit for {group} from outside while it has active members;"
+            f" stop {', '.join(members)} first"
+        )
+
+    def commit(stored: DataFrame) -> None:
+        if reached := dict(stored.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect()):
             saved = topic.position(group)
             onward = {part: max(at, saved.get(part, at)) for part, at in reached.items()}
             topic.commit(group, onward)
 
-    return Running(job.for_each_batch(summary, store), table.read)
+    return _start_summary(topic, job, topic.position(group), commit)
+
+
+def _fetches(topic: Topic) -> bool:
+    return isinstance(topic, FileTopic) and topic.messages_per_batch is not None
+
+
+def _start_summary(
+    topic: Topic, job: Job, start: Start, once_stored: Callable[[DataFrame], None]
+) -> Running:
+    schema = messages.summarise(empty_frame(topic.spark, MESSAGE)).schema
+    table = AppendTable(topic.spark, job.path(RESULT), schema)
+
+    def store(batch: DataFrame, batch_id: int, fetch: int = 0) -> None:
+        version = batch_id * MOST_FETCHES + fetch
+        table.append(messages.summarise(batch), version)
+        once_stored(table.read_version(version))
+
+    def fetch_and_store(positions: DataFrame, batch_id: int) -> None:
+        # A replay must divide the messages as the first try did, whatever the limit is by then.
+        plan = Location(topic.spark, job.path(f"fetches/{batch_id}.json"))
+        if not plan.exists():
+            plan.create_once(json.dumps(topic.plan(positions)))
+        for number, fetch in enumerate(json.loads(plan.read_text())):
+            store(topic.fetch(Fetch(*fetch)), batch_id, number)
+
+    if _fetches(topic):
+        positions = topic.position_stream(start, job.path(FIRST_OFFSETS))
+        return Running(job.for_each_batch(positions, fetch_and_store), table.read)
+    return Running(job.for_each_batch(subscribe(topic, job, start), store), table.read)
 
 
 def start_decoding(topic: Topic, job: Job) -> Running:

@@ -13,13 +13,23 @@ from tests.awkward import write_rows
 
 def forget_last_commit(job: Job) -> None:
     """As if the job had died after its sink took a batch but before it noted that down."""
-    commits = Path(job.path("checkpoint/commits"))
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for file in commits.iterdir():
+    forget_last_entry(Path(job.path("checkpoint/commits")))
+
+
+def forget_last_entry(log: Path) -> None:
+    last = max(int(file.name) for file in log.iterdir() if file.name.isdigit())
+    for file in log.iterdir():
         if file.name.strip(".").split(".")[0] == str(last):
             file.unlink()
 
 
+def land_whole(rows: list[dict], table: str, path: Path) -> None:
+    """Add a file to a folder that a running stream reads."""
+    hidden = path.with_name(f"_{path.name}")
+    write_rows(rows, table, hidden)
+    hidden.rename(path)
+
+
 def run_interrupted(
     rows: list[dict], table: str, folder: Path, job: Job, start: Callable[[], Running]
 ) -> DataFrame:

@@ -14,7 +14,6 @@ from motionlake.sources.parquet import parquet_stream
 from motionlake.storage.tables import AppendTable
 from motionlake.streaming import feed_jobs, merge_jobs, timeline_jobs
 from motionlake.streaming.job import ONGOING, Job
-from motionlake.streaming.sinks import shape_of
 from tests.awkward import write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.restarts import run_interrupted
@@ -106,16 +105,18 @@ def scattered(count: int, label: str) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    "start",
+    "start, least_state",
     [
-        merge_jobs.start_deduplication,
-        merge_jobs.start_label_conflicts,
-        lambda feed, job: merge_jobs.start_history_upsert(feed, shape_of(feed), job),
+        (merge_jobs.start_deduplication, 8000),
+        (merge_jobs.start_label_conflicts, 8000),
+        (timeline_jobs.start_activity_changes, 8000),
+        (timeline_jobs.start_sessions, 40),
+        (feed_jobs.start_window_counts, 5000),
     ],
-    ids=["deduplication", "conflicts", "history"],
+    ids=["deduplication", "conflicts", "changes", "sessions", "windows"],
 )
 def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(
-    spark, tmp_path, job, start
+    spark, tmp_path, job, start, least_state
 ):
     def land(name: str, rows: list[dict]) -> None:
         write_rows(rows, "live_readings", tmp_path / name)
@@ -129,29 +130,41 @@ def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(
         land("many.parquet", scattered(4000, "walk"))
         for file in Path(job.path("result")).rglob("*.parquet"):
             file.write_text("unreadable on purpose")
-        land("few.parquet", scattered(20, "sit"))
+        land("few.parquet", scattered(20, "wander"))
     finally:
         query.stop()
     progress = [batch for batch in query.recentProgress if batch.numInputRows][-1]
-    assert min(state.numRowsTotal for state in progress.stateOperators) >= 8000
+    assert min(state.numRowsTotal for state in progress.stateOperators) >= least_state
     assert 0 < max(state.numRowsUpdated for state in progress.stateOperators) <= 120
 
 
-@pytest.mark.parametrize(
-    "start", [timeline_jobs.start_sessions, timeline_jobs.start_activity_changes]
-)
-def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, job, start):
-    def run(name: str, rows: list[dict]) -> None:
+def test_the_history_is_no_state_and_a_batch_reads_only_its_own_partitions(
+    spark, tmp_path, job, as_readings
+):
+    def run(name: str, rows: list[dict]):
         write_rows(rows, "live_readings", tmp_path / "feed" / name)
-        start(parquet_stream(spark, str(tmp_path / "feed"), READING), job).query.awaitTermination()
+        feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+        query = merge_jobs.start_history_upsert(feed, history, job, buckets=2).query
+        query.awaitTermination()
+        return query.lastProgress
 
-    run("many.parquet", scattered(200, "walk"))
-    stored = Path(job.home).rglob("day=*/*.parquet")
-    other_days = [file for file in stored if file.parent.name != "day=1970-01-01"]
+    history, table = as_readings(scattered(200, "walk")), Path(job.path("result"))
+    run("nothing.parquet", [])
+    other_days = [file for file in table.rglob("*.parquet") if "1970-01-01" not in str(file)]
     for file in other_days:
         file.write_text("unreadable on purpose")
-    run("few.parquet", [{"device": "a", "creation_time": 5, "gt": "sit"}])
-    assert len(other_days) >= 19 and Path(job.path("result/version=1/day=1970-01-01")).exists()
+    assert run("few.parquet", [{"device": "a", "creation_time": 5}]).stateOperators == []
+    (rewritten,) = table.glob("version=2/day=*/bucket=*")
+    assert len(other_days) > 19 and 1 < spark.read.parquet(str(rewritten)).count() < 20
+
+
+def test_a_late_reading_joins_two_sessions(spark, tmp_path, job):
+    for name, seconds in {"apart": [0, 60], "between": [30]}.items():
+        rows = [{"device": "a", "creation_time": second * SECOND} for second in seconds]
+        write_rows(rows, "live_readings", tmp_path / "feed" / name)
+        feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+        sessions = timeline_jobs.start_sessions(feed, job).wait()
+    assert rows_of(sessions) == [("a", 0, 60 * SECOND, 3, 0)]
 
 
 def test_a_correction_revises_only_its_own_minute_of_a_full_day(spark, tmp_path, job):

@@ -1,5 +1,6 @@
 """Tables are whole after replays and crashes, and working space lies in the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -13,13 +14,7 @@ from motionlake.sources.dataset import Dataset
 from motionlake.storage import tables
 from motionlake.storage.committed import CommittedReadings
 from motionlake.storage.scratch import SHARED_FOLDER, materialize, shared_folder
-from motionlake.storage.tables import (
-    AppendTable,
-    KeyedTable,
-    LookupTable,
-    SnapshotTable,
-    differences,
-)
+from motionlake.storage.tables import AppendTable, PartitionedTable, SnapshotTable
 from tests.comparing import assert_matches_sql
 
 
@@ -77,50 +72,26 @@ def test_old_snapshots_go_only_if_this_run_wrote_them(spark, tmp_path, pairs, no
     assert dict(table.read().collect()) == {"a": 4}
 
 
-def test_a_keyed_table_holds_the_latest_rows_through_merges(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
-    table = KeyedTable(spark, str(tmp_path), ["k"], pairs().schema)
-    states = [
-        {"a": 1, None: 1},
-        {"a": 2, "b": 1},
-        {None: 5, "b": 1},
-        {},
-        {"a": 1},
-        {"a": 1, "c": 3},
-    ]
-    for version, state in enumerate(states):
-        table.upsert(differences(pairs(*state.items()), table.read(), ["k"]), version)
-        assert dict(table.read().collect()) == state
-    reopened = KeyedTable(spark, str(tmp_path), ["k"])
-    assert dict(reopened.lookup(pairs(("c", 0), ("z", 0)), ["k"]).collect()) == {"c": 3}
-    assert dict(reopened.read(before=4).collect()) == states[3]
-
-
-def test_an_upsert_shuffles_no_stored_row(spark, tmp_path):
-    def rows(*values):
-        return small_frame(spark, values, "k string, day long, v long")
-
-    table = KeyedTable(spark, str(tmp_path), ["k"], partition_by="day")
-    table.upsert(rows(("a", 1, 0), ("b", 1, 0), ("c", 2, 0), ("d", None, 0)), 0)
-    table.upsert(rows(("a", 1, 1), ("d", None, 1), ("e", 3, 1)), 1)
-    content = table.read()
-    assert {row.k: row.v for row in content.collect()} == {"a": 1, "b": 0, "c": 0, "d": 1, "e": 1}
-    assert "SortMergeJoin" not in content._jdf.queryExecution().executedPlan().toString()
+def test_a_log_of_updates_gives_each_keys_latest_row(spark, tmp_path, pairs):
+    log, expected = AppendTable(spark, str(tmp_path), pairs().schema), {}
+    assert log.latest(["k"]).isEmpty()
+    updates = {0: {"a": 3, None: 1}, 9: {"a": 2, "b": 1}, 10: {"a": 1, None: 5}}
+    for version, update in updates.items():
+        log.append(pairs(*update.items()), version)
+        expected |= update
+        assert dict(AppendTable(spark, str(tmp_path)).latest(["k"]).collect()) == expected
 
 
 @pytest.mark.usefixtures("no_retention")
-def test_merging_keeps_each_row_once_in_few_folders(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
-    table = LookupTable(spark, str(tmp_path), partition_by="k")
-    keys = ["odd", "even", None]
-    for version in range(14):
-        table.append(pairs((keys[version % 3], version)), version)
-        assert sorted(row.v for row in table.read(before=version).collect()) == list(range(version))
-    folders = {Path(file).parent.parent.name for file in table.read().inputFiles()}
-    assert folders == {"version=0", "merged=1-9", "merged=10-12", "version=13"}
-    assert not (tmp_path / "version=1").exists()
-    found = table.lookup(pairs((None, 2), (None, 5), ("odd", 3)), ["k", "v"], before=13)
-    assert sorted(row.v for row in found.collect()) == [2, 3, 5]
+def test_a_write_replaces_only_its_partitions(spark, tmp_path, pairs):
+    PartitionedTable(spark, str(tmp_path), partition_by=["v"]).replace(pairs(("a", 1), ("b", 2)), 0)
+    table = PartitionedTable(spark, str(tmp_path), partition_by=["v"])
+    assert table.replace(pairs(("c", 2), ("d", 3)), 9) and table.replace(pairs(("e", 2)), 10)
+    assert not table.replace(pairs(("replayed", 2)), 10)
+    assert dict(table.read().collect()) == {"a": 1, "e": 2, "d": 3}
+    assert dict(table.read(like=pairs(("x", 3), ("y", 4))).collect()) == {"d": 3}
+    # What an earlier run wrote is never removed.
+    assert (tmp_path / "version=0/v=2").exists() and not (tmp_path / "version=9/v=2").exists()
 
 
 def test_a_sync_applies_only_newer_manifests(spark, tmp_path, awkward_dir):
@@ -163,3 +134,13 @@ def test_overridden_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("motionlake.test", None) is None
+
+
+def test_overriding_keeps_no_other_thread_waiting(spark):
+    first, second = (overridden(spark, {"motionlake.test": value}) for value in "ab")
+    with ThreadPoolExecutor(1) as other_thread:
+        with first:
+            other_thread.submit(second.__enter__).result(timeout=10)
+        assert spark.conf.get("motionlake.test") == "b"
+        other_thread.submit(second.__exit__, None, None, None).result()
+    assert spark.conf.get("motionlake.test", None) is None

@@ -4,8 +4,11 @@ import json
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from motionlake.analyses import messages
@@ -21,10 +24,10 @@ from motionlake.schema import (
 from motionlake.session import small_frame
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.landing import LandingFolder
-from motionlake.sources.replay import in_batches
 from motionlake.sources.topics import KAFKA_EARLIEST, Edge, FileTopic, KafkaTopic
 from motionlake.storage.tables import AppendTable
 from motionlake.streaming import merge_jobs, report_jobs, topic_jobs
+from motionlake.streaming.file_sink import FileSink
 from motionlake.streaming.job import Job
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.restarts import forget_last_commit, run_interrupted
@@ -143,12 +146,13 @@ def test_a_restarted_reader_reads_only_the_new_offsets(topic, job):
 
 def test_a_group_member_commits_what_it_stored_and_leaves_no_lag(spark, awkward_dir, job, sent):
     recorded = Dataset(spark, awkward_dir).topic()
-    topic = in_batches(recorded, messages_per_batch=100)
+    topic = replace(recorded, commit_log=job.path("commits"), messages_per_batch=100)
     topic.commit("others", {0: 1})
     first = topic_jobs.start_group_summary(topic, job, "ours")
     first.wait()
     assert len(topic.commits().where("group_name = 'ours'").inputFiles()) > 2
     forget_last_commit(job)
+    topic = replace(topic, messages_per_batch=30)
     assert topic_jobs.start_group_summary(topic, job, "ours").wait().count() == len(sent)
 
     lags = messages.group_lag(topic.commits(), topic.read()).where("group_name = 'ours'")
@@ -158,6 +162,34 @@ def test_a_group_member_commits_what_it_stored_and_leaves_no_lag(spark, awkward_
     assert topic_jobs.start_group_summary(topic, second, "ours").wait().isEmpty()
 
 
+def test_bounded_batches_open_only_their_own_files_and_use_many_tasks(spark, topic):
+    topic.publish(spark.range(0, 2_400, 1, 24).selectExpr("binary(string(id)) AS msg_value"))
+    bounded = replace(topic, messages_per_batch=800)
+    positions = bounded.read().withColumn("file", F.col("_metadata.file_path"))
+    batches = [bounded.fetch(planned) for planned in bounded.plan(positions)]
+    assert [(batch.count(), len(batch.inputFiles())) for batch in batches] == [(800, 8)] * 3
+    assert len({bytes(row.msg_value) for batch in batches for row in batch.collect()}) == 2_400
+    assert batches[0].select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_publishing_computes_and_writes_each_payload_once(spark, topic, monkeypatch):
+    computed, written, write = spark.sparkContext.accumulator(0), [], DataFrameWriter.parquet
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    def noted_write(writer, path):
+        written.append(Path(path))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    payloads = spark.range(50).selectExpr("binary(string(id)) AS msg_value")
+    topic.publish(payloads.mapInArrow(count, payloads.schema))
+    assert (computed.value, written, topic.read().count()) == (50, [Path(topic.path)], 50)
+
+
 def test_publishing_fails_if_the_destination_cannot_be_written(spark, tmp_path):
     (tmp_path / "a file").touch()
     with pytest.raises(Exception, match="a file"):
@@ -241,7 +273,9 @@ def test_a_correction_moves_its_reading_and_withdraws_the_empty_row(spark, topic
     forget_last_commit(job)
     send(topic, record(2, "walk"), record(0, "bike"), record(1, "walk", time=2))
     assert report() == [("walk", 2, 1)]
-    reasons = AppendTable(spark, job.path("quarantine")).read().select("reason")
+    winners = sorted(rows_of(report_jobs.winning_records(spark, job)))
+    assert winners == [("d", 1, 2, "walk", "u"), ("d", 2, 1, "walk", "u")]
+    reasons = FileSink(spark, job).read(report_jobs.QUARANTINE).select("reason")
     assert sorted(rows_of(reasons)) == [("no text Device",), ("not a JSON object",)]
 
 
@@ -280,6 +314,37 @@ class TestKafkaTopic:
         assert start == {0: KAFKA_EARLIEST, 1: 70, 2: KAFKA_EARLIEST}
         assert "failOnDataLoss" not in kafka.read_options(start)
 
+    @pytest.fixture
+    def admin(self, monkeypatch):
+        """Stands in for the broker's admin client. Its classes make tuples of their arguments."""
+        client = MagicMock()
+        monkeypatch.setattr(KafkaTopic, "_admin", lambda _: client)
+        monkeypatch.setattr(KafkaTopic, "_class", lambda *_: lambda *arguments: arguments)
+        monkeypatch.setattr(KafkaTopic, "_by_partition", lambda _, values: values)
+        return client
+
+    def test_a_groups_position_is_its_commits_on_this_topic(self, kafka, admin):
+        def partition(topic: str, number: int) -> MagicMock:
+            return MagicMock(topic=lambda: topic, partition=lambda: number)
+
+        at = MagicMock(offset=lambda: 2**33)
+        saved = {partition(kafka.name, 0): at, partition(kafka.name, 1): None}
+        saved[partition("another topic", 2)] = at
+        admin.listConsumerGroupOffsets("ours").partitionsToOffsetAndMetadata().get = lambda: saved
+        assert kafka.position("ours") == {0: 2**33}
+        kafka.commit("ours", {0: 7})
+        admin.alterConsumerGroupOffsets.assert_called_once_with("ours", {0: (7,)})
+        admin.alterConsumerGroupOffsets().all().get.assert_called_once()
+        assert admin.close.call_count == 2
+
+    def test_a_group_with_active_members_is_refused_at_the_start(self, kafka, admin, job):
+        described = MagicMock(members=lambda: [MagicMock(clientId=lambda: "other reader")])
+        admin.listConsumerGroups().all().get = lambda: [MagicMock(groupId=lambda: "busy")]
+        admin.describeConsumerGroups().all().get = lambda: {"busy": described}
+        assert kafka.active_members("new") == []
+        with pytest.raises(RuntimeError, match="stop other reader first"):
+            topic_jobs.start_group_summary(kafka, job, "busy")
+
     def test_a_missing_connector_is_named(self, kafka):
         with pytest.raises(RuntimeError, match="spark-sql-kafka"):
             kafka.exists()
