@@ -103,8 +103,9 @@ def daily_intensity(readings: DataFrame) -> DataFrame:
     """Per user and UTC day, the recorded seconds at each of ``INTENSITY_LEVELS``, without labels.
 
     An epoch counts for the seconds in which it has a sample. Its effort is the mean of what the
-    samples' magnitudes exceed gravity by, without the greatest, so that a spike lifts no level; an
-    epoch of one sample has none. Of two devices worn at once, the one that moved more counts.
+    samples' magnitudes exceed gravity by, without the greatest, so that a spike lifts no level. An
+    epoch of one sample has no effort, and counts in ``unrated_seconds``. Of two devices worn at
+    once, the one that moved more counts.
     """
     excess = F.greatest(magnitude() / GRAVITY - 1, F.lit(0.0)) * 1000
     length = EPOCH_SECONDS * SECOND
@@ -117,7 +118,6 @@ def daily_intensity(readings: DataFrame) -> DataFrame:
         .agg(F.avg(excess).alias("excess"))
         .groupBy("user_name", "device", floor_div("creation_time", length).alias("epoch"))
         .agg(F.when(F.count("*") > 1, effort).alias("effort"), covered.alias("seconds"))
-        .where("effort IS NOT NULL")
     )
     epochs = greatest_row(epochs, ["user_name", "epoch"], ["effort", "seconds"])
     reached = [
@@ -128,9 +128,10 @@ def daily_intensity(readings: DataFrame) -> DataFrame:
         (own - higher).alias(f"{level}_seconds")
         for level, own, higher in zip(INTENSITY_LEVELS, reached, [*reached[1:], 0])
     ]
-    mean = F.sum(F.col("effort") * F.col("seconds")) / F.sum("seconds")
+    unrated = (F.sum("seconds") - reached[0]).alias("unrated_seconds")
+    mean = F.try_divide(F.sum(F.col("effort") * F.col("seconds")), reached[0])
     days = epochs.groupBy("user_name", utc_day("epoch", DAY // length).alias("day"))
-    return days.agg(*seconds, mean.alias("avg_effort_mg"))
+    return days.agg(*seconds, mean.alias("avg_effort_mg"), unrated)
 
 
 def _on_foot(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line: standing jobs, checks of the landing folder, the publisher and the plans."""
+"""The command line: standing jobs, the publisher, upkeep of folder and history, and the plans."""
 
 import argparse
 import inspect
@@ -9,18 +9,32 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlake.analyses.curation import compare_versions, curate
 from motionlake.analyses.landing import infer_fields, to_schema, validate
 from motionlake.plans import basics, history, landing, learning, live, topics
 from motionlake.schema import DATA_FILES, READING, READING_JSON, READINGS_TOPIC
 from motionlake.session import open_session
-from motionlake.sources.landing import LandingFolder
+from motionlake.sources.exchange import FORMATS
+from motionlake.sources.landing import VISIBLE_FILES, LandingFolder
 from motionlake.sources.topics import Edge, FileTopic, KafkaTopic, Topic
 from motionlake.storage.tables import SnapshotTable
-from motionlake.streaming import feed_jobs, landing_jobs, merge_jobs, timeline_jobs, topic_jobs
+from motionlake.streaming import (
+    deadline_jobs,
+    fall_jobs,
+    feed_jobs,
+    landing_jobs,
+    merge_jobs,
+    report_jobs,
+    timeline_jobs,
+    topic_jobs,
+    wear_jobs,
+)
+from motionlake.streaming.clock import Heartbeats
 from motionlake.streaming.job import DRAIN, ONGOING, Job, Running
 from motionlake.streaming.monitor import Monitor, result_sizes, run_together
 
@@ -40,6 +54,8 @@ FEED_JOBS = {
     "activity_changes": timeline_jobs.start_activity_changes,
     "deduplication": merge_jobs.start_deduplication,
     "label_conflicts": merge_jobs.start_label_conflicts,
+    "fall_alerts": fall_jobs.start_fall_alerts,
+    "wear_time": wear_jobs.start_wear_time,
 }
 HISTORY_JOBS = {
     "cube_comparison": feed_jobs.start_cube_comparison,
@@ -47,6 +63,13 @@ HISTORY_JOBS = {
     "outlier_alerts": feed_jobs.start_outlier_alerts,
     "baseline_refresh": feed_jobs.start_baseline_refresh,
     "active_devices": feed_jobs.start_active_devices,
+    "history_upsert": merge_jobs.start_history_upsert,
+}
+# What `reconcile` can run on the folder and the topic together, and which files each one reads.
+BOTH_WAYS_JOBS = {
+    "deadline_alerts": (deadline_jobs.start_deadline_alerts, DATA_FILES),
+    "daily_report": (report_jobs.start_daily_report, VISIBLE_FILES),
+    "merged_counts": (merge_jobs.start_merged_counts, VISIBLE_FILES),
 }
 
 Plan = Callable[[SparkSession, str], DataFrame]
@@ -98,6 +121,20 @@ def _parser() -> argparse.ArgumentParser:
     feeds = _add_topic_settings(watch, required=True)
     feeds.add_argument("--data", metavar="PATH", help="the landing folder instead of a topic")
 
+    reconcile = command("reconcile", _reconcile)
+    reconcile.add_argument("jobs", nargs="+", choices=BOTH_WAYS_JOBS)
+    reconcile.add_argument("--files-per-batch", type=int, default=1, metavar="N")
+    _add_folder_setting(reconcile, "--data", DATA_VARIABLE, "the landing folder")
+    _add_job_settings(reconcile)
+    _add_topic_settings(reconcile, required=True)
+
+    heartbeat = command("heartbeat", _heartbeat)
+    heartbeat.add_argument("job", choices=["fall_alerts", "wear_time", "deadline_alerts"])
+    _add_folder_setting(heartbeat, "--home", HOME_VARIABLE, "the folder for positions and results")
+    until = heartbeat.add_mutually_exclusive_group(required=True)
+    until.add_argument("--at", type=datetime.fromisoformat, metavar="TIME", help="UTC by default")
+    until.add_argument("--end", action="store_true", help="nothing more will ever come")
+
     for check in (command("infer", _infer), command("validate", _validate)):
         _add_folder_setting(check, "--data", DATA_VARIABLE, "the landing folder")
         check.add_argument("--output", required=True, metavar="PATH")
@@ -112,6 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     _add_topic_settings(summarise, required=True)
     summarise.add_argument("--group", help="a consumer group to go on from, and to commit to")
 
+    curation, diff = command("curate", _curate), command("diff", _diff)
+    export, load = command("export", _export), command("import", _import)
+    for exchange in (export, load):
+        exchange.add_argument("format", choices=FORMATS)
+    for upkeep in (curation, diff, export):
+        upkeep.add_argument("history", help="a Parquet table of readings")
+    diff.add_argument("new_history", help="its next version")
+    for exchange in (export, load):
+        exchange.add_argument("folder", help="the folder of deliveries")
+    export.add_argument("--name", required=True, help="of the delivery, which is written only once")
+    for upkeep in (curation, diff, load):
+        upkeep.add_argument("--output", required=True, metavar="PATH")
+
     run = command("run", _run)
     run.add_argument("plan", choices=available_plans(), metavar="PLAN")
     run.add_argument("data_dir", help="the folder of a recorded dataset")
@@ -158,7 +208,8 @@ def _add_topic_settings(parser: argparse.ArgumentParser, required: bool):
         metavar="KEY=VALUE",
         help="for Kafka's clients, such as security.protocol=SSL; may be repeated",
     )
-    parser.add_argument("--messages-per-batch", type=int, metavar="N", help="from Kafka")
+    limit = "from Kafka, and for `summarise` also from message files"
+    parser.add_argument("--messages-per-batch", type=int, metavar="N", help=limit)
     return where
 
 
@@ -170,10 +221,16 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic | None:
+    settings, limit = dict(options.client_setting), options.messages_per_batch
     if options.servers:
-        settings, limit = dict(options.client_setting), options.messages_per_batch
         return KafkaTopic(spark, options.servers, options.topic, settings, limit)
-    return FileTopic(spark, options.message_files, options.topic) if options.message_files else None
+    if options.message_files:
+        return FileTopic(spark, options.message_files, options.topic, messages_per_batch=limit)
+    return None
+
+
+def _readings(path: str) -> DataFrame:
+    return open_session().read.schema(READING).parquet(path).select(*READING.names)
 
 
 @contextmanager
@@ -225,9 +282,24 @@ def _watch(options: argparse.Namespace) -> None:
             feed = folder.reading_stream()
         if job.name in FEED_JOBS:
             return FEED_JOBS[job.name](feed, job)
-        history = spark.read.schema(READING).parquet(options.history)
-        return HISTORY_JOBS[job.name](feed, history, job)
+        return HISTORY_JOBS[job.name](feed, _readings(options.history), job)
+
+    _run_chosen_jobs(start, options)
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    """Run the chosen jobs side by side on the landing folder and the topic together."""
+    spark = open_session()
+    folder = LandingFolder(spark, options.data, files_per_batch=options.files_per_batch)
+
+    def start(job: Job) -> Running:
+        starter, pattern = BOTH_WAYS_JOBS[job.name]
+        return starter(replace(folder, pattern=pattern), _topic(spark, options), job)
 
+    _run_chosen_jobs(start, options)
+
+
+def _run_chosen_jobs(start: Callable[[Job], Running], options: argparse.Namespace) -> None:
     starters = dict.fromkeys(options.jobs, start)
     with _shutdown_request() as shutdown:
         jobs = run_together(
@@ -236,6 +308,15 @@ def _watch(options: argparse.Namespace) -> None:
     result_sizes(jobs).show(truncate=False)
 
 
+def _heartbeat(options: argparse.Namespace) -> None:
+    """End the waits of a job that has read all its input, up to a time or for good."""
+    heartbeats = Heartbeats(open_session(), Job(options.job, f"{options.home}/{options.job}"))
+    if options.end:
+        heartbeats.end()
+    else:
+        heartbeats.send(int(options.at.replace(tzinfo=options.at.tzinfo or UTC).timestamp() * 1000))
+
+
 def _infer(options: argparse.Namespace) -> None:
     """Find the fields and types of the landing folder's files, and store them for `monitor`."""
     spark = open_session()
@@ -273,6 +354,30 @@ def _summarise(options: argparse.Namespace) -> None:
     jobs["topic_summary"].result().show()
 
 
+def _curate(options: argparse.Namespace) -> None:
+    """Sort a table of readings into the tables `kept` and `quarantine`, with a `report`."""
+    curate(_readings(options.history), options.output).report.show()
+
+
+def _diff(options: argparse.Namespace) -> None:
+    """Store the rows in which two tables of readings differ as `differences`, with a `report`."""
+    old, new = _readings(options.history), _readings(options.new_history)
+    compare_versions(old, new, options.output).report.show()
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Deliver a table of readings to other tools as CSV or ORC files."""
+    folder = FORMATS[options.format](open_session(), options.folder)
+    if not folder.deliver(_readings(options.history), options.name):
+        print(f"{options.name} was delivered before, and stays as it is.")
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Load a folder of CSV or ORC files as one table, and show the damaged records."""
+    load = FORMATS[options.format](open_session(), options.folder).load(options.output)
+    load.quarantine.show()
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one plan over a recorded dataset, and show or store its result."""
     result = available_plans()[options.plan](open_session(), options.data_dir)

@@ -1,13 +1,28 @@
 """Plans on the history: baselines, activities, devices and the signal."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlake.analyses import activities, baselines, devices, history, signals
+from motionlake.analyses import (
+    activities,
+    baselines,
+    curation,
+    devices,
+    faults,
+    history,
+    rhythms,
+    signals,
+)
 from motionlake.operators.selection import PREVIEW_WIDTH, preview
+from motionlake.operators.warping import Pattern
 from motionlake.sources.dataset import Dataset
 from motionlake.storage.scratch import fresh_path
 
+# Four steps at two a second, as magnitudes a tenth of a second apart.
+FOUR_STEPS = (10, 13, 12, 8, 6) * 4
+
 
 def historical_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every numeric column per activity and model."""
@@ -151,3 +166,26 @@ def resampled_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_device_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals of two devices that one user wore at once, matched sample by sample."""
     return signals.align_devices(Dataset(spark, data_dir).history())
+
+
+def bout_fault_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bouts of activity that a stuck sensor, a dropout or a spike touches, and for how long."""
+    return faults.spoiled_bouts(Dataset(spark, data_dir).history())
+
+
+def activity_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean spectrum of motion per activity and device model, and its dominant rhythm."""
+    return rhythms.activity_spectra(Dataset(spark, data_dir).history())
+
+
+def motion_template_matches(
+    spark: SparkSession, data_dir: str, template: Sequence[float] = FOUR_STEPS, limit: float = 5
+) -> DataFrame:
+    """Every place where the magnitude follows a template, also a little faster or slower."""
+    return rhythms.pattern_matches(Dataset(spark, data_dir).history(), Pattern(template, limit))
+
+
+def curated_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One sound row per reading, with clocks put right and spellings tidied, stored at ``path``."""
+    path = path or fresh_path(spark, "curated_history")
+    return curation.curate(Dataset(spark, data_dir).history(), path).kept

@@ -1,5 +1,7 @@
 """What the history plans return, in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from motionlake.plans.sql_parts import (
     FINITE,
     HISTORY_MEANS,
@@ -11,7 +13,7 @@ from motionlake.plans.sql_parts import (
     utc_day,
     windows,
 )
-from motionlake.schema import ACTIVITIES, READING
+from motionlake.schema import ACTIVITIES, READING, VERSION_ORDER
 
 _TIMELINE = "WINDOW timeline AS (PARTITION BY device ORDER BY creation_time)"
 _DELAY = f"arrival_time - {floor_div('creation_time', 1_000_000)}"
@@ -147,17 +149,18 @@ WITH samples AS (
     FROM readings WHERE user_name IS NOT NULL AND {IDENTIFIED} AND {FINITE} GROUP BY ALL),
 epochs AS (
     SELECT user_name, device, {floor_div("creation_time", 5_000_000_000)} AS epoch,
-           (sum(excess) - max(excess)) / (count(*) - 1) AS effort,
+           (sum(excess) - max(excess)) / nullif(count(*) - 1, 0) AS effort,
            count(DISTINCT {floor_div("creation_time", 1_000_000_000)}) AS seconds
-    FROM samples GROUP BY 1, 2, 3 HAVING count(*) > 1
+    FROM samples GROUP BY 1, 2, 3
     QUALIFY row_number() OVER (
-        PARTITION BY user_name, epoch ORDER BY effort DESC, seconds DESC) = 1)
+        PARTITION BY user_name, epoch ORDER BY effort DESC NULLS LAST, seconds DESC) = 1)
 SELECT user_name, {utc_day("epoch * 5000000000")} AS day,
        CAST(sum(if(effort < 45, seconds, 0)) AS BIGINT) AS sedentary_seconds,
        CAST(sum(if(effort >= 45 AND effort < 100, seconds, 0)) AS BIGINT) AS light_seconds,
        CAST(sum(if(effort >= 100 AND effort < 430, seconds, 0)) AS BIGINT) AS moderate_seconds,
        CAST(sum(if(effort >= 430, seconds, 0)) AS BIGINT) AS vigorous_seconds,
-       sum(effort * seconds) / sum(seconds) AS avg_effort_mg
+       sum(effort * seconds) / sum(seconds) FILTER (effort IS NOT NULL) AS avg_effort_mg,
+       CAST(sum(if(effort IS NULL, seconds, 0)) AS BIGINT) AS unrated_seconds
 FROM epochs GROUP BY 1, 2"""
 
 _ON_FOOT = f"""
@@ -341,3 +344,67 @@ FROM samples AS a JOIN samples AS b
 QUALIFY row_number() OVER (
     PARTITION BY a.user_name, a.device, a.creation_time, b.device
     ORDER BY abs(b.creation_time - a.creation_time), b.creation_time) = 1"""
+
+BOUT_FAULT_OVERLAPS = f"""
+WITH samples AS (
+    SELECT * FROM readings WHERE {IDENTIFIED} AND gt IS NOT NULL AND {FINITE}
+    QUALIFY row_number() OVER (
+        PARTITION BY device, creation_time
+        ORDER BY arrival_time DESC NULLS LAST, gt DESC, x DESC, y DESC, z DESC) = 1),
+bouts AS ({_runs("FROM samples", ["gt"], 2_000_000_000)}),
+faults(device, fault_kind, fault_start, fault_end) AS (
+    SELECT device, 'stuck', start_time, end_time
+    FROM ({_runs("FROM samples", ["x", "y", "z"], 1_000_000_000)}) WHERE sample_count >= 10
+    UNION ALL
+    (SELECT device, 'dropout', lag(creation_time) OVER timeline AS earlier, creation_time
+     FROM samples {_TIMELINE}
+     QUALIFY creation_time - earlier BETWEEN 1000000001 AND 60000000000)
+    UNION ALL
+    SELECT device, 'spike', creation_time, creation_time
+    FROM samples WHERE x * x + y * y + z * z > 1600)
+SELECT device, start_time AS bout_start, end_time AS bout_end, gt, fault_kind, fault_start,
+       fault_end, least(end_time, fault_end) - greatest(start_time, fault_start) AS overlap_ns
+FROM bouts JOIN faults USING (device) WHERE start_time <= fault_end AND fault_start <= end_time"""
+
+ACTIVITY_SPECTRUM = f"""
+WITH placed AS (
+    SELECT device, gt, model, {floor_div("creation_time", 4_000_000_000)} AS slot,
+           (creation_time - slot * 4000000000) / 1e9 AS t, {MAGNITUDE} AS magnitude
+    FROM readings WHERE {IDENTIFIED} AND gt IS NOT NULL AND model IS NOT NULL AND {FINITE}),
+centred AS (
+    SELECT *, if(min(magnitude) OVER own = max(magnitude) OVER own, 0,
+                 magnitude - avg(magnitude) OVER own) AS d
+    FROM placed WINDOW own AS (PARTITION BY device, gt, model, slot)
+    QUALIFY count(*) OVER own >= 16),
+powers AS (
+    SELECT gt, model, CAST(rhythm AS INTEGER) AS cycles_per_minute,
+           avg(d * cos(pi() * rhythm / 30 * t)) ^ 2 + avg(d * sin(pi() * rhythm / 30 * t)) ^ 2
+               AS power
+    FROM centred, range(30, 181, 6) AS rhythms(rhythm) GROUP BY device, gt, model, slot, rhythm)
+SELECT gt, model, cycles_per_minute, count(*) AS window_count, avg(power) AS avg_power,
+       row_number() OVER (PARTITION BY gt, model ORDER BY avg(power) DESC, cycles_per_minute) = 1
+           AS dominant
+FROM powers GROUP BY gt, model, cycles_per_minute"""
+
+
+def _tidied(text: str) -> str:
+    lowered = f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"nullif(nullif({lowered}, ''), 'null') AS {text}"
+
+
+CURATED_HISTORY = f"""
+WITH kept AS (
+    SELECT * FROM readings WHERE {IDENTIFIED} AND {FINITE}
+    QUALIFY row_number() OVER (
+        PARTITION BY device, creation_time
+        ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in VERSION_ORDER)}) = 1
+        AND x * x + y * y + z * z <= 1600),
+clocks AS (
+    SELECT device, list_sort(list(delay) FILTER (delay IS NOT NULL))[(count(delay) + 1) // 2]
+                       AS median
+    FROM (SELECT device, {_DELAY} AS delay FROM kept) GROUP BY device)
+SELECT device, creation_time, if(median < 0 OR median > 259200000, median, 0) AS offset_ms,
+       {floor_div("creation_time", 1_000_000)} + offset_ms AS measured_ms,
+       DATE '1970-01-01' + CAST({floor_div("measured_ms", 86_400_000)} AS INTEGER) AS day,
+       user_name, {_tidied("model")}, {_tidied("gt")}, x, y, z
+FROM kept JOIN clocks USING (device)"""

@@ -13,7 +13,7 @@ from motionlake import cli
 from motionlake.analyses.landing import infer_fields, to_schema, validate
 from motionlake.session import overridden
 from motionlake.sources.dataset import Dataset
-from motionlake.sources.landing import LandingFolder
+from motionlake.sources.landing import LandingFolder, is_visible
 from motionlake.sources.replay import LandingReplay
 from motionlake.sources.topics import FileTopic
 from motionlake.storage.location import Location
@@ -202,31 +202,40 @@ def test_a_memory_table_collects_appended_rows(folder, land, job):
     assert rows_of(appended) == [("walk",), ("walk",)]
 
 
-@pytest.mark.parametrize("in_order", [False, True])
-def test_a_large_recorded_file_is_replayed_in_volumes(spark, awkward_dir, job, in_order):
-    data = Dataset(spark, awkward_dir)
-    spread = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+@pytest.fixture
+def uneven_replay(spark, awkward_dir):
+    """The listed files, of which one is large and all others are empty."""
     lines = spark.range(0, 4_000, 1, 4).selectExpr(
         "id AS line_id", "'part-1.json' AS file_name", "sha(string(id)) AS line_text"
     )
-    with overridden(spark, spread):
-        replay = LandingReplay(lines, data.table("landing_files"), False, in_order, piece_bytes=999)
+    listing = Dataset(spark, awkward_dir).table("landing_files")
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        return lines, LandingReplay(lines, listing)
+
+
+def test_a_large_recorded_file_is_replayed_in_volumes(spark, uneven_replay):
+    lines, replay = uneven_replay
     with replay:
         replay.land(["part-1.json"])
         landed = replay.folder().lines()
         volumes = [Location(spark, file) for file in landed.inputFiles()]
         assert len(volumes) > 1 and all(volume.exists() for volume in volumes)
         assert_same_rows(rows_of(landed), rows_of(lines.drop("line_id")))
-        if in_order:
-            replay.land(["part-empty.json"])
-            log = landing_jobs.start_intake_log(replay.folder(), job).wait()
-            assert sorted(row[:3] for row in rows_of(log)) == [
-                (0, "part-1.json", 4_000),
-                (1, "part-empty.json", 0),
-            ]
     assert not any(volume.exists() for volume in volumes)
 
 
+def test_batches_follow_the_files_with_one_call_per_real_piece(uneven_replay, job, monkeypatch):
+    (_, replay), stamped, stamp = uneven_replay, [], Location.set_modified
+    monkeypatch.setattr(Location, "set_modified", lambda *call: stamped.append(stamp(*call)))
+    files = list(filter(is_visible, replay.waiting))
+    with replay:
+        for folder in replay.in_batches_of(5):
+            log = landing_jobs.start_intake_log(folder, job).wait()
+        assert len(stamped) == len(folder.lines().inputFiles()) == len(files) - 1 + 4
+    expected = [(at // 5, name, 4_000 * (name == "part-1.json")) for at, name in enumerate(files)]
+    assert_same_rows(rows_of(log.drop("total_rows")), expected)
+
+
 def test_the_monitor_goes_on_without_its_topic(spark, folder, land, tmp_path):
     land("a.json", line("stairsup"), line())
     missing = FileTopic(spark, str(tmp_path / "no topic"))
@@ -310,6 +319,27 @@ def test_the_command_line_watches_a_folder_or_a_topic(
         cli.main(["watch", "drift_alerts", *topic, "--home", str(tmp_path)])
 
 
+def test_the_command_line_reconciles_both_ways_and_sends_heartbeats(
+    spark, folder, land, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(cli, "open_session", lambda: spark)
+    sources = ["--data", folder.path, "--message-files", str(tmp_path / "topic")]
+    home = ["--home", str(tmp_path / "home")]
+    land("part-0.json", line(Device="a"))
+    cli.main(["publish", *sources])
+    land("part-1.json", line(Device="never sent"))
+    for name in os.listdir(folder.path):
+        os.utime(os.path.join(folder.path, name))
+    cli.main(["heartbeat", "deadline_alerts", *home, "--end"])
+    jobs = ["deadline_alerts", "daily_report", "--files-per-batch", "2", "--state-partitions", "1"]
+    cli.main(["reconcile", *jobs, *sources, *home])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|deadline_alerts|1|" in printed and "|daily_report|1|" in printed
+    assert spark.streams.active == []
+    with pytest.raises(ValueError, match="only summaries"):
+        cli.main(["reconcile", *jobs, *sources, *home, "--messages-per-batch", "5"])
+
+
 def test_the_command_line_lists_and_runs_plans(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "open_session", lambda: spark)
     cli.main(["plans"])

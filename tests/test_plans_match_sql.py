@@ -49,6 +49,7 @@ DEFINITIONS = {
     topics.publish_reconciliation: topics_sql.PUBLISH_RECONCILIATION,
     topics.topic_partition_audit: topics_sql.TOPIC_PARTITION_AUDIT,
     topics.consumer_group_lag: topics_sql.CONSUMER_GROUP_LAG,
+    topics.publish_deadline_alerts: topics_sql.PUBLISH_DEADLINE_ALERTS,
     history.historical_means: history_sql.HISTORICAL_MEANS,
     history.clipped_baseline: history_sql.CLIPPED_BASELINE,
     history.model_distribution_shift: history_sql.MODEL_DISTRIBUTION_SHIFT,
@@ -75,6 +76,9 @@ DEFINITIONS = {
     history.motion_window_stats: history_sql.MOTION_WINDOW_STATS,
     history.resampled_signal: history_sql.RESAMPLED_SIGNAL,
     history.paired_device_alignment: history_sql.PAIRED_DEVICE_ALIGNMENT,
+    history.bout_fault_overlaps: history_sql.BOUT_FAULT_OVERLAPS,
+    history.activity_spectrum: history_sql.ACTIVITY_SPECTRUM,
+    history.curated_history: history_sql.CURATED_HISTORY,
     learning.motion_clusters: learning_sql.MOTION_CLUSTERS,
     live.sql_over_live_results: live_sql.LEADING_MODELS,
     live.live_vs_history_subtotals: live_sql.LIVE_VS_HISTORY_SUBTOTALS,
@@ -89,6 +93,8 @@ DEFINITIONS = {
     live.device_latest_state: live_sql.DEVICE_LATEST_STATE,
     live.live_activity_changes: live_sql.LIVE_ACTIVITY_CHANGES,
     live.cross_device_label_conflicts: live_sql.CROSS_DEVICE_LABEL_CONFLICTS,
+    live.live_fall_alerts: live_sql.LIVE_FALL_ALERTS,
+    live.sealed_wear_time: live_sql.SEALED_WEAR_TIME,
     basics.json_batch_scan: basics_sql.LANDED_READINGS,
     basics.json_schema_infer: basics_sql.INFERRED_COLUMNS,
     basics.json_file_stream: basics_sql.LANDED_READINGS,

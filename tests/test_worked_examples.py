@@ -28,7 +28,7 @@ def test_intensity_credits_covered_seconds_and_ignores_spikes_and_repeats(as_rea
     moving = [reading(10 * SECOND + step * 100 * MILLISECOND, 1.2 * GRAVITY) for step in range(20)]
     lone = [reading(60 * SECOND, 3 * GRAVITY)]
     (day,) = activities.daily_intensity(as_readings(resting + spike + moving + lone)).collect()
-    assert day[2:] == (5, 0, 2, 0, pytest.approx(400 / 7))
+    assert day[2:] == (5, 0, 2, 0, pytest.approx(400 / 7), 1)
 
 
 def test_corrections_compare_each_version_with_the_one_before(as_readings):
