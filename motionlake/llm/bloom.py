@@ -2,8 +2,11 @@
 
 A key of level ``n`` is inserted once for each of the levels 1 to ``n``. Reading probes level after
 level until one is missing, so a level is never read too low, and too high only by a false positive.
+A filter that is too large to broadcast stays a table of shards, and keys travel to theirs.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.llm.frames import stored
 from motionlake.llm.tokens import GOLDEN, mix, ranges
 
 # With this many bits per insertion, one or two probes in a thousand are false positives.
-BITS_PER_INSERTION = 16
+_BITS_PER_INSERTION = 16
 # A key lives in one segment of this many 64-bit words, so that tasks can build segments apart.
 _SEGMENT_WORDS = 2**12
 _SEGMENT_BYTES = 8 * _SEGMENT_WORDS
+_SEGMENT_INSERTIONS = 8 * _SEGMENT_BYTES // _BITS_PER_INSERTION
 # Words with five bits set at random, so that a probe looks its bits up instead of drawing each.
 _PATTERNS = np.bitwise_or.reduce(
     np.uint64(1) << (mix(np.arange(5 * 2**12, dtype=np.uint64)) >> 58).reshape(5, -1)
@@ -38,17 +43,59 @@ class LevelFilter(NamedTuple):
     def levels(self, keys: np.ndarray, up_to: int | None = None) -> np.ndarray:
         """Each key's level; 0 for one that was not inserted."""
         table = self.segments.value
-        words, hashed = table.reshape(-1), mix(keys)
-        base = (keys >> 1).view(np.int64) % len(table) * _SEGMENT_WORDS
-        levels, rising = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for level in range(1, (up_to or self.top_level) + 1):
-            one, one_bits, other, other_bits = _bits(hashed, _MULTIPLIERS[level])
-            missing = one_bits & ~words.take(base + one)
-            missing |= other_bits & ~words.take(base + other)
-            found = np.flatnonzero(missing == 0)
-            rising, hashed, base = rising.take(found), hashed.take(found), base.take(found)
-            levels[rising] = level
-        return levels
+        return _probe(table, _segment_of(keys, len(table)), keys, up_to or self.top_level)
+
+
+class Sharding(NamedTuple):
+    """How a filter of so many ``segments`` is cut into shards."""
+
+    segments: int
+    per_shard: int
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return _segment_of(keys, self.segments) // self.per_shard
+
+
+class ShardedFilter(NamedTuple):
+    segments: DataFrame
+    sharding: Sharding
+    top_level: int
+
+    def levels(self, questions: DataFrame) -> DataFrame:
+        """The ``asker``, ``key`` and ``level`` of those of the asked keys that were inserted.
+
+        A question has a ``shard`` and the equally long lists ``askers`` and ``keys``. A task holds
+        one shard at a time, and its questions stream past it.
+        """
+        (count, per_shard), top_level = self.sharding, self.top_level
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            for _, of_shard in groupby(rows, key=lambda row: row[0].as_py()):
+                table = np.zeros((min(per_shard, count), _SEGMENT_WORDS), np.uint64)
+                for _, segment, words, askers, asked in of_shard:
+                    if segment.is_valid:
+                        table[segment.as_py() % per_shard] = np.frombuffer(words.as_py(), np.uint64)
+                        continue
+                    keys = asked.values.to_numpy().view(np.uint64)
+                    levels = _probe(table, _segment_of(keys, count) % per_shard, keys, top_level)
+                    columns = {"asker": askers.values, "key": asked.values, "level": levels}
+                    yield pa.record_batch(columns).filter(levels > 0)
+
+        shard = F.floor(F.col("segment") / per_shard).alias("shard")
+        return (
+            self.segments.select(shard, "segment", "words")
+            .unionByName(questions.select("shard", "askers", "keys"), allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.asc_nulls_last("segment"))
+            .mapInArrow(answer, "asker long, key long, level long")
+        )
+
+
+def capacity(max_bytes: int) -> int:
+    """The insertions that the largest filter within this size has room for."""
+    segments = max_bytes // _SEGMENT_BYTES
+    return ((segments - 1) | 1) * _SEGMENT_INSERTIONS if segments else 0
 
 
 def build_filter(
@@ -58,20 +105,51 @@ def build_filter(
 
     The filter never outgrows ``max_bytes``. Overfilled, it gives more false positives.
     """
-    wanted = min(insertions * BITS_PER_INSERTION // 8, max_bytes - _SEGMENT_BYTES)
-    count = max(wanted, 0) // _SEGMENT_BYTES + 1
-    segment = (F.shiftrightunsigned("key", 1) % count).alias("segment")
-    built = (
-        entries.select("key", "level", segment)
-        .groupBy("segment")
-        .applyInArrow(_build_segment, "segment long, words binary")
-    )
+    count = _segment_count(min(insertions, capacity(max_bytes)))
     table = np.zeros((count, _SEGMENT_WORDS), np.uint64)
-    for row in built.collect():
+    for row in _segments(entries, count).collect():
         table[row.segment] = np.frombuffer(row.words, np.uint64)
     return LevelFilter(entries.sparkSession.sparkContext.broadcast(table), top_level)
 
 
+def build_sharded_filter(
+    entries: DataFrame, insertions: int, top_level: int, shard_bytes: int
+) -> ShardedFilter:
+    """The same filter at its full size, whatever that is, in shards of about ``shard_bytes``."""
+    count = _segment_count(insertions)
+    sharding = Sharding(count, max(shard_bytes // _SEGMENT_BYTES, 1))
+    return ShardedFilter(stored(_segments(entries, count), "filter"), sharding, top_level)
+
+
+def _segment_count(insertions: int) -> int:
+    """An odd number, or keys that end in zero bits would crowd into a few of the segments."""
+    return -(-insertions // _SEGMENT_INSERTIONS) | 1
+
+
+def _segments(entries: DataFrame, count: int) -> DataFrame:
+    segment = (F.shiftrightunsigned("key", 1) % count).alias("segment")
+    by_segment = entries.select("key", "level", segment).groupBy("segment")
+    return by_segment.applyInArrow(_build_segment, "segment long, words binary")
+
+
+def _segment_of(keys: np.ndarray, count: int) -> np.ndarray:
+    return (keys >> 1).view(np.int64) % count
+
+
+def _probe(table: np.ndarray, rows: np.ndarray, keys: np.ndarray, top_level: int) -> np.ndarray:
+    """Each key's level in the segment that is its row of the table."""
+    words, hashed, base = table.reshape(-1), mix(keys), rows * _SEGMENT_WORDS
+    levels, rising = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for level in range(1, top_level + 1):
+        one, one_bits, other, other_bits = _bits(hashed, _MULTIPLIERS[level])
+        missing = one_bits & ~words.take(base + one)
+        missing |= other_bits & ~words.take(base + other)
+        found = np.flatnonzero(missing == 0)
+        rising, hashed, base = rising.take(found), hashed.take(found), base.take(found)
+        levels[rising] = level
+    return levels
+
+
 def _build_segment(entries: pa.Table) -> pa.Table:
     tops = entries["level"].to_numpy().astype(np.int64)
     hashed = np.repeat(mix(entries["key"].to_numpy().view(np.uint64)), tops)

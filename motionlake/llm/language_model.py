@@ -2,6 +2,7 @@
 
 Spark counts the n-grams of all training texts exactly. Their quantised counts go into a filter that
 is broadcast, and each task reads them back by repeated membership probes, so scoring needs no join.
+Of a model that outgrows a broadcast, the rarest entries are probed in further shards of the filter.
 
 The model is interpolated absolute discounting with a discount of one, on add-half unigrams::
 
@@ -24,13 +25,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlake.llm.bloom import BITS_PER_INSERTION, LevelFilter, build_filter
+from motionlake.llm.bloom import (
+    LevelFilter,
+    ShardedFilter,
+    build_filter,
+    build_sharded_filter,
+    capacity,
+)
 from motionlake.llm.frames import attach, spare_name, stored, with_fields
 from motionlake.llm.tokens import (
     GOLDEN,
     as_lists,
     bounds_of,
     mix,
+    owners,
     sliced_batches,
     slices,
     split_words,
@@ -80,18 +88,23 @@ def count_ngrams(docs: DataFrame, order: int = 2, bucket_bytes: int = 8 * 2**20)
 
 
 def with_model_scores(
-    docs: DataFrame, counts: NgramCounts, weight: float = 0.5, max_filter_bytes: int = 128 * 2**20
+    docs: DataFrame,
+    counts: NgramCounts,
+    weight: float = 0.5,
+    max_filter_bytes: int = 128 * 2**20,
+    shard_bytes: int = 2**20,
 ) -> DataFrame:
     """Add or replace ``score``, the log10 probability of each row's whole ``text``.
 
-    ``weight``, below 1, is the trust in a longer context. The filter holds the most frequent
-    entries that fit into ``max_filter_bytes``. Any others reach the texts that need them through a
-    join, so the model is the same at every size. Without training texts all scores are 0.
+    ``weight``, below 1, is the trust in a longer context. The broadcast filter holds the most
+    frequent entries that fit into ``max_filter_bytes``, and any others lie in shards of
+    ``shard_bytes``. At any size every count comes from probes, and none is read too low. Without
+    training texts all scores are 0, and an empty table stays empty.
     """
     entries = _entries(counts)
     sizes = sorted(entries.groupBy("level").count().collect(), reverse=True)
     top_level = sizes[0]["level"] if sizes else 0
-    room = max_filter_bytes * 8 // BITS_PER_INSERTION
+    room = capacity(max_filter_bytes)
     filled = [n for n in accumulate(level * count for level, count in sizes) if n <= room]
     left_out = sizes[len(filled)]["level"] if len(filled) < len(sizes) else 0
     fitting = entries.where(F.col("level") > left_out)
@@ -99,8 +112,10 @@ def with_model_scores(
 
     order, mass, extra = counts.order, counts.unigram_mass, spare_name("entries")
     if left_out:
-        rest = _entries_per_text(docs, entries.where(F.col("level") <= left_out), bloom, order)
-        docs = attach(docs, F.xxhash64("text"), rest, extra)
+        rare = entries.where(F.col("level") <= left_out)
+        insertions = sum(level * count for level, count in sizes[len(filled) :])
+        rest = build_sharded_filter(rare, insertions, left_out, shard_bytes)
+        docs = attach(docs, F.xxhash64("text"), _levels_per_text(docs, rest, bloom, order), extra)
     else:
         docs = docs.withColumn(extra, F.lit(None).cast("array<struct<key: long, level: int>>"))
 
@@ -216,12 +231,16 @@ def _batch_counts(
             counts = np.bincount(grams.codes, minlength=len(grams.word))
             real = np.flatnonzero(counts > 0 if grams.prefix is None else grams.prefix >= 0)
             bucket = (mix(grams.keys()[real]) >> 1).view(np.int64) % buckets
-            by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            real, bucket = real[by_bucket], bucket[by_bucket]
-            firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-            bounds = np.append(firsts, len(real))
-            lists = [as_lists(part[real], bounds) for part in (grams.context, grams.word, counts)]
-            yield pa.record_batch([bucket[firsts], *lists], names=["bucket", *_COUNT_COLUMNS])
+            lists = _by_bucket(bucket, grams.context[real], grams.word[real], counts[real])
+            yield pa.record_batch(lists, names=["bucket", *_COUNT_COLUMNS])
+
+
+def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> list:
+    """The distinct buckets, and of each column one list per bucket."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    bounds = np.append(firsts, len(order))
+    return [bucket[order[firsts]], *(as_lists(column[order], bounds) for column in columns)]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,26 +272,33 @@ def _entries(counts: NgramCounts) -> DataFrame:
     )
 
 
-def _entries_per_text(
-    docs: DataFrame, entries: DataFrame, bloom: LevelFilter, order: int
+def _levels_per_text(
+    docs: DataFrame, rest: ShardedFilter, bloom: LevelFilter, order: int
 ) -> DataFrame:
-    """By the hash of each text, those of the entries that it needs and the filter lacks."""
+    """By the hash of each text, the levels that it needs from the shards.
+
+    All entries of the broadcast filter are above the shards' levels. So a key that reads no higher
+    there is asked for, also if a false positive gave it some level.
+    """
+    sharding, top_level = rest.sharding, rest.top_level
 
-    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             orders, bounds = _ngrams(batch["text"], order)
-            text_keys = np.repeat(batch["text_key"].to_numpy(), np.diff(bounds))
+            text_keys, text_of_token = batch["text_key"].to_numpy(), owners(bounds)
             wanted = [(grams.keys(), grams.codes) for grams in orders]
-            wanted += [(_key(grams.context, 0), grams.codes) for grams in orders[1:]]
+            wanted += [(_key(grams.as_contexts(), 0), grams.codes) for grams in orders[:-1]]
             for keys, codes in wanted:
-                absent = ~bloom.holds(keys)[codes]
-                columns = {"text_key": text_keys[absent], "key": keys[codes[absent]].view(np.int64)}
-                yield pa.record_batch(columns)
+                unsure = (bloom.levels(keys, top_level + 1) <= top_level)[codes]
+                pairs = pd.unique(text_of_token[unsure] << 32 | codes[unsure])
+                asked = keys[pairs & 0xFFFFFFFF]
+                lists = _by_bucket(sharding.shard_of(asked), text_keys[pairs >> 32], asked)
+                yield pa.record_batch(lists, names=["shard", "askers", "keys"])
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    needed = texts.mapInArrow(lacking, "text_key long, key long").distinct().join(entries, "key")
-    gathered = needed.groupBy("text_key").agg(F.collect_list(F.struct("key", "level")))
-    return stored(gathered.toDF("key", "value"), "rare-entries")
+    asked = texts.mapInArrow(questions, "shard long, askers array<long>, keys array<long>")
+    found = F.collect_set(F.struct("key", F.col("level").cast("int").alias("level")))
+    return stored(rest.levels(asked).groupBy("asker").agg(found).toDF("key", "value"), "levels")
 
 
 def _log_probabilities(
@@ -287,7 +313,7 @@ def _log_probabilities(
     def count(keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
         keys, found = keys[possible], np.zeros(len(keys))
         joined = extra_levels[pd.Index(extra_keys).get_indexer(keys)] if len(extra_keys) else 0
-        found[possible] = typical[np.where(joined > 0, joined, bloom.levels(keys))]
+        found[possible] = typical[np.maximum(joined, bloom.levels(keys))]
         return found
 
     orders, bounds = _ngrams(texts, order)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlake.llm import queries
-from motionlake.llm.bloom import build_filter
+from motionlake.llm.bloom import build_filter, build_sharded_filter
 from motionlake.llm.language_model import count_ngrams, with_model_scores, with_unigram_scores
 from tests.llm.corpora import ODD_ROWS, ascii_lower, prose, words
 
@@ -81,6 +81,36 @@ def test_scores_are_near_those_from_exact_counts_and_need_no_room_in_the_filter(
             assert row.score == pytest.approx(exact(row.text), rel=0.06)
 
 
+def test_a_large_vocabulary_scores_alike_however_little_of_its_filter_is_broadcast(as_docs):
+    rng = random.Random(3)
+    # Every text comes three times, so that all its bigrams have an entry.
+    texts = [f"{prose(rng, 2, 10**6)} {prose(rng, 4, 1500)}" for _ in range(8000)]
+    counts, docs = count_ngrams(as_docs([*enumerate(texts * 3)])), as_docs([*enumerate(texts)])
+
+    def scores(**sizes):
+        scored = with_model_scores(docs, counts, **sizes).orderBy("doc_id").collect()
+        return np.array([row.score for row in scored])
+
+    whole = scores()
+    for max_filter_bytes in (64_000, 0):
+        sharded = scores(max_filter_bytes=max_filter_bytes, shard_bytes=2**16)
+        # A count read as too low would cost a power of ten or more, a false positive far less.
+        assert (sharded == whole).mean() > 0.9 and abs(sharded - whole).max() < 0.7
+
+
+def test_shards_of_a_filter_answer_exactly_as_the_whole_filter_does(as_docs):
+    rng = np.random.default_rng(2)
+    keys, levels = rng.integers(-(2**63), 2**63, 60_000), rng.integers(1, 6, 30_000)
+    entries = as_docs(list(zip(keys.tolist(), levels.tolist())), "key long, level int")
+    whole = build_filter(entries, int(levels.sum()), 5, 2**20).levels(keys.view(np.uint64))
+    sharded = build_sharded_filter(entries, int(levels.sum()), 5, shard_bytes=2**16)
+    shards = sharded.sharding.shard_of(keys.view(np.uint64))
+    lots = [(n, np.flatnonzero(shards == n).tolist(), keys[shards == n].tolist()) for n in range(4)]
+    answers = sharded.levels(as_docs(lots, "shard long, askers array<long>, keys array<long>"))
+    found = {row.asker: row.level for row in answers.collect()}
+    assert [found.get(asker, 0) for asker in range(len(keys))] == whole.tolist()
+
+
 def test_longer_contexts_help_where_they_matter(as_docs):
     docs = as_docs([(number, "a x b c x d " * 5) for number in range(20)])
     scores = [with_model_scores(docs, count_ngrams(docs, n)).first().score for n in (1, 2, 3)]
