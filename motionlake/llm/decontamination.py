@@ -1,34 +1,26 @@
 """Finding test items in training texts, also where they were edited or reworded in part.
 
-The n-grams of the items are the seeds. A text that shares enough seeds with an item is aligned
-with it word by word (Smith and Waterman, 1981), and the alignment decides. Words are compared
-without case and punctuation.
+Rare n-grams of the items are the seeds. Where a text has two of an item's near one diagonal, or one
+decisive run, the passage around them is aligned with the item word by word (Smith and Waterman,
+1981), and the alignment decides. Words are compared without case and punctuation.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from motionlake.llm.bloom import LevelFilter, build_filter
 from motionlake.llm.frames import attach, sized, spare_name, stored, with_fields
-from motionlake.llm.tokens import Words, ngram_sets, owners, sliced_batches, slices, split_words
+from motionlake.llm.seeds import Rarity, item_seeds, plain_words, seed_hits
+from motionlake.llm.tokens import as_lists, slices
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-_FILTER_BYTES = 64 * 2**20
-_VERDICT = pa.struct(
-    {
-        "contaminated": pa.bool_(),
-        "item_id": pa.int64(),
-        "similarity": pa.float64(),
-        "first_word": pa.int64(),
-        "end_word": pa.int64(),
-    }
-)
+# Seeds count together if the item would begin within the same so many words of the text.
+_BAND = 32
+_LEAK = pa.struct({"similarity": pa.float64(), "first_word": pa.int64(), "end_word": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -36,19 +28,21 @@ class LeakRule:
     """When a text holds an item. An alignment's length is its score in matching words.
 
     It must be ``min_similarity`` of the item or ``long_passage`` words long, and in any case
-    ``min_words``: shorter items cannot be told from chance, and match nothing.
+    ``min_words``. A shorter item must be there word for word. One of only one or two words, such as
+    "Yes.", is part of any prose, and so matches just the texts that have no other word.
 
-    Every n-gram of ``seed_words`` in an item is a seed, however many texts hold it: a common one
-    may be a passage that has leaked often. A text is aligned if it has ``seed_share`` of an item's
-    seeds; two at least are asked for, and never over ``enough_seeds``.
+    A verbatim passage of that length is always found. An edited one is found if two of its triples
+    of words have the ``rarity``.
     """
 
     min_similarity: float = 0.5
     long_passage: int = 20
     min_words: int = 6
-    seed_words: int = 3
-    seed_share: float = 0.1
-    enough_seeds: int = 6
+    rarity: Rarity = Rarity()
+
+    def enough(self, item_words: int) -> float:
+        wanted = max(self.min_words, min(self.long_passage, self.min_similarity * item_words))
+        return min(wanted, item_words)
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -56,21 +50,28 @@ def with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 
     ``item_id`` names it, ``similarity`` is 1 for an exact copy, and ``first_word`` to before
     ``end_word`` is its place among the text's words that have a letter or digit. Ties go to the
-    least id. Each row is judged by its own text alone; null and empty texts are clean. ``items``
-    has ``item_id`` and ``text``; null and repeated items do no harm, and none means no leaks.
+    least id, then to the first place. Each row is judged by its own whole text alone, however long;
+    null and empty texts are clean, and an empty table stays empty. ``items`` has ``item_id`` and
+    ``text``; null and repeated items do no harm, and none means no leaks.
     """
-    name = spare_name("items")
-    suspects = attach(docs, F.xxhash64("text"), _candidates(docs, items, rule), name)
-
-    @F.arrow_udf(
-        "contaminated boolean, item_id long, similarity double, first_word long, end_word long"
-    )
-    def judge(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-        parts = (_judge(texts[part], candidates[part], rule) for part in slices(texts))
-        return pa.array([verdict for verdicts in parts for verdict in verdicts], _VERDICT)
 
-    verdict = judge(F.when(F.col(name).isNotNull(), F.col("text")), name)
-    return with_fields(suspects, verdict, _VERDICT.names).drop(name)
+    @F.arrow_udf(from_arrow_type(_LEAK))
+    def align(item_words: pa.Array, passages: pa.Array, starts: pa.Array) -> pa.Array:
+        found = [
+            _leak(item.values.to_numpy(), passage.values.to_numpy(), start, rule)
+            for item, passage, start in zip(item_words, passages, starts.to_pylist())
+        ]
+        return pa.array(found, _LEAK)
+
+    # Otherwise Spark aligns once for the filter below and once more for the result.
+    leak = align.asNondeterministic()("words", "passage", "start").alias("leak")
+    aligned = candidate_passages(docs, items, rule).select("key", "item_id", leak)
+    leaks = aligned.select("key", "item_id", "leak.*").where("similarity IS NOT NULL")
+    best = F.min(F.struct(-F.col("similarity"), "item_id", *_LEAK.names)).alias("value")
+    name = spare_name("leak")
+    judged = attach(docs, F.xxhash64("text"), stored(leaks.groupBy("key").agg(best), "leaks"), name)
+    judged = judged.withColumn("contaminated", F.isnotnull(name))
+    return with_fields(judged, F.col(name), ["item_id", *_LEAK.names]).drop(name)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -97,64 +98,52 @@ def local_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _plain_words(texts: pa.Array) -> Words:
-    words = split_words(texts)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", "")
-    return words.respelled(bare)
+def candidate_passages(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """What is to be aligned: the hashed words of a ``passage``, which is at ``start`` in the text
+    with the hash ``key``, beside an ``item_id`` and that item's ``words``.
+    """
+    items = items.groupBy("text").agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+    items = items.select(F.xxhash64("text").alias("item"), "item_id", _word_hashes())
+    items = stored(items.withColumn("length", F.size("words")), "items")
+    seeds = item_seeds(items, rule.rarity, rule.enough)
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    hits = stored(seed_hits(texts, items, seeds).distinct(), "seed-hits")
+
+    band = F.floor((F.col("place") - F.col("item_place")) / _BAND) * _BAND
+    # Gaps move an alignment off its diagonal, so there is an item's length to spare on both sides.
+    start = F.greatest(F.col("band") - F.col("length"), F.lit(0))
+    size = F.col("band") + _BAND + 2 * F.col("length") - start
+    windows = (
+        hits.join(sized(seeds), "seed")
+        .groupBy("key", "item", "length", band.alias("band"))
+        .agg(((F.min("seed") < F.max("seed")) | (F.max("run") > 0)).alias("promising"))
+        .where("promising")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("item", start.alias("start"), size.alias("size"))))
+        .toDF("key", "windows")
+    )
 
+    def cut(window: Column) -> Column:
+        return window.withField("passage", F.slice("words", window["start"] + 1, window["size"]))
 
-def _grams(texts: DataFrame, n: int, wanted: LevelFilter | None = None) -> DataFrame:
-    """The distinct n-grams of each ``text`` beside its ``key``; with a filter, those it holds."""
+    suspects = texts.join(sized(stored(windows, "windows")), "key").dropDuplicates(["key"])
+    passages = suspects.select("key", "windows", _word_hashes())
+    passages = passages.select("key", F.inline(F.transform("windows", cut)))
+    return passages.join(sized(items), "item").select("key", "start", "passage", "item_id", "words")
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            grams, bounds = ngram_sets(_plain_words(batch["text"]), n)
-            found = np.ones(len(grams), bool) if wanted is None else wanted.holds(grams)
-            keys = batch["key"].to_numpy()[owners(bounds)[found]]
-            yield pa.record_batch({"key": keys, "gram": grams[found].view(np.int64)})
 
-    return texts.select("key", "text").mapInArrow(find, "key long, gram long")
+def _word_hashes() -> Column:
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        parts = (plain_words(texts[part]) for part in slices(texts))
+        return pa.concat_arrays([as_lists(words.hashes(), words.bounds) for words in parts])
 
+    return hashes("text").alias("words")
 
-def _candidates(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """By the hash of a text (``key``), the items to align it with (``value``)."""
-    items = items.groupBy("text").agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-    items = stored(items.withColumn("key", F.xxhash64("text")), "items")
-    item_grams = stored(_grams(items, rule.seed_words), "item-grams")
-    # The filter keeps nearly all of the corpus's n-grams out of the shuffle; the join is exact.
-    entries = item_grams.select(F.col("gram").alias("key"), F.lit(1).alias("level")).distinct()
-    wanted = build_filter(entries, 2 * item_grams.count(), 1, _FILTER_BYTES)
-    texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    hits = stored(_grams(texts, rule.seed_words, wanted).distinct(), "gram-hits")
 
-    total = F.count("*").over(Window.partitionBy("key"))
-    needed = F.least(
-        F.greatest(F.ceil(total * rule.seed_share), F.lit(2)), F.lit(rule.enough_seeds), total
-    )
-    seeds = item_grams.select("gram", F.col("key").alias("item"), needed.alias("needed"))
-    pairs = (
-        hits.join(sized(stored(seeds, "seeds")), "gram")
-        .groupBy("key", "item", "needed")
-        .count()
-        .where("count >= needed")
-        .join(sized(items.withColumnRenamed("key", "item")), "item")
-    )
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "text")))
-    return stored(pairs.groupBy("key").agg(listed.alias("value")), "suspects")
-
-
-def _judge(texts: pa.Array, candidates: pa.Array, rule: LeakRule) -> list[tuple]:
-    items = candidates.flatten()
-    holder = np.repeat(np.arange(len(texts)), candidates.value_lengths().fill_null(0).to_numpy())
-    words, item_words = _plain_words(texts), _plain_words(items.field("text"))
-    text_tokens = np.split(words.hashes(), words.bounds[1:-1])
-    item_tokens = np.split(item_words.hashes(), item_words.bounds[1:-1])
-
-    verdicts = [(False, None, None, None, None)] * len(texts)
-    for row, item_id, item in zip(holder.tolist(), items.field("item_id").to_pylist(), item_tokens):
-        score, end = local_alignment(item, text_tokens[row])
-        enough = max(rule.min_words, min(rule.long_passage, rule.min_similarity * len(item)))
-        if score >= MATCH * enough and score / (MATCH * len(item)) > (verdicts[row][2] or 0):
-            _, length = local_alignment(item[::-1], text_tokens[row][:end][::-1])
-            verdicts[row] = (True, item_id, score / (MATCH * len(item)), end - length, end)
-    return verdicts
+def _leak(item: np.ndarray, passage: np.ndarray, start: int, rule: LeakRule) -> tuple:
+    score, end = local_alignment(item, passage)
+    if score < MATCH * rule.enough(len(item)):
+        return None, None, None
+    _, length = local_alignment(item[::-1], passage[:end][::-1])
+    return score / (MATCH * len(item)), start + end - length, start + end

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -6,7 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from motionlake.llm import queries
-from motionlake.llm.decontamination import drop_leaks, local_alignment, with_leaks
+from motionlake.llm.decontamination import (
+    MATCH,
+    LeakRule,
+    candidate_passages,
+    drop_leaks,
+    local_alignment,
+    with_leaks,
+)
 from tests.llm.corpora import ODD_ROWS, edited, prose
 
 ITEM = "item_id long, text string"
@@ -74,6 +82,79 @@ def test_parts_of_an_item_are_found_however_many_texts_hold_them(as_docs):
     assert {row.doc_id for row in drop_leaks(docs, benchmark).collect()} == set(range(2, 900, 3))
 
 
+def test_a_phrase_that_all_items_share_pairs_no_text_with_all_of_them(as_docs):
+    # Made up for the test: a stock question, and a stock instruction of twenty words.
+    rng, question = random.Random(9), "which of the following is the best answer"
+    instruction = " ".join(f"rule{number}" for number in range(20))
+    items = [(n, f"{instruction} {question} {prose(rng, 30 + (n != 7))}") for n in range(300)]
+    rows = [(n, f"{prose(rng, 40)} {question} {prose(rng, 40)}") for n in range(300)]
+    benchmark = as_docs(items, ITEM)
+    assert candidate_passages(as_docs(rows), benchmark).count() < len(rows) / 2
+
+    rows += [(n, f"{prose(rng, 40)} {instruction}") for n in range(300, 400)] + [(400, items[5][1])]
+    assert candidate_passages(as_docs(rows), benchmark).count() < len(rows)
+    found = with_leaks(as_docs(rows), benchmark).where("contaminated").collect()
+    leaks = dict.fromkeys(range(300, 400), 7) | {400: 5}
+    assert {row.doc_id: row.item_id for row in found} == leaks
+
+
+def test_short_items_match_whole(as_docs):
+    # Made up for the test.
+    items = ["Who painted the Blue Kettle?", "Name the river.", "Yes, twice."]
+    texts = [
+        "And who painted the blue kettle, then?",
+        "Please name the river",
+        "YES twice",
+        "Who painted the red Kettle?",
+        "She said yes twice.",
+        "Name the",
+    ]
+    found = with_leaks(as_docs([*enumerate(texts)]), as_docs([*enumerate(items)], ITEM)).collect()
+    assert {row.doc_id: row.item_id for row in found if row.contaminated} == {0: 0, 1: 1, 2: 2}
+
+
+def test_recall_against_aligning_all_pairs_for_random_and_periodic_edits(as_docs):
+    rng, vocabulary = random.Random(10), [f"w{rank}" for rank in range(1, 20_000)]
+    weights = np.cumsum(1 / np.arange(1, 20_000)).tolist()
+
+    def natural(count: int) -> list[str]:
+        return rng.choices(vocabulary, cum_weights=weights, k=count)
+
+    def every(period: int, change):
+        return lambda item: [
+            new for at, old in enumerate(item, 1) for new in ([old] if at % period else change(old))
+        ]
+
+    def at_random(item: list[str]) -> list[str]:
+        return edited(rng, " ".join(item), rng.randint(1, len(item) * 2 // 5)).split()
+
+    edits = {
+        "random": at_random,
+        "second changed": every(2, lambda word: ["other"]),
+        "third changed": every(3, lambda word: ["other"]),
+        "third dropped": every(3, lambda word: []),
+        "padded": every(2, lambda word: [word, "other"]),
+    }
+    items = [natural(length) for length in (8, 12, 12, 30, 60, 100) * 5]
+    copies = [(name, edit(item)) for name, edit in edits.items() for item in items]
+    copies += [("random", edits["random"](item)) for item in items * 3]
+    texts = [natural(rng.randrange(70)) + copy + natural(9) for _, copy in copies]
+    hashed = [[np.array(list(map(hash, words))) for words in side] for side in (items, texts)]
+    leaks = {
+        number
+        for number, text in enumerate(hashed[1])
+        if any(local_alignment(a, text)[0] >= MATCH * LeakRule().enough(len(a)) for a in hashed[0])
+    }
+
+    docs, benchmark = ([*enumerate(map(" ".join, side))] for side in (texts, items))
+    judged = with_leaks(as_docs(docs), as_docs(benchmark, ITEM))
+    found = {row.doc_id for row in judged.where("contaminated").collect()}
+    wanted, caught = (Counter(copies[number][0] for number in some) for some in (leaks, found))
+    assert found <= leaks and wanted.keys() == edits.keys()
+    assert all(caught[name] >= 0.9 * wanted[name] for name in edits), (caught, wanted)
+    assert len(found) >= 0.97 * len(leaks)
+
+
 def test_recorded_leaks_are_the_documents_that_hold_an_item(spark, recorded_dir, recorded_docs):
     items = [row.text for row in spark.read.parquet(f"{recorded_dir}/benchmark.parquet").collect()]
     verbatim = {doc.doc_id for doc in recorded_docs if any(item in doc.text for item in items)}
