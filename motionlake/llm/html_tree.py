@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Iterable, Mapping
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -17,6 +17,8 @@ _BLOCKS = _PROSE | frozenset(
     " hgroup hr html main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg".split())
+_KEPT_ANYWHERE = _PROSE | {"article"}
+_TELLING = frozenset("article form h1 p".split())
 # The open elements that a start tag ends.
 _ENDS = {
     "li": ("li",),
@@ -33,35 +35,48 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMES = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# The elements that names can mark as furniture: boxes, but no headings, cells or inline markup.
+_BOXES = frozenset("center details div dl figure ol p section table ul".split())
 # Words with which classes, ids and roles commonly mark what surrounds an article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|adsense|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|dialog|footer|gdpr|header|masthead|menu|modal|nav(?:bar|igation)?"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social"
-    r"|sponsor(?:ed)?|subscribe|toolbar|widgets?)(?![a-z])"
+_FURNITURE_WORDS = frozenset(
+    "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead"
+    " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
+    " share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
+)
+# Words that such names are compounded with, and that say only where or in what form.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container global inner left links list main outer"
+    " page panel posts primary right secondary section signup site slot top unit wrapper".split()
 )
 _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _QUOTED = re.compile(r"""\b(?!style)\w+\s*=\s*(?:"[^"]*"|'[^']*')""", re.IGNORECASE)
 
 
 class Element:
-    """An element holds the page's pieces of text from ``start`` to before ``end``."""
+    """An element holds the page's pieces of text from ``start`` to before ``end``.
+
+    A box that is named like furniture has a ``slot``, the hash of its tag and that name.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int):
-        names = " ".join(_NAMES.findall(attributes)).lower() if attributes else ""
+        names = _NAMES.findall(attributes.lower()) if attributes else []
         self.tag, self.parent, self.start, self.end = tag, parent, start, start
         self.article = self if tag == "article" else parent and parent.article
         self.main = self if tag == "main" else parent and parent.main
         self.prose = bool(self.article) or (tag in _PROSE and not names)
-        self.furniture = _is_furniture(tag, attributes, names, self.article is not None)
-        self.in_furniture = self.furniture or bool(parent and parent.in_furniture)
-        # A heading in a landmark names the site or a side box. Forms may wrap a whole page.
-        around_article = tag == "form" or (tag == "header" and bool(self.article or self.main))
-        landmark = tag in _FURNITURE and not around_article
-        self.in_landmark = landmark or bool(parent and parent.in_landmark)
+        self.furniture = _is_furniture(tag, attributes, bool(self.article or self.main))
+        suspect = _furniture_names(names) if names and tag in _BOXES else {}
+        self.slot = _digest([tag, *suspect.values()]) if suspect else None
+        # Ids are often made from headings, while classes and roles are the template's choice.
+        self.styled = bool(suspect.keys() - {"id"})
+        # Forms may wrap a whole page.
+        aside = self.furniture and tag != "form"
+        self.aside = aside or bool(parent and parent.aside)
+        self.doubted = bool(suspect) or bool(parent and parent.doubted)
         self.chars = self.link_chars = self.links = self.digest = 0
-        self.content = [tag]
+        self.content, self.held_tags = [tag], set()
 
 
 class Page:
@@ -89,36 +104,40 @@ class Page:
         self._close_from(1)
 
     def subtrees(self) -> set[int]:
-        """The hashes of the blocks with text. They cover tags and text, but no attributes."""
-        return {element.digest for element in self.elements if element.tag in _BLOCKS}
+        """The hashes of the blocks with text, which cover tags and text, and the page's slots."""
+        blocks = [element for element in self.elements if element.tag in _BLOCKS]
+        return {block.digest for block in blocks} | {block.slot for block in blocks if block.slot}
 
-    def main_text(self, is_template: Callable[[Element], bool]) -> tuple[str, int]:
-        """The article's blocks, one to a line, and how many subtrees went as template.
+    def main_text(self, template: Mapping[int, bool]) -> tuple[str, int]:
+        """The article's blocks, one to a line, and how many subtrees went as the site's template.
 
-        Recurrence cannot expose what changes from page to page, such as adverts and comments, nor
-        anything on a site with few pages. Those go by their tags, names and density of links.
-        Where no ``article`` or ``main`` element bounds the article, every other block stays.
+        ``template`` has the hashes that recur, and whether often enough to go from prose too.
+        Recurrence cannot expose what changes from page to page, nor anything on a site with few
+        pages. So landmarks, hidden elements and lists of links go too, and boxes named like
+        furniture if a second sign agrees. All other prose stays, wherever it is.
         """
-        anchor, spared = self._anchor(), set()
+        anchor, around = self._anchor(), set()
+        story = anchor and (anchor.article or anchor.main)
         ancestor = anchor
         while ancestor:
-            spared.add(ancestor)
+            around.add(ancestor)
             ancestor = ancestor.parent
 
         pieces, templates, deleted_from = list(self.pieces), 0, len(self.pieces)
+        if story and (anchor.tag == "h1" or not self._is_minor(story)):
+            pieces = self._without_loose_text(story)
         # Elements are listed as they end, so backwards a subtree comes before those inside it.
         for element in reversed(self.elements):
-            if element in spared or element.start >= deleted_from:
+            if element.start >= deleted_from:
                 continue
-            recurs = element.tag in _BLOCKS and is_template(element)
-            menu = element.links > 1 and element.link_chars > 0.8 * element.chars
-            if recurs or element.furniture or (menu and not element.article):
+            is_prose = element.prose or element in around
+            recurs = element.digest in template and (template[element.digest] or not is_prose)
+            if recurs or (element not in around and self._surrounds(element, story, template)):
                 pieces[element.start : element.end] = [""] * (element.end - element.start)
                 templates, deleted_from = templates + recurs, element.start
 
-        root = anchor and (anchor.article or anchor.main)
         blocks, block = [], []
-        for piece in [*(pieces[root.start : root.end] if root else pieces), None]:
+        for piece in [*pieces, None]:
             if piece is not None:
                 block.append(piece)
             elif block:
@@ -127,22 +146,48 @@ class Page:
         return "\n".join(filter(None, blocks)), templates
 
     def _anchor(self) -> Element | None:
-        """The element that most surely belongs to the article. What encloses it is no furniture."""
+        """The element that most surely belongs to the article; of equals, the first to end."""
 
         def rank(element: Element) -> tuple:
             region = element.article or element.main
-            titled = element.tag == "h1"
-            clear = not (region or element).in_furniture
-            return bool(region) and (titled or clear), clear, titled, (region or element).chars
+            return not element.doubted, element.tag == "h1", bool(region), (region or element).chars
 
         marks = [
             element
             for element in self.elements
-            if element.tag == "main"
-            or (element.tag == "article" and not element.in_furniture)
-            or (element.tag == "h1" and not element.in_landmark)
+            if element.tag in ("h1", "main") or (element.tag == "article" and not element.doubted)
         ]
-        return max(marks, key=rank, default=None)
+        return max((mark for mark in marks if not mark.aside), key=rank, default=None)
+
+    def _without_loose_text(self, story: Element) -> list[str | None]:
+        """Where markup bounds the story, text beyond it counts only if marked as prose."""
+        pieces = [piece and "" for piece in self.pieces]
+        kept_from = len(pieces)
+        for element in reversed(self.elements):
+            if element.start < kept_from and (element is story or element.tag in _KEPT_ANYWHERE):
+                pieces[element.start : element.end] = self.pieces[element.start : element.end]
+                kept_from = element.start
+        return pieces
+
+    def _surrounds(self, element: Element, story: Element | None, template: Mapping) -> bool:
+        """Whether markup shows that the element is no part of the article."""
+        if element.furniture:
+            is_title_and_lead = {"h1", "p"} <= element.held_tags and not element.links
+            return not (element.tag == "header" and is_title_and_lead)
+        in_story = bool(story) and story.start <= element.start and element.end <= story.end
+        link_share = element.link_chars / element.chars
+        if element.links > 1 and link_share > 0.8 and not (in_story and element.article):
+            return True
+        return bool(element.slot) and (
+            element.slot in template
+            or link_share > 0.3
+            or bool(story and not in_story)
+            or not element.held_tags.isdisjoint(("article", "form"))
+            or (element.styled and self._is_minor(element))
+        )
+
+    def _is_minor(self, element: Element) -> bool:
+        return element.chars < self._open[0].chars / 2
 
     def _text(self, raw: str) -> None:
         text = unescape(raw) if "&" in raw else raw
@@ -184,24 +229,37 @@ class Page:
                 continue
             if element.tag == "a":
                 element.links, element.link_chars = 1, element.chars
-            content = "\0".join(element.content).encode(errors="replace")
-            element.digest = xxh3_64_intdigest(content) >> 1
+            element.digest = _digest(element.content)
             self.elements.append(element)
             parent = element.parent
             parent.content.append(str(element.digest))
             parent.chars += element.chars
             parent.links += element.links
             parent.link_chars += element.link_chars
+            parent.held_tags |= element.held_tags
+            if element.tag in _TELLING:
+                parent.held_tags.add(element.tag)
 
 
-def _is_furniture(tag: str, attributes: str, names: str, in_article: bool) -> bool:
+def _digest(parts: Iterable[str]) -> int:
+    return xxh3_64_intdigest("\0".join(parts).encode(errors="replace")) >> 1
+
+
+def _is_furniture(tag: str, attributes: str, in_region: bool) -> bool:
     if tag in ("html", "body"):
         return False
     if attributes and _HIDDEN.search(_QUOTED.sub("", attributes)):
         return True
-    # The titles of an article and of its sections are often called headers.
-    if tag in _HEADINGS or (tag == "header" and in_article):
-        names = names.replace("header", "")
-    elif tag in _FURNITURE:
-        return True
-    return bool(names and _FURNITURE_NAME.search(names))
+    # Within an article, headers hold its titles.
+    return tag in _FURNITURE and not (tag == "header" and in_region)
+
+
+def _furniture_names(names: list[tuple[str, str]]) -> dict[str, str]:
+    """By attribute, a name that says furniture and nothing else, as "has-sidebar" does not."""
+    found = {}
+    for attribute, value in names:
+        for name in value.split():
+            words = set(re.findall("[a-z]+", name)) - _LAYOUT_WORDS
+            if words and words <= _FURNITURE_WORDS:
+                found[attribute] = " ".join(sorted(words))
+    return found

@@ -7,14 +7,13 @@ host, and the subtrees that recur on many pages of such a group are deleted from
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from motionlake.llm.frames import attach, sized, spare_name, stored, with_fields
-from motionlake.llm.html_tree import Element, Page
+from motionlake.llm.html_tree import Page
 from motionlake.llm.tokens import sliced_batches
 
 # No subtree hashes to this, so it can count a group's pages in the same aggregation.
@@ -26,7 +25,8 @@ _TAG_AND_CLASS = r"""(?is)^<(\w+)(?:.*?\sclass\s*=\s*("[^"]*"|'[^']*'|\S+))?.*""
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is a group's template if ``pages`` of it have it, and ``share`` of them all.
+    """A subtree is a group's template if ``pages`` of it have it, and ``share`` of them all;
+    or if ``many_pages`` do, however large the group is.
 
     A page is in three groups: its host, and the host's pages of its section and of its skeleton.
     Articles quote each other, so plain paragraphs and whatever is inside an ``article`` element
@@ -35,6 +35,7 @@ class Recurrence:
 
     pages: int = 3
     share: float = 0.5
+    many_pages: int = 5
     prose_pages: int = 6
     prose_share: float = 0.9
 
@@ -64,31 +65,37 @@ def _groups() -> list[Column]:
     ]
 
 
-def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
-    """Each group's (``key``) recurring subtrees (``value``), and whether they may go from prose.
+def _page_key() -> Column:
+    return F.xxhash64("url", "html")
 
-    As each is on a fixed share of the pages, a group has no more than a few pages' worth of them.
-    """
-    sightings = (
+
+def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
+    """Each page's (``key``) recurring subtrees (``value``), and whether they may go from prose."""
+    hashed = (
         pages.where(host_of("url").isNotNull() & F.col("html").isNotNull())
-        .select(F.array(*_groups()).alias("keys"), F.col("html").alias("text"))
-        .mapInArrow(_sightings, "keys array<long>, page long, subtree long")
-        .select(F.explode("keys").alias("key"), "page", "subtree")
+        .select(_page_key(), F.array(*_groups()), "html")
+        .toDF("key", "groups", "text")
+        .mapInArrow(_hashed, "key long, groups array<long>, body long, subtrees array<long>")
     )
-    counts = sightings.distinct().groupBy("key", "subtree").count()
+    sightings = (
+        stored(hashed, "page-subtrees")
+        .select("key", "body", "subtrees", F.explode("groups").alias("group"))
+        .select("key", "body", "group", F.explode("subtrees").alias("subtree"))
+    )
+    counts = sightings.drop("key").distinct().groupBy("group", "subtree").count()
     counts = stored(counts.where(F.col("count") >= rule.pages), "subtrees")
     is_total = F.col("subtree") == _ANY_PAGE
-    totals = counts.where(is_total).select("key", F.col("count").alias("pages"))
+    totals = counts.where(is_total).select("group", F.col("count").alias("pages"))
     share = F.col("count") / F.col("pages")
     in_prose = (F.col("count") >= rule.prose_pages) & (share >= rule.prose_share)
-    return stored(
+    recurring = (
         counts.where(~is_total)
-        .join(sized(totals), "key")
-        .where(share >= rule.share)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("subtree", in_prose.alias("in_prose"))).alias("value")),
-        "templates",
+        .join(sized(totals), "group")
+        .where((share >= rule.share) | (F.col("count") >= rule.many_pages))
+        .select("group", "subtree", F.struct("subtree", in_prose.alias("in_prose")).alias("found"))
     )
+    on_pages = sightings.join(sized(stored(recurring, "recurring")), ["group", "subtree"])
+    return stored(on_pages.groupBy("key").agg(F.collect_set("found").alias("value")), "templates")
 
 
 def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -96,7 +103,8 @@ def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     The text has one block to a line, in page order, with character references decoded and white
     space reduced to single spaces. Null or empty html gives an empty text. A page whose ``url`` has
-    no host is cleaned by its markup alone. Every row comes back, repeated ones too.
+    no host is cleaned by its markup alone. Every row comes back, repeated ones too, and an empty
+    table stays empty. Pages of any length are read whole, and several articles on one all stay.
     """
 
     @F.arrow_udf("text string, template_subtrees long")
@@ -104,34 +112,23 @@ def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         found = [_main_text(html.as_py(), known.values) for html, known in zip(htmls, recurring)]
         return pa.array(found, pa.struct({"text": pa.string(), "template_subtrees": pa.int64()}))
 
-    groups = {spare_name("template"): key for key in _groups()}
-    for name, key in groups.items():
-        pages = attach(pages, key, templates, name)
-    recurring = F.flatten(F.array_compact(F.array(*groups)))
-    extracted = with_fields(pages, extract("html", recurring), ["text", "template_subtrees"])
-    return extracted.drop(*groups)
+    name = spare_name("template")
+    pages = attach(pages, _page_key(), templates, name)
+    return with_fields(pages, extract("html", name), ["text", "template_subtrees"]).drop(name)
 
 
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of each page's text, the hash of its body as markup shows it, and its subtrees'."""
     for batch in sliced_batches(batches):
-        bodies, counts, subtrees = [], [], []
-        for html in batch["text"].to_pylist():
-            page = Page(html)
-            found = [_ANY_PAGE, *page.subtrees()]
-            body, _ = page.main_text(lambda element: False)
-            bodies.append(xxh3_64_intdigest(body.encode(errors="replace")) >> 1)
-            counts.append(len(found))
-            subtrees += found
-        row = np.repeat(np.arange(len(counts)), counts)
-        columns = [batch["keys"].take(row), np.array(bodies, np.int64)[row], np.array(subtrees)]
-        yield pa.record_batch(columns, names=["keys", "page", "subtree"])
-
-
-def _main_text(html: str | None, recurring: pa.StructArray) -> tuple[str, int]:
-    # Where a page's groups differ about a subtree, sorting lets true overwrite false.
-    in_prose = dict(sorted(zip(*(field.to_pylist() for field in recurring.flatten()))))
+        bodies, subtrees = [], []
+        for page in map(Page, batch["text"].to_pylist()):
+            bodies.append(xxh3_64_intdigest(page.main_text({})[0].encode(errors="replace")) >> 1)
+            subtrees.append([_ANY_PAGE, *page.subtrees()])
+        columns = [batch["key"], batch["groups"], bodies, subtrees]
+        yield pa.record_batch(columns, names=["key", "groups", "body", "subtrees"])
 
-    def is_template(element: Element) -> bool:
-        return element.digest in in_prose and (in_prose[element.digest] or not element.prose)
 
-    return Page(html or "").main_text(is_template)
+def _main_text(html: str | None, recurring: pa.StructArray | None) -> tuple[str, int]:
+    fields = [] if recurring is None else [field.to_pylist() for field in recurring.flatten()]
+    # Where a page's groups differ about a subtree, sorting lets true overwrite false.
+    return Page(html or "").main_text(dict(sorted(zip(*fields))))

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motionlake.llm import queries
 from motionlake.llm.html_tree import Page
-from motionlake.llm.site_templates import find_templates, with_main_text
+from motionlake.llm.site_templates import Recurrence, find_templates, with_main_text
 
 PAGE = "page_id long, url string, html string"
 FRAGMENTS = '< > / p div h1 b a li article nav = " x &amp; <!-- <p> </div>'.split()
@@ -70,7 +72,7 @@ def test_each_layout_of_a_host_loses_its_own_template(as_docs, path, wrapper):
         (
             "<div class='ad'>buy</div><article><header><h1>T</h1></header><p>one<aside>side</aside>"
             "<form><button>go</button></form><ul><li>a<li>b</ul><p hidden>h</p>"
-            "<section id=comments><article>reply</article></section></article><p>outside",
+            "<section id=comments><article>reply</article></section></article><div>loose",
             "T\none\na\nb",
         ),
         (
@@ -79,9 +81,9 @@ def test_each_layout_of_a_host_loses_its_own_template(as_docs, path, wrapper):
             "T\nlong text of the story\nmisc",
         ),
         (
-            "<article><h1>T</h1><section><header><h2 class=section-header>S</h2></header><p>text"
-            "</section><h3 class=comments-title>2 replies</h3></article>",
-            "T\nS\ntext",
+            "<article><h1>T</h1><section><header><h2 class=section-header>S</h2></header><p>the text"
+            "</section><div class=comments-area><h3>2 replies</h3></div></article>",
+            "T\nS\nthe text",
         ),
         (
             "<div class=k1><h1>T</h1><p>A short story.</div><div class=k2><p>A far longer reply.",
@@ -93,7 +95,60 @@ def test_each_layout_of_a_host_loses_its_own_template(as_docs, path, wrapper):
     ids="characters scripts landmarks article wrappers sections unmarked links deep".split(),
 )
 def test_markup_alone_finds_the_article(markup, text):
-    assert Page(markup).main_text(lambda element: False) == (text, 0)
+    assert Page(markup).main_text({}) == (text, 0)
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<article><h1>A</h1><section id=related-work><p>B</section><h2 id=market-share>C</h2>",
+        "<article><h1>A</h1><table><tr class=header><th>B</table><span class=hljs-comment>C",
+        "<article><h1>A</h1><section id=cookies><h2>B</h2></section><pre><span class=comment>C",
+        "<div><h1>A</h1><div>B</div></div><div><article>C</article></div>",
+        "<h1>A</h1><p class=lead>B</p><article><p>C</article>",
+        "<header><h1>A</h1><p>B</header><article><p>C</article>",
+        "<p>A</p><article><h1>B</h1></article><article><div>C</div></article>",
+        "<div class='content has-sidebar'><h2>A</h2><p>B<p>C</div><div class=sidebar>D</div>",
+    ],
+)
+def test_prose_stays_whatever_it_is_named_and_wherever_it_is(markup):
+    assert Page(markup).main_text({}) == ("A\nB\nC", 0)
+
+
+def test_a_named_box_whose_text_changes_goes_because_its_slot_recurs(as_docs):
+    # Made up for the test.
+    pages = [f"<div>Story {n}.</div><div id=promo-{n}>Buy number {n} today</div>" for n in range(4)]
+    rows = [(n, f"https://{'ab'[n // 3]}.example/", page) for n, page in enumerate(pages)]
+    found = extract(as_docs(rows, PAGE))
+    assert (found[0].text, found[3].text) == ("Story 0.", "Story 3.\nBuy number 3 today")
+
+
+def test_deleted_subtrees_are_those_that_a_plain_count_per_host_finds(as_docs):
+    rng = random.Random(1)
+    hosts = rng.choices("aaaaaabbbcd", k=60)
+    boxes = [[box for box in range(12) if rng.random() < (box / 12) ** 3] for _ in hosts]
+    seen = Counter((host, box) for host, held in zip(hosts, boxes) for box in held)
+    rows, expected = [], {}
+    for n, (host, held) in enumerate(zip(hosts, boxes)):
+        markup = "".join(f"<div>Box <b>{box}</b></div>" for box in held)
+        rows.append((n, f"https://{host}.example/{n}", f"<div>Story {n}.</div>{markup}"))
+        stay = [box for box in held if seen[host, box] < min(5, max(3, hosts.count(host) / 2))]
+        expected[n] = "\n".join([f"Story {n}.", *(f"Box {box}" for box in stay)])
+    assert {n: row.text for n, row in extract(as_docs(rows, PAGE)).items()} == expected
+
+
+def test_recurrence_alone_removes_the_recorded_menus(spark, recorded_dir):
+    pages = spark.read.parquet(f"{recorded_dir}/pages.parquet").withColumn("url", F.lit("//site/"))
+    plain = F.regexp_replace("html", r"<(/?)(?:nav|ul|li|a|footer|article|div)\b[^>]*>", "<$1div>")
+    found = extract(pages.withColumn("html", plain))
+    rows = pages.withColumn("menu", F.regexp_extract("html", "<nav>.*</nav>", 0)).collect()
+    menus = Counter(page.menu for page in rows)
+    repeating = [page for page in rows if menus[page.menu] >= Recurrence().many_pages]
+    assert repeating
+    for page in repeating:
+        # The menu came before the advert, which no two pages share, and the article after it.
+        after_advert = found[page.page_id].text.partition("\n")[2]
+        assert after_advert.startswith(Page(page.html).main_text({})[0])
 
 
 @pytest.mark.parametrize("body", ["<div><p>{}</div>", "<div>{}</div>", "<table><td>{}</table>"])
@@ -105,13 +160,13 @@ def test_a_body_beside_the_title_and_introduction_stays(body, introduction_words
         f"<nav>menu</nav><div><div><h1>T</h1><p>{introduction}</div>{body.format(rest)}</div>"
         "<div class=comments><p>A reply.</div><footer>f</footer>"
     )
-    assert Page(markup).main_text(lambda element: False) == (f"T\n{introduction}\n{rest}", 0)
+    assert Page(markup).main_text({}) == (f"T\n{introduction}\n{rest}", 0)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_lines(pieces):
-    text, _ = Page("".join(pieces)).main_text(lambda element: False)
+    text, _ = Page("".join(pieces)).main_text({})
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
 
 
