@@ -17,8 +17,6 @@ from motionlake.llm.text import or_empty
 from motionlake.operators.ordering import with_running_sums
 
 ROW_OVERHEAD = 16
-# A group may be parted if it is larger than any single row and than this share of a shard.
-_GROUP_SHARE = 1 / 16
 
 
 def stored_size(text: Column | str) -> Column:
@@ -39,10 +37,11 @@ def with_shards(
     A dimension's width in a node is the share of its whole range that the node spans or, if it is
     not numeric, of its distinct values. Null sorts first, and ties are cut by a hash.
 
-    Rows of one ``group``, such as equal texts, stay together, unless the group is large enough to
-    upset the balance; then only rows that also share their ``doc_id`` do. A shard differs from the
-    mean by about the largest such unit at most, and is empty only if units are too few or too
-    large. A null size is 0. The result does not depend on the rows' order or partitioning.
+    Rows of one ``group``, such as equal texts, stay together, unless the group outweighs a whole
+    shard; then only rows that also share their ``doc_id`` do. No row is cut, however long. A shard
+    differs from the mean by about the largest such unit at most, and is empty only if units are too
+    few or too large. A null size is 0, and an empty table stays empty. The result does not depend
+    on the rows' order or partitioning.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either a positive number of shards or positive target bytes")
@@ -57,14 +56,11 @@ def with_shards(
         ),
         "points",
     )
-    total, largest, *extents = points.agg(
-        F.sum("bytes"), F.max("bytes"), *[_extent(points, axis) for axis in axes]
-    ).first()
+    total, *extents = points.agg(F.sum("bytes"), *[_extent(points, axis) for axis in axes]).first()
     shards = shards or max(1, math.ceil((total or 0) / target_bytes))
 
-    limit = max((total or 0) / shards * _GROUP_SHARE, largest or 0)
     groups = points.groupBy("key").agg(F.sum("bytes").alias("value"))
-    parted = stored(groups.where(F.col("value") > limit), "large-groups")
+    parted = stored(groups.where(F.col("value") > (total or 0) / shards), "large-groups")
     weight = spare_name("large")
     unit = F.when(F.col(weight).isNull(), F.col("key")).otherwise(F.col("own_key"))
     units = (
@@ -84,7 +80,10 @@ def with_shards(
 
 
 def with_slots(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add or replace ``slot``, which numbers each shard's rows from 0 without gaps."""
+    """Add or replace ``slot``, which numbers each shard's rows from 0 without gaps.
+
+    Rows that tie in the ``order`` get successive slots, in no set order among themselves.
+    """
     row, keys = spare_name("row"), [f"order_{place}" for place in range(len(order))]
     packed = rows.select(F.struct("*"), "shard", F.lit(1), *order).toDF(row, "shard", "rows", *keys)
     counted = with_running_sums(packed, ["shard"], keys, ["rows"])

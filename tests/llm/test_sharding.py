@@ -21,10 +21,11 @@ def test_recorded_shards_are_even_gapless_and_keep_equal_texts_together(spark, r
         slots[row.shard].append(row.slot)
         homes[row.size, row.text_crc32].add(row.shard)
     assert sorted(sizes) == list(range(40)) and len(rows) == len({row.doc_id for row in rows})
-    mean, largest = sizes.total() / 40, max(row.size for row in rows)
+    groups = Counter((row.size, row.text_crc32) for row in rows)
+    mean, largest = sizes.total() / 40, max(size * copies for (size, _), copies in groups.items())
     assert all(abs(size - mean) <= largest for size in sizes.values())
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
-    assert sum(len(found) > 1 for found in homes.values()) <= 2
+    assert all(len(found) == 1 for found in homes.values())
 
 
 def test_a_third_of_all_rows_in_one_group_is_parted_evenly(as_docs):
@@ -45,6 +46,35 @@ def test_each_node_is_cut_along_its_widest_dimension(as_docs):
     assert all(row.shard == 2 * (row.x // 4) + row.y // 4 for row in placed.collect())
 
 
+def test_the_tree_equals_a_plain_recursion(as_docs):
+    rng = random.Random(4)
+    rows = [(at, rng.randint(1, 99), rng.random(), rng.expovariate(0.1)) for at in range(300)]
+
+    def width(points, axis):
+        return max(point[axis] for point in points) - min(point[axis] for point in points)
+
+    def leaves(points, count):
+        if count == 1:
+            return [points]
+        axis = max((2, 3), key=lambda axis: width(points, axis) / width(rows, axis))
+        room, sides = sum(point[1] for point in points) * (count // 2) / count, ([], [])
+        for point in sorted(points, key=lambda point: point[axis]):
+            sides[point[1] / 2 >= room].append(point)
+            room -= point[1]
+        return leaves(sides[0], count // 2) + leaves(sides[1], count - count // 2)
+
+    table = as_docs(rows, "doc_id long, size long, x double, y double")
+    placed = with_shards(table, F.col("size"), [F.col("x"), F.col("y")], F.col("doc_id"), shards=7)
+    expected = {point[0]: shard for shard, leaf in enumerate(leaves(rows, 7)) for point in leaf}
+    assert dict(placed.select("doc_id", "shard").collect()) == expected
+
+
+def test_rows_that_tie_get_successive_slots(as_docs):
+    rows = as_docs([(at // 50, 0) for at in range(100)], "doc_id long, shard int")
+    slots = sorted((row.slot, row.doc_id) for row in with_slots(rows, ["doc_id"]).collect())
+    assert slots == [(at, at // 50) for at in range(100)]
+
+
 def test_odd_rows_are_all_placed_and_written(spark, as_docs, tmp_path):
     clashing = {name: F.lit("x") for name in ("shard", "slot", "key", "bytes", "rows")}
     placed = with_slots(sharded(as_docs(ODD_ROWS).withColumns(clashing), shards=2), ["doc_id"])
