@@ -35,12 +35,18 @@ class Run(NamedTuple):
     def name(self) -> str:
         return f"run-{self.level}-{self.first}-{self.last}"
 
+    @property
+    def ledger(self) -> str:
+        return f"ledger-{self.level}-{self.first}-{self.last}"
+
 
 class LineIndex:
     """How many documents hold each line, and the greatest id among them, kept in a folder.
 
     A hash is in one run, with the figures of the batch that brought it. What later batches add to
-    them goes to a ledger. Tables appear by a rename, so a failed batch can simply be added again.
+    them goes to a ledger beside their own run, until a compaction brings the two together. Tables
+    appear by a rename, so a failed batch can simply be added again.
+
     ``buckets`` is fixed when the index is made; it defaults to the session's shuffle partitions.
     """
 
@@ -54,7 +60,7 @@ class LineIndex:
         setting = self._folder / "buckets"
         setting.create_once(str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
         self._buckets = int(setting.read_text())
-        self._written: set[Run] = set()
+        self._written: set[str] = set()
 
     def runs(self) -> list[Run]:
         """The runs that no compaction has replaced, oldest first."""
@@ -80,12 +86,8 @@ class LineIndex:
             for table in tables:
                 unseen = unseen.join(table.hint("merge"), "line_hash", "anti")
             draft = self._write_run(unseen)
-        ledger = self._folder / f"ledger-{number}"
-        if runs and not ledger.exists():
-            with self._table(draft) as own:
-                known = ledger.draft()
-                batch.join(own.hint("merge"), "line_hash", "anti").write.parquet(known.path)
-            known.move_to(ledger)
+        if runs:
+            self._write_ledger(batch, draft, Run(0, number, number))
         self._publish(draft, Run(0, number, number))
         self._compact()
 
@@ -94,22 +96,16 @@ class LineIndex:
         runs = self.runs()
         if not runs:
             return small_frame(self._spark, [], "line_hash binary, keeper long")
-        ledgers = [
-            ledger.path
-            for ledger in self._folder.glob("ledger-*")
-            if int(ledger.name.partition("-")[2]) <= runs[-1].last
-        ]
-        later = (
-            self._spark.read.schema(_COLUMNS)
-            .parquet(*ledgers)
-            .groupBy("line_hash")
-            .agg(F.sum("n_docs").alias("more_docs"), F.max("keeper").alias("later_keeper"))
-        )
+        later = self._ledgers(runs)
         with self._opened(runs) as tables:
-            merged = union_all(t.join(later.hint("merge"), "line_hash", "left") for t in tables)
-            frequent = merged.where(F.col("n_docs") + F.coalesce("more_docs", F.lit(0)) >= min_docs)
-            keeper = F.greatest("keeper", "later_keeper").alias("keeper")
-            return stored(frequent.select("line_hash", keeper), "repeated-lines")
+            frequent = _folded(tables, later).where(F.col("n_docs") >= min_docs)
+            return stored(frequent.select("line_hash", "keeper"), "repeated-lines")
+
+    def _ledgers(self, runs: Sequence[Run]) -> DataFrame:
+        folders = [self._folder / run.ledger for run in runs]
+        paths = [folder.path for folder in folders if folder.exists()]
+        entries = self._spark.read.schema(_COLUMNS).parquet(*paths).groupBy("line_hash")
+        return entries.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _compact(self) -> None:
         while True:
@@ -117,11 +113,25 @@ class LineIndex:
             full = [run for run in runs if run.level == runs[-1].level]
             if len(full) < self._runs_per_level:
                 return
+            merged = Run(full[0].level + 1, full[0].first, full[-1].last)
+            later = self._ledgers(full)
             with self._opened(full) as tables:
-                draft = self._write_run(union_all(tables))
-            self._publish(draft, Run(full[0].level + 1, full[0].first, full[-1].last))
-            for run in self._written.intersection(full):
-                (self._folder / run.name).remove()
+                draft = self._write_run(_folded(tables, later))
+            if len(runs) > len(full):
+                self._write_ledger(later, draft, merged)
+            self._publish(draft, merged)
+            for name in self._written & {name for run in full for name in (run.name, run.ledger)}:
+                (self._folder / name).remove()
+
+    def _write_ledger(self, figures: DataFrame, draft: Location, run: Run) -> None:
+        """Keep the figures of the hashes that are not in the run, and so are in an older one."""
+        ledger = self._folder / run.ledger
+        if not ledger.exists():
+            with self._table(draft) as own:
+                known = ledger.draft()
+                figures.join(own.hint("merge"), "line_hash", "anti").write.parquet(known.path)
+            known.move_to(ledger)
+            self._written.add(run.ledger)
 
     def _write_run(self, rows: DataFrame) -> Location:
         draft, name = (self._folder / "run").draft(), f"line_run_{uuid4().hex}"
@@ -134,7 +144,7 @@ class LineIndex:
 
     def _publish(self, draft: Location, run: Run) -> None:
         draft.move_to(self._folder / run.name)
-        self._written.add(run)
+        self._written.add(run.name)
 
     @contextmanager
     def _opened(self, runs: Sequence[Run]) -> Iterator[list[DataFrame]]:
@@ -157,6 +167,16 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE {name}")
 
 
+def _folded(runs: Sequence[DataFrame], ledger: DataFrame) -> DataFrame:
+    """The runs' hashes, with what the ledger adds to their figures."""
+    later = ledger.toDF("line_hash", "more_docs", "later_keeper").hint("merge")
+    return union_all(run.join(later, "line_hash", "left") for run in runs).select(
+        "line_hash",
+        (F.col("n_docs") + F.coalesce("more_docs", F.lit(0))).alias("n_docs"),
+        F.greatest("keeper", "later_keeper").alias("keeper"),
+    )
+
+
 def line_sightings(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``doc_id``, ``place`` and ``line_hash`` of the lines whose key has ``min_chars`` code points.
 
@@ -201,8 +221,9 @@ def dedup_lines(
 
     Replaces ``text``, and adds or replaces ``n_lines``, before dropping, and ``n_dropped``. The
     corpus goes through a new index in ``batches``, whose number does not change the result. A null
-    text is one empty line and comes back empty. Rows that share an id are one document and each
-    come back; a null id is less than any other.
+    text is one empty line and comes back empty, and texts and lines may be of any length. Rows that
+    share an id are one document and each come back; a null id is less than any other. An empty
+    table stays empty.
     """
     spark = docs.sparkSession
     sightings = stored(line_sightings(docs, min_chars), "line-sightings")

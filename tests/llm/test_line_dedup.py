@@ -73,5 +73,15 @@ def test_runs_are_compacted_by_level_and_outlive_their_writer(spark, as_docs, tm
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
 
+def test_ledgers_are_compacted_with_their_runs(spark, as_docs, tmp_path):
+    index = LineIndex(spark, str(tmp_path), runs_per_level=2, buckets=2)
+    for number in range(6):
+        text = f"{LINES[0]}\n{LINES[1 + number // 2]}"
+        index.add(number, line_sightings(as_docs([(number, text)])))
+    assert [path.name for path in tmp_path.glob("ledger-*")] == [Run(1, 4, 5).ledger]
+    assert sorted(row.keeper for row in index.repeated(2).collect()) == [1, 3, 5, 5]
+    assert (index.repeated(6).count(), index.repeated(7).count()) == (1, 0)
+
+
 def test_an_empty_table_stays_empty(as_docs):
     assert dedup_lines(as_docs([]), batches=2).collect() == []
