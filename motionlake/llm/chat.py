@@ -56,7 +56,7 @@ def format_reply_trees(
     least leaf id, and unscored branches come last. A null role or text is empty, and a null
     ``conv_id`` names a tree like any other. A message whose parent is null or missing is a root.
     Messages without an id, and those that lead into a cycle, are on no path. Of rows that share an
-    id, one is used.
+    id, one is used. Texts are never cut, and an empty table gives no branches.
     """
     content = F.xxhash64(or_empty("role"), or_empty("text"))
     # Unlike a null, a struct that holds one is equal to itself in a join.

@@ -57,8 +57,10 @@ def learn_rules(
     """Rules that find the examples whose ``target`` is true. Features must be ``on_grid``.
 
     Learning ends with the first rule that is right on fewer than ``min_support`` of the remaining
-    examples, or on less than ``min_precision`` of those it covers. Examples with a null target or
-    feature are ignored. Without examples of both kinds there are no rules.
+    examples, or on less than ``min_precision`` of those it covers, or after ``max_rules``. A rule
+    has ``max_conditions`` at most. Of conditions with equal gain, the one in the relatively widest
+    gap between values wins, then the one that covers more, then the last by name. Examples with a
+    null target or feature are ignored. Without examples of both kinds there are no rules.
     """
     pruning = F.pmod(F.xxhash64(*features), F.lit(3)) == 0
     marked = examples.select(*features, target.alias("_target"), pruning.alias("_pruning"))

@@ -80,7 +80,8 @@ def similar_groups(
 
     Every row comes back with all its columns, of which these two are replaced. Rows that share a
     ``doc_id`` are one node with the links of all their texts. A row without an id links with
-    nothing and has a null component. ``tile_side`` changes the size of tasks, never the result.
+    nothing and has a null component. An empty table stays empty. ``tile_side`` changes the size of
+    tasks, never the result.
     """
     root = spare_name("root")
     return (

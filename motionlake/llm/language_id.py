@@ -67,9 +67,6 @@ _RANGE_SCRIPTS = np.array([_SCRIPTS.index(script) for _, script in _SCRIPT_RANGE
 _SCRIPT_SHARE = 0.01
 
 _LONGEST_GRAM = 5
-_MAX_BUCKETS = 2**18
-# More languages get fewer buckets each, so the model has at most this many weights.
-_MAX_WEIGHTS = 2**24
 _SMOOTHING = 0.1
 # One word counts at most this much against a language of its script, in nats.
 _WORST_WORD = 6.0
@@ -87,18 +84,23 @@ class LanguageModel(NamedTuple):
     tables: Broadcast
 
 
-def fit_languages(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, docs_per_language: int = 5000, buckets: int = 2**18, max_weights: int = 2**24
+) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of the rows that have both.
 
     A language with more than ``docs_per_language`` rows is learned from about that many, drawn by a
     hash of their texts. Copies are drawn together and count once, so that a large group of them can
     neither swell the sample nor stand for its language.
+
+    N-grams are hashed into ``buckets``, each with a weight per language. The model is broadcast, so
+    it has ``max_weights`` at most: by default, over 64 languages share fewer buckets.
     """
     labelled = docs.select("text", "lang").dropna()
     sizes = stored(labelled.groupBy("lang").count().toDF("key", "value"), "languages")
     counts = dict(sorted(sizes.collect()))
     languages = list(counts)
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // max(len(languages), 1))
+    buckets = min(buckets, max_weights // max(len(languages), 1))
     sample = attach(labelled, F.col("lang"), sizes, "rows").where(
         F.pmod(F.xxhash64("text"), "rows") < docs_per_language
     )

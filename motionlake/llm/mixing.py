@@ -53,7 +53,8 @@ def mix_sources(
     weight. Documents are taken whole, so the last may cross the budget. Null is a source like any
     other. One without a positive weight gives nothing, and one with several has the greatest. Texts
     without words are never taken. Repeated rows are separate documents. The result depends on the
-    rows and the seed, not on their order or partitioning.
+    rows and the seed, not on their order or partitioning. A very long text is weighed and taken
+    whole like any other, and an empty table gives an empty mix.
     """
     size, row_key = count_matches("text", WORD).alias("size"), _row_key().alias("row_key")
     sizes = stored(docs.select("doc_id", "source", size, row_key), "sizes")

@@ -12,18 +12,25 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 
-def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
+def learn_quality_rules(
+    statistics: DataFrame, labels: DataFrame, max_rules: int = 16, max_conditions: int = 4
+) -> list[Rule]:
     """Rules that reject the documents of ``quality`` 0 which the fixed rules let through.
 
     ``statistics`` comes from ``with_statistics``. A document with several labels takes the best.
     Labels and documents with a null id, and null labels, teach nothing.
+
+    All labelled rows are used. So that a person can read the list, it has at most ``max_rules`` of
+    ``max_conditions`` each; every further condition costs one pass over the labelled rows.
     """
     quality = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     features = _features()
     passed = statistics.where(~_fails_base()).select(
         "doc_id", *[value.alias(name) for name, value in features.items()]
     )
-    return learn_rules(passed.join(quality, "doc_id"), list(features), F.col("quality") == 0)
+    examples, junk = passed.join(quality, "doc_id"), F.col("quality") == 0
+    limits = {"max_rules": max_rules, "max_conditions": max_conditions}
+    return learn_rules(examples, list(features), junk, **limits)
 
 
 def with_verdicts(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -113,3 +113,20 @@ def test_recorded_digests_equal_those_of_the_turns(spark, recorded_dir):
 
 def test_an_empty_table_gives_no_conversations(as_docs):
     assert queries.conversation_digests(as_docs([], TURN)).collect() == []
+
+
+def test_the_best_branches_of_random_trees_equal_a_plain_walk(as_docs):
+    rng, rows, expected = random.Random(6), [], {}
+    for tree in range(25):
+        paths, parents = {None: []}, set()
+        for node in rng.sample(range(100), rng.randint(1, 30)):
+            parent, role = rng.choice(list(paths)[-4:]), rng.choice(["user", "assistant"])
+            rows.append((tree, node, parent, role, f"text {node}", float(rng.randrange(3))))
+            paths[node] = [*paths[parent], rows[-1]]
+            parents.add(parent)
+        branches = [path for node, path in paths.items() if node not in parents]
+        branches.sort(key=lambda p: (-sum(row[5] for row in p) / len(p), -len(p), p[-1][1]))
+        for rank, path in enumerate(branches[:3], start=1):
+            expected[tree, rank] = [row[3:5] for row in path]
+    found = read_back(chat.format_reply_trees(as_docs(rows, MESSAGE), branches=3))
+    assert {key: list(map(tuple, row.turns)) for key, row in found.items()} == expected

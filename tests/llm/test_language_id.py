@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -81,3 +83,46 @@ def test_held_out_documents_are_identified(spark, recorded_dir, recorded_docs):
     truth = {doc.doc_id: doc.lang for doc in recorded_docs}
     rows = queries.document_languages(spark, recorded_dir).where("held_out").collect()
     assert sum(row.lang_pred == truth[row.doc_id] for row in rows) >= 0.97 * len(rows) > 0
+
+
+def test_labels_equal_the_best_of_all_labellings_under_plain_counts(as_docs):
+    rng, langs = random.Random(7), ["aa", "bb"]
+    training = [(number, speak(rng, lang, 40), lang) for number, lang in enumerate(langs * 9)]
+
+    def grams(word):
+        framed = f" {word} "
+        return [framed[at : at + n] for n in range(1, 6) for at in range(len(framed) - n + 1)]
+
+    counts = {lang: Counter() for lang in langs}
+    for _, text, lang in training:
+        counts[lang].update(gram for word in text.split() for gram in grams(word))
+
+    def word_scores(word):
+        known = [gram for gram in grams(word) if any(gram in seen for seen in counts.values())]
+        logs = {
+            lang: sum(math.log((seen[g] + 0.1) / (seen.total() + 0.1 * 2**18)) for g in known) / 5
+            for lang, seen in counts.items()
+        }
+        return {lang: max(log - max(logs.values()), -6) for lang, log in logs.items()}
+
+    def total(scores, labels):
+        switches = sum(one != other for one, other in zip(labels, labels[1:]))
+        return sum(score[label] for score, label in zip(scores, labels)) - 10 * switches
+
+    mixes = [[rng.choice(langs) for _ in range(rng.randint(1, 4))] for _ in range(30)]
+    texts = [" ".join(speak(rng, lang, rng.randint(1, 3)) for lang in mix) for mix in mixes]
+    model = fit_languages(as_docs(training))
+    for row in with_languages(as_docs([*enumerate(texts)]), model).collect():
+        labels = [span.lang for span in row.spans for _ in range(span.first_word, span.end_word)]
+        scores = list(map(word_scores, row.text.split()))
+        best = max(total(scores, other) for other in product(langs, repeat=len(labels)))
+        assert total(scores, labels) == pytest.approx(best, abs=0.01)
+        letters = Counter(label for label, word in zip(labels, row.text.split()) for _ in word)
+        assert row.lang_pred == max(langs, key=letters.__getitem__)
+
+
+def test_languages_with_equally_many_letters_tie_to_the_first_by_name(as_docs):
+    halves = ["kalomi " * 4, "berung " * 4]
+    docs = as_docs([(1, "".join(halves)), (2, "".join(reversed(halves)))])
+    found = with_languages(docs, trained(as_docs, buckets=2**12)).collect()
+    assert [(row.lang_pred, len(row.spans)) for row in found] == [("aa", 2)] * 2

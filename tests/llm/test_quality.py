@@ -1,5 +1,7 @@
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -68,3 +70,54 @@ def test_without_usable_labels_the_fixed_rules_decide(as_docs):
         assert quality.learn_quality_rules(statistics, labels) == []
         verdicts = quality.with_verdicts(statistics, []).where("kept")
         assert [row.doc_id for row in verdicts.select("doc_id").collect()] == kept
+
+
+def covered(rows, rule):
+    return [row for row in rows if all((row[name] > cut) == above for name, above, cut in rule)]
+
+
+def plainly_grown(rows):
+    """Tries every cut of every feature on the rows themselves, for each of four conditions."""
+    rule = []
+    while len(rule) < 4 and not all(row.junk for row in rows):
+        options = []
+        for name in "abc":
+            for low, high in pairwise(sorted({row[name] for row in rows})):
+                for above in (False, True):
+                    condition = name, above, (low + high) / 2
+                    hits = [row.junk for row in covered(rows, [condition])]
+                    lift = sum(hits) / len(hits) * len(rows) / max(sum(r.junk for r in rows), 1)
+                    gain = sum(hits) * math.log2(lift or 1)
+                    options.append((gain, (high - low) / (high + low), len(hits), condition))
+        if not options or max(options)[0] <= 0:
+            break
+        rule.append(max(options)[-1])
+        rows = covered(rows, rule)
+    return rule
+
+
+def test_the_learner_equals_plain_sequential_covering(as_docs):
+    rng = random.Random(8)
+    points = [[float(rng.randint(1, 20)) for _ in "abc"] for _ in range(900)]
+    rows = [(a, b, c, (a > 15 and b <= 8 or c > 17) ^ (rng.random() < 0.02)) for a, b, c in points]
+    table = as_docs(rows, "a double, b double, c double, junk boolean")
+    left = table.withColumn("pruning", F.pmod(F.xxhash64(*"abc"), F.lit(3)) == 0).collect()
+    expected = []
+    while grown := plainly_grown([row for row in left if not row.pruning]):
+        starts = [tuple(grown[:length]) for length in range(1, len(grown) + 1)]
+        rule = max(starts, key=lambda s: sum(2 * r.junk - 1 for r in covered(left, s) if r.pruning))
+        hits = [row.junk for row in covered(left, rule)]
+        if sum(hits) < max(3, 0.8 * len(hits)):
+            break
+        expected.append(rule)
+        left = [row for row in left if not covered([row], rule)]
+    assert len(expected) >= 2 and learn_rules(table, [*"abc"], F.col("junk")) == expected
+
+
+def test_equal_gains_go_to_the_wider_gap_and_verdicts_replace_clashing_columns(as_docs):
+    rows = [(1.0 + 9 * junk, 5.0 + junk, n / 1, junk) for n in range(20) for junk in (False, True)]
+    table = as_docs(rows, "a double, b double, c double, junk boolean")
+    assert learn_rules(table, [*"abc"], F.col("junk")) == [(("a", True, 5.5),)]
+    docs = as_docs(ODD_ROWS[:2]).withColumns({"kept": F.lit("mine"), "base_failed": F.lit(0)})
+    verdicts = quality.with_verdicts(with_statistics(docs), []).select("kept", "base_failed")
+    assert verdicts.collect() == [(False, True)] * 2
