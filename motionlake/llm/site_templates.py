@@ -4,8 +4,10 @@ Every block subtree of every page is hashed, Spark counts the hashes per host an
 host, and the subtrees that recur on many pages of such a group are deleted from them.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 from motionlake.llm.frames import attach, sized, spare_name, stored, with_fields
 from motionlake.llm.html_tree import Page
 from motionlake.llm.tokens import sliced_batches
+from motionlake.operators.joins import fits_broadcast
 
 # No subtree hashes to this, so it can count a group's pages in the same aggregation.
 _ANY_PAGE = -1
@@ -40,6 +43,15 @@ class Recurrence:
     prose_share: float = 0.9
 
 
+class Templates(NamedTuple):
+    """``recurring`` has each ``group``'s ``subtree``s, and whether they may go from prose
+    (``in_prose``). ``sightings`` has every page's ``key`` with each of its groups and subtrees.
+    """
+
+    recurring: DataFrame
+    sightings: DataFrame
+
+
 def host_of(url: Column | str) -> Column:
     """The host in lower case, without user and port; null if the URL has none."""
     host = F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
@@ -69,8 +81,8 @@ def _page_key() -> Column:
     return F.xxhash64("url", "html")
 
 
-def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
-    """Each page's (``key``) recurring subtrees (``value``), and whether they may go from prose."""
+def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> Templates:
+    """The subtrees that recur in each group of these pages."""
     hashed = (
         pages.where(host_of("url").isNotNull() & F.col("html").isNotNull())
         .select(_page_key(), F.array(*_groups()), "html")
@@ -92,29 +104,48 @@ def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
         counts.where(~is_total)
         .join(sized(totals), "group")
         .where((share >= rule.share) | (F.col("count") >= rule.many_pages))
-        .select("group", "subtree", F.struct("subtree", in_prose.alias("in_prose")).alias("found"))
+        .select("group", "subtree", in_prose.alias("in_prose"))
     )
-    on_pages = sightings.join(sized(stored(recurring, "recurring")), ["group", "subtree"])
-    return stored(on_pages.groupBy("key").agg(F.collect_set("found").alias("value")), "templates")
+    return Templates(stored(recurring, "recurring"), sightings)
 
 
-def with_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def with_main_text(pages: DataFrame, templates: Templates) -> DataFrame:
     """Add or replace ``text`` and ``template_subtrees``, the number deleted from the ``html``.
 
     The text has one block to a line, in page order, with character references decoded and white
     space reduced to single spaces. Null or empty html gives an empty text. A page whose ``url`` has
     no host is cleaned by its markup alone. Every row comes back, repeated ones too, and an empty
     table stays empty. Pages of any length are read whole, and several articles on one all stay.
-    """
 
+    Templates that measure small are broadcast, and no page moves. Otherwise each page is joined
+    with its own recurring subtrees. The result is the same.
+    """
+    name = spare_name("template")
+    if fits_broadcast(templates.recurring):
+        by_group = defaultdict(dict)
+        for group, subtree, in_prose in templates.recurring.collect():
+            by_group[group][subtree] = in_prose
+        shared = pages.sparkSession.sparkContext.broadcast(dict(by_group))
+        pages = pages.withColumn(name, F.array(*_groups()))
+        text = _extracted(name, lambda groups: [shared.value.get(group, {}) for group in groups])
+    else:
+        found = F.collect_set(F.struct("subtree", "in_prose")).alias("value")
+        on_pages = templates.sightings.join(templates.recurring, ["group", "subtree"])
+        pages = attach(pages, _page_key(), stored(on_pages.groupBy("key").agg(found), "own"), name)
+        text = _extracted(name, lambda own: [dict(sorted(tuple(s.values()) for s in own))])
+    return with_fields(pages, text, ["text", "template_subtrees"]).drop(name)
+
+
+def _extracted(hints: str, templates_of: Callable[[list], list[dict[int, bool]]]) -> Column:
     @F.arrow_udf("text string, template_subtrees long")
-    def extract(htmls: pa.Array, recurring: pa.Array) -> pa.Array:
-        found = [_main_text(html.as_py(), known.values) for html, known in zip(htmls, recurring)]
+    def extract(htmls: pa.Array, lists: pa.Array) -> pa.Array:
+        found = [
+            _main_text(html.as_py() or "", templates_of(hinted.as_py() or []))
+            for html, hinted in zip(htmls, lists)
+        ]
         return pa.array(found, pa.struct({"text": pa.string(), "template_subtrees": pa.int64()}))
 
-    name = spare_name("template")
-    pages = attach(pages, _page_key(), templates, name)
-    return with_fields(pages, extract("html", name), ["text", "template_subtrees"]).drop(name)
+    return extract("html", hints)
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +159,9 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["key", "groups", "body", "subtrees"])
 
 
-def _main_text(html: str | None, recurring: pa.StructArray | None) -> tuple[str, int]:
-    fields = [] if recurring is None else [field.to_pylist() for field in recurring.flatten()]
+def _main_text(html: str, templates: Iterable[dict[int, bool]]) -> tuple[str, int]:
+    page = Page(html)
+    subtrees = page.subtrees()
+    known = [(found, each[found]) for each in templates for found in subtrees if found in each]
     # Where a page's groups differ about a subtree, sorting lets true overwrite false.
-    return Page(html or "").main_text(dict(sorted(zip(*fields))))
+    return page.main_text(dict(sorted(known)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from motionlake.llm import queries
 from motionlake.llm.html_tree import Page
 from motionlake.llm.site_templates import Recurrence, find_templates, with_main_text
+from motionlake.operators import joins
 
 PAGE = "page_id long, url string, html string"
 FRAGMENTS = '< > / p div h1 b a li article nav = " x &amp; <!-- <p> </div>'.split()
@@ -123,7 +124,9 @@ def test_a_named_box_whose_text_changes_goes_because_its_slot_recurs(as_docs):
     assert (found[0].text, found[3].text) == ("Story 0.", "Story 3.\nBuy number 3 today")
 
 
-def test_deleted_subtrees_are_those_that_a_plain_count_per_host_finds(as_docs):
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_deleted_subtrees_are_those_that_a_plain_count_per_host_finds(as_docs, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     rng = random.Random(1)
     hosts = rng.choices("aaaaaabbbcd", k=60)
     boxes = [[box for box in range(12) if rng.random() < (box / 12) ** 3] for _ in hosts]
