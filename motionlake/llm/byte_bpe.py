@@ -7,7 +7,7 @@ are looked up again, in a hash table. Rows without a pair left to merge leave th
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import iadd
 from pathlib import Path
@@ -28,8 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = np.int32(2**31 - 1)
 # The widths of the matrices. A longer piece is a matrix of its own.
 _WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
-_SLICE_BYTES = 2 * 2**20
-_SLICE_IDS = 2**20
+_SLICE_IDS = 2**18
 
 
 class _PairTable:
@@ -69,7 +68,8 @@ class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that splits texts.
 
     Every single byte must be a token. The pattern must have no capturing group, and texts come
-    back whole only if its matches cover them.
+    back whole only if its matches cover them. Its classes of letters and digits are those of the
+    Unicode version that the installed ``regex`` package has.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -108,9 +108,9 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, _SLICE_BYTES)
-        return pa.concat_arrays([_encode(texts[part], shared.value) for part in parts])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (_encode(texts[part], shared.value) for part in slices(texts))
 
     # Otherwise Spark encodes once more for each Python function that takes the ids.
     encode_once = encode.asNondeterministic()
@@ -126,9 +126,10 @@ def with_decoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        parts = size_ranges(_lengths(lists), _SLICE_IDS)
-        return pa.concat_arrays([_decode(lists[part], shared.value) for part in parts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            parts = size_ranges(_lengths(lists), _SLICE_IDS)
+            yield from (_decode(lists[part], shared.value) for part in parts)
 
     return docs.withColumn("decoded", decode("token_ids"))
 
