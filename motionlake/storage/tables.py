@@ -152,27 +152,32 @@ class AppendTable(_Table):
 class PartitionedTable(_Table):
     """A table in which a write replaces the partitions that it has rows for, all at one moment.
 
-    Partition columns must be dates or integers, and not null.
+    Partition columns must be dates or integers, and not null. It takes one writer at a time.
     """
 
+    # Each partition's folder, once this object is the writer and so need not list them again.
+    _folders: dict[str, str] | None = None
+
     def replace(self, rows: DataFrame, version: int) -> bool:
         """False if that version was written before."""
         if not self._write(rows, f"version={version}"):
             return False
-        self._own_folders[-1:] = self._current(str(version)).values()
-        self._retire(list(self._current().values()))
+        written = self._listed(str(version))
+        self._folders = self._folders | written if self._folders else self._listed()
+        self._own_folders[-1:] = written.values()
+        self._retire(list(self._folders.values()))
         return True
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The table, or just those partitions in which ``like`` has rows."""
-        folders = self._current()
+        folders = self._folders or self._listed()
         if like is not None:
             parts = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.partition_by]
             wanted = like.select(F.concat_ws("/", *parts)).distinct().collect()
             folders = {name: folders[name] for (name,) in wanted if name in folders}
         return self._scan(list(folders.values()))
 
-    def _current(self, versions: str = "*") -> dict[str, str]:
+    def _listed(self, versions: str = "*") -> dict[str, str]:
         """Each partition's folder in the last version that has one."""
         depth = len(self.partition_by)
         pattern = "/".join([f"version={versions}", *(f"{name}=*" for name in self.partition_by)])

@@ -41,7 +41,7 @@ class FallRule:
     fall; else the wearer is moving. Power is x² + y² + z², so about 96 at rest.
 
     The wait ends when the device has reported past the aftermath, or else when the feed's arrival
-    times have, by ``patience_ms``.
+    times have, by ``patience_ms``. An impact without an arrival time does not wait.
     """
 
     impact_power: float = 400
@@ -107,7 +107,7 @@ def _advance(
     samples = np.frombuffer(stored, _SAMPLE)
     if not state.hasTimedOut:
         for frame in frames:
-            samples = _merged(samples, _new_samples(frame, rule, now))
+            samples = _merged(samples, _new_samples(frame, rule))
 
     times = samples["time"]
     is_own = times // slice_length(rule.aftermath) == own_slice
@@ -127,11 +127,11 @@ def _advance(
         yield pd.DataFrame(rows, columns=["device", *_VERDICT], dtype=object)
 
 
-def _new_samples(frame: pd.DataFrame, rule: FallRule, now: int) -> np.ndarray:
-    """A wait runs from the sample's arrival, or from now if that is unknown or already past."""
+def _new_samples(frame: pd.DataFrame, rule: FallRule) -> np.ndarray:
+    """A wait runs from the sample's own arrival, so no wrong time of another can hold it up."""
     new = np.empty(len(frame), _SAMPLE)
     new["time"], new["power"] = frame["creation_time"].to_numpy(), frame["power"].to_numpy()
-    due = np.maximum(frame["arrived"].to_numpy(), now) + rule.aftermath // MILLISECOND
+    due = frame["arrived"].to_numpy() + rule.aftermath // MILLISECOND
     new["due"] = np.where(new["power"] > rule.impact_power, due + rule.patience_ms, _NEVER)
     return new
 

@@ -80,7 +80,7 @@ def test_a_timer_settles_an_impact_and_late_readings_overturn_it(spark, tmp_path
         assert after("someone else", sample("b", 0, 10.0, arrival=9_001)) == [("a", 0, 0, "silent")]
         lying = [sample("a", 2 * SECOND + step, 10.0, arrival=5) for step in range(5)]
         assert after("lying", *lying) == [("a", 0, 5, "fall")]
-        bounce, last = sample("a", SECOND, 25.0, arrival=5), sample("b", MINUTE, 25.0)
+        bounce, last = sample("a", SECOND, 25.0, 9_001), sample("b", MINUTE, 25.0, 9_001)
         assert after("bounce", bounce, last) == []
     finally:
         settled = end_feed(running, Heartbeats(spark, job)).drop("power")
