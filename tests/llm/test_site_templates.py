@@ -149,9 +149,9 @@ def test_recurrence_alone_removes_the_recorded_menus(spark, recorded_dir):
     repeating = [page for page in rows if menus[page.menu] >= Recurrence().many_pages]
     assert repeating
     for page in repeating:
-        # The menu came before the advert, which no two pages share, and the article after it.
-        after_advert = found[page.page_id].text.partition("\n")[2]
-        assert after_advert.startswith(Page(page.html).main_text({})[0])
+        before, article, _ = found[page.page_id].text.partition(Page(page.html).main_text({})[0])
+        adverts = re.findall('<div class="ad">(.*?)</div>', page.html, re.DOTALL)
+        assert article and before.split() in [[], *(html.unescape(ad).split() for ad in adverts)]
 
 
 @pytest.mark.parametrize("body", ["<div><p>{}</div>", "<div>{}</div>", "<table><td>{}</table>"])
