@@ -129,6 +129,8 @@ def candidate_passages(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
     suspects = texts.join(sized(stored(windows, "windows")), "key").dropDuplicates(["key"])
     passages = suspects.select("key", "windows", _word_hashes())
     passages = passages.select("key", F.inline(F.transform("windows", cut)))
+    # Aligning takes long for so few bytes, so the passages are dealt out evenly.
+    passages = passages.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return passages.join(sized(items), "item").select("key", "start", "passage", "item_id", "words")
 
 
