@@ -1,10 +1,13 @@
 """Event time for jobs that wait: watermarks, and heartbeats to move them in a silent feed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from motionlake.functions.times import DAY_MS
 from motionlake.storage.location import Location
@@ -16,6 +19,9 @@ EVENT_TIME = "event_time"
 SHIFT_MS = 1_000_000 * DAY_MS
 # Later than any time in a feed.
 END_MS = 4_000_000 * DAY_MS
+# By default Spark drops rows by the last batch's watermark and evicts state by this one's. With
+# this setting both go by this one's, which is the only one that custom state is told.
+ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def event_time(instant: Column) -> Column:
@@ -55,9 +61,40 @@ class Heartbeats:
         marked = both.withWatermark(time, f"{delay_ms} milliseconds")
         # Spark applies filters before a watermark if it can, which would hide the heartbeats from
         # it. None is moved past an observation.
-        seen = marked.observe(f"{time}_heartbeats", F.count("_beat").alias("count"))
+        seen = marked.observe(f"heartbeats_{uuid4().hex[:8]}", F.count("_beat").alias("count"))
         return seen.where("_beat IS NULL").drop("_beat")
 
+    def never_late(self, stream: DataFrame, time: Column, delay_ms: int = 0) -> DataFrame:
+        """The stream for custom state that needs a watermark on ``time``, yet wants every row.
+
+        One copy of each row moves the watermark. The one that goes on has a null ``EVENT_TIME``.
+        """
+        copies = stream.withColumn(EVENT_TIME, F.explode(F.array(time, F.lit(None))))
+        return self.watermarked(copies, delay_ms).where(F.isnull(EVENT_TIME))
+
+    def overtaken(self, stream: DataFrame, time: Column, delay_ms: int) -> DataFrame:
+        """The rows whose ``time`` the watermark had reached when they were read.
+
+        In a query with ``ONE_WATERMARK``, these are just the rows that Spark's own operators drop
+        without a trace. Nothing is remembered, but all rows are shuffled, so reduce them first.
+        Integer columns must hold no null.
+        """
+        names = stream.columns
+
+        def behind(
+            _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                yield frame.loc[frame["_ms"] <= state.getCurrentWatermarkMs(), names]
+
+        # A key that cannot be null would change its type in a batch with heartbeats.
+        task = F.nullif(F.spark_partition_id(), F.lit(-1))
+        placed = stream.withColumns({"_ms": F.unix_millis(time), "_task": task})
+        by_task = self.never_late(placed, time, delay_ms).groupBy("_task")
+        return by_task.applyInPandasWithState(
+            behind, stream.schema.toNullable(), "unused int", "append", GroupStateTimeout.NoTimeout
+        )
+
     def _folder(self) -> Location:
         return Location(self.spark, self.job.path("heartbeats"))
 

@@ -28,14 +28,16 @@ class FileSink:
         self._spark, self._job = spark, job
         self._schemas = Location(spark, job.path("files-schemas.json"))
 
-    def start(self, tables: Mapping[str, DataFrame]) -> StreamingQuery:
+    def start(
+        self, tables: Mapping[str, DataFrame], settings: Mapping[str, object] | None = None
+    ) -> StreamingQuery:
         """Append each stream to the table of its name. Columns of one name must have one type."""
         described = {name: rows.schema.toNullable().jsonValue() for name, rows in tables.items()}
         self._schemas.create_once(json.dumps(described))
         named = [rows.withColumn(TABLE, F.lit(name)) for name, rows in tables.items()]
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
         writer = together.writeStream.format("parquet").partitionBy(TABLE).option("path", self.path)
-        return self._job.start(self._spark, writer, State.MANY_GROUPS)
+        return self._job.start(self._spark, writer, State.MANY_GROUPS, settings)
 
     def read(self, name: str) -> DataFrame:
         """What has been committed to the table so far."""

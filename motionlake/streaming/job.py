@@ -1,13 +1,12 @@
 """Starting a streaming job: its name, its folder, its trigger and the layout of its state."""
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from motionlake.operators.aggregates import ROOM_FOR_SKETCHES
 from motionlake.session import overridden
@@ -71,10 +70,14 @@ class Job:
         return replace(self, name=f"{self.name}_{part}", home=self.path(part), trigger=ONGOING)
 
     def start(
-        self, spark: SparkSession, writer: DataStreamWriter, state: State = State.NONE
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        state: State = State.NONE,
+        settings: Mapping[str, object] | None = None,
     ) -> StreamingQuery:
         named = writer.queryName(self.name).option("checkpointLocation", self.path("checkpoint"))
-        settings = SMALL_CACHED_BATCHES | self._state_settings(spark, state)
+        settings = SMALL_CACHED_BATCHES | self._state_settings(spark, state) | dict(settings or {})
         # A query copies the session's settings as it starts, so jobs take turns.
         with _STARTING, overridden(spark, settings):
             return named.trigger(**self.trigger).start()
@@ -144,8 +147,7 @@ class Running:
             return False
         if self.follower and not self.follower.isActive:
             self.follower.awaitTermination()
-        if self.needs_order:
-            self._refuse_drops(filter(None, [self.query.lastProgress]))
+        self._refuse_drops()
         return True
 
     def stop(self) -> None:
@@ -171,11 +173,11 @@ class Running:
             self.catch_up()
         finally:
             self.stop()
-        if self.needs_order:
-            self._refuse_drops(self.query.recentProgress)
+        self._refuse_drops()
 
-    def _refuse_drops(self, reports: Iterable[StreamingQueryProgress]) -> None:
-        for report in reports:
+    def _refuse_drops(self) -> None:
+        """Several batches may end between two calls, so the last one's report is not enough."""
+        for report in self.query.recentProgress if self.needs_order else []:
             if any(state.numRowsDroppedByWatermark for state in report.stateOperators):
                 raise InputOutOfOrder(
                     f"batch {report.batchId} of {self.query.name} had rows from before its"

@@ -22,12 +22,13 @@ from motionlake.functions.times import (
 )
 from motionlake.operators.aggregates import ROWS
 from motionlake.schema import SAMPLE
-from motionlake.streaming.clock import EVENT_TIME, Heartbeats, event_time_of_ms
+from motionlake.streaming.clock import EVENT_TIME, ONE_WATERMARK, Heartbeats, event_time_of_ms
 from motionlake.streaming.file_sink import TABLE, FileSink
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import upsert_table
+from motionlake.streaming.state import combined
 
-SEALED, LATE, QUARANTINE = "sealed", "late", "quarantine"
+SEALED, LATE, OVERTAKEN, QUARANTINE = "sealed", "late", "overtaken", "quarantine"
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,9 @@ class Punctuality:
     """A reading is late if it arrives over ``grace_ms`` after its minute began. One that is dated
     over ``lead_ms`` after its own arrival is not believed.
 
-    The feed must come in order of arrival, give or take ``disorder_ms``. Otherwise a reading that
-    was on time may find its minute sealed, which is reported as a failure of the job.
+    The feed should come in order of arrival, give or take ``disorder_ms``. Otherwise a reading that
+    arrived on time may be read after its minute was sealed. It is then overtaken, and reported with
+    the late ones.
     """
 
     grace_ms: int = HOUR_MS
@@ -46,7 +48,8 @@ class Punctuality:
 
 def start_sealing(feed: DataFrame, job: Job, rule: Punctuality = Punctuality()) -> Running:
     """The first stream. Each row ends in one table of the job's ``FileSink``: counted in
-    ``SEALED``, which is the result, copied to ``LATE``, or with its reason in ``QUARANTINE``.
+    ``SEALED``, which is the result, or in ``OVERTAKEN``, where a minute may have several rows;
+    copied to ``LATE``; or with its reason in ``QUARANTINE``.
     """
     time = floor_div("creation_time", MILLISECOND)
     reason = (
@@ -60,20 +63,24 @@ def start_sealing(feed: DataFrame, job: Job, rule: Punctuality = Punctuality())
     )
     # The newest reading may be dated a lead ahead of the arrivals, which are what the grace is on.
     delay_ms = rule.lead_ms + rule.grace_ms + rule.disorder_ms
+    heartbeats = Heartbeats(feed.sparkSession, job)
     sealed = (
-        Heartbeats(feed.sparkSession, job)
-        .watermarked(on_time, delay_ms)
+        heartbeats.watermarked(on_time, delay_ms)
         .groupBy("device", "minute_start", F.window(EVENT_TIME, "1 minute"))
         .agg(F.count("*").alias(ROWS))
         .drop("window")
     )
+    ones = on_time.withColumn(ROWS, F.lit(1).cast("long"))
+    counts = combined(ones, ["device", "minute_start"], **{ROWS: "sum"})
+    minute_end = event_time_of_ms(F.col("minute_start") + MINUTE_MS)
     tables = {
         SEALED: sealed,
+        OVERTAKEN: heartbeats.overtaken(counts, minute_end, delay_ms),
         LATE: believed.where(is_late),
         QUARANTINE: feed.withColumn("reason", reason).where("reason IS NOT NULL"),
     }
     files = FileSink(feed.sparkSession, job)
-    return Running(files.start(tables), lambda: files.read(SEALED), needs_order=True)
+    return Running(files.start(tables, ONE_WATERMARK), lambda: files.read(SEALED))
 
 
 def start_wear_time(feed: DataFrame, job: Job, rule: Punctuality = Punctuality()) -> Running:
@@ -81,16 +88,17 @@ def start_wear_time(feed: DataFrame, job: Job, rule: Punctuality = Punctuality()
     the readings that came too late for theirs.
     """
     sealing = start_sealing(feed, job, rule)
-    sealed_rows = F.coalesce(ROWS, F.lit(0))
+    is_sealed, readings = F.col(TABLE) == SEALED, F.coalesce(ROWS, F.lit(1))
+    sealed_rows = F.when(is_sealed, readings).otherwise(0)
     days = (
         FileSink(feed.sparkSession, job)
-        .stream(SEALED, LATE)
+        .stream(SEALED, OVERTAKEN, LATE)
         .groupBy("device", utc_day("minute_start", DAY_MS).alias("day"))
         .agg(
-            F.count_if(F.col(TABLE) == SEALED).alias("worn_minutes"),
+            F.count_if(is_sealed).alias("worn_minutes"),
             F.sum(sealed_rows).alias("sealed_count"),
             F.max(sealed_rows).alias("peak_count"),
-            F.count_if(F.col(TABLE) == LATE).alias("late_count"),
+            F.sum(readings - sealed_rows).alias("late_count"),
         )
     )
     reporting = job.follower("report")

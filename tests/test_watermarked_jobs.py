@@ -2,8 +2,10 @@
 
 import json
 import os
+import random
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import batched, product
 from pathlib import Path
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motionlake.functions.times import HOUR_MS, MILLISECOND, MINUTE_MS
+from motionlake.operators.aggregates import ROWS
 from motionlake.plans import live_sql
 from motionlake.schema import READING, READINGS_TOPIC
 from motionlake.sources.landing import LandingFolder
@@ -21,8 +24,8 @@ from motionlake.streaming import wear_jobs
 from motionlake.streaming.clock import Heartbeats
 from motionlake.streaming.deadline_jobs import start_deadline_alerts
 from motionlake.streaming.file_sink import FileSink
-from motionlake.streaming.job import InputOutOfOrder, Job
-from motionlake.streaming.wear_jobs import LATE, QUARANTINE, SEALED, Punctuality
+from motionlake.streaming.job import ONGOING, InputOutOfOrder, Job
+from motionlake.streaming.wear_jobs import LATE, OVERTAKEN, QUARANTINE, SEALED, Punctuality
 from tests.awkward import write_dataset, write_rows
 from tests.comparing import assert_matches_sql, rows_of
 from tests.restarts import forget_last_commit, forget_last_entry
@@ -54,6 +57,10 @@ def reading(measured_ms: int, arrival_ms: int | None, device: str | None = "a")
     return dict(device=device, creation_time=measured_ms * MILLISECOND, arrival_time=arrival_ms)
 
 
+def state_rows(progress) -> int:
+    return sum(state.numRowsTotal for state in progress.stateOperators)
+
+
 def steady_feed(hours: int) -> list[dict]:
     """Arrivals from before 1970 on, with readings on both sides of the lead and of the grace."""
     ages = [0, 70, HOUR_MS, HOUR_MS + 1, -10 * MINUTE_MS, -10 * MINUTE_MS - 1, 50 * HOUR_MS]
@@ -66,14 +73,14 @@ def test_state_stays_flat_over_fifty_batches_and_every_row_ends_in_one_table(spa
     # Batches are cut within the rows of one arrival time.
     running = wear_jobs.start_sealing(feed(rows[:10], *batched(rows[10:], 63)), job, STRICT)
     assert running.wait().count() > 250
-    held = [batch.stateOperators[0].numRowsTotal for batch in running.query.recentProgress]
+    held = list(map(state_rows, running.query.recentProgress))
     # Two devices with three minutes for each of the eight arrival times within the delay.
     assert len(held) > 50 and max(held) == max(held[:6]) <= 2 * 3 * 8
 
     Heartbeats(spark, job).end()
     ending = wear_jobs.start_sealing(feed(), job, STRICT)
     sealed, files = ending.wait(), FileSink(spark, job)
-    assert ending.query.lastProgress.stateOperators[0].numRowsTotal == 0
+    assert state_rows(ending.query.lastProgress) == 0 and files.read(OVERTAKEN).isEmpty()
     assert sealed.count() == sealed.select("device", "minute_start").distinct().count()
     reasons = Counter(row.reason for row in files.read(QUARANTINE).collect())
     assert reasons == {"no device or time": 7 * 150, "dated after its arrival": 2 * 150}
@@ -103,10 +110,26 @@ def test_the_report_reads_each_file_once_after_a_crash_that_left_orphans(
     assert orphan.exists() and orphan.name not in committed and spark.streams.active == []
 
 
-def test_a_punctual_reading_that_finds_its_minute_sealed_fails_the_job(feed, job):
-    files = [[reading(hour * HOUR_MS, hour * HOUR_MS)] for hour in (9, 10, 1)]
-    with pytest.raises(InputOutOfOrder, match="batch 2"):
-        wear_jobs.start_sealing(feed(*files), job).wait()
+def test_in_any_order_each_punctual_reading_is_either_sealed_or_overtaken(spark, feed, job):
+    rng, sealed, overtaken, files, watermark = random.Random(4), Counter(), Counter(), [], -1
+    for newest in (100, 200, 150, 300):
+        # The watermark stands exactly at a minute's end, and the minutes around it get readings.
+        minutes = [newest, *rng.choices(range(newest), k=200), *range(25, 35), newest // 2 + 29]
+        files.append([reading(minute * MINUTE_MS, minute * MINUTE_MS) for minute in minutes])
+        for minute in minutes:
+            (overtaken if minute + 1 <= watermark else sealed)[minute * MINUTE_MS] += 1
+        watermark = max(watermark, newest - 70)
+
+    wear_jobs.start_sealing(feed(*files[:3]), job, STRICT).wait()
+    forget_last_commit(job)
+    wear_jobs.start_sealing(feed(files[3]), job, STRICT).wait()
+    Heartbeats(spark, job).end()
+    report = wear_jobs.start_wear_time(feed(), job, STRICT).wait()
+    sink = FileSink(spark, job)
+    assert sorted(rows_of(sink.read(SEALED).drop("device"))) == sorted(sealed.items())
+    assert dict(sink.read(OVERTAKEN).groupBy("minute_start").sum(ROWS).collect()) == overtaken
+    totals = rows_of(report.select("sealed_count", "late_count"))
+    assert totals == [(sealed.total(), overtaken.total())]
 
 
 class TestDeadlineAlerts:
@@ -117,11 +140,13 @@ class TestDeadlineAlerts:
         self.messages.mkdir()
         folder = LandingFolder(spark, str(self.landing), files_per_batch=None)
         topic = FileTopic(spark, str(self.messages))
-        self.start = lambda: start_deadline_alerts(folder, topic, job, disorder_ms=0)
+        self.start = lambda job=job: start_deadline_alerts(folder, topic, job, disorder_ms=0)
 
     def land(self, name: str, hours: float, *devices: str) -> None:
-        (self.landing / name).write_text("\n".join(map(self.record, devices)))
-        os.utime(self.landing / name, (0, (NOON + timedelta(hours=hours)).timestamp()))
+        hidden = self.landing / f"_{name}"
+        hidden.write_text("\n".join(map(self.record, devices)))
+        os.utime(hidden, (0, (NOON + timedelta(hours=hours)).timestamp()))
+        hidden.rename(self.landing / name)
 
     def send(self, name: str, **after_noon: timedelta) -> None:
         rows = [
@@ -162,3 +187,15 @@ class TestDeadlineAlerts:
         Heartbeats(spark, job).send(int(NOON.timestamp() * 1000) + 3 * HOUR_MS)
         alerts = rows_of(self.start().wait())
         assert alerts == [("a", "due", 7, NOON, NOON + timedelta(hours=2))]
+
+    def test_a_file_behind_the_watermark_fails_the_job_also_after_further_batches(self, spark, job):
+        Heartbeats(spark, job).send(int(NOON.timestamp() * 1000) + 9 * HOUR_MS)
+        running = self.start(replace(job, trigger=ONGOING))
+        try:
+            for name, hours in {"first": 9, "overtaken": 0, "next": 10}.items():
+                self.land(name, hours, name)
+                running.catch_up()
+            with pytest.raises(InputOutOfOrder, match="before its watermark"):
+                running.is_active()
+        finally:
+            running.stop()
