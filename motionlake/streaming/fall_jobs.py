@@ -2,7 +2,8 @@
 
 Each minute of each device is a small state machine in Spark's state store. An impact first waits
 for its aftermath, on a timer. Then it is settled with a verdict, which a late reading may still
-revise or withdraw. A late reading can also be an impact itself, so the samples are never forgotten.
+revise or withdraw. A late reading can also be an impact itself, so no sample is ever forgotten. But
+of one that is not hard, five bytes say all that a verdict can ask.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from motionlake.functions.times import MILLISECOND, SECOND
 from motionlake.operators.selection import measured
 from motionlake.operators.timeline import SLICE, slice_length, sliced
 from motionlake.schema import SAMPLE
-from motionlake.streaming.clock import EVENT_TIME, Heartbeats, event_time_of_ms
+from motionlake.streaming.clock import Heartbeats, event_time_of_ms
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import upsert_table
 from motionlake.streaming.state import combined
@@ -75,21 +76,15 @@ def start_fall_alerts(feed: DataFrame, job: Job, rule: FallRule = FallRule()) ->
     readings = measured(feed, *SAMPLE).select(*SAMPLE, power().alias("power"), "arrival_time")
     samples = combined(readings, SAMPLE, power="max", arrival_time="max")
     arrived = event_time_of_ms(F.col("arrival_time"))
-    # One copy of each sample moves the watermark. The other has no event time and is never late.
-    copies = samples.select(
-        *SAMPLE,
-        "power",
-        F.unix_millis(arrived).alias("arrived"),
-        F.explode(F.array(arrived, F.lit(None))).alias(EVENT_TIME),
-    )
-    timeless = Heartbeats(feed.sparkSession, job).watermarked(copies, 0).where(F.isnull(EVENT_TIME))
+    timed = samples.withColumn("arrived", F.unix_millis(arrived))
+    timeless = Heartbeats(feed.sparkSession, job).never_late(timed, arrived).drop("arrival_time")
     verdicts = (
         sliced(timeless, "creation_time", after=rule.aftermath)
         .groupBy("device", SLICE)
         .applyInPandasWithState(
             partial(_advance, rule),
             f"device string, {_VERDICT_FIELDS}",
-            f"samples binary, reported array<struct<{_VERDICT_FIELDS}>>",
+            f"soft binary, hard binary, reported array<struct<{_VERDICT_FIELDS}>>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -98,13 +93,44 @@ def start_fall_alerts(feed: DataFrame, job: Job, rule: FallRule = FallRule()) ->
     return running.then(lambda alerts: alerts.where("verdict IS NOT NULL"))
 
 
+class _Packing:
+    """A slice's samples as bytes. Hard ones are kept whole. Any other is one short integer: its
+    time within the slice, and two bits for whether its power is below, in or above the resting
+    range. It comes back with a power of the same kind, which no verdict can tell from its own.
+    """
+
+    def __init__(self, rule: FallRule, own_slice: int):
+        length = slice_length(rule.aftermath)
+        self._rule, self._origin = rule, max(int(own_slice) * length, -(2**63))
+        self._width = ((length + rule.aftermath).bit_length() + 2 + 7) // 8
+
+    def pack(self, samples: np.ndarray) -> tuple[bytes, bytes]:
+        is_hard = samples["power"] > self._rule.impact_power
+        soft, (least, greatest) = samples[~is_hard], self._rule.resting_power
+        codes = 4 * (soft["time"] - self._origin)
+        codes += np.add(soft["power"] >= least, soft["power"] > greatest, dtype=np.int64)
+        short = codes.astype("<i8").view(np.uint8).reshape(-1, 8)[:, : self._width]
+        return short.tobytes(), samples[is_hard].tobytes()
+
+    def unpack(self, soft: bytes, hard: bytes) -> np.ndarray:
+        wide = np.zeros((len(soft) // self._width, 8), np.uint8)
+        wide[:, : self._width] = np.frombuffer(soft, np.uint8).reshape(-1, self._width)
+        offsets, kinds = np.divmod(wide.view("<i8")[:, 0], 4)
+        powers = np.array([-np.inf, self._rule.resting_power[0], self._rule.impact_power])
+        samples = np.empty(len(wide), _SAMPLE)
+        samples["time"], samples["power"] = offsets + self._origin, powers[kinds]
+        samples["due"] = _NEVER
+        return _merged(samples, np.frombuffer(hard, _SAMPLE)) if hard else samples
+
+
 def _advance(
     rule: FallRule, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Take in a slice's new samples or its timer, and give the verdicts that changed."""
     (device, own_slice), now = key, state.getCurrentWatermarkMs()
-    stored, reported = state.get if state.exists else (b"", [])
-    samples = np.frombuffer(stored, _SAMPLE)
+    packing = _Packing(rule, own_slice)
+    *stored, reported = state.get if state.exists else (b"", b"", [])
+    samples = packing.unpack(*stored)
     if not state.hasTimedOut:
         for frame in frames:
             samples = _merged(samples, _new_samples(frame, rule))
@@ -115,7 +141,7 @@ def _advance(
     waits = is_hard & (samples["due"] >= now) & (times[-1] - times <= rule.aftermath)
     judged = (rule.verdict(samples, place) for place in np.flatnonzero(is_hard & ~waits))
     verdicts = {row[0]: row for row in judged if row}
-    state.update((samples.tobytes(), list(verdicts.values())))
+    state.update((*packing.pack(samples), list(verdicts.values())))
     if waits.any():
         state.setTimeoutTimestamp(int(samples["due"][waits].min()))
 

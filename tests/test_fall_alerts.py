@@ -66,6 +66,21 @@ def test_verdicts_equal_a_plain_loop_for_shuffled_batches_and_a_restart(spark, t
     assert not AppendTable(spark, job.path("result")).read().where("verdict IS NULL").isEmpty()
 
 
+def test_the_state_holds_five_bytes_a_sample_also_at_the_ends_of_time(spark, tmp_path, job):
+    starts, step = [-(2**63) + MINUTE, -2 * SECOND, 2**63 - MINUTE], 20 * MILLISECOND + 1
+    lying = [sample("a", start + tick * step, 10.0) for start in starts for tick in range(1, 500)]
+    impacts = [sample("a", start, 25.0) for start in starts]
+    for name, rows in {"lying": lying, "late impacts": impacts}.items():
+        write_rows(rows, "live_readings", tmp_path / "feed" / name)
+        feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+        verdicts = start_fall_alerts(feed, job).wait()
+    assert_same_rows(rows_of(verdicts), plain_verdicts(lying + impacts))
+    state = spark.read.format("statestore").load(job.path("checkpoint"))
+    # A minute also holds the next one's first three seconds, which may be an aftermath.
+    held = len(lying) + sum(row["creation_time"] % MINUTE < 3 * SECOND for row in lying)
+    assert state.selectExpr("sum(length(value.groupState.soft))").first()[0] == 5 * held
+
+
 def test_a_timer_settles_an_impact_and_late_readings_overturn_it(spark, tmp_path, job):
     def after(name: str, *rows: dict) -> list[tuple]:
         land_whole(list(rows), "live_readings", tmp_path / "feed" / name)
