@@ -33,9 +33,16 @@ def _canonical(axis: str) -> Column:
 
 
 def start_deduplication(feed: DataFrame, job: Job) -> Running:
-    """Each reading once. A resend differs only in ``arrival_time``, which is therefore dropped."""
+    """Each reading once. A resend differs only in ``arrival_time``, which is therefore dropped.
+
+    ``dropDuplicates`` would send every copy of a reading to one task. An aggregate combines them
+    before the shuffle. It remembers when the first and the last batch with the reading began, which
+    a replayed batch repeats exactly, and the reading is new while those are the same batch.
+    """
     readings = feed.drop("arrival_time").withColumns({axis: _canonical(axis) for axis in AXES})
-    return append_table(readings.dropDuplicates(), job, State.MANY_GROUPS)
+    sightings = readings.withColumn("_batch", F.current_timestamp()).groupBy(*readings.columns)
+    seen = sightings.agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return append_table(seen.where("_new").drop("_new"), job, State.MANY_GROUPS, "update")
 
 
 def start_history_upsert(

@@ -64,8 +64,10 @@ def replace_table(
     return Running(job.for_each_batch(aggregate, store, "complete", state), table.read)
 
 
-def append_table(stream: DataFrame, job: Job, state: State = State.NONE) -> Running:
-    """Add each batch's rows to the table."""
+def append_table(
+    stream: DataFrame, job: Job, state: State = State.NONE, mode: str = "append"
+) -> Running:
+    """Add the rows that each batch gives in this output ``mode`` to the table."""
     table = AppendTable(stream.sparkSession, job.path(RESULT), stream.schema)
     named = table.create_view(job.name)
 
@@ -75,7 +77,7 @@ def append_table(stream: DataFrame, job: Job, state: State = State.NONE) -> Runn
             consume(batch)
         named = named or table.create_view(job.name)
 
-    return Running(job.for_each_batch(stream, store, state=state), table.read)
+    return Running(job.for_each_batch(stream, store, mode, state), table.read)
 
 
 def upsert_table(

@@ -138,6 +138,16 @@ def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(
     assert 0 < max(state.numRowsUpdated for state in progress.stateOperators) <= 120
 
 
+def test_copies_of_a_reading_are_combined_before_they_are_shuffled(spark, tmp_path, job):
+    copies = [{"device": "a", "arrival_time": arrival} for arrival in range(5_000)]
+    write_rows([*copies, {"device": "b"}], "live_readings", tmp_path / "feed" / "copies")
+    feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+    running = merge_jobs.start_deduplication(feed, job)
+    assert sorted(row.device for row in running.wait().collect()) == ["a", "b"]
+    plan = running.query._jsq.explainInternal(False)
+    assert "partial_min" in plan.partition("Exchange")[2]
+
+
 def test_the_history_is_no_state_and_a_batch_reads_only_its_own_partitions(
     spark, tmp_path, job, as_readings
 ):
