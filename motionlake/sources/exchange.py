@@ -32,6 +32,7 @@ _DAMAGE = StructField(
     StructType([StructField(name, StringType()) for name in ("file_name", "raw_text", "reason")]),
 )
 _RAW_TEXT = "_raw_text"
+_RESERVED = {_DAMAGE.name, _RAW_TEXT, "_metadata", "sound"}
 
 
 class Load(NamedTuple):
@@ -103,8 +104,8 @@ class CsvFolder(ExchangeFolder):
     """UTF-8 files with a header line. An empty field is null, and ``""`` is the empty text.
 
     Columns that ``schema`` lacks are text. A record is damaged if it has more or fewer fields than
-    its header, or a value that is not of its column's type. Quoted fields may span lines, so each
-    file is parsed by one task.
+    its header, or a value that is not of its column's type. So is every line of a file whose header
+    does not name each column once. Quoted fields may span lines, so a file is parsed by one task.
     """
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -124,9 +125,10 @@ class CsvFolder(ExchangeFolder):
         return files
 
     def _parse(self, header: str, paths: list[str]) -> DataFrame:
-        names = next(csv.reader([header]))
-        if not names or not all(names) or len({name.lower() for name in names}) < len(names):
-            raise ValueError(f"the header of {paths[0]} must name each column once")
+        names = _column_names(header)
+        if not names:
+            lines = self.spark.read.text(paths)
+            return lines.select(_damage("value", F.lit("unusable header")).alias(_DAMAGE.name))
         types = {known.name.lower(): known.dataType for known in self.schema}
         columns = [StructField(name, types.get(name.lower(), StringType())) for name in names]
         records = self.spark.read.options(**_CSV_FORMAT).csv(
@@ -138,15 +140,25 @@ class CsvFolder(ExchangeFolder):
             nullValue=uuid4().hex,
             columnNameOfCorruptRecord=_RAW_TEXT,
         )
-        return records.withColumn(_DAMAGE.name, _damage(len(names))).drop(_RAW_TEXT)
+        unquoted = F.regexp_replace(_RAW_TEXT, '"[^"]*"', "")
+        fits = F.regexp_count(unquoted, F.lit(",")) + 1 == len(names)
+        reason = F.when(fits, "mistyped value").otherwise("wrong number of fields")
+        return records.withColumn(_DAMAGE.name, _damage(_RAW_TEXT, reason)).drop(_RAW_TEXT)
 
 
-def _damage(field_count: int) -> Column:
-    unquoted = F.regexp_replace(_RAW_TEXT, '"[^"]*"', "")
-    fits = F.regexp_count(unquoted, F.lit(",")) + 1 == field_count
-    reason = F.when(fits, "mistyped value").otherwise("wrong number of fields")
-    found = F.struct(from_uri(F.col("_metadata.file_name")), _RAW_TEXT, reason)
-    return F.when(F.isnotnull(_RAW_TEXT), found.cast(_DAMAGE.dataType))
+def _column_names(header: str) -> list[str]:
+    """Empty unless each name is printable, and neither repeated nor one that a load needs."""
+    try:
+        names = next(csv.reader([header], strict=True))
+    except csv.Error:
+        return []
+    usable = {name.lower() for name in names if name and name.isprintable()} - _RESERVED
+    return names if len(usable) == len(names) else []
+
+
+def _damage(raw_text: str, reason: Column) -> Column:
+    found = F.struct(from_uri(F.col("_metadata.file_name")), raw_text, reason)
+    return F.when(F.isnotnull(raw_text), found.cast(_DAMAGE.dataType))
 
 
 FORMATS = {"csv": CsvFolder, "orc": OrcFolder}

@@ -149,6 +149,18 @@ def test_damaged_records_are_quarantined_and_files_of_other_tools_are_read(spark
     ]
 
 
+def test_a_file_with_an_unusable_header_is_quarantined_and_the_others_load(spark, tmp_path):
+    # Broken on purpose for the test.
+    headers = {"twice": "x,X", "gap": "x,", "open": '"x,y', "zip": "PK\x03\x04", "own": "x,sound"}
+    (tmp_path / "in").mkdir()
+    for name, header in {**headers, "good": "x,y"}.items():
+        (tmp_path / "in" / name).write_text(f"{header}\n1,2\n")
+    loaded, quarantine = CsvFolder(spark, str(tmp_path / "in")).load(str(tmp_path / "table"))
+    assert loaded.columns == READING.names and rows_of(loaded.select("x", "y")) == [(1.0, 2.0)]
+    lines = [(name, line) for name, header in headers.items() for line in (header, "1,2")]
+    assert_same_rows(rows_of(quarantine), [(*line, "unusable header") for line in lines])
+
+
 def test_the_command_line_exports_imports_compares_and_curates(
     spark, awkward_dir, tmp_path, monkeypatch, capsys
 ):
