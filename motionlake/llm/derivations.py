@@ -3,7 +3,7 @@
 """
 
 import heapq
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -74,10 +74,19 @@ def lightest_derivation(
 ) -> Weight | None:
     """The least weight with which the goal can be derived, or None if it cannot.
 
+    Items heavier than the goal are never expanded.
+    """
+    return next((weight for item, weight in final_items(axioms, deduce) if item == goal), None)
+
+
+def final_items(
+    axioms: Iterable[Deduction], deduce: Callable[[Hashable, Weight], Iterable[Deduction]]
+) -> Iterator[Deduction]:
+    """Each item that can be derived, with its least weight, from the lightest to the heaviest.
+
     The lightest item on the agenda is final. ``deduce`` is told so once, and gives the conclusions
     of the hyperedges whose premises are now all final. Their weights must be superior functions:
-    monotone in the premises' weights, and no less than any of them. Items heavier than the goal
-    are never expanded.
+    monotone in the premises' weights, and no less than any of them.
     """
     arrivals = count()
     agenda = [(*weight, next(arrivals), item) for item, weight in axioms]
@@ -86,13 +95,11 @@ def lightest_derivation(
     cheapest: dict[Hashable, int] = {}
     while agenda:
         cost, trail, _, item = heapq.heappop(agenda)
-        if item == goal:
-            return Weight(cost, trail)
         if item in final:
             continue
         final.add(item)
+        yield item, Weight(cost, trail)
         for conclusion, weight in deduce(item, Weight(cost, trail)):
             if conclusion not in final and weight.cost <= cheapest.get(conclusion, weight.cost):
                 cheapest[conclusion] = weight.cost
                 heapq.heappush(agenda, (*weight, next(arrivals), conclusion))
-    return None

@@ -3,57 +3,32 @@
 A sound conversation is empty, or an optional system turn and then one or more exchanges of a user
 and an assistant turn. Roles are known by their first letter.
 
-Spark finds each row's fault and spells each conversation as two letters a row. A repair of that
-spelling is a derivation. Its axioms are the edits that each row allows. Its items say "the first i
-rows, edited, end in this role", and a hyperedge leads from such an item and an edit to the next
-item. Texts are read again only to put the repaired turns together.
+Spark numbers the rows, finds their faults and cuts each conversation into stretches of bounded
+length. Tasks derive the ways through each stretch on their own, and then each conversation's best
+route from the ways' costs and ranks alone (see ``edits``). So even one conversation with a third of
+all rows is searched by many tasks. Texts are read again only to put the repaired turns together.
 """
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from motionlake.llm.derivations import Deduction, Trail, Weight, lightest_derivation
-from motionlake.llm.frames import stored
+from motionlake.llm import edits
+from motionlake.llm.edits import BLANK, DUPLICATE, INSERT, SOUND, TRUNCATED, Costs, Way
+from motionlake.llm.frames import attach, stored
 from motionlake.llm.text import count_matches, stripped
-from motionlake.llm.turns import outlines, plain_turns
+from motionlake.llm.turns import plain_turns, turn_marks, with_listed
+from motionlake.operators.ordering import with_running_sums
 
-KEEP, REROLE, DELETE, INSERT = "KRDI"
 SENTENCE_ENDS = ".!?"
-_SOUND, _BLANK, _DUPLICATE, _TRUNCATED = "-bdt"
-_START, _OTHER_ROLE, _GOAL = "^", "?", "goal"
-# The roles that may follow each role, those that edits may give, and those that may come last.
-_FOLLOWERS = {_START: "su", "s": "u", "u": "a", "a": "u"}
-_ROLE_NAMES = {"u": "user", "a": "assistant"}
-_LAST_ROLES = (_START, "a")
-_PLAN = pa.struct(
-    {
-        "faults": pa.string(),
-        "cost": pa.int64(),
-        "audit": pa.string(),
-        "steps": pa.list_(pa.struct({"row": pa.int32(), "edit": pa.string(), "role": pa.string()})),
-    }
-)
-
-
-@dataclass(frozen=True)
-class Costs:
-    """What each edit costs; keeping a row is free. A truncated row that stays adds its own cost."""
-
-    rerole: int = 3
-    delete: int = 4
-    insert: int = 3
-    truncated: int = 3
-
-    def __post_init__(self):
-        if min(astuple(self)) < 0 or self.insert == 0:
-            raise ValueError("no cost may be negative, and an insertion must cost something")
+_FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
+_WAY = "before string, after string, cost long, rank string, n_turns long, audit string"
 
 
 class Repairs(NamedTuple):
@@ -69,7 +44,7 @@ class Repairs(NamedTuple):
 
 
 def repair_conversations(
-    turns: DataFrame, ids: DataFrame | None = None, costs: Costs = Costs()
+    turns: DataFrame, ids: DataFrame | None = None, costs: Costs = Costs(), stretch_rows: int = 2048
 ) -> Repairs:
     """Make every conversation in a table of turns sound, at the least cost.
 
@@ -82,136 +57,174 @@ def repair_conversations(
     Null roles and texts count as empty. Rows are ordered by ``turn``, null first, and ties by role
     and text, so a repeated row is a duplicate. Rows without a ``conv_id``, and all further columns,
     are ignored. ``ids`` may list the ``conv_id`` of conversations without rows, which need no edit.
-    An empty table gives empty results. Texts may be of any length, as they are never gathered;
-    the search takes time near linear in a conversation's rows.
+    An empty table gives empty results. Texts may be of any length, as they are never gathered.
+
+    At most ``stretch_rows`` rows are searched together; the result does not depend on it. All that
+    meets in one row of a longer conversation is its audit, and a few costs per stretch.
     """
+    if stretch_rows < 1:
+        raise ValueError("a stretch must hold at least one row")
     rows = plain_turns(turns)
-    outlined = outlines(rows, ids, initial=_initial(), fault=_own_fault())
+    search = _listing(partial(edits.ways_through, costs=costs), _WAY)
+    ways = search("initials", "faults", F.col("stretch") == 0, "is_last")
+    stretches = stored(_stretches(rows, stretch_rows).withColumn("ways", ways), "stretches")
+    chosen = stretches.join(_routes(stretches), ["conv_id", "stretch"])
+    chosen = stored(chosen.withColumn("way", F.get("ways", "choice")).drop("ways"), "repairs")
+    return Repairs(_report(chosen, ids), _carry_out(chosen, rows))
 
-    @F.arrow_udf(from_arrow_type(_PLAN))
-    def plan(initials: pa.Array, faults: pa.Array, fingerprints: pa.Array) -> pa.Array:
-        # Most conversations are spelled like many others.
-        plan_once = cache(lambda roles, faults: _plan(roles, faults, costs))
-        marked = map(_with_duplicates, faults.to_pylist(), fingerprints.to_pylist())
-        return pa.array(map(plan_once, initials.to_pylist(), marked), _PLAN)
 
-    planned = outlined.withColumn("initials", F.array_join("outline.initial", "")).withColumn(
-        "plan", plan("initials", F.array_join("outline.fault", ""), "outline.fingerprint")
-    )
-    faults = {"blank": _BLANK, "duplicate": _DUPLICATE, "truncated": _TRUNCATED}
-    legal = "|".join(role + follower for role in "sua" for follower in _FOLLOWERS[role])
-    plans = planned.select(
-        "conv_id",
-        _gaps(F.array_compact("outline.turn")).alias("gaps"),
-        *[count_matches("plan.faults", letter).alias(name) for name, letter in faults.items()],
-        count_matches("initials", f"(?!{legal}).(?=.)").alias("illegal"),
-        "plan.cost",
-        "plan.audit",
-        F.transform("plan.steps", _with_source).alias("steps"),
-    )
-    plans = stored(plans, "repairs")
-    return Repairs(plans.drop("steps"), _carry_out(plans, rows))
+def _listing(function: Callable[..., list[tuple]], fields: str) -> Callable[..., Column]:
+    """The function as one of columns that gives an array of structs with these fields.
+
+    Most conversations are spelled like many others, so a batch calls it once for equal arguments.
+    """
+    kind = ArrayType(StructType.fromDDL(fields))
+    arrow_kind = to_arrow_type(kind)
+
+    @F.arrow_udf(kind)
+    def listing(*columns: pa.Array) -> pa.Array:
+        arguments = (column.to_pylist() for column in columns)
+        return pa.array(map(cache(function), *arguments), arrow_kind)
+
+    return listing
 
 
 def _initial() -> Column:
     first = F.substring("role", 1, 1)
-    return F.when(first.isin(*"sua"), first).otherwise(_OTHER_ROLE)
+    return F.when(first.isin(*"sua"), first).otherwise(edits.OTHER_ROLE)
 
 
 def _own_fault() -> Column:
     last = F.substring(stripped(F.col("text")), -1, 1)
-    return F.when(last == "", _BLANK).when(last.isin(*SENTENCE_ENDS), _SOUND).otherwise(_TRUNCATED)
+    return F.when(last == "", BLANK).when(last.isin(*SENTENCE_ENDS), SOUND).otherwise(TRUNCATED)
 
 
-def _gaps(numbers: Column) -> Column:
-    """Null only if the count is beyond a long."""
-    span = F.array_max(numbers).cast("decimal(20)") - F.array_min(numbers) + 1
-    return F.coalesce(span - F.size(F.array_distinct(numbers)), F.lit(0)).try_cast("long")
+def _stretches(rows: DataFrame, stretch_rows: int) -> DataFrame:
+    """Per ``conv_id`` and ``stretch``, from 0: its rows' ``initials``, ``faults``, ``turns`` and
+    ``fingerprints`` in order, and whether it ``is_last``.
+    """
+    # The serial number lets even the copies of one row be numbered by many tasks.
+    serial, place = F.monotonically_increasing_id(), F.col("rows_before")
+    marks = turn_marks(rows, initial=_initial(), fault=_own_fault(), serial=serial, rows=F.lit(1))
+    marks = with_running_sums(marks, ["conv_id"], ["turn", "tie", "serial"], ["rows"])
+    marks = stored(marks.drop("tie", "serial", "rows"), "numbered-marks")
+
+    content = F.struct("conv_id", "fingerprint")
+    said = marks.groupBy(content.alias("key"))
+    firsts = said.agg(F.when(F.count("*") > 1, F.min(place)).alias("value")).dropna(subset="value")
+    is_duplicate = (place > F.col("first")) & (F.col("fault") != BLANK)
+    fault = F.when(is_duplicate, DUPLICATE).otherwise(F.col("fault")).alias("fault")
+    outline = F.sort_array(F.collect_list(F.struct(place, "initial", fault, "turn", "fingerprint")))
+    return (
+        attach(marks, content, stored(firsts, "first-sayings"), "first")
+        .groupBy("conv_id", F.floor(place / stretch_rows).cast("int").alias("stretch"))
+        .agg(outline.alias("outline"), F.bool_or(place + 1 == F.col("rows_total")).alias("is_last"))
+        .select(
+            "conv_id",
+            "stretch",
+            "is_last",
+            F.array_join("outline.initial", "").alias("initials"),
+            F.array_join("outline.fault", "").alias("faults"),
+            F.col("outline.turn").alias("turns"),
+            F.col("outline.fingerprint").alias("fingerprints"),
+        )
+    )
 
 
-def _row_key(conv_id: Column, turn: Column, fingerprint: Column) -> Column:
-    """Structs are equal also where both hold a null, so this joins rows without a turn too."""
-    return F.struct(conv_id.alias("conv_id"), turn.alias("turn"), fingerprint.alias("fingerprint"))
+def _in_order(piece: Column) -> Column:
+    """An aggregate: the non-null pieces of a conversation's stretches, as an array."""
+    numbered = F.when(piece.isNotNull(), F.struct("stretch", piece.alias("piece")))
+    return F.sort_array(F.collect_list(numbered))["piece"]
 
 
-def _with_source(step: Column) -> Column:
-    mark = F.get("outline", step["row"])
-    source = _row_key(F.col("conv_id"), mark["turn"], mark["fingerprint"])
-    return step.withField("source", F.when(mark.isNotNull(), source))
+def _routes(stretches: DataFrame) -> DataFrame:
+    """Per stretch, the ``choice`` among its ways and the number of the ``first_turn`` it makes."""
 
+    def brief(way: Column) -> Column:
+        return F.concat_ws(" ", *[way[name] for name in Way._fields if name != "audit"])
 
-def _carry_out(plans: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each step meets its text under the key of that one row, so no conversation is a hot key."""
-    steps = plans.select("conv_id", F.posexplode("steps").alias("turn", "step"))
-    steps = steps.select("conv_id", "turn", "step.role", "step.edit", "step.source")
-    source = _row_key(F.col("conv_id"), F.col("turn"), F.col("fingerprint"))
-    texts = rows.select(source.alias("source"), F.col("role").alias("own_role"), "text")
-    taken = steps.join(texts.dropDuplicates(["source"]), "source").select(
-        "conv_id", "turn", F.coalesce("role", "own_role").alias("role"), "text", "edit"
-    )
-    inserted = steps.where(F.col("edit") == INSERT).withColumn("text", F.lit("")).drop("source")
-    return taken.unionByName(inserted)
+    def way_of(text: str) -> Way:
+        before, after, cost, rank, n_turns = text.split()
+        return Way(before, after, int(cost), rank, int(n_turns))
 
+    def route(lines: str) -> list[tuple]:
+        return edits.best_route([[*map(way_of, line.split(","))] for line in lines.splitlines()])
 
-def _with_duplicates(faults: str, fingerprints: list[bytes]) -> str:
-    firsts: dict[bytes, int] = {}
-    return "".join(
-        fault if fault == _BLANK or firsts.setdefault(fingerprint, row) == row else _DUPLICATE
-        for row, (fault, fingerprint) in enumerate(zip(faults, fingerprints))
+    lines = stretches.withColumn("line", F.array_join(F.transform("ways", brief), ","))
+    briefs = lines.groupBy("conv_id").agg(F.array_join(_in_order(F.col("line")), "\n").alias("all"))
+    legs = F.posexplode(_listing(route, "choice int, first_turn long")("all"))
+    routes = briefs.select("conv_id", legs.alias("stretch", "leg"))
+    return routes.select("conv_id", "stretch", "leg.*")
+
+
+def _illegal_pairs(initials: Column | str) -> Column:
+    """Initials with a space between them are no pair."""
+    legal = "|".join(role + follower for role in "sua" for follower in edits.FOLLOWERS[role])
+    return count_matches(initials, rf"(?!{legal})\S(?=\S)")
+
+
+def _report(chosen: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """A stretch counts what lies within it. Only its first and last role and turn go on."""
+    numbers = F.array_distinct(F.array_compact("turns"))
+    outer = F.array_distinct(F.array_compact(F.array(F.array_min("turns"), F.array_max("turns"))))
+    first_role, last_role = (F.substring("initials", place, 1) for place in (1, -1))
+    counted = chosen.select(
+        "conv_id",
+        "stretch",
+        "way.cost",
+        "way.audit",
+        *[count_matches("faults", letter).alias(name) for name, letter in _FAULTS.items()],
+        _illegal_pairs("initials").alias("illegal"),
+        F.concat_ws(" ", first_role, last_role).alias("outer_roles"),
+        outer.alias("outer_turns"),
+        (F.size(numbers) - F.size(outer)).alias("inner_turns"),
     )
 
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
 
-class _Edit(NamedTuple):
-    """An axiom: so many rows can be made a turn of this role, or no turn if that is None."""
+    def spelled(name: str) -> Column:
+        return F.array_join(_in_order(F.col(name)), "")
 
-    letter: str
-    cost: int
-    rows: int
-    role: str | None
+    conversations = with_listed(counted, ids).groupBy("conv_id")
+    return conversations.agg(
+        _gaps(F.flatten(F.collect_list("outer_turns")), total("inner_turns")).alias("gaps"),
+        *[total(name).alias(name) for name in _FAULTS],
+        (total("illegal") + _illegal_pairs(spelled("outer_roles"))).alias("illegal"),
+        total("cost").alias("cost"),
+        spelled("audit").alias("audit"),
+    )
 
 
-def _edits_of(role: str, fault: str, costs: Costs) -> list[_Edit]:
-    edits = [_Edit(DELETE, costs.delete, 1, None)]
-    if fault in (_SOUND, _TRUNCATED):
-        extra = costs.truncated if fault == _TRUNCATED else 0
-        edits.append(_Edit(KEEP, extra, 1, role))
-        edits += [_Edit(REROLE, costs.rerole + extra, 1, new) for new in _ROLE_NAMES if new != role]
-    return edits
+def _gaps(outer: Column, n_inner: Column) -> Column:
+    """Null only if the count is beyond a long."""
+    span = F.array_max(outer).cast("decimal(20)") - F.array_min(outer) + 1
+    return F.coalesce(span - F.size(F.array_distinct(outer)) - n_inner, F.lit(0)).try_cast("long")
 
 
-def cheapest_repair(roles: str, faults: str, costs: Costs = Costs()) -> tuple[int, str]:
-    """The cost and audit of the best repair of rows with these letters for roles and faults.
+def _row_key(conv_id: Column, turn: Column, fingerprint: Column) -> Column:
+    """Structs are equal also where both hold a null, so this joins rows without a turn too."""
+    return F.struct(conv_id.alias("conv_id"), turn.alias("turn"), fingerprint.alias("fingerprint"))
 
-    Adding an edit is a superior function. It lengthens the audit, so the weight grows. And it keeps
-    the order of two audits of one item and cost: one could begin the other only by insertions,
-    which are not free.
-    """
-    kinds = {kind: _edits_of(*kind, costs) for kind in set(zip(roles, faults))}
-    insertions = [_Edit(INSERT, costs.insert, 0, role) for role in _ROLE_NAMES]
-
-    def deduce(item: tuple[int, str], weight: Weight) -> Iterator[Deduction]:
-        done, last_role = item
-        at_end = done == len(roles)
-        if at_end and last_role in _LAST_ROLES:
-            yield _GOAL, weight
-        for edit in insertions if at_end else insertions + kinds[roles[done], faults[done]]:
-            if edit.role is None or edit.role in _FOLLOWERS[last_role]:
-                heavier = Weight(weight.cost + edit.cost, weight.trail.then(edit.letter))
-                yield (done + edit.rows, edit.role or last_role), heavier
-
-    cost, trail = lightest_derivation([((0, _START), Weight(0, Trail()))], deduce, _GOAL)
-    return cost, str(trail)
-
-
-def _plan(roles: str, faults: str, costs: Costs) -> tuple:
-    """A value of ``_PLAN``. A step is a repaired turn: the row that it takes, and its new role."""
-    cost, audit = cheapest_repair(roles, faults, costs)
-    steps, row, to_come = [], 0, len(audit) - audit.count(DELETE)
-    for edit in audit:
-        if edit != DELETE:
-            # Roles alternate back from the last turn, which is the assistant's.
-            role = _ROLE_NAMES["a" if to_come % 2 else "u"]
-            steps.append((None if edit == INSERT else row, edit, None if edit == KEEP else role))
-            to_come -= 1
-        row += edit != INSERT
-    return faults, cost, audit, steps
+
+def _carry_out(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each step meets its text under the key of that one row, so no conversation is a hot key."""
+    made = _listing(edits.repaired_turns, "row int, edit string, role string")
+    each = F.posexplode(made("initials", "way.before", "way.audit")).alias("place", "step")
+    row, conv_id = F.col("step.row"), F.col("conv_id")
+    origin = _row_key(conv_id, F.get("turns", row), F.get("fingerprints", row))
+    steps = chosen.select("*", each).select(
+        "conv_id",
+        (F.col("first_turn") + F.col("place")).alias("turn"),
+        "step.role",
+        "step.edit",
+        F.when(row.isNotNull(), origin).alias("source"),
+    )
+    steps = stored(steps, "repair-steps")
+    source = _row_key(conv_id, F.col("turn"), F.col("fingerprint"))
+    texts = rows.select(source.alias("source"), F.col("role").alias("own_role"), "text")
+    taken = steps.join(texts.dropDuplicates(["source"]), "source").select(
+        "conv_id", "turn", F.coalesce("role", "own_role").alias("role"), "text", "edit"
+    )
+    inserted = steps.where(F.col("edit") == INSERT).withColumn("text", F.lit("")).drop("source")
+    return taken.unionByName(inserted)

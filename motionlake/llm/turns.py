@@ -1,6 +1,6 @@
 """Tables of conversation turns: ``conv_id``, ``turn``, ``role`` and ``text``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.llm.frames import attach, sized, stored
@@ -30,26 +30,36 @@ def _fingerprint(role: Column, text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * FINGERPRINT_BYTES))
 
 
-def outlines(turns: DataFrame, ids: DataFrame | None, **facts: Column) -> DataFrame:
-    """Per ``conv_id`` of ``plain_turns``, the ``outline``: each row's ``turn``, ``fingerprint`` and
-    named facts, in order of turn (null first), role and text. It is empty for the further
-    conversations that ``ids`` lists.
+def turn_marks(turns: DataFrame, **facts: Column) -> DataFrame:
+    """Each row of ``plain_turns`` with the named facts in place of role and text. Ordered by
+    ``turn`` and then ``tie``, nulls first, they are in order of turn, role and text.
 
-    An outline takes a few dozen bytes a row. Texts are shuffled only to order different rows that
-    share a turn, and are never gathered.
+    Texts are shuffled only to order different rows that share a turn. That is a sort by ranges, so
+    any number of rows may share one.
     """
     place = ["conv_id", "turn"]
     marks = turns.select(*place, "fingerprint", *[fact.alias(name) for name, fact in facts.items()])
     marks = stored(marks, "turn-marks")
     rivals = marks.groupBy(*place).agg(F.count_distinct("fingerprint").alias("rivals"))
     shared = stored(rivals.where("rivals > 1").select(*place), "shared-turns")
-    tie = F.dense_rank().over(Window.partitionBy(*place).orderBy("role", "text"))
+    tied = join_on(turns, sized(shared), place, "left_semi").distinct()
     row = F.struct(*place, "fingerprint")
-    ties = join_on(turns, sized(shared), place, "left_semi").select(row, tie).toDF("key", "value")
-    ordered = attach(marks, row, stored(ties.distinct(), "ties"), "tie").select(
-        "conv_id", F.struct("turn", "tie", "fingerprint", *facts).alias("mark")
-    )
-    if ids is not None:
-        listed = ids.select(F.col("conv_id").cast("long")).dropna()
-        ordered = ordered.unionByName(listed, allowMissingColumns=True)
-    return ordered.groupBy("conv_id").agg(F.sort_array(F.collect_list("mark")).alias("outline"))
+    ties = tied.orderBy(*place, "role", "text").select(row, F.monotonically_increasing_id())
+    return attach(marks, row, stored(ties.toDF("key", "value"), "ties"), "tie")
+
+
+def with_listed(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """The rows, and for each ``conv_id`` that ``ids`` lists one more that is otherwise null."""
+    if ids is None:
+        return rows
+    listed = ids.select(F.col("conv_id").cast("long")).dropna()
+    return rows.unionByName(listed, allowMissingColumns=True)
+
+
+def outlines(turns: DataFrame, ids: DataFrame | None, **facts: Column) -> DataFrame:
+    """Per ``conv_id``, the ``outline``: its ``turn_marks`` in order, at a few dozen bytes a row. It
+    is empty for the further conversations that ``ids`` lists.
+    """
+    mark = F.struct("turn", "tie", "fingerprint", *facts).alias("mark")
+    marks = with_listed(turn_marks(turns, **facts).select("conv_id", mark), ids)
+    return marks.groupBy("conv_id").agg(F.sort_array(F.collect_list("mark")).alias("outline"))

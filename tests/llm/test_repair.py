@@ -7,10 +7,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from motionlake.llm.derivations import Trail, Weight, lightest_derivation
+from motionlake.llm.edits import Costs, best_route, cheapest_repair, ways_through
 from motionlake.llm.queries import repair_reports
-from motionlake.llm.repair import Costs, cheapest_repair, repair_conversations
+from motionlake.llm.repair import repair_conversations
+from motionlake.session import overridden
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.dialogues import ODD_TURNS, TURN, best_edits, in_order, random_turns, repair_row
+from tests.llm.dialogues import (
+    ODD_TURNS,
+    TURN,
+    best_edits,
+    in_order,
+    random_turns,
+    repair_row,
+    sha256,
+)
+
+SPELLED_ROW = st.tuples(st.sampled_from("uaus?"), st.sampled_from("---tbd"))
 
 
 @given(st.text("DK", max_size=60), st.lists(st.text("DIKR", max_size=40), max_size=6))
@@ -35,12 +47,30 @@ def test_a_hyperedge_waits_for_all_its_premises_and_heavier_items_are_left_alone
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("uaus?"), st.sampled_from("---tbd")), max_size=9))
+@given(st.lists(SPELLED_ROW, max_size=9))
 def test_the_agenda_finds_the_best_of_all_sequences_of_edits(rows):
     roles, faults = ("".join(row[side] for row in rows) for side in (0, 1))
     assert cheapest_repair(roles, faults) == best_edits(tuple(roles), faults)[:2]
 
 
+@settings(max_examples=600, deadline=None)
+@given(
+    st.lists(SPELLED_ROW, min_size=1, max_size=30),
+    st.integers(1, 7),
+    st.builds(Costs, st.integers(0, 4), st.integers(0, 4), st.integers(1, 4), st.integers(0, 4)),
+)
+def test_the_best_route_through_stretches_is_the_best_repair_of_the_whole(rows, size, costs):
+    roles, faults = ("".join(row[side] for row in rows) for side in (0, 1))
+    parts = [slice(start, start + size) for start in range(0, len(rows), size)]
+    stretches = [
+        ways_through(roles[part], faults[part], part is parts[0], part is parts[-1], costs)
+        for part in parts
+    ]
+    taken = [ways[choice] for ways, (choice, _) in zip(stretches, best_route(stretches))]
+    found = sum(way.cost for way in taken), "".join(way.audit for way in taken)
+    assert found == cheapest_repair(roles, faults, costs)
+
+
 @pytest.mark.parametrize(
     "roles, faults, costs, expected",
     [
@@ -73,6 +103,37 @@ def test_reports_equal_brute_force_on_random_and_odd_rows(as_docs):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_short_stretches_in_many_ranges_equal_brute_force(spark, as_docs):
+    # Made up for the test: turn numbers are shared and missing, also where stretches meet.
+    rng, texts = random.Random(8), [f"Text {number}." for number in range(12)] + ["cut", " "]
+    rows = [
+        (conv_id, rng.choice([turn, turn, turn // 3, None]), role, text)
+        for conv_id, turn, role, text in random_turns(rng, 150, texts, 12)
+    ] + ODD_TURNS
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report, turns = repair_conversations(as_docs(rows, TURN), stretch_rows=3)
+    repaired = in_order(rows_of(turns.drop("edit")))
+    assert all([row[0] for row in own] == [*range(len(own))] for own in repaired.values())
+    found = [
+        (*row, sha256("\n".join(f"{role}:{text}" for _, role, text in repaired[row[0]])))
+        for row in rows_of(report)
+    ]
+    assert_same_rows(found, [repair_row(*each) for each in in_order(rows).items()])
+
+
+def test_one_huge_conversation_with_many_copies_of_a_row_is_repaired_whole(spark):
+    turns = spark.range(60_000).selectExpr(
+        "7 AS conv_id",
+        "least(id, 29999) AS turn",
+        "if(turn % 3 = 2, 'assistant', 'user') AS role",
+        "turn || '.' AS text",
+    )
+    report, repaired = repair_conversations(turns)
+    audit = "KIKK" * 10_000 + "D" * 30_000
+    assert rows_of(report) == [(7, 0, 0, 30_000, 0, 40_000, 150_000, audit)]
+    assert repaired.where("role = if(turn % 2 = 0, 'user', 'assistant')").count() == 40_000
+
+
 def test_repaired_turns_are_numbered_and_tell_their_edit(as_docs):
     # Made up for the test.
     rows = [(1, 3, "assistant", "Hi."), (1, 4, "user", "Yes?"), (1, 4, "user", "Yes?")]
