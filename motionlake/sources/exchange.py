@@ -7,10 +7,12 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from motionlake.functions.signal import all_of
 from motionlake.schema import READING
 from motionlake.session import empty_frame
 from motionlake.sources.landing import from_uri
@@ -32,6 +34,8 @@ _DAMAGE = StructField(
     StructType([StructField(name, StringType()) for name in ("file_name", "raw_text", "reason")]),
 )
 _RAW_TEXT = "_raw_text"
+# How Spark and the ORC library say that they cannot give some files one schema.
+_NO_COMMON_SCHEMA = ("CANNOT_MERGE_", "CANNOT_READ_FILE_FOOTER", "InvalidProtocolBufferException")
 _RESERVED = {_DAMAGE.name, _RAW_TEXT, "_metadata", "sound"}
 
 
@@ -47,6 +51,7 @@ class ExchangeFolder(ABC):
     """Files of one format in and below a folder. Each may have other columns, in any order.
 
     A loaded table has the columns of ``schema``, and after them all others that some file has.
+    Those are text if the files disagree about their type.
     """
 
     spark: SparkSession
@@ -69,7 +74,7 @@ class ExchangeFolder(ABC):
         Rows and quarantine are its two partitions, ``sound=true`` and ``sound=false``.
         """
         records = empty_frame(self.spark, StructType([*self.schema, _DAMAGE]))
-        for part in self._read():
+        for part in _with_agreed_types(self._read()):
             records = records.unionByName(part, allowMissingColumns=True)
         table = SnapshotTable(self.spark, target, partition_by=["sound"])
         table.replace(records.withColumn("sound", F.isnull(_DAMAGE.name)))
@@ -89,15 +94,46 @@ class ExchangeFolder(ABC):
 
 
 class OrcFolder(ExchangeFolder):
-    """ORC files carry their types, which tasks read from the footers and merge."""
+    """ORC files carry their types, which tasks read from the footers and merge.
+
+    A column of ``schema`` may come in another type, and a record is damaged if its value does not
+    convert. A file without a readable footer is one damaged record that has no raw text.
+    """
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.orc(path)
 
     def _read(self) -> list[DataFrame]:
-        if not self._reader().schema(self.schema).orc(self.path).inputFiles():
-            return []
-        return [self._reader().orc(self.path, mergeSchema=True)]
+        files = self._reader().schema(self.schema).orc(self.path).inputFiles()
+        return self._merged(sorted(files)) if files else []
+
+    def _merged(self, uris: list[str]) -> list[DataFrame]:
+        """Files that do not merge are halved until they do. A delivery's files are neighbours."""
+        try:
+            records = self.spark.read.orc([*map(exact_path, uris)], mergeSchema=True)
+            return [self._converted(records)]
+        except Py4JJavaError as error:
+            if not any(sign in str(error) for sign in _NO_COMMON_SCHEMA):
+                raise
+        if half := len(uris) // 2:
+            return self._merged(uris[:half]) + self._merged(uris[half:])
+        name = from_uri(F.lit(uris[0].rpartition("/")[2]))
+        damage = F.struct(name, F.lit(None), F.lit("unreadable file")).cast(_DAMAGE.dataType)
+        return [self.spark.range(1).select(damage.alias(_DAMAGE.name))]
+
+    def _converted(self, records: DataFrame) -> DataFrame:
+        """Values go by way of their text, so a fraction is never cut down to an integer."""
+        types = {known.name.lower(): known.dataType for known in self.schema}
+        values = {
+            found.name: F.col(found.name).cast("string").try_cast(wanted)
+            for found in records.schema
+            if (wanted := types.get(found.name.lower(), found.dataType)) != found.dataType
+        }
+        if not values:
+            return records
+        sound = all_of(F.isnull(name) | value.isNotNull() for name, value in values.items())
+        damage = _damage(F.when(~sound, F.to_json(F.struct("*"))), F.lit("mistyped value"))
+        return records.withColumns({**values, _DAMAGE.name: damage})
 
 
 class CsvFolder(ExchangeFolder):
@@ -146,6 +182,18 @@ class CsvFolder(ExchangeFolder):
         return records.withColumn(_DAMAGE.name, _damage(_RAW_TEXT, reason)).drop(_RAW_TEXT)
 
 
+def _with_agreed_types(parts: list[DataFrame]) -> list[DataFrame]:
+    types = defaultdict(set)
+    for name, kind in (column for part in parts for column in part.dtypes):
+        types[name.lower()].add(kind)
+
+    def agreed(name: str) -> Column:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        return column.cast("string").alias(name) if len(types[name.lower()]) > 1 else column
+
+    return [part.select(*map(agreed, part.columns)) for part in parts]
+
+
 def _column_names(header: str) -> list[str]:
     """Empty unless each name is printable, and neither repeated nor one that a load needs."""
     try:
@@ -156,7 +204,7 @@ def _column_names(header: str) -> list[str]:
     return names if len(usable) == len(names) else []
 
 
-def _damage(raw_text: str, reason: Column) -> Column:
+def _damage(raw_text: Column | str, reason: Column) -> Column:
     found = F.struct(from_uri(F.col("_metadata.file_name")), raw_text, reason)
     return F.when(F.isnotnull(raw_text), found.cast(_DAMAGE.dataType))
 

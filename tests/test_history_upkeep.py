@@ -6,7 +6,9 @@ import random
 import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyarrow import orc
 from pyspark.sql import functions as F
 
 from motionlake import cli
@@ -161,6 +163,31 @@ def test_a_file_with_an_unusable_header_is_quarantined_and_the_others_load(spark
     assert_same_rows(rows_of(quarantine), [(*line, "unusable header") for line in lines])
 
 
+def test_orc_files_with_other_types_are_converted_and_broken_ones_quarantined(spark, tmp_path):
+    files = {
+        "usual": {"x": [1.5], "reading_index": [1], "battery": [80]},
+        "narrow": {"x": pa.array([0.1], pa.float32()), "reading_index": pa.array([2], pa.int8())},
+        "texts": {"x": ["NaN", "soon", None], "battery": ["low", "full", None]},
+        "fractions": {"reading_index": [2.5]},
+    }
+    (tmp_path / "in").mkdir()
+    for name, columns in files.items():
+        orc.write_table(pa.table(columns), tmp_path / "in" / name)
+    # Cut short on purpose for the test.
+    (tmp_path / "in" / "cut short").write_bytes((tmp_path / "in" / "usual").read_bytes()[:-9])
+    (tmp_path / "in" / "notes").write_text("This is no ORC file.")
+    loaded, quarantine = OrcFolder(spark, str(tmp_path / "in")).load(str(tmp_path / "table"))
+    assert loaded.drop("battery").schema == READING
+    sound = [(1.5, 1, "80"), (0.1, 2, None), (float("nan"), None, "low"), (None, None, None)]
+    assert_same_rows(rows_of(loaded.select("x", "reading_index", "battery")), sound)
+    assert sorted(rows_of(quarantine)) == [
+        ("cut short", None, "unreadable file"),
+        ("fractions", '{"reading_index":2.5}', "mistyped value"),
+        ("notes", None, "unreadable file"),
+        ("texts", '{"x":"soon","battery":"full"}', "mistyped value"),
+    ]
+
+
 def test_the_command_line_exports_imports_compares_and_curates(
     spark, awkward_dir, tmp_path, monkeypatch, capsys
 ):
