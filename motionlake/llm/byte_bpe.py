@@ -7,8 +7,9 @@ are looked up again, in a hash table. Rows without a pair left to merge leave th
 """
 
 import base64
+import sys
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import iadd
 from pathlib import Path
 
@@ -29,6 +30,8 @@ _NONE = np.int32(2**31 - 1)
 # The widths of the matrices. A longer piece is a matrix of its own.
 _WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 _SLICE_IDS = 2**18
+# A code point that no version of Unicode will assign.
+_UNASSIGNED = "\U0010ffff"
 
 
 class _PairTable:
@@ -64,12 +67,20 @@ class _PairTable:
         return (slots + 1) & (len(self._keys) - 1)
 
 
+@cache
+def _newer_characters() -> str:
+    """The letters and digits that ``regex`` knows from a later Unicode version than Arrow has."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode)))))
+    in_arrow = pc.or_(pc.utf8_is_alpha(known), pc.utf8_is_numeric(known))
+    return "".join(known.filter(pc.invert(in_arrow)).to_pylist())
+
+
 class Vocabulary:
     """Tokens with their ranks, which are also their ids, and the pattern that splits texts.
 
     Every single byte must be a token. The pattern must have no capturing group, and texts come
-    back whole only if its matches cover them. Its classes of letters and digits are those of the
-    Unicode version that the installed ``regex`` package has.
+    back whole only if its matches cover them. Its letters and digits are those of Arrow's Unicode
+    version. Later ones count as unassigned, as they do for the tiktoken library.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -79,7 +90,7 @@ class Vocabulary:
             raise ValueError("a vocabulary needs all 256 bytes, and a rank of its own per token")
         if regex.compile(pattern).groups:
             raise ValueError("the split pattern must have no capturing group")
-        self.pattern = pattern
+        self.pattern, self.unassigned = pattern, _newer_characters()
         self.tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.large_binary())
         self.byte_ids = np.array([ranks[byte] for byte in single_bytes], np.int32)
         merges = [
@@ -145,9 +156,28 @@ def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.binary_join(per_row, pa.scalar(b"", tokens.type)).cast(pa.binary())
 
 
+def _split(texts: pa.Array, vocabulary: Vocabulary) -> list[list[str]]:
+    """Each text's pieces. The pattern sees a stand-in for each character that is too new."""
+    pattern, whole = regex.compile(vocabulary.pattern), texts.to_pylist()
+    per_text = [pattern.findall(text, concurrent=False) for text in whole]
+    stand_ins = dict.fromkeys(map(ord, vocabulary.unassigned), _UNASSIGNED)
+    for row in _holding_any(texts, list(stand_ins)):
+        matches = pattern.finditer(whole[row].translate(stand_ins))
+        per_text[row] = [whole[row][slice(*match.span())] for match in matches]
+    return per_text
+
+
+def _holding_any(texts: pa.Array, code_points: list[int]) -> list[int]:
+    """The places of the texts with one of these code points, which must be in rising order."""
+    if not code_points:
+        return []
+    runs = np.split(np.array(code_points), np.flatnonzero(np.diff(code_points) > 1) + 1)
+    spans = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    return pc.indices_nonzero(pc.match_substring_regex(texts, f"[{spans}]")).to_pylist()
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    split = regex.compile(vocabulary.pattern).findall
-    per_text = [split(text, concurrent=False) for text in texts.to_pylist()]
+    per_text = _split(texts, vocabulary)
     pieces = pc.dictionary_encode(pa.array(reduce(iadd, per_text, []), pa.large_string()))
     ids = _encode_pieces(pieces.dictionary.cast(pa.large_binary()), vocabulary).take(pieces.indices)
     text_bounds = bounds_of(np.fromiter(map(len, per_text), np.int64, len(per_text)))

@@ -1,6 +1,7 @@
 import os
 import random
-from itertools import product
+import sys
+from itertools import batched, product
 
 import pytest
 import tiktoken
@@ -45,6 +46,15 @@ def test_odd_texts_and_very_long_pieces_encode_like_the_library(as_docs, vocabul
     assert_encodes_like_the_library(clashing, vocabulary)
 
 
+def test_every_code_point_is_split_like_the_library_does(as_docs):
+    # Made up for the test: a letter or digit merges with the next byte if that is in its piece.
+    pairs = (bytes([first, second]) for first in b"a1" for second in range(256))
+    telling = Vocabulary(SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, start=256)})
+    characters = map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    texts = ["".join(f"a{one}1{one}" for one in some) for some in batched(characters, 2_000)]
+    assert_encodes_like_the_library(as_docs([*enumerate(texts)]), telling)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_ranks_in_any_order_merge_leftmost_least_first(as_docs, seed):
     # Made up for the test: a merge can make a pair of lower rank, and some tokens have no merge.
