@@ -159,8 +159,8 @@ def publish_deadline_alerts(
             files.land(files.modified_before(cut) if cut else files.waiting)
             if cut is None:
                 Heartbeats(spark, job).end()
-            running = deadline_jobs.start_deadline_alerts(folder, FileTopic(spark, sends.path), job)
-            alerts = running.wait()
+            topic = FileTopic(spark, sends.path)
+            alerts = deadline_jobs.start_deadline_alerts(folder, topic, job, in_order=True).wait()
     return alerts
 
 

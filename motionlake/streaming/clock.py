@@ -85,11 +85,11 @@ class Heartbeats:
             _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                yield frame.loc[frame["_ms"] <= state.getCurrentWatermarkMs(), names]
+                yield frame.loc[frame["_micros"] <= state.getCurrentWatermarkMs() * 1000, names]
 
         # A key that cannot be null would change its type in a batch with heartbeats.
         task = F.nullif(F.spark_partition_id(), F.lit(-1))
-        placed = stream.withColumns({"_ms": F.unix_millis(time), "_task": task})
+        placed = stream.withColumns({"_micros": F.unix_micros(time), "_task": task})
         by_task = self.never_late(placed, time, delay_ms).groupBy("_task")
         return by_task.applyInPandasWithState(
             behind, stream.schema.toNullable(), "unused int", "append", GroupStateTimeout.NoTimeout

@@ -3,9 +3,12 @@
 The two streams meet in a left outer join on the reading and a range of time. Spark holds each side
 only while the other's watermark could still bring a partner, and emits a landed reading that found
 none when its wait ends.
+
+A message bears its sender's time, which may be days before it was appended. The join never sees a
+row that the watermark has overtaken, so such rows go to a side table, in the same commit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlake.functions.times import HOUR_MS, MINUTE_MS
@@ -13,12 +16,12 @@ from motionlake.operators.codec import decode_identified
 from motionlake.schema import SAMPLE
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Topic
-from motionlake.streaming.clock import Heartbeats, event_time
+from motionlake.streaming.clock import ONE_WATERMARK, Heartbeats, event_time
 from motionlake.streaming.file_sink import FileSink
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.topic_jobs import subscribe
 
-ALERTS = "alerts"
+ALERTS, OVERTAKEN = "alerts", "overtaken"
 
 
 def start_deadline_alerts(
@@ -27,21 +30,27 @@ def start_deadline_alerts(
     job: Job,
     within_ms: int = 2 * HOUR_MS,
     disorder_ms: int = 5 * MINUTE_MS,
+    in_order: bool = False,
 ) -> Running:
     """One alert per file and reading in it that no message carries within ``within_ms`` before or
-    after the file landed. It is raised once both streams have passed that deadline, and is final.
+    after the file landed. It is appended once both streams have passed that deadline.
+
+    Files should come in order of their modification times and messages in order of theirs, give or
+    take ``disorder_ms``. A message that is later than that may let a false alert through, which the
+    result leaves out again. A file that is that late raises no alert, but is listed by
+    ``unchecked_readings``. For input that is known to be ``in_order``, the job saves the pass that
+    finds such rows, and fails if there is one after all. The job's first start fixes that choice.
 
-    Files must come in order of their modification times and messages in order of theirs, give or
-    take ``disorder_ms``. Anything later than that is reported as a failure of the job.
     ``Heartbeats`` end the waits while one of the streams is silent, and when both have ended.
     Spark saves only how far the slower stream had come, so after a restart both must move again.
     """
-    heartbeats = Heartbeats(folder.spark, job)
+    heartbeats, files = Heartbeats(folder.spark, job), FileSink(folder.spark, job)
+    # A row at the watermark is late already, and two batches may have rows of the same time.
+    delay_ms = disorder_ms + 1
 
     def distinct(readings: DataFrame, instant: str, clock: str) -> DataFrame:
         timed = readings.withColumn(clock, event_time(F.col(instant)))
-        # A row at the watermark is late already, and two batches may have rows of the same time.
-        return heartbeats.watermarked(timed, disorder_ms + 1, clock).dropDuplicates()
+        return heartbeats.watermarked(timed, delay_ms, clock).dropDuplicates()
 
     lines = folder.timed_line_stream()
     in_files = decode_identified(lines, "line_text", kept=["file_name", "landed_at"])
@@ -59,5 +68,38 @@ def start_deadline_alerts(
         .where("sent IS NULL")
         .select("file_name", *SAMPLE, "landed_at", deadline.alias("deadline"))
     )
-    files = FileSink(folder.spark, job)
-    return Running(files.start({ALERTS: alerts}), lambda: files.read(ALERTS), needs_order=True)
+    if in_order:
+        return Running(files.start({ALERTS: alerts}), lambda: files.read(ALERTS), needs_order=True)
+
+    # A message is a row without a file.
+    both = in_files.select("file_name", *SAMPLE, _micros("landed_at")).unionByName(
+        messages.select(*SAMPLE, _micros("msg_time")), allowMissingColumns=True
+    )
+    time = event_time(F.timestamp_micros("micros"))
+    overtaken = heartbeats.overtaken(both.dropna(subset="micros"), time, delay_ms)
+    query = files.start({ALERTS: alerts, OVERTAKEN: overtaken}, ONE_WATERMARK)
+    return Running(query, lambda: standing_alerts(files))
+
+
+def standing_alerts(files: FileSink) -> DataFrame:
+    """A job's alerts without those that an overtaken message proves false.
+
+    So for files that come in order, the order of the messages does not matter at all.
+    """
+    messages = files.read(OVERTAKEN).where("file_name IS NULL").select(*SAMPLE, "micros")
+    sent = messages.distinct().toDF("sent_device", "sent_time", "sent")
+    landed, deadline = F.unix_micros("landed_at"), F.unix_micros("deadline")
+    same_reading = F.expr("device = sent_device AND creation_time = sent_time")
+    in_time = F.abs(F.col("sent") - landed) <= deadline - landed
+    return files.read(ALERTS).join(sent, same_reading & in_time, "left_anti")
+
+
+def unchecked_readings(files: FileSink) -> DataFrame:
+    """The landed readings that a job met when it may have forgotten their messages already."""
+    landed_at = F.timestamp_micros("micros").alias("landed_at")
+    in_files = files.read(OVERTAKEN).where("file_name IS NOT NULL")
+    return in_files.select("file_name", *SAMPLE, landed_at).distinct()
+
+
+def _micros(instant: str) -> Column:
+    return F.unix_micros(instant).alias("micros")

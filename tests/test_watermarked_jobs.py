@@ -22,7 +22,7 @@ from motionlake.sources.parquet import parquet_stream
 from motionlake.sources.topics import FileTopic
 from motionlake.streaming import wear_jobs
 from motionlake.streaming.clock import Heartbeats
-from motionlake.streaming.deadline_jobs import start_deadline_alerts
+from motionlake.streaming.deadline_jobs import ALERTS, start_deadline_alerts, unchecked_readings
 from motionlake.streaming.file_sink import FileSink
 from motionlake.streaming.job import ONGOING, InputOutOfOrder, Job
 from motionlake.streaming.wear_jobs import LATE, OVERTAKEN, QUARANTINE, SEALED, Punctuality
@@ -140,7 +140,11 @@ class TestDeadlineAlerts:
         self.messages.mkdir()
         folder = LandingFolder(spark, str(self.landing), files_per_batch=None)
         topic = FileTopic(spark, str(self.messages))
-        self.start = lambda job=job: start_deadline_alerts(folder, topic, job, disorder_ms=0)
+
+        def start(job=job, in_order=True):
+            return start_deadline_alerts(folder, topic, job, disorder_ms=0, in_order=in_order)
+
+        self.start = start
 
     def land(self, name: str, hours: float, *devices: str) -> None:
         hidden = self.landing / f"_{name}"
@@ -199,3 +203,26 @@ class TestDeadlineAlerts:
                 running.is_active()
         finally:
             running.stop()
+
+    def test_messages_in_any_order_give_the_alerts_of_a_batch_anti_join(self, spark, job):
+        rng, limit, tick = random.Random(6), timedelta(hours=2), timedelta(microseconds=1)
+        landings = {f"d{number}": rng.choice([0, 5, 10]) for number in range(150)}
+        lags = [-limit - tick, -limit, -1000 * tick, -999 * tick, limit, limit + tick]
+        lag_of = {device: rng.choice(lags) for device in list(landings)[20:]}
+        read_with = {device: rng.choice([0, 5, 10]) for device in lag_of}
+        for hours in (0, 5, 10):
+            self.land(str(hours), hours, *[name for name, at in landings.items() if at == hours])
+            due = [device for device, at in read_with.items() if at == hours]
+            self.send(str(hours), **{d: timedelta(hours=landings[d]) + lag_of[d] for d in due})
+            if hours == 10:
+                self.land("backdated", 1, "d0", "d0")
+                forget_last_commit(job)
+                Heartbeats(spark, job).end()
+            standing = self.start(in_order=False).wait()
+
+        missed = [name for name in landings if name not in lag_of or abs(lag_of[name]) > limit]
+        assert sorted(row.device for row in standing.collect()) == sorted(missed)
+        files = FileSink(spark, job)
+        assert files.read(ALERTS).count() > len(missed)
+        unchecked = [("backdated", "d0", 7, NOON + timedelta(hours=1))]
+        assert rows_of(unchecked_readings(files)) == unchecked
