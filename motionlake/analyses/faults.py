@@ -1,4 +1,4 @@
-"""Sensor faults, and the bouts of activity that they spoil."""
+"""Sensor faults, the bouts of activity that they spoil, and what is left of those."""
 
 from functools import reduce
 
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from motionlake.functions.signal import is_spike
 from motionlake.functions.times import MINUTE, SECOND, floor_div
 from motionlake.operators.aggregates import greatest_row
-from motionlake.operators.intervals import Span, overlap_join
+from motionlake.operators.intervals import Span, overlap_join, uncovered_parts
 from motionlake.operators.selection import measured
 from motionlake.operators.timeline import runs, with_previous
 from motionlake.schema import AXES, SAMPLE
 from motionlake.storage.scratch import materialize
 
 BOUT, FAULT = Span("bout_start", "bout_end"), Span("fault_start", "fault_end")
+CLEAN = Span("clean_start", "clean_end")
 STUCK_SAMPLES = 10
 # A working sensor is never silent for longer than the first; beyond the second it was turned off.
 LONGEST_PAUSE, LONGEST_DROPOUT = SECOND, MINUTE
@@ -57,13 +58,41 @@ def spoiled_bouts(readings: DataFrame, max_gap: int = 2 * SECOND) -> DataFrame:
 
     Both are found in the labelled, finite samples, each in the version that arrived last.
     """
+    _, bouts, faults = _samples_bouts_and_faults(readings, max_gap)
+    overlap = F.least(BOUT.end, FAULT.end) - F.greatest(BOUT.start, FAULT.start)
+    return overlap_join(bouts, faults, ["device"], BOUT, FAULT).select(
+        *bouts.columns, "fault_kind", *FAULT, overlap.alias("overlap_ns")
+    )
+
+
+def clean_stretches(
+    readings: DataFrame, margin: int = SECOND // 2, max_gap: int = 2 * SECOND
+) -> DataFrame:
+    """What is left of each bout once every fault is cut out with a ``margin`` on both sides.
+
+    A long recording need then not be given up for one spike. Each stretch has the ``sample_count``
+    within it, which may be 0. Bouts and faults are those of ``spoiled_bouts``.
+    """
+    samples, bouts, faults = _samples_bouts_and_faults(readings, max_gap)
+    widened = faults.withColumns(
+        {
+            FAULT.start: F.greatest(FAULT.start, F.lit(-(2**63) + margin)) - margin,
+            FAULT.end: F.least(FAULT.end, F.lit(2**63 - 1 - margin)) + margin,
+        }
+    )
+    clean = materialize(uncovered_parts(bouts, widened, ["device"], BOUT, FAULT, CLEAN), "clean")
+    instant = Span("creation_time", "creation_time")
+    spans = clean.select("device", *CLEAN)
+    inside = overlap_join(samples.select(*SAMPLE), spans, ["device"], instant, CLEAN)
+    counts = inside.groupBy("device", CLEAN.start).agg(F.count("*").alias("sample_count"))
+    counted = clean.join(counts, ["device", CLEAN.start], "left").fillna(0, "sample_count")
+    return counted.select(*clean.columns, "sample_count")
+
+
+def _samples_bouts_and_faults(readings: DataFrame, max_gap: int) -> tuple[DataFrame, ...]:
     usable = measured(readings, *SAMPLE, "gt")
     samples = greatest_row(usable, SAMPLE, ["arrival_time", "gt", *AXES]).drop("arrival_time")
     samples = materialize(samples, "samples")
     bouts = runs(samples, ["device"], "creation_time", max_gap, ["gt"])
     bouts = bouts.select("device", "start_time", "end_time", "gt").toDF("device", *BOUT, "gt")
-    faults = materialize(sensor_faults(samples), "faults")
-    overlap = F.least(BOUT.end, FAULT.end) - F.greatest(BOUT.start, FAULT.start)
-    return overlap_join(materialize(bouts, "bouts"), faults, ["device"], BOUT, FAULT).select(
-        *bouts.columns, "fault_kind", *FAULT, overlap.alias("overlap_ns")
-    )
+    return samples, materialize(bouts, "bouts"), materialize(sensor_faults(samples), "faults")

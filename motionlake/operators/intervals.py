@@ -1,4 +1,4 @@
-"""Joining intervals that overlap, however uneven their lengths are.
+"""Joining and subtracting intervals, however uneven their lengths are.
 
 With one width of bin, either long intervals are copied into very many bins or short ones meet very
 many strangers. So there are several widths. An interval's level is the narrowest that it fits, and
@@ -11,6 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.operators.ordering import with_preceding
+from motionlake.storage.scratch import materialize
+
 # Bins are 2**bits wide. In nanoseconds that is about 1 s, 9 s, 1 min, 9 min and 73 min.
 LEVEL_BITS = (30, 33, 36, 39, 42)
 
@@ -51,6 +54,37 @@ def overlap_join(
     )
 
 
+def uncovered_parts(
+    rows: DataFrame,
+    holes: DataFrame,
+    keys: Sequence[str],
+    span: Span,
+    hole_span: Span,
+    part_span: Span,
+    level_bits: Sequence[int] = LEVEL_BITS,
+) -> DataFrame:
+    """Each distinct row once per longest part of its interval that no hole with its keys covers.
+
+    The part is added as ``part_span``. Holes may overlap, nest and repeat. A row whose interval is
+    wholly covered, has a null end or ends before it starts has no part; one with a null key meets
+    no hole. An interval's holes are sorted in slices of the widest bin, so it may have any number.
+    """
+    wholes = rows.where(F.col(span.start) <= F.col(span.end)).distinct()
+    hole = Span("_hole_start", "_hole_end")
+    cuts = holes.select(*keys, *hole_span).toDF(*keys, *hole).distinct()
+    touched = overlap_join(wholes, cuts, keys, span, hole, level_bits)
+    # A part ends before a hole, or else at a last stop that has none.
+    stops = materialize(touched.unionByName(wholes, allowMissingColumns=True), "stops")
+    is_last, place = F.isnull(hole.start), F.coalesce(hole.start, span.end)
+    slice_of = F.shiftright(place.cast("long"), max(level_bits))
+    swept = with_preceding(stops, rows.columns, slice_of, [place, is_last], maxima=[hole.end])
+    covered = F.col(f"{hole.end}_before")
+    start = F.when(covered.isNull(), F.col(span.start)).otherwise(F.try_add(covered, F.lit(1)))
+    end = F.when(is_last, F.col(span.end)).otherwise(F.try_subtract(hole.start, F.lit(1)))
+    parts = swept.where(start <= end)
+    return parts.select(*rows.columns, start.alias(part_span.start), end.alias(part_span.end))
+
+
 def _with_level(rows: DataFrame, span: Span, level_bits: Sequence[int], name: str) -> DataFrame:
     length = F.try_subtract(span.end, span.start)
     fitting = [F.when(length < 2**bits, bits) for bits in sorted(level_bits)]

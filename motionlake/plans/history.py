@@ -173,6 +173,11 @@ def bout_fault_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.spoiled_bouts(Dataset(spark, data_dir).history())
 
 
+def clean_bout_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of each bout that are over half a second from any sensor fault, and their size."""
+    return faults.clean_stretches(Dataset(spark, data_dir).history())
+
+
 def activity_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean spectrum of motion per activity and device model, and its dominant rhythm."""
     return rhythms.activity_spectra(Dataset(spark, data_dir).history())

@@ -345,7 +345,7 @@ QUALIFY row_number() OVER (
     PARTITION BY a.user_name, a.device, a.creation_time, b.device
     ORDER BY abs(b.creation_time - a.creation_time), b.creation_time) = 1"""
 
-BOUT_FAULT_OVERLAPS = f"""
+_BOUTS_AND_FAULTS = f"""
 WITH samples AS (
     SELECT * FROM readings WHERE {IDENTIFIED} AND gt IS NOT NULL AND {FINITE}
     QUALIFY row_number() OVER (
@@ -361,11 +361,35 @@ faults(device, fault_kind, fault_start, fault_end) AS (
      QUALIFY creation_time - earlier BETWEEN 1000000001 AND 60000000000)
     UNION ALL
     SELECT device, 'spike', creation_time, creation_time
-    FROM samples WHERE x * x + y * y + z * z > 1600)
+    FROM samples WHERE x * x + y * y + z * z > 1600)"""
+
+BOUT_FAULT_OVERLAPS = f"""{_BOUTS_AND_FAULTS}
 SELECT device, start_time AS bout_start, end_time AS bout_end, gt, fault_kind, fault_start,
        fault_end, least(end_time, fault_end) - greatest(start_time, fault_start) AS overlap_ns
 FROM bouts JOIN faults USING (device) WHERE start_time <= fault_end AND fault_start <= end_time"""
 
+CLEAN_BOUT_STRETCHES = f"""{_BOUTS_AND_FAULTS},
+holes AS (
+    SELECT device, CAST(fault_start AS HUGEINT) - 500000000 AS hole_start,
+           CAST(fault_end AS HUGEINT) + 500000000 AS hole_end
+    FROM faults),
+beginnings AS (
+    SELECT device, start_time, end_time, gt, start_time AS clean_start FROM bouts
+    UNION
+    SELECT device, start_time, end_time, gt, hole_end + 1 FROM bouts JOIN holes USING (device)
+    WHERE hole_end + 1 BETWEEN start_time AND end_time),
+clean AS (
+    SELECT device, start_time, end_time, gt, clean_start,
+           least(end_time, min(hole_start - 1) FILTER (hole_end >= clean_start)) AS clean_end
+    FROM beginnings LEFT JOIN holes USING (device)
+    GROUP BY device, start_time, end_time, gt, clean_start HAVING clean_start <= clean_end)
+SELECT clean.device, start_time AS bout_start, end_time AS bout_end, clean.gt,
+       CAST(clean_start AS BIGINT) AS clean_start, CAST(clean_end AS BIGINT) AS clean_end,
+       count(creation_time) AS sample_count
+FROM clean LEFT JOIN samples
+    ON samples.device = clean.device AND creation_time BETWEEN clean_start AND clean_end
+GROUP BY ALL"""
+
 ACTIVITY_SPECTRUM = f"""
 WITH placed AS (
     SELECT device, gt, model, {floor_div("creation_time", 4_000_000_000)} AS slot,

@@ -77,6 +77,7 @@ DEFINITIONS = {
     history.resampled_signal: history_sql.RESAMPLED_SIGNAL,
     history.paired_device_alignment: history_sql.PAIRED_DEVICE_ALIGNMENT,
     history.bout_fault_overlaps: history_sql.BOUT_FAULT_OVERLAPS,
+    history.clean_bout_stretches: history_sql.CLEAN_BOUT_STRETCHES,
     history.activity_spectrum: history_sql.ACTIVITY_SPECTRUM,
     history.curated_history: history_sql.CURATED_HISTORY,
     learning.motion_clusters: learning_sql.MOTION_CLUSTERS,

@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from motionlake.analyses import rhythms
+from motionlake.analyses import faults, rhythms
 from motionlake.functions.times import DAY, MILLISECOND, SECOND
-from motionlake.operators.intervals import Span, overlap_join
+from motionlake.operators.intervals import Span, overlap_join, uncovered_parts
 from motionlake.operators.spectrum import periodograms
 from motionlake.operators.warping import Pattern, best_matches
 from motionlake.plans import history
@@ -22,6 +22,7 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.test_query_plans import plan_of
 
 LEFT, RIGHT = Span("a_start", "a_end"), Span("b_start", "b_end")
+PART = Span("part_start", "part_end")
 SHUFFLED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -61,6 +62,49 @@ def test_one_long_interval_of_a_busy_device_is_joined_in_many_tasks(spark):
     assert sum(per_task) == 20_000 and max(per_task) < 4_000
 
 
+@pytest.mark.parametrize("level_bits", [(2, 4, 6), (0, 62)])
+def test_uncovered_parts_equal_a_difference_of_sets(spark, level_bits):
+    wholes = intervals(random.Random(3), 80)
+    holes = [row for row in intervals(random.Random(4), 150) if None in row or row[2] < row[1] + 99]
+    expected = []
+    for key, start, end in {row for row in wholes if None not in row[1:]}:
+        own = [range(hole[1], hole[2] + 1) for hole in holes if None not in hole and hole[0] == key]
+        free = set(range(start, end + 1)).difference(*own)
+        firsts, lasts = (sorted(at for at in free if at + step not in free) for step in (-1, 1))
+        expected += [(key, start, end, *part) for part in zip(firsts, lasts)]
+    left = small_frame(spark, wholes, "key string, a_start long, a_end long")
+    right = small_frame(spark, holes, "key string, b_start long, b_end long")
+    found = uncovered_parts(left, right, ["key"], LEFT, RIGHT, PART, level_bits)
+    assert len(expected) > 2 * len(wholes)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_holes_at_the_ends_of_time_or_none_at_all(spark):
+    least, most = -(2**63), 2**63 - 1
+    wholes = [("a", least, least + 9), ("a", most - 9, most)]
+    left = small_frame(spark, wholes, "key string, a_start long, a_end long")
+    holes = [("a", least, least + 2), ("a", most - 2, most)]
+    right = small_frame(spark, holes, "key string, b_start long, b_end long")
+
+    def parts(rows, cuts) -> list[tuple]:
+        found = uncovered_parts(rows, cuts, ["key"], LEFT, RIGHT, PART)
+        return sorted(rows_of(found.select("key", *PART)))
+
+    assert parts(left, right) == [("a", least + 3, least + 9), ("a", most - 9, most - 3)]
+    assert parts(left, right.limit(0)) == wholes and parts(left.limit(0), right) == []
+
+
+def test_a_spike_costs_a_bout_only_the_second_around_it(as_readings):
+    step = 100 * MILLISECOND
+    walk = [
+        dict(device="a", creation_time=tick * step, gt="walk", x=tick % 7 + 0.5, y=0.0, z=9.0)
+        for tick in range(101)
+    ]
+    walk[40]["x"] = 99.0
+    found = faults.clean_stretches(as_readings(walk)).select(*faults.CLEAN, "sample_count")
+    assert sorted(rows_of(found)) == [(0, 35 * step - 1, 35), (45 * step + 1, 100 * step, 55)]
+
+
 def test_periodograms_equal_numpy_although_no_task_holds_the_large_group(spark):
     rng, hertz = np.random.default_rng(3), [0.5, 0.6, 0.7, 2.25]
     keys = ["large"] * 30_000 + ["small"] * 20 + [None] * 50 + ["flat"] * 300
