@@ -6,7 +6,8 @@ and an assistant turn. Roles are known by their first letter.
 Spark numbers the rows, finds their faults and cuts each conversation into stretches of bounded
 length. Tasks derive the ways through each stretch on their own, and then each conversation's best
 route from the ways' costs and ranks alone (see ``edits``). So even one conversation with a third of
-all rows is searched by many tasks. Texts are read again only to put the repaired turns together.
+all rows is searched by many tasks, while one that is a single stretch is shuffled once for its whole
+search. Texts are read again only to put the repaired turns together.
 """
 
 from collections.abc import Callable
@@ -14,14 +15,14 @@ from functools import cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from motionlake.llm import edits
 from motionlake.llm.edits import BLANK, DUPLICATE, INSERT, SOUND, TRUNCATED, Costs, Way
-from motionlake.llm.frames import attach, stored
+from motionlake.llm.frames import attach, sized, stored
 from motionlake.llm.text import count_matches, stripped
 from motionlake.llm.turns import plain_turns, turn_marks, with_listed
 from motionlake.operators.ordering import with_running_sums
@@ -68,8 +69,7 @@ def repair_conversations(
     search = _listing(partial(edits.ways_through, costs=costs), _WAY)
     ways = search("initials", "faults", F.col("stretch") == 0, "is_last")
     stretches = stored(_stretches(rows, stretch_rows).withColumn("ways", ways), "stretches")
-    chosen = stretches.join(_routes(stretches), ["conv_id", "stretch"])
-    chosen = stored(chosen.withColumn("way", F.get("ways", "choice")).drop("ways"), "repairs")
+    chosen = _with_best_way(stretches)
     return Repairs(_report(chosen, ids), _carry_out(chosen, rows))
 
 
@@ -103,21 +103,49 @@ def _stretches(rows: DataFrame, stretch_rows: int) -> DataFrame:
     """Per ``conv_id`` and ``stretch``, from 0: its rows' ``initials``, ``faults``, ``turns`` and
     ``fingerprints`` in order, and whether it ``is_last``.
     """
+    marks = turn_marks(rows, initial=_initial(), fault=_own_fault())
+    lengths = marks.groupBy("conv_id").count()
+    long_ids = sized(stored(lengths.where(F.col("count") > stretch_rows).drop("count"), "long-ids"))
+    short = _numbered_in_one_task(marks.join(long_ids, "conv_id", "left_anti"))
+    stretches = _cut(short, stretch_rows)
+    if long_ids.isEmpty():
+        return stretches
+    long = _numbered_in_ranges(marks.join(long_ids, "conv_id", "left_semi"))
+    return stretches.unionByName(_cut(long, stretch_rows))
+
+
+def _numbered_in_one_task(marks: DataFrame) -> DataFrame:
+    """Add the conversation's ``rows_before`` and ``rows_total``, and ``first``: the place at which
+    the row's role and text came first.
+    """
+    whole = Window.partitionBy("conv_id")
+    place = F.row_number().over(whole.orderBy("turn", "tie")) - 1
+    numbered = marks.withColumns({"rows_before": place, "rows_total": F.count("*").over(whole)})
+    sayings = Window.partitionBy("conv_id", "fingerprint")
+    return numbered.withColumn("first", F.min("rows_before").over(sayings))
+
+
+def _numbered_in_ranges(marks: DataFrame) -> DataFrame:
+    """The same for conversations of any length, but ``first`` is null for what is said once."""
     # The serial number lets even the copies of one row be numbered by many tasks.
-    serial, place = F.monotonically_increasing_id(), F.col("rows_before")
-    marks = turn_marks(rows, initial=_initial(), fault=_own_fault(), serial=serial, rows=F.lit(1))
+    marks = marks.withColumns({"serial": F.monotonically_increasing_id(), "rows": F.lit(1)})
+    marks = stored(marks, "long-marks")
     marks = with_running_sums(marks, ["conv_id"], ["turn", "tie", "serial"], ["rows"])
     marks = stored(marks.drop("tie", "serial", "rows"), "numbered-marks")
 
     content = F.struct("conv_id", "fingerprint")
-    said = marks.groupBy(content.alias("key"))
-    firsts = said.agg(F.when(F.count("*") > 1, F.min(place)).alias("value")).dropna(subset="value")
+    first = F.when(F.count("*") > 1, F.min("rows_before")).alias("value")
+    firsts = marks.groupBy(content.alias("key")).agg(first).dropna(subset="value")
+    return attach(marks, content, stored(firsts, "first-sayings"), "first")
+
+
+def _cut(numbered: DataFrame, stretch_rows: int) -> DataFrame:
+    place = F.col("rows_before")
     is_duplicate = (place > F.col("first")) & (F.col("fault") != BLANK)
     fault = F.when(is_duplicate, DUPLICATE).otherwise(F.col("fault")).alias("fault")
     outline = F.sort_array(F.collect_list(F.struct(place, "initial", fault, "turn", "fingerprint")))
     return (
-        attach(marks, content, stored(firsts, "first-sayings"), "first")
-        .groupBy("conv_id", F.floor(place / stretch_rows).cast("int").alias("stretch"))
+        numbered.groupBy("conv_id", F.floor(place / stretch_rows).cast("int").alias("stretch"))
         .agg(outline.alias("outline"), F.bool_or(place + 1 == F.col("rows_total")).alias("is_last"))
         .select(
             "conv_id",
@@ -137,6 +165,18 @@ def _in_order(piece: Column) -> Column:
     return F.sort_array(F.collect_list(numbered))["piece"]
 
 
+def _with_best_way(stretches: DataFrame) -> DataFrame:
+    """Each stretch with the ``way`` that the best repair takes, and the ``first_turn`` it makes.
+
+    A stretch that is a whole conversation has only one.
+    """
+    is_whole = (F.col("stretch") == 0) & F.col("is_last")
+    whole = stretches.where(is_whole).withColumns({"choice": F.lit(0), "first_turn": F.lit(0)})
+    parts = stretches.where(~is_whole)
+    routed = parts.join(sized(stored(_routes(parts), "routes")), ["conv_id", "stretch"])
+    return whole.unionByName(routed).withColumn("way", F.get("ways", "choice")).drop("ways")
+
+
 def _routes(stretches: DataFrame) -> DataFrame:
     """Per stretch, the ``choice`` among its ways and the number of the ``first_turn`` it makes."""
 
