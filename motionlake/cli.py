@@ -29,6 +29,7 @@ from motionlake.streaming import (
     feed_jobs,
     landing_jobs,
     merge_jobs,
+    outage_jobs,
     report_jobs,
     timeline_jobs,
     topic_jobs,
@@ -55,6 +56,7 @@ FEED_JOBS = {
     "deduplication": merge_jobs.start_deduplication,
     "label_conflicts": merge_jobs.start_label_conflicts,
     "fall_alerts": fall_jobs.start_fall_alerts,
+    "outage_alerts": outage_jobs.start_outage_alerts,
     "wear_time": wear_jobs.start_wear_time,
 }
 HISTORY_JOBS = {
@@ -129,7 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_topic_settings(reconcile, required=True)
 
     heartbeat = command("heartbeat", _heartbeat)
-    heartbeat.add_argument("job", choices=["fall_alerts", "wear_time", "deadline_alerts"])
+    waiting_jobs = ["fall_alerts", "outage_alerts", "wear_time", "deadline_alerts"]
+    heartbeat.add_argument("job", choices=waiting_jobs)
     _add_folder_setting(heartbeat, "--home", HOME_VARIABLE, "the folder for positions and results")
     until = heartbeat.add_mutually_exclusive_group(required=True)
     until.add_argument("--at", type=datetime.fromisoformat, metavar="TIME", help="UTC by default")

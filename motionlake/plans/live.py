@@ -1,14 +1,23 @@
 """Plans on the live feed, which they read as a stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlake.schema import READING
 from motionlake.sources.dataset import Dataset
 from motionlake.sources.parquet import parquet_stream
 from motionlake.sources.replay import TableReplay
-from motionlake.streaming import fall_jobs, feed_jobs, merge_jobs, timeline_jobs, wear_jobs
+from motionlake.streaming import (
+    fall_jobs,
+    feed_jobs,
+    merge_jobs,
+    outage_jobs,
+    timeline_jobs,
+    wear_jobs,
+)
 from motionlake.streaming.clock import Heartbeats, end_feed
-from motionlake.streaming.job import ONGOING, Job
+from motionlake.streaming.job import ONGOING, Job, Running
 
 # A question for the running table `live_counts` (gt, model, reading_count).
 LEADING_MODELS = """
@@ -111,10 +120,26 @@ def sealed_wear_time(spark: SparkSession, data_dir: str, loads: int = 2) -> Data
 
     The feed is played in order of arrival, in so many ``loads`` of about equal size.
     """
-    live, job = Dataset(spark, data_dir).live(), Job.fresh(spark, "wear_time", trigger=ONGOING)
+    job = Job.fresh(spark, "wear_time", trigger=ONGOING)
+    return _in_order_of_arrival(Dataset(spark, data_dir), wear_jobs.start_wear_time, job, loads)
+
+
+def live_device_outages(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Each time that nothing arrived from a device for over six hours, and when it was back.
+
+    The feed is played in order of arrival, in so many ``loads``. Its end leaves every device out.
+    """
+    data, job = Dataset(spark, data_dir), Job.fresh(spark, "device_outages", trigger=ONGOING)
+    return _in_order_of_arrival(data, outage_jobs.start_outage_alerts, job, loads)
+
+
+def _in_order_of_arrival(
+    data: Dataset, start: Callable[[DataFrame, Job], Running], job: Job, loads: int
+) -> DataFrame:
+    spark, live = data.spark, data.live()
     cuts = live.approxQuantile("arrival_time", [load / loads for load in range(1, loads)], 0.01)
     with TableReplay(live, "arrival_time", cuts) as replay:
-        running = wear_jobs.start_wear_time(parquet_stream(spark, replay.path, READING), job)
+        running = start(parquet_stream(spark, replay.path, READING), job)
         return end_feed(running, Heartbeats(spark, job), replay.in_loads())
 
 

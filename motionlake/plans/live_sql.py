@@ -153,3 +153,11 @@ SELECT device, day, count(*) FILTER (on_time > 0) AS worn_minutes,
        CAST(sum(on_time) AS BIGINT) AS sealed_count, max(on_time) AS peak_count,
        CAST(sum(late) AS BIGINT) AS late_count
 FROM minutes GROUP BY device, day"""
+
+LIVE_DEVICE_OUTAGES = """
+WITH arrivals AS (
+    SELECT device, arrival_time AS silent_since,
+           lead(arrival_time) OVER (PARTITION BY device ORDER BY arrival_time) AS back_at
+    FROM live_readings WHERE device IS NOT NULL AND arrival_time IS NOT NULL)
+SELECT *, back_at - silent_since AS silent_ms
+FROM arrivals WHERE back_at IS NULL OR back_at - silent_since > 21600000"""

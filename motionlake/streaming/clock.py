@@ -34,6 +34,11 @@ def event_time_of_ms(epoch_ms: Column) -> Column:
     return F.timestamp_millis(tamed + SHIFT_MS)
 
 
+def event_ms(epoch_ms: int) -> int:
+    """The same as a number, as custom state sets its timers and is told the watermark."""
+    return min(max(epoch_ms + SHIFT_MS, 0), END_MS)
+
+
 @dataclass(frozen=True)
 class Heartbeats:
     """Notes to a job that its input is complete up to some time. Any process may send them.

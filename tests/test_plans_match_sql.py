@@ -96,6 +96,7 @@ DEFINITIONS = {
     live.cross_device_label_conflicts: live_sql.CROSS_DEVICE_LABEL_CONFLICTS,
     live.live_fall_alerts: live_sql.LIVE_FALL_ALERTS,
     live.sealed_wear_time: live_sql.SEALED_WEAR_TIME,
+    live.live_device_outages: live_sql.LIVE_DEVICE_OUTAGES,
     basics.json_batch_scan: basics_sql.LANDED_READINGS,
     basics.json_schema_infer: basics_sql.INFERRED_COLUMNS,
     basics.json_file_stream: basics_sql.LANDED_READINGS,
