@@ -10,7 +10,7 @@ from motionlake.functions.signal import finite, is_spike, present
 from motionlake.functions.times import DAY_MS, MILLISECOND, MINUTE, delay_ms, floor_div, utc_day
 from motionlake.operators.aggregates import count_by, greatest_row
 from motionlake.operators.joins import fits_broadcast, lookup_join
-from motionlake.operators.multisets import compare, overlap_sizes
+from motionlake.operators.multisets import Sifted, compare, overlap_sizes, sift
 from motionlake.operators.ordering import exact_percentiles
 from motionlake.schema import ACTIVITY_AND_MODEL, AXES, READING, SAMPLE, UNLABELLED, VERSION_ORDER
 from motionlake.storage.scratch import materialize
@@ -67,6 +67,16 @@ def compare_versions(old: DataFrame, new: DataFrame, path: str) -> VersionChange
     return VersionChanges(differences, report)
 
 
+def sift_delivery(history: DataFrame, delivery: DataFrame) -> Sifted:
+    """Tell the delivered rows that the history already holds, unchanged, from those that it lacks.
+
+    Each stored row accounts for one delivered copy. Rows of days that the history lacks are never
+    shuffled, and of the history only the samples, or else minutes, that the other rows name.
+    """
+    time = F.col("creation_time")
+    return sift(history, delivery, [utc_day(), F.col("device"), floor_div(time, MINUTE), time])
+
+
 def _store(rows: DataFrame, path: str, name: str, *partition_by: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, f"{path}/{name}", partition_by=partition_by)
     table.replace(rows)

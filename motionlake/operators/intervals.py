@@ -1,4 +1,4 @@
-"""Joining and subtracting intervals, however uneven their lengths are.
+"""Joining, subtracting and summing intervals, however uneven their lengths are.
 
 With one width of bin, either long intervals are copied into very many bins or short ones meet very
 many strangers. So there are several widths. An interval's level is the narrowest that it fits, and
@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motionlake.functions.signal import all_of
+from motionlake.functions.times import floor_div
 from motionlake.operators.ordering import with_preceding
 from motionlake.storage.scratch import materialize
 
@@ -85,6 +87,50 @@ def uncovered_parts(
     return parts.select(*rows.columns, start.alias(part_span.start), end.alias(part_span.end))
 
 
+def totals_over_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    span: Span,
+    count: str,
+    sums: Sequence[str] = (),
+    slice_bits: int = max(LEVEL_BITS),
+) -> DataFrame:
+    """Per key, each longest ``span`` in which the intervals that cover it have the same ``count``
+    and the same ``sums`` of integer columns. Time that none covers has no row.
+
+    A join of the intervals with each other would list every pair that overlaps. Here each adds its
+    values where it starts and takes them back after its end, and those edges are summed in slices
+    of 2**slice_bits. So any number may overlap, and one key's time is spread over tasks.
+
+    A null key is a group, a null value adds nothing, and a repeated row counts again. Intervals
+    with a null end, or that end before they start, are left out.
+    """
+    totals = [count, *sums]
+    values = [F.lit(1), *(F.coalesce(name, F.lit(0)) for name in sums)]
+    # Decimals have room for the instant after the greatest long.
+    start, end = (F.col(name).cast("decimal(20)") for name in span)
+    both_edges = [
+        F.struct(instant.alias("_edge"), F.lit(sign).cast("long").alias("_sign"))
+        for instant, sign in [(start, 1), (end + 1, -1)]
+    ]
+    changes = (
+        rows.where(F.col(span.start) <= F.col(span.end))
+        .select(*keys, *sums, F.inline(F.array(*both_edges)))
+        .groupBy(*keys, "_edge")
+        .agg(*[F.sum(F.col("_sign") * value).alias(name) for name, value in zip(totals, values)])
+        .where(~all_of(F.col(name) == 0 for name in totals))
+    )
+    changes, slice_of = materialize(changes, "edges"), floor_div("_edge", 2**slice_bits)
+    # Each edge closes the span that the one before it opened.
+    swept = with_preceding(changes, keys, slice_of, ["_edge"], sums=totals, maxima=["_edge"])
+    return swept.where(F.col(f"{count}_before") > 0).select(
+        *keys,
+        F.col("_edge_before").cast("long").alias(span.start),
+        (F.col("_edge") - 1).cast("long").alias(span.end),
+        *[F.col(f"{name}_before").alias(name) for name in totals],
+    )
+
+
 def _with_level(rows: DataFrame, span: Span, level_bits: Sequence[int], name: str) -> DataFrame:
     length = F.try_subtract(span.end, span.start)
     fitting = [F.when(length < 2**bits, bits) for bits in sorted(level_bits)]

@@ -1,12 +1,15 @@
-"""Difference and intersection of two tables as multisets, where most of their rows agree.
+"""Difference and intersection of two tables as multisets, where most rows agree or few do.
 
 Rows fall into a tree of buckets, such as days, their devices and their minutes. One scan gives each
 leaf a digest per table: the sum of its rows' hashes, which no order of rows or files changes. Going
 down the tree then names the subtrees that differ, and only their rows are shuffled and compared.
+
+Where few rows agree, the same tree names the buckets that both tables have, and the rest stays put.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +90,50 @@ def compare(old: DataFrame, new: DataFrame, levels: Sequence[Column]) -> Compari
     return Comparison(agreed, rows.where("_suspect").groupBy(*columns).agg(*counts), old_rows)
 
 
+class Sifted(NamedTuple):
+    """``apart`` has the new rows of the buckets that the old table lacks. ``counted`` has each
+    distinct row that had to be compared, with its ``old_count`` and ``new_count``.
+    """
+
+    apart: DataFrame
+    counted: DataFrame
+
+    def in_both(self) -> DataFrame:
+        return _repeated(self.counted, F.least(*COUNTS))
+
+    def only_new(self) -> DataFrame:
+        excess = F.col("new_count") - F.col("old_count")
+        return self.apart.unionByName(_repeated(self.counted, excess))
+
+
+def sift(old: DataFrame, new: DataFrame, levels: Sequence[Column]) -> Sifted:
+    """Tell the few new rows that a large old table already holds from all the others.
+
+    Rows are equal, and ``levels`` only save work, as in ``compare``. The old table's top buckets
+    set most new rows apart. The others then pick the old rows to meet, on the deepest level whose
+    buckets are few enough to broadcast. If there is none, all are shuffled.
+    """
+    nodes = [F.xxhash64(*levels[: depth + 1]) for depth in range(len(levels))]
+    apart = new.limit(0)
+    if nodes and (tops := _few_buckets(old, nodes[0])) is not None:
+        in_top = nodes[0] == F.col("_bucket")
+        apart = new.join(tops, in_top, "left_anti")
+        new = materialize(new.join(tops, in_top, "left_semi"), "candidates")
+    for node in reversed(nodes):
+        if (buckets := _few_buckets(new, node)) is not None:
+            old = old.join(buckets, node == F.col("_bucket"), "left_semi")
+            break
+    marked = [rows.withColumn("_side", F.lit(side)) for side, rows in enumerate([old, new])]
+    counts = [F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(COUNTS)]
+    return Sifted(apart, marked[0].unionByName(marked[1]).groupBy(*new.columns).agg(*counts))
+
+
+def _few_buckets(rows: DataFrame, node: Column) -> DataFrame | None:
+    """The rows' buckets as a broadcast side, or None if they measure too large for that."""
+    buckets = materialize(rows.select(node.alias("_bucket")).distinct(), "buckets")
+    return F.broadcast(buckets) if fits_broadcast(buckets) else None
+
+
 def overlap_sizes(differences: DataFrame, old_rows: int) -> DataFrame:
     """One row: how many rows are ``only_old``, ``only_new`` and ``in_both``, repeats counted."""
 

@@ -12,6 +12,7 @@ from motionlake.analyses import (
     devices,
     faults,
     history,
+    load,
     rhythms,
     signals,
 )
@@ -178,6 +179,11 @@ def clean_bout_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.clean_stretches(Dataset(spark, data_dir).history())
 
 
+def recording_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices of each model recorded at every moment, and their samples a second."""
+    return load.load_over_time(Dataset(spark, data_dir).history())
+
+
 def activity_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean spectrum of motion per activity and device model, and its dominant rhythm."""
     return rhythms.activity_spectra(Dataset(spark, data_dir).history())
@@ -194,3 +200,15 @@ def curated_history(spark: SparkSession, data_dir: str, path: str | None = None)
     """One sound row per reading, with clocks put right and spellings tidied, stored at ``path``."""
     path = path or fresh_path(spark, "curated_history")
     return curation.curate(Dataset(spark, data_dir).history(), path).kept
+
+
+def feed_repeats_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live rows that were sent again unchanged, each as often as both tables hold it."""
+    data = Dataset(spark, data_dir)
+    return curation.sift_delivery(data.history(), data.live()).in_both()
+
+
+def feed_additions_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live rows to append so that the history holds the feed, and no row is loaded twice."""
+    data = Dataset(spark, data_dir)
+    return curation.sift_delivery(data.history(), data.live()).only_new()

@@ -390,6 +390,35 @@ FROM clean LEFT JOIN samples
     ON samples.device = clean.device AND creation_time BETWEEN clean_start AND clean_end
 GROUP BY ALL"""
 
+RECORDING_LOAD = f"""
+WITH samples AS (
+    SELECT *, coalesce(CAST(creation_time AS HUGEINT) - lag(creation_time) OVER own > 30000000000,
+                       true) AS opens
+    FROM (SELECT DISTINCT model, device, creation_time FROM readings WHERE {IDENTIFIED})
+    WINDOW own AS (PARTITION BY model, device ORDER BY creation_time)),
+recordings AS (
+    SELECT model, CAST(min(creation_time) AS HUGEINT) AS began,
+           CAST(max(creation_time) AS HUGEINT) AS ended,
+           (count(*) - 1) * 1000000000 // greatest(ended - began, 1) AS rate
+    FROM (SELECT *, count_if(opens) OVER (PARTITION BY model, device ORDER BY creation_time) AS run
+          FROM samples)
+    GROUP BY model, device, run),
+instants AS (
+    SELECT model, began AS instant FROM recordings UNION SELECT model, ended + 1 FROM recordings),
+loads AS (
+    SELECT instants.model, instant, count(rate) AS recording_count, sum(rate) AS total_rate
+    FROM instants LEFT JOIN recordings
+        ON instants.model IS NOT DISTINCT FROM recordings.model AND instant BETWEEN began AND ended
+    GROUP BY ALL),
+changes AS (
+    FROM loads QUALIFY [recording_count, total_rate] IS DISTINCT FROM
+        lag([recording_count, total_rate]) OVER (PARTITION BY model ORDER BY instant)),
+stretches AS (
+    SELECT *, lead(instant) OVER (PARTITION BY model ORDER BY instant) AS next_change FROM changes)
+SELECT model, CAST(instant AS BIGINT) AS start_time, CAST(next_change - 1 AS BIGINT) AS end_time,
+       recording_count, CAST(total_rate AS BIGINT) AS samples_per_second
+FROM stretches WHERE recording_count > 0"""
+
 ACTIVITY_SPECTRUM = f"""
 WITH placed AS (
     SELECT device, gt, model, {floor_div("creation_time", 4_000_000_000)} AS slot,
@@ -432,3 +461,7 @@ SELECT device, creation_time, if(median < 0 OR median > 259200000, median, 0) AS
        DATE '1970-01-01' + CAST({floor_div("measured_ms", 86_400_000)} AS INTEGER) AS day,
        user_name, {_tidied("model")}, {_tidied("gt")}, x, y, z
 FROM kept JOIN clocks USING (device)"""
+
+FEED_REPEATS_OF_HISTORY = "FROM live_readings INTERSECT ALL FROM readings"
+
+FEED_ADDITIONS_TO_HISTORY = "FROM live_readings EXCEPT ALL FROM readings"

@@ -78,6 +78,9 @@ DEFINITIONS = {
     history.paired_device_alignment: history_sql.PAIRED_DEVICE_ALIGNMENT,
     history.bout_fault_overlaps: history_sql.BOUT_FAULT_OVERLAPS,
     history.clean_bout_stretches: history_sql.CLEAN_BOUT_STRETCHES,
+    history.recording_load: history_sql.RECORDING_LOAD,
+    history.feed_repeats_of_history: history_sql.FEED_REPEATS_OF_HISTORY,
+    history.feed_additions_to_history: history_sql.FEED_ADDITIONS_TO_HISTORY,
     history.activity_spectrum: history_sql.ACTIVITY_SPECTRUM,
     history.curated_history: history_sql.CURATED_HISTORY,
     learning.motion_clusters: learning_sql.MOTION_CLUSTERS,
