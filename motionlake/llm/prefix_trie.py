@@ -8,26 +8,42 @@ A task finishes all nodes but those on the way to its first or its last conversa
 members elsewhere. It contracts its forest to those few, each with the totals of the finished
 subtrees below it. The same union-find then merges the contracted forests of neighbouring ranges,
 level by level. So no task sees all members or all children of a node, not even of the root.
+
+Nor does one see all turns of a long conversation. That is cut into stretches, and each later one
+begins with an *anchor*: a digest of all before it, which stands for the node that it hangs from.
+The later stretches' trie gives the totals under every anchor, which are summed up along each
+conversation. Every stretch then starts from the totals that lie below its end.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby, pairwise
+from hashlib import sha256
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from motionlake.llm.frames import attach, stored, union_all
 from motionlake.llm.text import WORD, count_matches
-from motionlake.llm.turns import FINGERPRINT_BYTES, outlines, plain_turns
+from motionlake.llm.turns import (
+    FINGERPRINT_BYTES,
+    longer_than,
+    plain_turns,
+    turn_marks,
+    with_listed,
+    with_places,
+)
 
-_TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+_BELOW = ["n_children", "n_leaves", "saved_tokens"]
+_TOTALS = ["n_convs", *_BELOW]
+# A task hands back its finished nodes whenever it has read this many turns.
+_TURNS_AT_ONCE = 50_000
 # Tasks give three kinds of row: a finished node, conversations that end at a node, an open node.
 _NODE, _ENDS, _OPEN = "node", "ends", "open"
 _ROW = pa.schema(
@@ -35,6 +51,8 @@ _ROW = pa.schema(
         "kind": pa.string(),
         **dict.fromkeys(["conv_id", "depth", "parent_conv_id", "n_words", *_TOTALS], pa.int64()),
         "conv_ids": pa.list_(pa.int64()),
+        # The conversation's turns before the stretch. The depth counts from there, anchor included.
+        "offset": pa.int64(),
         # A row whose parent was still open names it by the key that the parent gets later.
         "key": pa.binary(),
         "parent_key": pa.binary(),
@@ -61,7 +79,9 @@ class Trie(NamedTuple):
     ends: DataFrame
 
 
-def build_trie(turns: DataFrame, ids: DataFrame | None = None, fan_in: int = 256) -> Trie:
+def build_trie(
+    turns: DataFrame, ids: DataFrame | None = None, fan_in: int = 256, stretch_turns: int = 2048
+) -> Trie:
     """The trie of the conversations in a table of turns, with a node for each distinct beginning.
 
     Turns are equal if role and whole text are; null counts as empty. They are ordered by ``turn``,
@@ -69,16 +89,102 @@ def build_trie(turns: DataFrame, ids: DataFrame | None = None, fan_in: int = 256
     ``conv_id``, and all further columns, are ignored. ``ids`` may list the ``conv_id`` of
     conversations without turns, which end at the root. Without conversations there is no root.
 
-    A conversation takes 24 bytes a turn however long its texts are. ``fan_in`` is the number of
-    ranges whose contracted forests one task merges; the result does not depend on it.
+    A turn takes 24 bytes however long its text is, and at most ``stretch_turns`` lie in one row.
+    ``fan_in`` is the number of ranges whose contracted forests one task merges. The result depends
+    on neither.
     """
     if fan_in < 2:
         raise ValueError("a task must merge at least two ranges")
-    outlined = outlines(plain_turns(turns), ids, words=count_matches("text", WORD))
+    if stretch_turns < 1:
+        raise ValueError("a stretch must hold at least one turn")
+    marks = turn_marks(plain_turns(turns), words=count_matches("text", WORD))
+    # Every full stretch is followed by another, if need be an empty one.
+    long_ids = longer_than(marks, stretch_turns - 1)
+    short = with_listed(marks, ids).join(long_ids, "conv_id", "left_anti")
+    first = _stretches(short, ["turn", "tie"], F.lit(0))
+    if long_ids.isEmpty():
+        return _as_trie(_grown(first, fan_in), stretch_turns)
+
+    numbered = with_places(marks.join(long_ids, "conv_id", "left_semi"))
+    place = F.col("rows_before")
+    long = stored(_stretches(numbered, [place], place - place % stretch_turns), "stretches")
+    later = stored(_anchored(long, stretch_turns), "later-stretches")
+    below = stored(_totals_below(later, _grown(later, fan_in), stretch_turns), "totals-below")
+    first, later = (
+        _grown(stretches.join(below, ["conv_id", "offset"], "left"), fan_in)
+        for stretches in (first.unionByName(long.where(F.col("offset") == 0)), later)
+    )
+    return _as_trie(first.unionByName(later), stretch_turns)
+
+
+def _stretches(marks: DataFrame, order: list[Column | str], offset: Column) -> DataFrame:
+    """Per ``conv_id`` and ``offset``: the ``path`` of the turns' fingerprints, and ``words``."""
+    mark = F.when(F.isnotnull("fingerprint"), F.struct(*order, "fingerprint", "words"))
     path = F.unhex(F.array_join(F.transform("outline.fingerprint", lambda turn: F.hex(turn)), ""))
+    return (
+        marks.groupBy("conv_id", offset.cast("long").alias("offset"))
+        .agg(F.sort_array(F.collect_list(mark)).alias("outline"))
+        .select("conv_id", "offset", path.alias("path"), "outline.words")
+    )
+
+
+def _anchored(stretches: DataFrame, stretch_turns: int) -> DataFrame:
+    """The stretch after each full one, led by its anchor as a turn without words.
+
+    All that meets in one task is a digest per stretch of a conversation.
+    """
+
+    def link(anchor: bytes, digest: bytes) -> bytes:
+        return sha256(anchor + digest).digest()[:FINGERPRINT_BYTES]
+
+    def chained(own: pa.Table) -> pa.Table:
+        in_order = own.sort_by("offset")
+        _, *anchors = accumulate(in_order["anchor"].to_pylist(), link, initial=b"")
+        return in_order.drop_columns("anchor").append_column("anchor", pa.array(anchors))
+
+    digests = stretches.where(F.size("words") == stretch_turns).select(
+        "conv_id",
+        (F.col("offset") + stretch_turns).alias("offset"),
+        F.unhex(F.sha2("path", 256)).alias("anchor"),
+    )
+    anchors = digests.groupBy("conv_id").applyInArrow(chained, digests.schema.toNullable())
+    no_words = F.array(F.lit(0).cast("long"))
+    return anchors.join(stretches, ["conv_id", "offset"], "left").select(
+        "conv_id",
+        "offset",
+        F.coalesce(F.concat("anchor", "path"), "anchor").alias("path"),
+        F.coalesce(F.concat(no_words, "words"), no_words).alias("words"),
+    )
+
+
+def _totals_below(later: DataFrame, grown: DataFrame, stretch_turns: int) -> DataFrame:
+    """Per full stretch, its conversation's share of the totals ``below`` the stretch's end.
+
+    What hangs from an anchor counts for the anchor's least member alone, which is a member of just
+    the nodes above it. Its leaves take the place of one: the node that the anchor stands for.
+    """
+    stretch = ["conv_id", "offset"]
+    anchors = grown.where((F.col("kind") == _NODE) & (F.col("depth") == 1))
+    from_here_on = Window.partitionBy("conv_id").orderBy(F.desc("offset"))
+    further_leaves = F.sum(F.col("n_leaves") - 1).over(from_here_on)
+    totals = [
+        F.col("n_children"),
+        further_leaves + F.isnotnull("n_leaves").cast("long"),
+        F.sum("saved_tokens").over(from_here_on),
+    ]
+    below = F.array(*[F.coalesce(total, F.lit(0)) for total in totals])
+    return (
+        later.select(*stretch)
+        .join(anchors.select(*stretch, *_BELOW), stretch, "left")
+        .withColumn("below", below)
+        .select("conv_id", (F.col("offset") - stretch_turns).alias("offset"), "below")
+    )
+
+
+def _grown(stretches: DataFrame, fan_in: int) -> DataFrame:
+    """The trie of the stretches' paths, as rows of ``_ROW`` that know their parents."""
     in_order = (
-        outlined.select("conv_id", path.alias("path"), "outline.words")
-        .repartitionByRange("path", "conv_id")
+        stretches.repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
         .withColumn("range", F.spark_partition_id())
     )
@@ -91,8 +197,18 @@ def build_trie(turns: DataFrame, ids: DataFrame | None = None, fan_in: int = 256
     rows = union_all(levels)
     late = rows.where("key IS NOT NULL").select("key", F.col("conv_id").alias("value"))
     rows = attach(rows, F.col("parent_key"), stored(late, "late-parents"), "late")
-    rows = rows.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "late"))
-    nodes, ends = (rows.where(F.col("kind") == kind) for kind in (_NODE, _ENDS))
+    return rows.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "late"))
+
+
+def _as_trie(rows: DataFrame, stretch_turns: int) -> Trie:
+    """Anchors are no nodes of their own, and no conversation ends with a full stretch."""
+    is_first = F.col("offset") == 0
+    within = F.when(is_first, F.col("depth")).otherwise(F.col("depth") - 1)
+    kinds = {_NODE: is_first | (within > 0), _ENDS: within < stretch_turns}
+    nodes, ends = (
+        rows.where((F.col("kind") == kind) & is_real).withColumn("depth", F.col("offset") + within)
+        for kind, is_real in kinds.items()
+    )
     return Trie(
         nodes.select("conv_id", "depth", "parent_conv_id", "n_words", *_TOTALS),
         ends.select(F.col("parent_conv_id").alias("conv_id"), "depth", "conv_ids"),
@@ -109,6 +225,7 @@ class _Top:
 
     path: bytes
     words: list[int]
+    offset: int
     depth: int
     conv_id: int | None = None
     n_convs: int = 0
@@ -175,7 +292,7 @@ class _Forest:
                 self._tops[component] = self._finish(top, depth)
             else:
                 (self._left_edge if is_first else self._right_edge).append(self._leave_open(top))
-                self._tops[component] = _Top(top.path, top.words, depth)
+                self._tops[component] = _Top(top.path, top.words, top.offset, depth)
         return self._tops[component]
 
     def _leave_open(self, top: _Top) -> _Top:
@@ -196,9 +313,10 @@ class _Forest:
             words = top.words[depth - 1] if depth else 0
             saved += (top.n_convs - 1) * words
             own = {"depth": depth, "n_words": words, "n_children": children, "saved_tokens": saved}
-            below, children, key = [{"kind": _NODE, "key": key, **shared, **own}], 1, None
+            node = {"kind": _NODE, "offset": top.offset, "key": key, **shared, **own}
+            below, children, key = [node], 1, None
         totals = {**shared, "n_children": 1, "saved_tokens": saved}
-        return _Top(top.path, top.words, parent_depth, **totals, waiting=below)
+        return _Top(top.path, top.words, top.offset, parent_depth, **totals, waiting=below)
 
 
 def _common_depth(one: _Top, other: _Top) -> int:
@@ -211,21 +329,33 @@ def _common_depth(one: _Top, other: _Top) -> int:
 
 
 def _grow_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One sorted range, batch by batch. Only the open tops are carried from one to the next."""
+    """One sorted range, piece by piece. Only the open tops are carried from one to the next."""
     tops, number = [], None
-    for batch in batches:
-        number = batch["range"][0].as_py()
-        conversations = zip(*batch.select(["path", "words", "conv_id"]).to_pydict().values())
-        for (path, words), copies in groupby(conversations, itemgetter(0, 1)):
-            ids = [conv_id for _, _, conv_id in copies]
-            ends = {"kind": _ENDS, "depth": len(words), "conv_ids": ids}
-            tops.append(_Top(path, words, len(words), ids[0], len(ids), waiting=[ends]))
-        forest = _Forest(tops)
+    for piece in (piece for batch in batches for piece in _pieces(batch)):
+        number = piece["range"][0].as_py()
+        forest = _Forest([*tops, *_distinct_paths(piece)])
         tops = forest.open
         yield pa.RecordBatch.from_pylist(forest.rows, _ROW)
     yield pa.RecordBatch.from_pylist(_open_rows(tops, number), _ROW)
 
 
+def _pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    turns = np.cumsum(batch["words"].value_lengths().to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(turns // _TURNS_AT_ONCE, prepend=-1)).tolist()
+    return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+
+def _distinct_paths(stretches: pa.RecordBatch) -> Iterator[_Top]:
+    """A top for each run of equal stretches, with the totals ``below`` them where they go on."""
+    same = itemgetter("path", "words", "offset")
+    for (path, words, offset), run in groupby(stretches.to_pylist(), same):
+        copies = list(run)
+        ids = [copy["conv_id"] for copy in copies]
+        below = map(sum, zip(*(copy["below"] for copy in copies if copy.get("below"))))
+        ends = {"kind": _ENDS, "offset": offset, "depth": len(words), "conv_ids": ids}
+        yield _Top(path, words, offset, len(words), ids[0], len(ids), *below, waiting=[ends])
+
+
 def _open_rows(tops: list[_Top], range_number: int | None) -> list[dict]:
     return [
         {
@@ -234,14 +364,14 @@ def _open_rows(tops: list[_Top], range_number: int | None) -> list[dict]:
             "place": place,
             "path": top.path[: top.depth * FINGERPRINT_BYTES],
             "words": top.words[: top.depth],
-            **{name: getattr(top, name) for name in ("depth", "conv_id", *_TOTALS)},
+            **{name: getattr(top, name) for name in ("offset", "depth", "conv_id", *_TOTALS)},
         }
         for place, top in enumerate(tops)
     ]
 
 
 def _merge_ranges(level: DataFrame, fan_in: int, whole: bool) -> DataFrame:
-    fields = ["path", "words", "depth", "conv_id", *_TOTALS]
+    fields = ["path", "words", "offset", "depth", "conv_id", *_TOTALS]
 
     def merge(contracted: pa.Table) -> pa.Table:
         in_order = contracted.sort_by([("range", "ascending"), ("place", "ascending")])

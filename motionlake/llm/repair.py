@@ -6,8 +6,8 @@ and an assistant turn. Roles are known by their first letter.
 Spark numbers the rows, finds their faults and cuts each conversation into stretches of bounded
 length. Tasks derive the ways through each stretch on their own, and then each conversation's best
 route from the ways' costs and ranks alone (see ``edits``). So even one conversation with a third of
-all rows is searched by many tasks, while one that is a single stretch is shuffled once for its whole
-search. Texts are read again only to put the repaired turns together.
+all rows is searched by many tasks, while one that is a single stretch is shuffled once for its
+whole search. Texts are read again only to put the repaired turns together.
 """
 
 from collections.abc import Callable
@@ -24,8 +24,7 @@ from motionlake.llm import edits
 from motionlake.llm.edits import BLANK, DUPLICATE, INSERT, SOUND, TRUNCATED, Costs, Way
 from motionlake.llm.frames import attach, sized, stored
 from motionlake.llm.text import count_matches, stripped
-from motionlake.llm.turns import plain_turns, turn_marks, with_listed
-from motionlake.operators.ordering import with_running_sums
+from motionlake.llm.turns import longer_than, plain_turns, turn_marks, with_listed, with_places
 
 SENTENCE_ENDS = ".!?"
 _FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
@@ -104,8 +103,7 @@ def _stretches(rows: DataFrame, stretch_rows: int) -> DataFrame:
     ``fingerprints`` in order, and whether it ``is_last``.
     """
     marks = turn_marks(rows, initial=_initial(), fault=_own_fault())
-    lengths = marks.groupBy("conv_id").count()
-    long_ids = sized(stored(lengths.where(F.col("count") > stretch_rows).drop("count"), "long-ids"))
+    long_ids = longer_than(marks, stretch_rows)
     short = _numbered_in_one_task(marks.join(long_ids, "conv_id", "left_anti"))
     stretches = _cut(short, stretch_rows)
     if long_ids.isEmpty():
@@ -127,12 +125,7 @@ def _numbered_in_one_task(marks: DataFrame) -> DataFrame:
 
 def _numbered_in_ranges(marks: DataFrame) -> DataFrame:
     """The same for conversations of any length, but ``first`` is null for what is said once."""
-    # The serial number lets even the copies of one row be numbered by many tasks.
-    marks = marks.withColumns({"serial": F.monotonically_increasing_id(), "rows": F.lit(1)})
-    marks = stored(marks, "long-marks")
-    marks = with_running_sums(marks, ["conv_id"], ["turn", "tie", "serial"], ["rows"])
-    marks = stored(marks.drop("tie", "serial", "rows"), "numbered-marks")
-
+    marks = stored(with_places(marks), "numbered-marks")
     content = F.struct("conv_id", "fingerprint")
     first = F.when(F.count("*") > 1, F.min("rows_before")).alias("value")
     firsts = marks.groupBy(content.alias("key")).agg(first).dropna(subset="value")

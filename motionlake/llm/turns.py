@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from motionlake.llm.frames import attach, sized, stored
 from motionlake.llm.text import or_empty
 from motionlake.operators.joins import join_on
+from motionlake.operators.ordering import with_running_sums
 
 FINGERPRINT_BYTES = 16
 
@@ -56,10 +57,19 @@ def with_listed(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
     return rows.unionByName(listed, allowMissingColumns=True)
 
 
-def outlines(turns: DataFrame, ids: DataFrame | None, **facts: Column) -> DataFrame:
-    """Per ``conv_id``, the ``outline``: its ``turn_marks`` in order, at a few dozen bytes a row. It
-    is empty for the further conversations that ``ids`` lists.
+def longer_than(marks: DataFrame, rows: int) -> DataFrame:
+    """The ``conv_id`` of each conversation with more rows than this, as one side of a join."""
+    lengths = marks.groupBy("conv_id").count()
+    return sized(stored(lengths.where(F.col("count") > rows).drop("count"), "long-ids"))
+
+
+def with_places(marks: DataFrame) -> DataFrame:
+    """Give ``turn_marks`` their conversation's ``rows_before`` and ``rows_total`` for the ``tie``.
+
+    It sorts by ranges, so a conversation may be of any length.
     """
-    mark = F.struct("turn", "tie", "fingerprint", *facts).alias("mark")
-    marks = with_listed(turn_marks(turns, **facts).select("conv_id", mark), ids)
-    return marks.groupBy("conv_id").agg(F.sort_array(F.collect_list("mark")).alias("outline"))
+    # The serial number lets even the copies of one row be numbered by many tasks.
+    marks = marks.withColumns({"serial": F.monotonically_increasing_id(), "rows": F.lit(1)})
+    marks = stored(marks, "long-marks")
+    marks = with_running_sums(marks, ["conv_id"], ["turn", "tie", "serial"], ["rows"])
+    return marks.drop("tie", "serial", "rows")

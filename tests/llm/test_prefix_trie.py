@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from motionlake.llm.prefix_trie import build_trie
 from motionlake.llm.queries import shared_beginnings
 from motionlake.session import overridden
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.dialogues import ODD_TURNS, TURN, in_order, random_turns, trie_rows
+from tests.llm.dialogues import ODD_TURNS, TURN, in_order, random_turns, sha256, trie_rows
 
 SMALL_RANGES_AND_BATCHES = {
     "spark.sql.shuffle.partitions": 13,
@@ -37,6 +38,29 @@ def test_copies_of_one_conversation_are_spread_and_merged_level_by_level(spark,
     assert max(len(row.conv_ids) for row in ends) <= 7
 
 
+def test_short_stretches_give_the_trie_of_the_whole_conversations(spark, as_docs):
+    # Made up for the test: conversations part and end before, at and after the ends of stretches.
+    rng, sayings = random.Random(4), [[]]
+    for _ in range(200):
+        beginning = rng.choice(sayings)[: rng.randrange(16)]
+        sayings.append(beginning + rng.choices(["a b c.", "d e."], k=rng.randrange(6)))
+    rng.shuffle(sayings)
+    rows = [(key, n, "user", text) for key, own in enumerate(sayings) for n, text in enumerate(own)]
+    rows, keys = rows + ODD_TURNS, range(len(sayings))
+    ids = as_docs([(key,) for key in keys], "conv_id long")
+    with overridden(spark, SMALL_RANGES_AND_BATCHES):
+        trie = build_trie(as_docs(rows, TURN), ids, stretch_turns=3)
+        nodes, ended = rows_of(trie.nodes), defaultdict(list)
+        for row in trie.ends.collect():
+            ended[row.conv_id, row.depth] += row.conv_ids
+    found = [
+        (*node[:3], *node[4:], sha256(",".join(map(str, sorted(ended.pop(node[:2], []))))), node[3])
+        for node in nodes
+    ]
+    assert max(node[1] for node in nodes if node[4] > 1) > 9 and not ended
+    assert_same_rows(found, trie_rows(in_order(rows, keys)))
+
+
 def test_a_worked_example_with_very_long_conversations(spark):
     turns = spark.range(40_000).selectExpr(
         "id % 2 + 5 AS conv_id",
@@ -58,3 +82,5 @@ def test_an_empty_table_has_no_root(as_docs):
     assert shared_beginnings(as_docs([], TURN)).collect() == []
     with pytest.raises(ValueError, match="two ranges"):
         build_trie(as_docs([], TURN), fan_in=1)
+    with pytest.raises(ValueError, match="one turn"):
+        build_trie(as_docs([], TURN), stretch_turns=0)
