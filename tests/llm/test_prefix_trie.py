@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from motionlake.llm import prefix_trie
 from motionlake.llm.prefix_trie import build_trie
 from motionlake.llm.queries import shared_beginnings
 from motionlake.session import overridden
@@ -38,6 +39,15 @@ def test_copies_of_one_conversation_are_spread_and_merged_level_by_level(spark,
     assert max(len(row.conv_ids) for row in ends) <= 7
 
 
+def test_a_batch_of_many_turns_is_worked_off_in_pieces(as_docs, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "_TURNS_AT_ONCE", 10)
+    rows = random_turns(random.Random(3), 300, ["a b c."], most=5)
+    trie = build_trie(as_docs(rows, TURN))
+    expected = [row[:7] for row in trie_rows(in_order(rows))]
+    assert_same_rows(rows_of(trie.nodes.drop("n_words")), expected)
+    assert max(len(row.conv_ids) for row in trie.ends.collect()) <= 10
+
+
 def test_short_stretches_give_the_trie_of_the_whole_conversations(spark, as_docs):
     # Made up for the test: conversations part and end before, at and after the ends of stretches.
     rng, sayings = random.Random(4), [[]]
