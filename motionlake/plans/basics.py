@@ -107,7 +107,7 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings sent as keyless messages, and decoded from the topic again."""
     topic = new_topic(spark)
-    topic.publish(messages.reading_payloads(Dataset(spark, data_dir).live()))
+    topic.publish(Dataset(spark, data_dir).live(), messages.reading_payloads)
     return decode(topic.read(), "msg_value", special_numbers=True).select(*READING.names)
 
 

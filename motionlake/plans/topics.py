@@ -61,7 +61,7 @@ def files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_to_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history published as JSON messages, beside the readings that they decode to."""
     topic = new_topic(spark)
-    topic.publish(messages.reading_payloads(Dataset(spark, data_dir).history()))
+    topic.publish(Dataset(spark, data_dir).history(), messages.reading_payloads)
     decoded = decode(topic.read(), "msg_value", special_numbers=True)
     keys = key_count(F.col("msg_value").cast("string")).alias("key_count")
     return decoded.select(F.col("msg_value").alias("payload"), keys, *READING.names)

@@ -7,7 +7,7 @@ Both kinds give rows of ``schema.MESSAGE`` and publish rows with ``msg_value`` a
 import json
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -16,6 +16,7 @@ from typing import NamedTuple, Protocol
 
 from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
 MESSAGES_PER_TASK = 1_000_000
 # Bounded batches from message files are put together from this many ranges of offsets, or more.
 RANGES_PER_BATCH = 16
+# What one task publishes to one partition gets consecutive offsets.
+SHARE = ("partition_id", "task")
 
 
 class Edge(Enum):
@@ -47,6 +50,8 @@ class Edge(Enum):
 # Where a subscriber without a saved position begins: at either end, at each partition's first
 # message made at or after an instant, or at given offsets (other partitions from their start).
 Start = Edge | datetime | Mapping[int, int]
+# Makes messages of other rows, each from its own row alone and without a shuffle.
+Encoder = Callable[[DataFrame], DataFrame]
 
 
 class Fetch(NamedTuple):
@@ -67,8 +72,11 @@ class Topic(Protocol):
     def stream(self, start: Start = Edge.EARLIEST, memo: str | None = None) -> DataFrame:
         """``memo`` is a file in which the first start's offsets are kept for later ones."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Return once every message is written; raise if that fails."""
+    def publish(self, messages: DataFrame, encoder: Encoder | None = None) -> None:
+        """Return once every message is written; raise if that fails.
+
+        With an ``encoder``, the given rows become messages only as they are written.
+        """
 
     def position(self, group: str) -> dict[int, int]:
         """The next offset of each partition that the consumer group has committed on."""
@@ -125,8 +133,9 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self.to_messages(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
-        self.to_records(messages).write.format("kafka").options(**self.write_options()).save()
+    def publish(self, messages: DataFrame, encoder: Encoder | None = None) -> None:
+        records = self.to_records(encoder(messages) if encoder else messages)
+        records.write.format("kafka").options(**self.write_options()).save()
 
     def position(self, group: str) -> dict[int, int]:
         with closing(self._admin()) as admin:
@@ -287,35 +296,26 @@ class FileTopic:
         first = F.coalesce(F.min(F.when(wanted, F.col("msg_offset"))), F.max("msg_offset") + 1)
         return dict(self.read().groupBy("partition_id").agg(first).collect())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, encoder: Encoder | None = None) -> None:
         """A key picks its partition; keyless messages go to their task's. Offsets have no holes.
 
         The messages are first counted per task and partition, which tells where each task's share
-        starts, and then written once. Only keyed messages are shuffled.
+        starts, and then written once. Only keyed messages are shuffled. Between the two passes,
+        rows that have an ``encoder`` are held in place of their payloads, which Spark's cache
+        cannot compress.
         """
-        key, task = _optional(messages, "msg_key"), F.spark_partition_id()
-        draw = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(task)
-        drafts = messages.select(
-            task.alias("task"),
-            F.pmod(draw, F.lit(self.partitions)).alias("partition_id"),
-            (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("place"),
-            key.alias("msg_key"),
-            _optional(messages, "msg_value").alias("msg_value"),
-            _optional(messages, "headers").alias("headers"),
-        )
-        share = ["partition_id", "task"]
-        if "msg_key" in messages.columns:
-            in_share = Window.partitionBy(*share).orderBy("place")
-            drafts = drafts.withColumn("place", F.row_number().over(in_share).cast("long") - 1)
+        held = messages if encoder else self._drafts(messages)
+        cached_by_caller = held.storageLevel != StorageLevel.NONE
         # Both passes must see the same tasks. A cached plan keeps them, also if it is recomputed.
-        drafts.persist()
+        held.persist()
         try:
+            drafts = self._drafts(encoder(held)) if encoder else held
             ends, starts = self._ends(), []
-            for part, number, count in sorted(drafts.groupBy(*share).count().collect()):
+            for part, number, count in sorted(drafts.groupBy(*SHARE).count().collect()):
                 starts.append((part, number, ends[part]))
                 ends[part] += count
             firsts = small_frame(self.spark, starts, "partition_id long, task int, first long")
-            drafts.join(F.broadcast(firsts), share).withColumns(
+            drafts.join(F.broadcast(firsts), list(SHARE)).withColumns(
                 {
                     "topic": F.lit(self.name),
                     "msg_offset": F.col("first") + F.col("place"),
@@ -324,7 +324,8 @@ class FileTopic:
                 }
             ).select(*MESSAGE.names).write.mode("append").parquet(self.path)
         finally:
-            drafts.unpersist()
+            if not cached_by_caller:
+                held.unpersist()
         self._known_ends[Location(self.spark, self.path).file_count()] = ends
 
     def commits(self) -> DataFrame:
@@ -348,6 +349,23 @@ class FileTopic:
         """Message files have no members; whoever reads them commits to the log."""
         return []
 
+    def _drafts(self, messages: DataFrame) -> DataFrame:
+        """The messages with their ``SHARE`` and their ``place`` in it."""
+        key, task = _optional(messages, "msg_key"), F.spark_partition_id()
+        draw = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(task)
+        drafts = messages.select(
+            task.alias("task"),
+            F.pmod(draw, F.lit(self.partitions)).alias("partition_id"),
+            (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("place"),
+            key.alias("msg_key"),
+            _optional(messages, "msg_value").alias("msg_value"),
+            _optional(messages, "headers").alias("headers"),
+        )
+        if "msg_key" not in messages.columns:
+            return drafts
+        in_share = Window.partitionBy(*SHARE).orderBy("place")
+        return drafts.withColumn("place", F.row_number().over(in_share).cast("long") - 1)
+
     def _unread(self, start: Start, memo: str | None) -> DataFrame:
         files = parquet_stream(self.spark, self.path, MESSAGE, self.files_per_batch)
         messages = self._ours(files).withColumn("file", F.col("_metadata.file_path"))

@@ -190,6 +190,34 @@ def test_publishing_computes_and_writes_each_payload_once(spark, topic, monkeypa
     assert (computed.value, written, topic.read().count()) == (50, [Path(topic.path)], 50)
 
 
+def test_published_readings_are_not_held_as_payloads(spark, recorded_dir, monkeypatch):
+    def cache_sizes() -> dict[int, int]:
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in stored}
+
+    others, held, write = cache_sizes(), [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        write(writer, path)
+        held.append(sum(size for rdd, size in cache_sizes().items() if rdd not in others))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    published = topics.readings_to_payloads(spark, recorded_dir)
+    assert 0 < max(held) < published.agg(F.sum(F.length("payload"))).first()[0] / 3
+
+
+@pytest.mark.parametrize("column", ["msg_value", "msg_key"])
+def test_encoded_rows_get_offsets_without_holes_and_keep_their_cache(spark, topic, column):
+    rows = spark.range(0, 90, 1, 7).persist()
+    for _ in range(2):
+        topic.publish(rows, lambda held: held.selectExpr(f"binary(string(id)) AS {column}"))
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+    offsets = topic.read().groupBy("partition_id").agg(F.sort_array(F.collect_list("msg_offset")))
+    assert all(found == list(range(len(found))) for _, found in offsets.collect())
+    assert sorted(int(row[column]) for row in topic.read().collect()) == sorted([*range(90)] * 2)
+
+
 def test_publishing_fails_if_the_destination_cannot_be_written(spark, tmp_path):
     (tmp_path / "a file").touch()
     with pytest.raises(Exception, match="a file"):
