@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.signal import all_of
 from motionlake.functions.times import MINUTE, floor_div
+from motionlake.operators.partitions import spread
 
 SLICE = "_slice"
 OWN = "_own"
@@ -44,6 +45,13 @@ def sliced(
     return copied.withColumn(OWN, F.col(SLICE) == floor_div(time, length))
 
 
+def spread_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, before: int = 0, after: int = 0
+) -> DataFrame:
+    """``sliced`` and shuffled for a ``slice_window``, in tasks that do not grow with the table."""
+    return spread(sliced(rows, time, before, after), *keys, SLICE)
+
+
 def slice_window(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
@@ -89,7 +97,7 @@ def with_nearest(
         return F.when(F.abs(F.col(side)[time] - F.col(time)) <= within, F.col(side))
 
     return (
-        sliced(rows, time, before=within, after=within)
+        spread_slices(rows, keys, time, before=within, after=within)
         .withColumns({"before": latest_known.over(forwards), "after": latest_known.over(backwards)})
         .where(F.col(OWN) & ~known)
         .withColumns({"before": if_near("before"), "after": if_near("after")})

@@ -46,6 +46,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._java())
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._files.getFileStatus(self._java()).getLen()
+
     def file_count(self) -> int:
         """The number of entries directly in this folder."""
         return len(self._files.listStatus(self._java()))
