@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.times import MILLISECOND, SECOND, floor_div, floor_to
 from motionlake.operators.selection import measured
-from motionlake.operators.timeline import OWN, runs, slice_window, sliced
+from motionlake.operators.timeline import OWN, runs, slice_window, spread_slices
 from motionlake.schema import AXES, SAMPLE
 
 # Cuts fall between frames. Each is judged by this much signal on either side of it.
@@ -89,7 +89,8 @@ def _with_cuts(frames: DataFrame) -> DataFrame:
         "before": timeline.rangeBetween(-context, -1),
         "after": timeline.rangeBetween(0, context - 1),
     }
-    summed = sliced(frames, "frame", before=2 * CONTEXT, after=2 * CONTEXT).withColumns(
+    slices = spread_slices(frames, ["device"], "frame", before=2 * CONTEXT, after=2 * CONTEXT)
+    summed = slices.withColumns(
         {f"{side}_{n}": F.sum(n).over(span) for side, span in sides.items() for n in _CAPPED_SUMS}
     )
     before, after = ({name: F.col(f"{side}_{name}") for name in _CAPPED_SUMS} for side in sides)

@@ -62,7 +62,7 @@ def _with_previous(
     previous = F.lag(F.struct(time, *columns)).over(slice_window(keys, time))
     near = F.col(time) - F.col("previous")[time] <= within
     return (
-        sliced(samples, time, before=within)
+        spread_slices(samples, keys, time, before=within)
         .withColumn("previous", previous)
         .where(OWN)
         .withColumn("previous", F.when(near, F.col("previous")))
