@@ -9,7 +9,7 @@ from motionlake.functions.times import DAY, HOUR_MS, MILLISECOND, MINUTE, SECOND
 from motionlake.operators.aggregates import count_by, greatest_row, top_per_key
 from motionlake.operators.ordering import exact_percentiles, with_preceding
 from motionlake.operators.selection import having, measured
-from motionlake.operators.timeline import runs, with_nearest, with_previous
+from motionlake.operators.timeline import greatest_per_instant, runs, with_nearest, with_previous
 from motionlake.schema import ACTIVITIES, SAMPLE, UNLABELLED
 from motionlake.storage.scratch import materialize
 
@@ -27,7 +27,8 @@ EPOCH_SECONDS = 5
 
 def labelled_samples(readings: DataFrame) -> DataFrame:
     """One row per device and moment, with the label that arrived last."""
-    return greatest_row(having(readings, *SAMPLE, "gt"), SAMPLE, ["arrival_time", "gt"])
+    labelled = having(readings, *SAMPLE, "gt")
+    return greatest_per_instant(labelled, ["device"], "creation_time", ["arrival_time", "gt"])
 
 
 def bouts(readings: DataFrame, max_gap: int = 2 * SECOND) -> DataFrame:
@@ -227,7 +228,9 @@ def fill_label_gaps(readings: DataFrame, within: int = 5 * SECOND) -> DataFrame:
     """For each unlabelled sample, the labels just before and after it, and theirs if they agree."""
     labels = having(readings, *SAMPLE).withColumn("gt", F.when(is_labelled(), F.col("gt")))
     ranked = labels.withColumn("known", F.col("gt").isNotNull())
-    samples = greatest_row(ranked, SAMPLE, ["known", "arrival_time", "gt"]).select(*SAMPLE, "gt")
+    samples = greatest_per_instant(
+        ranked, ["device"], "creation_time", ["known", "arrival_time", "gt"]
+    ).select(*SAMPLE, "gt")
     previous, following = F.col("before.gt"), F.col("after.gt")
     return with_nearest(samples, ["device"], "creation_time", within, "gt").select(
         *SAMPLE,

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from motionlake.functions.labels import tidy_label
 from motionlake.functions.signal import finite, is_spike, present
 from motionlake.functions.times import DAY_MS, MILLISECOND, MINUTE, delay_ms, floor_div, utc_day
-from motionlake.operators.aggregates import count_by, greatest_row
+from motionlake.operators.aggregates import count_by
 from motionlake.operators.joins import fits_broadcast, lookup_join
 from motionlake.operators.multisets import Sifted, compare, overlap_sizes, sift
 from motionlake.operators.ordering import exact_percentiles
+from motionlake.operators.timeline import greatest_per_instant
 from motionlake.schema import ACTIVITY_AND_MODEL, AXES, READING, SAMPLE, UNLABELLED, VERSION_ORDER
 from motionlake.storage.scratch import materialize
 from motionlake.storage.tables import SnapshotTable
@@ -40,7 +41,9 @@ def curate(readings: DataFrame, path: str, longest_delay_ms: int = 3 * DAY_MS) -
     """
     rows = readings.select(*READING.names)
     complete = F.coalesce(present(*SAMPLE) & finite(*AXES), F.lit(False))
-    winners = greatest_row(rows.where(complete), SAMPLE, VERSION_ORDER, count="versions")
+    winners = greatest_per_instant(
+        rows.where(complete), ["device"], "creation_time", VERSION_ORDER, count="versions"
+    )
     winners = materialize(winners, "winners")
     set_aside = (
         _because("incomplete", rows.where(~complete))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from motionlake.functions.signal import GRAVITY, magnitude, squared_length
 from motionlake.functions.slopes import median_slope
 from motionlake.functions.times import HOUR_MS, MINUTE, MINUTE_MS, SECOND, delay_ms, floor_div
-from motionlake.operators.aggregates import ROWS, count_by, greatest_row
+from motionlake.operators.aggregates import ROWS, count_by
 from motionlake.operators.graph import connected_components
 from motionlake.operators.joins import fits_broadcast, join_on, lookup_join
 from motionlake.operators.ordering import exact_percentiles, with_preceding
 from motionlake.operators.selection import having, measured
-from motionlake.operators.timeline import runs, with_previous
+from motionlake.operators.timeline import greatest_per_instant, runs, with_previous
 from motionlake.schema import AXES, SAMPLE
 from motionlake.storage.scratch import materialize
 
@@ -141,7 +141,7 @@ def sampling_health(
 
 def stuck_runs(readings: DataFrame, min_samples: int = 10, max_gap: int = SECOND) -> DataFrame:
     """The stretches in which a sensor repeated exactly the same three values."""
-    samples = greatest_row(measured(readings, *SAMPLE), SAMPLE, AXES)
+    samples = greatest_per_instant(measured(readings, *SAMPLE), ["device"], "creation_time", AXES)
     found = runs(samples, ["device"], "creation_time", max_gap, AXES, min_samples=min_samples)
     return found.select("device", "start_time", "end_time", "sample_count", *AXES)
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.signal import is_spike
 from motionlake.functions.times import MINUTE, SECOND, floor_div
-from motionlake.operators.aggregates import greatest_row
 from motionlake.operators.intervals import Span, overlap_join, uncovered_parts
 from motionlake.operators.selection import measured
-from motionlake.operators.timeline import runs, with_previous
+from motionlake.operators.timeline import greatest_per_instant, runs, with_previous
 from motionlake.schema import AXES, SAMPLE
 from motionlake.storage.scratch import materialize
 
@@ -91,8 +90,10 @@ def clean_stretches(
 
 def _samples_bouts_and_faults(readings: DataFrame, max_gap: int) -> tuple[DataFrame, ...]:
     usable = measured(readings, *SAMPLE, "gt")
-    samples = greatest_row(usable, SAMPLE, ["arrival_time", "gt", *AXES]).drop("arrival_time")
-    samples = materialize(samples, "samples")
+    latest = greatest_per_instant(
+        usable, ["device"], "creation_time", ["arrival_time", "gt", *AXES]
+    )
+    samples = materialize(latest.drop("arrival_time"), "samples")
     bouts = runs(samples, ["device"], "creation_time", max_gap, ["gt"])
     bouts = bouts.select("device", "start_time", "end_time", "gt").toDF("device", *BOUT, "gt")
     return samples, materialize(bouts, "bouts"), materialize(sensor_faults(samples), "faults")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from motionlake.functions.signal import all_of
 from motionlake.functions.times import MINUTE, floor_div
+from motionlake.operators.aggregates import greatest_row
 from motionlake.operators.partitions import spread
 
 SLICE = "_slice"
@@ -56,6 +57,19 @@ def slice_window(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
+def greatest_per_instant(
+    rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], count: str | None = None
+) -> DataFrame:
+    """``greatest_row`` per key and time, in tasks that do not grow with the table.
+
+    Few rows share an instant, so they are shuffled first: combining them beforehand would sort
+    each whole split of the input to save next to nothing. A key's minute stays in one task, which
+    lets a later grouping by time shrink before its shuffle.
+    """
+    minutes = spread(rows.withColumn("_minute", floor_div(time, MINUTE)), *keys, "_minute")
+    return greatest_row(minutes, ["_minute", *keys, time], order, count).drop("_minute")
+
+
 def _with_previous(
     samples: DataFrame, keys: Sequence[str], time: str, within: int, columns: Sequence[str]
 ) -> DataFrame:

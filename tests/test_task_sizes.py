@@ -16,12 +16,14 @@ from tests.comparing import assert_matches_sql
 from tests.test_query_plans import plan_of
 
 SLICE_SHUFFLE = re.compile(r"hashpartitioning\(device#\d+, _slice#\d+L, (\d+)\)")
+MINUTE_SHUFFLE = re.compile(r"hashpartitioning\(device#\d+, _minute#\d+L, (\d+)\)")
 IN_SLICES = {
     history.label_gap_fill: history_sql.LABEL_GAP_FILL,
     history.stuck_sensor_runs: history_sql.STUCK_SENSOR_RUNS,
     history.bout_fault_overlaps: history_sql.BOUT_FAULT_OVERLAPS,
     history.clean_bout_stretches: history_sql.CLEAN_BOUT_STRETCHES,
 }
+PICKING_SAMPLES = {**IN_SLICES, history.activity_bouts: history_sql.ACTIVITY_BOUTS}
 
 
 def _readings(count: int) -> list[dict]:
@@ -61,3 +63,42 @@ def test_four_times_the_readings_are_sorted_in_more_tasks(spark, folders, monkey
             tasks.append([int(count) for count in SLICE_SHUFFLE.findall(plans)])
         assert_matches_sql(result, IN_SLICES[plan], folder)
     assert min(tasks[1]) >= 3 * max(tasks[0])
+
+
+def _plans_by_size(spark, folders, monkeypatch, plan) -> list[list[str]]:
+    """Per folder, the physical plans of all that is stored on the way, and last of the result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        plans[-1].append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    size = Path(folders[0], "readings.parquet").stat().st_size
+    with overridden(spark, {BYTES_PER_TASK: size // (2 * spark.sparkContext.defaultParallelism)}):
+        for folder in folders:
+            plans.append([])
+            result = plan(spark, folder)
+            plans[-1].append(plan_of(result))
+        assert_matches_sql(result, PICKING_SAMPLES[plan], folder)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        history.bout_fault_overlaps,
+        history.activity_bouts,
+        history.label_gap_fill,
+        history.stuck_sensor_runs,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_samples_are_picked_in_more_tasks_and_no_split_is_sorted(spark, folders, monkeypatch, plan):
+    tasks = []
+    for first, *_ in _plans_by_size(spark, folders, monkeypatch, plan):
+        steps = re.findall(r"^\(\d+\) (Exchange|Sort)$", first, re.MULTILINE)
+        assert steps[:2] == ["Exchange", "Sort"]
+        tasks += map(int, MINUTE_SHUFFLE.findall(first))
+    small, large = tasks
+    assert large >= 3 * small
