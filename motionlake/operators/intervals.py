@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from motionlake.functions.signal import all_of
 from motionlake.functions.times import floor_div
 from motionlake.operators.ordering import with_preceding
+from motionlake.operators.partitions import spread_join
 from motionlake.storage.scratch import materialize
 
 # Bins are 2**bits wide. In nanoseconds that is about 1 s, 9 s, 1 min, 9 min and 73 min.
@@ -47,7 +48,7 @@ def overlap_join(
     binned_rights = _in_bins(rights, right_span, "_right_level", _levels(lefts, "_left_level"))
     shared_from = F.greatest(left_span.start, right_span.start)
     return (
-        binned_lefts.join(binned_rights, [*keys, "_level", "_bin"])
+        spread_join(binned_lefts, binned_rights, *keys, "_level", "_bin")
         .where(shared_from <= F.least(left_span.end, right_span.end))
         # Of all the bins in which two intervals meet, one has the first instant that they share.
         .where(F.col("_level") == F.greatest("_left_level", "_right_level"))

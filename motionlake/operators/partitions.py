@@ -22,9 +22,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     No job is run. Where that would leave cores idle, or there are no files, Spark picks the number.
     """
-    spark = rows.sparkSession
-    size = sum(Location(spark, unquote(uri)).size() for uri in rows.inputFiles())
+    tasks = _tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def spread_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner equi-join, in more tasks the larger the files that its two sides come from.
+
+    It suits sides with several rows per row of their files: Spark would size a broadcast as if
+    they had one. Each key meets in one task. Small inputs are left to Spark, as in ``spread``.
+    """
+    if tasks := _tasks_for(left, right):
+        left, right = (side.repartition(tasks, *keys).hint("merge") for side in (left, right))
+    return left.join(right, list(keys))
+
+
+def _tasks_for(*frames: DataFrame) -> int | None:
+    spark = frames[0].sparkSession
+    size = sum(Location(spark, unquote(uri)).size() for rows in frames for uri in rows.inputFiles())
     tasks = math.ceil(size / int(spark.conf.get(BYTES_PER_TASK, str(DEFAULT_BYTES_PER_TASK))))
-    if tasks <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(*keys)
-    return rows.repartition(tasks, *keys)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None

@@ -17,6 +17,7 @@ from tests.test_query_plans import plan_of
 
 SLICE_SHUFFLE = re.compile(r"hashpartitioning\(device#\d+, _slice#\d+L, (\d+)\)")
 MINUTE_SHUFFLE = re.compile(r"hashpartitioning\(device#\d+, _minute#\d+L, (\d+)\)")
+BIN_SHUFFLE = re.compile(r"hashpartitioning\(device#\d+, _level#\d+, _bin#\d+L, (\d+)\)")
 IN_SLICES = {
     history.label_gap_fill: history_sql.LABEL_GAP_FILL,
     history.stuck_sensor_runs: history_sql.STUCK_SENSOR_RUNS,
@@ -102,3 +103,12 @@ def test_samples_are_picked_in_more_tasks_and_no_split_is_sorted(spark, folders,
         tasks += map(int, MINUTE_SHUFFLE.findall(first))
     small, large = tasks
     assert large >= 3 * small
+
+
+def test_samples_meet_their_clean_stretches_in_more_tasks(spark, folders, monkeypatch):
+    tasks = []
+    for *_, last in _plans_by_size(spark, folders, monkeypatch, history.clean_bout_stretches):
+        of_samples, of_stretches = map(int, BIN_SHUFFLE.findall(last))
+        assert of_samples == of_stretches and "SortMergeJoin Inner" in last
+        tasks.append(of_samples)
+    assert tasks[1] >= 3 * tasks[0]
