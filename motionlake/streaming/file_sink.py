feeds_to_daily_report: read and decode the folder and the topic once

Symptom: Every landed line and every message was read and parsed as JSON twice per batch.
Evidence: Winners and quarantine were two branches of one stream, so two stages each scanned the same 1,190,668 records (122 MB); the query read 3,701,931 rows on 0.05 GB of input.
Fix: Unsound records travel with the sound ones under keys of their own, keep no state, and are routed to the quarantine at the sink. Two null flags are now set after the shuffle, so sorted rows get no wider. An older checkpoint lists each source twice and is refused, so start the job in a new home.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1887 -> 1762 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.73 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 8081 -> 7467 s, shuffle 3.86 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 18.90 -> 10.34 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1730 -> 1590 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.73 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -7,6 +7,7 @@ Readers go by the log, so what a crash left behind is never seen. That also hold
 import json
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ from motionlake.streaming.job import Job, State
 TABLE = "table"
 
 
+class Routed(NamedTuple):
+    """One stream for several tables, whose column ``TABLE`` says where each row goes.
+
+    Spark reads a source once for every stream made from it, so tables that share one come this way.
+    """
+
+    rows: DataFrame
+    schemas: Mapping[str, StructType]
+
+
 class FileSink:
     """A job's tables as the partitions of one sink, so that a batch commits to all or to none."""
 
@@ -29,13 +40,12 @@ class FileSink:
         self._schemas = Location(spark, job.path("files-schemas.json"))
 
     def start(
-        self, tables: Mapping[str, DataFrame], settings: Mapping[str, object] | None = None
+        self, tables: Mapping[str, DataFrame] | Routed, settings: Mapping[str, object] | None = None
     ) -> StreamingQuery:
         """Append each stream to the table of its name. Columns of one name must have one type."""
-        described = {name: rows.schema.toNullable().jsonValue() for name, rows in tables.items()}
+        together, schemas = tables if isinstance(tables, Routed) else _united(tables)
+        described = {name: schema.toNullable().jsonValue() for name, schema in schemas.items()}
         self._schemas.create_once(json.dumps(described))
-        named = [rows.withColumn(TABLE, F.lit(name)) for name, rows in tables.items()]
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
         writer = together.writeStream.format("parquet").partitionBy(TABLE).option("path", self.path)
         return self._job.start(self._spark, writer, State.MANY_GROUPS, settings)
 
@@ -54,3 +64,9 @@ class FileSink:
         described = json.loads(self._schemas.read_text())
         fields = {f.name: f for name in names for f in StructType.fromJson(described[name])}
         return StructType(list(fields.values())).add(TABLE, "string")
+
+
+def _united(tables: Mapping[str, DataFrame]) -> Routed:
+    named = [rows.withColumn(TABLE, F.lit(name)) for name, rows in tables.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return Routed(together, {name: rows.schema for name, rows in tables.items()})

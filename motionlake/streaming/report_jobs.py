@@ -3,10 +3,14 @@
 One stream picks each reading's winning record. It logs a new winner with the weight 1, and the one
 that it replaces with -1. A second stream adds those weights up per user, day, label and second.
 Both keep their state in Spark's state store, and neither reads what it wrote.
+
+Unsound records travel with the others to the first stream's sink. A branch of their own would read
+and decode all input a second time.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from motionlake.operators.codec import decode, was_not_text
 from motionlake.schema import SAMPLE
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Topic
-from motionlake.streaming.file_sink import FileSink
+from motionlake.streaming.file_sink import TABLE, FileSink, Routed
 from motionlake.streaming.job import Job, Running
 from motionlake.streaming.sinks import upsert_table
 from motionlake.streaming.state import combined, comparable, fold_by_key, greatest_per_time
@@ -28,6 +32,10 @@ from motionlake.streaming.topic_jobs import subscribe
 WINNING_ORDER = ("arrival_time", "gt", "user_name")
 REPORT_KEY = ("user_name", "day", "gt")
 WINNERS, QUARANTINE = "winners", "quarantine"
+# What is kept of a sound record, and of an unsound one.
+_SOUND, _UNSOUND = (*SAMPLE, *WINNING_ORDER), ("source", "content", "reason")
+# Enough keys to spread unsound records evenly, and few enough to cost little.
+_UNSOUND_KEYS_PER_TASK = 8
 
 
 def start_daily_report(folder: LandingFolder, topic: Topic, job: Job) -> Running:
@@ -36,10 +44,8 @@ def start_daily_report(folder: LandingFolder, topic: Topic, job: Job) -> Running
     The job's ``FileSink`` holds the log of ``WINNERS``, and the unsound records in ``QUARANTINE``.
     """
     files, records = FileSink(folder.spark, job), _records(folder, topic, job)
-    tables = {
-        WINNERS: _winner_changes(records.where("reason IS NULL")),
-        QUARANTINE: records.where("reason IS NOT NULL").select("source", "content", "reason"),
-    }
+    tasks = job.state_partitions or int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = _routed(_winner_changes(records, tasks))
 
     def start_report() -> Running:
         changes = _report_changes(files.stream(WINNERS))
@@ -70,20 +76,56 @@ def _records(folder: LandingFolder, topic: Topic, job: Job) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
-def _winner_changes(records: DataFrame) -> DataFrame:
-    distinct = combined(records, [*SAMPLE, "gt", "user_name"], arrival_time="max")
-    versions = distinct.select(*SAMPLE, *comparable(distinct, WINNING_ORDER))
-    columns = versions.drop("device").schema.toNullable().add("weight", "long").toDDL()
-    minutes = versions.withColumn("minute", floor_div("creation_time", MINUTE))
+def _distinct(records: DataFrame) -> DataFrame:
+    """Fewer records that say the same. An unsound one is null but for the struct ``unsound``."""
+    sound = F.isnull("reason")
+    kept = records.select(
+        *[F.when(sound, F.col(name)).alias(name) for name in _SOUND],
+        *[F.when(~sound, F.col(name)).alias(name) for name in _UNSOUND],
+        F.lit(1).cast("long").alias("copies"),
+    )
+    alike = [*SAMPLE, "gt", "user_name", *_UNSOUND]
+    unsound = F.when(~sound, F.struct(*_UNSOUND, "copies")).alias("unsound")
+    return combined(kept, alike, arrival_time="max", copies="sum").select(*_SOUND, unsound)
+
+
+def _winner_changes(records: DataFrame, tasks: int) -> DataFrame:
+    """New and beaten winners with their weights, and each unsound record as it came."""
+    distinct = _distinct(records)
+    # Unsound records have no device, and so share no key with sound ones.
+    anywhere = F.pmod(F.xxhash64("unsound"), F.lit(tasks * _UNSOUND_KEYS_PER_TASK))
+    minute = F.coalesce(floor_div("creation_time", MINUTE), anywhere).alias("minute")
+    # The fold makes the texts comparable, which keeps the rows narrow while they are sorted.
+    arrival = comparable(distinct, ["arrival_time"])
+    minutes = distinct.select(*SAMPLE, *arrival, "gt", "user_name", "unsound", minute)
+    versions = distinct.select("creation_time", *comparable(distinct, WINNING_ORDER), "unsound")
+    columns = versions.schema.toNullable().add("weight", "long").toDDL()
     restored = [F.when(F.col(f"has_{name}"), F.col(name)).alias(name) for name in WINNING_ORDER]
     changes = fold_by_key(minutes, ["device", "minute"], _add_records, columns)
-    return changes.select(*SAMPLE, *restored, "weight")
+    return changes.select(*SAMPLE, *restored, "weight", "unsound.*").drop("copies")
+
+
+def _add_records(before: list[tuple], rows: Iterator[tuple]) -> tuple[list[tuple], Iterable[tuple]]:
+    """Rows end in ``unsound``. A key of unsound records passes them on and remembers nothing."""
+    first = next(rows)
+    rows = chain([first], rows)
+    if first[-1] is not None:
+        blank = (None,) * (1 + 2 * len(WINNING_ORDER))
+        return before, ((*blank, bad, None) for *_, bad in rows for _ in range(bad["copies"]))
+    versions = (
+        (time, has_arrival, arrival, gt is not None, gt or "", user is not None, user or "")
+        for time, has_arrival, arrival, gt, user, _ in rows
+    )
+    winners = greatest_per_time(before, versions)
+    new, beaten = set(winners).difference(before), set(before).difference(winners)
+    return winners, [(*row, None, 1) for row in new] + [(*row, None, -1) for row in beaten]
 
 
-def _add_records(before: list[tuple], records: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
-    winners = greatest_per_time(before, records)
-    new, beaten = set(winners).difference(before), set(before).difference(winners)
-    return winners, [(*record, 1) for record in new] + [(*record, -1) for record in beaten]
+def _routed(changes: DataFrame) -> Routed:
+    columns = {WINNERS: (*_SOUND, "weight"), QUARANTINE: _UNSOUND}
+    schemas = {name: changes.select(*names).schema for name, names in columns.items()}
+    table = F.when(F.isnull("reason"), WINNERS).otherwise(QUARANTINE)
+    return Routed(changes.withColumn(TABLE, table), schemas)
 
 
 def _report_changes(winners: DataFrame) -> DataFrame:

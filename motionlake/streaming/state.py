@@ -1,7 +1,8 @@
 """Keyed state that no built-in aggregate can keep, held in Spark's state store."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
 import pyarrow as pa
@@ -11,7 +12,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructType
 
 # Takes the rows that a key remembers and its new ones. Gives those to remember and those to emit.
-Fold = Callable[[list[tuple], Iterator[tuple]], tuple[list[tuple], list[tuple]]]
+Fold = Callable[[list[tuple], Iterator[tuple]], tuple[list[tuple], Iterable[tuple]]]
+# Rows are emitted in frames of this many, so a fold that yields them one by one holds no more.
+_ROWS_PER_FRAME = 10_000
 
 
 def combined(stream: DataFrame, keys: Sequence[str], **functions: str) -> DataFrame:
@@ -49,8 +52,8 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], fold: Fold, emitted: str
         after, output = fold(before, rows)
         if after != before:
             state.update((json.dumps(after, separators=(",", ":")),))
-        if output:
-            yield pd.DataFrame([(*key, *row) for row in output], columns=schema.names, dtype=object)
+        for some in batched(output, _ROWS_PER_FRAME):
+            yield pd.DataFrame([(*key, *row) for row in some], columns=schema.names, dtype=object)
 
     return stream.groupBy(*keys).applyInPandasWithState(
         step, schema, "rows string", "append", GroupStateTimeout.NoTimeout

@@ -307,6 +307,42 @@ def test_a_correction_moves_its_reading_and_withdraws_the_empty_row(spark, topic
     assert sorted(rows_of(reasons)) == [("no text Device",), ("not a JSON object",)]
 
 
+def test_the_daily_report_reads_each_record_once_and_quarantines_every_copy(
+    spark, topic, job, tmp_path
+):
+    # Made up for the test: readings with null and empty fields, and broken records that repeat.
+    sound = ['{"Device": "", "Creation_Time": 0}', '{"Device": "d", "Creation_Time": -1, "gt": ""}']
+    unsound = {
+        "broken": ("not a JSON object", 25_000),
+        '{"Creation_Time": 0, "gt": "sit"}': ("no text Device", 2),
+        '{"Device": 7, "Creation_Time": 0}': ("no text Device", 1),
+        '{"Device": "d", "Arrival_Time": 3}': ("no integer Creation_Time", 2),
+    }
+    lines = [(line, reason) for line, (reason, copies) in unsound.items() for _ in range(copies)]
+    payloads = [None, b"", b"\xff\xfe", b"\xff\xfe"]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.json").write_text("\n".join([line for line, _ in lines] + sound * 2))
+    sends = [(payload,) for payload in (*payloads, sound[0].encode())]
+    topic.publish(small_frame(spark, sends, "msg_value binary"))
+
+    folder = LandingFolder(spark, str(tmp_path / "landing"))
+    running = report_jobs.start_daily_report(folder, topic, job)
+    report = running.wait().drop("day")
+    assert_same_rows(rows_of(report), [(None, None, 1, 1), (None, "", 1, 1)])
+    files = FileSink(spark, job)
+    winners = [("", 0, None, None, None, 1), ("d", -1, None, "", None, 1)]
+    assert_same_rows(rows_of(files.read(report_jobs.WINNERS)), winners)
+    rejected = [("a.json", line.encode(), reason) for line, reason in lines] + [
+        (f"{row.topic}/{row.partition_id}/{row.msg_offset}", row.msg_value, "not a JSON object")
+        for row in topic.read().collect()
+        if row.msg_value in payloads
+    ]
+    assert_same_rows(rows_of(files.read(report_jobs.QUARANTINE)), rejected)
+    batches = running.query.recentProgress
+    assert batches[-1].stateOperators[0].numRowsTotal == len(sound)
+    assert sum(batch.numInputRows for batch in batches) == len(lines) + 2 * len(sound) + len(sends)
+
+
 class TestKafkaTopic:
     """What can be checked without a broker: the connector's options and the shape of its rows."""
 
