readings_file_exchange: read only the first line of each CSV file for its header

Symptom: Loading a CSV folder read every file twice in full, once just to learn its columns.
Evidence: The header search was a scan of 4,403,098 lines (414 MB), sorted with up to 92 MB a task, to find 11 headers.
Fix: Each listed file is opened and read up to its first line feed, 16 at a time on Spark's driver, which keeps one header per file as before. Packed, empty and hidden files load as they did.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 983 -> 890 s, shuffle 2.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.93 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 638 -> 0 MB; at 6 GB of input CPU 4781 -> 4068 s, shuffle 16.01 -> 0.00 GB, spill 4.25 -> 0.00 GB, read 67.42 -> 41.81 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1376 -> 0 MB; with hot keys, at 1 GB of input CPU 917 -> 894 s, shuffle 3.05 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 7.00 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 638 -> 0 MB.

@@ -16,7 +16,7 @@ from motionlake.functions.signal import all_of
 from motionlake.schema import READING
 from motionlake.session import empty_frame
 from motionlake.sources.landing import from_uri
-from motionlake.storage.location import Location, exact_path
+from motionlake.storage.location import Location, exact_path, first_lines
 from motionlake.storage.tables import SnapshotTable
 
 # RFC 4180: quotes are doubled, and white space is part of a value.
@@ -37,6 +37,8 @@ _RAW_TEXT = "_raw_text"
 # How Spark and the ORC library say that they cannot give some files one schema.
 _NO_COMMON_SCHEMA = ("CANNOT_MERGE_", "CANNOT_READ_FILE_FOOTER", "InvalidProtocolBufferException")
 _RESERVED = {_DAMAGE.name, _RAW_TEXT, "_metadata", "sound"}
+# How the names of those hidden files begin that Spark lists, but never reads.
+_LISTED_ONLY = ("_metadata", "_common_metadata")
 
 
 class Load(NamedTuple):
@@ -151,12 +153,11 @@ class CsvFolder(ExchangeFolder):
         return [self._parse(*layout) for layout in sorted(self._files_by_header().items())]
 
     def _files_by_header(self) -> dict[str, list[str]]:
-        """Tasks find the first lines. What is collected is as long as Spark's own file listing."""
-        lines = self._reader().text(self.path, lineSep="\n").where("_metadata.file_block_start = 0")
-        numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
-        firsts = numbered.toDF("uri", "line", "place").groupBy("uri").agg(F.min_by("line", "place"))
+        """Only the first lines are read. What is kept is as long as Spark's own file listing."""
+        listed = self._reader().text(self.path).inputFiles()
+        uris = [uri for uri in listed if not uri.rpartition("/")[2].startswith(_LISTED_ONLY)]
         files = defaultdict(list)
-        for uri, header in firsts.collect():
+        for uri, header in first_lines(self.spark, uris).items():
             files[header.removeprefix("\N{BYTE ORDER MARK}")].append(exact_path(uri))
         return files
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -15,6 +17,32 @@ def exact_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
+def first_lines(spark: SparkSession, uris: Sequence[str], at_once: int = 16) -> dict[str, str]:
+    """The text before each file's first line feed, unpacked and decoded as Spark's readers do.
+
+    Like a listing, this costs the same for a file of any size. Empty files are left out.
+    """
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop = spark._jvm.org.apache.hadoop
+    to_java, new_text, line_reader = hadoop.fs.Path, hadoop.io.Text, hadoop.util.LineReader
+    unpacked = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def first_line(uri: str) -> str | None:
+        path, line = to_java(unquote(uri)), new_text()
+        if not path.getFileSystem(settings).getFileStatus(path).getLen():
+            return None
+        stream = unpacked(settings, path)
+        try:
+            line_reader(stream, b"\n").readLine(line)
+        finally:
+            stream.close()
+        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        found = zip(uris, pool.map(first_line, uris))
+        return {uri: line for uri, line in found if line is not None}
+
+
 class Location:
     """A file or folder, for listing, renaming and small metadata files. Rows go through Spark."""
 

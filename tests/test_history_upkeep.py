@@ -1,10 +1,12 @@
 """Comparing, curating and exchanging tables. Damaged files and odd texts are made up here."""
 
 import csv
+import gzip
 import math
 import random
 import sys
 from collections import Counter
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -163,6 +165,47 @@ def test_a_file_with_an_unusable_header_is_quarantined_and_the_others_load(spark
     assert_same_rows(rows_of(quarantine), [(*line, "unusable header") for line in lines])
 
 
+def stages_run_by(spark, action) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+
+def test_csv_headers_are_found_without_a_pass_over_the_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,gt\n1,sit\n")
+    (tmp_path / "b.csv").write_text("y\n2\n")
+    assert stages_run_by(spark, CsvFolder(spark, str(tmp_path))._read) == 0
+
+
+def test_headers_of_packed_empty_hidden_and_odd_files(spark, tmp_path):
+    # Made up for the test, and in part broken on purpose.
+    files = {
+        "packed.csv.gz": gzip.compress(b"gt,x\nsit,1\nsit,1\n,\n"),
+        "empty.csv.gz": b"",
+        "blank.csv.gz": gzip.compress(b""),
+        "mark.csv": "\N{BYTE ORDER MARK}".encode(),
+        "_metadata.json": b"hidden\n1\n",
+        "no line end.csv": b"x,battery",
+        "in/50% + [a]#.csv": b"x,v\xe9lo\n2,\n",
+        "late header.csv": b"\nx\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    loaded, quarantine = CsvFolder(spark, str(tmp_path / "in")).load(str(tmp_path / "table"))
+    assert loaded.columns == [*READING.names, "battery", "v\N{REPLACEMENT CHARACTER}lo"]
+    sound = [(1.0, "sit"), (1.0, "sit"), (None, None), (2.0, None)]
+    assert_same_rows(rows_of(loaded.select("x", "gt")), sound)
+    late = [("late header.csv", line, "unusable header") for line in ("", "x")]
+    assert_same_rows(rows_of(quarantine), late)
+
+
 def test_orc_files_with_other_types_are_converted_and_broken_ones_quarantined(spark, tmp_path):
     files = {
         "usual": {"x": [1.5], "reading_index": [1], "battery": [80]},
