readings_file_exchange: store loaded records in the stage that parses them

Symptom: Every CSV or ORC load took all its records through a second stage, only to set the damaged ones apart.
Evidence: Each of the two loads shuffled 3.7 million rows (134 MB) on the flag "sound", true for all but two of them, and sorted them with up to 151 MB a task.
Fix: The parsing task writes the sound and the damaged partition side by side, with no shuffle and no sort. Other partitioned tables are rebalanced as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 983 -> 890 s, shuffle 2.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 6.93 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 638 -> 0 MB; at 6 GB of input CPU 4781 -> 4068 s, shuffle 16.01 -> 0.00 GB, spill 4.25 -> 0.00 GB, read 67.42 -> 41.81 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1376 -> 0 MB; with hot keys, at 1 GB of input CPU 917 -> 894 s, shuffle 3.05 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 7.00 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 638 -> 0 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from motionlake.functions.signal import all_of
 from motionlake.schema import READING
-from motionlake.session import empty_frame
+from motionlake.session import empty_frame, overridden
 from motionlake.sources.landing import from_uri
 from motionlake.storage.location import Location, exact_path, first_lines
 from motionlake.storage.tables import SnapshotTable
@@ -39,6 +39,8 @@ _NO_COMMON_SCHEMA = ("CANNOT_MERGE_", "CANNOT_READ_FILE_FOOTER", "InvalidProtoco
 _RESERVED = {_DAMAGE.name, _RAW_TEXT, "_metadata", "sound"}
 # How the names of those hidden files begin that Spark lists, but never reads.
 _LISTED_ONLY = ("_metadata", "_common_metadata")
+# A task writes sound and damaged records side by side. Spark sorts once this limit is reached.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 3}
 
 
 class Load(NamedTuple):
@@ -78,8 +80,9 @@ class ExchangeFolder(ABC):
         records = empty_frame(self.spark, StructType([*self.schema, _DAMAGE]))
         for part in _with_agreed_types(self._read()):
             records = records.unionByName(part, allowMissingColumns=True)
-        table = SnapshotTable(self.spark, target, partition_by=["sound"])
-        table.replace(records.withColumn("sound", F.isnull(_DAMAGE.name)))
+        table = SnapshotTable(self.spark, target, partition_by=["sound"], rebalance=False)
+        with overridden(self.spark, _UNSORTED_WRITE):
+            table.replace(records.withColumn("sound", F.isnull(_DAMAGE.name)))
         stored = table.read()
         quarantine = stored.where("NOT sound").select(f"{_DAMAGE.name}.*")
         return Load(stored.where("sound").drop("sound", _DAMAGE.name), quarantine)

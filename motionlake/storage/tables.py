@@ -23,7 +23,10 @@ DEFAULT_RETENTION = 6 * 60 * 60
 
 
 class _Table:
-    """What all kinds of table share. ``schema`` lets one be read before its first write."""
+    """What all kinds of table share. ``schema`` lets one be read before its first write.
+
+    Without ``rebalance`` no row is shuffled, and each task writes a file per partition it meets.
+    """
 
     def __init__(
         self,
@@ -31,10 +34,12 @@ class _Table:
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._root = Location(spark, path)
         self._schema = schema
         self._own_folders: list[str] = []
@@ -71,7 +76,7 @@ class _Table:
             return False
         self._schema = rows.schema
         (self._root / "_schema.json").create_once(self._schema.json())
-        if self.partition_by:
+        if self.partition_by and self._rebalance:
             # Few files per value, while a very common value is still split among tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         draft = folder.draft()

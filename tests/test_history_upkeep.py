@@ -183,6 +183,18 @@ def test_csv_headers_are_found_without_a_pass_over_the_records(spark, tmp_path):
     assert stages_run_by(spark, CsvFolder(spark, str(tmp_path))._read) == 0
 
 
+def test_a_load_parses_and_stores_its_records_in_one_stage(spark, tmp_path):
+    # Made up for the test: repeated, null and damaged records in turn.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("x,gt\n" + "1,sit\nsoon,sit\n,\n" * 50)
+    folder, loads = CsvFolder(spark, str(tmp_path / "in")), []
+    stages = stages_run_by(spark, lambda: loads.append(folder.load(str(tmp_path / "table"))))
+    assert_same_rows(rows_of(loads[0].rows.select("x", "gt")), [(1.0, "sit"), (None, None)] * 50)
+    assert rows_of(loads[0].quarantine) == [("a.csv", "soon,sit", "mistyped value")] * 50
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 2
+    assert stages == 1
+
+
 def test_headers_of_packed_empty_hidden_and_odd_files(spark, tmp_path):
     # Made up for the test, and in part broken on purpose.
     files = {
