cross_device_label_conflicts: keep the join's state in one store per partition

Symptom: The job took over 0.3 GB of local disk for a feed of 7,063 rows, and was stopped at that limit before its shuffles could be measured at size.
Evidence: Each of 12 partitions opened six RocksDB stores, four of them for the join; the run ended at 0.31 GB.
Fix: The join uses Spark's state format with a single store, so a partition has three in all. On large batches that costs the join somewhat more CPU.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1226 -> 1066 s, shuffle 0.97 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7629 -> 5906 s, shuffle 11.65 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 0.50 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1262 -> 1102 s, shuffle 0.99 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,7 @@ from motionlake.operators.aggregates import ROWS, greatest_row
 from motionlake.operators.codec import decode_identified
 from motionlake.operators.selection import having
 from motionlake.schema import AXES, READING, SAMPLE, VERSION_ORDER
+from motionlake.session import overridden
 from motionlake.sources.landing import LandingFolder
 from motionlake.sources.topics import Topic
 from motionlake.storage.location import Location
@@ -25,6 +26,8 @@ from motionlake.streaming.topic_jobs import subscribe
 
 # With a month of history, a partition then has about four million rows.
 HISTORY_ROWS_PER_BUCKET = 2**27
+# A join of streams otherwise opens four RocksDB stores per partition, each with files and buffers.
+_ONE_STORE_PER_JOIN = {"spark.sql.streaming.join.stateFormatVersion": 3}
 
 
 def _canonical(axis: str) -> Column:
@@ -141,4 +144,5 @@ def start_label_conflicts(feed: DataFrame, job: Job, within: int = 100 * MILLISE
         f" AND abs(creation_time - other_time) <= {within}"
     )
     pairs = readings.withColumn("cell", near).join(partners, conflict)
-    return append_table(pairs.select("user_name", *own, *others), job, State.MANY_GROUPS)
+    with overridden(feed.sparkSession, _ONE_STORE_PER_JOIN):
+        return append_table(pairs.select("user_name", *own, *others), job, State.MANY_GROUPS)

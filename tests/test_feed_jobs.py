@@ -138,6 +138,15 @@ def test_scattered_resends_touch_only_their_own_state_and_no_stored_file(
     assert 0 < max(state.numRowsUpdated for state in progress.stateOperators) <= 120
 
 
+def test_the_join_of_label_conflicts_opens_one_store_per_partition(spark, tmp_path, job):
+    write_rows(scattered(2, "walk"), "live_readings", tmp_path / "feed" / "few")
+    feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+    running = merge_jobs.start_label_conflicts(feed, job)
+    assert running.wait().count() == 2
+    operators = running.query.lastProgress.stateOperators
+    assert {state.numStateStoreInstances for state in operators} == {job.state_partitions}
+
+
 def test_copies_of_a_reading_are_combined_before_they_are_shuffled(spark, tmp_path, job):
     copies = [{"device": "a", "arrival_time": arrival} for arrival in range(5_000)]
     write_rows([*copies, {"device": "b"}], "live_readings", tmp_path / "feed" / "copies")
