cross_device_label_conflicts: shuffle fewer copies of each reading

Symptom: The self-join shuffled every reading five times, 56 MB for 14 MB of input.
Evidence: Each side scanned and shuffled the feed to drop repeats (2 x 8 MB), and one side then sent every reading to two cells of time, so 1,894,788 rows (40 MB) reached the join.
Fix: Both sides share one scan and first shuffle, and a reading looks only for later partners, so one in three needs a second cell with no more comparisons than before. The state's layout changes: an older checkpoint is refused, so start the job in a new home.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1226 -> 1066 s, shuffle 0.97 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7629 -> 5906 s, shuffle 11.65 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 0.50 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1262 -> 1102 s, shuffle 0.99 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,6 +28,9 @@ from motionlake.streaming.topic_jobs import subscribe
 HISTORY_ROWS_PER_BUCKET = 2**27
 # A join of streams otherwise opens four RocksDB stores per partition, each with files and buffers.
 _ONE_STORE_PER_JOIN = {"spark.sql.streaming.join.stateFormatVersion": 3}
+# A step is how far apart two readings may conflict. Longer cells copy fewer readings to the next
+# cell, but compare each with more others.
+_STEPS_PER_CELL = 3
 
 
 def _canonical(axis: str) -> Column:
@@ -130,19 +133,30 @@ def start_label_conflicts(feed: DataFrame, job: Job, within: int = 100 * MILLISE
     """Each pair of readings, once, in which two devices of a user name different activities at
     nearly the same moment.
 
-    The stream is joined to itself by user and cell of time, so a busy user has many keys.
+    The stream is joined to itself by user and cell of time, so a busy user has many keys. A reading
+    looks only for later partners, and so goes to a second cell only from the end of its own.
     """
     own, others = [*SAMPLE, "gt"], ["other_device", "other_time", "other_gt"]
     readings = having(feed, "user_name", *own).where(is_labelled()).select("user_name", *own)
-    readings = readings.dropDuplicates()
-    # Cells are two steps long, so whatever is within a step of a reading lies in one of two.
-    step = floor_div("creation_time", within)
-    near = F.explode(F.array(F.shiftright(step - 1, 1), F.shiftright(step + 1, 1)))
-    partners = readings.select("*", F.shiftright(step, 1)).toDF("other_user", *others, "other_cell")
-    conflict = F.expr(
-        "user_name = other_user AND cell = other_cell AND device < other_device AND gt != other_gt"
-        f" AND abs(creation_time - other_time) <= {within}"
+    # With both sides renamed first their plans are equal, so they share a scan and a shuffle.
+    early = readings.toDF("early_user", "early_device", "early_time", "early_gt").dropDuplicates()
+    late = readings.toDF("late_user", "late_device", "late_time", "late_gt").dropDuplicates()
+
+    def cell(time: str, steps_on: int = 0) -> Column:
+        return floor_div(floor_div(time, within) + steps_on, _STEPS_PER_CELL)
+
+    reached = F.explode(F.sequence(cell("early_time"), cell("early_time", steps_on=1)))
+    conflict = (F.col("cell") == cell("late_time")) & F.expr(
+        "early_user = late_user AND early_device != late_device AND early_gt != late_gt"
+        f" AND late_time - early_time BETWEEN 0 AND {within}"
+        " AND (early_time < late_time OR early_device < late_device)"
     )
-    pairs = readings.withColumn("cell", near).join(partners, conflict)
+    pairs = early.withColumn("cell", reached).join(late, conflict)
+    smaller_device_first = [
+        f"if(early_device < late_device, {side}_{name}, {opposite}_{name})"
+        for side, opposite in [("early", "late"), ("late", "early")]
+        for name in ("device", "time", "gt")
+    ]
+    ordered = pairs.selectExpr("early_user", *smaller_device_first)
     with overridden(feed.sparkSession, _ONE_STORE_PER_JOIN):
-        return append_table(pairs.select("user_name", *own, *others), job, State.MANY_GROUPS)
+        return append_table(ordered.toDF("user_name", *own, *others), job, State.MANY_GROUPS)

@@ -1,12 +1,13 @@
 """Batch size, read order, replays and restarts change no result of a job on the live feed."""
 
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from motionlake.functions.times import DAY, SECOND
+from motionlake.functions.times import DAY, MILLISECOND, SECOND
 from motionlake.plans import live_sql
 from motionlake.schema import READING
 from motionlake.sources.dataset import Dataset
@@ -147,6 +148,44 @@ def test_the_join_of_label_conflicts_opens_one_store_per_partition(spark, tmp_pa
     assert {state.numStateStoreInstances for state in operators} == {job.state_partitions}
 
 
+def rows_shuffled(plan) -> int:
+    own = plan.metrics().get("shuffleRecordsWritten")
+    below = sum(rows_shuffled(plan.children().apply(at)) for at in range(plan.children().size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_label_conflicts_read_the_feed_once_and_copy_few_readings(spark, tmp_path, job):
+    times = range(0, 6 * SECOND, 20 * MILLISECOND)
+    rows = [{"user_name": "u", "device": "a", "creation_time": at, "gt": "sit"} for at in times]
+    write_rows(rows, "live_readings", tmp_path / "feed" / "steady")
+    feed = parquet_stream(spark, str(tmp_path / "feed"), READING)
+    running = merge_jobs.start_label_conflicts(feed, job)
+    assert running.wait().isEmpty()
+    plan = running.query._jsq.streamingQuery().lastExecution().executedPlan()
+    assert len(rows) <= rows_shuffled(plan) < 3.5 * len(rows)
+    assert running.query.lastProgress.numInputRows == len(rows)
+
+
+def test_label_conflicts_at_the_limits_with_ties_nulls_and_repeats(spark, tmp_path, job):
+    edges = [step * 100 * MILLISECOND + off for step in range(-4, 5) for off in (-1, 0, 1)]
+    times = [*edges, -(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1, None]
+    values = list(product(["", None], ["", "a", "é", None], times, ["", "Sit", "null", None]))
+    rows = [dict(zip(["user_name", "device", "creation_time", "gt"], row)) for row in values * 2]
+    folder = tmp_path / "feed"
+
+    def start():
+        feed = parquet_stream(spark, str(folder), READING, files_per_batch=1)
+        return merge_jobs.start_label_conflicts(feed, job)
+
+    usable = [row[1:] for row in values if None not in row and "null" not in row]
+    expected = [
+        ("", *one, *other)
+        for one, other in product(usable, usable)
+        if one[0] < other[0] and abs(one[1] - other[1]) <= 100 * MILLISECOND and one[2] != other[2]
+    ]
+    assert_same_rows(rows_of(run_interrupted(rows, "live_readings", folder, job, start)), expected)
+
+
 def test_copies_of_a_reading_are_combined_before_they_are_shuffled(spark, tmp_path, job):
     copies = [{"device": "a", "arrival_time": arrival} for arrival in range(5_000)]
     write_rows([*copies, {"device": "b"}], "live_readings", tmp_path / "feed" / "copies")
